@@ -1,6 +1,6 @@
 """BM25 search (Robertson and Zaragoza, 2009) for one query or a table of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -106,14 +106,21 @@ def with_snippet(rows: DataFrame, query: Column | str) -> DataFrame:
     return located.withColumn("snippet", excerpt("text", F.col("hit_offset"))).drop("text", "lowered_text")
 
 
-def _describe(index: SearchIndex, hits: DataFrame, query: Column | str) -> DataFrame:
-    """Add the page columns and a snippet to stored hits. A page's text is prepared once for all its hits."""
-    pages = index.pages.select(*LISTING_COLUMNS, "plain_text_content")
+def join_pages(hits: DataFrame, index: SearchIndex, prepare: Callable[[DataFrame], DataFrame], split_by: str) -> DataFrame:
+    """Join stored hits to their pages. ``prepare`` sees only the pages that are hit, and each of them once."""
     if is_small(hits):
-        quoted = with_quotable_text(pages.join(F.broadcast(hits), "page_id", "left_semi"))
-        return with_snippet(quoted.join(F.broadcast(hits), "page_id"), query)
-    quoted = with_quotable_text(pages.join(hits.select("page_id").distinct(), "page_id", "left_semi"))
-    return with_snippet(lookup_join(hits, quoted, ["page_id"], "inner", split_by="score, rank"), query)
+        return prepare(index.pages.join(F.broadcast(hits), "page_id", "left_semi")).join(F.broadcast(hits), "page_id")
+    prepared = prepare(index.pages.join(hits.select("page_id").distinct(), "page_id", "left_semi"))
+    return lookup_join(hits, prepared, ["page_id"], "inner", split_by=split_by)
+
+
+def _describe(index: SearchIndex, hits: DataFrame) -> DataFrame:
+    """Add the page columns and a snippet to stored hits that have their ``query_text``."""
+
+    def quotable(pages: DataFrame) -> DataFrame:
+        return with_quotable_text(pages.select(*LISTING_COLUMNS, "plain_text_content"))
+
+    return with_snippet(join_pages(hits, index, quotable, split_by="query_text"), "query_text")
 
 
 def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: str | None = None) -> DataFrame:
@@ -132,7 +139,7 @@ def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: st
         .groupBy("page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
-    hits = _describe(index, stage(best_hits(scores, [], limit)), F.lit(query))
+    hits = _describe(index, stage(best_hits(scores, [], limit)).withColumn("query_text", F.lit(query)))
     return hits.select(*HIT_COLUMNS).orderBy("rank").limit(limit)
 
 
@@ -156,7 +163,7 @@ def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bo
     )
     best = top_by_own_limit(scores, ["search_id"], _HIT_ORDER, "depth", totals["deepest"])
     hits = stage(best.join(searches, "search_id").select(*wording, "rank", "page_id", "score"))
-    answers = _describe(index, hits, "query_text") if described else hits
+    answers = _describe(index, hits) if described else hits
     return (
         lookup_join(wanted, answers, wording, "inner", split_by=key)
         .where("rank <= row_limit")
