@@ -80,12 +80,14 @@ class Renderer:
         self._output.append(text if self._code_depth else text.replace("*", r"\*").replace("_", r"\_"))
 
     def _start(self, tag: str, element: int) -> None:
-        self._after_block = tag in _BLOCKS
         if tag in _BLOCKS:
+            if not self._after_block and not self._inside["pre"] and len(self._output) > self._open_from():
+                self._output[-1] = self._output[-1].rstrip(_BLANKS)
             while self._blocks and (self._blocks[-1] == "p" or self._blocks[-1] in _ENDED_BY.get(tag, ())):
                 self.repaired |= self._open[-1][0] != self._blocks[-1]
                 self._close_through(self._blocks[-1])
             self._blocks.append(tag)
+        self._after_block = tag in _BLOCKS
         self._open.append((tag, element, len(self._output)))
         self._inside[tag].append(element)
         self._code_depth += tag in _CODE
@@ -93,6 +95,9 @@ class Renderer:
         if self._document.ends[element] == element:
             self._close()
 
+    def _open_from(self) -> int:
+        return self._open[-1][2] if self._open else 0
+
     def _close_through(self, tag: str) -> None:
         while self._close() != tag:
             pass
@@ -131,7 +136,7 @@ class Renderer:
         if tag in ("ul", "ol"):
             return f"\n{body}\n" if self._inside["li"] else f"\n\n{body}\n\n"
         if tag == "tr":
-            return self._table_row(element, body)
+            return self._table_row(element, text.rstrip())
         if tag == "blockquote":
             return "\n\n> " + re.sub(r"\n{3,}", "\n\n", body).replace("\n", "\n> ") + "\n\n"
         if tag == "pre":
@@ -155,7 +160,7 @@ class Renderer:
         return bullet + _LINE_START.sub("\n" + " " * len(bullet), body) + "\n" if body else ""
 
     def _table_row(self, row: int, cells: str) -> str:
-        line, width = f"| {cells}\n", self._children[row]
+        line, width = f"|{cells}\n", self._children[row]
         if self._children[self._count_child("table")] > 1:
             return line
         rule = "|" + " --- |" * width + "\n"

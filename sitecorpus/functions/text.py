@@ -11,11 +11,11 @@ from sitecorpus.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-WHITE_SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]"
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
+WHITE_SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0[\x{1680}-\x{3000}&&\p{Z}]]"
 """Unicode separators and the control characters that act as such. Java's own class misses several."""
 
-_BLANK = rf"[{WHITE_SPACE}&&[^\n]]"
-_OTHER_LINE_BREAK = r"\r\n?|[\x0b\x0c\x1c-\x1e\x85\x{2028}\x{2029}]"
+_LINE_BREAK = r"\r\n|[\n\r\x0b\f\x1c\x1d\x1e\x85\x{2028}-\x{2029}]"
 
 _CAPITALS = "".join(letter for letter in map(chr, range(0x20000)) if letter.lower() != letter)
 _SMALL_LETTERS = "".join(letter.lower()[0] for letter in _CAPITALS)
@@ -31,7 +31,7 @@ def lower_case(text: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove white space from both ends."""
-    return F.regexp_extract(text, rf"(?s)\A{WHITE_SPACE}*+(.*[^{WHITE_SPACE}])?", 1)
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def squash(text: Column | str) -> Column:
@@ -61,9 +61,8 @@ def normalize_text(text: Column | str) -> Column:
 
 def tidy_markdown(markdown: Column | str) -> Column:
     """Unify line breaks and drop trailing blanks and repeated empty lines, so that they can't change a hash."""
-    lines = F.regexp_replace(markdown, _OTHER_LINE_BREAK, "\n")
-    trimmed_lines = F.regexp_replace(lines, rf"{_BLANK}(?<!{_BLANK}{{2}}){_BLANK}*+(?=\n)", "")
-    return strip(F.regexp_replace(trimmed_lines, r"\n{3,}", "\n\n"))
+    lines = F.transform(F.split(markdown, _LINE_BREAK), lambda line: F.rtrim(line, F.lit(_SPACES)))
+    return strip(F.regexp_replace(F.array_join(lines, "\n"), "\n\n\n+", "\n\n"))
 
 
 def plain_text(markdown: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitecorpus.functions.analysis import terms
 from sitecorpus.learning.linear import LinearModel
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.search import best_hits, bm25_weight, distinct_terms, join_pages, matches, query_terms
+from sitecorpus.operators.search import best_hits, bm25_weight, distinct_terms, join_pages, matches
 from sitecorpus.runtime.ranking import top_per_group
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
@@ -33,13 +33,12 @@ _LINKS = r"array_join(regexp_extract_all(plain_text_content, r'\[[^\[\]]*+\]\([^
 
 def candidates(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """The first `CANDIDATES` hits of each query, with ``bm25_rank``, ``bm25_score`` and the model's features."""
-    queries = queries.select("query_id", "query_text")
     scores = (
-        matches(index, stage(query_terms(queries)))
+        matches(index, queries, "query_id")
         .groupBy("query_id", "page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) score"), F.expr("count(*) matched_terms"), F.expr("sum(tf) occurrences"))
     )
-    best = best_hits(scores, ["query_id"], CANDIDATES).selectExpr("*", "max(score) OVER (PARTITION BY query_id) best_score")
+    best = best_hits(index, scores, ["query_id"], CANDIDATES).selectExpr("*", "max(score) OVER (PARTITION BY query_id) best_score")
     hits = stage(best.join(queries.select("query_id", distinct_terms("query_text").alias("asked")), "query_id"))
 
     def page_parts(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.search import best_hits, bm25_scores, bm25_weight, matches, query_terms
+from sitecorpus.operators.search import best_hits, bm25_scores, bm25_weight, matches
 from sitecorpus.runtime.ranking import top_per_group
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
@@ -71,7 +71,7 @@ def _judged(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> tuple[
 def search_quality(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> DataFrame:
     """The `ranking_quality` of BM25 with its default parameters."""
     judged, relevant = _judged(index, queries, labels)
-    return ranking_quality(best_hits(bm25_scores(index, judged, "query_id"), ["query_id"], CUTOFF), relevant)
+    return ranking_quality(best_hits(index, bm25_scores(index, judged, "query_id"), ["query_id"], CUTOFF), relevant)
 
 
 def tune_bm25(
@@ -89,12 +89,12 @@ def tune_bm25(
     judged, relevant = _judged(index, queries, labels)
     sums = ", ".join(f"sum({bm25_weight(index, k1, b)})" for k1, b in grid)
     scores = (
-        matches(index, stage(query_terms(judged.select("query_id", "query_text"), index.stemmed)))
+        matches(index, judged, "query_id")
         .groupBy("query_id", "page_id")
         .agg(F.expr(f"array({sums}) AS scores"))
         .selectExpr("query_id", "page_id", "posexplode(scores) AS (setting, score)")
     )
-    quality = ranking_quality(best_hits(scores, ["query_id", "setting"], CUTOFF), relevant, ["setting"])
+    quality = ranking_quality(best_hits(index, scores, ["query_id", "setting"], CUTOFF), relevant, ["setting"])
     per_query = quality.groupBy("query_id").pivot("setting", list(range(len(grid)))).sum("ndcg").fillna(0.0)
     settings = ", ".join(
         f"""struct({number + 1} AS setting_no, {k1}D AS k1, {b}D AS b,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.runtime.shipping import ship_with_tasks
-from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
+from sitecorpus.runtime.skew import broadcast_if_small, is_small, lookup_join
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 ship_with_tasks(__name__)
@@ -49,6 +49,13 @@ class _Blocks:
         block = f"(pmod(xxhash64({site}), {self.count}) + {part}) % {self.count}"
         return rows.selectExpr("*", f"{block} AS {name}").drop("_parts")
 
+    def restrict(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Leave out the edges of blocks without any of these nodes, so that late steps shuffle little."""
+        if self.count == 1:
+            return edges
+        active = stage(nodes.select("source_name", "block").distinct())
+        return edges.join(F.broadcast(active), active.columns, "left_semi") if is_small(active) else edges
+
 
 def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The fewest edges from a start to every node that can be reached, to any depth.
@@ -62,7 +69,8 @@ def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOC
     edges = edges.selectExpr("source_name", "block", "src AS node", "dst", "dst_block")
     known = blocks.assign(starts, "site", "node").selectExpr(*_NODE, "walk", "block", "0 AS depth", "true AS pending")
     while True:
-        work = edges.unionByName(known.where("pending").drop("pending"), allowMissingColumns=True)
+        pending = known.where("pending").drop("pending")
+        work = blocks.restrict(edges, pending).unionByName(pending, allowMissingColumns=True)
         found = work.groupBy("source_name", "block").applyInArrow(
             _cross_block, "source_name string, node bigint, walk int, block bigint, depth int, pending boolean"
         )

@@ -51,6 +51,11 @@ def page_text() -> Column:
     return F.expr("concat_ws(' ', title, plain_text_content)")
 
 
+def kept_pages(pages: DataFrame) -> DataFrame:
+    """The indexed columns of the one row per page id. A small shuffle is merged into too few tasks for analysis."""
+    return spread(unique_pages(pages).select(*INDEXED_COLUMNS), "page_id", task_bytes=1 << 20)
+
+
 def analyse(pages: DataFrame, stemmed: bool = True) -> DataFrame:
     """Add ``doc_len`` and ``term_counts``. Terms are counted within their row, by sorting, so nothing is shuffled."""
     run_bounds = "filter(sequence(0, size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
@@ -77,7 +82,7 @@ def term_stats(postings: DataFrame) -> DataFrame:
 
 def vocabulary(pages: DataFrame) -> DataFrame:
     """Each distinct ``token`` of the kept pages, its stem as ``term``, and its ``occurrences``."""
-    tokens = unique_pages(pages).select(F.explode(analysis.tokens(page_text())).alias("token"))
+    tokens = kept_pages(pages).select(F.explode(analysis.tokens(page_text())).alias("token"))
     counted = tokens.groupBy("token").agg(F.expr("count(*) AS occurrences"))
     return counted.select("token", analysis.stem("token").alias("term"), "occurrences")
 
@@ -86,14 +91,14 @@ def page_lengths(pages: DataFrame) -> DataFrame:
     """Each kept page's ``doc_len`` in tokens, with their number ``n_docs`` and mean ``avg_len``."""
     length = F.size(analysis.tokens(page_text())).cast("bigint").alias("doc_len")
     lengths, totals = stage_with_totals(
-        unique_pages(pages).select("page_id", length), n_docs="count(*)", avg_len="coalesce(avg(doc_len), 0)"
+        kept_pages(pages).select("page_id", length), n_docs="count(*)", avg_len="coalesce(avg(doc_len), 0)"
     )
     return lengths.selectExpr("*", f"{totals['n_docs']}L AS n_docs", f"{totals['avg_len']}D AS avg_len")
 
 
 def index_pages(pages: DataFrame) -> SearchIndex:
     """Index a table of pages for this application's use. `sitecorpus.sources.index_store` keeps one for longer."""
-    return _index(unique_pages(pages).select(*INDEXED_COLUMNS), stemmed=True)
+    return _index(kept_pages(pages), stemmed=True)
 
 
 def index_texts(texts: DataFrame, key: str, text: str, stemmed: bool = False) -> SearchIndex:

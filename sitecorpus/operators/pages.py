@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitecorpus.functions.text import content_hash, plain_text, tidy_markdown
 from sitecorpus.functions.urls import page_id
 from sitecorpus.runtime.ranking import first_per_group, top_by_own_limit, top_per_group
-from sitecorpus.runtime.skew import lookup_join, spread
+from sitecorpus.runtime.skew import is_small, lookup_join, spread
 from sitecorpus.runtime.staging import stage_with_totals
 
 PAGE_ORDER = (
@@ -30,6 +30,7 @@ SCOPES = "explode(IF(source_system = '', array(''), array('', source_system))) A
 """A page belongs to its own source and to the scope ``''`` of requests that name no source."""
 
 _BROWSE_ORDER = ("source_system", "title", "page_id", "source_url", "updated_at")
+_UNKNOWN_PAGE = "Unknown page_id: "
 
 
 def unique_pages(pages: DataFrame) -> DataFrame:
@@ -81,12 +82,24 @@ def browse_many(pages: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     return lookup_join(places, listed, ["scope", "rank"], "inner", split_by=key).select(key, "rank", *LISTING_COLUMNS)
 
 
+def fetch_page(pages: DataFrame, wanted_id: str) -> Row:
+    """The page with exactly this id, with its Markdown."""
+    page = unique_pages(pages.where(pages.page_id == wanted_id)).select(*FETCH_COLUMNS).first()
+    if page is None:
+        raise ValueError(_UNKNOWN_PAGE + wanted_id)
+    return page
+
+
 def fetch_many(pages: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """The page for each row of ``requests`` (``key``, ``page_id``), or an ``error`` for that row alone."""
     requests = requests.select(key, "page_id")
-    found = unique_pages(pages.join(requests.select("page_id").distinct(), "page_id", "left_semi"))
+    ids = requests.select("page_id").distinct()
+    if is_small(requests):
+        found = unique_pages(pages.join(F.broadcast(ids), "page_id", "left_semi"))
+    else:
+        found = unique_pages(pages).join(ids, "page_id", "left_semi")
     return lookup_join(requests, found.select(*FETCH_COLUMNS), ["page_id"], "left", split_by=key).selectExpr(
-        key, *FETCH_COLUMNS, "IF(source_url IS NULL, concat('Unknown page_id: ', page_id), NULL) AS error"
+        key, *FETCH_COLUMNS, f"IF(source_url IS NULL, concat('{_UNKNOWN_PAGE}', page_id), NULL) AS error"
     )
 
 
@@ -103,7 +116,7 @@ def faulty_pages(pages: DataFrame) -> DataFrame:
         "bad_plain_text": plain_text("markdown_content") != pages.plain_text_content,
         "bad_hash": content_hash("markdown_content") != pages.content_hash,
     }
-    checked = spread(pages, "source_url").withColumns(faults)
+    checked = spread(pages).withColumns(faults)
     # A filter would be pushed below the checks and make each of them run twice.
     if_faulty = f"inline(IF({' OR '.join(faults)}, array(struct({', '.join(faults)})), NULL))"
     return checked.selectExpr("page_id", "source_system", "source_url", if_faulty)

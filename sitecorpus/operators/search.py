@@ -1,7 +1,6 @@
 """BM25 search (Robertson and Zaragoza, 2009) for one query or a table of them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +19,20 @@ SEARCH_LIMIT = 10
 HIT_COLUMNS = ("rank", *LISTING_COLUMNS, "score", "snippet")
 
 # Sums of floats depend on the order of their terms, so hits are ordered by score in millionths and then by id.
-_COARSE_SCORE = "floor(score * 1000000 + 0.5D) AS coarse_score"
+_COARSE_SCORE = "floor(score * 1000000 + 0.5D)"
 _HIT_ORDER = ("coarse_score DESC", "page_id")
 
+SLICED_FROM, _SLICES = 50_000, 32
+_TERM_BUCKETS = 256
+
+
+def _saturation(index: SearchIndex, k1: float, b: float) -> str:
+    return f"tf * {k1 + 1}D / (tf + {k1}D * (1 - {b}D + {b}D * doc_len / {index.avg_len or 1.0}D))"
+
 
 def bm25_weight(index: SearchIndex, k1: float = K1, b: float = B) -> str:
     """SQL for what one posting adds to a page's score."""
-    return f"idf * tf * {k1 + 1}D / (tf + {k1}D * (1 - {b}D + {b}D * doc_len / {index.avg_len or 1.0}D))"
+    return f"idf * {_saturation(index, k1, b)}"
 
 
 def distinct_terms(query: Column | str, stemmed: bool = True) -> Column:
@@ -40,46 +46,64 @@ def query_terms(queries: DataFrame, stemmed: bool = True) -> DataFrame:
     return exploded.where("term IS NOT NULL")
 
 
-def pair_with_postings(postings: DataFrame, asked: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """Join the stored `query_terms` ``asked``, and the ``weights`` of their terms, to the postings that they match.
+def weighted_terms(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
+    """The `query_terms` that the index holds, with their ``idf``."""
+    asked = query_terms(queries, index.stemmed).drop("term_count")
+    known = index.terms.join(broadcast_if_small(asked.select("term").distinct()), "term", "left_semi")
+    return lookup_join(asked, known.selectExpr("term", f"{index.idf} AS idf"), ["term"], "inner", split_by=key)
+
+
+def pair_with_postings(postings: DataFrame, asked: DataFrame) -> DataFrame:
+    """Join a stored table of query terms to the postings that they match.
 
     A few common terms own most postings, so the work is divided by page instead of by term: the query terms go to
     every task, which then holds all that it needs to score its pages. Only if there are too many query terms for
     that are both sides shuffled, with the common terms split. A ``scope`` in ``asked`` limits a query to a source.
     """
-    terms = broadcast_if_small(asked.select("term"))
-    postings = postings.join(terms, "term", "left_semi") if is_small(asked) else postings
     if is_small(asked):
-        postings = postings.repartition(shuffle_tasks(postings.sparkSession), "page_id")
-    on = ["term"]
+        wanted = postings.join(F.broadcast(asked.select("term")), "term", "left_semi")
+        postings = wanted.repartition(shuffle_tasks(postings.sparkSession), "page_id")
     if "scope" in asked.columns:
-        postings, on = postings.selectExpr("*", SCOPES), ["term", "scope"]
-    if not is_small(asked):
-        weighted = asked if weights is None else lookup_join(asked, weights, ["term"], "inner", split_by=asked.columns[0])
-        return lookup_join(postings, weighted, on, "inner", split_by="page_id")
-    # Both broadcasts have at most one row for each row of the small table of query terms.
-    weighted = asked if weights is None else asked.join(F.broadcast(weights.join(terms, "term", "left_semi")), "term")
-    return postings.join(F.broadcast(weighted), on)
+        return lookup_join(postings.selectExpr("*", SCOPES), asked, ["term", "scope"], "inner", split_by="page_id")
+    return lookup_join(postings, asked, ["term"], "inner", split_by="page_id")
 
 
-def matches(index: SearchIndex, asked: DataFrame) -> DataFrame:
-    """One row per query term and page that holds it, with all that `bm25_weight` needs."""
-    return pair_with_postings(index.postings, asked, index.terms.selectExpr("term", f"{index.idf} AS idf"))
+def matches(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
+    """One row per query (``key``, ``query_text``), term and page that holds it, with what `bm25_weight` needs."""
+    return pair_with_postings(index.postings, stage(weighted_terms(index, queries.select(key, "query_text"), key)))
 
 
 def bm25_scores(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
-    """``matched_terms`` and ``score`` for every query (``key``, ``query_text``) and page with one of its terms."""
-    asked = stage(query_terms(queries.select(key, "query_text"), index.stemmed))
+    """``matched_terms`` and ``score`` for every query and page with one of its terms."""
     return (
-        matches(index, asked)
+        matches(index, queries, key)
         .groupBy(key, "page_id")
         .agg(F.expr("int(count(*)) AS matched_terms"), F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
 
 
-def best_hits(scores: DataFrame, keys: Sequence[str], limit: int = SEARCH_LIMIT) -> DataFrame:
-    """The ``limit`` best-scoring pages of each group, numbered by ``rank``."""
-    return top_per_group(scores.selectExpr("*", _COARSE_SCORE), keys, _HIT_ORDER, limit).drop("coarse_score")
+def _ranked(scores: DataFrame, keys: Sequence[str], limit: int, own_limit: str | None = None) -> DataFrame:
+    rows = scores.selectExpr("*", f"{_COARSE_SCORE} AS coarse_score")
+    if own_limit:
+        return top_by_own_limit(rows, keys, _HIT_ORDER, own_limit, limit).drop("coarse_score")
+    return top_per_group(rows, keys, _HIT_ORDER, limit).drop("coarse_score")
+
+
+def best_hits(
+    index: SearchIndex, scores: DataFrame, keys: Sequence[str], limit: int = SEARCH_LIMIT, own_limit: str | None = None
+) -> DataFrame:
+    """Exactly the ``limit`` best pages of each group, or fewer by its column ``own_limit``, numbered by ``rank``.
+
+    Sorting all matches of a large index costs more than scoring them. The last hit within one slice of the pages
+    is a floor under the last hit of all, so only the few matches that reach it need to be sorted.
+    """
+    if index.n_docs >= SLICED_FROM:
+        trial = _ranked(scores.where(f"pmod(xxhash64(page_id), {_SLICES}) = 0"), keys, limit, own_limit)
+        floors = stage(trial.where(f"rank = {own_limit or limit}").selectExpr(*keys, f"{_COARSE_SCORE} AS floor"))
+        if is_small(floors):
+            floored = scores.join(F.broadcast(floors), list(keys), "left")
+            scores = floored.where(f"{_COARSE_SCORE} >= coalesce(floor, 0)").drop("floor")
+    return _ranked(scores, keys, limit, own_limit)
 
 
 def match_counts(postings: DataFrame, queries: DataFrame, key: str) -> DataFrame:
@@ -139,7 +163,7 @@ def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: st
         .groupBy("page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
-    hits = _describe(index, stage(best_hits(scores, [], limit)).withColumn("query_text", F.lit(query)))
+    hits = _describe(index, stage(_ranked(scores, [], limit)).withColumn("query_text", F.lit(query)))
     return hits.select(*HIT_COLUMNS).orderBy("rank").limit(limit)
 
 
@@ -152,16 +176,13 @@ def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bo
     wording = ["query_text", "scope"]
     wanted = requests.where("row_limit > 0").selectExpr(key, "row_limit", "query_text", "nvl(source_filter, '') scope")
     searches = wanted.groupBy(wording).agg(F.expr(f"min({key}) AS search_id"), F.expr("max(row_limit) AS depth"))
-    asked, totals = stage_with_totals(
-        query_terms(searches.select("search_id", "depth", *wording), index.stemmed), deepest="coalesce(max(depth), 0)"
-    )
+    asked, totals = stage_with_totals(weighted_terms(index, searches, "search_id"), deepest="coalesce(max(depth), 0)")
     scores = (
-        matches(index, asked)
+        pair_with_postings(index.postings, asked)
         .groupBy("search_id", "depth", "page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
-        .selectExpr("*", _COARSE_SCORE)
     )
-    best = top_by_own_limit(scores, ["search_id"], _HIT_ORDER, "depth", totals["deepest"])
+    best = best_hits(index, scores, ["search_id"], totals["deepest"], own_limit="depth")
     hits = stage(best.join(searches, "search_id").select(*wording, "rank", "page_id", "score"))
     answers = _describe(index, hits) if described else hits
     return (
@@ -207,29 +228,40 @@ def pruned_search(
     """
     if not 0 < fidelity <= 1:
         raise ValueError(f"The fidelity must be above 0 and at most 1: {fidelity}")
-    asked = stage(query_terms(queries.select(key, "query_text"), index.stemmed).drop("term_count"))
-    weights = stage(
-        matches(index, asked.select("term").distinct()).selectExpr("term", "page_id", f"{bm25_weight(index)} AS weight")
-    )
-    bounds = (
-        top_per_group(weights.select("term", "weight"), ["term"], ["weight DESC"], limit)
-        .groupBy("term")
-        .agg(F.expr("max(weight) AS ceiling"), F.expr(f"max(IF(rank = {limit}, weight, 0)) AS floor"))
-    )
+    asked = query_terms(queries.select(key, "query_text"), index.stemmed)
+    bounded = lookup_join(asked, _term_bounds(index, asked, limit), ["term"], "inner", split_by=key)
     weaker = f"sum(ceiling) OVER (PARTITION BY {key} ORDER BY ceiling, term) - ceiling"
     # The margin keeps the pages that tie with the last hit once scores are rounded.
     needed = f"max(floor) OVER (PARTITION BY {key}) - {fidelity}D * ({weaker}) - 2E-6 AS needed"
-    thresholds = stage(asked.join(bounds, "term").selectExpr(key, "term", needed))
+    thresholds = stage(bounded.selectExpr(key, "term", "idf", needed))
     candidates = (
-        lookup_join(weights, thresholds, ["term"], "inner", split_by="page_id")
-        .where("weight >= needed")
+        lookup_join(index.postings, thresholds, ["term"], "inner", split_by="page_id")
+        .where(f"{bm25_weight(index)} >= needed")
         .select(key, "page_id")
         .distinct()
     )
+    probes = stage(lookup_join(candidates, thresholds.drop("needed"), [key], "inner", split_by="page_id"))
+    postings = index.postings.join(F.broadcast(probes), "page_id", "left_semi") if is_small(probes) else index.postings
     scores = (
-        lookup_join(candidates, asked, [key], "inner", split_by="page_id")
-        .join(weights, ["term", "page_id"])
+        postings.join(broadcast_if_small(probes), ["term", "page_id"])
         .groupBy(key, "page_id")
-        .agg(F.expr("sum(weight) AS score"))
+        .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
+    )
+    return _ranked(scores, [key], limit).select(key, "rank", "page_id", "score")
+
+
+def _term_bounds(index: SearchIndex, asked: DataFrame, limit: int) -> DataFrame:
+    """Each asked term's ``idf``, its greatest weight as ``ceiling``, and a ``floor`` that ``limit`` pages reach.
+
+    The floor comes from the best weights of hashed buckets of pages, which spares sorting the postings.
+    """
+    postings = index.postings.join(F.broadcast(asked), "term", "left_semi") if is_small(asked) else index.postings
+    buckets = postings.groupBy("term", F.expr(f"pmod(xxhash64(page_id), {max(_TERM_BUCKETS, 4 * limit)})")).agg(
+        F.expr("count(*) AS pages"), F.expr(f"max({_saturation(index, K1, B)}) AS best")
+    )
+    return (
+        buckets.groupBy("term")
+        .agg(F.expr("sum(pages) AS df"), F.expr("sort_array(collect_list(best), false) AS best"))
+        .selectExpr("term", "best", f"{index.idf} AS idf")
+        .selectExpr("term", "idf", "idf * best[0] AS ceiling", f"idf * coalesce(get(best, {limit - 1}), 0) AS floor")
     )
-    return best_hits(scores, [key], limit).select(key, "rank", "page_id", "score")

@@ -15,6 +15,7 @@ ship_with_tasks(__name__)
 
 MAY_BE_SITEMAP = rf"""({SUCCEEDED} AND (contains(body, 'urlset') OR contains(body, 'sitemapindex'))
     AND body RLIKE r'<([^\s<>:]++:)?(urlset|sitemapindex)(?![^\s/>])')"""
+SITEMAP_STATE = "CASE WHEN sitemap.kind IS NULL THEN 'malformed' WHEN size(sitemap.entries) = 0 THEN 'empty' ELSE 'ok' END"
 
 _ENTRY = pa.struct({"loc": pa.string(), "lastmod": pa.string()})
 _SITEMAP = pa.struct({"kind": pa.string(), "entries": pa.list_(_ENTRY), "error": pa.string()})
@@ -49,32 +50,22 @@ def with_sitemap(responses: DataFrame, condition: str = "true") -> DataFrame:
     return responses.withColumn("sitemap", read(F.expr(f"IF({condition} AND {MAY_BE_SITEMAP}, body, NULL)")))
 
 
-def _entries(responses: DataFrame, *carried: str) -> DataFrame:
-    return (
-        with_sitemap(responses.where(MAY_BE_SITEMAP))
-        .selectExpr(*carried, "sitemap.kind AS sitemap_kind", "posexplode(sitemap.entries) AS (i, entry)")
-        .selectExpr(*carried, "i + 1 AS position", "sitemap_kind", "entry.*")
-    )
+def parse_sitemaps(responses: DataFrame, *carried: str) -> DataFrame:
+    """``fetch_id``, ``sitemap`` and the ``carried`` columns of the responses that are sitemaps, sound or not."""
+    parsed = with_sitemap(responses.where(MAY_BE_SITEMAP))
+    return parsed.where("sitemap IS NOT NULL").select("fetch_id", *carried, "sitemap")
 
 
-def sitemap_entries(responses: DataFrame) -> DataFrame:
+def sitemap_entries(parsed: DataFrame) -> DataFrame:
     """One row per entry of every well-formed sitemap, whatever its URL and content type."""
-    return _entries(responses, "fetch_id")
+    entries = parsed.selectExpr("* EXCEPT (sitemap)", "sitemap.kind", "posexplode(sitemap.entries) AS (i, entry)")
+    return entries.selectExpr("* EXCEPT (kind, i, entry)", "i + 1 AS position", "kind AS sitemap_kind", "entry.*")
 
 
-def sitemap_health(responses: DataFrame) -> DataFrame:
-    """One row per sitemap, as ``ok``, ``empty`` or ``malformed``, so that a broken one is not taken for empty."""
-    return (
-        with_sitemap(responses.where(MAY_BE_SITEMAP))
-        .where("sitemap IS NOT NULL")
-        .selectExpr(
-            "fetch_id",
-            "url",
-            "CASE WHEN sitemap.kind IS NULL THEN 'malformed' WHEN size(sitemap.entries) = 0 THEN 'empty' ELSE 'ok' END"
-            " AS state",
-            "array_size(sitemap.entries) AS entry_count",
-            "sitemap.error",
-        )
+def sitemap_health(parsed: DataFrame) -> DataFrame:
+    """Each sitemap as ``ok``, ``empty`` or ``malformed``, so that a broken one is not taken for an empty one."""
+    return parsed.selectExpr(
+        "* EXCEPT (sitemap)", f"{SITEMAP_STATE} AS state", "array_size(sitemap.entries) AS entry_count", "sitemap.error"
     )
 
 
@@ -82,7 +73,7 @@ def wanted_entries(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """Of all sitemaps on a sitemap source's site, the entries with a location that the source does not exclude."""
     routed = route(responses, sources).where("kind = 'sitemap'")
     return (
-        _entries(routed, "source_name", "fetch_id", "exclude_url_prefixes")
+        sitemap_entries(parse_sitemaps(routed, "source_name", "exclude_url_prefixes"))
         .withColumnRenamed("loc", "url")
         .where(f"url != '' AND NOT {IS_EXCLUDED}")
         .selectExpr("source_name", "fetch_id", "position", "sitemap_kind", "url AS loc")

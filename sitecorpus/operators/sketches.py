@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.analysis import terms
 from sitecorpus.functions.urls import page_id, request_key
-from sitecorpus.operators.indexing import page_text
-from sitecorpus.operators.pages import unique_pages
+from sitecorpus.operators.indexing import kept_pages, page_text
 
 # 2^14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -34,7 +33,7 @@ def distinct_urls(responses: DataFrame) -> DataFrame:
 
 def _term_occurrences(pages: DataFrame) -> DataFrame:
     """One row per token of the kept pages, and one with a null term for a page without any."""
-    return unique_pages(pages).select("source_system", F.explode_outer(terms(page_text())).alias("term"))
+    return kept_pages(pages).select("source_system", F.explode_outer(terms(page_text())).alias("term"))
 
 
 def vocabulary_sketches(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitecorpus.operators import crawl_reports, links
 from sitecorpus.operators.discovery import Crawl
 from sitecorpus.operators.extraction import WHOLE_PAGE, Reading
-from sitecorpus.runtime.staging import store
+from sitecorpus.runtime.staging import scratch_scope, store
 from sitecorpus.sources.responses import read_responses
 from sitecorpus.sources.rules import read_sources, select_sources
 from sitecorpus.sources.snapshot import Snapshot, write_snapshot
@@ -32,7 +32,8 @@ def build(
     A source that gives pages replaces what the folder holds for it; all other sources stay. The manifest counts
     this build's pages. Unknown names, kinds and selectors fail before the folder is touched.
     """
-    return write_snapshot(Crawl(*_inputs(spark, sources_path, responses_path, names), reading).pages(), output)
+    with scratch_scope(spark):
+        return write_snapshot(Crawl(*_inputs(spark, sources_path, responses_path, names), reading).pages(), output)
 
 
 def count_crawl(
@@ -46,12 +47,14 @@ def write_fetch_list(
     spark: SparkSession, sources_path: str, responses_path: str, output: str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """Write the URLs that a stopped crawl has yet to fetch to a new folder, each file ordered by host."""
-    frontier = Crawl(*_inputs(spark, sources_path, responses_path, names)).frontier()
-    return store(frontier.sortWithinPartitions("url_host", "request_key"), output)
+    with scratch_scope(spark):
+        frontier = Crawl(*_inputs(spark, sources_path, responses_path, names)).frontier()
+        return store(frontier.sortWithinPartitions("url_host", "request_key"), output)
 
 
 def write_link_graph(
     spark: SparkSession, sources_path: str, responses_path: str, output: str, names: Sequence[str] | None = None
 ) -> DataFrame:
     """Write the sources' navigation as an edge table to a new folder."""
-    return store(links.link_graph(*_inputs(spark, sources_path, responses_path, names)), output)
+    with scratch_scope(spark):
+        return store(links.link_graph(*_inputs(spark, sources_path, responses_path, names)), output)

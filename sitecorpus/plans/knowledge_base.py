@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitecorpus.operators.calls import parse_calls, serve_calls
 from sitecorpus.operators.extraction import pages_from_html
 from sitecorpus.operators.indexing import SearchIndex, index_pages
-from sitecorpus.operators.pages import BROWSE_LIMIT, FETCH_COLUMNS, browse, unique_pages
+from sitecorpus.operators.pages import BROWSE_LIMIT, browse, fetch_page
 from sitecorpus.operators.search import SEARCH_LIMIT, search
 from sitecorpus.runtime.ranking import first_per_group
 from sitecorpus.schemas import TABLES
@@ -20,24 +20,26 @@ from sitecorpus.sources.snapshot import Snapshot
 @dataclass(frozen=True)
 class KnowledgeBase:
     snapshot: Snapshot
-    manifest: dict[str, Any]
     index: SearchIndex
 
     @classmethod
     def load(cls, spark: SparkSession, snapshot_folder: str, index_folder: str | None = None) -> "KnowledgeBase":
-        """Index a snapshot afresh: into ``index_folder``, or without one just for this application."""
-        snapshot, manifest = _open_snapshot(spark, snapshot_folder)
+        """Index a snapshot afresh: into ``index_folder``, or without one just for this application.
+
+        Fails if the pages or the manifest are missing.
+        """
+        snapshot = Snapshot.open(spark, snapshot_folder)
+        snapshot.read_manifest()
         pages = snapshot.pages()
-        return cls(snapshot, manifest, write_index(pages, index_folder) if index_folder else index_pages(pages))
+        return cls(snapshot, write_index(pages, index_folder) if index_folder else index_pages(pages))
 
     @classmethod
     def open(cls, spark: SparkSession, snapshot_folder: str, index_folder: str) -> "KnowledgeBase":
         """Use a snapshot with the index that `load` stored for it."""
-        return cls(*_open_snapshot(spark, snapshot_folder), open_index(spark, index_folder))
+        return cls(Snapshot.open(spark, snapshot_folder), open_index(spark, index_folder))
 
     def info(self) -> dict[str, Any]:
-        """The dataset's location and what its manifest says."""
-        return {"dataset_path": self.snapshot.commit.folder, **self.manifest}
+        return self.snapshot.info()
 
     def search(self, query: str, limit: int = SEARCH_LIMIT, source: str | None = None) -> DataFrame:
         return search(self.index, query, limit, source)
@@ -50,7 +52,7 @@ class KnowledgeBase:
 
     def serve(self, calls: DataFrame) -> DataFrame:
         """Answer a raw call log. A bad call fails alone."""
-        return serve_calls(parse_calls(calls), self.snapshot.pages(), self.index, self.manifest["page_count"])
+        return serve_calls(parse_calls(calls), self.snapshot.pages(), self.index, self.info()["page_count"])
 
     def summary(self) -> DataFrame:
         """Per source, the rows loaded and the pages, tokens, terms and postings indexed."""
@@ -64,19 +66,6 @@ class KnowledgeBase:
         return loaded.join(pages, "source_system", "left").join(postings, "source_system", "left").fillna(0)
 
 
-def _open_snapshot(spark: SparkSession, folder: str) -> tuple[Snapshot, dict[str, Any]]:
-    snapshot = Snapshot.open(spark, folder)
-    return snapshot, snapshot.read_manifest()
-
-
-def fetch_page(pages: DataFrame, page_id: str) -> Row:
-    """The page with exactly this id, with its Markdown."""
-    page = unique_pages(pages.where(pages.page_id == page_id)).select(*FETCH_COLUMNS).first()
-    if page is None:
-        raise ValueError(f"Unknown page_id: {page_id}")
-    return page
-
-
 def search_html(
     spark: SparkSession,
     pages_path: str,

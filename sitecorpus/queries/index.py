@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.analysis import tokens
 from sitecorpus.operators import indexing, sketches
-from sitecorpus.operators.pages import unique_pages
 from sitecorpus.operators.versions import after_publication
 from sitecorpus.plans.knowledge_base import KnowledgeBase
 from sitecorpus.queries.inputs import corpus_index, stored_snapshot
@@ -16,7 +15,7 @@ from sitecorpus.sources.tables import read_table
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search tokens of each page."""
-    pages = unique_pages(read_table(spark, data_dir, "corpus"))
+    pages = indexing.kept_pages(read_table(spark, data_dir, "corpus"))
     return pages.select("page_id", tokens(indexing.page_text()).alias("tokens"))
 
 
@@ -27,7 +26,7 @@ def stem_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each term occurs in each page."""
-    return indexing.postings(indexing.analyse(unique_pages(read_table(spark, data_dir, "corpus"))))
+    return indexing.postings(indexing.analyse(indexing.kept_pages(read_table(spark, data_dir, "corpus"))))
 
 
 def term_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,10 @@ def crawl_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "sources"), table_path(data_dir, "responses")
 
 
+def source_names(sources: DataFrame, kind: str) -> list[str]:
+    return [row.source_name for row in sources.where(sources.kind == kind).select("source_name").collect()]
+
+
 def corpus_index(spark: SparkSession, data_dir: str) -> SearchIndex:
     return index_pages(read_table(spark, data_dir, "corpus"))
 

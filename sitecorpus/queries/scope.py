@@ -8,16 +8,16 @@ from sitecorpus.functions.urls import page_id
 from sitecorpus.operators import redirects, robots, routing, sitemaps
 from sitecorpus.operators.extraction import Reading, parse_responses
 from sitecorpus.queries.inputs import crawl_tables
-from sitecorpus.runtime.staging import scratch_path, store_with_totals
+from sitecorpus.runtime.staging import scratch_path, stage_with_totals, store_with_totals
 from sitecorpus.sources import responses, rules
 from sitecorpus.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
 
-def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of all valid rule files. The refused files are set aside with their reasons."""
-    report = scratch_path(spark, "refused-rule-files")
+def scan_sources(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The typed records of all valid rule files. The refused files are listed in ``report`` with their reasons."""
+    report = report or scratch_path(spark, "refused-rule-files")
     _, totals = store_with_totals(refused_rule_files(spark, data_dir), report, files="count(*)")
     if totals["files"]:
         logger.warning("Refused %d rule files; the reasons are in %s", totals["files"], report)
@@ -29,9 +29,10 @@ def refused_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.refused_files(rules.parse_rule_files(read_table(spark, data_dir, "source_configs")))
 
 
-def scan_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every response with its size and what, if anything, is wrong with it. Faulty ones are quarantined."""
-    scanned = responses.scan_responses(spark, table_path(data_dir, "responses"), scratch_path(spark, "quarantine"))
+def scan_responses(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every response with its size and what, if anything, is wrong with it. Faulty ones go to ``quarantine``."""
+    quarantine = quarantine or scratch_path(spark, "quarantine")
+    scanned = responses.scan_responses(spark, table_path(data_dir, "responses"), quarantine)
     return scanned.selectExpr("fetch_id", "url", "status", "bigint(octet_length(body)) AS body_bytes", "problem")
 
 
@@ -72,13 +73,17 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of every well-formed sitemap. `sitemap_health` tells the malformed ones from the empty ones."""
-    return sitemaps.sitemap_entries(read_table(spark, data_dir, "responses"))
+    """The entries of every well-formed sitemap. Those without any are counted in the log; `sitemap_health` lists them."""
+    counts = {state: f"count_if({sitemaps.SITEMAP_STATE} = '{state}')" for state in ("malformed", "empty")}
+    parsed, totals = stage_with_totals(sitemaps.parse_sitemaps(read_table(spark, data_dir, "responses")), **counts)
+    if any(totals.values()):
+        logger.warning("%(malformed)d sitemaps are malformed and %(empty)d are empty", totals)
+    return sitemaps.sitemap_entries(parsed)
 
 
 def sitemap_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched sitemap as ok, empty or malformed."""
-    return sitemaps.sitemap_health(read_table(spark, data_dir, "responses"))
+    return sitemaps.sitemap_health(sitemaps.parse_sitemaps(read_table(spark, data_dir, "responses"), "url"))
 
 
 def sitemap_filter(spark: SparkSession, data_dir: str) -> DataFrame:

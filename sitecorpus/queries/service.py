@@ -39,9 +39,9 @@ def search_raw_pages(spark: SparkSession, data_dir: str, query: str = "that tion
     return search_html(spark, table_path(data_dir, "pages"), query).drop("source_system", "updated_at")
 
 
-def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits of every standing query. Queries with a negative limit are set aside as rejected."""
-    requests, report = _standing_requests(spark, data_dir), scratch_path(spark, "rejected-queries")
+def search_batch(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The hits of every standing query. Queries with a negative limit are listed in ``report`` as rejected."""
+    requests, report = _standing_requests(spark, data_dir), report or scratch_path(spark, "rejected-queries")
     _, totals = store_with_totals(search.rejected_requests(requests), report, queries="count(*)")
     if totals["queries"]:
         logger.warning("Rejected %d queries; the reasons are in %s", totals["queries"], report)
@@ -52,7 +52,7 @@ def search_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark passage, without stemming."""
     index = index_texts(read_table(spark, data_dir, "documents"), "doc_id", "text")
     passages = read_table(spark, data_dir, "benchmark").withColumnRenamed("text", "query_text")
-    hits = search.best_hits(search.bm25_scores(index, passages, "item_id"), ["item_id"])
+    hits = search.best_hits(index, search.bm25_scores(index, passages, "item_id"), ["item_id"])
     return hits.selectExpr("item_id", "rank", "page_id AS doc_id", "matched_terms", "score")
 
 

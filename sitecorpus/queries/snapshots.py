@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitecorpus.operators import pages, versions
 from sitecorpus.plans.build import build
 from sitecorpus.plans.publish import known_pages, publish_latest_builds
 from sitecorpus.plans.refresh import refresh
-from sitecorpus.queries.inputs import crawl_paths, stored_snapshot
+from sitecorpus.queries.inputs import crawl_paths, source_names, stored_snapshot
 from sitecorpus.runtime.staging import scratch_path, store
 from sitecorpus.sources import manifests, snapshot
 from sitecorpus.sources.snapshot import Snapshot
@@ -28,8 +27,7 @@ def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_selected_sources(spark: SparkSession, data_dir: str, kind: str = "seeded") -> DataFrame:
     """The corpus after the sources of one kind were rebuilt into it, with the new pages marked ``rebuilt``."""
     folder, rebuilt = stored_snapshot(spark, data_dir), []
-    sources = read_table(spark, data_dir, "sources")
-    if names := sources.where(sources.kind == kind).agg(F.collect_list("source_name")).first()[0]:
+    if names := source_names(read_table(spark, data_dir, "sources"), kind):
         rebuilt = list(build(spark, *crawl_paths(data_dir), folder, names).read_manifest()["sources"])
     stored = Snapshot.open(spark, folder).pages().drop("markdown_content", "plain_text_content", "content_hash")
     return stored.withColumn("rebuilt", stored.source_system.isin(rebuilt))

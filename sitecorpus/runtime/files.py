@@ -1,5 +1,7 @@
 """Small metadata files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -61,10 +63,25 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name inside ``parent``. It is removed when the application ends."""
+def _create_folder(spark: SparkSession, parent: str):
     path = f"{parent.rstrip('/')}/sitecorpus-{uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+    return path, file_system, location
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside ``parent``. It is removed when the application ends."""
+    path, file_system, location = _create_folder(spark, parent)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name inside ``parent``. It is removed when the block ends."""
+    path, file_system, location = _create_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecorpus.runtime.staging import stage
+
 BROADCAST_BYTES = 10 << 20
 """The largest estimated size of a table that is sent to every executor."""
 
@@ -31,26 +33,27 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of an input that has too few row groups for that. Large inputs are not shuffled."""
+def spread(rows: DataFrame, *unique_key: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Give every core a share of an input that is too small to be split for that. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * TASK_BYTES:
+    if rows.isStreaming or estimated_bytes(rows) > cores * task_bytes:
         return rows
-    return rows.repartition(cores, unique_key)
+    return rows.repartition(cores, *unique_key)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, split_by: str) -> DataFrame:
     """Inner- or left-join ``rows``, any share of which may have one key, to a ``lookup`` with few rows per key.
 
-    A small lookup is broadcast. Otherwise the keys that would overload a task are found with a sketch, their
-    rows are dealt out by the column ``split_by``, and only their lookup rows are repeated. The sketch reads the
-    keys of ``rows`` once more, so ``rows`` should be cheap to compute.
+    A lookup that is small, by estimate or once stored and measured, is broadcast. Otherwise the keys that would
+    overload a task are found with a sketch, their rows are dealt out by the columns ``split_by``, and only their
+    lookup rows are repeated. The sketch reads the keys of ``rows`` once more, so they should be cheap to compute.
     """
     on = list(on)
+    if is_small(lookup) or rows.isStreaming or estimated_bytes(rows) <= TASK_BYTES:
+        return rows.join(broadcast_if_small(lookup), on, how)
+    lookup = stage(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    if rows.isStreaming or estimated_bytes(rows) <= TASK_BYTES:
-        return rows.join(lookup, on, how)
 
     tasks = shuffle_tasks(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(on)})"

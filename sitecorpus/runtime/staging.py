@@ -5,6 +5,9 @@ known size, from which Spark chooses how to join it.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 
 from sitecorpus.runtime import files
 
+_application_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -23,15 +29,29 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-_application_folders: dict[str, str] = {}
+def _scratch_folder(spark: SparkSession) -> str:
+    if folder := _scope.get():
+        return folder
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = files.application_folder(spark, shared)
+    return _application_folders[shared]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage, which lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _application_folders:
-        _application_folders[shared] = files.create_temporary_folder(spark, shared)
-    return f"{_application_folders[shared]}/{purpose}-{uuid4().hex}"
+    """An unused path on shared storage, which lasts until the application or the `scratch_scope` ends."""
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what is staged inside the block when it ends. Results that are to last must be stored elsewhere."""
+    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -16,8 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.operators.indexing import INDEXED_COLUMNS, SearchIndex, analyse, postings, term_stats
-from sitecorpus.operators.pages import unique_pages
+from sitecorpus.operators.indexing import INDEXED_COLUMNS, SearchIndex, analyse, kept_pages, postings, term_stats
 from sitecorpus.runtime.skew import broadcast_if_small
 from sitecorpus.runtime.staging import store, store_with_totals
 from sitecorpus.sources.commits import Commit, new_part, parts_to_keep
@@ -101,7 +100,7 @@ def _fold_segments(commit: Commit) -> Commit:
 
 def _fingerprinted(pages: DataFrame) -> DataFrame:
     fingerprint = f"sha2(to_json(struct({', '.join(INDEXED_COLUMNS)})), 256) AS fingerprint"
-    return unique_pages(pages).selectExpr(*INDEXED_COLUMNS, fingerprint)
+    return kept_pages(pages).selectExpr("*", fingerprint)
 
 
 def _write_pages(commit: Commit, part: str, rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:

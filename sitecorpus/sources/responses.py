@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecorpus.schemas import TABLES
 from sitecorpus.sources.tables import read_checked
 
 SUCCEEDED = "coalesce(status BETWEEN 200 AND 299, false)"
@@ -20,7 +19,7 @@ _PROBLEM = rf"""
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    return read_checked(spark, path, TABLES["responses"])
+    return read_checked(spark, path, "responses")
 
 
 def with_problems(responses: DataFrame) -> DataFrame:

@@ -60,9 +60,13 @@ class Snapshot:
         sources = dict(zip(parsed.source_names, parsed.source_counts))
         return {"generated_at": parsed.generated_at, "page_count": parsed.page_count, "sources": sources}
 
+    def info(self) -> dict[str, Any]:
+        """The snapshot's location and what its manifest says. No page is counted."""
+        return {"dataset_path": self.commit.folder, **self.read_manifest()}
+
     def identity(self) -> str:
         """A mark that tells this build from every other."""
-        return sha256(json.dumps([self.commit.folder, self.read_manifest(), self._sources()]).encode()).hexdigest()
+        return sha256(json.dumps([self.info(), self._sources()]).encode()).hexdigest()
 
     @property
     def origin(self) -> str | None:

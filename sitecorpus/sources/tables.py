@@ -13,9 +13,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read Parquet under a schema, and fail on a missing column where Spark would fill it with nulls."""
-    stored = spark.read.parquet(path).columns
+def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet under a table's schema, and fail on a missing column where Spark would fill it with nulls."""
+    schema, stored = TABLES[table], spark.read.parquet(path).columns
     missing = [column for column in column_names(schema) if column not in stored]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

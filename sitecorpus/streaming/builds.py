@@ -7,7 +7,7 @@ from sitecorpus.operators.versions import PAGE_KEY
 from sitecorpus.plans.publish import known_pages
 from sitecorpus.runtime.staging import stage
 from sitecorpus.sources.index_store import has_index, open_index, update_index, write_index
-from sitecorpus.streaming.jobs import StreamJob, append_to_files
+from sitecorpus.streaming.jobs import StreamJob, append_to_files, thin_out_copies
 
 
 def new_versions(builds: DataFrame, published: DataFrame, folder: str) -> StreamJob:
@@ -16,7 +16,7 @@ def new_versions(builds: DataFrame, published: DataFrame, folder: str) -> Stream
     known = stage(published.select(version).distinct())
     known_ids = known.groupBy(PAGE_KEY).agg(F.expr("count(*) AS known_versions"))
     feed = (
-        builds.select(version)
+        thin_out_copies(builds.select(version))
         .distinct()
         .join(known, version, "left_anti")
         .join(known_ids, PAGE_KEY, "left")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from sitecorpus.operators.calls import VALID_SEARCH, parse_calls
 from sitecorpus.operators.indexing import SearchIndex
 from sitecorpus.operators.search import search_many
-from sitecorpus.runtime.staging import stage
+from sitecorpus.runtime.staging import scratch_scope, stage
 from sitecorpus.sources.keyed_table import KeyedTable
-from sitecorpus.streaming.jobs import StreamJob, merge_into_table
+from sitecorpus.streaming.jobs import StreamJob, merge_into_table, thin_out_copies
 
 _COUNTED_CALLS = {
     "call_count": "true",
@@ -24,9 +24,10 @@ def answered_searches(calls: DataFrame, index: SearchIndex, folder: str) -> Stre
     hits = KeyedTable(calls.sparkSession, f"{folder}/table", schema, ["call_id", "rank"], ["page_id"])
 
     def answer(batch: DataFrame, _: int) -> None:
-        hits.merge(search_many(index, stage(batch), "call_id"))
+        with scratch_scope(batch.sparkSession):
+            hits.merge(search_many(index, stage(batch), "call_id"))
 
-    searches = parse_calls(calls.where("tool = 'search_docs'")).where(VALID_SEARCH)
+    searches = parse_calls(thin_out_copies(calls.where("tool = 'search_docs'"))).where(VALID_SEARCH)
     return StreamJob(calls.sparkSession, folder, searches.writeStream.foreachBatch(answer), hits.read)
 
 
@@ -38,7 +39,7 @@ def visits(calls: DataFrame, folder: str, gap_seconds: int = 1800) -> StreamJob:
     visits only updates its own slot.
     """
     slots = (
-        calls.where("session_id IS NOT NULL")
+        thin_out_copies(calls.where("session_id IS NOT NULL").drop("arguments"))
         .dropDuplicates(["call_id"])
         .groupBy("session_id", F.expr(f"floor(unix_seconds(called_at) / {gap_seconds}) AS slot"))
         .agg(

@@ -1,9 +1,10 @@
 """Running a stream into stored output, and reading a stored table as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -47,6 +48,19 @@ class StreamJob:
         return self.read()
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop equal rows within each Arrow batch.
+
+    A stream's deduplication shuffles every row, so one that is delivered without end would swamp a task.
+    """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)
+
+
 def append_to_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> StreamJob:
     """Append a stream to Parquet files, exactly once. The partition column is not part of what is read back."""
     spark, path, partitions = rows.sparkSession, f"{folder}/table", [partition_by] if partition_by else []
