@@ -89,4 +89,6 @@ def read_snapshot(spark: SparkSession, data_dir: str, source: str | None = None)
     """The stored corpus as a service loads it, each page with the manifest's count for its source."""
     folder = stored_snapshot(spark, data_dir)
     claimed = listed_sources(read_manifest(spark, folder)).select("source_system", "source_pages")
-    return lookup_join(Snapshot.open(spark, folder).pages(source), claimed, ["source_system"], "left", split_by="page_id")
+    pages = Snapshot.open(spark, folder).pages(source)
+    counted = lookup_join(pages, claimed, ["source_system"], "left", split_by="page_id")
+    return counted.select(*pages.columns, "source_pages")

@@ -216,6 +216,17 @@ class Corpus:
         counts = Counter(page.source_system for page in self.tables["corpus"])
         return [*sorted(counts.items()), *([(None, counts.total())] if counts else [])]
 
+    def read_snapshot(self):
+        counts = dict(self.page_counts())
+        return [(*pick(page, PAGE), counts[page.source_system]) for page in self.tables["corpus"]]
+
+    def filter_source(self):
+        largest, _ = max(self.page_counts()[:-1], key=lambda counted: counted[1], default=(None, 0))
+        return [pick(page, LISTING) for page in self.tables["corpus"] if page.source_system == largest]
+
+    def content_hash(self):
+        return [(page.page_id, page.source_url, digest(page.markdown_content)) for page in self.tables["corpus"]]
+
     def write_manifest(self):
         counts, total = self.page_counts()[:-1], len(self.tables["corpus"])
         return [(name, i, count, total, "2025-03-01T02:00:00+00:00") for i, (name, count) in enumerate(counts, 1)]

@@ -425,6 +425,34 @@ class Crawler:
             changes = len(set(now) - set(old)), len(set(old) - set(now))
             yield source, source in rebuilt, len(old), len(now), *changes, indexed[source]
 
+    def select_sources(self):
+        return [(s.source_name, r.fetch_id, r.url) for s, r in self.pairs if s.kind == "seeded"]
+
+    def successful_only(self):
+        return [(r.fetch_id, r.url, r.status) for r in self.responses if succeeded(r)]
+
+    def html_only(self):
+        return [(r.fetch_id, r.url, r.content_type) for r in self.responses if "text/html" in (r.content_type or "")]
+
+    def exclude_prefixes(self):
+        return [(s.source_name, r.fetch_id, r.url) for s, r in self.pairs if not excluding(s, r.url)]
+
+    def drop_contentless(self):
+        return [(s.source_name, r.fetch_id, r.url) for s, r in self.pages]
+
+    def _links_that_pass(self, test):
+        found = ((s, r, link) for s, r in self.pairs for link in links(s, r))
+        return [(s.source_name, r.fetch_id, *places, url) for s, r, (*places, _, url) in found if test(s, url)]
+
+    def link_domain_filter(self):
+        return self._links_that_pass(mentions)
+
+    def onsite_filter(self):
+        return self._links_that_pass(on_site)
+
+    def union_discovered(self):
+        return self.sitemap_discovery() + self.seeded_discovery()
+
     def stream_live_pages(self):
         events = self.pages + [(s, r) for s, r in self.pairs if r.status in (404, 410)]
         events.sort(key=lambda pair: (pair[1].fetched_at, pair[1].fetch_id))

@@ -2,19 +2,54 @@ import os
 
 import pytest
 
+from sitecorpus.operators import search
+from sitecorpus.runtime import skew
 from sitecorpus.runtime.session import get_session
-from tests.support import Tables
+from tests.awkward import TABLES
+from tests.support import Tables, session_settings, write_tables
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "3g",
+    # The tables are tiny, so the optimising compiler would cost more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
 def sample():
     """The sample tables at their middle size."""
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Make every job take the way that it takes for tables too large to broadcast."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "TASK_BYTES", -1)
+    monkeypatch.setattr(search, "SLICED_FROM", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from hashlib import sha256
 from math import isclose
@@ -28,7 +29,7 @@ class Tables(dict):
 
     def __init__(self, folder):
         super().__init__()
-        self.folder = str(folder)
+        self.folder, self._models = str(folder), {}
 
     def __missing__(self, table):
         self[table] = [SimpleNamespace(**row) for row in pq.read_table(self.path(table)).to_pylist()]
@@ -40,6 +41,24 @@ class Tables(dict):
     def frame(self, spark, table):
         return read_table(spark, self.folder, table)
 
+    def solved_by(self, model):
+        """A brute-force model of these tables, which keeps what it has worked out."""
+        if model not in self._models:
+            self._models[model] = model(self)
+        return self._models[model]
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
 
 def write_rows(path, table, rows):
     """Write rows, as dictionaries or tuples, to one Parquet file under a table's schema."""
