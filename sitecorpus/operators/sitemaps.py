@@ -13,8 +13,10 @@ from sitecorpus.sources.responses import SUCCEEDED
 
 ship_with_tasks(__name__)
 
-MAY_BE_SITEMAP = rf"""({SUCCEEDED} AND (contains(body, 'urlset') OR contains(body, 'sitemapindex'))
-    AND body RLIKE r'<([^\s<>:]++:)?(urlset|sitemapindex)(?![^\s/>])')"""
+# After any declarations and comments comes a sitemap's root, or a document type too involved to skip.
+_PROLOG = r"(?:[^<]++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*+>)*+"
+_OPENING = rf"(?s)\A{_PROLOG}<(?:!DOCTYPE|(?:[^\s<>:]++:)?(?:urlset|sitemapindex)(?![^\s/>]))"
+MAY_BE_SITEMAP = f"({SUCCEEDED} AND body RLIKE r'{_OPENING}')"
 SITEMAP_STATE = "CASE WHEN sitemap.kind IS NULL THEN 'malformed' WHEN size(sitemap.entries) = 0 THEN 'empty' ELSE 'ok' END"
 
 _ENTRY = pa.struct({"loc": pa.string(), "lastmod": pa.string()})
@@ -43,7 +45,7 @@ def with_sitemap(responses: DataFrame, condition: str = "true") -> DataFrame:
     """Add the struct ``sitemap`` (``kind``, ``entries``, ``error``) to the sitemaps that meet an SQL condition.
 
     ``from_xml`` can neither match names across namespace prefixes nor keep the order of differently named entries,
-    so an XML reader in Python sees the few bodies that have a sitemap's tag.
+    so an XML reader in Python sees the few bodies that open like a sitemap.
     """
     # Marked so that Spark does not read a body a second time for a filter on the result.
     read = F.arrow_udf(_read_sitemaps, from_arrow_type(_SITEMAP)).asNondeterministic()

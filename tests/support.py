@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from hashlib import sha256
 from math import isclose
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +49,15 @@ class Tables(dict):
         return self._models[model]
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping_at(step):
+    """Make the library stop when it comes to the named function."""
+    return patch(f"sitecorpus.{step}", side_effect=Stopped)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}
