@@ -17,7 +17,6 @@ from sitecorpus.operators.graph import BLOCK_EDGES, shortest_depths
 from sitecorpus.operators.redirects import ANSWER_STATE, follow_chains
 from sitecorpus.operators.robots import AGENT, IS_ROBOTS_FILE, robots_rules, with_robots_verdict
 from sitecorpus.operators.routing import IS_EXCLUDED, mentions_domain, on_site, with_site_domains
-from sitecorpus.operators.sitemaps import with_sitemap
 from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.runtime.staging import stage
 
@@ -48,8 +47,9 @@ class Crawl:
 
         ``via`` says how it names them: as a ``redirect``, by ``link``, or as a ``urlset`` or ``sitemapindex``.
         """
-        parsed = parse_responses(self._responses, self.sources, replace(self._reading, links="kind = 'seeded'"))
-        parsed = with_link_base(with_sitemap(parsed, "kind = 'sitemap'")).selectExpr("*", f"{ANSWER_STATE} AS state")
+        reading = replace(self._reading, links="kind = 'seeded'", sitemaps="kind = 'sitemap'")
+        parsed = with_link_base(parse_responses(self._responses, self.sources, reading))
+        parsed = parsed.selectExpr("*", f"{ANSWER_STATE} AS state")
         redirects = F.expr("state = 'redirect'")
         hrefs = F.expr("IF(state = 'redirect', array(location_header), array_distinct(flatten(hrefs)))")
         resolved = F.transform(hrefs, lambda href: resolve_url("base", href))

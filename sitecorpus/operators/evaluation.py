@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.search import best_hits, bm25_scores, bm25_weight, matches
+from sitecorpus.operators.search import TIE_MARGIN, best_hits, bm25_scores, bm25_weight, matches, score_bounds
 from sitecorpus.runtime.ranking import top_per_group
+from sitecorpus.runtime.skew import is_small
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 CUTOFF = 10
@@ -71,7 +72,7 @@ def _judged(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> tuple[
 def search_quality(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> DataFrame:
     """The `ranking_quality` of BM25 with its default parameters."""
     judged, relevant = _judged(index, queries, labels)
-    return ranking_quality(best_hits(index, bm25_scores(index, judged, "query_id"), ["query_id"], CUTOFF), relevant)
+    return ranking_quality(best_hits(bm25_scores(index, judged, "query_id"), ["query_id"], CUTOFF), relevant)
 
 
 def tune_bm25(
@@ -83,7 +84,7 @@ def tune_bm25(
 ) -> DataFrame:
     """Mean ndcg on training and on held-out queries for each ``k1`` and ``b``. Training alone decides ``chosen``.
 
-    All settings are scored in one pass over the matching postings.
+    All settings are scored together. Their rankings are many, so only the pages that can be in one are sorted.
     """
     grid = list(product(k1_grid, b_grid))
     judged, relevant = _judged(index, queries, labels)
@@ -94,7 +95,11 @@ def tune_bm25(
         .agg(F.expr(f"array({sums}) AS scores"))
         .selectExpr("query_id", "page_id", "posexplode(scores) AS (setting, score)")
     )
-    quality = ranking_quality(best_hits(index, scores, ["query_id", "setting"], CUTOFF), relevant, ["setting"])
+    ranking = ["query_id", "setting"]
+    floors = stage(score_bounds(scores, ranking, CUTOFF).select(*ranking, "floor"))
+    if is_small(floors):
+        scores = scores.join(F.broadcast(floors), ranking).where(f"score >= floor - {TIE_MARGIN}")
+    quality = ranking_quality(best_hits(scores, ranking, CUTOFF), relevant, ["setting"])
     per_query = quality.groupBy("query_id").pivot("setting", list(range(len(grid)))).sum("ndcg").fillna(0.0)
     settings = ", ".join(
         f"""struct({number + 1} AS setting_no, {k1}D AS k1, {b}D AS b,

@@ -18,6 +18,7 @@ from sitecorpus.functions.markup import Document, Selector
 from sitecorpus.functions.text import content_hash, normalize_text, plain_text, squash, tidy_markdown
 from sitecorpus.functions.urls import page_id, resolve_url
 from sitecorpus.operators.routing import CLOSED_GATE, route
+from sitecorpus.operators.sitemaps import MAY_BE_SITEMAP, sitemap_of_body
 from sitecorpus.runtime.shipping import ship_with_tasks
 from sitecorpus.runtime.skew import spread
 from sitecorpus.schemas import PAGE_COLUMNS
@@ -50,13 +51,14 @@ class Reading:
     """What to take from each body.
 
     ``content`` is the form of the content node: just whether it is ``found``, its ``text``, ``markdown``, or
-    ``legacy`` Markdown. ``links`` is an SQL condition for the rows whose links are wanted.
+    ``legacy`` Markdown. ``links`` and ``sitemaps`` are SQL conditions for the rows from which those are wanted.
     """
 
     content: Literal["found", "text", "markdown", "legacy"] | None = "found"
     title: bool = False
     updated_at: bool = False
     links: str = "false"
+    sitemaps: str | None = None
 
 
 WHOLE_PAGE = Reading("markdown", title=True, updated_at=True)
@@ -121,9 +123,11 @@ def _read_bodies(ruled: DataFrame, reading: Reading) -> DataFrame:
     as_page = "gate IS NULL" if reading.content else "false"
     # Marked so that Spark does not read a body a second time for a filter on the result.
     read = F.arrow_udf(read_batch, from_arrow_type(_PARTS)).asNondeterministic()
-    parts = read(F.expr(f"IF({as_page} OR for_links, body, NULL)"), "rules", F.expr(as_page), "for_links")
+    results = {"parts": read(F.expr(f"IF({as_page} OR for_links, body, NULL)"), "rules", F.expr(as_page), "for_links")}
+    if reading.sitemaps:
+        results["sitemap"] = sitemap_of_body(f"({reading.sitemaps}) AND {MAY_BE_SITEMAP}")
     outcome = "coalesce(gate, IF(parts.content_position IS NULL, 'no_content', 'page')) AS outcome"
-    return gated.withColumn("parts", parts).selectExpr("* EXCEPT (rules, gate, for_links, parts)", outcome, "parts.*")
+    return gated.withColumns(results).selectExpr("* EXCEPT (rules, gate, for_links, parts)", outcome, "parts.*")
 
 
 def parse_responses(responses: DataFrame, sources: DataFrame, reading: Reading, only: str = "true") -> DataFrame:

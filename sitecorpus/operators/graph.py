@@ -26,6 +26,7 @@ BLOCK_EDGES = 500_000
 
 _NODE = ["source_name", "node"]
 _UNREACHED = np.iinfo(np.int32).max
+_RUNS_PER_BLOCK = 2000
 _STEPS_PER_PLAN = 5
 
 
@@ -65,9 +66,13 @@ def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOC
     """
     edges, totals = stage_with_totals(edges, edges="count(*)")
     blocks = _Blocks(edges, totals["edges"], block_edges)
-    edges = blocks.assign(blocks.assign(edges, "src_site", "src"), "dst_site", "dst", "dst_block")
+    # A crawler fetches the pages of a long chain one after another, so a large site is split between runs of ids.
+    run = max(block_edges // _RUNS_PER_BLOCK, 1)
+    edges = blocks.assign(edges, "src_site", f"src DIV {run}")
+    edges = blocks.assign(edges, "dst_site", f"dst DIV {run}", "dst_block")
     edges = edges.selectExpr("source_name", "block", "src AS node", "dst", "dst_block")
-    known = blocks.assign(starts, "site", "node").selectExpr(*_NODE, "walk", "block", "0 AS depth", "true AS pending")
+    starts = blocks.assign(starts, "site", f"node DIV {run}")
+    known = starts.selectExpr(*_NODE, "walk", "block", "0 AS depth", "true AS pending")
     while True:
         pending = known.where("pending").drop("pending")
         work = blocks.restrict(edges, pending).unionByName(pending, allowMissingColumns=True)

@@ -19,11 +19,13 @@ SEARCH_LIMIT = 10
 HIT_COLUMNS = ("rank", *LISTING_COLUMNS, "score", "snippet")
 
 # Sums of floats depend on the order of their terms, so hits are ordered by score in millionths and then by id.
-_COARSE_SCORE = "floor(score * 1000000 + 0.5D)"
+_COARSE_SCORE = "floor(score * 1000000 + 0.5D) AS coarse_score"
 _HIT_ORDER = ("coarse_score DESC", "page_id")
 
-SLICED_FROM, _SLICES = 50_000, 32
-_TERM_BUCKETS = 256
+TIE_MARGIN = "2E-6"
+"""A score this far below another cannot tie with it."""
+
+_BOUND_BUCKETS = 128
 
 
 def _saturation(index: SearchIndex, k1: float, b: float) -> str:
@@ -82,28 +84,23 @@ def bm25_scores(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _ranked(scores: DataFrame, keys: Sequence[str], limit: int, own_limit: str | None = None) -> DataFrame:
-    rows = scores.selectExpr("*", f"{_COARSE_SCORE} AS coarse_score")
-    if own_limit:
-        return top_by_own_limit(rows, keys, _HIT_ORDER, own_limit, limit).drop("coarse_score")
-    return top_per_group(rows, keys, _HIT_ORDER, limit).drop("coarse_score")
+def best_hits(scores: DataFrame, keys: Sequence[str], limit: int = SEARCH_LIMIT) -> DataFrame:
+    """The ``limit`` best-scoring pages of each group, numbered by ``rank``."""
+    return top_per_group(scores.selectExpr("*", _COARSE_SCORE), keys, _HIT_ORDER, limit).drop("coarse_score")
 
 
-def best_hits(
-    index: SearchIndex, scores: DataFrame, keys: Sequence[str], limit: int = SEARCH_LIMIT, own_limit: str | None = None
-) -> DataFrame:
-    """Exactly the ``limit`` best pages of each group, or fewer by its column ``own_limit``, numbered by ``rank``.
+def score_bounds(scores: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Per group: its number of ``pages``, best score as ``ceiling``, and a ``floor`` that ``limit`` pages reach, or 0.
 
-    Sorting all matches of a large index costs more than scoring them. The last hit within one slice of the pages
-    is a floor under the last hit of all, so only the few matches that reach it need to be sorted.
+    The floor comes from the best scores of a fixed number of hash buckets, which takes no sorting.
     """
-    if index.n_docs >= SLICED_FROM:
-        trial = _ranked(scores.where(f"pmod(xxhash64(page_id), {_SLICES}) = 0"), keys, limit, own_limit)
-        floors = stage(trial.where(f"rank = {own_limit or limit}").selectExpr(*keys, f"{_COARSE_SCORE} AS floor"))
-        if is_small(floors):
-            floored = scores.join(F.broadcast(floors), list(keys), "left")
-            scores = floored.where(f"{_COARSE_SCORE} >= coalesce(floor, 0)").drop("floor")
-    return _ranked(scores, keys, limit, own_limit)
+    buckets = scores.groupBy(*keys, F.expr(f"pmod(xxhash64(page_id), {max(_BOUND_BUCKETS, 4 * limit)})"))
+    return (
+        buckets.agg(F.expr("count(*) AS pages"), F.expr("max(score) AS best"))
+        .groupBy(*keys)
+        .agg(F.expr("sum(pages) AS pages"), F.expr("sort_array(collect_list(best), false) AS best"))
+        .selectExpr(*keys, "pages", "best[0] AS ceiling", f"coalesce(get(best, {limit - 1}), 0) AS floor")
+    )
 
 
 def match_counts(postings: DataFrame, queries: DataFrame, key: str) -> DataFrame:
@@ -155,6 +152,7 @@ def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: st
     # As literals the terms reach the Parquet reader, which skips the rest of a stored index.
     terms = spark.sql("VALUES (1)").select(distinct_terms(F.lit(query), index.stemmed)).first()[0]
     is_asked = F.col("term").isin(terms)
+    # One row for each term of the query at most.
     weights = index.terms.where(is_asked).selectExpr("term", f"{index.idf} AS idf")
     scores = (
         of_source(index.postings, source)
@@ -163,7 +161,7 @@ def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: st
         .groupBy("page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
-    hits = _describe(index, stage(_ranked(scores, [], limit)).withColumn("query_text", F.lit(query)))
+    hits = _describe(index, stage(best_hits(scores, [], limit)).withColumn("query_text", F.lit(query)))
     return hits.select(*HIT_COLUMNS).orderBy("rank").limit(limit)
 
 
@@ -181,8 +179,9 @@ def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bo
         pair_with_postings(index.postings, asked)
         .groupBy("search_id", "depth", "page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
+        .selectExpr("*", _COARSE_SCORE)
     )
-    best = best_hits(index, scores, ["search_id"], totals["deepest"], own_limit="depth")
+    best = top_by_own_limit(scores, ["search_id"], _HIT_ORDER, "depth", totals["deepest"])
     hits = stage(best.join(searches, "search_id").select(*wording, "rank", "page_id", "score"))
     answers = _describe(index, hits) if described else hits
     return (
@@ -231,8 +230,7 @@ def pruned_search(
     asked = query_terms(queries.select(key, "query_text"), index.stemmed)
     bounded = lookup_join(asked, _term_bounds(index, asked, limit), ["term"], "inner", split_by=key)
     weaker = f"sum(ceiling) OVER (PARTITION BY {key} ORDER BY ceiling, term) - ceiling"
-    # The margin keeps the pages that tie with the last hit once scores are rounded.
-    needed = f"max(floor) OVER (PARTITION BY {key}) - {fidelity}D * ({weaker}) - 2E-6 AS needed"
+    needed = f"max(floor) OVER (PARTITION BY {key}) - {fidelity}D * ({weaker}) - {TIE_MARGIN} AS needed"
     thresholds = stage(bounded.selectExpr(key, "term", "idf", needed))
     candidates = (
         lookup_join(index.postings, thresholds, ["term"], "inner", split_by="page_id")
@@ -247,21 +245,15 @@ def pruned_search(
         .groupBy(key, "page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
-    return _ranked(scores, [key], limit).select(key, "rank", "page_id", "score")
+    return best_hits(scores, [key], limit).select(key, "rank", "page_id", "score")
 
 
 def _term_bounds(index: SearchIndex, asked: DataFrame, limit: int) -> DataFrame:
-    """Each asked term's ``idf``, its greatest weight as ``ceiling``, and a ``floor`` that ``limit`` pages reach.
-
-    The floor comes from the best weights of hashed buckets of pages, which spares sorting the postings.
-    """
+    """Each asked term's ``idf``, and the `score_bounds` of a query of that term alone."""
     postings = index.postings.join(F.broadcast(asked), "term", "left_semi") if is_small(asked) else index.postings
-    buckets = postings.groupBy("term", F.expr(f"pmod(xxhash64(page_id), {max(_TERM_BUCKETS, 4 * limit)})")).agg(
-        F.expr("count(*) AS pages"), F.expr(f"max({_saturation(index, K1, B)}) AS best")
-    )
     return (
-        buckets.groupBy("term")
-        .agg(F.expr("sum(pages) AS df"), F.expr("sort_array(collect_list(best), false) AS best"))
-        .selectExpr("term", "best", f"{index.idf} AS idf")
-        .selectExpr("term", "idf", "idf * best[0] AS ceiling", f"idf * coalesce(get(best, {limit - 1}), 0) AS floor")
+        score_bounds(postings.selectExpr("*", f"{_saturation(index, K1, B)} AS score"), ["term"], limit)
+        .withColumnRenamed("pages", "df")
+        .selectExpr("*", f"{index.idf} AS idf")
+        .selectExpr("term", "idf", "idf * ceiling AS ceiling", "idf * floor AS floor")
     )

@@ -3,7 +3,7 @@
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -41,20 +41,20 @@ def _read_sitemaps(bodies: pa.Array) -> pa.Array:
     return pa.array([_read_sitemap(body) if body else None for body in bodies.to_pylist()], _SITEMAP)
 
 
-def with_sitemap(responses: DataFrame, condition: str = "true") -> DataFrame:
-    """Add the struct ``sitemap`` (``kind``, ``entries``, ``error``) to the sitemaps that meet an SQL condition.
+def sitemap_of_body(condition: str = MAY_BE_SITEMAP) -> Column:
+    """A struct of ``kind``, ``entries`` and ``error`` for the sitemaps among the rows that meet an SQL condition.
 
     ``from_xml`` can neither match names across namespace prefixes nor keep the order of differently named entries,
     so an XML reader in Python sees the few bodies that open like a sitemap.
     """
     # Marked so that Spark does not read a body a second time for a filter on the result.
     read = F.arrow_udf(_read_sitemaps, from_arrow_type(_SITEMAP)).asNondeterministic()
-    return responses.withColumn("sitemap", read(F.expr(f"IF({condition} AND {MAY_BE_SITEMAP}, body, NULL)")))
+    return read(F.expr(f"IF({condition}, body, NULL)"))
 
 
 def parse_sitemaps(responses: DataFrame, *carried: str) -> DataFrame:
     """``fetch_id``, ``sitemap`` and the ``carried`` columns of the responses that are sitemaps, sound or not."""
-    parsed = with_sitemap(responses.where(MAY_BE_SITEMAP))
+    parsed = responses.where(MAY_BE_SITEMAP).withColumn("sitemap", sitemap_of_body())
     return parsed.where("sitemap IS NOT NULL").select("fetch_id", *carried, "sitemap")
 
 

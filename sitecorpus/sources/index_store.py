@@ -51,19 +51,19 @@ def write_index(pages: DataFrame, folder: str) -> SearchIndex:
     return _index(commit.advance({"segments": segments, "n_docs": totals["rows"], "total_len": totals["total_len"]}))
 
 
-def update_index(pages: DataFrame, folder: str, complete: bool = True) -> SearchIndex:
-    """Bring a stored index in line with ``pages``, analysing only those that are new or changed.
+def update_index(pages: DataFrame, folder: str, only: DataFrame | None = None) -> SearchIndex:
+    """Make a stored index equal one built from ``pages``, analysing only those that are new or changed.
 
-    If ``pages`` is ``complete``, indexed pages that it lacks are removed; otherwise they stay.
+    ``only``, a stored table of distinct page ids, confines the update to them; ``pages`` then holds just their rows.
     """
     commit, part = Commit.read(pages.sparkSession, folder), new_part()
     if not commit.version:
         return write_index(pages, folder)
     index = _index(commit)
-    indexed = index.pages.selectExpr("page_id", "fingerprint AS old_fingerprint", "doc_len AS old_len")
+    indexed = index.pages if only is None else index.pages.join(broadcast_if_small(only), "page_id", "left_semi")
     changed = (
         _fingerprinted(pages)
-        .join(indexed, "page_id", "full" if complete else "left")
+        .join(indexed.selectExpr("page_id", "fingerprint AS old_fingerprint", "doc_len AS old_len"), "page_id", "full")
         .where("NOT fingerprint <=> old_fingerprint")
         .drop("old_fingerprint")
     )

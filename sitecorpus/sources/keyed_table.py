@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitecorpus.runtime.ranking import first_per_group
+from sitecorpus.runtime.skew import broadcast_if_small
 from sitecorpus.runtime.staging import store_with_totals
 from sitecorpus.sources.commits import Commit, new_part, parts_to_keep
 
@@ -50,7 +51,7 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(*(commit.path(part["part"]) for part in parts))
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+            rows = rows.join(broadcast_if_small(among), among.columns, "left_semi").select(rows.columns)
         return first_per_group(rows, self.key, self.order) if len(parts) > 1 else rows
 
     def _write(self, commit: Commit, rows: DataFrame) -> dict[str, Any]:

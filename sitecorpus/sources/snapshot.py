@@ -114,7 +114,7 @@ class Snapshot:
         part = new_part()
         # Rebalancing gathers a small source in one file and splits a large one over many tasks.
         labelled = pages.selectExpr("*", f"{SOURCE_LABEL} AS source").hint("rebalance", "source")
-        labelled.write.partitionBy("source").parquet(self.commit.path(part))
+        labelled.sortWithinPartitions("source", "page_id").write.partitionBy("source").parquet(self.commit.path(part))
         written = self.commit.spark.read.schema("source_system string, source string").parquet(self.commit.path(part))
         return {
             name: {"part": f"{part}/source={label}", "pages": count}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.operators.versions import PAGE_KEY
 from sitecorpus.plans.publish import known_pages
-from sitecorpus.runtime.staging import stage
+from sitecorpus.runtime.staging import scratch_scope, stage
 from sitecorpus.sources.index_store import has_index, open_index, update_index, write_index
 from sitecorpus.streaming.jobs import StreamJob, append_to_files, thin_out_copies
 
@@ -39,7 +39,9 @@ def index_updates(builds: DataFrame, published: DataFrame, folder: str) -> Strea
 
     def absorb(batch: DataFrame, _: int) -> None:
         versions.merge(batch)
-        update_index(versions.read(among=batch.select("page_id").distinct()), index_folder, complete=False)
+        with scratch_scope(spark):
+            touched = stage(batch.select("page_id").distinct())
+            update_index(versions.read(among=touched), index_folder, only=touched)
 
     def term_statistics() -> DataFrame:
         index = open_index(spark, index_folder)

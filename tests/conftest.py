@@ -2,7 +2,6 @@ import os
 
 import pytest
 
-from sitecorpus.operators import search
 from sitecorpus.runtime import skew
 from sitecorpus.runtime.session import get_session
 from tests.awkward import TABLES
@@ -50,6 +49,5 @@ def nothing_is_small(spark, monkeypatch):
     """Make every job take the way that it takes for tables too large to broadcast."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "TASK_BYTES", -1)
-    monkeypatch.setattr(search, "SLICED_FROM", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -69,8 +69,3 @@ def test_pruning_at_lower_fidelity_keeps_that_share_of_the_scores(spark, sample)
         for query_id, _, _, score in rows:
             sums[query_id] += score
     assert len(hits) == len(exact_hits(sample)) and all(found[query_id] >= 0.8 * best[query_id] for query_id in best)
-
-
-def test_floors_from_a_slice_change_no_hit(spark, sample, monkeypatch):
-    monkeypatch.setattr(search, "SLICED_FROM", 0)
-    assert_same_rows(service.search_batch(spark, sample.folder), sample.solved_by(Corpus).search_batch())

@@ -39,7 +39,7 @@ def test_postings_take_one_analysis_without_python_after_copies_are_dropped(spar
 def test_scores_are_cut_to_the_best_before_they_are_shuffled(spark, sample, plan):
     built = corpus_index(spark, sample.folder)
     scores = bm25_scores(built, sample.frame(spark, "search_queries"), "query_id")
-    text = plan(best_hits(built, scores, ["query_id"]))
+    text = plan(best_hits(scores, ["query_id"]))
     assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)#\w+, \d", text) == ["query_id", "page_id"]
     assert text.count("Exchange hashpartitioning") == 2
     assert re.search(r"Exchange hashpartitioning\(query_id.*\n.*WindowGroupLimit.*Partial", text)
