@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecorpus.operators.extraction import WHOLE_PAGE
 from sitecorpus.operators.pages import BROWSE_LIMIT, browse, fetch_page
-from sitecorpus.operators.search import SEARCH_LIMIT, search
+from sitecorpus.operators.scoring import SEARCH_LIMIT
+from sitecorpus.operators.search import search
 from sitecorpus.plans import build
 from sitecorpus.plans.knowledge_base import KnowledgeBase, search_html
 from sitecorpus.plans.publish import publish
@@ -55,7 +56,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
 
 def _frontier(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
     """Write the URLs that a stopped crawl has yet to fetch."""
-    return [{"pending_urls": build.write_fetch_list(spark, args.sources, args.responses, args.output, args.names).count()}]
+    pending = build.write_fetch_list(spark, args.sources, args.responses, args.output, args.names)
+    return [{"pending_urls": pending.count()}]
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:

@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 
-from sitecorpus.functions.markup import COMMENT, Document
+from sitecorpus.functions.markup import COMMENT, STRAY, Document
 from sitecorpus.functions.text import unescape
 from sitecorpus.runtime.shipping import ship_with_tasks
 
@@ -13,10 +13,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CELLS = frozenset({"td", "th"})
 _CODE = frozenset({"pre", "code", "kbd", "samp"})
 _MARKERS = {"b": "**", "strong": "**", "i": "*", "em": "*", "del": "~~", "s": "~~", "strike": "~~"}
-_PARAGRAPHS = frozenset(
-    "p div article section main aside header footer nav address figure figcaption caption details summary "
-    "fieldset form dl dt dd".split()
-)
+_LANDMARKS = frozenset("main aside header footer nav address figure details summary fieldset form".split())
+_PARAGRAPHS = _LANDMARKS | frozenset("p div article section figcaption caption dl dt dd".split())
 _BLOCKS = _PARAGRAPHS | _HEADINGS | _CELLS | frozenset("blockquote pre hr ul ol li table thead tbody tfoot tr".split())
 _RENDERED = _BLOCKS | _CODE | _MARKERS.keys() | {"a", "img", "br", "q"}
 
@@ -34,8 +32,9 @@ class Renderer:
     """Renders a node in one pass over its pieces. An element's output is rewritten when the element closes.
 
     ``legacy`` adds the conventions of corpora that were converted page by page on one machine: link and image
-    titles, bare ``alt`` text in headings and cells, quotation marks for ``q`` and an empty header row for tables
-    without one. ``repaired`` tells afterwards whether missing or stray end tags had to be made up for.
+    titles, bare ``alt`` text in headings and cells, quotation marks for ``q``, an empty header row for tables
+    without one, and no breaks about landmarks such as ``nav``. ``repaired`` tells afterwards whether missing or
+    stray end tags had to be made up for.
     """
 
     def __init__(self, document: Document, legacy: bool = False):
@@ -51,16 +50,16 @@ class Renderer:
         self._data_rows: set[int] = set()
 
     def render(self, node: int) -> str:
-        document = self._document
+        document, rendered = self._document, _RENDERED - _LANDMARKS if self._legacy else _RENDERED
         for piece in range(node, max(document.ends[node], node + 1)):
             tag = document.tags[piece]
-            if tag in _RENDERED:
+            if tag in rendered:
                 self._start(tag, piece)
             elif tag[0] == "/" and self._inside.get(tag[1:]):
                 self.repaired |= self._open[-1][0] != tag[1:]
                 self._close_through(tag[1:])
             elif tag != COMMENT:
-                self.repaired |= tag == "/" or tag[0] == "/" and tag[1:] in _RENDERED
+                self.repaired |= tag == STRAY or (tag[0] == "/" and tag[1:] in rendered)
                 while self._open and document.ends[self._open[-1][1]] == piece:
                     self._close()
             if document.texts[piece] and piece < document.ends[node]:

@@ -25,7 +25,9 @@ def change_examples(published: DataFrame, builds: DataFrame) -> DataFrame:
     """Each page of two consecutive states of a source: whether it ``changed``, and whether the later ``is_last``."""
     in_order = "PARTITION BY source_system, page_id ORDER BY state"
     changed = f"IF(lag(state) OVER ({in_order}) = state - 1, lag(content_hash) OVER ({in_order}) != content_hash, NULL)"
-    examples = page_states(published, builds).selectExpr(*PAGE_KEY, f"{changed} changed", "state = last_state is_last")
+    examples = page_states(published, builds).selectExpr(
+        *PAGE_KEY, f"{changed} AS changed", "state = last_state AS is_last"
+    )
     return examples.where("changed IS NOT NULL")
 
 

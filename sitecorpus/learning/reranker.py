@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sitecorpus.functions.analysis import terms
 from sitecorpus.learning.linear import LinearModel
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.search import best_hits, bm25_weight, distinct_terms, join_pages, matches
+from sitecorpus.operators.scoring import best_hits, bm25_weight, distinct_terms, matches
+from sitecorpus.operators.search import join_pages
 from sitecorpus.runtime.ranking import top_per_group
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
@@ -36,21 +37,31 @@ def candidates(index: SearchIndex, queries: DataFrame) -> DataFrame:
     scores = (
         matches(index, queries, "query_id")
         .groupBy("query_id", "page_id")
-        .agg(F.expr(f"sum({bm25_weight(index)}) score"), F.expr("count(*) matched_terms"), F.expr("sum(tf) occurrences"))
+        .agg(
+            F.expr(f"sum({bm25_weight(index)}) AS score"),
+            F.expr("count(*) AS matched_terms"),
+            F.expr("sum(tf) AS occurrences"),
+        )
     )
-    best = best_hits(scores, ["query_id"], CANDIDATES).selectExpr("*", "max(score) OVER (PARTITION BY query_id) best_score")
-    hits = stage(best.join(queries.select("query_id", distinct_terms("query_text").alias("asked")), "query_id"))
-
-    def page_parts(pages: DataFrame) -> DataFrame:
-        return pages.select("page_id", "doc_len", terms("title").alias("title_terms"), terms(F.expr(_LINKS)).alias("link_terms"))
-
+    hits = stage(
+        best_hits(scores, ["query_id"], CANDIDATES)
+        .selectExpr("*", "max(score) OVER (PARTITION BY query_id) AS best_score")
+        .withColumnsRenamed({"rank": "bm25_rank", "score": "bm25_score"})
+        .join(queries.select("query_id", distinct_terms("query_text").alias("asked")), "query_id")
+    )
+    features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     return (
-        join_pages(hits, index, page_parts, split_by="query_id")
-        .selectExpr("*", "rank bm25_rank", "score bm25_score", "size(filter(link_terms, t -> array_contains(asked, t))) linked")
-        .selectExpr("query_id", "page_id", "bm25_rank", "bm25_score", *(f"{sql} {name}" for name, sql in _FEATURES.items()))
+        join_pages(hits, index, _page_parts, split_by="query_id")
+        .selectExpr("*", "size(filter(link_terms, term -> array_contains(asked, term))) AS linked")
+        .selectExpr("query_id", "page_id", "bm25_rank", "bm25_score", *features)
     )
 
 
+def _page_parts(pages: DataFrame) -> DataFrame:
+    parts = {"title_terms": terms("title"), "link_terms": terms(F.expr(_LINKS))}
+    return pages.withColumns(parts).select("page_id", "doc_len", *parts)
+
+
 def train_reranker(training_candidates: DataFrame, relevant: DataFrame) -> LinearModel:
     """Fit the candidates' grades by ridge regression. With nothing to learn from, the model is BM25 itself."""
     graded = training_candidates.join(relevant, ["query_id", "page_id"], "left").selectExpr(
@@ -62,7 +73,8 @@ def train_reranker(training_candidates: DataFrame, relevant: DataFrame) -> Linea
     examples, totals = stage_with_totals(graded, varied="min(label) < max(label)")
     if not totals["varied"]:
         return LinearModel({"bm25_score": 1.0})
-    return LinearModel.fit(LinearRegression(solver="normal", weightCol="weight", regParam=0.02), examples, list(_FEATURES))
+    ridge = LinearRegression(solver="normal", weightCol="weight", regParam=0.02)
+    return LinearModel.fit(ridge, examples, list(_FEATURES))
 
 
 def rerank(hits: DataFrame, model: LinearModel) -> DataFrame:

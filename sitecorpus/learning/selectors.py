@@ -25,7 +25,9 @@ from sitecorpus.sources.rules import check_sources
 ship_with_tasks(__name__)
 
 _CONTAINER_TAGS = ("main", "article", "section", "div")
-_COUNTED_TAGS = {"headings": ("h1",), "paragraphs": ("p",), "links": ("a",), "frames": ("nav", "header", "footer", "aside")}
+_COUNTED_TAGS = {
+    "headings": ("h1",), "paragraphs": ("p",), "links": ("a",), "frames": ("nav", "header", "footer", "aside")
+}
 _CONTAINER = pa.struct(
     {
         "selector": pa.string(),
@@ -77,7 +79,9 @@ def _outline(document: Document, rules: list[Selector]) -> dict:
 def _outlines(bodies: pa.Array, selectors: pa.Array) -> pa.Array:
     listed = [tuple(filter(None, texts)) for texts in selectors.to_pylist()]
     rules = {texts: list(map(Selector, texts)) for texts in set(listed)}
-    return pa.array([_outline(Document(body), rules[texts]) for body, texts in zip(bodies.to_pylist(), listed)], _OUTLINE)
+    return pa.array(
+        [_outline(Document(body), rules[texts]) for body, texts in zip(bodies.to_pylist(), listed)], _OUTLINE
+    )
 
 
 def containers(responses: DataFrame, sources: DataFrame) -> DataFrame:
@@ -86,10 +90,11 @@ def containers(responses: DataFrame, sources: DataFrame) -> DataFrame:
     pages = route(spread(responses.where("body IS NOT NULL"), "fetch_id"), sources).where(f"{CLOSED_GATE} IS NULL")
     read = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE)).asNondeterministic()
     page = ("source_name", "fetch_id", "url")
+    features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     return stage(
         pages.select(*page, read("body", "content_selectors").alias("outline"))
         .selectExpr(*page, "outline.matched", "inline(outline.containers)")
-        .selectExpr(*page, "matched", "selector", "element", "is_content", *(f"{sql} {n}" for n, sql in _FEATURES.items()))
+        .selectExpr(*page, "matched", "selector", "element", "is_content", *features)
     )
 
 

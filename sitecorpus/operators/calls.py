@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.json_values import json_type, parse_strictly
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.pages import BROWSE_LIMIT, SCOPES, browse_many
-from sitecorpus.operators.search import SEARCH_LIMIT, distinct_terms, search_many
+from sitecorpus.operators.pages import BROWSE_LIMIT, REQUEST_SCOPE, SCOPES, browse_many
+from sitecorpus.operators.scoring import SEARCH_LIMIT, distinct_terms
+from sitecorpus.operators.search import search_many
 from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.runtime.staging import stage
 
@@ -56,12 +57,12 @@ def serve_calls(calls: DataFrame, pages: DataFrame, index: SearchIndex, page_tot
     calls = stage(calls.selectExpr("*", f"to_json(struct({', '.join(arguments)})) AS request"))
     requests = stage(calls.where("problem IS NULL").groupBy("request", *arguments).agg(F.expr("min(call_id) AS first")))
     result = ["first", "rank", "page_id"]
-    fetched = requests.where("tool = 'fetch_doc'").join(index.pages, "page_id", "left_semi").withColumn("rank", F.lit(1))
+    fetched = requests.where("tool = 'fetch_doc'").join(index.pages, "page_id", "left_semi")
     results = (
         search_many(index, requests.where("tool = 'search_docs'"), "first", described=False)
         .select(result)
         .union(browse_many(pages, requests.where("tool = 'browse_docs'"), "first").select(result))
-        .union(fetched.select(result))
+        .union(fetched.selectExpr("first", "1 AS rank", "page_id"))
     )
     # A list is as long as its call's own limit at most.
     listed = results.groupBy("first").agg(F.expr("sort_array(collect_list(struct(rank, page_id))).page_id AS ids"))
@@ -81,7 +82,7 @@ def zero_hit_searches(calls: DataFrame, postings: DataFrame) -> DataFrame:
     wording = ["query_text", "scope"]
     usage = stage(
         calls.where(VALID_SEARCH)
-        .groupBy("query_text", F.expr("coalesce(source_filter, '') AS scope"))
+        .groupBy("query_text", F.expr(REQUEST_SCOPE))
         .agg(
             F.expr("count(*) AS call_count"),
             F.expr("count(DISTINCT session_id) AS session_count"),
@@ -91,7 +92,8 @@ def zero_hit_searches(calls: DataFrame, postings: DataFrame) -> DataFrame:
     asked = usage.withColumn("term", F.explode_outer(distinct_terms("query_text")))
     probes = asked.selectExpr("* EXCEPT (scope)", "scope AS own_scope", "explode(array('', scope)) AS scope")
     held = postings.select("term", "source_system").distinct().selectExpr("term", SCOPES, "true AS held").distinct()
-    reason = "CASE WHEN count(term) = 0 THEN 'no_terms' WHEN count(held) = 0 THEN 'unknown_terms' ELSE 'filtered_out' END"
+    reason = """
+        CASE WHEN count(term) = 0 THEN 'no_terms' WHEN count(held) = 0 THEN 'unknown_terms' ELSE 'filtered_out' END"""
     measures = [column for column in usage.columns if column not in wording]
     return (
         lookup_join(probes, held, ["term", "scope"], "left", split_by="query_text")
@@ -146,4 +148,5 @@ def search_to_fetch(calls: DataFrame, index: SearchIndex) -> DataFrame:
             F.expr("min(IF(fetches > 0, rank, NULL)) AS best_fetched_rank"),
         )
     )
-    return searches.select("call_id", "query_text").join(follow_up, "call_id", "left").fillna(0, ["hit_count", "fetch_count"])
+    report = searches.select("call_id", "query_text").join(follow_up, "call_id", "left")
+    return report.fillna(0, ["hit_count", "fetch_count"])

@@ -120,7 +120,8 @@ class Crawl:
         answer = """struct(
             coalesce(refusal, first.state) AS state, IF(refusal IS NULL, first.fetch_id, NULL) AS fetch_id,
             first.site, IF(refusal = 'unfetched', request_key, NULL) AS missing_key)"""
-        return urls.selectExpr("*", f"{refusal} AS refusal").selectExpr(*VISIT, "site", "via", "url", f"{answer} answer")
+        judged = urls.selectExpr("*", f"{refusal} AS refusal")
+        return judged.selectExpr(*VISIT, "site", "via", "url", f"{answer} AS answer")
 
     def search_from(self, starts: DataFrame) -> DataFrame:
         """The ``depth`` of each ``fetch_id`` that links or sitemap indexes lead to from each ``walk``'s starts.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.search import TIE_MARGIN, best_hits, bm25_scores, bm25_weight, matches, score_bounds
+from sitecorpus.operators.scoring import TIE_MARGIN, best_hits, bm25_scores, bm25_weight, matches, score_bounds
 from sitecorpus.runtime.ranking import top_per_group
 from sitecorpus.runtime.skew import is_small
 from sitecorpus.runtime.staging import stage, stage_with_totals

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.runtime.shipping import ship_with_tasks
-from sitecorpus.runtime.skew import broadcast_if_small, is_small, lookup_join
+from sitecorpus.runtime.skew import broadcast_if_small, lookup_join, prefilter
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 ship_with_tasks(__name__)
@@ -54,8 +54,8 @@ class _Blocks:
         """Leave out the edges of blocks without any of these nodes, so that late steps shuffle little."""
         if self.count == 1:
             return edges
-        active = stage(nodes.select("source_name", "block").distinct())
-        return edges.join(F.broadcast(active), active.columns, "left_semi") if is_small(active) else edges
+        block = ["source_name", "block"]
+        return prefilter(edges, stage(nodes.select(block).distinct()), *block)
 
 
 def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -201,7 +201,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = edges.selectExpr("source_name", "stack(2, src, dst, dst, NULL) AS (node, target)")
     # A node's targets are the links of one page.
     nodes = stage(
-        ends.groupBy(_NODE).agg(F.expr("collect_list(target) AS targets"), F.expr("count_if(target IS NULL) in_degree"))
+        ends.groupBy(_NODE).agg(
+            F.expr("collect_list(target) AS targets"), F.expr("count_if(target IS NULL) AS in_degree")
+        )
     )
     flows = [nodes.selectExpr(*_NODE, "0 AS first_step", "array(1D) AS flows")]
     for done in range(0, iterations, _STEPS_PER_PLAN):

@@ -103,7 +103,9 @@ def index_pages(pages: DataFrame) -> SearchIndex:
 
 def index_texts(texts: DataFrame, key: str, text: str, stemmed: bool = False) -> SearchIndex:
     """Index any collection of texts for ranking. Its unique ``key``, of any type, serves as the page id."""
-    pages = spread(texts, key).selectExpr(f"{key} page_id", "'' source_system", "'' title", f"{text} plain_text_content")
+    pages = spread(texts, key).selectExpr(
+        f"{key} AS page_id", "'' AS source_system", "'' AS title", f"{text} AS plain_text_content"
+    )
     return _index(pages, stemmed, dropped=("title", "plain_text_content"))
 
 

@@ -24,7 +24,7 @@ def link_scope(responses: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _answered_links(responses: DataFrame, sources: DataFrame) -> DataFrame:
-    """The followed links whose ``request_key`` was fetched: the linking ``fetch_id`` and ``url``, and the ``answer``."""
+    """Followed links to fetched URLs: the linking ``fetch_id`` and ``url``, ``request_key`` and its ``answer``."""
     followed = extract_links(responses, sources).where(mentions_domain("link_url") & on_site("link_url"))
     links = stage(followed.select("source_name", "fetch_id", "url", request_key("link_url").alias("request_key")))
     return lookup_join(links, final_answers(responses), ["request_key"], "inner", split_by="fetch_id")

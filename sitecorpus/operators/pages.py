@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitecorpus.functions.text import content_hash, plain_text, tidy_markdown
 from sitecorpus.functions.urls import page_id
 from sitecorpus.runtime.ranking import first_per_group, top_by_own_limit, top_per_group
-from sitecorpus.runtime.skew import is_small, lookup_join, spread
+from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, spread
 from sitecorpus.runtime.staging import stage_with_totals
 
 PAGE_ORDER = (
@@ -22,10 +22,14 @@ PAGE_ORDER = (
 )
 """Of several rows with one page id, the least in this order stands for the page."""
 
+PAGE_DESCRIPTION = "struct(source_url, source_system, content_hash, title, updated_at IS NULL, updated_at)"
+"""A row without its texts, as a value that sorts in `PAGE_ORDER`. The flag puts a null update time last."""
+
 LISTING_COLUMNS = ("page_id", "title", "source_system", "source_url", "updated_at")
 FETCH_COLUMNS = ("page_id", "title", "markdown_content", "source_system", "source_url", "updated_at", "content_hash")
 BROWSE_LIMIT = 50
 
+REQUEST_SCOPE = "coalesce(source_filter, '') AS scope"
 SCOPES = "explode(IF(source_system = '', array(''), array('', source_system))) AS scope"
 """A page belongs to its own source and to the scope ``''`` of requests that name no source."""
 
@@ -41,10 +45,8 @@ def unique_pages(pages: DataFrame) -> DataFrame:
 def id_collisions(pages: DataFrame) -> DataFrame:
     """Per page id, the kept row without its texts, and how many rows, URLs and contents share the id."""
     described = ("source_system", "source_url", "title", "updated_at", "content_hash")
-    # In a struct a null sorts first, so a flag before it moves it to the end.
-    least = "min(struct(source_url, source_system, content_hash, title, updated_at IS NULL, updated_at)) AS kept"
     counted = pages.groupBy("page_id").agg(
-        F.expr(least),
+        F.expr(f"min({PAGE_DESCRIPTION}) AS kept"),
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT source_url) AS url_count"),
         F.expr("count(DISTINCT content_hash) AS hash_count"),
@@ -71,7 +73,7 @@ def browse_by_source(pages: DataFrame, limit: int = BROWSE_LIMIT) -> DataFrame:
 
 def browse_many(pages: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """`browse` for each row of ``requests`` (``key``, ``row_limit``, ``source_filter``), numbered by ``rank``."""
-    wanted = requests.selectExpr(key, "row_limit", "coalesce(source_filter, '') AS scope")
+    wanted = requests.selectExpr(key, "row_limit", REQUEST_SCOPE)
     depths = wanted.groupBy("scope").agg(F.expr("max(row_limit) AS depth"))
     depths, totals = stage_with_totals(depths, deepest="coalesce(max(depth), 0)")
     scoped = lookup_join(pages.selectExpr(*LISTING_COLUMNS, SCOPES), depths, ["scope"], "inner", split_by="page_id")
@@ -93,11 +95,9 @@ def fetch_page(pages: DataFrame, wanted_id: str) -> Row:
 def fetch_many(pages: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """The page for each row of ``requests`` (``key``, ``page_id``), or an ``error`` for that row alone."""
     requests = requests.select(key, "page_id")
-    ids = requests.select("page_id").distinct()
-    if is_small(requests):
-        found = unique_pages(pages.join(F.broadcast(ids), "page_id", "left_semi"))
-    else:
-        found = unique_pages(pages).join(ids, "page_id", "left_semi")
+    found = unique_pages(prefilter(pages, requests, "page_id"))
+    if not is_small(requests):
+        found = found.join(requests.select("page_id").distinct(), "page_id", "left_semi")
     return lookup_join(requests, found.select(*FETCH_COLUMNS), ["page_id"], "left", split_by=key).selectExpr(
         key, *FETCH_COLUMNS, f"IF(source_url IS NULL, concat('{_UNKNOWN_PAGE}', page_id), NULL) AS error"
     )

@@ -35,7 +35,10 @@ def follow_chains(hops: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                 chains.selectExpr("*", f"IF({unfinished}, answer.fetch_id, fetch_id) AS via")
                 .join(onward, [*scope, "via"], "left")
                 .selectExpr(
-                    *scope, "fetch_id", f"hops + IF({unfinished}, more, 0) hops", f"IF({unfinished}, later, answer) answer"
+                    *scope,
+                    "fetch_id",
+                    f"hops + IF({unfinished}, more, 0) AS hops",
+                    f"IF({unfinished}, later, answer) AS answer",
                 )
             )
         chains, totals = stage_with_totals(chains, unfinished=f"count_if({unfinished})")
@@ -59,9 +62,10 @@ def _redirect_chains(responses: DataFrame, first_answers: DataFrame) -> DataFram
 
 def resolve_redirects(responses: DataFrame) -> DataFrame:
     """One row per redirect: whether its chain is ``resolved``, ends ``unfetched`` or takes ``too_many`` hops."""
+    outcome = "CASE answer.state WHEN 'redirect' THEN 'too_many' WHEN 'unfetched' THEN 'unfetched' ELSE 'resolved' END"
     return _redirect_chains(responses, _first_answers(responses)).selectExpr(
         "fetch_id",
-        "CASE answer.state WHEN 'redirect' THEN 'too_many' WHEN 'unfetched' THEN 'unfetched' ELSE 'resolved' END outcome",
+        f"{outcome} AS outcome",
         "IF(answer.state = 'redirect', NULL, hops) AS hops",
         "IF(answer.state = 'redirect', NULL, answer.url) AS final_url",
         "IF(answer.state = 'redirect', NULL, answer.fetch_id) AS final_fetch_id",

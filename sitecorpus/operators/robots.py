@@ -31,7 +31,9 @@ def robots_rules(responses: DataFrame, agent: str = AGENT) -> DataFrame:
         .groupBy(url_origin("url").alias("origin"))
         .agg(F.expr("min_by(IF(status BETWEEN 200 AND 299, body, NULL), fetch_id) AS body"))
     )
-    lines = first_files.selectExpr("origin", f"posexplode(regexp_extract_all(body, r'{_DIRECTIVE}', 0)) (line_no, line)")
+    lines = first_files.selectExpr(
+        "origin", f"posexplode(regexp_extract_all(body, r'{_DIRECTIVE}', 0)) AS (line_no, line)"
+    )
     value = strip(F.expr("substr(line, instr(line, ':') + 1)"))
     directives = lines.withColumns(
         {

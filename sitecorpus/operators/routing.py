@@ -43,7 +43,8 @@ def route(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """
     outermost = "filter(site_domains, own -> NOT exists(site_domains, other -> endswith(own, concat('.', other))))"
     refusal = "raise_error(concat('Source ', source_name, ' has an unsupported kind: ', kind))"
-    domains = with_site_domains(sources).selectExpr("*", f"explode(IF({KIND_SUPPORTED}, {outermost}, {refusal})) domain")
+    domain = f"explode(IF({KIND_SUPPORTED}, {outermost}, {refusal})) AS domain"
+    domains = with_site_domains(sources).selectExpr("*", domain)
     candidates = responses.withColumn("domain", F.explode(parent_domains(url_host("url"))))
     return lookup_join(candidates, domains, ["domain"], "inner", split_by="fetch_id").drop("domain")
 

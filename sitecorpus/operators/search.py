@@ -1,119 +1,27 @@
-"""BM25 search (Robertson and Zaragoza, 2009) for one query or a table of them."""
+"""Answers to searches, one or a table of them: ranked pages with snippets."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecorpus.functions import analysis
 from sitecorpus.functions.snippets import excerpt, hit_offset, query_words
 from sitecorpus.functions.text import lower_case, squash
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.pages import LISTING_COLUMNS, SCOPES, of_source
-from sitecorpus.runtime.ranking import top_by_own_limit, top_per_group
-from sitecorpus.runtime.skew import broadcast_if_small, is_small, lookup_join, shuffle_tasks
+from sitecorpus.operators.pages import LISTING_COLUMNS, REQUEST_SCOPE, of_source
+from sitecorpus.operators.scoring import (
+    SEARCH_LIMIT,
+    best_hits,
+    bm25_weight,
+    distinct_terms,
+    pair_with_postings,
+    weighted_terms,
+)
+from sitecorpus.runtime.skew import is_small, lookup_join, prefilter
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
-K1, B = 1.2, 0.75
-SEARCH_LIMIT = 10
 HIT_COLUMNS = ("rank", *LISTING_COLUMNS, "score", "snippet")
 
-# Sums of floats depend on the order of their terms, so hits are ordered by score in millionths and then by id.
-_COARSE_SCORE = "floor(score * 1000000 + 0.5D) AS coarse_score"
-_HIT_ORDER = ("coarse_score DESC", "page_id")
-
-TIE_MARGIN = "2E-6"
-"""A score this far below another cannot tie with it."""
-
-_BOUND_BUCKETS = 128
-
-
-def _saturation(index: SearchIndex, k1: float, b: float) -> str:
-    return f"tf * {k1 + 1}D / (tf + {k1}D * (1 - {b}D + {b}D * doc_len / {index.avg_len or 1.0}D))"
-
-
-def bm25_weight(index: SearchIndex, k1: float = K1, b: float = B) -> str:
-    """SQL for what one posting adds to a page's score."""
-    return f"idf * {_saturation(index, k1, b)}"
-
-
-def distinct_terms(query: Column | str, stemmed: bool = True) -> Column:
-    return F.array_distinct(analysis.terms(query, stemmed))
-
-
-def query_terms(queries: DataFrame, stemmed: bool = True) -> DataFrame:
-    """The queries once per distinct ``term``, which replaces ``query_text``, with their ``term_count``."""
-    listed = queries.withColumn("terms", distinct_terms("query_text", stemmed))
-    exploded = listed.selectExpr("* EXCEPT (query_text, terms)", "size(terms) term_count", "explode_outer(terms) term")
-    return exploded.where("term IS NOT NULL")
-
-
-def weighted_terms(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
-    """The `query_terms` that the index holds, with their ``idf``."""
-    asked = query_terms(queries, index.stemmed).drop("term_count")
-    known = index.terms.join(broadcast_if_small(asked.select("term").distinct()), "term", "left_semi")
-    return lookup_join(asked, known.selectExpr("term", f"{index.idf} AS idf"), ["term"], "inner", split_by=key)
-
-
-def pair_with_postings(postings: DataFrame, asked: DataFrame) -> DataFrame:
-    """Join a stored table of query terms to the postings that they match.
-
-    A few common terms own most postings, so the work is divided by page instead of by term: the query terms go to
-    every task, which then holds all that it needs to score its pages. Only if there are too many query terms for
-    that are both sides shuffled, with the common terms split. A ``scope`` in ``asked`` limits a query to a source.
-    """
-    if is_small(asked):
-        wanted = postings.join(F.broadcast(asked.select("term")), "term", "left_semi")
-        postings = wanted.repartition(shuffle_tasks(postings.sparkSession), "page_id")
-    if "scope" in asked.columns:
-        return lookup_join(postings.selectExpr("*", SCOPES), asked, ["term", "scope"], "inner", split_by="page_id")
-    return lookup_join(postings, asked, ["term"], "inner", split_by="page_id")
-
-
-def matches(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
-    """One row per query (``key``, ``query_text``), term and page that holds it, with what `bm25_weight` needs."""
-    return pair_with_postings(index.postings, stage(weighted_terms(index, queries.select(key, "query_text"), key)))
-
-
-def bm25_scores(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
-    """``matched_terms`` and ``score`` for every query and page with one of its terms."""
-    return (
-        matches(index, queries, key)
-        .groupBy(key, "page_id")
-        .agg(F.expr("int(count(*)) AS matched_terms"), F.expr(f"sum({bm25_weight(index)}) AS score"))
-    )
-
-
-def best_hits(scores: DataFrame, keys: Sequence[str], limit: int = SEARCH_LIMIT) -> DataFrame:
-    """The ``limit`` best-scoring pages of each group, numbered by ``rank``."""
-    return top_per_group(scores.selectExpr("*", _COARSE_SCORE), keys, _HIT_ORDER, limit).drop("coarse_score")
-
-
-def score_bounds(scores: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Per group: its number of ``pages``, best score as ``ceiling``, and a ``floor`` that ``limit`` pages reach, or 0.
-
-    The floor comes from the best scores of a fixed number of hash buckets, which takes no sorting.
-    """
-    buckets = scores.groupBy(*keys, F.expr(f"pmod(xxhash64(page_id), {max(_BOUND_BUCKETS, 4 * limit)})"))
-    return (
-        buckets.agg(F.expr("count(*) AS pages"), F.expr("max(score) AS best"))
-        .groupBy(*keys)
-        .agg(F.expr("sum(pages) AS pages"), F.expr("sort_array(collect_list(best), false) AS best"))
-        .selectExpr(*keys, "pages", "best[0] AS ceiling", f"coalesce(get(best, {limit - 1}), 0) AS floor")
-    )
-
-
-def match_counts(postings: DataFrame, queries: DataFrame, key: str) -> DataFrame:
-    """Per query and source, the number of pages that hold any of its terms and that hold all of them."""
-    asked = stage(query_terms(queries.select(key, "query_text")))
-    return (
-        pair_with_postings(postings, asked)
-        .groupBy(key, "term_count", "source_system", "page_id")
-        .agg(F.expr("count(*) AS matched_terms"))
-        .groupBy(key, "source_system")
-        .agg(F.expr("count(*) AS any_term_pages"), F.expr("count_if(matched_terms = term_count) AS all_terms_pages"))
-    )
-
 
 def with_quotable_text(pages: DataFrame) -> DataFrame:
     """Replace ``plain_text_content`` with the two forms that `with_snippet` needs."""
@@ -127,10 +35,12 @@ def with_snippet(rows: DataFrame, query: Column | str) -> DataFrame:
     return located.withColumn("snippet", excerpt("text", F.col("hit_offset"))).drop("text", "lowered_text")
 
 
-def join_pages(hits: DataFrame, index: SearchIndex, prepare: Callable[[DataFrame], DataFrame], split_by: str) -> DataFrame:
+def join_pages(
+    hits: DataFrame, index: SearchIndex, prepare: Callable[[DataFrame], DataFrame], split_by: str
+) -> DataFrame:
     """Join stored hits to their pages. ``prepare`` sees only the pages that are hit, and each of them once."""
     if is_small(hits):
-        return prepare(index.pages.join(F.broadcast(hits), "page_id", "left_semi")).join(F.broadcast(hits), "page_id")
+        return prepare(prefilter(index.pages, hits, "page_id")).join(F.broadcast(hits), "page_id")
     prepared = prepare(index.pages.join(hits.select("page_id").distinct(), "page_id", "left_semi"))
     return lookup_join(hits, prepared, ["page_id"], "inner", split_by=split_by)
 
@@ -145,9 +55,7 @@ def _describe(index: SearchIndex, hits: DataFrame) -> DataFrame:
 
 
 def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: str | None = None) -> DataFrame:
-    """The best pages for one query, in order. The source narrows the hits but changes no score."""
-    if limit < 0:
-        raise ValueError(f"The limit must not be negative: {limit}")
+    """The best pages for one query, in order. The source changes no score. A negative limit is an error."""
     spark = index.pages.sparkSession
     # As literals the terms reach the Parquet reader, which skips the rest of a stored index.
     terms = spark.sql("VALUES (1)").select(distinct_terms(F.lit(query), index.stemmed)).first()[0]
@@ -161,8 +69,10 @@ def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: st
         .groupBy("page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
-    hits = _describe(index, stage(best_hits(scores, [], limit)).withColumn("query_text", F.lit(query)))
-    return hits.select(*HIT_COLUMNS).orderBy("rank").limit(limit)
+    best, totals = stage_with_totals(best_hits(scores, [], limit), hits="count(*)")
+    hits = _describe(index, best.withColumn("query_text", F.lit(query)))
+    # The limit cuts nothing. It spares the sort a pass that samples the rows.
+    return hits.select(*HIT_COLUMNS).orderBy("rank").limit(totals["hits"])
 
 
 def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bool = True) -> DataFrame:
@@ -172,16 +82,15 @@ def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bo
     `HIT_COLUMNS`, or unless ``described`` only ``rank``, ``page_id`` and ``score``.
     """
     wording = ["query_text", "scope"]
-    wanted = requests.where("row_limit > 0").selectExpr(key, "row_limit", "query_text", "nvl(source_filter, '') scope")
+    wanted = requests.where("row_limit > 0").selectExpr(key, "row_limit", "query_text", REQUEST_SCOPE)
     searches = wanted.groupBy(wording).agg(F.expr(f"min({key}) AS search_id"), F.expr("max(row_limit) AS depth"))
     asked, totals = stage_with_totals(weighted_terms(index, searches, "search_id"), deepest="coalesce(max(depth), 0)")
     scores = (
         pair_with_postings(index.postings, asked)
         .groupBy("search_id", "depth", "page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
-        .selectExpr("*", _COARSE_SCORE)
     )
-    best = top_by_own_limit(scores, ["search_id"], _HIT_ORDER, "depth", totals["deepest"])
+    best = best_hits(scores, ["search_id"], totals["deepest"], own_limit="depth")
     hits = stage(best.join(searches, "search_id").select(*wording, "rank", "page_id", "score"))
     answers = _describe(index, hits) if described else hits
     return (
@@ -213,47 +122,3 @@ def rank_drift(before: SearchIndex, after: SearchIndex, requests: DataFrame, key
     return old.join(new, [key, "page_id"], "full").selectExpr(
         key, "page_id", "rank_before", "rank_after", "score_before", "score_after", f"{movement} AS movement"
     )
-
-
-def pruned_search(
-    index: SearchIndex, queries: DataFrame, key: str, limit: int = SEARCH_LIMIT, fidelity: float = 1.0
-) -> DataFrame:
-    """The best pages of each query, scoring only those that can be among them (MaxScore: Turtle and Flood, 1995).
-
-    The ``limit``-th best weight of any one term is a floor under a query's last hit. A page is scored if, for its
-    strongest term, its weight plus the most that the weaker terms could add reaches that floor. With ``fidelity``
-    1 nothing is lost. Below 1 the weaker terms' bounds are discounted: fewer pages are scored, and each query's
-    scores still sum to at least that share of the best possible sum.
-    """
-    if not 0 < fidelity <= 1:
-        raise ValueError(f"The fidelity must be above 0 and at most 1: {fidelity}")
-    asked = query_terms(queries.select(key, "query_text"), index.stemmed)
-    bounded = lookup_join(asked, _term_bounds(index, asked, limit), ["term"], "inner", split_by=key)
-    weaker = f"sum(ceiling) OVER (PARTITION BY {key} ORDER BY ceiling, term) - ceiling"
-    needed = f"max(floor) OVER (PARTITION BY {key}) - {fidelity}D * ({weaker}) - {TIE_MARGIN} AS needed"
-    thresholds = stage(bounded.selectExpr(key, "term", "idf", needed))
-    candidates = (
-        lookup_join(index.postings, thresholds, ["term"], "inner", split_by="page_id")
-        .where(f"{bm25_weight(index)} >= needed")
-        .select(key, "page_id")
-        .distinct()
-    )
-    probes = stage(lookup_join(candidates, thresholds.drop("needed"), [key], "inner", split_by="page_id"))
-    postings = index.postings.join(F.broadcast(probes), "page_id", "left_semi") if is_small(probes) else index.postings
-    scores = (
-        postings.join(broadcast_if_small(probes), ["term", "page_id"])
-        .groupBy(key, "page_id")
-        .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
-    )
-    return best_hits(scores, [key], limit).select(key, "rank", "page_id", "score")
-
-
-def _term_bounds(index: SearchIndex, asked: DataFrame, limit: int) -> DataFrame:
-    """Each asked term's ``idf``, and the `score_bounds` of a query of that term alone."""
-    postings = index.postings.join(F.broadcast(asked), "term", "left_semi") if is_small(asked) else index.postings
-    return (
-        score_bounds(postings.selectExpr("*", f"{_saturation(index, K1, B)} AS score"), ["term"], limit)
-        .withColumnRenamed("pages", "df")
-        .selectExpr("*", f"{index.idf} AS idf")
-        .selectExpr("term", "idf", "idf * ceiling AS ceiling", "idf * floor AS floor")
-    )

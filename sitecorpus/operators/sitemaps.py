@@ -17,7 +17,8 @@ ship_with_tasks(__name__)
 _PROLOG = r"(?:[^<]++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>\[]*+>)*+"
 _OPENING = rf"(?s)\A{_PROLOG}<(?:!DOCTYPE|(?:[^\s<>:]++:)?(?:urlset|sitemapindex)(?![^\s/>]))"
 MAY_BE_SITEMAP = f"({SUCCEEDED} AND body RLIKE r'{_OPENING}')"
-SITEMAP_STATE = "CASE WHEN sitemap.kind IS NULL THEN 'malformed' WHEN size(sitemap.entries) = 0 THEN 'empty' ELSE 'ok' END"
+SITEMAP_STATE = """
+    CASE WHEN sitemap.kind IS NULL THEN 'malformed' WHEN size(sitemap.entries) = 0 THEN 'empty' ELSE 'ok' END"""
 
 _ENTRY = pa.struct({"loc": pa.string(), "lastmod": pa.string()})
 _SITEMAP = pa.struct({"kind": pa.string(), "entries": pa.list_(_ENTRY), "error": pa.string()})

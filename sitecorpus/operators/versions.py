@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecorpus.operators.pages import PAGE_DESCRIPTION
 from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.runtime.staging import stage
 from sitecorpus.schemas import PAGE_COLUMNS
@@ -35,9 +36,9 @@ def after_publication(published: DataFrame, builds: DataFrame) -> DataFrame:
 
 def snapshot_diff(published: DataFrame, builds: DataFrame) -> DataFrame:
     """The pages that each source's latest build adds, removes or changes, in ``content`` or only in ``metadata``."""
-    version = "struct(source_url, content_hash, title, updated_at IS NULL, updated_at)"
-    old = _with_replacing_build(published, builds).where("build_id IS NOT NULL").selectExpr(*PAGE_KEY, f"{version} old")
-    new = latest_builds(builds).selectExpr(*PAGE_KEY, f"{version} new")
+    replaced = _with_replacing_build(published, builds).where("build_id IS NOT NULL")
+    old = replaced.selectExpr(*PAGE_KEY, f"{PAGE_DESCRIPTION} AS old")
+    new = latest_builds(builds).selectExpr(*PAGE_KEY, f"{PAGE_DESCRIPTION} AS new")
     sides = old.unionByName(new, allowMissingColumns=True).groupBy(PAGE_KEY)
     change = """
         CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'

@@ -10,7 +10,8 @@ from sitecorpus.operators.calls import parse_calls, serve_calls
 from sitecorpus.operators.extraction import pages_from_html
 from sitecorpus.operators.indexing import SearchIndex, index_pages
 from sitecorpus.operators.pages import BROWSE_LIMIT, browse, fetch_page
-from sitecorpus.operators.search import SEARCH_LIMIT, search
+from sitecorpus.operators.scoring import SEARCH_LIMIT
+from sitecorpus.operators.search import search
 from sitecorpus.runtime.ranking import first_per_group
 from sitecorpus.schemas import TABLES
 from sitecorpus.sources.index_store import open_index, write_index

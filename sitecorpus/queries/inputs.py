@@ -18,6 +18,14 @@ def crawl_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "sources"), table_path(data_dir, "responses")
 
 
+def published_and_nightly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "corpus"), read_table(spark, data_dir, "nightly_pages")
+
+
+def queries_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "search_queries"), read_table(spark, data_dir, "relevance_labels")
+
+
 def source_names(sources: DataFrame, kind: str) -> list[str]:
     return [row.source_name for row in sources.where(sources.kind == kind).select("source_name").collect()]
 

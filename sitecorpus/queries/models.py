@@ -6,9 +6,8 @@ from sitecorpus.learning import reranker, selectors
 from sitecorpus.learning.linear import LinearModel
 from sitecorpus.learning.page_changes import ChangeModel, change_examples
 from sitecorpus.operators.evaluation import relevant_pages, with_split
-from sitecorpus.queries.inputs import corpus_index, crawl_tables
+from sitecorpus.queries.inputs import corpus_index, crawl_tables, published_and_nightly, queries_and_labels
 from sitecorpus.runtime.staging import scratch_path, stage
-from sitecorpus.sources.tables import read_table
 
 
 def _stored(spark: SparkSession, model: LinearModel, purpose: str) -> LinearModel:
@@ -19,7 +18,7 @@ def _stored(spark: SparkSession, model: LinearModel, purpose: str) -> LinearMode
 
 def learn_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best hits of the held-out queries, reordered by a model learned from the other queries."""
-    queries, labels = read_table(spark, data_dir, "search_queries"), read_table(spark, data_dir, "relevance_labels")
+    queries, labels = queries_and_labels(spark, data_dir)
     index = corpus_index(spark, data_dir)
     hits = stage(with_split(reranker.candidates(index, queries), labels))
     model = reranker.train_reranker(hits.where("NOT held_out"), relevant_pages(labels, index))
@@ -28,7 +27,7 @@ def learn_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's chance of a change in its source's last build, learned from earlier builds, and the outcome."""
-    examples = stage(change_examples(read_table(spark, data_dir, "corpus"), read_table(spark, data_dir, "nightly_pages")))
+    examples = stage(change_examples(*published_and_nightly(spark, data_dir)))
     trained = ChangeModel.train(examples.where("NOT is_last"), scratch_path(spark, "change-model"))
     predicted = ChangeModel.load(spark, trained.folder).predict(examples.where("is_last"))
     return predicted.select("source_system", "page_id", "change_probability", "changed")

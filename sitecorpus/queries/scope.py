@@ -73,7 +73,7 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sitemap_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of every well-formed sitemap. Those without any are counted in the log; `sitemap_health` lists them."""
+    """The entries of every well-formed sitemap. Malformed and empty ones are logged; `sitemap_health` lists them."""
     counts = {state: f"count_if({sitemaps.SITEMAP_STATE} = '{state}')" for state in ("malformed", "empty")}
     parsed, totals = stage_with_totals(sitemaps.parse_sitemaps(read_table(spark, data_dir, "responses")), **counts)
     if any(totals.values()):

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.operators import calls, evaluation, pages, search
+from sitecorpus.operators import calls, evaluation, pages, scoring, search
 from sitecorpus.operators.indexing import index_pages, index_texts
 from sitecorpus.operators.versions import after_publication
 from sitecorpus.plans.knowledge_base import KnowledgeBase, search_html
 from sitecorpus.queries.index import postings
-from sitecorpus.queries.inputs import corpus_index, stored_snapshot
+from sitecorpus.queries.inputs import corpus_index, published_and_nightly, queries_and_labels, stored_snapshot
 from sitecorpus.runtime.staging import scratch_path, store_with_totals
 from sitecorpus.sources.tables import read_table, table_path
 
@@ -25,10 +25,6 @@ def _standing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.standing_requests(read_table(spark, data_dir, "search_queries"))
 
 
-def _queries_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "search_queries"), read_table(spark, data_dir, "relevance_labels")
-
-
 def search_docs(spark: SparkSession, data_dir: str, query: str = "Brålvarna och tvensk") -> DataFrame:
     """The ten best pages of the corpus for one query, with scores and snippets."""
     return search.search(corpus_index(spark, data_dir), query)
@@ -52,24 +48,24 @@ def search_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark passage, without stemming."""
     index = index_texts(read_table(spark, data_dir, "documents"), "doc_id", "text")
     passages = read_table(spark, data_dir, "benchmark").withColumnRenamed("text", "query_text")
-    hits = search.best_hits(search.bm25_scores(index, passages, "item_id"), ["item_id"])
+    hits = scoring.best_hits(scoring.bm25_scores(index, passages, "item_id"), ["item_id"])
     return hits.selectExpr("item_id", "rank", "page_id AS doc_id", "matched_terms", "score")
 
 
 def match_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per standing query and source, the pages that hold any and all of its terms."""
-    return search.match_counts(postings(spark, data_dir), read_table(spark, data_dir, "search_queries"), "query_id")
+    return scoring.match_counts(postings(spark, data_dir), read_table(spark, data_dir, "search_queries"), "query_id")
 
 
 def bm25_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of every matching page for every standing query."""
-    return search.bm25_scores(corpus_index(spark, data_dir), read_table(spark, data_dir, "search_queries"), "query_id")
+    return scoring.bm25_scores(corpus_index(spark, data_dir), read_table(spark, data_dir, "search_queries"), "query_id")
 
 
 def approx_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best hits of every standing query, found without scoring every matching page."""
     queries = read_table(spark, data_dir, "search_queries")
-    return search.pruned_search(corpus_index(spark, data_dir), queries, "query_id")
+    return scoring.pruned_search(corpus_index(spark, data_dir), queries, "query_id")
 
 
 def snippets(spark: SparkSession, data_dir: str, query: str = "BRÅLV c++ från") -> DataFrame:
@@ -80,20 +76,19 @@ def snippets(spark: SparkSession, data_dir: str, query: str = "BRÅLV c++ från"
 
 def search_rank_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How publishing the latest builds would move the hits of the standing queries."""
-    corpus = read_table(spark, data_dir, "corpus")
-    published = after_publication(corpus, read_table(spark, data_dir, "nightly_pages"))
-    requests = _standing_requests(spark, data_dir)
-    return search.rank_drift(index_pages(corpus), index_pages(published), requests, "query_id")
+    corpus, builds = published_and_nightly(spark, data_dir)
+    before, after = index_pages(corpus), index_pages(after_publication(corpus, builds))
+    return search.rank_drift(before, after, _standing_requests(spark, data_dir), "query_id")
 
 
 def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled query's ndcg, reciprocal rank and recall."""
-    return evaluation.search_quality(corpus_index(spark, data_dir), *_queries_and_labels(spark, data_dir))
+    return evaluation.search_quality(corpus_index(spark, data_dir), *queries_and_labels(spark, data_dir))
 
 
 def tune_bm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking quality of each setting of BM25's parameters, and the one to choose."""
-    return evaluation.tune_bm25(corpus_index(spark, data_dir), *_queries_and_labels(spark, data_dir))
+    return evaluation.tune_bm25(corpus_index(spark, data_dir), *queries_and_labels(spark, data_dir))
 
 
 def browse_docs(spark: SparkSession, data_dir: str) -> DataFrame:

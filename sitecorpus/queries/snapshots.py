@@ -8,17 +8,13 @@ from sitecorpus.operators import pages, versions
 from sitecorpus.plans.build import build
 from sitecorpus.plans.publish import known_pages, publish_latest_builds
 from sitecorpus.plans.refresh import refresh
-from sitecorpus.queries.inputs import crawl_paths, source_names, stored_snapshot
+from sitecorpus.queries.inputs import crawl_paths, published_and_nightly, source_names, stored_snapshot
 from sitecorpus.runtime.staging import scratch_path, store
 from sitecorpus.sources import manifests, snapshot
 from sitecorpus.sources.snapshot import Snapshot
 from sitecorpus.sources.tables import read_table, table_path
 
 
-def _published_and_nightly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "corpus"), read_table(spark, data_dir, "nightly_pages")
-
-
 def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pages of a build of all sources."""
     return build(spark, *crawl_paths(data_dir), scratch_path(spark, "build")).pages()
@@ -96,17 +92,17 @@ def page_freshness(spark: SparkSession, data_dir: str, stale_before: date = date
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each source's latest build adds, removes or changes."""
-    return versions.snapshot_diff(*_published_and_nightly(spark, data_dir))
+    return versions.snapshot_diff(*published_and_nightly(spark, data_dir))
 
 
 def upsert_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every page's last known version, after the nightly builds were merged into the corpus."""
     table = known_pages(spark, scratch_path(spark, "known-pages"))
-    for rows in _published_and_nightly(spark, data_dir):
+    for rows in published_and_nightly(spark, data_dir):
         table.merge(rows)
     return table.read()
 
 
 def page_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored version history of every page."""
-    return store(versions.page_history(*_published_and_nightly(spark, data_dir)), scratch_path(spark, "history"))
+    return store(versions.page_history(*published_and_nightly(spark, data_dir)), scratch_path(spark, "history"))

@@ -50,7 +50,8 @@ def stream_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term statistics of an index that follows the nightly pages."""
-    return builds.index_updates(*_nightly(spark, data_dir), scratch_path(spark, "live-index")).catch_up().drop("avg_len")
+    job = builds.index_updates(*_nightly(spark, data_dir), scratch_path(spark, "live-index"))
+    return job.catch_up().drop("avg_len")
 
 
 def stream_search_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ SHALLOW_LIMIT = 999
 """Up to this rank, Spark cuts every input partition down to its leading rows before it shuffles them."""
 
 
-def _row_number(keys: Sequence[str], order: Sequence[str]) -> str:
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"row_number() OVER ({partition} ORDER BY {', '.join(f'{item} NULLS LAST' for item in order)})"
+    return f"{partition} ORDER BY {', '.join(f'{item} NULLS LAST' for item in order)}"
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,7 +29,7 @@ def top_per_group(
         raise ValueError(f"The limit must not be negative: {limit}")
     if limit > SHALLOW_LIMIT:
         return _top_by_ranges(rows, keys, order, limit, rank)
-    return rows.selectExpr("*", f"{_row_number(keys, order)} AS {rank}").where(f"{rank} <= {limit}")
+    return rows.selectExpr("*", f"row_number() OVER ({_window(keys, order)}) AS {rank}").where(f"{rank} <= {limit}")
 
 
 def top_by_own_limit(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: str, highest: int) -> DataFrame:
@@ -52,9 +52,7 @@ def _top_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], l
     ranged = stage(distinct.repartitionByRange(*sort_keys).selectExpr("*", "spark_partition_id() AS _range"))
 
     def rows_before(within: Sequence[str], by: Sequence[str]) -> str:
-        partition = f"PARTITION BY {', '.join(within)}" if within else ""
-        ordering = ", ".join(f"{item} NULLS LAST" for item in by)
-        return f"sum(_copies) OVER ({partition} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING) - _copies"
+        return f"sum(_copies) OVER ({_window(within, by)} ROWS UNBOUNDED PRECEDING) - _copies"
 
     offsets = stage(
         ranged.groupBy(*pieces)
@@ -62,9 +60,10 @@ def _top_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], l
         .selectExpr(*pieces, f"{rows_before(keys, ['_range'])} AS _offset")
         .where(f"_offset < {limit}")
     )
+    ranks = f"sequence(int(_before + 1), int(least(_before + _copies, {limit})))"
     return (
         ranged.join(offsets, pieces)
         .selectExpr("*", f"_offset + {rows_before(pieces, order)} AS _before")
         .where(f"_before < {limit}")
-        .selectExpr(*rows.columns, f"explode(sequence(int(_before + 1), int(least(_before + _copies, {limit})))) AS {rank}")
+        .selectExpr(*rows.columns, f"explode({ranks}) AS {rank}")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitecorpus.runtime.staging import stage
 
 BROADCAST_BYTES = 10 << 20
-"""The largest estimated size of a table that is sent to every executor."""
+"""The largest stored size of a table that is sent to every executor."""
 
 TASK_BYTES = 64 << 20
 """Stored input that one task gets through in good time."""
@@ -16,19 +16,30 @@ TASK_BYTES = 64 << 20
 _MOST_HOT_KEYS = 1000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size: close for stored tables, and far too high after a join."""
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def _plan_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that ``rows`` is computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_plan_bytes(leaves.apply(number)) for number in range(leaves.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= BROADCAST_BYTES
+    """Whether a table may be broadcast: it comes from small files, and no join can have multiplied them."""
+    return max(input_bytes(rows), _plan_bytes(rows._jdf.queryExecution().analyzed())) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+    """Drop the rows without a match in ``wanted`` if that takes no shuffle. A saving only: otherwise all stay."""
+    return rows.join(F.broadcast(wanted.select(*on)), list(on), "left_semi") if is_small(wanted) else rows
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
@@ -36,7 +47,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *unique_key: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Give every core a share of an input that is too small to be split for that. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * task_bytes:
+    if rows.isStreaming or input_bytes(rows) > cores * task_bytes:
         return rows
     return rows.repartition(cores, *unique_key)
 
@@ -49,7 +60,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     lookup rows are repeated. The sketch reads the keys of ``rows`` once more, so they should be cheap to compute.
     """
     on = list(on)
-    if is_small(lookup) or rows.isStreaming or estimated_bytes(rows) <= TASK_BYTES:
+    if is_small(lookup) or rows.isStreaming or input_bytes(rows) <= TASK_BYTES:
         return rows.join(broadcast_if_small(lookup), on, how)
     lookup = stage(lookup)
     if is_small(lookup):

@@ -121,7 +121,8 @@ def _visible(commit: Commit, table: str, segments: list[dict[str, Any]]) -> Data
     rows = _read(commit, table, segments)
     if len(segments) > 1:
         later = _read(commit, "pages", segments[1:]).selectExpr("page_id AS later_id", "segment AS later_segment")
-        rows = rows.join(broadcast_if_small(later), F.expr("page_id = later_id AND segment < later_segment"), "left_anti")
+        hidden = F.expr("page_id = later_id AND segment < later_segment")
+        rows = rows.join(broadcast_if_small(later), hidden, "left_anti")
     return rows.drop("segment")
 
 

@@ -10,7 +10,9 @@ SOURCES = [
     source(
         "a",
         allowed_domains=["a.example", "B.A.example", None, "", "a.example"],
-        start_urls=[f"{A}/", None, f"{A}/", f"{A}/#top", f"{A}/alone", f"{A}/new?b=1&a=2", "https://elsewhere.example/"],
+        start_urls=[
+            f"{A}/", None, f"{A}/", f"{A}/#top", f"{A}/alone", f"{A}/new?b=1&a=2", "https://elsewhere.example/"
+        ],
         content_selectors=[None, "main DIV.post.wide", "article", "article", '[role="main"]'],
         updated_meta_names=[None, "last-modified", "revised", "revised"],
         exclude_url_prefixes=[None, f"{A}/skip", f"{A}/skip/deeper", f"{A}/a.b"],
@@ -26,7 +28,8 @@ ROBOTS = (
     "Disallow: /before-any-group\nUser-agent: *\nDisallow: /\r\n"
     "user-agent : other\nCrawl-delay: 1\n\tUSER-AGENT:SiteBot # us\r"
     "Disallow: /private\nAllow: /private/open\nDisallow: /*.pdf$\nDisallow: /*?z=\nDisallow: /tie\nAllow: /tie\n"
-    "Disallow: /a+(b)$c\\E*d\nDisallow: /x*x*x*x*x*y\nDisallow: *end$\nDisallow:\nUser-agent: other\nDisallow: /theirs\n"
+    "Disallow: /a+(b)$c\\E*d\nDisallow: /x*x*x*x*x*y\nDisallow: *end$\nDisallow:\n"
+    "User-agent: other\nDisallow: /theirs\n"
     "User-agent: sitebot\nDisallow: /second # group\nno colon here\nDisallow: /robots"
 )
 HOME_LINKS = [
@@ -45,14 +48,20 @@ RESPONSES = fetch_log(
     response(f"{B}/robots.txt", "User-agent: *\nDisallow: /"),
     response(f"{MAP}/robots.txt", "User-agent: sitebot-images\nDisallow: /\nUser-agent: *\nDisallow: /private"),
     response("http://map.example/robots.txt", "User-agent: *\nDisallow: /\nUser-agent: sitebot"),
-    response(f"{A}/", html("<h1>A &amp;amp; <em>B</em></h1>", HOME_LINKS, META + '<meta name=revised content=" 1 \n2">')),
+    response(
+        f"{A}/", html("<h1>A &amp;amp; <em>B</em></h1>", HOME_LINKS, META + '<meta name=revised content=" 1 \n2">')
+    ),
     response(f"{A}/skip/hub", html(links=["/behind-skip"])),
-    response(f"{A}/behind-skip", html("<h1> <span>x</span></h1>", ["x", "../y"], '<base href="/deep/er/"><base href=/no>')),
+    response(
+        f"{A}/behind-skip", html("<h1> <span>x</span></h1>", ["x", "../y"], '<base href="/deep/er/"><base href=/no>')
+    ),
     response(f"{A}/deep/er/x", "<main><p><div class='wide\npost'>one<!-- two --><script>'</div>'</script> three"),
     response(f"{A}/bare", '<nav><a href=/behind-bare>x</a></nav><a class="more" href="/gone">more</a>'),
     response(f"{A}/behind-bare", '<h1><b>x</b>A</i>B<!-- -->C</h1><p title="a > b" ROLE="main">x < y</p>'),
     response(f"{A}/plain", html(links=["/behind-plain"]), content_type="TEXT/plain"),
-    response(f"{A}/behind-plain", html("", head='<meta name="last-modified" content=" "><meta name=revised content=2>')),
+    response(
+        f"{A}/behind-plain", html("", head='<meta name="last-modified" content=" "><meta name=revised content=2>')
+    ),
     response(f"{A}/gone", html(links=["/orphan"]), 404),
     response(f"{A}/gone", html("back"), fetched_at=at(0)),
     response(f"{A}/orphan", html(links=["/orphan/", "/orphan"])),
@@ -86,15 +95,23 @@ RESPONSES = fetch_log(
     response("https:///no-host", html(), 99),
     response("", None),
     redirect(f"{MAP}/old.xml", "index.xml"),
-    response(f"{MAP}/index.xml", sitemap(*(f"{MAP}/{n}.xml" for n in ("index", "inner", "one", "skip")), root="sitemapindex")),
-    response(f"{MAP}/inner.xml", sitemap(*(f"{MAP}/{n}.xml" for n in ("index", "two", "cut", "none")), root="sitemapindex")),
-    response(f"{MAP}/one.xml", sitemap(*(f"{MAP}/{n}" for n in ("p", "p", "skip/p", "moved", "private", "none", "three.xml")))),
+    response(
+        f"{MAP}/index.xml", sitemap(*(f"{MAP}/{n}.xml" for n in ("index", "inner", "one", "skip")), root="sitemapindex")
+    ),
+    response(
+        f"{MAP}/inner.xml", sitemap(*(f"{MAP}/{n}.xml" for n in ("index", "two", "cut", "none")), root="sitemapindex")
+    ),
+    response(
+        f"{MAP}/one.xml",
+        sitemap(*(f"{MAP}/{n}" for n in ("p", "p", "skip/p", "moved", "private", "none", "three.xml"))),
+    ),
     response(
         f"{MAP}/two.xml",
         '<?xml version="1.0" encoding="ISO-8859-1"?><s:urlset xmlns:s="urn:s" xmlns:i="urn:i"><!-- c -->'
         f"<s:url><i:image><i:loc>{MAP}/image</i:loc></i:image></s:url><other><s:loc/><lastmod> </lastmod></other>"
         f"<s:url><s:loc>\n<![CDATA[{MAP}/p]]> </s:loc><s:loc>second</s:loc><s:lastmod>å</s:lastmod></s:url>"
-        f"<s:url><loc>{MAP}/r?b=1&amp;a=2</loc></s:url><url><loc>{A}/</loc></url><url><loc>{MAP}/dead</loc></url></s:urlset>",
+        f"<s:url><loc>{MAP}/r?b=1&amp;a=2</loc></s:url><url><loc>{A}/</loc></url>"
+        f"<url><loc>{MAP}/dead</loc></url></s:urlset>",
     ),
     response(f"{MAP}/three.xml", sitemap(f"{MAP}/unlisted")),
     response(f"{MAP}/skip.xml", sitemap(f"{MAP}/unlisted")),
@@ -121,7 +138,12 @@ CORPUS = [
     page("shared", "tvensk skog", "b", title="Z", updated_at="2024-03-01"),
     page("digits", "", "007", title="2024", updated_at="2024-3-1"),
     page("long", LONG, "A", updated_at="9999-12-31"),
-    page("accents", "BRA\N{COMBINING RING ABOVE}LV Straße C# &amp;amp;\N{NO-BREAK SPACE}från", "", updated_at="1582-10-10"),
+    page(
+        "accents",
+        "BRA\N{COMBINING RING ABOVE}LV Straße C# &amp;amp;\N{NO-BREAK SPACE}från",
+        "",
+        updated_at="1582-10-10",
+    ),
     page("bil/", "lost to another source", "x/y=z%20 *"),
     page("damaged", "a  \r\nb", "map", page_id="wrong", plain_text_content="och", content_hash="0"),
     *(page(f"n{number}", "och " * (number % 3 + 1), "many", title=str(number % 7)) for number in range(60)),
@@ -154,11 +176,24 @@ MANIFEST_TEXTS = {
     17: '{"sources": ""}',
 }
 
-RULE = {"name": "a", "kind": "other", "title_selector": "", "allowed_domains": [], "start_urls": ["u"], "content_selectors": []}
+RULE = {
+    "name": "a",
+    "kind": "other",
+    "title_selector": "",
+    "allowed_domains": [],
+    "start_urls": ["u"],
+    "content_selectors": [],
+}
 RULE_FILES = [
     *(None, "", "[]", "null", "[null]", "[[]]", json.dumps(RULE), json.dumps([RULE]) + "]", str([RULE])),
-    *(json.dumps([RULE, other]) for other in (RULE, {**RULE, "name": "A", "kind": "seeded", "x": {}}, 3, "", {}, [RULE])),
-    *(json.dumps([{**RULE, "link_selectors": value}]) for value in (None, ["a", None], [1], "a", '["a"]', [["a"]], {}, ["å"])),
+    *(
+        json.dumps([RULE, other])
+        for other in (RULE, {**RULE, "name": "A", "kind": "seeded", "x": {}}, 3, "", {}, [RULE])
+    ),
+    *(
+        json.dumps([{**RULE, "link_selectors": value}])
+        for value in (None, ["a", None], [1], "a", '["a"]', [["a"]], {}, ["å"])
+    ),
     *(json.dumps([{**RULE, "name": value}]) for value in (None, 7, True, ["a"])),
     '[{"name": 7, ' + json.dumps(RULE)[1:] + "]",
     json.dumps([{**RULE, "x": float("nan")}]),
@@ -194,7 +229,10 @@ LABELS = [
 ODD_ARGUMENTS = [
     *(None, "", "null", "[]", "{", "{} {}", '{},"x"]', "{'query': 'bil'}", '{"query": 7, "page_id": null}'),
     '{"query": 7, "query": "hus", "page_id": " site.example__hus", "x": {"k": 1, "k": 2}}',
-    *(f'{{"query": "och", "limit": {n}}}' for n in ("0", "-1", "2.0", "1e1", '"3"', "null", "true", 2**31 - 1, 2**31, 3)),
+    *(
+        f'{{"query": "och", "limit": {n}}}'
+        for n in ("0", "-1", "2.0", "1e1", '"3"', "null", "true", 2**31 - 1, 2**31, 3)
+    ),
     *(f'{{"query": "skog", "source": {name}}}' for name in ("null", '""', '"b"', '"a"', "7", '{"k": 1, "k": 2}')),
     *('{"query": "2024"}', '{"query": "qzx"}', '{"QUERY": "bil"}'),
 ]
@@ -235,5 +273,7 @@ TABLES = {
     "tool_calls": CALLS[-5:-1] + CALLS + CALLS[:40],
     "documents": [(10, "a b"), (9, "a b"), (1, None), (2, "Á á c")],
     "benchmark": [(1, "A, a and b"), (2, None), (3, "none")],
-    "pages": [(3, "https://x/p", html("that")), (2, "https://x/p", html("tion")), (1, None, html("that")), (4, "u", None)],
+    "pages": [
+        (3, "https://x/p", html("that")), (2, "https://x/p", html("tion")), (1, None, html("that")), (4, "u", None)
+    ],
 }

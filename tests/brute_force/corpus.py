@@ -103,7 +103,8 @@ class Index:
         found = defaultdict(list)
         for term in set(self.analyse(query)):
             for key, tf in self.holders.get(term, {}).items():
-                found[key].append(self.idf(term) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * self.lengths[key] / self.avg_len)))
+                length = 1 - b + b * self.lengths[key] / self.avg_len
+                found[key].append(self.idf(term) * tf * (k1 + 1) / (tf + k1 * length))
         return found
 
     def hits(self, query, limit=10, source=None, **parameters):
@@ -115,7 +116,12 @@ class Index:
 
     def described_hits(self, query, limit=10, source=None):
         return [
-            (rank, *pick(self.pages[key], LISTING), score, strings.snippet(self.pages[key].plain_text_content, query)[1])
+            (
+                rank,
+                *pick(self.pages[key], LISTING),
+                score,
+                strings.snippet(self.pages[key].plain_text_content, query)[1],
+            )
             for rank, key, score in self.hits(query, limit, source)
         ]
 
@@ -241,7 +247,9 @@ class Corpus:
         for build in self.tables["build_manifests"]:
             manifest, described = load_json(build.manifest_text), (False, None, None, None, None)
             if isinstance(manifest, dict):
-                time, total, counts = manifest.get("generated_at"), manifest.get("page_count", 0), manifest.get("sources", {})
+                time, total, counts = manifest.get("generated_at"), manifest.get("page_count", 0), manifest.get(
+                    "sources", {}
+                )
                 if isinstance(time, str | None) and isinstance(counts, dict):
                     if all(map(is_integer, [total, *counts.values()])):
                         described = True, time, total, sorted(counts), [counts[name] for name in sorted(counts)]
@@ -325,7 +333,9 @@ class Corpus:
     def load_knowledge_base(self):
         for name, rows in grouped(self.tables["corpus"], "source_system").items():
             bags = [self.index.counts[key] for key, page in self.index.pages.items() if page.source_system == name]
-            yield name, len(rows), len(bags), sum(map(Counter.total, bags)), len(set().union(*bags)), sum(map(len, bags))
+            yield name, len(rows), len(bags), sum(map(Counter.total, bags)), len(set().union(*bags)), sum(
+                map(len, bags)
+            )
 
     def update_index(self):
         index = Index.of(self.published)
@@ -346,13 +356,17 @@ class Corpus:
 
     def search_batch(self):
         queries = self.tables["search_queries"]
-        return [(q.query_id, *hit) for q in queries for hit in self.index.described_hits(q.query_text, q.k, q.source_filter)]
+        return [
+            (q.query_id, *hit) for q in queries for hit in self.index.described_hits(q.query_text, q.k, q.source_filter)
+        ]
 
     def search_passages(self):
         index = Index({row.doc_id: row.text for row in self.tables["documents"]}, strings.tokens)
         for item in self.tables["benchmark"]:
             weights = index.weights(item.text)
-            yield from ((item.item_id, rank, key, len(weights[key]), score) for rank, key, score in index.hits(item.text))
+            yield from (
+                (item.item_id, rank, key, len(weights[key]), score) for rank, key, score in index.hits(item.text)
+            )
 
     def bm25_scores(self):
         for query in self.tables["search_queries"]:
@@ -441,7 +455,9 @@ class Corpus:
     def zero_hit_searches(self):
         for (text, source), calls in grouped(self.valid("search_docs"), "query_text source_filter").items():
             if not self.index.hits(text, source=source):
-                reason = "filtered_out" if self.index.hits(text) else "unknown_terms" if strings.terms(text) else "no_terms"
+                reason = "filtered_out" if self.index.hits(text) else "unknown_terms" if strings.terms(
+                    text
+                ) else "no_terms"
                 sessions = {call.session_id for call in calls} - {None}
                 yield text, source or "", reason, len(calls), len(sessions), max(call.called_at for call in calls)
 
@@ -470,5 +486,7 @@ class Corpus:
                     visits.append([])
                 visits[-1].append(call)
             for visit in visits:
-                counts = (sum(call.tool == tool for call in visit) for tool in ("search_docs", "fetch_doc", "browse_docs"))
+                counts = (
+                    sum(call.tool == tool for call in visit) for tool in ("search_docs", "fetch_doc", "browse_docs")
+                )
                 yield session, visit[0].called_at, visit[-1].called_at, len(visit), *counts

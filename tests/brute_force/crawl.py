@@ -35,7 +35,9 @@ def numbered(items):
 
 
 def excluding(source, url):
-    return next((position for position, prefix in numbered(source.exclude_url_prefixes) if url.startswith(prefix)), None)
+    return next(
+        (position for position, prefix in numbered(source.exclude_url_prefixes) if url.startswith(prefix)), None
+    )
 
 
 def content(source, response):
@@ -457,7 +459,9 @@ class Crawler:
         events = self.pages + [(s, r) for s, r in self.pairs if r.status in (404, 410)]
         events.sort(key=lambda pair: (pair[1].fetched_at, pair[1].fetch_id))
         last = {(s.source_name, page_id(r.url)): (s, r) for s, r in events}
-        return [(*key, r.fetch_id, r.fetched_at, *self.record(s, r)[2:]) for key, (s, r) in last.items() if succeeded(r)]
+        return [
+            (*key, r.fetch_id, r.fetched_at, *self.record(s, r)[2:]) for key, (s, r) in last.items() if succeeded(r)
+        ]
 
     def stream_crawl_progress(self):
         hours = defaultdict(list)

@@ -108,7 +108,9 @@ def sitemap(*locations, root="urlset"):
 
 
 def response(url, body=None, status=200, **fields):
-    return {"url": url, "host": strings.host(url), "body": body, "status": status, "content_type": "text/html", **fields}
+    return {
+        "url": url, "host": strings.host(url), "body": body, "status": status, "content_type": "text/html", **fields
+    }
 
 
 def redirect(url, target, status=301):

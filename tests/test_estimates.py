@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from sitecorpus.operators import search
+from sitecorpus.operators import scoring
 from sitecorpus.queries import index, service
 from sitecorpus.queries.inputs import corpus_index
 from tests.brute_force import strings
@@ -23,7 +23,9 @@ def about(count):
 
 def test_distinct_urls(spark, tables):
     expected = {
-        host: (len(rows), *(about(len({key(row.url) for row in rows})) for key in (strings.request_key, strings.page_id)))
+        host: (
+            len(rows), *(about(len({key(row.url) for row in rows})) for key in (strings.request_key, strings.page_id))
+        )
         for host, rows in grouped(tables["responses"], "host").items()
         if host is not None
     }
@@ -33,13 +35,19 @@ def test_distinct_urls(spark, tables):
 def test_vocabulary(spark, tables):
     corpus = tables.solved_by(Corpus)
     total = about(len(corpus.index.holders))
-    expected = {name: (tokens, about(terms), total) for name, _, kept, tokens, terms, _ in corpus.load_knowledge_base() if kept}
+    expected = {
+        name: (tokens, about(terms), total) for name, _, kept, tokens, terms, _ in corpus.load_knowledge_base() if kept
+    }
     assert {row[0]: row[1:] for row in rows_of(index.approx_vocabulary(spark, tables.folder))} == expected
 
 
 def test_length_quantiles(spark, tables):
-    sources, rows = grouped(tables["corpus"], "source_system"), rows_of(index.approx_length_quantiles(spark, tables.folder))
-    assert sorted(row[:3] for row in rows) == [(name, p, len(sources[name])) for name in sorted(sources) for p in (5, 50, 90, 99)]
+    sources, rows = grouped(tables["corpus"], "source_system"), rows_of(
+        index.approx_length_quantiles(spark, tables.folder)
+    )
+    assert sorted(row[:3] for row in rows) == [
+        (name, p, len(sources[name])) for name in sorted(sources) for p in (5, 50, 90, 99)
+    ]
     for name, percentile, count, estimate in rows:
         sizes = enumerate(sorted(len(page.markdown_content) for page in sources[name]), 1)
         assert estimate in [size for place, size in sizes if abs(place - count * percentile / 100) <= 0.01 * count + 1]
@@ -64,7 +72,7 @@ def test_pruning_at_full_fidelity_loses_nothing(spark, tables):
 
 def test_pruning_at_lower_fidelity_keeps_that_share_of_the_scores(spark, sample):
     queries, best, found = sample.frame(spark, "search_queries"), Counter(), Counter()
-    hits = rows_of(search.pruned_search(corpus_index(spark, sample.folder), queries, "query_id", fidelity=0.8))
+    hits = rows_of(scoring.pruned_search(corpus_index(spark, sample.folder), queries, "query_id", fidelity=0.8))
     for sums, rows in ((best, exact_hits(sample)), (found, hits)):
         for query_id, _, _, score in rows:
             sums[query_id] += score

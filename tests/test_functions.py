@@ -80,12 +80,16 @@ def test_white_space_is_the_same_set_as_pythons(spark):
 
 
 def test_entities_are_decoded_once(spark):
-    cases = {" a&nbsp;\n b ": "a b", "&amp;lt;": "&lt;", "&#128;&#1;&copy": "€©", "&#" + "0" * 5000 + "65;": "A", None: None}
+    cases = {
+        " a&nbsp;\n b ": "a b", "&amp;lt;": "&lt;", "&#128;&#1;&copy": "€©", "&#" + "0" * 5000 + "65;": "A", None: None
+    }
     assert_cases(spark, text.normalize_text, cases | {"&#" + "9" * 5000: "\N{REPLACEMENT CHARACTER}"})
 
 
 def test_plain_text_drops_hashes_before_decoding(spark):
-    assert_cases(spark, text.plain_text, {"# T\n\n**C#** [x](/p#q)": "T **C ** [x](/p q)", "&#229; &aring;": "& 229; å"})
+    assert_cases(
+        spark, text.plain_text, {"# T\n\n**C#** [x](/p#q)": "T **C ** [x](/p q)", "&#229; &aring;": "& 229; å"}
+    )
 
 
 @few_batches
@@ -101,7 +105,9 @@ def test_tokens_of_every_character(spark):
 
 
 def test_stems(spark):
-    cases = {"myndigheterna": "mynd", "bils": "bil", "friskt": "frisk", "kraftfullt": "kraftfull", "hus": "hus", "ar": "ar"}
+    cases = {
+        "myndigheterna": "mynd", "bils": "bil", "friskt": "frisk", "kraftfullt": "kraftfull", "hus": "hus", "ar": "ar"
+    }
     assert_cases(spark, analysis.stem, cases)
 
 

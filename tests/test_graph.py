@@ -33,7 +33,9 @@ def test_depths(spark, graphs, edges, block_edges):
     walks = {("a", 0): [120], ("a", 1): [250, 251, 999], ("b", 0): [200, 0]}
     rows = [(*walk, node, site(node)) for walk, nodes in walks.items() for node in nodes]
     starts = spark.createDataFrame(rows, "source_name string, walk int, node long, site long")
-    expected = [(*walk, *found) for walk, nodes in walks.items() for found in breadth_first(graphs[walk[0]], nodes).items()]
+    expected = [
+        (*walk, *found) for walk, nodes in walks.items() for found in breadth_first(graphs[walk[0]], nodes).items()
+    ]
     assert_same_rows(graph.shortest_depths(edges, starts, block_edges), expected)
 
 

@@ -113,7 +113,9 @@ def test_refused_input_is_set_aside_with_reasons(spark, awkward, tmp_path):
 
 
 def test_a_refresh_that_is_stopped_at_every_stage_ends_the_same(spark, site, tmp_path):
-    write_snapshot(frame(spark, "corpus", [page("old", source_system="a"), page("kept", source_system="c")]), tmp_path / "d")
+    write_snapshot(
+        frame(spark, "corpus", [page("old", source_system="a"), page("kept", source_system="c")]), tmp_path / "d"
+    )
     arguments = spark, site.path("sources"), site.path("responses"), tmp_path / "b", tmp_path / "d", tmp_path / "i"
     for step in ("plans.refresh.publish", "sources.snapshot.write_manifest", "sources.index_store.term_stats"):
         with stopping_at(step), pytest.raises(Stopped):

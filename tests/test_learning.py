@@ -29,7 +29,9 @@ def test_the_reranker_beats_bm25_on_held_out_queries(spark, sample):
 def test_held_out_grades_do_not_reach_the_reranker(spark, awkward, tmp_path):
     labels = [(q, key, 2 - grade if q == 2 else grade, held) for q, key, grade, held in TABLES["relevance_labels"]]
     regraded = write_tables(tmp_path, **TABLES | {"relevance_labels": labels})
-    assert_same_rows(models.learn_reranker(spark, regraded.folder), rows_of(models.learn_reranker(spark, awkward.folder)))
+    assert_same_rows(
+        models.learn_reranker(spark, regraded.folder), rows_of(models.learn_reranker(spark, awkward.folder))
+    )
 
 
 def test_without_training_grades_the_reranker_is_bm25(spark, tmp_path):
@@ -41,7 +43,9 @@ def test_without_training_grades_the_reranker_is_bm25(spark, tmp_path):
 def test_change_odds_beat_the_overall_share(spark, large_sample):
     training, outcomes = [], {}
     for name, states in large_sample.solved_by(Corpus).states():
-        steps = [{key: new[key] != old[key] for key in old.keys() & new} for (_, old), (_, new) in zip(states, states[1:])]
+        steps = [
+            {key: new[key] != old[key] for key in old.keys() & new} for (_, old), (_, new) in zip(states, states[1:])
+        ]
         training += [changed for step in steps[:-1] for changed in step.values()]
         outcomes |= {(name, key): changed for step in steps[-1:] for key, changed in step.items()}
     rows, share = rows_of(models.predict_page_changes(spark, large_sample.folder)), mean(training)
@@ -50,7 +54,9 @@ def test_change_odds_beat_the_overall_share(spark, large_sample):
 
 
 def test_without_earlier_builds_the_odds_are_even(spark, tmp_path):
-    tables = write_tables(tmp_path, corpus=[page("x"), page("y")], nightly_pages=built(1, 1, page("x", "new"), page("z")))
+    tables = write_tables(
+        tmp_path, corpus=[page("x"), page("y")], nightly_pages=built(1, 1, page("x", "new"), page("z"))
+    )
     assert rows_of(models.predict_page_changes(spark, tables.folder)) == [("a", "site.example__x", 0.5, True)]
 
 

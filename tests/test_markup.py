@@ -13,7 +13,9 @@ from tests.brute_force.strings import tidy
 from tests.brute_force.tree import Tree
 
 TAGS = "div p b a ul ol li table tr td pre code h1 span blockquote".split()
-PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["<br>", "<!-- <p> -->", "<p class='k'>", " ", "x", "y"]
+PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [
+    "<br>", "<!-- <p> -->", "<p class='k'>", " ", "x", "y"
+]
 soup = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 many = settings(max_examples=400, deadline=None, derandomize=True, database=None)
 
@@ -33,12 +35,18 @@ def markdown(inner, legacy=False):
         ("<code>a_<b>b</b></code> <code>`</code>", "`a_b` `` ` ``"),
         ("<pre>\n<code># a  \n\n\n    b_ = 2 * 3 &lt; 7\n</code></pre>", "```\n# a\n\n    b_ = 2 * 3 < 7\n```"),
         ("<blockquote><p>a</p><p>b</p><blockquote>c</blockquote></blockquote>", "> a\n>\n> b\n>\n> > c"),
-        ('<a href="/b?x=1&copy=2&amp;y"> b </a><a name=n>c</a> <a href="/a_b">/a_b</a>', "[b](/b?x=1&copy=2&y) c </a_b>"),
+        (
+            '<a href="/b?x=1&copy=2&amp;y"> b </a><a name=n>c</a> <a href="/a_b">/a_b</a>',
+            "[b](/b?x=1&copy=2&y) c </a_b>",
+        ),
         ('<a href="/big"><img src=/i.png alt="&aring;" title=t></a>', "[![å](/i.png)](/big)"),
         ("<ul><li>a\n<ul><li>b<ul><li>c<ul><li>d</ul></ul></ul><li>e</ul>", "* a\n  + b\n    - c\n      * d\n* e"),
         ('<ol start="9"><li>a<li><p>b<p>c</ol>d', "9. a\n10. b\n\n    c\n\nd"),
         ("<table><tr><th><th>b<tr><td>c<br>d<td><p>e</p></table>", "|  | b |\n| --- | --- |\n| c d | e |"),
-        ("<table>\n<thead><tr><th>a</th></tr></thead> <tbody><tr><td>b</td></tr></tbody></table>", "| a |\n| --- |\n| b |"),
+        (
+            "<table>\n<thead><tr><th>a</th></tr></thead> <tbody><tr><td>b</td></tr></tbody></table>",
+            "| a |\n| --- |\n| b |",
+        ),
         ("a<script>'</article>'</script><style>p>b{}</style><!-- <p> --><x-y>b</x-y> &amp;amp;", "ab &amp;"),
         ("<span><b>a</span>b</i>c", "**a**bc"),
     ],
@@ -82,13 +90,17 @@ def test_selection_agrees_with_a_tree(body, selector):
     assert document.values(Selector(f"{selector}::text")) == tree.values(f"{selector}::text")
 
 
-@pytest.mark.parametrize("selector", ["", "a > b", "a, b", "#id", "a:first-child", "a[href]", "a[b^=c]", "a::html", "a."])
+@pytest.mark.parametrize(
+    "selector", ["", "a > b", "a, b", "#id", "a:first-child", "a[href]", "a[b^=c]", "a::html", "a."]
+)
 def test_unsupported_selectors_are_refused(selector):
     with pytest.raises(ValueError, match="Unsupported selector"):
         Selector(selector)
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<span>", "</p>", "<a ", '<a b="', "<!--", "<script>", "<", "&", "<li>", " "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<span>", "</p>", "<a ", '<a b="', "<!--", "<script>", "<", "&", "<li>", " "]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     document = Document("<article>" + piece * 50_000 + "x")

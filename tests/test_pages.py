@@ -30,7 +30,9 @@ def test_page_records_agree_with_their_parts(sample, pages):
         key = source.source_name, response.fetch_id
         _, *named, markdown, plain, updated_at, content_hash = pages[key]
         assert (*named, updated_at) == crawler.record(source, response)
-        assert (markdown, plain, content_hash) == (strings.tidy(markdown), strings.plain_text(markdown), digest(markdown))
+        assert (markdown, plain, content_hash) == (
+            strings.tidy(markdown), strings.plain_text(markdown), digest(markdown)
+        )
         assert letters(re.sub(r"!\[.*?\]\(.*?\)|\]\(.*?\)", "", markdown)) == letters(texts[key])
 
 

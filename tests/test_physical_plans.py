@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sitecorpus.operators.search import best_hits, bm25_scores
+from sitecorpus.operators.scoring import best_hits, bm25_scores
 from sitecorpus.queries import extraction, index, scope, service, snapshots
 from sitecorpus.queries.inputs import corpus_index
 from sitecorpus.runtime import skew

@@ -35,7 +35,9 @@ def test_leading_rows_with_ties_and_nulls(spark, keys, limit):
     rows = [(number % 2, None if number > 1500 else number % 700) for number in range(6000)]
     expected = []
     for team in (0, 1) if keys else (None,):
-        members = sorted((row for row in rows if team in (None, row[0])), key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+        members = sorted(
+            (row for row in rows if team in (None, row[0])), key=lambda r: (r[1] is None, -(r[1] or 0), r[0])
+        )
         expected += [(*row, rank) for rank, row in enumerate(members[:limit], 1)]
     table = spark.createDataFrame(rows, "team int, points int")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -11,7 +11,9 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_equals_its_statement(spark, sample, name):
-    (query,) = (getattr(module, name) for module in (crawl, scope, service, snapshots, streams) if hasattr(module, name))
+    (query,) = (
+        getattr(module, name) for module in (crawl, scope, service, snapshots, streams) if hasattr(module, name)
+    )
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(sample.path(table)).create_view(table)

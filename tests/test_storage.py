@@ -141,7 +141,9 @@ def test_an_update_writes_only_what_changed_and_survives_a_stop(spark, tmp_path)
 
 def test_builds_merge_in_any_order_and_twice(spark, tmp_path):
     table = known_pages(spark, tmp_path)
-    newer, older = built(1, 2, page("x", "newer")), built(2, 1, page("x", "older", updated_at="2024"), page("y", "kept"))
+    newer, older = built(1, 2, page("x", "newer")), built(
+        2, 1, page("x", "older", updated_at="2024"), page("y", "kept")
+    )
     for rows in (newer, older, older):
         table.merge(frame(spark, "nightly_pages", rows))
     table.merge(corpus(spark, page("x", "published")))
