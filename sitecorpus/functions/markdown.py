@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 
-from sitecorpus.functions.markup import COMMENT, STRAY, Document
+from sitecorpus.functions.markup import Document
 from sitecorpus.functions.text import unescape
 from sitecorpus.runtime.shipping import ship_with_tasks
 
@@ -25,6 +25,7 @@ _ENDED_BY |= dict.fromkeys(("tbody", "tfoot"), _ROW_PARTS | {"thead", "tbody"})
 
 _BLANKS = " \t\r\n"
 _BLANK_RUN = re.compile(r"[ \t\r\n]{2,}|[\t\r]")
+_EMPTY_LINES = re.compile(r"\n\n\n+")
 _LINE_START = re.compile(r"\n(?=.)")
 
 
@@ -33,41 +34,35 @@ class Renderer:
 
     ``legacy`` adds the conventions of corpora that were converted page by page on one machine: link and image
     titles, bare ``alt`` text in headings and cells, quotation marks for ``q``, an empty header row for tables
-    without one, and no breaks about landmarks such as ``nav``. ``repaired`` tells afterwards whether missing or
-    stray end tags had to be made up for.
+    without one, and no breaks about landmarks such as ``nav``.
     """
 
     def __init__(self, document: Document, legacy: bool = False):
-        self.repaired = False
         self._document, self._legacy = document, legacy
         self._output: list[str] = []
-        self._open: list[tuple[str, int, int]] = []
-        self._inside: dict[str, list[int]] = defaultdict(list)
-        self._blocks: list[str] = []
-        self._children: dict[int, int] = defaultdict(int)
+        self._open: list[tuple[str, int, int]] = []  # tag, element, and where its output starts
+        self._inside: dict[str, list[int]] = defaultdict(list)  # the open elements by tag
+        self._blocks: list[str] = []  # the tags of the open blocks
+        self._children: dict[int, int] = defaultdict(int)  # items, rows or cells so far, by parent
+        self._data_rows: set[int] = set()
         self._code_depth = self._one_line_depth = 0
         self._after_block = True
-        self._data_rows: set[int] = set()
 
     def render(self, node: int) -> str:
-        document, rendered = self._document, _RENDERED - _LANDMARKS if self._legacy else _RENDERED
-        for piece in range(node, max(document.ends[node], node + 1)):
-            tag = document.tags[piece]
-            if tag in rendered:
-                self._start(tag, piece)
-            elif tag[0] == "/" and self._inside.get(tag[1:]):
-                self.repaired |= self._open[-1][0] != tag[1:]
-                self._close_through(tag[1:])
-            elif tag != COMMENT:
-                self.repaired |= tag == STRAY or (tag[0] == "/" and tag[1:] in rendered)
-                while self._open and document.ends[self._open[-1][1]] == piece:
-                    self._close()
-            if document.texts[piece] and piece < document.ends[node]:
-                self._text(unescape(document.texts[piece]))
-        self.repaired |= any(element != node for _, element, _ in self._open)
+        """The node as Markdown that is already tidy."""
+        tags, texts, ends = self._document.tags, self._document.texts, self._document.ends
+        rendered = _RENDERED - _LANDMARKS if self._legacy else _RENDERED
+        for piece in range(node, max(ends[node], node + 1)):
+            while self._open and ends[self._open[-1][1]] == piece:
+                self._close()
+            if tags[piece] in rendered:
+                self._start(tags[piece], piece)
+            if texts[piece] and piece < ends[node]:
+                self._text(unescape(texts[piece]))
         while self._open:
             self._close()
-        return "".join(self._output)
+        lines = map(str.rstrip, "".join(self._output).splitlines())
+        return _EMPTY_LINES.sub("\n\n", "\n".join(lines)).strip()
 
     def _text(self, text: str) -> None:
         if not self._inside["pre"]:
@@ -80,11 +75,11 @@ class Renderer:
 
     def _start(self, tag: str, element: int) -> None:
         if tag in _BLOCKS:
-            if not self._after_block and not self._inside["pre"] and len(self._output) > self._open_from():
+            follows_text = not self._after_block and len(self._output) > (self._open[-1][2] if self._open else 0)
+            if follows_text and not self._inside["pre"]:
                 self._output[-1] = self._output[-1].rstrip(_BLANKS)
             while self._blocks and (self._blocks[-1] == "p" or self._blocks[-1] in _ENDED_BY.get(tag, ())):
-                self.repaired |= self._open[-1][0] != self._blocks[-1]
-                self._close_through(self._blocks[-1])
+                self._close()
             self._blocks.append(tag)
         self._after_block = tag in _BLOCKS
         self._open.append((tag, element, len(self._output)))
@@ -94,14 +89,7 @@ class Renderer:
         if self._document.ends[element] == element:
             self._close()
 
-    def _open_from(self) -> int:
-        return self._open[-1][2] if self._open else 0
-
-    def _close_through(self, tag: str) -> None:
-        while self._close() != tag:
-            pass
-
-    def _close(self) -> str:
+    def _close(self) -> None:
         tag, element, start = self._open.pop()
         self._inside[tag].pop()
         self._code_depth -= tag in _CODE
@@ -111,7 +99,6 @@ class Renderer:
             self._blocks.pop()
         rewrite = self._block if self._after_block else self._inline
         self._output[start:] = [rewrite(tag, element, "".join(self._output[start:]))]
-        return tag
 
     def _block(self, tag: str, element: int, text: str) -> str:
         if self._inside["pre"]:
@@ -126,8 +113,10 @@ class Renderer:
             return "\n\n---\n\n"
         if tag == "li":
             return self._list_item(body)
-        if not body or self._one_line_depth:
-            return f" {body} " if body else ""
+        if not body:
+            return "\n\n" if tag in _PARAGRAPHS and not self._legacy else ""
+        if self._one_line_depth:
+            return f" {body} "
         if tag in _PARAGRAPHS or tag == "table":
             return f"\n\n{body}\n\n"
         if tag in _HEADINGS:
@@ -137,7 +126,7 @@ class Renderer:
         if tag == "tr":
             return self._table_row(element, text.rstrip())
         if tag == "blockquote":
-            return "\n\n> " + re.sub(r"\n{3,}", "\n\n", body).replace("\n", "\n> ") + "\n\n"
+            return "\n\n> " + _EMPTY_LINES.sub("\n\n", body).replace("\n", "\n> ") + "\n\n"
         if tag == "pre":
             return "\n\n```\n" + re.sub(r"\A\s*\n", "", text).rstrip() + "\n```\n\n"
         return f"{body}\n"
@@ -175,6 +164,9 @@ class Renderer:
         body = text.strip()
         if self._code_depth or not body:
             return text
+        if tag in _MARKERS and "\n\n" in body and not self._legacy:
+            first, blank_line, later_blocks = text.partition("\n\n")
+            return self._inline(tag, element, first) + blank_line + later_blocks
         if tag in _MARKERS:
             marked = _MARKERS[tag] + body + _MARKERS[tag]
         elif tag == "a":

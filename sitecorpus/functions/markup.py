@@ -34,8 +34,9 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]++(?:;|(?!=))))", re.ASCII)
 _EMPTY_TAG_ENDINGS = ("/", " /", "\n/", "\t/", '"/', "'/")
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_IMPLIED_ENDS = frozenset("p li dt dd tr td th".split())
 
-COMMENT, STRAY = "!", "/"
+_COMMENT, _STRAY = "!", "/"
 
 
 class Selector:
@@ -62,7 +63,7 @@ class Document:
 
     def __init__(self, body: str):
         pieces = _MARKUP.split(body)
-        self.tags = tags = [tag.lower() if tag else COMMENT for tag in pieces[2::4]]
+        self.tags = tags = [tag.lower() if tag else _COMMENT for tag in pieces[2::4]]
         self.texts = pieces[4::4]
         self.ends = ends = [len(tags)] * len(tags)
         self._raw_attributes = raw_attributes = pieces[3::4]
@@ -72,13 +73,13 @@ class Document:
             if tag[0] == "/":
                 name, closed = tag[1:], None
                 if not depth_of[name]:
-                    tags[piece] = STRAY
+                    tags[piece] = _STRAY
                     continue
                 while closed != name:
                     element = unclosed.pop()
                     ends[element], closed = piece, tags[element]
                     depth_of[closed] -= 1
-            elif tag != COMMENT:
+            elif tag != _COMMENT:
                 by_tag[tag].append(piece)
                 if tag in _VOID_ELEMENTS or raw_attributes[piece][-2:] in _EMPTY_TAG_ENDINGS:
                     ends[piece] = piece
@@ -119,8 +120,8 @@ class Document:
         for element in matches:
             piece = node = element
             while piece < self.ends[element]:
-                if piece > element and self.tags[piece] != STRAY:
-                    piece = node = piece if self.tags[piece] == COMMENT else self.ends[piece]
+                if piece > element and self.tags[piece] != _STRAY:
+                    piece = node = piece if self.tags[piece] == _COMMENT else self.ends[piece]
                 if piece < self.ends[element]:
                     nodes[node] += self.texts[piece]
                 piece += 1
@@ -130,6 +131,13 @@ class Document:
         """All text inside an element, entities decoded."""
         return "".join(map(unescape, self.texts[element : self.ends[element]]))
 
+    def needs_repair(self, element: int) -> bool:
+        """Whether an element holds a stray end tag, or lacks one that HTML does not let it leave out."""
+        tags, ends = [*self.tags, None], self.ends
+        inside = range(element + 1, ends[element])
+        opened = (i for i in inside if tags[i][0] not in "/!" and tags[i] not in _IMPLIED_ENDS and ends[i] > i)
+        return any(tags[i] == _STRAY for i in inside) or any(tags[ends[i]] != "/" + tags[i] for i in opened)
+
 
 def _decode_attribute(value: str) -> str:
     """As in text, except that a name must be whole and not precede ``=``, which keeps ``?a=1&copy=2`` intact."""

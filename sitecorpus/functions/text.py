@@ -44,19 +44,14 @@ def unescape(text: str) -> str:
     return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _unescape_all(texts: pa.Array) -> pa.Array:
-    return pa.array([text and unescape(text) for text in texts.to_pylist()], texts.type)
-
-
-def decode_entities(text: Column | str) -> Column:
-    """Decode HTML entities once. Only values with an ampersand leave the JVM."""
-    escaped = F.when(F.contains(text, F.lit("&")), F.col(text) if isinstance(text, str) else text)
-    return F.coalesce(F.arrow_udf(_unescape_all, "string")(escaped), text)
+def _normalize_escaped(texts: pa.Array) -> pa.Array:
+    return pa.array([text and " ".join(unescape(text).split()) for text in texts.to_pylist()], texts.type)
 
 
 def normalize_text(text: Column | str) -> Column:
-    """One-line text: entities decoded once and white space squashed."""
-    return squash(decode_entities(text))
+    """One-line text: entities decoded once and white space squashed. Only values with an ampersand leave the JVM."""
+    escaped = F.when(F.contains(text, F.lit("&")), F.col(text) if isinstance(text, str) else text)
+    return F.coalesce(F.arrow_udf(_normalize_escaped, "string")(escaped), squash(text))
 
 
 def tidy_markdown(markdown: Column | str) -> Column:

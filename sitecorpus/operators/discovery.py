@@ -1,8 +1,8 @@
 """Which logged responses a crawl of each source reaches, through its sitemaps or its links.
 
 The bodies are read once, into a table of visits. Every URL that a visit or a source's start list names is a
-request; joins judge all requests together (site, robots rules, first response, redirects), and the requests that
-succeed are the edges of a graph search. From the visits on, only URLs and ids are shuffled.
+request; joins answer all requests together (site, robots rules, first response, redirects), and the requests that
+succeed are the edges of a graph search. The search shuffles only URLs and ids.
 """
 
 from dataclasses import replace
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.urls import request_key, resolve_url, url_host
 from sitecorpus.operators.extraction import Reading, page_records, parse_responses, with_link_base
-from sitecorpus.operators.graph import BLOCK_EDGES, shortest_depths
+from sitecorpus.operators.graph import shortest_depths
 from sitecorpus.operators.redirects import ANSWER_STATE, follow_chains
-from sitecorpus.operators.robots import AGENT, IS_ROBOTS_FILE, robots_rules, with_robots_verdict
+from sitecorpus.operators.robots import IS_ROBOTS_FILE, robots_rules, with_robots_verdict
 from sitecorpus.operators.routing import IS_EXCLUDED, mentions_domain, on_site, with_site_domains
 from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.runtime.staging import stage
@@ -30,16 +30,8 @@ class Crawl:
     ``reading`` says what to take from the pages besides their links.
     """
 
-    def __init__(
-        self,
-        responses: DataFrame,
-        sources: DataFrame,
-        reading: Reading = LINKS_ONLY,
-        agent: str = AGENT,
-        block_edges: int = BLOCK_EDGES,
-    ):
-        self.sources = sources
-        self._responses, self._reading, self._agent, self._block_edges = responses, reading, agent, block_edges
+    def __init__(self, responses: DataFrame, sources: DataFrame, reading: Reading = LINKS_ONLY):
+        self.sources, self._responses, self._reading = sources, responses, reading
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -77,7 +69,7 @@ class Crawl:
 
     @cached_property
     def robots(self) -> DataFrame:
-        return robots_rules(self.visits, self._agent)
+        return robots_rules(self.visits)
 
     @cached_property
     def first_visits(self) -> DataFrame:
@@ -94,10 +86,10 @@ class Crawl:
         ``fetch_id`` and ``site`` of the last response, or the ``missing_key`` that has none.
         """
         named = self.visits.selectExpr(*VISIT, "site", "via", "explode(targets) AS url")
-        judged = stage(self._judge(named.unionByName(self._start_urls(), allowMissingColumns=True)))
-        chains = follow_chains(judged.where("via = 'redirect'"), ["source_name"])
+        answered = stage(self._answer(named.unionByName(self._start_urls(), allowMissingColumns=True)))
+        chains = follow_chains(answered.where("via = 'redirect'"), ["source_name"])
         ends = chains.selectExpr("source_name", "fetch_id AS first_id", "answer AS final")
-        direct = judged.where("via != 'redirect'").selectExpr("*", "answer.fetch_id AS first_id")
+        direct = answered.where("via != 'redirect'").selectExpr("*", "answer.fetch_id AS first_id")
         return lookup_join(direct, ends, ["source_name", "first_id"], "left", split_by="fetch_id, url").selectExpr(
             *VISIT, "site", "via", "url", "answer.state AS verdict", "coalesce(final, answer) AS answer"
         )
@@ -106,7 +98,7 @@ class Crawl:
         urls = "explode(array_distinct(array_compact(start_urls))) AS url"
         return self.sources.selectExpr("source_name", "'start' AS via", urls)
 
-    def _judge(self, urls: DataFrame) -> DataFrame:
+    def _answer(self, urls: DataFrame) -> DataFrame:
         scopes = with_site_domains(self.sources).select("source_name", "site_domains", "exclude_url_prefixes")
         urls = lookup_join(urls, scopes, ["source_name"], "left", split_by="fetch_id, url")
         urls = with_robots_verdict(urls, self.robots, split_by="fetch_id, url")
@@ -120,8 +112,8 @@ class Crawl:
         answer = """struct(
             coalesce(refusal, first.state) AS state, IF(refusal IS NULL, first.fetch_id, NULL) AS fetch_id,
             first.site, IF(refusal = 'unfetched', request_key, NULL) AS missing_key)"""
-        judged = urls.selectExpr("*", f"{refusal} AS refusal")
-        return judged.selectExpr(*VISIT, "site", "via", "url", f"{answer} AS answer")
+        answered = urls.selectExpr("*", f"{refusal} AS refusal")
+        return answered.selectExpr(*VISIT, "site", "via", "url", f"{answer} AS answer")
 
     def search_from(self, starts: DataFrame) -> DataFrame:
         """The ``depth`` of each ``fetch_id`` that links or sitemap indexes lead to from each ``walk``'s starts.
@@ -134,7 +126,7 @@ class Crawl:
         nodes = starts.where("answer.state = 'reached'").selectExpr(
             "source_name", "walk", "answer.fetch_id AS node", "answer.site"
         )
-        return shortest_depths(edges, nodes, self._block_edges).withColumnRenamed("node", "fetch_id")
+        return shortest_depths(edges, nodes).withColumnRenamed("node", "fetch_id")
 
     @cached_property
     def expanded(self) -> DataFrame:
@@ -177,7 +169,7 @@ class Crawl:
         """What is still to be fetched: each source's permitted requests that no response answers."""
         request = ["source_name", "request_key"]
         missing = self.issued.where("answer.state = 'unfetched'").select("source_name", "answer.missing_key")
-        starts = self._start_urls().select("source_name", request_key("url"), "via").toDF(*request, "via")
+        starts = self._start_urls().select("source_name", request_key("url").alias("request_key"), "via")
         return (
             missing.toDF(*request)
             .distinct()

@@ -63,7 +63,7 @@ def ranking_quality(hits: DataFrame, relevant: DataFrame, variant: Sequence[str]
     )
 
 
-def _judged(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _labelled(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The queries that have a relevant page, and those pages."""
     relevant = stage(relevant_pages(labels, index).join(queries, "query_id", "left_semi"))
     return queries.join(relevant.select("query_id").distinct(), "query_id", "left_semi"), relevant
@@ -71,8 +71,8 @@ def _judged(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> tuple[
 
 def search_quality(index: SearchIndex, queries: DataFrame, labels: DataFrame) -> DataFrame:
     """The `ranking_quality` of BM25 with its default parameters."""
-    judged, relevant = _judged(index, queries, labels)
-    return ranking_quality(best_hits(bm25_scores(index, judged, "query_id"), ["query_id"], CUTOFF), relevant)
+    labelled, relevant = _labelled(index, queries, labels)
+    return ranking_quality(best_hits(bm25_scores(index, labelled, "query_id"), ["query_id"], CUTOFF), relevant)
 
 
 def tune_bm25(
@@ -87,10 +87,10 @@ def tune_bm25(
     All settings are scored together. Their rankings are many, so only the pages that can be in one are sorted.
     """
     grid = list(product(k1_grid, b_grid))
-    judged, relevant = _judged(index, queries, labels)
+    labelled, relevant = _labelled(index, queries, labels)
     sums = ", ".join(f"sum({bm25_weight(index, k1, b)})" for k1, b in grid)
     scores = (
-        matches(index, judged, "query_id")
+        matches(index, labelled, "query_id")
         .groupBy("query_id", "page_id")
         .agg(F.expr(f"array({sums}) AS scores"))
         .selectExpr("query_id", "page_id", "posexplode(scores) AS (setting, score)")

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from sitecorpus.functions.markdown import Renderer
 from sitecorpus.functions.markup import Document, Selector
-from sitecorpus.functions.text import content_hash, normalize_text, plain_text, squash, tidy_markdown
+from sitecorpus.functions.text import content_hash, normalize_text, plain_text, squash
 from sitecorpus.functions.urls import page_id, resolve_url
 from sitecorpus.operators.routing import CLOSED_GATE, route
 from sitecorpus.operators.sitemaps import MAY_BE_SITEMAP, sitemap_of_body
@@ -86,8 +86,9 @@ class _SourceReader:
         if form == "text":
             parts["content"] = document.text(nodes[0])
         elif form != "found":
-            renderer = Renderer(document, legacy=form == "legacy")
-            parts["content"], parts["repaired"] = renderer.render(nodes[0]), renderer.repaired
+            parts["content"] = Renderer(document, legacy=form == "legacy").render(nodes[0])
+        if form == "legacy":
+            parts["repaired"] = document.needs_repair(nodes[0])
         if self._reading.title:
             parts["raw_title"] = next(iter(document.values(self._title)), None) or None
         return parts | self._update_time(document) if self._reading.updated_at else parts
@@ -155,11 +156,19 @@ def extract_content(responses: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def extract_markdown(responses: DataFrame, sources: DataFrame, legacy: bool = False) -> DataFrame:
-    """Each page's content node as tidy Markdown, and whether its markup had to be ``repaired``."""
-    return _parse_pages(responses, sources, Reading("legacy" if legacy else "markdown")).select(
-        "source_name", "fetch_id", "url", tidy_markdown("content").alias("markdown_content"), "repaired"
-    )
+def extract_markdown(responses: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each page's content node as tidy Markdown."""
+    pages = _parse_pages(responses, sources, Reading("markdown"))
+    return pages.selectExpr("source_name", "fetch_id", "url", "content AS markdown_content")
+
+
+def legacy_markdown(responses: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each page's Markdown and hash in the legacy layout, for carrying the hashes of an older corpus over.
+
+    HTML parsers mend broken markup differently, so a page marked ``repaired`` may still get a new hash.
+    """
+    pages = _parse_pages(responses, sources, Reading("legacy")).withColumn("content_hash", content_hash("content"))
+    return pages.selectExpr("source_name", "fetch_id", "url", "content AS markdown_content", "content_hash", "repaired")
 
 
 def extract_title(responses: DataFrame, sources: DataFrame) -> DataFrame:
@@ -199,16 +208,15 @@ def extract_links(responses: DataFrame, sources: DataFrame) -> DataFrame:
 
 def page_records(parsed: DataFrame, *carried: str) -> DataFrame:
     """The eight page columns, after ``carried``, of responses that were parsed as `WHOLE_PAGE`."""
-    tidied = parsed.withColumns({"markdown_content": tidy_markdown("content"), "title": F.coalesce("raw_title", "url")})
     derived = {
         "page_id": page_id("url"),
-        "title": normalize_text("title"),
-        "plain_text_content": plain_text("markdown_content"),
+        "title": normalize_text(F.coalesce("raw_title", "url")),
+        "plain_text_content": plain_text("content"),
         "updated_at": normalize_text("meta_value"),
-        "content_hash": content_hash("markdown_content"),
+        "content_hash": content_hash("content"),
     }
-    named = tidied.withColumns(derived).selectExpr("*", "source_name AS source_system", "url AS source_url")
-    return named.select(*carried, *PAGE_COLUMNS)
+    names = {"source_name": "source_system", "url": "source_url", "content": "markdown_content"}
+    return parsed.withColumns(derived).withColumnsRenamed(names).select(*carried, *PAGE_COLUMNS)
 
 
 def build_pages(responses: DataFrame, sources: DataFrame) -> DataFrame:

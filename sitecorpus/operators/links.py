@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.urls import request_key, url_host
 from sitecorpus.operators.extraction import extract_links
-from sitecorpus.operators.graph import BLOCK_EDGES, connected_components, page_rank
+from sitecorpus.operators.graph import connected_components, page_rank
 from sitecorpus.operators.redirects import final_answers
 from sitecorpus.operators.routing import mentions_domain, on_site, with_site_domains
 from sitecorpus.runtime.skew import lookup_join
@@ -73,11 +73,11 @@ def link_pagerank(graph: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def link_islands(graph: DataFrame, responses: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def link_islands(graph: DataFrame, responses: DataFrame) -> DataFrame:
     """The island of every page of a `link_graph`. The largest of a source is its main one."""
     sites = responses.select(F.col("fetch_id").alias("src"), F.xxhash64(url_host("url")).alias("src_site"))
     edges = graph.selectExpr("source_name", "from_fetch_id AS src", "to_fetch_id AS dst").join(sites, "src")
-    labels = connected_components(edges, block_edges)
+    labels = connected_components(edges)
     islands = labels.groupBy("source_name", "label").agg(
         F.expr("min(node) AS island_fetch_id"), F.expr("count(*) AS island_size")
     )

@@ -7,7 +7,7 @@ from sitecorpus.functions.text import WHITE_SPACE, strip
 from sitecorpus.functions.urls import ORIGIN, request_target, url_origin
 from sitecorpus.runtime.skew import lookup_join
 
-AGENT = "sitebot"
+AGENT_SETTING, DEFAULT_AGENT = "spark.sitecorpus.agent", "sitebot"
 IS_ROBOTS_FILE = rf"(contains(url, '/robots.txt') AND url RLIKE r'{ORIGIN}/robots\.txt(#|\z)')"
 
 _BLANKS = rf"[{WHITE_SPACE}&&[^\r\n]]*+"
@@ -21,11 +21,13 @@ _EXPRESSION = r"""
     ), IF(endswith(pattern, '$'), r'\z)', ')'))"""
 
 
-def robots_rules(responses: DataFrame, agent: str = AGENT) -> DataFrame:
-    """The distinct ``(origin, is_allow, pattern)`` rules that bind ``agent``, from each origin's first robots file.
+def robots_rules(responses: DataFrame) -> DataFrame:
+    """The distinct ``(origin, is_allow, pattern)`` rules that bind the crawler, from each origin's first robots file.
 
-    All windows and groups are within one file, and share the shuffle that picks the file.
+    The session's `AGENT_SETTING` names the crawler. All windows and groups are within one file, and share the
+    shuffle that picks the file.
     """
+    agent = responses.sparkSession.conf.get(AGENT_SETTING, DEFAULT_AGENT)
     first_files = (
         responses.where(IS_ROBOTS_FILE)
         .groupBy(url_origin("url").alias("origin"))

@@ -9,8 +9,8 @@ from sitecorpus.functions import analysis
 from sitecorpus.operators.indexing import SearchIndex
 from sitecorpus.operators.pages import SCOPES
 from sitecorpus.runtime.ranking import top_by_own_limit, top_per_group
-from sitecorpus.runtime.skew import broadcast_if_small, is_small, lookup_join, prefilter, shuffle_tasks
-from sitecorpus.runtime.staging import stage
+from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, shuffle_tasks
+from sitecorpus.runtime.staging import stage, stage_with_totals
 
 K1, B = 1.2, 0.75
 SEARCH_LIMIT = 10
@@ -18,6 +18,7 @@ SEARCH_LIMIT = 10
 TIE_MARGIN = "2E-6"
 """A score this far below another cannot tie with it in `best_hits`."""
 
+_PAIRS_PER_TASK, _MOST_WAVES = 1_000_000, 200
 _BOUND_BUCKETS = 128
 
 
@@ -44,21 +45,25 @@ def query_terms(queries: DataFrame, stemmed: bool = True) -> DataFrame:
 
 
 def weighted_terms(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
-    """The `query_terms` that the index holds, with their ``idf``."""
+    """The `query_terms` that the index holds, with their ``df`` and ``idf``."""
     asked = query_terms(queries, index.stemmed).drop("term_count")
-    weights = prefilter(index.terms, asked, "term").selectExpr("term", f"{index.idf} AS idf")
+    weights = prefilter(index.terms, asked, "term").selectExpr("term", "df", f"{index.idf} AS idf")
     return lookup_join(asked, weights, ["term"], "inner", split_by=key)
 
 
-def pair_with_postings(postings: DataFrame, asked: DataFrame) -> DataFrame:
+def pair_with_postings(postings: DataFrame, asked: DataFrame, pair_count: int | None = None) -> DataFrame:
     """Join a stored table of query terms to the postings that they match.
 
     A few common terms own most postings, so the work is divided by page instead of by term: the query terms go to
     every task, which then holds all that it needs to score its pages. Only if there are too many query terms for
     that are both sides shuffled, with the common terms split. A ``scope`` in ``asked`` limits a query to a source.
+
+    The join can be far larger than the postings. ``pair_count``, its size if known, sets the number of tasks.
     """
     if is_small(asked):
-        postings = prefilter(postings, asked, "term").repartition(shuffle_tasks(postings.sparkSession), "page_id")
+        usual = shuffle_tasks(postings.sparkSession)
+        waves = min(1 + (pair_count or 0) // (usual * _PAIRS_PER_TASK), _MOST_WAVES)
+        postings = prefilter(postings, asked, "term").repartition(usual * waves, "page_id")
     if "scope" in asked.columns:
         return lookup_join(postings.selectExpr("*", SCOPES), asked, ["term", "scope"], "inner", split_by="page_id")
     return lookup_join(postings, asked, ["term"], "inner", split_by="page_id")
@@ -66,7 +71,8 @@ def pair_with_postings(postings: DataFrame, asked: DataFrame) -> DataFrame:
 
 def matches(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
     """One row per query, term and page that holds it, with all that `bm25_weight` needs."""
-    return pair_with_postings(index.postings, stage(weighted_terms(index, queries.select(key, "query_text"), key)))
+    asked, totals = stage_with_totals(weighted_terms(index, queries.select(key, "query_text"), key), pairs="sum(df)")
+    return pair_with_postings(index.postings, asked, totals["pairs"])
 
 
 def bm25_scores(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
@@ -129,32 +135,30 @@ def pruned_search(
     if not 0 < fidelity <= 1:
         raise ValueError(f"The fidelity must be above 0 and at most 1: {fidelity}")
     asked = query_terms(queries.select(key, "query_text"), index.stemmed)
-    bounded = lookup_join(asked, _term_bounds(index, asked, limit), ["term"], "inner", split_by=key)
+    postings = prefilter(index.postings, asked, "term")
+    postings = stage(postings.selectExpr("term", "page_id", f"{_saturation(index)} AS score"))
+    term_bounds = (
+        score_bounds(postings, ["term"], limit)
+        .withColumnRenamed("pages", "df")
+        .selectExpr("*", f"{index.idf} AS idf")
+        .selectExpr("term", "idf", "idf * ceiling AS ceiling", "idf * floor AS floor")
+    )
     weaker = f"sum(ceiling) OVER (PARTITION BY {key} ORDER BY ceiling, term) - ceiling"
     needed = f"max(floor) OVER (PARTITION BY {key}) - {fidelity}D * ({weaker}) - {TIE_MARGIN} AS needed"
+    bounded = lookup_join(asked, term_bounds, ["term"], "inner", split_by=key)
     thresholds = stage(bounded.selectExpr(key, "term", "idf", needed))
+
+    # Each page that is a candidate, with the queries that it is a candidate for.
     candidates = (
-        lookup_join(index.postings, thresholds, ["term"], "inner", split_by="page_id")
-        .where(f"{bm25_weight(index)} >= needed")
-        .select(key, "page_id")
-        .distinct()
+        lookup_join(postings, thresholds, ["term"], "inner", split_by="page_id")
+        .where("idf * score >= needed")
+        .groupBy("page_id")
+        .agg(F.collect_set(key).alias("wanted_by"))
     )
-    probes = stage(lookup_join(candidates, thresholds.drop("needed"), [key], "inner", split_by="page_id"))
     scores = (
-        prefilter(index.postings, probes, "page_id")
-        .join(broadcast_if_small(probes), ["term", "page_id"])
+        lookup_join(postings.join(candidates, "page_id"), thresholds, ["term"], "inner", split_by="page_id")
+        .where(f"array_contains(wanted_by, {key})")
         .groupBy(key, "page_id")
-        .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
+        .agg(F.expr("sum(idf * score) AS score"))
     )
     return best_hits(scores, [key], limit).select(key, "rank", "page_id", "score")
-
-
-def _term_bounds(index: SearchIndex, asked: DataFrame, limit: int) -> DataFrame:
-    """Each asked term's ``idf``, and the `score_bounds` of a query of that term alone."""
-    unweighted = prefilter(index.postings, asked, "term").selectExpr("*", f"{_saturation(index)} AS score")
-    return (
-        score_bounds(unweighted, ["term"], limit)
-        .withColumnRenamed("pages", "df")
-        .selectExpr("*", f"{index.idf} AS idf")
-        .selectExpr("term", "idf", "idf * ceiling AS ceiling", "idf * floor AS floor")
-    )

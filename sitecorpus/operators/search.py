@@ -84,9 +84,11 @@ def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bo
     wording = ["query_text", "scope"]
     wanted = requests.where("row_limit > 0").selectExpr(key, "row_limit", "query_text", REQUEST_SCOPE)
     searches = wanted.groupBy(wording).agg(F.expr(f"min({key}) AS search_id"), F.expr("max(row_limit) AS depth"))
-    asked, totals = stage_with_totals(weighted_terms(index, searches, "search_id"), deepest="coalesce(max(depth), 0)")
+    asked, totals = stage_with_totals(
+        weighted_terms(index, searches, "search_id"), deepest="coalesce(max(depth), 0)", pairs="sum(df)"
+    )
     scores = (
-        pair_with_postings(index.postings, asked)
+        pair_with_postings(index.postings, asked, totals["pairs"])
         .groupBy("search_id", "depth", "page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )

@@ -16,16 +16,12 @@ def extract_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's content node as tidy Markdown."""
-    return extraction.extract_markdown(*crawl_tables(spark, data_dir)).drop("repaired")
+    return extraction.extract_markdown(*crawl_tables(spark, data_dir))
 
 
 def markdown_byte_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's Markdown and hash in the legacy layout, for carrying published hashes over.
-
-    HTML parsers mend broken markup differently, so a page marked ``repaired`` may still get a new hash.
-    """
-    rendered = extraction.extract_markdown(*crawl_tables(spark, data_dir), legacy=True)
-    return rendered.withColumn("content_hash", text.content_hash("markdown_content"))
+    """Each page's Markdown and hash in the legacy layout, and whether broken markup puts that hash in doubt."""
+    return extraction.legacy_markdown(*crawl_tables(spark, data_dir))
 
 
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:

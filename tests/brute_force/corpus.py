@@ -392,14 +392,14 @@ class Corpus:
                 shift = was and now and ("up" if now < was else "down" if now > was else "same")
                 yield q.query_id, key, was, now, old_score, new_score, shift or ("left" if was else "entered")
 
-    def _judged_hits(self, **parameters):
+    def _labelled_hits(self, **parameters):
         for query in self.tables["search_queries"]:
             if query.query_id in self.grades:
                 hits = [key for _, key, _ in self.index.hits(query.query_text, **parameters)]
                 yield query.query_id, hits, self.grades[query.query_id]
 
     def search_quality(self):
-        for query_id, hits, grades in self._judged_hits():
+        for query_id, hits, grades in self._labelled_hits():
             ranks = [rank for rank, key in enumerate(hits, 1) if key in grades]
             yield query_id, len(grades), ndcg(hits, grades), 1 / ranks[0] if ranks else 0.0, len(ranks) / len(grades)
 
@@ -407,7 +407,7 @@ class Corpus:
         rows = []
         for number, (k1, b) in enumerate(product((0.6, 1.2, 2.0), (0.0, 0.25, 0.5, 0.75, 1.0)), 1):
             sides = [], []
-            for query_id, hits, grades in self._judged_hits(k1=k1, b=b):
+            for query_id, hits, grades in self._labelled_hits(k1=k1, b=b):
                 sides[query_id in self.held_out].append(ndcg(hits, grades))
             rows.append((number, k1, b, *(mean(side) if side else None for side in sides)))
         best = max(rows, key=lambda row: round(row[3] or 0, 6))

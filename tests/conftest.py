@@ -9,9 +9,12 @@ from tests.support import Tables, session_settings, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "3g",
-    # The tables are tiny, so the optimising compiler would cost more than it saves.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The tables are tiny, so large memory pages and the optimising compiler would cost more than they save.
+    "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 

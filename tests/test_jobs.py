@@ -99,6 +99,13 @@ def test_a_log_without_a_column_is_refused(spark, tmp_path):
         read_responses(spark, str(tmp_path / "log.parquet"))
 
 
+def test_the_crawlers_name_is_a_setting(spark, awkward):
+    other = spark.newSession()
+    other.conf.set("spark.sitecorpus.agent", "Sitebot-Images")
+    rules = scope.robots_rules(other, awkward.folder).where("origin = 'https://map.example'")
+    assert_same_rows(rules, [("https://map.example", False, "/")])
+
+
 def test_refused_input_is_set_aside_with_reasons(spark, awkward, tmp_path):
     scanned = scope.scan_responses(spark, awkward.folder, str(tmp_path / "quarantine")).where("problem IS NOT NULL")
     quarantined = pq.read_table(tmp_path / "quarantine").to_pylist()

@@ -64,8 +64,8 @@ def test_selectors_are_right_on_sources_left_out_of_training(spark, sample):
     candidates, held_out = selectors.containers(*crawl_tables(spark, sample.folder)), "source_name >= 'p'"
     model = selectors.train_selector_model(candidates.where(f"NOT {held_out}"))
     proposed = selectors.propose_selectors(candidates.where(held_out), model)
-    judged = proposed.join(candidates.where("is_content"), ["source_name", "fetch_id"])
-    pages, accuracy = judged.selectExpr("count(*)", "avg(int(proposed_selector = selector))").first()
+    labelled = proposed.join(candidates.where("is_content"), ["source_name", "fetch_id"])
+    pages, accuracy = labelled.selectExpr("count(*)", "avg(int(proposed_selector = selector))").first()
     assert pages > 200 and accuracy > 0.95
 
 

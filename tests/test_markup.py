@@ -21,7 +21,7 @@ many = settings(max_examples=400, deadline=None, derandomize=True, database=None
 
 
 def markdown(inner, legacy=False):
-    return tidy(Renderer(Document(f"<article>{inner}</article>after"), legacy).render(0))
+    return Renderer(Document(f"<article>{inner}</article>after"), legacy).render(0)
 
 
 @pytest.mark.parametrize(
@@ -49,6 +49,8 @@ def markdown(inner, legacy=False):
         ),
         ("a<script>'</article>'</script><style>p>b{}</style><!-- <p> --><x-y>b</x-y> &amp;amp;", "ab &amp;"),
         ("<span><b>a</span>b</i>c", "**a**bc"),
+        ("<b>a<h2>b</h2>c <div></div> d", "**a**\n\n## b\n\nc\n\nd"),
+        ("<ul><li>A<ul><li>a<li>b</li></li><li>c</li></ul></li></ul>", "* A\n  + a\n  + b\n  + c"),
     ],
 )
 def test_markdown(inner, expected):
@@ -71,14 +73,13 @@ def test_legacy_markdown(inner, expected):
     ("inner", "repaired"), [("<p>a<br></p><span>b</span>", False), ("<p><b>a<p>b</p>", True), ("a</span>", True)]
 )
 def test_repairs_are_reported(inner, repaired):
-    renderer = Renderer(Document(f"<article>{inner}</article>"))
-    renderer.render(0)
-    assert renderer.repaired is repaired
+    assert Document(f"<article>{inner}</article>").needs_repair(0) is repaired
 
 
 @many
 @given(soup)
-def test_any_markup_keeps_its_text_once_and_in_order(inner):
+def test_any_markup_gives_tidy_markdown_with_its_text_once_and_in_order(inner):
+    assert markdown(inner) == tidy(markdown(inner))
     assert re.findall("[xy]", markdown(inner)) == re.findall("[xy]", inner)
 
 
