@@ -6,6 +6,7 @@ import sys
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecorpus.operators.extraction import WHOLE_PAGE
@@ -148,7 +149,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         for record in _records(args.run(get_session(), args)):
             print(json.dumps(record, ensure_ascii=False))
-    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as refusal:
         print(f"sitecorpus: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -9,7 +9,7 @@ from sitecorpus.functions import analysis
 from sitecorpus.operators.indexing import SearchIndex
 from sitecorpus.operators.pages import SCOPES
 from sitecorpus.runtime.ranking import top_by_own_limit, top_per_group
-from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, shuffle_tasks
+from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, shuffle_tasks, tasks_for
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 K1, B = 1.2, 0.75
@@ -18,7 +18,7 @@ SEARCH_LIMIT = 10
 TIE_MARGIN = "2E-6"
 """A score this far below another cannot tie with it in `best_hits`."""
 
-_PAIRS_PER_TASK, _MOST_WAVES = 1_000_000, 200
+_PAIRS_PER_TASK = 2_000_000
 _BOUND_BUCKETS = 128
 
 
@@ -61,9 +61,9 @@ def pair_with_postings(postings: DataFrame, asked: DataFrame, pair_count: int |
     The join can be far larger than the postings. ``pair_count``, its size if known, sets the number of tasks.
     """
     if is_small(asked):
-        usual = shuffle_tasks(postings.sparkSession)
-        waves = min(1 + (pair_count or 0) // (usual * _PAIRS_PER_TASK), _MOST_WAVES)
-        postings = prefilter(postings, asked, "term").repartition(usual * waves, "page_id")
+        spark = postings.sparkSession
+        tasks = shuffle_tasks(spark) if pair_count is None else tasks_for(spark, pair_count, _PAIRS_PER_TASK)
+        postings = prefilter(postings, asked, "term").repartition(tasks, "page_id")
     if "scope" in asked.columns:
         return lookup_join(postings.selectExpr("*", SCOPES), asked, ["term", "scope"], "inner", split_by="page_id")
     return lookup_join(postings, asked, ["term"], "inner", split_by="page_id")

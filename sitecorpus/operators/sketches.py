@@ -10,15 +10,16 @@ from sitecorpus.functions.analysis import terms
 from sitecorpus.functions.urls import page_id, request_key
 from sitecorpus.operators.indexing import kept_pages, page_text
 
-# 2^14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
-_HLL_BITS = 14
+# A theta sketch keeps the 2^13 least hashes: at most 64 kB, exact up to that many values and off by about 1% beyond.
+# Unlike a HyperLogLog estimate, its result does not depend on the order or the partitioning of the rows.
+_SKETCH_BITS = 13
 
 
 def distinct_urls(responses: DataFrame) -> DataFrame:
     """Per host, its number of fetches and about how many different requests and page ids they are."""
 
     def estimate(value):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value), _HLL_BITS))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(value), _SKETCH_BITS))
 
     return (
         responses.where("host IS NOT NULL")
@@ -37,21 +38,21 @@ def _term_occurrences(pages: DataFrame) -> DataFrame:
 
 
 def vocabulary_sketches(pages: DataFrame) -> DataFrame:
-    """Per source, its exact ``token_count`` and a HyperLogLog ``sketch`` of its terms."""
+    """Per source, its exact ``token_count`` and a ``sketch`` of its terms."""
     return (
         _term_occurrences(pages)
         .groupBy("source_system")
-        .agg(F.expr("count(term) AS token_count"), F.hll_sketch_agg("term", _HLL_BITS).alias("sketch"))
+        .agg(F.expr("count(term) AS token_count"), F.theta_sketch_agg("term", _SKETCH_BITS).alias("sketch"))
     )
 
 
 def vocabulary_estimates(sketches: DataFrame) -> DataFrame:
     """The number of terms of each source and of all together, from `vocabulary_sketches` alone."""
-    combined = sketches.selectExpr("hll_sketch_estimate(hll_union_agg(sketch))").scalar()
+    combined = sketches.selectExpr("theta_sketch_estimate(theta_union_agg(sketch))").scalar()
     return sketches.select(
         "source_system",
         "token_count",
-        F.hll_sketch_estimate("sketch").alias("term_estimate"),
+        F.theta_sketch_estimate("sketch").alias("term_estimate"),
         combined.alias("corpus_term_estimate"),
     )
 

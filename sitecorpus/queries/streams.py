@@ -1,65 +1,63 @@
 """The streaming jobs, run over a stored table that is replayed in batches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecorpus.queries.inputs import corpus_index
+from sitecorpus.runtime.skew import TASK_BYTES, input_bytes, shuffle_tasks, tasks_for
 from sitecorpus.runtime.staging import scratch_path
 from sitecorpus.schemas import TABLES
 from sitecorpus.sources.tables import read_table, table_path
 from sitecorpus.streaming import builds, calls, responses
-from sitecorpus.streaming.jobs import replay
-
-
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), TABLES[table])
-
-
-def _crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _stream(spark, data_dir, "responses"), read_table(spark, data_dir, "sources")
+from sitecorpus.streaming.jobs import StreamJob, replay
 
 
-def _nightly(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _stream(spark, data_dir, "nightly_pages"), read_table(spark, data_dir, "corpus")
+def _run(spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], table: str, *static) -> DataFrame:
+    """Replay a table into a job, with state of a size to match, and return what the job has stored by the end."""
+    stream = replay(spark, table_path(data_dir, table), TABLES[table])
+    job = make_job(stream, *static, scratch_path(spark, make_job.__name__))
+    tasks = tasks_for(spark, input_bytes(read_table(spark, data_dir, table)), TASK_BYTES)
+    return job.catch_up(min(tasks, shuffle_tasks(spark)))
 
 
 def stream_build_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page store that grows while responses arrive."""
-    return responses.page_store(*_crawl(spark, data_dir), scratch_path(spark, "page-store")).catch_up()
+    return _run(spark, data_dir, responses.page_store, "responses", read_table(spark, data_dir, "sources"))
 
 
 def stream_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that are current after all updates and deletions."""
-    table = responses.live_pages(*_crawl(spark, data_dir), scratch_path(spark, "live-pages")).catch_up()
+    table = _run(spark, data_dir, responses.live_pages, "responses", read_table(spark, data_dir, "sources"))
     return table.select("source_system", "page_id", "fetch_id", "fetched_at", "source_url", "title", "updated_at")
 
 
 def stream_dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawler's visited set."""
-    return responses.visited_requests(*_crawl(spark, data_dir), scratch_path(spark, "visited")).catch_up()
+    return _run(spark, data_dir, responses.visited_requests, "responses", read_table(spark, data_dir, "sources"))
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's progress per host and hour."""
-    return responses.crawl_progress(_stream(spark, data_dir, "responses"), scratch_path(spark, "progress")).catch_up()
+    return _run(spark, data_dir, responses.crawl_progress, "responses")
 
 
 def stream_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of page contents that are not yet published."""
-    return builds.new_versions(*_nightly(spark, data_dir), scratch_path(spark, "new-versions")).catch_up()
+    return _run(spark, data_dir, builds.new_versions, "nightly_pages", read_table(spark, data_dir, "corpus"))
 
 
 def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term statistics of an index that follows the nightly pages."""
-    job = builds.index_updates(*_nightly(spark, data_dir), scratch_path(spark, "live-index"))
-    return job.catch_up().drop("avg_len")
+    corpus = read_table(spark, data_dir, "corpus")
+    return _run(spark, data_dir, builds.index_updates, "nightly_pages", corpus).drop("avg_len")
 
 
 def stream_search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hits of every valid search call."""
-    stream, folder = _stream(spark, data_dir, "tool_calls"), scratch_path(spark, "answers")
-    return calls.answered_searches(stream, corpus_index(spark, data_dir), folder).catch_up()
+    return _run(spark, data_dir, calls.answered_searches, "tool_calls", corpus_index(spark, data_dir))
 
 
 def stream_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the service's clients made."""
-    return calls.visits(_stream(spark, data_dir, "tool_calls"), scratch_path(spark, "visits")).catch_up()
+    return _run(spark, data_dir, calls.visits, "tool_calls")

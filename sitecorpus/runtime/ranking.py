@@ -24,7 +24,10 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str = "rank"
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in the new column ``rank``."""
+    """The first ``limit`` rows of each group, numbered from 1 in the new column ``rank``.
+
+    Without ``keys`` the table is one group, which Spark runs as a top-k and not as a sort in one task.
+    """
     if limit < 0:
         raise ValueError(f"The limit must not be negative: {limit}")
     if limit > SHALLOW_LIMIT:

@@ -14,6 +14,7 @@ TASK_BYTES = 64 << 20
 """Stored input that one task gets through in good time."""
 
 _MOST_HOT_KEYS = 1000
+_MOST_TASKS = 200_000
 
 
 def _plan_bytes(plan) -> int:
@@ -44,6 +45,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, work: int, work_per_task: int) -> int:
+    """A number of tasks for a known amount of work that fills the cores evenly."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * (1 + work // (cores * work_per_task)), _MOST_TASKS)
+
+
 def spread(rows: DataFrame, *unique_key: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Give every core a share of an input that is too small to be split for that. Large inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

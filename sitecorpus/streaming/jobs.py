@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.staging import scratch_path
 from sitecorpus.sources.keyed_table import KeyedTable
 
@@ -30,21 +31,21 @@ class StreamJob:
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = [name for name in _STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _STATE_DEFAULTS[name])
-        try:
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream, with the arguments of ``DataStreamWriter.trigger`` if any.
+
+        The first start in a folder fixes the number of ``state_partitions``, by default the shuffle partitions.
+        """
+        conf, writer = self.spark.conf, self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        settings = {name: conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with session_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
-        self.start(availableNow=True).awaitTermination()
+        self.start(state_partitions, availableNow=True).awaitTermination()
         return self.read()
 
 

@@ -3,9 +3,9 @@ import os
 import pytest
 
 from sitecorpus.runtime import skew
-from sitecorpus.runtime.session import get_session
+from sitecorpus.runtime.session import get_session, session_settings
 from tests.awkward import TABLES
-from tests.support import Tables, session_settings, write_tables
+from tests.support import Tables, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -13,9 +13,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "3g",
     "spark.sql.artifact.isolation.enabled": "false",
-    # The tables are tiny, so large memory pages and the optimising compiler would cost more than they save.
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 

@@ -1,6 +1,5 @@
 """Building small tables and comparing results."""
 
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from hashlib import sha256
 from math import isclose
@@ -58,18 +57,6 @@ def stopping_at(step):
     return patch(f"sitecorpus.{step}", side_effect=Stopped)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def write_rows(path, table, rows):
     """Write rows, as dictionaries or tuples, to one Parquet file under a table's schema."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, TABLES[table].split(", ")))

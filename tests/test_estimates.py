@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from sitecorpus.operators import scoring
+from sitecorpus.operators import scoring, sketches
 from sitecorpus.queries import index, service
 from sitecorpus.queries.inputs import corpus_index
 from tests.brute_force import strings
@@ -32,6 +32,15 @@ def test_distinct_urls(spark, tables):
     assert {row[0]: row[1:] for row in rows_of(index.approx_distinct_urls(spark, tables.folder))} == expected
 
 
+def test_a_large_estimate_is_close_and_ignores_order_and_repeats(spark):
+    log = spark.range(200_000).selectExpr(
+        "'a.example' AS host", "concat('https://a.example/', id % 50000, '?', id) AS url"
+    )
+    ((_, _, *estimates),) = rows_of(sketches.distinct_urls(log.coalesce(1)))
+    assert estimates == [about(200_000), about(50_000)]
+    assert rows_of(sketches.distinct_urls(log.union(log).repartition(5))) == [("a.example", 400_000, *estimates)]
+
+
 def test_vocabulary(spark, tables):
     corpus = tables.solved_by(Corpus)
     total = about(len(corpus.index.holders))

@@ -8,8 +8,9 @@ import pytest
 
 from sitecorpus.runtime import staging
 from sitecorpus.runtime.ranking import top_per_group
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.skew import lookup_join
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of
 
 ROWS = 30_000
 
