@@ -1,5 +1,7 @@
 """The search service's call log: typed requests, their answers, and what they tell about searching."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,18 +57,19 @@ def serve_calls(calls: DataFrame, pages: DataFrame, index: SearchIndex, page_tot
     """
     arguments = ["tool", "query_text", "page_id", "row_limit", "source_filter"]
     calls = stage(calls.selectExpr("*", f"to_json(struct({', '.join(arguments)})) AS request"))
-    requests = stage(calls.where("problem IS NULL").groupBy("request", *arguments).agg(F.expr("min(call_id) AS first")))
-    result = ["first", "rank", "page_id"]
-    fetched = requests.where("tool = 'fetch_doc'").join(index.pages, "page_id", "left_semi")
-    results = (
-        search_many(index, requests.where("tool = 'search_docs'"), "first", described=False)
-        .select(result)
-        .union(browse_many(pages, requests.where("tool = 'browse_docs'"), "first").select(result))
-        .union(fetched.selectExpr("first", "1 AS rank", "page_id"))
+    equal_calls = calls.where("problem IS NULL").groupBy("request", *arguments)
+    requests = stage(equal_calls.agg(F.expr("min(call_id) AS request_id")))
+
+    hits = search_many(index, requests.where("tool = 'search_docs'"), "request_id", described=False)
+    listings = browse_many(pages, requests.where("tool = 'browse_docs'"), "request_id")
+    found = requests.where("tool = 'fetch_doc'").join(index.pages, "page_id", "left_semi").withColumn("rank", F.lit(1))
+    results = reduce(
+        DataFrame.union, (part.select("request_id", "rank", "page_id") for part in (hits, listings, found))
     )
     # A list is as long as its call's own limit at most.
-    listed = results.groupBy("first").agg(F.expr("sort_array(collect_list(struct(rank, page_id))).page_id AS ids"))
-    answers = listed.join(requests, "first").select("request", "ids")
+    ids = F.expr("sort_array(collect_list(struct(rank, page_id))).page_id AS ids")
+    answers = results.groupBy("request_id").agg(ids).join(requests, "request_id").select("request", "ids")
+
     outcome = "coalesce(problem, IF(tool = 'fetch_doc' AND ids IS NULL, 'unknown_page', 'ok'))"
     return lookup_join(calls, answers, ["request"], "left", split_by="call_id").selectExpr(
         "call_id",
@@ -90,6 +93,7 @@ def zero_hit_searches(calls: DataFrame, postings: DataFrame) -> DataFrame:
         )
     )
     asked = usage.withColumn("term", F.explode_outer(distinct_terms("query_text")))
+    # Each term is looked up in the whole corpus and in the wording's own source.
     probes = asked.selectExpr("* EXCEPT (scope)", "scope AS own_scope", "explode(array('', scope)) AS scope")
     held = postings.select("term", "source_system").distinct().selectExpr("term", SCOPES, "true AS held").distinct()
     reason = """

@@ -79,19 +79,20 @@ class _SourceReader:
     def page(self, document: Document) -> dict:
         for position, selector in enumerate(self._content, 1):
             if selector and (nodes := document.select(selector)):
-                break
-        else:
-            return {}
-        parts, form = {"content_position": position}, self._reading.content
+                return {"content_position": position, **self._parts(document, nodes[0])}
+        return {}
+
+    def _parts(self, document: Document, node: int) -> dict:
+        parts, form = self._update_time(document) if self._reading.updated_at else {}, self._reading.content
         if form == "text":
-            parts["content"] = document.text(nodes[0])
+            parts["content"] = document.text(node)
         elif form != "found":
-            parts["content"] = Renderer(document, legacy=form == "legacy").render(nodes[0])
+            parts["content"] = Renderer(document, legacy=form == "legacy").render(node)
         if form == "legacy":
-            parts["repaired"] = document.needs_repair(nodes[0])
+            parts["repaired"] = document.needs_repair(node)
         if self._reading.title:
             parts["raw_title"] = next(iter(document.values(self._title)), None) or None
-        return parts | self._update_time(document) if self._reading.updated_at else parts
+        return parts
 
     def _update_time(self, document: Document) -> dict:
         tags = map(document.attributes, reversed(document.elements("meta")))

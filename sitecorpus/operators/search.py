@@ -22,6 +22,9 @@ from sitecorpus.runtime.staging import stage, stage_with_totals
 
 HIT_COLUMNS = ("rank", *LISTING_COLUMNS, "score", "snippet")
 
+# One request for a million hits must not make every other request with its text pass over them all.
+_LIMIT_CLASS = "ceil(log(8, greatest(row_limit, 60))) AS limit_class"
+
 
 def with_quotable_text(pages: DataFrame) -> DataFrame:
     """Replace ``plain_text_content`` with the two forms that `with_snippet` needs."""
@@ -78,11 +81,11 @@ def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: st
 def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bool = True) -> DataFrame:
     """Answer each row of ``requests``: a unique ``key``, ``query_text``, ``row_limit`` and ``source_filter``.
 
-    Requests with the same text and source are searched once, as deep as the deepest of them. Returns ``key`` and
-    `HIT_COLUMNS`, or unless ``described`` only ``rank``, ``page_id`` and ``score``.
+    Requests with the same text and source and limits of a like size are searched once, as deep as the deepest of
+    them. Returns ``key`` and `HIT_COLUMNS`, or unless ``described`` only ``rank``, ``page_id`` and ``score``.
     """
-    wording = ["query_text", "scope"]
-    wanted = requests.where("row_limit > 0").selectExpr(key, "row_limit", "query_text", REQUEST_SCOPE)
+    wording = ["query_text", "scope", "limit_class"]
+    wanted = requests.where("row_limit > 0").selectExpr(key, "row_limit", "query_text", REQUEST_SCOPE, _LIMIT_CLASS)
     searches = wanted.groupBy(wording).agg(F.expr(f"min({key}) AS search_id"), F.expr("max(row_limit) AS depth"))
     asked, totals = stage_with_totals(
         weighted_terms(index, searches, "search_id"), deepest="coalesce(max(depth), 0)", pairs="sum(df)"

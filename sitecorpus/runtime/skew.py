@@ -1,6 +1,7 @@
 """Even load: joins that bear hot keys, and enough tasks for costly work on small inputs."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ TASK_BYTES = 64 << 20
 """Stored input that one task gets through in good time."""
 
 _MOST_HOT_KEYS = 1000
+_LANES_PER_TASK = 16
 _MOST_TASKS = 200_000
 
 
@@ -62,7 +64,7 @@ def spread(rows: DataFrame, *unique_key: str, task_bytes: int = TASK_BYTES) -> D
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, split_by: str) -> DataFrame:
     """Inner- or left-join ``rows``, any share of which may have one key, to a ``lookup`` with few rows per key.
 
-    A lookup that is small, by estimate or once stored and measured, is broadcast. Otherwise the keys that would
+    A lookup that is small, from the start or once stored and measured, is broadcast. Otherwise the keys that would
     overload a task are found with a sketch, their rows are dealt out by the columns ``split_by``, and only their
     lookup rows are repeated. The sketch reads the keys of ``rows`` once more, so they should be cheap to compute.
     """
@@ -73,18 +75,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    tasks = shuffle_tasks(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(on)})"
-    hot = _hot_values(rows, key_hash, share=0.5 / tasks)
+    hot = _lanes_of_hot_keys(rows, key_hash)
     if not hot:
         return rows.join(lookup, on, how)
-
-    lanes = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), {4 * tasks}L, 1L)"
+    by_key = ", ".join(f"{value}L, {count}L" for value, count in hot.items())
+    lanes = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), map({by_key})[{key_hash}], 1L)"
     dealt = rows.selectExpr("*", f"pmod(xxhash64({split_by}), {lanes}) AS _lane")
     repeated = lookup.selectExpr("*", f"explode(sequence(0L, {lanes} - 1)) AS _lane")
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
-def _hot_values(rows: DataFrame, expression: str, share: float) -> list[int]:
-    frequent, total = rows.selectExpr(f"approx_top_k({expression}, {_MOST_HOT_KEYS})", "count(*)").first()
-    return [value for value, count in frequent if count > share * total]
+def _lanes_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """For the most frequent keys, the number of lanes that leaves each lane a small part of one task's share."""
+    frequent, total = rows.selectExpr(f"approx_top_k({key_hash}, {_MOST_HOT_KEYS})", "count(*)").first()
+    lane_rows = ceil(total / (_LANES_PER_TASK * shuffle_tasks(rows.sparkSession)))
+    return {value: ceil(count / lane_rows) for value, count in frequent if count > lane_rows}
