@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
@@ -146,6 +147,8 @@ def _records(result: DataFrame | list[Mapping]) -> Iterable[Mapping]:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sitecorpus").setLevel(logging.INFO)
     try:
         for record in _records(args.run(get_session(), args)):
             print(json.dumps(record, ensure_ascii=False))

@@ -23,6 +23,7 @@ _PATH = rf"[ \t\n]*{_STEP}(?:[ \t\n]+{_STEP})*"
 ELEMENT_SELECTOR = rf"\A{_PATH}[ \t\n]*$"
 VALUE_SELECTOR = rf"\A{_PATH}::(?:text|attr\({_NAME}\))[ \t\n]*$"
 
+# A tag (with all that follows it, if it opens a script or style), a comment, or a declaration or cut-off tag.
 _MARKUP = re.compile(
     r"""<(?: (?:(?=(script|style)[\s/>]))? (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >
              (?(1) .*? (?=</\1[\s/>]|\Z))
@@ -116,6 +117,7 @@ class Document:
         if selector.attribute:
             found = (self.attributes(element).get(selector.attribute) for element in matches)
             return [value for value in found if value is not None]
+        # Direct text children: child elements are jumped over, and text continues across a stray end tag.
         nodes = defaultdict(str)
         for element in matches:
             piece = node = element

@@ -73,6 +73,7 @@ def resolve_url(base: Column | str, href: Column | str) -> Column:
 
 
 def _without_dot_segments(url: Column) -> Column:
+    """Walk the path, where ``.`` stays and ``..`` goes back. Most URLs have neither and are passed through."""
     parts = rf"(?s)\A({_ROOT})(?:\.\.?(?:/|(?![^?])))*+([^?]*)(.*)"
     path = F.regexp_replace(F.regexp_extract(url, parts, 2), r"/\.\.?\z", "$0/")
     walked = F.aggregate(

@@ -6,6 +6,7 @@ bounded size that keep a host together unless it is too large, and a task crosse
 The number of shuffles then follows how often paths change block, not how long they are.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 from math import ceil
@@ -20,6 +21,7 @@ from sitecorpus.runtime.skew import broadcast_if_small, lookup_join, prefilter
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 ship_with_tasks(__name__)
+logger = logging.getLogger(__name__)
 
 BLOCK_EDGES = 500_000
 """About as many edges as one task holds at a time."""
@@ -86,7 +88,8 @@ def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOC
             .agg(F.expr("min(2L * depth + int(pending)) AS best"))
             .selectExpr(*_NODE, "walk", "block", "int(best DIV 2) AS depth", "best % 2 = 1 AS pending")
         )
-        known, totals = stage_with_totals(best, pending="count_if(pending)")
+        known, totals = stage_with_totals(best, nodes="count(*)", pending="count_if(pending)")
+        logger.info("Reached %(nodes)d nodes, of which %(pending)d are still to be expanded", totals)
         if not totals["pending"]:
             return known.select("source_name", "walk", "node", "depth")
 
@@ -112,6 +115,7 @@ def _cross_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
         frontier = entered[walks == walk]
         depths[frontier] = entry_depths[walks == walk]
         while len(frontier):
+            # The heads of all edges that leave the frontier; a node's edges lie side by side.
             fan = degrees[frontier]
             targets = heads[np.repeat(last_edges[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())]
             offered = np.repeat(depths[frontier] + 1, fan)
@@ -181,6 +185,7 @@ def _block_components(edges: pa.Table) -> pa.Table:
     left, right = np.split(np.argsort(by_place)[numbers], 2)
     leaders = np.arange(len(nodes))
     while len(left):
+        # Hang the worse leader of each edge under the better one, then point every node at the top of its tree.
         np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(leaders, leaders[leaders]):
             leaders = leaders[leaders]
@@ -214,6 +219,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .selectExpr(*_NODE, "first_step", "posexplode(flows) AS (i, flow)")
         .selectExpr(*_NODE, "first_step + i AS step", "flow")
     )
+    # Each iteration moves the earlier weights one step on. The rank that they no longer carry is spread afresh.
     carried = "aggregate(transform(weights, (weight, i) -> weight * totals[i + 1]), 0D, (sum, part) -> sum + part)"
     weights = (
         by_step.groupBy("source_name", "step")

@@ -14,6 +14,8 @@ from sitecorpus.sources.manifests import listed_sources
 
 PAGE_KEY = ["source_system", "page_id"]
 
+_BEFORE_ALL_BUILDS = f"{-(2**63) + 1}L"
+
 
 def _latest_build_ids(builds: DataFrame) -> DataFrame:
     return builds.groupBy("source_system").agg(F.expr("max(struct(built_at, build_id)).build_id AS build_id"))
@@ -58,13 +60,13 @@ def page_states(published: DataFrame, builds: DataFrame) -> DataFrame:
     """
     columns = [*PAGE_KEY, "struct(source_url, content_hash) AS version"]
     rows = builds.selectExpr(*columns, "unix_micros(built_at) AS moment").unionByName(
-        published.selectExpr(*columns, "-9223372036854775807L AS moment")
+        published.selectExpr(*columns, f"{_BEFORE_ALL_BUILDS} AS moment")
     )
     in_order = "PARTITION BY source_system ORDER BY moment"
     states = (
         rows.select("source_system", "moment")
         .distinct()
-        .selectExpr("*", "timestamp_micros(nullif(moment, -9223372036854775807L)) AS built_at")
+        .selectExpr("*", f"timestamp_micros(nullif(moment, {_BEFORE_ALL_BUILDS})) AS built_at")
         .selectExpr(
             "*",
             f"int(count(built_at) OVER ({in_order})) AS state",

@@ -67,10 +67,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     A lookup that is small, from the start or once stored and measured, is broadcast. Otherwise the keys that would
     overload a task are found with a sketch, their rows are dealt out by the columns ``split_by``, and only their
     lookup rows are repeated. The sketch reads the keys of ``rows`` once more, so they should be cheap to compute.
+    Rows that one task could take whole, and a stream's batches, are joined plainly.
     """
     on = list(on)
-    if is_small(lookup) or rows.isStreaming or input_bytes(rows) <= TASK_BYTES:
-        return rows.join(broadcast_if_small(lookup), on, how)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    if rows.isStreaming or input_bytes(rows) <= TASK_BYTES:
+        return rows.join(lookup, on, how)
     lookup = stage(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)

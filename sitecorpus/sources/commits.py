@@ -5,6 +5,7 @@ early has changed nothing. Nothing is deleted; `unused_parts` lists what a reten
 """
 
 import json
+import logging
 import posixpath
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from sitecorpus.runtime import files
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,6 +44,7 @@ class Commit:
         """Make ``record`` the next version. Fails if another writer has moved the folder on meanwhile."""
         text = json.dumps(record, ensure_ascii=False, indent=2)
         files.create_text(self.spark, _record_path(self.folder, self.version + 1), text)
+        logger.info("Committed version %d of %s", self.version + 1, self.folder)
         return Commit(self.spark, self.folder, self.version + 1, record)
 
     def unused_parts(self) -> list[str]:
