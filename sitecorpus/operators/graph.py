@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sitecorpus.runtime.shipping import ship_with_tasks
@@ -27,37 +27,33 @@ BLOCK_EDGES = 500_000
 """About as many edges as one task holds at a time."""
 
 _NODE = ["source_name", "node"]
+_CELL = ["source_name", "cell"]
 _UNREACHED = np.iinfo(np.int32).max
 _RUNS_PER_BLOCK = 2000
 _STEPS_PER_PLAN = 5
 
 
 class _Blocks:
-    """Assigns blocks: by site, and within a site with more than ``block_edges`` edges by a hash of the member."""
+    """Divides edges into cells, and cells into ``count`` blocks. A cell is a site, or a piece of too large a site."""
 
     def __init__(self, edges: DataFrame, edge_count: int, block_edges: int):
         self.count = max(ceil(edge_count / block_edges), 1)
         self._large_sites = None
         if self.count > 1:
-            sizes = edges.groupBy("source_name", "src_site").agg(F.expr(f"ceil(count(*) / {block_edges}) AS _parts"))
-            large_sites, totals = stage_with_totals(sizes.where("_parts > 1"), sites="count(*)")
+            sizes = edges.groupBy("source_name", "src_site").agg(F.expr(f"ceil(count(*) / {block_edges}) AS blocks"))
+            large_sites, totals = stage_with_totals(sizes.where("blocks > 1"), sites="count(*)")
             self._large_sites = large_sites if totals["sites"] else None
 
-    def assign(self, rows: DataFrame, site: str, member: str, name: str = "block") -> DataFrame:
-        part = "0L"
-        if self._large_sites is not None:
-            large_sites = broadcast_if_small(self._large_sites.withColumnRenamed("src_site", site))
-            rows = rows.join(large_sites, ["source_name", site], "left")
-            part = f"pmod(xxhash64({member}), coalesce(_parts, 1))"
-        block = f"(pmod(xxhash64({site}), {self.count}) + {part}) % {self.count}"
-        return rows.selectExpr("*", f"{block} AS {name}").drop("_parts")
+    def with_cell(self, rows: DataFrame, site: str, piece: str, name: str = "cell") -> DataFrame:
+        """Add each row's cell. ``piece`` is SQL that divides a site whose edges would fill several ``blocks``."""
+        if self._large_sites is None:
+            return rows.selectExpr("*", f"{f'xxhash64({site})' if self.count > 1 else '0L'} AS {name}")
+        large_sites = broadcast_if_small(self._large_sites.withColumnRenamed("src_site", site))
+        cell = f"xxhash64({site}, IF(blocks IS NULL, NULL, {piece})) AS {name}"
+        return rows.join(large_sites, ["source_name", site], "left").selectExpr(*rows.columns, cell)
 
-    def restrict(self, edges: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Leave out the edges of blocks without any of these nodes, so that late steps shuffle little."""
-        if self.count == 1:
-            return edges
-        block = ["source_name", "block"]
-        return prefilter(edges, stage(nodes.select(block).distinct()), *block)
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        return rows.selectExpr("*", f"pmod(cell, {self.count}) AS block").groupBy("source_name", "block")
 
 
 def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -70,23 +66,23 @@ def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOC
     blocks = _Blocks(edges, totals["edges"], block_edges)
     # A crawler fetches the pages of a long chain one after another, so a large site is split between runs of ids.
     run = max(block_edges // _RUNS_PER_BLOCK, 1)
-    edges = blocks.assign(edges, "src_site", f"src DIV {run}")
-    edges = blocks.assign(edges, "dst_site", f"dst DIV {run}", "dst_block")
-    edges = edges.selectExpr("source_name", "block", "src AS node", "dst", "dst_block")
-    starts = blocks.assign(starts, "site", f"node DIV {run}")
-    known = starts.selectExpr(*_NODE, "walk", "block", "0 AS depth", "true AS pending")
+    edges = blocks.with_cell(edges, "src_site", f"src DIV {run}")
+    edges = blocks.with_cell(edges, "dst_site", f"dst DIV {run}", "dst_cell")
+    edges = edges.selectExpr(*_CELL, "src AS node", "dst", "dst_cell")
+    starts = blocks.with_cell(starts, "site", f"node DIV {run}")
+    known = starts.selectExpr(*_NODE, "walk", "cell", "0 AS depth", "true AS pending")
     while True:
         pending = known.where("pending").drop("pending")
-        work = blocks.restrict(edges, pending).unionByName(pending, allowMissingColumns=True)
-        found = work.groupBy("source_name", "block").applyInArrow(
-            _cross_block, "source_name string, node bigint, walk int, block bigint, depth int, pending boolean"
+        needed = edges if blocks.count == 1 else prefilter(edges, stage(pending.select(_CELL).distinct()), *_CELL)
+        found = blocks.grouped(needed.unionByName(pending, allowMissingColumns=True)).applyInArrow(
+            _cross_block, "source_name string, node bigint, walk int, cell bigint, depth int, pending boolean"
         )
         # The least depth wins, and at equal depth a node that is already expanded.
         best = (
             found.unionByName(known.where("NOT pending"))
-            .groupBy(*_NODE, "walk", "block")
+            .groupBy(*_NODE, "walk", "cell")
             .agg(F.expr("min(2L * depth + int(pending)) AS best"))
-            .selectExpr(*_NODE, "walk", "block", "int(best DIV 2) AS depth", "best % 2 = 1 AS pending")
+            .selectExpr(*_NODE, "walk", "cell", "int(best DIV 2) AS depth", "best % 2 = 1 AS pending")
         )
         known, totals = stage_with_totals(best, nodes="count(*)", pending="count_if(pending)")
         logger.info("Reached %(nodes)d nodes, of which %(pending)d are still to be expanded", totals)
@@ -95,8 +91,8 @@ def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOC
 
 
 def _cross_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search one block breadth first from each walk's pending nodes. Nodes of other blocks come back pending."""
-    source_name, block = key
+    """Search one block breadth first from each walk's pending nodes. Nodes outside their cells come back pending."""
+    source_name, _ = key
     rows = pa.Table.from_batches(batches)
     edges, entries = rows.filter(rows["walk"].is_null()), rows.filter(rows["walk"].is_valid())
     if not entries.num_rows:
@@ -104,8 +100,10 @@ def _cross_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     columns = [edges["node"].to_numpy(), edges["dst"].to_numpy(), entries["node"].to_numpy()]
     nodes, numbers = np.unique(np.concatenate(columns), return_inverse=True)
     tails, heads, entered = np.split(numbers, [edges.num_rows, 2 * edges.num_rows])
-    home = np.full(len(nodes), block.as_py())
-    home[heads] = edges["dst_block"].to_numpy()
+    cells = np.empty(len(nodes), np.int64)
+    for members, their_cells in ((tails, edges["cell"]), (heads, edges["dst_cell"]), (entered, entries["cell"])):
+        cells[members] = their_cells.to_numpy()
+    elsewhere = ~np.isin(cells, cells[entered])
     degrees = np.bincount(tails, minlength=len(nodes))
     last_edges, heads = np.cumsum(degrees), heads[np.argsort(tails)]
 
@@ -128,9 +126,9 @@ def _cross_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
                 "source_name": pa.repeat(source_name, len(reached)),
                 "node": nodes[reached],
                 "walk": np.full(len(reached), walk, np.int32),
-                "block": home[reached],
+                "cell": cells[reached],
                 "depth": depths[reached],
-                "pending": home[reached] != block.as_py(),
+                "pending": elsewhere[reached],
             }
         )
 
@@ -146,11 +144,11 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     incident, size, levels = edges, totals["edges"], []
     while size or not levels:
         blocks, seed = _Blocks(incident, size, block_edges), len(levels)
-        met = (
-            blocks.assign(incident, "src_site", "src, dst")
-            .selectExpr("*", f"xxhash64({seed}, src) AS src_place", f"xxhash64({seed}, dst) AS dst_place")
-            .groupBy("source_name", "block")
-            .applyInArrow(_block_components, "source_name string, node bigint, label bigint, place bigint")
+        placed = blocks.with_cell(incident, "src_site", "pmod(xxhash64(src, dst), 4 * blocks)").selectExpr(
+            "*", f"xxhash64({seed}, src) AS src_place", f"xxhash64({seed}, dst) AS dst_place"
+        )
+        met = blocks.grouped(placed).applyInArrow(
+            _block_components, "source_name string, node bigint, label bigint, place bigint"
         )
         leaders = stage(met.groupBy(_NODE).agg(F.expr("min_by(label, place) AS label")))
         levels.append(leaders)
