@@ -23,12 +23,13 @@ _PATH = rf"[ \t\n]*{_STEP}(?:[ \t\n]+{_STEP})*"
 ELEMENT_SELECTOR = rf"\A{_PATH}[ \t\n]*$"
 VALUE_SELECTOR = rf"\A{_PATH}::(?:text|attr\({_NAME}\))[ \t\n]*$"
 
-# A tag (with all that follows it, if it opens a script or style), a comment, or a declaration or cut-off tag.
+# A tag (with all that follows it, if it opens a script or style), a comment, a cut-off tag, or a declaration.
 _MARKUP = re.compile(
     r"""<(?: (?:(?=(script|style)[\s/>]))? (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >
              (?(1) .*? (?=</\1[\s/>]|\Z))
            | !(?=--) .*? (?:-->|\Z)
-           | [!?/a-z] [^>]*+ >? )""",
+           | /?[a-z] .*
+           | [!?/] [^>]*+ >? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)

@@ -50,7 +50,7 @@ def _normalize_escaped(texts: pa.Array) -> pa.Array:
 
 def normalize_text(text: Column | str) -> Column:
     """One-line text: entities decoded once and white space squashed. Only values with an ampersand leave the JVM."""
-    escaped = F.when(F.contains(text, F.lit("&")), F.col(text) if isinstance(text, str) else text)
+    escaped = F.when(F.contains(text, F.lit("&")), F.make_valid_utf8(text))
     return F.coalesce(F.arrow_udf(_normalize_escaped, "string")(escaped), squash(text))
 
 

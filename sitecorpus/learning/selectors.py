@@ -5,6 +5,8 @@ The model sees only an element's shape and never its name or classes, so it carr
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from sitecorpus.runtime.ranking import first_per_group
 from sitecorpus.runtime.shipping import ship_with_tasks
 from sitecorpus.runtime.skew import spread
 from sitecorpus.runtime.staging import stage, stage_with_totals
+from sitecorpus.sources.responses import READABLE_BODY
 from sitecorpus.sources.rules import check_sources
 
 ship_with_tasks(__name__)
@@ -48,24 +51,33 @@ _FEATURES = {
 }
 
 
-def _outline(document: Document, rules: list[Selector]) -> dict:
-    """The containers with text that a selector of their own would pick first, with their sizes."""
-    content = next((found[0] for rule in rules if (found := document.select(rule))), None)
-    before = [0, *accumulate(len(text.strip()) for text in document.texts)]
-    containers, enclosing, taken = [], [], {tag: [] for tag in _CONTAINER_TAGS}
+def _selectable(document: Document) -> Iterator[tuple[int, str]]:
+    """Each container that a selector made of its tag and its classes, role or id would pick first."""
+    earlier = defaultdict(list)
     for element in sorted(element for tag in _CONTAINER_TAGS for element in document.elements(tag)):
-        tag, end, attributes = document.tags[element], document.ends[element], document.attributes(element)
+        tag, attributes = document.tags[element], document.attributes(element)
         marks = [f".{name}" for name in attributes.get("class", "").split()]
         marks = marks or [f'[{name}="{attributes[name]}"]' for name in ("role", "id") if name in attributes]
         marks = {mark for mark in marks if re.fullmatch(r'\.[\w-]+|\[\w+="[\w-]+"\]', mark)}
-        if any(marks <= earlier for earlier in taken[tag]):
-            continue
-        taken[tag].append(marks)
+        parts = {tag, *marks}
+        if not any(parts <= rival for rival in min((earlier[part] for part in parts), key=len)):
+            for part in parts:
+                earlier[part].append(parts)
+            yield element, tag + "".join(sorted(marks))
+
+
+def _outline(document: Document, rules: list[Selector]) -> dict:
+    """The selectable containers that hold text, with their sizes."""
+    content = next((found[0] for rule in rules if (found := document.select(rule))), None)
+    before = [0, *accumulate(len(text.strip()) for text in document.texts)]
+    containers, enclosing = [], []
+    for element, selector in _selectable(document):
+        end = document.ends[element]
         container = {
             name: sum(bisect_left(found, end) - bisect_left(found, element) for found in map(document.elements, tags))
             for name, tags in _COUNTED_TAGS.items()
         }
-        container.update(selector=tag + "".join(sorted(marks)), element=element, is_content=element == content)
+        container.update(selector=selector, element=element, is_content=element == content)
         container.update(characters=before[end] - before[element], inner_characters=0, page_characters=before[-1])
         while enclosing and document.ends[enclosing[-1]["element"]] <= element:
             enclosing.pop()
@@ -92,7 +104,7 @@ def containers(responses: DataFrame, sources: DataFrame) -> DataFrame:
     page = ("source_name", "fetch_id", "url")
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     return stage(
-        pages.select(*page, read("body", "content_selectors").alias("outline"))
+        pages.select(*page, read(F.expr(READABLE_BODY), "content_selectors").alias("outline"))
         .selectExpr(*page, "outline.matched", "inline(outline.containers)")
         .selectExpr(*page, "matched", "selector", "element", "is_content", *features)
     )

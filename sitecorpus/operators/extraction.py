@@ -22,7 +22,7 @@ from sitecorpus.operators.sitemaps import MAY_BE_SITEMAP, sitemap_of_body
 from sitecorpus.runtime.shipping import ship_with_tasks
 from sitecorpus.runtime.skew import spread
 from sitecorpus.schemas import PAGE_COLUMNS
-from sitecorpus.sources.responses import SUCCEEDED
+from sitecorpus.sources.responses import READABLE_BODY, SUCCEEDED
 from sitecorpus.sources.rules import check_sources
 
 ship_with_tasks(__name__)
@@ -125,7 +125,8 @@ def _read_bodies(ruled: DataFrame, reading: Reading) -> DataFrame:
     as_page = "gate IS NULL" if reading.content else "false"
     # Marked so that Spark does not read a body a second time for a filter on the result.
     read = F.arrow_udf(read_batch, from_arrow_type(_PARTS)).asNondeterministic()
-    results = {"parts": read(F.expr(f"IF({as_page} OR for_links, body, NULL)"), "rules", F.expr(as_page), "for_links")}
+    body = F.expr(f"IF({as_page} OR for_links, {READABLE_BODY}, NULL)")
+    results = {"parts": read(body, "rules", F.expr(as_page), "for_links")}
     if reading.sitemaps:
         results["sitemap"] = sitemap_of_body(f"({reading.sitemaps}) AND {MAY_BE_SITEMAP}")
     outcome = "coalesce(gate, IF(parts.content_position IS NULL, 'no_content', 'page')) AS outcome"

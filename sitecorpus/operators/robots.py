@@ -16,8 +16,8 @@ _DIRECTIVE = rf"(?i)(?<![^\r\n]){_BLANKS}(user-agent|allow|disallow){_BLANKS}:([
 # A pattern with wildcards as a regular expression. Every piece but the last is matched at its first chance and
 # never retried, so a hostile pattern with many stars cannot make the match backtrack.
 _EXPRESSION = r"""
-    concat(r'(?s)\A(?>', replace(
-        regexp_replace(regexp_replace(pattern, r'\$\z', ''), r'[\p{Punct}&&[^*]]', r'\\$0'), '*', ')(?>.*?'
+    concat(r'(?s)\A(?>', regexp_replace(
+        regexp_replace(regexp_replace(pattern, r'\$\z', ''), r'[\p{Punct}&&[^*]]', r'\\$0'), '[*]+', ')(?>.*?'
     ), IF(endswith(pattern, '$'), r'\z)', ')'))"""
 
 
@@ -67,10 +67,12 @@ def with_robots_verdict(rows: DataFrame, rules: DataFrame, split_by: str) -> Dat
     rule = f"""struct(
         -length(pattern) AS brevity, NOT is_allow AS blocks, pattern,
         substring_index(substring_index(pattern, '*', 1), '$', 1) AS prefix,
+        octet_length(translate(pattern, '*$', '')) AS least_bytes,
         IF(pattern RLIKE '[*$]', {_EXPRESSION}, NULL) AS expression)"""
     by_origin = rules.groupBy("origin").agg(F.expr(f"sort_array(collect_list({rule})) AS rules"))
     located = rows.withColumns({"origin": url_origin("url"), "target": request_target("url")})
-    matches = "startswith(target, rule.prefix) AND (rule.expression IS NULL OR regexp_like(target, rule.expression))"
+    matches = """startswith(target, rule.prefix) AND octet_length(target) >= rule.least_bytes
+        AND (rule.expression IS NULL OR regexp_like(target, rule.expression))"""
     decider = f"get(filter(IF(substring_index(target, '?', 1) = '/robots.txt', NULL, rules), rule -> {matches}), 0)"
     return (
         lookup_join(located, by_origin, ["origin"], "left", split_by=split_by)

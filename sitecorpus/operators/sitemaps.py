@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from sitecorpus.operators.routing import IS_EXCLUDED, route
 from sitecorpus.runtime.shipping import ship_with_tasks
-from sitecorpus.sources.responses import SUCCEEDED
+from sitecorpus.sources.responses import READABLE_BODY, SUCCEEDED
 
 ship_with_tasks(__name__)
 
@@ -50,7 +50,7 @@ def sitemap_of_body(condition: str = MAY_BE_SITEMAP) -> Column:
     """
     # Marked so that Spark does not read a body a second time for a filter on the result.
     read = F.arrow_udf(_read_sitemaps, from_arrow_type(_SITEMAP)).asNondeterministic()
-    return read(F.expr(f"IF({condition}, body, NULL)"))
+    return read(F.expr(f"IF({condition}, {READABLE_BODY}, NULL)"))
 
 
 def parse_sitemaps(responses: DataFrame, *carried: str) -> DataFrame:

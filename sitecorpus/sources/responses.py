@@ -10,6 +10,9 @@ GONE = "coalesce(status IN (404, 410), false)"
 IS_REDIRECT = f"({MOVED} AND coalesce(location_header, '') != '')"
 IS_HTML = "coalesce(contains(content_type, 'text/html'), false)"
 
+READABLE_BODY = "make_valid_utf8(body)"
+"""The body as Python may be given it: one broken byte would otherwise fail the whole job."""
+
 _PROBLEM = rf"""
     CASE WHEN url NOT RLIKE r'(?i)\Ahttps?://[^/?#]' THEN 'bad_url'
          WHEN status IS NULL OR status NOT BETWEEN 100 AND 599 THEN 'no_status'

@@ -6,8 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from sitecorpus.cli import main
+from sitecorpus.operators.extraction import build_pages
+from sitecorpus.operators.robots import robots_rules, with_robots_verdict
 from sitecorpus.operators.routing import route
 from sitecorpus.plans.build import build
 from sitecorpus.plans.knowledge_base import KnowledgeBase
@@ -106,6 +109,21 @@ def test_the_crawlers_name_is_a_setting(spark, awkward):
     assert_same_rows(rules, [("https://map.example", False, "/")])
 
 
+def test_a_broken_byte_does_not_stop_a_build(spark):
+    # The damage is made up for the test.
+    log = frame(spark, "responses", LOG[-1:]).withColumn("body", F.expr("replace(body, 'bil', string(x'62FF6C'))"))
+    pages = build_pages(log, frame(spark, "sources", [source("b")]))
+    assert_same_rows(pages.select("markdown_content"), [("b\N{REPLACEMENT CHARACTER}l",)])
+
+
+def test_robots_patterns_with_endless_wildcards(spark):
+    # The hostile file is made up for the test.
+    hostile = f"User-agent: *\nDisallow: /{'*' * 50_000}hus\nDisallow: /{'*s' * 50_000}"
+    log = frame(spark, "responses", [*LOG, *fetch_log(response("https://a.example/robots.txt", hostile, fetch_id=4))])
+    verdicts = with_robots_verdict(log, robots_rules(log), "fetch_id")
+    assert_same_rows(verdicts.where("NOT allowed").select("url"), [("https://a.example/hus",)])
+
+
 def test_refused_input_is_set_aside_with_reasons(spark, awkward, tmp_path):
     scanned = scope.scan_responses(spark, awkward.folder, str(tmp_path / "quarantine")).where("problem IS NOT NULL")
     quarantined = pq.read_table(tmp_path / "quarantine").to_pylist()

@@ -100,7 +100,7 @@ def test_unsupported_selectors_are_refused(selector):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>", "<span>", "</p>", "<a ", '<a b="', "<!--", "<script>", "<", "&", "<li>", " "]
+    "piece", ["<div>", "<span>", "</p>", "<a ", '<a b=">" ', '<a b="', "<!--", "<script>", "<", "&", "<li>", " "]
 )
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
