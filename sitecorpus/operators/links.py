@@ -23,11 +23,11 @@ def link_scope(responses: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _answered_links(responses: DataFrame, sources: DataFrame) -> DataFrame:
+def _answered_links(responses: DataFrame, sources: DataFrame, answers: DataFrame) -> DataFrame:
     """Followed links to fetched URLs: the linking ``fetch_id`` and ``url``, ``request_key`` and its ``answer``."""
     followed = extract_links(responses, sources).where(mentions_domain("link_url") & on_site("link_url"))
     links = stage(followed.select("source_name", "fetch_id", "url", request_key("link_url").alias("request_key")))
-    return lookup_join(links, final_answers(responses), ["request_key"], "inner", split_by="fetch_id")
+    return lookup_join(links, answers.drop("first_fetch_id"), ["request_key"], "inner", split_by="fetch_id")
 
 
 def link_graph(responses: DataFrame, sources: DataFrame) -> DataFrame:
@@ -35,13 +35,14 @@ def link_graph(responses: DataFrame, sources: DataFrame) -> DataFrame:
 
     Returns ``source_name``, ``from_fetch_id``, ``to_fetch_id`` and ``link_count``.
     """
-    first = responses.groupBy(request_key("url")).agg(F.expr("min(fetch_id) AS fetch_id")).select("fetch_id")
+    answers = final_answers(responses)
     domains = with_site_domains(sources).select("source_name", "site_domains")
-    links = _answered_links(responses, sources).where("answer.state = 'reached' AND answer.fetch_id != fetch_id")
+    links = _answered_links(responses, sources, answers)
     return (
         lookup_join(links, domains, ["source_name"], "inner", split_by="fetch_id")
+        .where("answer.state = 'reached' AND answer.fetch_id != fetch_id")
         .where(on_site("answer.url"))
-        .join(first, "fetch_id", "left_semi")
+        .join(answers.selectExpr("first_fetch_id AS fetch_id"), "fetch_id", "left_semi")
         .groupBy("source_name", F.expr("fetch_id AS from_fetch_id"), F.expr("answer.fetch_id AS to_fetch_id"))
         .agg(F.expr("count(*) AS link_count"))
     )
@@ -54,7 +55,7 @@ def broken_links(responses: DataFrame, sources: DataFrame) -> DataFrame:
              WHEN answer.state = 'failed' AND answer.status IS NULL THEN 'no_answer'
              WHEN answer.status >= 400 THEN 'http_error' END"""
     broken = (
-        _answered_links(responses, sources)
+        _answered_links(responses, sources, final_answers(responses))
         .selectExpr("*", f"{problem} AS problem", "IF(answer.status >= 400, answer.status, NULL) AS final_status")
         .where("problem IS NOT NULL")
     )

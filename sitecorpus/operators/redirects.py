@@ -73,11 +73,14 @@ def resolve_redirects(responses: DataFrame) -> DataFrame:
 
 
 def final_answers(responses: DataFrame) -> DataFrame:
-    """Per fetched ``request_key``, the ``answer`` after all redirects: ``fetch_id``, ``state``, ``url``, ``status``."""
+    """Per fetched ``request_key``, its ``first_fetch_id`` and its ``answer`` after all redirects.
+
+    The answer is a struct of ``fetch_id``, ``state``, ``url`` and ``status``.
+    """
     first = stage(_first_answers(responses))
     chains = _redirect_chains(responses, first).selectExpr("fetch_id", "answer AS final")
     return (
         first.selectExpr("*", "answer.fetch_id")
         .join(chains, "fetch_id", "left")
-        .selectExpr("request_key", "coalesce(final, answer) AS answer")
+        .selectExpr("request_key", "fetch_id AS first_fetch_id", "coalesce(final, answer) AS answer")
     )
