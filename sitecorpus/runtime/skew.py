@@ -3,19 +3,21 @@
 from collections.abc import Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.runtime.staging import stage
+from sitecorpus.runtime.sizes import total_bytes
+from sitecorpus.runtime.staging import stage, staged_bytes
 
 BROADCAST_BYTES = 10 << 20
-"""The largest stored size of a table that is sent to every executor."""
+"""The largest size, stored and decoded, of a table that is sent to every executor."""
 
 TASK_BYTES = 64 << 20
 """Stored input that one task gets through in good time."""
 
-_MOST_HOT_KEYS = 1000
 _LANES_PER_TASK = 16
+_SKETCH_ITEMS = range(10_000, 1_000_001)
 _MOST_TASKS = 200_000
 
 
@@ -30,8 +32,16 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table may be broadcast: it comes from small files, and no join can have multiplied them."""
-    return max(input_bytes(rows), _plan_bytes(rows._jdf.queryExecution().analyzed())) <= BROADCAST_BYTES
+    """Whether a table may be broadcast: its files are small, no join can have multiplied them, and decoding does not.
+
+    Staged tables were measured while they were written. Any other is read once to measure it.
+    """
+    if max(input_bytes(rows), _plan_bytes(rows._jdf.queryExecution().analyzed())) > BROADCAST_BYTES:
+        return False
+    known = staged_bytes(rows)
+    if known is not None and known <= BROADCAST_BYTES:
+        return True
+    return rows.selectExpr(total_bytes(rows.schema)).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -82,15 +92,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str,
     hot = _lanes_of_hot_keys(rows, key_hash)
     if not hot:
         return rows.join(lookup, on, how)
-    by_key = ", ".join(f"{value}L, {count}L" for value, count in hot.items())
-    lanes = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in hot)}), map({by_key})[{key_hash}], 1L)"
-    dealt = rows.selectExpr("*", f"pmod(xxhash64({split_by}), {lanes}) AS _lane")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0L, {lanes} - 1)) AS _lane")
+    lanes = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_key": list(hot), "_lanes": list(hot.values())})))
+
+    def with_lane(side: DataFrame, lane: str) -> DataFrame:
+        known = side.join(lanes, F.expr(f"{key_hash} = _key"), "left")
+        return known.selectExpr("*", f"{lane} AS _lane").drop("_key", "_lanes")
+
+    dealt = with_lane(rows, f"pmod(xxhash64({split_by}), coalesce(_lanes, 1))")
+    repeated = with_lane(lookup, "explode(sequence(0L, coalesce(_lanes, 1) - 1))")
     return dealt.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
 def _lanes_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """For the most frequent keys, the number of lanes that leaves each lane a small part of one task's share."""
-    frequent, total = rows.selectExpr(f"approx_top_k({key_hash}, {_MOST_HOT_KEYS})", "count(*)").first()
-    lane_rows = ceil(total / (_LANES_PER_TASK * shuffle_tasks(rows.sparkSession)))
+    """For every key with more rows than a lane, which is a small part of one task's share, its number of lanes.
+
+    There cannot be more such keys than lanes, so the result grows with the number of tasks and not with the data.
+    """
+    lanes = min(_LANES_PER_TASK * shuffle_tasks(rows.sparkSession), _SKETCH_ITEMS[-1])
+    tracked = min(max(4 * lanes, _SKETCH_ITEMS[0]), _SKETCH_ITEMS[-1])
+    frequent, total = rows.selectExpr(f"approx_top_k({key_hash}, {lanes}, {tracked})", "count(*)").first()
+    lane_rows = ceil(total / lanes)
     return {value: ceil(count / lane_rows) for value, count in frequent if count > lane_rows}

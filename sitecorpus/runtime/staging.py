@@ -5,7 +5,7 @@ known size, from which Spark chooses how to join it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.runtime import files
+from sitecorpus.runtime.session import session_settings
+from sitecorpus.runtime.sizes import total_bytes
+
+# Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, str] = {}
+_decoded_bytes: dict[str, int] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,19 +50,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what is staged inside the block when it ends. Results that are to last must be stored elsewhere."""
-    with files.temporary_folder(spark, _scratch_folder(spark)) as folder:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what is staged inside the block when it ends. Yields a function that stages a result beyond that."""
+    parent = _scratch_folder(spark)
+    with files.temporary_folder(spark, parent) as folder:
         outer = _scope.set(folder)
         try:
-            yield
+            yield lambda rows: _stage_in(parent, rows)[0]
         finally:
             _scope.reset(outer)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -67,11 +75,24 @@ def store_with_totals(rows: DataFrame, path: str, /, **totals: str) -> tuple[Dat
     return stored, observation.get
 
 
+def _stage_in(folder: str, rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+    name = f"stage-{uuid4().hex}"
+    staged, found = store_with_totals(rows, f"{folder}/{name}", _decoded=total_bytes(rows.schema), **totals)
+    _decoded_bytes[name] = found.pop("_decoded")
+    return staged, found
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several later uses."""
-    return store(rows, scratch_path(rows.sparkSession, "stage"))
+    return stage_with_totals(rows)[0]
 
 
 def stage_with_totals(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, and evaluate the SQL aggregates in ``totals`` during the same pass."""
-    return store_with_totals(rows, scratch_path(rows.sparkSession, "stage"), **totals)
+    return _stage_in(_scratch_folder(rows.sparkSession), rows, **totals)
+
+
+def staged_bytes(rows: DataFrame) -> int | None:
+    """The decoded size of the staged tables that ``rows`` comes from, or None if it comes from anything else."""
+    names = {path.split("/")[-2] for path in rows.inputFiles()}
+    return sum(_decoded_bytes[name] for name in names) if names and names <= _decoded_bytes.keys() else None
