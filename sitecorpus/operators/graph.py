@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from sitecorpus.functions.forests import local_roots
 from sitecorpus.runtime.shipping import ship_with_tasks
 from sitecorpus.runtime.skew import broadcast_if_small, lookup_join, prefilter
 from sitecorpus.runtime.staging import stage, stage_with_totals
@@ -180,15 +181,7 @@ def _block_components(edges: pa.Table) -> pa.Table:
     places = np.concatenate([edges["src_place"].to_numpy(), edges["dst_place"].to_numpy()])[first]
     by_place = np.argsort(places, kind="stable")
     nodes, places = nodes[by_place], places[by_place]
-    left, right = np.split(np.argsort(by_place)[numbers], 2)
-    leaders = np.arange(len(nodes))
-    while len(left):
-        # Hang the worse leader of each edge under the better one, then point every node at the top of its tree.
-        np.minimum.at(leaders, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(leaders, leaders[leaders]):
-            leaders = leaders[leaders]
-        apart = leaders[left] != leaders[right]
-        left, right = leaders[left[apart]], leaders[right[apart]]
+    leaders = local_roots(len(nodes), *np.split(np.argsort(by_place)[numbers], 2))
     source_names = pa.repeat(edges["source_name"][0], len(nodes))
     return pa.table({"source_name": source_names, "node": nodes, "label": nodes[leaders], "place": places[leaders]})
 
