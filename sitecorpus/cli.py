@@ -5,12 +5,10 @@ import json
 import logging
 import sys
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecorpus.operators.extraction import WHOLE_PAGE
 from sitecorpus.operators.pages import BROWSE_LIMIT, browse, fetch_page
 from sitecorpus.operators.scoring import SEARCH_LIMIT
 from sitecorpus.operators.search import search
@@ -29,7 +27,6 @@ _OPTIONS = {
     "sources": ("--sources", {"required": True, "help": "the source rules: a .json file or a Parquet table"}),
     "responses": ("--responses", {"required": True, "help": "the fetch log, as Parquet"}),
     "names": ("--source", {"action": "append", "dest": "names", "help": "only this source; may be repeated"}),
-    "legacy": ("--legacy-markdown", {"action": "store_true", "help": "keep the Markdown layout of an older corpus"}),
     "output": ("--output", {"required": True, "help": "the folder to write to"}),
     "build": ("--build", {"required": True, "help": "the folder of one build"}),
     "dataset": ("--dataset", {"required": True, "help": "the folder of the published dataset"}),
@@ -52,8 +49,7 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
     """Build a snapshot from a fetch log."""
-    reading = replace(WHOLE_PAGE, content="legacy") if args.legacy_markdown else WHOLE_PAGE
-    return [build.build(spark, args.sources, args.responses, args.output, args.names, reading).info()]
+    return [build.build(spark, args.sources, args.responses, args.output, args.names).info()]
 
 
 def _frontier(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
@@ -115,7 +111,7 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
 
 _COMMANDS = {
     "crawl": (_crawl, ("sources", "responses", "names")),
-    "build": (_build, ("sources", "responses", "output", "names", "legacy")),
+    "build": (_build, ("sources", "responses", "output", "names")),
     "frontier": (_frontier, ("sources", "responses", "output", "names")),
     "publish": (_publish, ("build", "dataset")),
     "load": (_load, ("dataset", "index")),

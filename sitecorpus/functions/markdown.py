@@ -1,7 +1,8 @@
 """The per-page helper of the extraction job: write one content node as Markdown."""
 
 import re
-from collections import defaultdict
+from dataclasses import dataclass
+from decimal import MAX_EMAX, MAX_PREC, Context, Decimal
 
 from sitecorpus.functions.markup import Document
 from sitecorpus.functions.text import unescape
@@ -11,176 +12,270 @@ ship_with_tasks(__name__)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CELLS = frozenset({"td", "th"})
-_CODE = frozenset({"pre", "code", "kbd", "samp"})
-_MARKERS = {"b": "**", "strong": "**", "i": "*", "em": "*", "del": "~~", "s": "~~", "strike": "~~"}
+_LINES = frozenset("li tr thead tbody tfoot".split())
 _LANDMARKS = frozenset("main aside header footer nav address figure details summary fieldset form".split())
 _PARAGRAPHS = _LANDMARKS | frozenset("p div article section figcaption caption dl dt dd".split())
-_BLOCKS = _PARAGRAPHS | _HEADINGS | _CELLS | frozenset("blockquote pre hr ul ol li table thead tbody tfoot tr".split())
-_RENDERED = _BLOCKS | _CODE | _MARKERS.keys() | {"a", "img", "br", "q"}
+_BLOCKS = _PARAGRAPHS | _HEADINGS | _CELLS | _LINES | frozenset("blockquote pre hr ul ol table".split())
+_LINK, _CODE = "[", "`"
+_MARKS = {"b": "**", "strong": "**", "i": "*", "em": "*", "del": "~~", "s": "~~", "strike": "~~", "a": _LINK}
+_MARKS |= dict.fromkeys(("code", "kbd", "samp"), _CODE)
 
 # The blocks that a start tag ends when their own end tag was left out. Every block also ends a paragraph.
 _ROW_PARTS = _CELLS | {"tr"}
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELLS, "th": _CELLS, "tr": _ROW_PARTS}
 _ENDED_BY |= dict.fromkeys(("tbody", "tfoot"), _ROW_PARTS | {"thead", "tbody"})
 
-_BLANKS = " \t\r\n"
 _BLANK_RUN = re.compile(r"[ \t\r\n]{2,}|[\t\r]")
 _EMPTY_LINES = re.compile(r"\n\n\n+")
-_LINE_START = re.compile(r"\n(?=.)")
+_NEW_LINE, _NEW_BLOCK = 1, 2
+
+
+@dataclass(slots=True)
+class _Block:
+    """An open block, with what it inherits from those around it."""
+
+    tag: str
+    end: int
+    listing: "_Block | None" = None
+    table: "_Block | None" = None
+    sealed_by: "_Block | None" = None
+    """The heading, cell or ``pre`` inside which blocks have no layout of their own."""
+    bullet_depth: int = 0
+    in_item: bool = False
+    next_number: Decimal | None = None
+    rows: int = 0
+
+
+def _collapse(text: str) -> str:
+    if "\n" in text or "  " in text or "\t" in text or "\r" in text:
+        return _BLANK_RUN.sub(lambda run: "\n" if "\n" in run[0] or "\r" in run[0] else " ", text)
+    return text
+
+
+def _fence(code: str, least: int) -> str:
+    return "`" * max(least, 1 + max(map(len, re.findall("`+", code)), default=0))
+
+
+class _Writer:
+    """Lines of Markdown, each written once. Breaks, spaces, prefixes and marks wait until text follows them."""
+
+    def __init__(self, document: Document):
+        self._document = document
+        self.output: list[str] = []
+        self.breaks, self.space, self.at_start = 0, "", True
+        self._bullets: list[str] = []  # the prefixes of the blocks that have no line yet
+        self._indents: list[str] = []  # those of the blocks that have
+        self._marks: list[tuple[int, str]] = []  # element and mark
+        self._mark_starts: list[int] = []
+
+    def separate(self, breaks: int) -> None:
+        if not self._bullets:
+            self.breaks = max(self.breaks, breaks)
+
+    def indent(self, bullet: str) -> None:
+        self._bullets.append(bullet)
+
+    def dedent(self) -> bool:
+        """End the innermost prefix, and say whether any line has it."""
+        used = not self._bullets
+        (self._bullets or self._indents).pop()
+        return used
+
+    def write(self, text: str, marks: list[tuple[int, str]]) -> None:
+        self.close_marks(marks if self.breaks < _NEW_BLOCK else [])
+        if self.breaks and self.output:
+            self.output.append(("\n" + "".join(self._indents)) * min(self.breaks, _NEW_BLOCK))
+        elif self.space and not self.at_start:
+            self._append(_collapse(self.space))
+        if self._bullets:
+            self.output += self._bullets
+            self._indents += [bullet if bullet == "> " else " " * len(bullet) for bullet in self._bullets]
+            self._bullets = []
+        self.breaks, self.space, self.at_start = 0, "", False
+        self._mark_starts += [len(self.output)] * (len(marks) - len(self._marks))
+        self._marks = marks
+        self._append(text)
+
+    def _append(self, text: str) -> None:
+        self.output.append(text.replace("\n", "\n" + "".join(self._indents)) if "\n" in text else text)
+
+    def close_marks(self, lasting: list[tuple[int, str]]) -> None:
+        """Wrap the text of the marks that do not last. At most one of each kind is open, so no text is copied often."""
+        while self._marks != lasting[: len(self._marks)]:
+            *self._marks, (element, mark) = self._marks
+            start = self._mark_starts.pop()
+            self.output[start:] = [self._marked("".join(self.output[start:]), mark, element)]
+
+    def _marked(self, body: str, mark: str, element: int) -> str:
+        if mark == _LINK:
+            target = self._document.attributes(element).get("href", "")
+            bare = body.replace(r"\_", "_").replace(r"\*", "*") == target
+            return f"<{target}>" if bare else f"[{body}]({target})" if target else body
+        if mark == _CODE and "`" in body:
+            return f"{_fence(body, 2)} {body} {_fence(body, 2)}"
+        return mark + body + mark
 
 
 class Renderer:
-    """Renders a node in one pass over its pieces. An element's output is rewritten when the element closes.
+    """Renders a node in one pass over its pieces, in time that is linear in what it reads and writes.
 
-    ``legacy`` adds the conventions of corpora that were converted page by page on one machine: link and image
-    titles, bare ``alt`` text in headings and cells, quotation marks for ``q``, an empty header row for tables
-    without one, and no breaks about landmarks such as ``nav``.
+    Emphasis, links and code reach over blocks and are marked in each. One that lacks its end tag ends with its block.
     """
 
-    def __init__(self, document: Document, legacy: bool = False):
-        self._document, self._legacy = document, legacy
-        self._output: list[str] = []
-        self._open: list[tuple[str, int, int]] = []  # tag, element, and where its output starts
-        self._inside: dict[str, list[int]] = defaultdict(list)  # the open elements by tag
-        self._blocks: list[str] = []  # the tags of the open blocks
-        self._children: dict[int, int] = defaultdict(int)  # items, rows or cells so far, by parent
-        self._data_rows: set[int] = set()
-        self._code_depth = self._one_line_depth = 0
-        self._after_block = True
+    def __init__(self, document: Document):
+        self._document, self._writer = document, _Writer(document)
+        self._blocks = [_Block("", -1)]
+        self._inline: dict[str, list[int]] = {}  # the open elements by mark
+        self._marks: list[tuple[int, str]] = []
+        self._code_lines: list[str] | None = None
+        self._cells = self._cell_start = 0
 
     def render(self, node: int) -> str:
         """The node as Markdown that is already tidy."""
         tags, texts, ends = self._document.tags, self._document.texts, self._document.ends
-        rendered = _RENDERED - _LANDMARKS if self._legacy else _RENDERED
         for piece in range(node, max(ends[node], node + 1)):
-            while self._open and ends[self._open[-1][1]] == piece:
-                self._close()
-            if tags[piece] in rendered:
-                self._start(tags[piece], piece)
+            tag = tags[piece]
+            if tag[0] == "/":
+                self._end_marks(piece)
+                while self._blocks[-1].end == piece:
+                    self._close()
+            elif tag in _BLOCKS:
+                self._open(tag, piece)
+            elif tag in _MARKS and ends[piece] > piece:
+                self._inline.setdefault(_MARKS[tag], []).append(piece)
+                self._choose_marks()
+            elif tag == "br":
+                self._line_break()
+            elif tag == "img":
+                attributes = self._document.attributes(piece)
+                self._text(f"![{attributes.get('alt', '')}]({attributes.get('src', '')})", literal=True)
             if texts[piece] and piece < ends[node]:
                 self._text(unescape(texts[piece]))
-        while self._open:
+        while len(self._blocks) > 1:
             self._close()
-        lines = map(str.rstrip, "".join(self._output).splitlines())
+        self._writer.close_marks([])
+        lines = map(str.rstrip, "".join(self._writer.output).splitlines())
         return _EMPTY_LINES.sub("\n\n", "\n".join(lines)).strip()
 
-    def _text(self, text: str) -> None:
-        if not self._inside["pre"]:
-            if self._after_block and not (text := text.lstrip(_BLANKS)):
-                return
-            if "\n" in text or "  " in text or "\t" in text or "\r" in text:
-                text = _BLANK_RUN.sub(lambda run: "\n" if "\n" in run[0] or "\r" in run[0] else " ", text)
-        self._after_block = False
-        self._output.append(text if self._code_depth else text.replace("*", r"\*").replace("_", r"\_"))
-
-    def _start(self, tag: str, element: int) -> None:
-        if tag in _BLOCKS:
-            follows_text = not self._after_block and len(self._output) > (self._open[-1][2] if self._open else 0)
-            if follows_text and not self._inside["pre"]:
-                self._output[-1] = self._output[-1].rstrip(_BLANKS)
-            while self._blocks and (self._blocks[-1] == "p" or self._blocks[-1] in _ENDED_BY.get(tag, ())):
-                self._close()
-            self._blocks.append(tag)
-        self._after_block = tag in _BLOCKS
-        self._open.append((tag, element, len(self._output)))
-        self._inside[tag].append(element)
-        self._code_depth += tag in _CODE
-        self._one_line_depth += tag in _CELLS or tag in _HEADINGS
-        if self._document.ends[element] == element:
+    def _text(self, text: str, literal: bool = False) -> None:
+        if self._code_lines is not None:
+            self._code_lines.append(text)
+            return
+        writer, text = self._writer, _collapse(text)
+        if self._blocks[-1].sealed_by:
+            text = text.replace("\n", " ")
+        rest = text.lstrip()
+        writer.space += text[: len(text) - len(rest)]
+        if body := rest.rstrip():
+            plain = literal or _CODE in self._inline
+            writer.write(body if plain else body.replace("*", r"\*").replace("_", r"\_"), self._marks)
+            writer.space = rest[len(body) :]
+
+    def _line_break(self) -> None:
+        if self._blocks[-1].sealed_by:
+            self._text("\n")
+        else:
+            self._writer.separate(self._writer.breaks + 1)
+
+    def _end_marks(self, piece: int | None) -> None:
+        """Drop the inline elements that end at a piece, or without one those that have no end tag."""
+        if not self._inline:
+            return
+        for elements in self._inline.values():
+            while elements and self._ends_here(elements[-1], piece):
+                elements.pop()
+        self._inline = {mark: elements for mark, elements in self._inline.items() if elements}
+        self._choose_marks()
+
+    def _ends_here(self, element: int, piece: int | None) -> bool:
+        tags, end = self._document.tags, self._document.ends[element]
+        return tags[end : end + 1] != [f"/{tags[element]}"] if piece is None else end == piece
+
+    def _choose_marks(self) -> None:
+        """Of nested links the innermost counts, of other marks the outermost, and inside code none."""
+        marks = sorted((elements[-(mark == _LINK)], mark) for mark, elements in self._inline.items())
+        self._marks = [mark for mark in marks if _CODE not in self._inline or mark[0] <= self._inline[_CODE][0]]
+
+    def _open(self, tag: str, element: int) -> None:
+        while self._blocks[-1].tag == "p" or self._blocks[-1].tag in _ENDED_BY.get(tag, ()):
+            self._close()
+        outer, end = self._blocks[-1], self._document.ends[element]
+        block = _Block(tag, end, outer.listing, outer.table, outer.sealed_by, outer.bullet_depth, outer.in_item)
+        self._boundary(tag)
+        self._blocks.append(block)
+        if not outer.sealed_by and tag not in _PARAGRAPHS:
+            self._begin_layout(block, element)
+        if end == element:
             self._close()
 
     def _close(self) -> None:
-        tag, element, start = self._open.pop()
-        self._inside[tag].pop()
-        self._code_depth -= tag in _CODE
-        self._one_line_depth -= tag in _CELLS or tag in _HEADINGS
-        self._after_block = tag in _BLOCKS
-        if self._after_block:
-            self._blocks.pop()
-        rewrite = self._block if self._after_block else self._inline
-        self._output[start:] = [rewrite(tag, element, "".join(self._output[start:]))]
-
-    def _block(self, tag: str, element: int, text: str) -> str:
-        if self._inside["pre"]:
-            return f"\n{text}\n"
-        body = text.strip(_BLANKS) if tag == "p" else text.strip()
-        if tag in _CELLS:
-            row = self._count_child("tr")
-            if tag == "td" and not self._inside["thead"]:
-                self._data_rows.add(row)
-            return " " + body.replace("\n", " ") + " |"
-        if tag == "hr":
-            return "\n\n---\n\n"
-        if tag == "li":
-            return self._list_item(body)
-        if not body:
-            return "\n\n" if tag in _PARAGRAPHS and not self._legacy else ""
-        if self._one_line_depth:
-            return f" {body} "
-        if tag in _PARAGRAPHS or tag == "table":
-            return f"\n\n{body}\n\n"
+        block = self._blocks.pop()
+        self._boundary(block.tag)
+        if not self._blocks[-1].sealed_by and block.tag not in _PARAGRAPHS:
+            self._end_layout(block)
+
+    def _boundary(self, tag: str) -> None:
+        outer = self._blocks[-1]
+        self._end_marks(None)
+        if outer.sealed_by:
+            self._text("\n")
+            return
+        self._writer.close_marks([])
+        if tag not in _CELLS:
+            self._writer.separate(_NEW_LINE if tag in _LINES or tag in ("ul", "ol") and outer.in_item else _NEW_BLOCK)
+
+    def _begin_layout(self, block: _Block, element: int) -> None:
+        tag, writer = block.tag, self._writer
         if tag in _HEADINGS:
-            return "\n\n" + "#" * int(tag[1]) + " " + re.sub(r"[ \n]+", " ", body) + "\n\n"
-        if tag in ("ul", "ol"):
-            return f"\n{body}\n" if self._inside["li"] else f"\n\n{body}\n\n"
-        if tag == "tr":
-            return self._table_row(element, text.rstrip())
-        if tag == "blockquote":
-            return "\n\n> " + _EMPTY_LINES.sub("\n\n", body).replace("\n", "\n> ") + "\n\n"
-        if tag == "pre":
-            return "\n\n```\n" + re.sub(r"\A\s*\n", "", text).rstrip() + "\n```\n\n"
-        return f"{body}\n"
-
-    def _count_child(self, *parent_tags: str) -> int:
-        """Count one more child of the innermost open element with one of these tags, which is returned."""
-        parent = max((self._inside[tag][-1] for tag in parent_tags if self._inside[tag]), default=-1)
-        self._children[parent] += 1
-        return parent
-
-    def _list_item(self, body: str) -> str:
-        parent = self._count_child("ul", "ol")
-        if parent in self._inside["ol"][-1:]:
-            start = self._document.attributes(parent).get("start", "")
-            first = int(start) if re.fullmatch(r"[0-9]{1,9}", start) else 1
-            bullet = f"{first + self._children[parent] - 1}. "
-        else:
-            bullet = "*+-"[max(len(self._inside["ul"]) - 1, 0) % 3] + " "
-        return bullet + _LINE_START.sub("\n" + " " * len(bullet), body) + "\n" if body else ""
-
-    def _table_row(self, row: int, cells: str) -> str:
-        line, width = f"|{cells}\n", self._children[row]
-        if self._children[self._count_child("table")] > 1:
-            return line
-        rule = "|" + " --- |" * width + "\n"
-        return "|" + "  |" * width + "\n" + rule + line if self._legacy and row in self._data_rows else line + rule
-
-    def _inline(self, tag: str, element: int, text: str) -> str:
-        if tag == "br":
-            return " " if self._one_line_depth else "  \n"
-        if tag == "img":
-            attributes = self._document.attributes(element)
-            alt = attributes.get("alt", "")
-            return alt if self._legacy and self._one_line_depth else f"![{alt}]({self._target(attributes, 'src')})"
-        body = text.strip()
-        if self._code_depth or not body:
-            return text
-        if tag in _MARKERS and "\n\n" in body and not self._legacy:
-            first, blank_line, later_blocks = text.partition("\n\n")
-            return self._inline(tag, element, first) + blank_line + later_blocks
-        if tag in _MARKERS:
-            marked = _MARKERS[tag] + body + _MARKERS[tag]
-        elif tag == "a":
-            target = self._target(self._document.attributes(element), "href")
-            bare = body.replace(r"\_", "_").replace(r"\*", "*") == target
-            marked = f"<{target}>" if bare else f"[{body}]({target})" if target else body
-        elif tag == "q":
-            marked = f'"{body}"' if self._legacy else body
-        else:
-            fence = "`" * (1 + max(map(len, re.findall("`+", body)), default=0))
-            marked = f"{fence} {body} {fence}" if "`" in body else f"`{body}`"
-        before, _, after = text.partition(body)
-        return before + marked + after
-
-    def _target(self, attributes: dict[str, str], name: str) -> str:
-        target, title = attributes.get(name, ""), attributes.get("title", "").replace('"', r"\"")
-        return f'{target} "{title}"' if self._legacy and target and title else target
+            block.sealed_by = block
+            writer.indent("#" * int(tag[1]) + " ")
+        elif tag == "li":
+            block.in_item = True
+            writer.indent(self._bullet(block))
+        elif tag == "ul":
+            block.listing, block.bullet_depth = block, block.bullet_depth + 1
+        elif tag == "ol":
+            start = re.match(r"\s*([+-]?[0-9]+)", self._document.attributes(element).get("start", ""))
+            block.listing, block.next_number = block, Decimal(start[1] if start else 1)
+        elif tag in _CELLS:
+            writer.space = ""
+            writer.write(" " if self._cells and not writer.breaks else "| ", [])
+            block.sealed_by, writer.at_start = block, True
+            self._cells, self._cell_start = self._cells + 1, len(writer.output)
+        elif tag == "table":
+            block.table, self._cells = block, 0
+        elif tag == "blockquote":
+            writer.indent("> ")
+        elif tag == "pre":
+            block.sealed_by, self._code_lines = block, []
+        elif tag == "hr":
+            writer.write("---", [])
+
+    def _end_layout(self, block: _Block) -> None:
+        tag, writer = block.tag, self._writer
+        if tag in _HEADINGS or tag == "blockquote":
+            writer.dedent()
+        elif tag == "li" and writer.dedent():
+            writer.breaks = _NEW_LINE
+        elif tag in _CELLS:
+            writer.output[self._cell_start :] = ["".join(writer.output[self._cell_start :]).replace("|", r"\|"), " |"]
+        elif tag in ("tr", "table") and self._cells:
+            table = block.table or self._blocks[0]
+            if not table.rows:
+                after, writer.breaks = writer.breaks, _NEW_LINE
+                writer.write("|" + " --- |" * self._cells, [])
+                writer.breaks = after
+            table.rows, self._cells = table.rows + 1, 0
+        elif tag == "pre":
+            code, self._code_lines = re.sub(r"\A\s*\n", "", "".join(self._code_lines)).rstrip(), None
+            if code:
+                writer.write(f"{_fence(code, 3)}\n{code}\n{_fence(code, 3)}", [])
+                writer.separate(_NEW_BLOCK)
+
+    @staticmethod
+    def _bullet(item: _Block) -> str:
+        if item.listing is None or (number := item.listing.next_number) is None:
+            return "*+-"[max(item.bullet_depth - 1, 0) % 3] + " "
+        # A page may start a list at more digits than Python converts to an integer.
+        item.listing.next_number = Context(MAX_PREC, Emax=MAX_EMAX).add(number, 1)
+        return f"{number:f}. "

@@ -36,7 +36,6 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|([A-Za-z0-9]++(?:;|(?!=))))", re.ASCII)
 _EMPTY_TAG_ENDINGS = ("/", " /", "\n/", "\t/", '"/', "'/")
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_IMPLIED_ENDS = frozenset("p li dt dd tr td th".split())
 
 _COMMENT, _STRAY = "!", "/"
 
@@ -134,13 +133,6 @@ class Document:
         """All text inside an element, entities decoded."""
         return "".join(map(unescape, self.texts[element : self.ends[element]]))
 
-    def needs_repair(self, element: int) -> bool:
-        """Whether an element holds a stray end tag, or lacks one that HTML does not let it leave out."""
-        tags, ends = [*self.tags, None], self.ends
-        inside = range(element + 1, ends[element])
-        opened = (i for i in inside if tags[i][0] not in "/!" and tags[i] not in _IMPLIED_ENDS and ends[i] > i)
-        return any(tags[i] == _STRAY for i in inside) or any(tags[ends[i]] != "/" + tags[i] for i in opened)
-
 
 def _decode_attribute(value: str) -> str:
     """As in text, except that a name must be whole and not precede ``=``, which keeps ``?a=1&copy=2`` intact."""

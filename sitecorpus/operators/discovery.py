@@ -161,7 +161,7 @@ class Crawl:
 
     def pages(self) -> DataFrame:
         """The corpus: a page record for each reached response that passes the gates. Needs `WHOLE_PAGE`."""
-        if self._reading.content not in ("markdown", "legacy"):
+        if self._reading.content != "markdown":
             raise ValueError("This crawl did not read the pages' Markdown")
         return page_records(self.reached_visits().where("outcome = 'page'"))
 

@@ -36,7 +36,6 @@ _PARTS = pa.struct(
     {
         "content_position": pa.int32(),
         "content": pa.string(),
-        "repaired": pa.bool_(),
         "raw_title": pa.string(),
         "meta_position": pa.int32(),
         "meta_value": pa.string(),
@@ -50,11 +49,11 @@ _PARTS = pa.struct(
 class Reading:
     """What to take from each body.
 
-    ``content`` is the form of the content node: just whether it is ``found``, its ``text``, ``markdown``, or
-    ``legacy`` Markdown. ``links`` and ``sitemaps`` are SQL conditions for the rows from which those are wanted.
+    ``content`` is the form of the content node: just whether it is ``found``, its ``text``, or ``markdown``.
+    ``links`` and ``sitemaps`` are SQL conditions for the rows from which those are wanted.
     """
 
-    content: Literal["found", "text", "markdown", "legacy"] | None = "found"
+    content: Literal["found", "text", "markdown"] | None = "found"
     title: bool = False
     updated_at: bool = False
     links: str = "false"
@@ -87,9 +86,7 @@ class _SourceReader:
         if form == "text":
             parts["content"] = document.text(node)
         elif form != "found":
-            parts["content"] = Renderer(document, legacy=form == "legacy").render(node)
-        if form == "legacy":
-            parts["repaired"] = document.needs_repair(node)
+            parts["content"] = Renderer(document).render(node)
         if self._reading.title:
             parts["raw_title"] = next(iter(document.values(self._title)), None) or None
         return parts
@@ -164,15 +161,6 @@ def extract_markdown(responses: DataFrame, sources: DataFrame) -> DataFrame:
     return pages.selectExpr("source_name", "fetch_id", "url", "content AS markdown_content")
 
 
-def legacy_markdown(responses: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each page's Markdown and hash in the legacy layout, for carrying the hashes of an older corpus over.
-
-    HTML parsers mend broken markup differently, so a page marked ``repaired`` may still get a new hash.
-    """
-    pages = _parse_pages(responses, sources, Reading("legacy")).withColumn("content_hash", content_hash("content"))
-    return pages.selectExpr("source_name", "fetch_id", "url", "content AS markdown_content", "content_hash", "repaired")
-
-
 def extract_title(responses: DataFrame, sources: DataFrame) -> DataFrame:
     """Each page's title: the title selector's first value, or else the URL."""
     return _parse_pages(responses, sources, Reading(title=True)).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecorpus.operators import crawl_reports, links
 from sitecorpus.operators.discovery import Crawl
-from sitecorpus.operators.extraction import WHOLE_PAGE, Reading
+from sitecorpus.operators.extraction import WHOLE_PAGE
 from sitecorpus.runtime.staging import scratch_scope, store
 from sitecorpus.sources.responses import read_responses
 from sitecorpus.sources.rules import read_sources, select_sources
@@ -20,12 +20,7 @@ def _inputs(
 
 
 def build(
-    spark: SparkSession,
-    sources_path: str,
-    responses_path: str,
-    output: str,
-    names: Sequence[str] | None = None,
-    reading: Reading = WHOLE_PAGE,
+    spark: SparkSession, sources_path: str, responses_path: str, output: str, names: Sequence[str] | None = None
 ) -> Snapshot:
     """Build the named sources, or all, into the folder ``output``.
 
@@ -33,7 +28,7 @@ def build(
     this build's pages. Unknown names, kinds and selectors fail before the folder is touched.
     """
     with scratch_scope(spark):
-        return write_snapshot(Crawl(*_inputs(spark, sources_path, responses_path, names), reading).pages(), output)
+        return write_snapshot(Crawl(*_inputs(spark, sources_path, responses_path, names), WHOLE_PAGE).pages(), output)
 
 
 def count_crawl(

@@ -19,11 +19,6 @@ def extract_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extract_markdown(*crawl_tables(spark, data_dir))
 
 
-def markdown_byte_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's Markdown and hash in the legacy layout, and whether broken markup puts that hash in doubt."""
-    return extraction.legacy_markdown(*crawl_tables(spark, data_dir))
-
-
 def extract_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's title, or its URL where it has none."""
     return extraction.extract_title(*crawl_tables(spark, data_dir))

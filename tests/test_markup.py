@@ -20,8 +20,8 @@ soup = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 many = settings(max_examples=400, deadline=None, derandomize=True, database=None)
 
 
-def markdown(inner, legacy=False):
-    return Renderer(Document(f"<article>{inner}</article>after"), legacy).render(0)
+def markdown(inner):
+    return Renderer(Document(f"<article>{inner}</article>after")).render(0)
 
 
 @pytest.mark.parametrize(
@@ -50,6 +50,21 @@ def markdown(inner, legacy=False):
         ("a<script>'</article>'</script><style>p>b{}</style><!-- <p> --><x-y>b</x-y> &amp;amp;", "ab &amp;"),
         ("<span><b>a</span>b</i>c", "**a**bc"),
         ("<b>a<h2>b</h2>c <div></div> d", "**a**\n\n## b\n\nc\n\nd"),
+        ("<p>a<br>\nb</p>", "a\nb"),
+        ("<p>a\n<br> <br>\nb</p>", "a\n\nb"),
+        ("<p><b>a<br>\nb</b></p>", "**a\nb**"),
+        ("<b>a<br><br>b<b>c</b></b>", "**a**\n\n**bc**"),
+        ("<del><p>old price</p><p>old date</p></del>", "~~old price~~\n\n~~old date~~"),
+        ("<i><h2>a</h2><ul><li>b <b>c</b></ul></i>d", "## *a*\n\n* *b **c***\n\nd"),
+        ('<p><a href="/x"><div>card</div></a></p>', "[card](/x)"),
+        ("<table><tr><td>a|b<td><code>|</code></table>", "| a\\|b | `\\|` |\n| --- | --- |"),
+        ("<table><caption>c</caption><tr><td><table><tr><td>a<td>b</table></table>d", "c\n\n| a b |\n| --- |\n\nd"),
+        ("<pre>a\n```\nb</pre>", "````\na\n```\nb\n````"),
+        ("<blockquote><ul><li><pre>a\n b</pre><li>c<br>d</ul></blockquote>", "> * ```\n>   a\n>    b\n>   ```\n> * c\n>   d"),
+        ("<ul>lead<li>a</li></ul>", "lead\n* a"),
+        ("<table>lead<tr><td>a</td></tr></table>", "lead\n| a |\n| --- |"),
+        ('<ol start="-1"><li>a<li>b<li><li>c</ol>', "-1. a\n0. b\n2. c"),
+        (f'<ol start="{"9" * 40}"><li>a<li>b</ol>', f"{'9' * 40}. a\n1{'0' * 40}. b"),
         ("<ul><li>A<ul><li>a<li>b</li></li><li>c</li></ul></li></ul>", "* A\n  + a\n  + b\n  + c"),
     ],
 )
@@ -57,25 +72,6 @@ def test_markdown(inner, expected):
     assert markdown(inner) == expected
 
 
-@pytest.mark.parametrize(
-    ("inner", "expected"),
-    [
-        ("<a href=/a title='say \"a\"'>b</a> <q>c</q>", '[b](/a "say \\"a\\"") "c"'),
-        ("<h2><img src=/i alt=a></h2><img src=/i alt=a title=t>", '## a\n\n![a](/i "t")'),
-        ("<table><tr><td>a</td></tr></table>", "|  |\n| --- |\n| a |"),
-    ],
-)
-def test_legacy_markdown(inner, expected):
-    assert markdown(inner, legacy=True) == expected
-
-
-@pytest.mark.parametrize(
-    ("inner", "repaired"), [("<p>a<br></p><span>b</span>", False), ("<p><b>a<p>b</p>", True), ("a</span>", True)]
-)
-def test_repairs_are_reported(inner, repaired):
-    assert Document(f"<article>{inner}</article>").needs_repair(0) is repaired
-
-
 @many
 @given(soup)
 def test_any_markup_gives_tidy_markdown_with_its_text_once_and_in_order(inner):
@@ -108,3 +104,10 @@ def test_hostile_markup_takes_linear_time(piece):
     document.values(Selector("div div::text"))
     Renderer(document).render(0)
     assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize("piece", ["<ul><li>x", "<ol><li><p>x", "<blockquote>x", "<b><i><a href=y>x", "<table><tr><td>x"])
+def test_deeply_nested_text_is_rendered_whole_and_fast(piece):
+    started = time.process_time()
+    assert markdown(piece * 2000).count("x") == 2000
+    assert time.process_time() - started < 1

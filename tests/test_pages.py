@@ -41,9 +41,13 @@ def test_markdown_alone_equals_that_of_the_records(spark, sample, pages):
     assert_same_rows(extraction.extract_markdown(spark, sample.folder), expected)
 
 
-def test_legacy_layout_keeps_the_hashes_of_plain_pages(spark, sample, pages):
-    result = extraction.markdown_byte_parity(spark, sample.folder).select("source_name", "fetch_id", "content_hash")
-    assert_same_rows(result, [(*key, row[-1]) for key, row in pages.items()])
+def test_a_single_line_break_makes_no_blank_line(sample, pages):
+    bodies, breaks = {response.fetch_id: response.body for response in sample["responses"]}, 0
+    for (_, fetch_id), row in pages.items():
+        for before, after in re.findall(r"([a-z .]{8})<br ?/?>\s*\n\s*([A-Za-z ]{8})", bodies[fetch_id]):
+            assert f"{before}\n\n{after}" not in row[5]
+            breaks += f"{before}\n{after}" in row[5]
+    assert breaks
 
 
 @pytest.mark.parametrize("query", [snapshots.build_snapshot, steps.build_corpus])
