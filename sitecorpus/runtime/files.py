@@ -1,11 +1,17 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Small metadata files on any file system that Spark can reach.
 
+Nothing is ever removed unless this process made it, under a name that did not exist before.
+"""
+
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -34,6 +40,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def listed(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in order. A missing folder has none."""
+    file_system, location = _resolve(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(status.getPath().getName() for status in found)
+
+
 def last_matching(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     file_system, location = _resolve(spark, pattern)
@@ -50,27 +63,67 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or rewrite a UTF-8 file."""
-    file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+def _draft(spark: SparkSession, path: str, text: str):
+    file_system, location = _resolve(spark, f"{path}.{uuid4().hex}.draft")
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    return location
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a UTF-8 file by renaming a draft, so that no reader sees half of it."""
+    draft, (file_system, location) = _draft(spark, path, text), _resolve(spark, path)
+    if not file_system.rename(draft, location):
+        # Some file systems rename onto an existing name only through this other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(draft, location, options)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file that appears whole or not at all, and fail if the name is taken."""
-    draft = f"{path}.{uuid4().hex}.draft"
-    write_text(spark, draft, text)
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+    draft, (file_system, location) = _draft(spark, path, text), _resolve(spark, path)
+    if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Note that this process is about to make ``path``, which must not exist yet, and return it."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    _made_here.add(qualified(spark, path))
+    return path
+
+
+def is_own(spark: SparkSession, path: str) -> bool:
+    """Whether this process made ``path``, or the folder that it lies in."""
+    uri = qualified(spark, path)
+    return uri in _made_here or posixpath.dirname(uri) in _made_here
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove ``path`` if this process made it, and say whether it did."""
+    file_system, location = _resolve(spark, path)
+    removed = is_own(spark, path) and file_system.delete(location, True)
+    _made_here.discard(qualified(spark, path))
+    return removed
+
+
+def move_to_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished draft its final name, which must not exist yet."""
+    file_system, location = _resolve(spark, claim(spark, target))
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _create_folder(spark: SparkSession, parent: str):
-    path = f"{parent.rstrip('/')}/sitecorpus-{uuid4().hex}"
+    path = claim(spark, f"{parent.rstrip('/')}/sitecorpus-{uuid4().hex}")
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     return path, file_system, location

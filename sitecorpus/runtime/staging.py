@@ -8,7 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,10 +22,15 @@ from sitecorpus.runtime.sizes import total_bytes
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, str] = {}
-_decoded_bytes: dict[str, int] = {}
+_staged: dict[str, "_Staged"] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+class _Staged(NamedTuple):
+    path: str
+    decoded_bytes: int
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -61,24 +66,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _scope.reset(outer)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_with_totals(rows: DataFrame, path: str, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+def store_with_totals(
+    rows: DataFrame, path: str, /, *partition_by: str, **totals: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `store`, and evaluate the SQL aggregates in ``totals`` during the same pass."""
     observation = Observation()
-    stored = store(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in totals.items())), path)
-    return stored, observation.get
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
+    return store(observed, path, *partition_by), observation.get
 
 
 def _stage_in(folder: str, rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
     name = f"stage-{uuid4().hex}"
     staged, found = store_with_totals(rows, f"{folder}/{name}", _decoded=total_bytes(rows.schema), **totals)
-    _decoded_bytes[name] = found.pop("_decoded")
+    _staged[name] = _Staged(f"{folder}/{name}", found.pop("_decoded"))
     return staged, found
 
 
@@ -92,7 +99,17 @@ def stage_with_totals(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dic
     return _stage_in(_scratch_folder(rows.sparkSession), rows, **totals)
 
 
+def _origins(rows: DataFrame) -> set[_Staged | None]:
+    return {_staged.get(path.split("/")[-2]) for path in rows.inputFiles()} or {None}
+
+
 def staged_bytes(rows: DataFrame) -> int | None:
     """The decoded size of the staged tables that ``rows`` comes from, or None if it comes from anything else."""
-    names = {path.split("/")[-2] for path in rows.inputFiles()}
-    return sum(_decoded_bytes[name] for name in names) if names and names <= _decoded_bytes.keys() else None
+    origins = _origins(rows)
+    return None if None in origins else sum(origin.decoded_bytes for origin in origins)
+
+
+def release(staged: DataFrame) -> None:
+    """Free a result of `stage` that a loop has no more use for, without waiting for the end of its scope."""
+    for origin in _origins(staged) - {None}:
+        files.remove_own(staged.sparkSession, origin.path)
