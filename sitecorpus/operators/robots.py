@@ -1,6 +1,6 @@
 """The rules of ``robots.txt`` files (RFC 9309) and their verdict on URLs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.functions.text import WHITE_SPACE, strip
@@ -21,13 +21,17 @@ _EXPRESSION = r"""
     ), IF(endswith(pattern, '$'), r'\z)', ')'))"""
 
 
+def crawler_name(spark: SparkSession) -> str:
+    return spark.conf.get(AGENT_SETTING, DEFAULT_AGENT)
+
+
 def robots_rules(responses: DataFrame) -> DataFrame:
     """The distinct ``(origin, is_allow, pattern)`` rules that bind the crawler, from each origin's first robots file.
 
     The session's `AGENT_SETTING` names the crawler. All windows and groups are within one file, and share the
     shuffle that picks the file.
     """
-    agent = responses.sparkSession.conf.get(AGENT_SETTING, DEFAULT_AGENT)
+    agent = crawler_name(responses.sparkSession)
     first_files = (
         responses.where(IS_ROBOTS_FILE)
         .groupBy(url_origin("url").alias("origin"))

@@ -1,12 +1,15 @@
 """Build: from source rules and a fetch log to a stored snapshot."""
 
+import json
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitecorpus.operators import crawl_reports, links
 from sitecorpus.operators.discovery import Crawl
 from sitecorpus.operators.extraction import WHOLE_PAGE
+from sitecorpus.operators.robots import crawler_name
 from sitecorpus.runtime.staging import scratch_scope, store
 from sitecorpus.sources.responses import read_responses
 from sitecorpus.sources.rules import read_sources, select_sources
@@ -19,6 +22,16 @@ def _inputs(
     return read_responses(spark, responses_path), select_sources(read_sources(spark, sources_path), names)
 
 
+def input_fingerprint(
+    spark: SparkSession, sources_path: str, responses_path: str, names: Sequence[str] | None = None
+) -> str:
+    """A mark that changes with any input file's path, size or time, the sources chosen and the crawler's name."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    stored = reader.load([str(sources_path), str(responses_path)])
+    listing = stored.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return sha256(json.dumps([listing, sorted(names or ()), crawler_name(spark)]).encode()).hexdigest()
+
+
 def build(
     spark: SparkSession, sources_path: str, responses_path: str, output: str, names: Sequence[str] | None = None
 ) -> Snapshot:
@@ -27,8 +40,10 @@ def build(
     A source that gives pages replaces what the folder holds for it; all other sources stay. The manifest counts
     this build's pages. Unknown names, kinds and selectors fail before the folder is touched.
     """
+    origin = input_fingerprint(spark, sources_path, responses_path, names)
     with scratch_scope(spark):
-        return write_snapshot(Crawl(*_inputs(spark, sources_path, responses_path, names), WHOLE_PAGE).pages(), output)
+        crawl = Crawl(*_inputs(spark, sources_path, responses_path, names), WHOLE_PAGE)
+        return write_snapshot(crawl.pages(), output, origin=origin)
 
 
 def count_crawl(

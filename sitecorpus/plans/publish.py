@@ -1,6 +1,10 @@
 """Publish: carry finished builds into the dataset that is served, and keep every page's last known version."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Collection
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecorpus.operators.pages import PAGE_ORDER
 from sitecorpus.operators.versions import PAGE_KEY, latest_builds
@@ -10,8 +14,8 @@ from sitecorpus.sources.keyed_table import KeyedTable
 from sitecorpus.sources.snapshot import Snapshot
 
 
-def publish(spark: SparkSession, build_folder: str, target: str) -> Snapshot:
-    """Replace, in the dataset at ``target``, the sources that a build folder holds, and keep the rest.
+def publish(spark: SparkSession, build_folder: str, target: str, only: Collection[str] | None = None) -> Snapshot:
+    """Replace, in the dataset at ``target``, the sources that a build folder holds, or ``only`` some of them.
 
     Pages and manifest change in one step. A build without its manifest is incomplete and is refused. Publishing the
     same build again does nothing.
@@ -21,14 +25,28 @@ def publish(spark: SparkSession, build_folder: str, target: str) -> Snapshot:
     dataset, origin = Snapshot.at(spark, target), built.identity()
     if dataset.origin == origin:
         return dataset.export_manifest()
-    return dataset.replace_sources(built.pages(), generated_at=generated_at, count_kept=True, origin=origin)
+    return dataset.replace_sources(built.pages_of(only), generated_at=generated_at, count_kept=True, origin=origin)
+
+
+def _read_builds(spark: SparkSession, path: str) -> DataFrame:
+    files.require(spark, path, "builds")
+    return spark.read.schema(TABLES["nightly_pages"]).parquet(path)
 
 
 def publish_latest_builds(spark: SparkSession, builds_path: str, target: str) -> Snapshot:
     """Like `publish`, for a table of many builds: each source's latest is stored, with its ``build_id``."""
-    files.require(spark, builds_path, "builds")
-    builds = spark.read.schema(TABLES["nightly_pages"]).parquet(builds_path)
-    return Snapshot.at(spark, target).replace_sources(latest_builds(builds), count_kept=True)
+    return Snapshot.at(spark, target).replace_sources(latest_builds(_read_builds(spark, builds_path)), count_kept=True)
+
+
+def publish_each_build(spark: SparkSession, builds_path: str, target: str) -> Snapshot:
+    """Publish every build of a table as a version of its own, dated and ordered by the time of its last row."""
+    builds, dataset = _read_builds(spark, builds_path), Snapshot.at(spark, target)
+    times = builds.groupBy("build_id").agg(F.expr("max(unix_micros(built_at)) AS micros")).orderBy("micros", "build_id")
+    for build_id, micros in times.collect():
+        moment = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+        pages = builds.where(builds.build_id == build_id).drop("built_at")
+        dataset = dataset.replace_sources(pages, generated_at=moment.isoformat(), count_kept=True, published_at=moment)
+    return dataset
 
 
 def known_pages(spark: SparkSession, folder: str) -> KeyedTable:

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.operators.versions import source_changes
-from sitecorpus.plans.build import build
+from sitecorpus.plans.build import build, input_fingerprint
 from sitecorpus.plans.publish import publish
-from sitecorpus.runtime import files
 from sitecorpus.sources.index_store import update_index
-from sitecorpus.sources.manifests import MANIFEST_FILE
 from sitecorpus.sources.snapshot import Snapshot
 
 
@@ -17,13 +15,14 @@ def refresh(
 ) -> DataFrame:
     """Build all sources, publish them over ``dataset``, bring the index up to date and report each source's change.
 
-    Give every night its own ``build_folder``. A run that is started again with the same one skips the stages that
-    it has finished and gives the same report.
+    A run that is started again with the same inputs skips the stages that it has finished and gives the same report.
+    With other inputs it builds anew, so one ``build_folder`` can serve every night.
     """
-    if not files.exists(spark, f"{build_folder}/{MANIFEST_FILE}"):
-        build(spark, sources_path, responses_path, build_folder)
-    rebuilt = list(Snapshot.open(spark, build_folder).read_manifest()["sources"])
-    published = publish(spark, build_folder, dataset)
+    built = Snapshot.at(spark, build_folder)
+    if built.origin != input_fingerprint(spark, sources_path, responses_path):
+        built = build(spark, sources_path, responses_path, build_folder)
+    rebuilt = list(built.export_manifest().read_manifest()["sources"])
+    published = publish(spark, build_folder, dataset, only=rebuilt)
     pages = published.pages()
     indexed = update_index(pages, index_folder).pages.groupBy("source_system").agg(F.expr("count(*) AS indexed_pages"))
     report = source_changes(published.previous().pages(), pages).join(indexed, "source_system", "left").fillna(0)

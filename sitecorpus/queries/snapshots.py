@@ -1,15 +1,20 @@
 """Building, storing, publishing and checking snapshots."""
 
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecorpus.operators import pages, versions
 from sitecorpus.plans.build import build
-from sitecorpus.plans.publish import known_pages, publish_latest_builds
+from sitecorpus.plans.export import export
+from sitecorpus.plans.publish import known_pages, publish_each_build, publish_latest_builds
 from sitecorpus.plans.refresh import refresh
 from sitecorpus.queries.inputs import crawl_paths, published_and_nightly, source_names, stored_snapshot
+from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.runtime.staging import scratch_path, store
+from sitecorpus.schemas import PAGE
 from sitecorpus.sources import manifests, snapshot
 from sitecorpus.sources.snapshot import Snapshot
 from sitecorpus.sources.tables import read_table, table_path
@@ -35,6 +40,33 @@ def publish_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.pages(extra_columns="build_id bigint")
 
 
+def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain reader finds in a folder that the corpus was exported to before and after a publication."""
+    dataset, folder = stored_snapshot(spark, data_dir), scratch_path(spark, "export")
+    export(spark, dataset, folder)
+    publish_latest_builds(spark, table_path(data_dir, "nightly_pages"), dataset)
+    export(spark, dataset, folder)
+    found = spark.read.schema(PAGE).options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(folder)
+    claims = manifests.listed_sources(manifests.read_manifest(spark, folder))
+    claims = claims.select("source_system", "source_pages", "page_count")
+    counted = lookup_join(found, claims, ["source_system"], "left", split_by="page_id")
+    return counted.select(*found.columns, "source_pages", "page_count")
+
+
+def restore_dataset(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 10, tzinfo=UTC), keep: int = 2
+) -> DataFrame:
+    """The versions left after publishing every nightly build, restoring an earlier state and discarding old ones."""
+    folder = stored_snapshot(spark, data_dir)
+    published = publish_each_build(spark, table_path(data_dir, "nightly_pages"), folder)
+    published.restore(published.version_at(as_of)).discard_versions(keep)
+    remaining = (
+        version.pages(extra_columns="build_id bigint").select(F.lit(number).alias("version_no"), "*")
+        for number, version in Snapshot.open(spark, folder).kept_versions().items()
+    )
+    return reduce(DataFrame.union, remaining)
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one night's build, publication and indexing change in the corpus, per source."""
     folders = scratch_path(spark, "build"), stored_snapshot(spark, data_dir), scratch_path(spark, "index")

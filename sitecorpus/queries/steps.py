@@ -1,17 +1,17 @@
 """The build one step at a time, for finding out where a page is lost."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecorpus.functions import text
 from sitecorpus.operators import extraction, routing
 from sitecorpus.operators.discovery import Crawl
 from sitecorpus.operators.pages import LISTING_COLUMNS, of_source
 from sitecorpus.queries.inputs import crawl_tables, source_names, stored_snapshot
-from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.sources import rules
-from sitecorpus.sources.manifests import listed_sources, read_manifest
 from sitecorpus.sources.responses import IS_HTML, SUCCEEDED
 from sitecorpus.sources.snapshot import Snapshot
 from sitecorpus.sources.tables import read_table
@@ -87,8 +87,6 @@ def filter_source(spark: SparkSession, data_dir: str, source: str | None = None)
 
 def read_snapshot(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The stored corpus as a service loads it, each page with the manifest's count for its source."""
-    folder = stored_snapshot(spark, data_dir)
-    claimed = listed_sources(read_manifest(spark, folder)).select("source_system", "source_pages")
-    pages = Snapshot.open(spark, folder).pages(source)
-    counted = lookup_join(pages, claimed, ["source_system"], "left", split_by="page_id")
-    return counted.select(*pages.columns, "source_pages")
+    snapshot = Snapshot.open(spark, stored_snapshot(spark, data_dir))
+    claimed = F.from_json(F.lit(json.dumps(snapshot.read_manifest()["sources"])), "map<string, bigint>")
+    return snapshot.pages(source).withColumn("source_pages", F.try_element_at(claimed, "source_system"))

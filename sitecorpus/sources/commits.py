@@ -1,7 +1,7 @@
 """How stored folders change: data goes to a new subfolder, and a small numbered record then names what is current.
 
 Readers follow the last record, so they see the old state or the new one and never a mix, and a job that stops
-early has changed nothing. Nothing is deleted; `unused_parts` lists what a retention job may remove.
+early has changed nothing. Writes delete nothing; `unused_parts` lists what a retention job may remove.
 """
 
 import json
@@ -34,6 +34,8 @@ class Commit:
         if version is None:
             last = files.last_matching(spark, f"{folder}/_commits/*.json")
             version = int(posixpath.basename(last).removesuffix(".json")) if last else 0
+        elif version:
+            files.require(spark, _record_path(folder, version), f"version {version}")
         record = json.loads(files.read_text(spark, _record_path(folder, version))) if version else {}
         return cls(spark, folder, version, record)
 
@@ -48,9 +50,13 @@ class Commit:
         return Commit(self.spark, self.folder, self.version + 1, record)
 
     def unused_parts(self) -> list[str]:
-        """Data folders that this version does not name: superseded, left by a stopped job, or still being written."""
-        named = json.dumps(self.record)
-        return [path for path in files.matching(self.spark, self.path("*")) if posixpath.basename(path) not in named]
+        """Data folders that no kept version names: superseded, left by a stopped job, or still being written.
+
+        The kept versions are this one and, if its record has a ``kept_from``, those from that one on.
+        """
+        earlier = range(self.record.get("kept_from", self.version), self.version)
+        named = json.dumps([self.record, *(Commit.read(self.spark, self.folder, number).record for number in earlier)])
+        return [self.path(name) for name in files.listed(self.spark, self.path("")) if name not in named]
 
 
 def new_part() -> str:

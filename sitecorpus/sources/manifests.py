@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.json_values import json_type, parse_strictly
 from sitecorpus.runtime import files
+from sitecorpus.sources.commits import Commit
 
 MANIFEST_FILE = "build.json"
 
@@ -33,10 +34,16 @@ def write_manifest(spark: SparkSession, folder: str, manifest: Mapping[str, Any]
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's manifest as one row of `parse_manifests`. No page is counted."""
+    """A folder's manifest as one row of `parse_manifests`. No page is counted.
+
+    Where a commit holds the manifest it counts, because ``build.json`` is only copied from it afterwards.
+    """
     path = f"{folder}/{MANIFEST_FILE}"
     files.require(spark, path, "manifest")
-    text = spark.read.text(path, wholetext=True)
+    if committed := Commit.read(spark, folder).record.get("manifest"):
+        text = spark.range(1).select(F.lit(json.dumps(committed)).alias("value"))
+    else:
+        text = spark.read.text(path, wholetext=True)
     return parse_manifests(text.select(F.lit(str(folder)).alias("dataset_path"), text.value.alias("manifest_text")))
 
 
@@ -44,8 +51,13 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     """Replace ``manifest_text`` with ``readable`` and what it says. Absent keys mean no time, 0 pages, no sources."""
     members = "struct<generated_at variant, page_count variant, sources map<string, variant>>"
     carried = [column for column in manifests.columns if column != "manifest_text"]
+    # Read as a map, a repeated key gives its last object even if another value follows; as text, that value.
+    as_text, as_variant = (f"from_json(manifest_text, 'sources {kind}').sources" for kind in ("string", "variant"))
+    is_string = f"{json_type(as_variant)} = 'STRING' AND string({as_variant}) = {as_text}"
     parsed = manifests.withColumn("manifest", parse_strictly("manifest_text", members)).selectExpr(
-        "*", "coalesce(map_entries(manifest.sources), array()) AS entries"
+        "*",
+        "coalesce(map_entries(manifest.sources), array()) AS entries",
+        f"manifest.sources IS NOT NULL AND startswith({as_text}, '{{') AND NOT ({is_string}) AS has_sources",
     )
     # Sorting is stable, so the last entry of a repeated name ends its run.
     by_name = "array_sort(entries, (a, b) -> CASE WHEN a.key < b.key THEN -1 WHEN a.key > b.key THEN 1 ELSE 0 END)"
@@ -56,7 +68,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
         manifest IS NOT NULL
         AND {json_type("manifest.generated_at")} IN ('STRING', 'VOID', 'ABSENT')
         AND {json_type("manifest.page_count")} IN ('BIGINT', 'ABSENT')
-        AND (manifest.sources IS NOT NULL OR NOT array_contains(json_object_keys(manifest_text), 'sources'))
+        AND (has_sources OR NOT array_contains(json_object_keys(manifest_text), 'sources'))
         AND forall(entries, entry -> {json_type("entry.value")} = 'BIGINT')"""
     return listed.withColumn("readable", F.expr(readable)).selectExpr(
         *carried,

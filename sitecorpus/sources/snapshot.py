@@ -2,22 +2,23 @@
 
 ::
 
-    build.json
-    _commits/0000000002.json                    which folder holds each source now
-    data/<part>/source=<label>/part-*.parquet   all eight page columns
+    build.json                                              a copy of the last manifest, for people and other tools
+    _commits/0000000002.json                                the manifest, and which folder holds each source
+    data/<part>/source=<label>/shard=<n>/part-*.parquet     all eight page columns; a page's id decides its shard
 
 Parquet files that lie directly in the folder, as a single-machine builder leaves them, belong to the snapshot too,
-until their source is replaced.
+until their source is replaced. Every write makes a version, which stays readable until it is discarded.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 from hashlib import sha256
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.runtime import files
@@ -29,6 +30,10 @@ from sitecorpus.sources.manifests import MANIFEST_FILE, count_pages, new_manifes
 SOURCE_LABEL = "concat(regexp_extract(source_system, '[A-Za-z0-9]{1,40}', 0), '-', left(md5(source_system), 16))"
 
 
+SHARD_PAGES = 50_000
+"""About the most pages in one file, which is what a fetch has to open."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a snapshot folder. Later writes to the folder do not change what it reads."""
@@ -41,12 +46,30 @@ class Snapshot:
         return cls(Commit.read(spark, folder))
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Snapshot":
-        """The snapshot in a folder that must hold one."""
-        snapshot = cls.at(spark, folder)
-        if not snapshot.commit.version and not snapshot._loose_files():
+    def open(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Snapshot":
+        """The snapshot in a folder that must hold one: its last version, or one that is not yet discarded."""
+        last = cls.at(spark, folder)
+        if not last.commit.version and not last._loose_files():
             raise FileNotFoundError(f"No snapshot at {folder}")
-        return snapshot
+        found = last if version is None else last.kept_versions().get(version)
+        if found is None:
+            raise ValueError(f"Version {version} of {folder} is unknown or discarded")
+        return found
+
+    @property
+    def version(self) -> int:
+        """The number of this version. A folder's first write makes version 0."""
+        return self.commit.record.get("version", self.commit.version - 1)
+
+    @property
+    def published_at(self) -> datetime:
+        return datetime.fromisoformat(self.commit.record.get("published_at") or self.read_manifest()["generated_at"])
+
+    def kept_versions(self) -> dict[int, "Snapshot"]:
+        """The versions up to this one that are not discarded, oldest first."""
+        numbers = range(self.commit.record.get("kept_from", 1), self.commit.version + 1)
+        kept = (Snapshot(Commit.read(self.commit.spark, self.commit.folder, number)) for number in numbers)
+        return {snapshot.version: snapshot for snapshot in kept}
 
     def read_manifest(self) -> dict[str, Any]:
         """The manifest that belongs to these pages. A snapshot without ``build.json`` is incomplete."""
@@ -70,28 +93,53 @@ class Snapshot:
 
     @property
     def origin(self) -> str | None:
-        """The `identity` of the build that the last write came from, by which a rerun knows that it is done."""
+        """A mark of what the last write came from, by which a rerun knows that it is done."""
         return self.commit.record.get("origin")
 
     def previous(self) -> "Snapshot":
-        return Snapshot(Commit.read(self.commit.spark, self.commit.folder, self.commit.version - 1))
+        """The state before this version was written."""
+        before = Snapshot(Commit.read(self.commit.spark, self.commit.folder, self.commit.version - 1))
+        return before if before.version < self.version else before.previous()
 
     def pages(self, source: str | None = None, extra_columns: str | None = None) -> DataFrame:
         """All pages, or those of one source, whose files alone are then opened.
 
         ``extra_columns`` declares further stored columns, which are null for files without them.
         """
-        spark, stored = self.commit.spark, self._sources()
-        schema = f"{PAGE}, {extra_columns}" if extra_columns else PAGE
-        paths = [self.commit.path(entry["part"]) for name, entry in stored.items() if not source or name == source]
-        pages = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
-        loose = self._loose_pages(stored)
-        if loose is None:
-            return pages
-        return pages.unionByName(loose.where(loose.source_system == source) if source else loose, True)
+        return self.pages_of([source] if source else None, extra_columns)
+
+    def pages_of(self, sources: Collection[str] | None, extra_columns: str | None = None) -> DataFrame:
+        """Like `pages`, for any number of sources. None means all."""
+        parts = [entry["part"] for name, entry in self._sources().items() if sources is None or name in sources]
+        pages = self._read(parts, extra_columns)
+        return pages if sources is None else pages.where(pages.source_system.isin(list(sources)))
+
+    def pages_holding(self, wanted: DataFrame) -> DataFrame:
+        """The pages of just those files that can hold a row of ``wanted``: a ``page_id`` in a ``source_system``."""
+        stored = self._sources()
+        shard = _shard({name: entry.get("shards", 1) for name, entry in stored.items()})
+        places = wanted.select("source_system", shard).distinct().collect()
+        parts = (
+            f"{stored[name]['part']}/shard={number}" if "shards" in stored[name] else stored[name]["part"]
+            for name, number in places
+            if name in stored
+        )
+        return self._read([part for part in parts if files.exists(self.commit.spark, self.commit.path(part))])
+
+    def pages_with_id(self, page_id: str) -> DataFrame:
+        """The rows with this id, from one file of each source."""
+        names = F.lit(list(self._sources())).cast("array<string>")
+        wanted = self.commit.spark.range(1).select(F.explode(names), F.lit(page_id)).toDF("source_system", "page_id")
+        return self.pages_holding(wanted).where(F.col("page_id") == page_id)
 
     def replace_sources(
-        self, pages: DataFrame, *, generated_at: str | None = None, count_kept: bool = False, origin: str | None = None
+        self,
+        pages: DataFrame,
+        *,
+        generated_at: str | None = None,
+        count_kept: bool = False,
+        origin: str | None = None,
+        published_at: datetime | None = None,
     ) -> "Snapshot":
         """Replace every source that occurs in ``pages`` and keep the others' files, all in one step.
 
@@ -99,27 +147,86 @@ class Snapshot:
         """
         written = self._write(pages)
         sources = self._sources() | written
-        counts = {name: entry["pages"] for name, entry in (sources if count_kept else written).items()}
-        if count_kept and (loose := self._loose_pages(sources)) is not None:
-            counts |= count_pages(loose)
-        record = {"manifest": new_manifest(counts, generated_at), "origin": origin, "sources": sources}
-        return Snapshot(self.commit.advance(record)).export_manifest()
+        counts = self._page_counts(sources) if count_kept else {name: it["pages"] for name, it in written.items()}
+        return self._next_version(sources, new_manifest(counts, generated_at), origin, published_at)
+
+    def restore(self, version: int) -> "Snapshot":
+        """Add a version that repeats an earlier one. No page is copied."""
+        earlier = Snapshot.open(self.commit.spark, self.commit.folder, version)
+        return self._next_version(earlier._sources(), earlier.read_manifest())
+
+    def version_at(self, moment: datetime) -> int:
+        """The last kept version that was published no later than ``moment``, or else the first of all."""
+        return max((number for number, kept in self.kept_versions().items() if kept.published_at <= moment), default=0)
+
+    def discard_versions(self, keep: int) -> list[str]:
+        """Discard all but the newest ``keep`` versions, and free the page folders that only the others needed.
+
+        Folders that this process wrote are deleted. Those of earlier runs are returned, for a retention job to remove.
+        """
+        if keep < 1:
+            raise ValueError(f"At least one version must be kept: {keep}")
+        spark, kept = self.commit.spark, list(self.kept_versions().values())
+        if len(kept) > keep:
+            self.commit.advance(self.commit.record | {"version": self.version, "kept_from": kept[-keep].commit.version})
+        needed = {entry["part"] for snapshot in kept[-keep:] for entry in snapshot._sources().values()}
+        history = (Snapshot(Commit.read(spark, self.commit.folder, number)) for number in range(self.commit.version))
+        unneeded = {entry["part"] for snapshot in history for entry in snapshot._sources().values()} - needed
+        paths = (self.commit.path(part) for part in sorted(unneeded))
+        return [path for path in paths if files.exists(spark, path) and not files.remove_own(spark, path)]
+
+    def page_counts(self) -> dict[str, int]:
+        """The stored rows of each source, whichever write they came from."""
+        return self._page_counts(self._sources())
+
+    def source_mark(self, source: str) -> str:
+        """A mark that changes whenever a source's pages are replaced."""
+        stored = self._sources().get(source)
+        return sha256(stored["part"].encode()).hexdigest() if stored else self.identity()
 
     def export_manifest(self) -> "Snapshot":
         """Copy the committed manifest to ``build.json``."""
         write_manifest(self.commit.spark, self.commit.folder, self.commit.record["manifest"])
         return self
 
+    def _next_version(
+        self,
+        sources: Mapping[str, Any],
+        manifest: Mapping[str, Any],
+        origin: str | None = None,
+        published_at: datetime | None = None,
+    ) -> "Snapshot":
+        record = {
+            "version": self.version + 1,
+            "kept_from": self.commit.record.get("kept_from", 1),
+            "published_at": (published_at or datetime.now(UTC)).isoformat(),
+            "manifest": manifest,
+            "origin": origin,
+            "sources": sources,
+        }
+        return Snapshot(self.commit.advance(record)).export_manifest()
+
     def _write(self, pages: DataFrame) -> dict[str, dict[str, Any]]:
-        part = new_part()
-        # Rebalancing gathers a small source in one file and splits a large one over many tasks.
-        labelled = pages.selectExpr("*", f"{SOURCE_LABEL} AS source").hint("rebalance", "source")
-        labelled.sortWithinPartitions("source", "page_id").write.partitionBy("source").parquet(self.commit.path(part))
-        written = self.commit.spark.read.schema("source_system string, source string").parquet(self.commit.path(part))
-        return {
-            name: {"part": f"{part}/source={label}", "pages": count}
-            for name, label, count in written.groupBy("source_system", "source").count().collect()
+        part, labelled = new_part(), pages.selectExpr("*", f"{SOURCE_LABEL} AS source")
+        written = {
+            name: {"part": f"{part}/source={label}", "pages": count, "shards": -(-count // SHARD_PAGES)}
+            for name, label, count in labelled.groupBy("source_system", "source").count().collect()
         }
+        sharded = labelled.withColumn("shard", _shard({name: entry["shards"] for name, entry in written.items()}))
+        # Rebalancing gathers a shard in one file, but splits one that a much repeated id makes too large.
+        placed = sharded.hint("rebalance", "source", "shard").sortWithinPartitions("source", "shard", "page_id")
+        placed.write.partitionBy("source", "shard").parquet(files.claim(self.commit.spark, self.commit.path(part)))
+        return written
+
+    def _read(self, parts: Collection[str], extra_columns: str | None = None) -> DataFrame:
+        schema = f"{PAGE}, {extra_columns}" if extra_columns else PAGE
+        reader = self.commit.spark.read.schema(schema).option("recursiveFileLookup", True)
+        pages, loose = reader.parquet(*map(self.commit.path, parts)), self._loose_pages(self._sources())
+        return pages if loose is None else pages.unionByName(loose, allowMissingColumns=True)
+
+    def _page_counts(self, sources: Mapping[str, Any]) -> dict[str, int]:
+        loose = self._loose_pages(sources)
+        return {name: entry["pages"] for name, entry in sources.items()} | ({} if loose is None else count_pages(loose))
 
     def _sources(self) -> dict[str, dict[str, Any]]:
         return self.commit.record.get("sources", {})
@@ -136,10 +243,19 @@ class Snapshot:
         return reduce(DataFrame.union, tables).where(~F.col("source_system").isin(list(replaced)))
 
 
-def write_snapshot(pages: DataFrame, folder: str, generated_at: str | None = None) -> Snapshot:
+def _shard(shards: Mapping[str, int]) -> Column:
+    """The shard of a row's ``page_id``, given the number of shards of each source."""
+    divided = [F.lit(item) for source in shards.items() if source[1] > 1 for item in source]
+    count = F.try_element_at(F.create_map(*divided).cast("map<string, int>"), "source_system")
+    return F.pmod(F.hash("page_id"), F.coalesce(count, F.lit(1)))
+
+
+def write_snapshot(
+    pages: DataFrame, folder: str, generated_at: str | None = None, origin: str | None = None
+) -> Snapshot:
     """Store the page columns of ``pages`` in a folder, new or not, replacing the sources that they hold."""
     snapshot = Snapshot.at(pages.sparkSession, folder)
-    return snapshot.replace_sources(pages.select(*PAGE_COLUMNS), generated_at=generated_at)
+    return snapshot.replace_sources(pages.select(*PAGE_COLUMNS), generated_at=generated_at, origin=origin)
 
 
 def union_snapshots(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
