@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.urls import request_key, resolve_url, url_host
 from sitecorpus.operators.extraction import Reading, page_records, parse_responses, with_link_base
-from sitecorpus.operators.graph import shortest_depths
+from sitecorpus.operators.reachability import shortest_depths
 from sitecorpus.operators.redirects import ANSWER_STATE, follow_chains
 from sitecorpus.operators.robots import IS_ROBOTS_FILE, robots_rules, with_robots_verdict
 from sitecorpus.operators.routing import IS_EXCLUDED, mentions_domain, on_site, with_site_domains
@@ -90,9 +90,9 @@ class Crawl:
         chains = follow_chains(answered.where("via = 'redirect'"), ["source_name"])
         ends = chains.selectExpr("source_name", "fetch_id AS first_id", "answer AS final")
         direct = answered.where("via != 'redirect'").selectExpr("*", "answer.fetch_id AS first_id")
-        return lookup_join(direct, ends, ["source_name", "first_id"], "left", split_by="fetch_id, url").selectExpr(
-            *VISIT, "site", "via", "url", "answer.state AS verdict", "coalesce(final, answer) AS answer"
-        )
+        ended = lookup_join(direct, ends, ["source_name", "first_id"], "left", split_by="fetch_id, url")
+        fates = "answer.state AS verdict", "coalesce(final, answer) AS answer"
+        return stage(ended.selectExpr(*VISIT, "site", "via", "url", *fates))
 
     def _start_urls(self) -> DataFrame:
         urls = "explode(array_distinct(array_compact(start_urls))) AS url"

@@ -1,4 +1,4 @@
-"""Reachability, connected components and PageRank over one link graph per source.
+"""Connected components and PageRank over one link graph per source.
 
 Edges are rows of ``source_name``, ``src``, ``dst`` and, where asked for, ``src_site`` and ``dst_site``: a number
 that the pages of one host share. Most links stay on their host. Edges are therefore grouped into blocks of
@@ -6,8 +6,6 @@ bounded size that keep a host together unless it is too large, and a task crosse
 The number of shuffles then follows how often paths change block, not how long they are.
 """
 
-import logging
-from collections.abc import Iterator
 from functools import reduce
 from math import ceil
 
@@ -18,19 +16,15 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.forests import local_roots
 from sitecorpus.runtime.shipping import ship_with_tasks
-from sitecorpus.runtime.skew import broadcast_if_small, lookup_join, prefilter
+from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 ship_with_tasks(__name__)
-logger = logging.getLogger(__name__)
 
 BLOCK_EDGES = 500_000
 """About as many edges as one task holds at a time."""
 
 _NODE = ["source_name", "node"]
-_CELL = ["source_name", "cell"]
-_UNREACHED = np.iinfo(np.int32).max
-_RUNS_PER_BLOCK = 2000
 _STEPS_PER_PLAN = 5
 
 
@@ -45,95 +39,18 @@ class _Blocks:
             large_sites, totals = stage_with_totals(sizes.where("blocks > 1"), sites="count(*)")
             self._large_sites = large_sites if totals["sites"] else None
 
-    def with_cell(self, rows: DataFrame, site: str, piece: str, name: str = "cell") -> DataFrame:
+    def with_cell(self, rows: DataFrame, site: str, piece: str) -> DataFrame:
         """Add each row's cell. ``piece`` is SQL that divides a site whose edges would fill several ``blocks``."""
         if self._large_sites is None:
-            return rows.selectExpr("*", f"{f'xxhash64({site})' if self.count > 1 else '0L'} AS {name}")
+            return rows.selectExpr("*", f"{f'xxhash64({site})' if self.count > 1 else '0L'} AS cell")
         large_sites = broadcast_if_small(self._large_sites.withColumnRenamed("src_site", site))
-        cell = f"xxhash64({site}, IF(blocks IS NULL, NULL, {piece})) AS {name}"
+        cell = f"xxhash64({site}, IF(blocks IS NULL, NULL, {piece})) AS cell"
         return rows.join(large_sites, ["source_name", site], "left").selectExpr(*rows.columns, cell)
 
     def grouped(self, rows: DataFrame) -> GroupedData:
         return rows.selectExpr("*", f"pmod(cell, {self.count}) AS block").groupBy("source_name", "block")
 
 
-def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """The fewest edges from a start to every node that can be reached, to any depth.
-
-    ``starts`` has ``source_name``, ``walk``, ``node`` and ``site``; the starts with one ``walk`` number are searched
-    together and apart from the others. Returns ``source_name``, ``walk``, ``node`` and ``depth``.
-    """
-    edges, totals = stage_with_totals(edges, edges="count(*)")
-    blocks = _Blocks(edges, totals["edges"], block_edges)
-    # A crawler fetches the pages of a long chain one after another, so a large site is split between runs of ids.
-    run = max(block_edges // _RUNS_PER_BLOCK, 1)
-    edges = blocks.with_cell(edges, "src_site", f"src DIV {run}")
-    edges = blocks.with_cell(edges, "dst_site", f"dst DIV {run}", "dst_cell")
-    edges = edges.selectExpr(*_CELL, "src AS node", "dst", "dst_cell")
-    starts = blocks.with_cell(starts, "site", f"node DIV {run}")
-    known = starts.selectExpr(*_NODE, "walk", "cell", "0 AS depth", "true AS pending")
-    while True:
-        pending = known.where("pending").drop("pending")
-        needed = edges if blocks.count == 1 else prefilter(edges, stage(pending.select(_CELL).distinct()), *_CELL)
-        found = blocks.grouped(needed.unionByName(pending, allowMissingColumns=True)).applyInArrow(
-            _cross_block, "source_name string, node bigint, walk int, cell bigint, depth int, pending boolean"
-        )
-        # The least depth wins, and at equal depth a node that is already expanded.
-        best = (
-            found.unionByName(known.where("NOT pending"))
-            .groupBy(*_NODE, "walk", "cell")
-            .agg(F.expr("min(2L * depth + int(pending)) AS best"))
-            .selectExpr(*_NODE, "walk", "cell", "int(best DIV 2) AS depth", "best % 2 = 1 AS pending")
-        )
-        known, totals = stage_with_totals(best, nodes="count(*)", pending="count_if(pending)")
-        logger.info("Reached %(nodes)d nodes, of which %(pending)d are still to be expanded", totals)
-        if not totals["pending"]:
-            return known.select("source_name", "walk", "node", "depth")
-
-
-def _cross_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search one block breadth first from each walk's pending nodes. Nodes outside their cells come back pending."""
-    source_name, _ = key
-    rows = pa.Table.from_batches(batches)
-    edges, entries = rows.filter(rows["walk"].is_null()), rows.filter(rows["walk"].is_valid())
-    if not entries.num_rows:
-        return
-    columns = [edges["node"].to_numpy(), edges["dst"].to_numpy(), entries["node"].to_numpy()]
-    nodes, numbers = np.unique(np.concatenate(columns), return_inverse=True)
-    tails, heads, entered = np.split(numbers, [edges.num_rows, 2 * edges.num_rows])
-    cells = np.empty(len(nodes), np.int64)
-    for members, their_cells in ((tails, edges["cell"]), (heads, edges["dst_cell"]), (entered, entries["cell"])):
-        cells[members] = their_cells.to_numpy()
-    elsewhere = ~np.isin(cells, cells[entered])
-    degrees = np.bincount(tails, minlength=len(nodes))
-    last_edges, heads = np.cumsum(degrees), heads[np.argsort(tails)]
-
-    walks, entry_depths = entries["walk"].to_numpy(), entries["depth"].to_numpy()
-    for walk in np.unique(walks):
-        depths = np.full(len(nodes), _UNREACHED, np.int32)
-        frontier = entered[walks == walk]
-        depths[frontier] = entry_depths[walks == walk]
-        while len(frontier):
-            # The heads of all edges that leave the frontier; a node's edges lie side by side.
-            fan = degrees[frontier]
-            targets = heads[np.repeat(last_edges[frontier] - np.cumsum(fan), fan) + np.arange(fan.sum())]
-            offered = np.repeat(depths[frontier] + 1, fan)
-            shorter = offered < depths[targets]
-            np.minimum.at(depths, targets[shorter], offered[shorter])
-            frontier = np.unique(targets[shorter])
-        reached = np.flatnonzero(depths < _UNREACHED)
-        yield pa.record_batch(
-            {
-                "source_name": pa.repeat(source_name, len(reached)),
-                "node": nodes[reached],
-                "walk": np.full(len(reached), walk, np.int32),
-                "cell": cells[reached],
-                "depth": depths[reached],
-                "pending": elsewhere[reached],
-            }
-        )
-
-
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``source_name``, ``node`` and a ``label`` that exactly the nodes of one component share, ignoring direction.
 
@@ -156,9 +73,9 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         if blocks.count == 1:
             break
         merged = lookup_join(edges.withColumnRenamed("dst", "node"), leaders, _NODE, "inner", split_by="src")
-        merged = merged.selectExpr("source_name", "src AS node", "label AS other").distinct()
+        merged = stage(merged.selectExpr("source_name", "src AS node", "label AS other").distinct())
         between = (
-            merged.join(leaders, _NODE)
+            lookup_join(merged, leaders, _NODE, "inner", split_by="other")
             .where("label != other")
             .selectExpr("source_name", "least(label, other) AS src", "greatest(label, other) AS dst")
         )

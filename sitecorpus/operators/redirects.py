@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.functions.urls import request_key, resolve_url
-from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
+from sitecorpus.runtime.skew import is_small, lookup_join
 from sitecorpus.runtime.staging import stage, stage_with_totals
 from sitecorpus.sources.responses import IS_REDIRECT, SUCCEEDED
 
@@ -28,18 +28,18 @@ def follow_chains(hops: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     unfinished = "answer.state = 'redirect'"
     chains = hops.selectExpr(*scope, "fetch_id", "1 AS hops", "answer")
     for length in _STRETCHES:
-        onward = broadcast_if_small(chains.selectExpr(*scope, "fetch_id AS via", "hops AS more", "answer AS later"))
-        for _ in range(length - 1):
+        onward = chains.selectExpr(*scope, "fetch_id AS via", "hops AS more", "answer AS later")
+        is_broadcast = is_small(onward)
+        for joins in range(length - 1):
+            # The search for hot targets reads the chains once more, which must not repeat the earlier joins.
+            chains = chains if is_broadcast or not joins else stage(chains)
             # A finished chain looks itself up; a null key would gather them all in one task.
-            chains = (
-                chains.selectExpr("*", f"IF({unfinished}, answer.fetch_id, fetch_id) AS via")
-                .join(onward, [*scope, "via"], "left")
-                .selectExpr(
-                    *scope,
-                    "fetch_id",
-                    f"hops + IF({unfinished}, more, 0) AS hops",
-                    f"IF({unfinished}, later, answer) AS answer",
-                )
+            keyed = chains.selectExpr("*", f"IF({unfinished}, answer.fetch_id, fetch_id) AS via")
+            chains = lookup_join(keyed, onward, [*scope, "via"], "left", split_by="fetch_id").selectExpr(
+                *scope,
+                "fetch_id",
+                f"hops + IF({unfinished}, more, 0) AS hops",
+                f"IF({unfinished}, later, answer) AS answer",
             )
         chains, totals = stage_with_totals(chains, unfinished=f"count_if({unfinished})")
         if not totals["unfinished"]:

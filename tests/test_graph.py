@@ -1,13 +1,17 @@
 """Graph jobs, with blocks so small that paths keep changing block and one site has to be split."""
 
+import logging
 import random
+from itertools import pairwise
 
 import pytest
 
-from sitecorpus.operators import graph
+from sitecorpus.operators import graph, reachability
 from tests.brute_force.crawl import breadth_first, components, page_rank
 from tests.support import assert_same_rows, rows_of
 
+EDGES = "source_name string, src long, src_site long, dst long, dst_site long"
+
 
 def site(node):
     return 0 if node < 150 else node // 10
@@ -25,7 +29,7 @@ def graphs():
 @pytest.fixture(scope="module")
 def edges(spark, graphs):
     rows = [(name, src, site(src), dst, site(dst)) for name, pairs in graphs.items() for src, dst in pairs]
-    return spark.createDataFrame(rows, "source_name string, src long, src_site long, dst long, dst_site long")
+    return spark.createDataFrame(rows, EDGES)
 
 
 @pytest.mark.parametrize("block_edges", [60, graph.BLOCK_EDGES])
@@ -36,7 +40,20 @@ def test_depths(spark, graphs, edges, block_edges):
     expected = [
         (*walk, *found) for walk, nodes in walks.items() for found in breadth_first(graphs[walk[0]], nodes).items()
     ]
-    assert_same_rows(graph.shortest_depths(edges, starts, block_edges), expected)
+    assert_same_rows(reachability.shortest_depths(edges, starts, block_edges), expected)
+
+
+def test_a_long_chain_of_scattered_ids_in_an_oversized_site_takes_few_steps(spark, caplog):
+    nodes = random.Random(1).sample(range(10**9), 7001)
+    home, chain, others = nodes[0], nodes[:1001], nodes[1001:]
+    links = [*pairwise(chain), *pairwise(chain[::-1]), *((home, node) for node in others)]
+    links += [(node, home) for node in nodes[2:]]
+    edges = spark.createDataFrame([("a", src, 7, dst, 7) for src, dst in links], EDGES)
+    starts = spark.createDataFrame([("a", 0, home, 7)], "source_name string, walk int, node long, site long")
+    with caplog.at_level(logging.INFO, reachability.__name__):
+        depths = reachability.shortest_depths(edges, starts, block_edges=10_000)
+    assert_same_rows(depths, [("a", 0, *found) for found in breadth_first(links, [home]).items()])
+    assert 1 < sum(record.name == reachability.__name__ for record in caplog.records) <= 30
 
 
 @pytest.mark.parametrize("block_edges", [12, graph.BLOCK_EDGES])

@@ -6,10 +6,11 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from sitecorpus.runtime import staging
+from sitecorpus.operators.redirects import follow_chains
+from sitecorpus.runtime import files, skew, staging
 from sitecorpus.runtime.ranking import top_per_group
 from sitecorpus.runtime.session import session_settings
-from sitecorpus.runtime.skew import lookup_join
+from sitecorpus.runtime.skew import is_small, lookup_join
 from tests.support import assert_same_rows, rows_of
 
 ROWS = 30_000
@@ -30,6 +31,40 @@ def test_a_hot_key_and_the_null_key_are_spread_and_lose_nothing(spark, nothing_i
         assert_same_rows(joined, rows_of(skewed.join(lookup, "key", how)))
 
 
+def test_every_key_above_a_lane_is_salted_however_many_tasks_there_are(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        lanes = skew._lanes_of_hot_keys(spark.range(150_000).selectExpr("id % 1500 AS key"), "key")
+    assert lanes == dict.fromkeys(range(1500), 20)
+
+
+def test_redirects_to_one_target_that_redirects_again_are_spread(spark, nothing_is_small):
+    answer = "IF(id = 1, struct('reached' state, -1L fetch_id), struct('redirect' state, 0L fetch_id)) AS answer"
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        chains = follow_chains(spark.range(ROWS).selectExpr("id AS fetch_id", answer))
+    loads = [count for _, count in rows_of(chains.groupBy("_metadata.file_name").count())]
+    assert sum(loads) == ROWS and max(loads) < ROWS / 4
+    assert_same_rows(chains.groupBy("hops").count(), [(1, 1), (20, ROWS - 1)])
+
+
+@pytest.mark.parametrize("value", ["repeat('x', 20000)", "map(1, array(struct(repeat('x', 20000))))"])
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_path, value):
+    rows = spark.range(2000).selectExpr("id", f"{value} AS value")
+    for stored in (staging.stage(rows), staging.store(rows, str(tmp_path / "table"))):
+        assert skew.input_bytes(stored) < 1 << 20 and not is_small(stored) and is_small(stored.select("id"))
+
+
+def test_only_what_this_process_made_is_removed(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    own = files.claim(spark, str(tmp_path / "own"))
+    files.write_text(spark, f"{own}/note", "first")
+    files.write_text(spark, f"{own}/note", "second")
+    assert files.listed(spark, own) == ["note"] and files.read_text(spark, f"{own}/note") == "second"
+    assert files.remove_own(spark, own) and not files.remove_own(spark, str(tmp_path / "theirs"))
+    assert os.listdir(tmp_path) == ["theirs"]
+    with pytest.raises(FileExistsError):
+        files.claim(spark, str(tmp_path / "theirs"))
+
+
 @pytest.mark.parametrize("limit", [0, 3, 2500])
 @pytest.mark.parametrize("keys", [[], ["team"]])
 def test_leading_rows_with_ties_and_nulls(spark, keys, limit):
