@@ -1,32 +1,49 @@
 """The inverted index: postings, page lengths and the statistics that ranking needs."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.functions import analysis
-from sitecorpus.operators.pages import LISTING_COLUMNS, unique_pages
+from sitecorpus.operators.pages import LISTING_COLUMNS, unique_plain_pages
 from sitecorpus.runtime.skew import lookup_join, spread
 from sitecorpus.runtime.staging import stage_with_totals
 
 INDEXED_COLUMNS = (*LISTING_COLUMNS, "plain_text_content")
 
+_ANALYSIS_BYTES = 1 << 20
 
-@dataclass(frozen=True)
-class SearchIndex:
-    """What searches are answered from.
 
-    ``pages`` has one row per ``page_id``, with its ``doc_len``; ``postings`` has ``term``, ``page_id``,
-    ``source_system``, ``tf`` and ``doc_len``; ``terms`` has ``term``, ``df`` and ``total_tf``.
-    """
+@dataclass(frozen=True)
+class SearchIndex(ABC):
+    """What searches are answered from."""
 
-    pages: DataFrame
-    postings: DataFrame
-    terms: DataFrame
+    spark: SparkSession
     n_docs: int
     total_len: int
-    stemmed: bool = True
+    stemmed: bool
+
+    @abstractmethod
+    def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """One of the three tables. Given ``keys``, page ids or terms, parts that hold none of them may be left out."""
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """One row per ``page_id``, with its ``doc_len``."""
+        return self.table("pages")
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """``term``, ``page_id``, ``source_system``, ``tf`` and ``doc_len``."""
+        return self.table("postings")
+
+    @cached_property
+    def terms(self) -> DataFrame:
+        """``term``, ``df`` and ``total_tf``."""
+        return self.table("terms")
 
     @property
     def avg_len(self) -> float:
@@ -46,6 +63,18 @@ class SearchIndex:
         return self.with_statistics(entries.select("term", "page_id", "tf", "doc_len", "df"))
 
 
+@dataclass(frozen=True)
+class ForwardIndex(SearchIndex):
+    """Analysed pages, which are inverted on every use. Cheap to make, and so right for a job that reads it all once."""
+
+    analysed: DataFrame
+
+    def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        if name == "pages":
+            return self.analysed
+        return postings(self.analysed) if name == "postings" else term_stats(self.postings)
+
+
 def page_text() -> Column:
     """What is indexed of a page: title and plain text as one bag of words."""
     return F.expr("concat_ws(' ', title, plain_text_content)")
@@ -53,7 +82,7 @@ def page_text() -> Column:
 
 def kept_pages(pages: DataFrame) -> DataFrame:
     """The indexed columns of the one row per page id. A small shuffle is merged into too few tasks for analysis."""
-    return spread(unique_pages(pages).select(*INDEXED_COLUMNS), "page_id", task_bytes=1 << 20)
+    return spread(unique_plain_pages(pages).select(*INDEXED_COLUMNS), "page_id", task_bytes=_ANALYSIS_BYTES)
 
 
 def analyse(pages: DataFrame, stemmed: bool = True) -> DataFrame:
@@ -101,6 +130,11 @@ def index_pages(pages: DataFrame) -> SearchIndex:
     return _index(kept_pages(pages), stemmed=True)
 
 
+def index_unique_pages(pages: DataFrame) -> SearchIndex:
+    """Like `index_pages` for a table that has one row per page id, which is then read only once."""
+    return _index(spread(pages.select(*INDEXED_COLUMNS), "page_id", task_bytes=_ANALYSIS_BYTES), stemmed=True)
+
+
 def index_texts(texts: DataFrame, key: str, text: str, stemmed: bool = False) -> SearchIndex:
     """Index any collection of texts for ranking. Its unique ``key``, of any type, serves as the page id."""
     pages = spread(texts, key).selectExpr(
@@ -113,5 +147,4 @@ def _index(pages: DataFrame, stemmed: bool, dropped: tuple[str, ...] = ()) -> Se
     analysed, totals = stage_with_totals(
         analyse(pages, stemmed).drop(*dropped), n_docs="count(*)", total_len="coalesce(sum(doc_len), 0)"
     )
-    entries = postings(analysed)
-    return SearchIndex(analysed, entries, term_stats(entries), stemmed=stemmed, **totals)
+    return ForwardIndex(pages.sparkSession, stemmed=stemmed, analysed=analysed, **totals)

@@ -42,6 +42,20 @@ def unique_pages(pages: DataFrame) -> DataFrame:
     return first_per_group(pages, ["page_id"], PAGE_ORDER)
 
 
+def unique_plain_pages(pages: DataFrame) -> DataFrame:
+    """`unique_pages` without the Markdown, which is shuffled only for the few ids whose plain text it decides."""
+    rivals = pages.groupBy("page_id", F.expr(f"xxhash64({PAGE_DESCRIPTION})")).agg(
+        F.expr("min(xxhash64(plain_text_content)) != max(xxhash64(plain_text_content)) AS tied")
+    )
+    tied, totals = stage_with_totals(rivals.where("tied").select("page_id", "tied").distinct(), ids="count(*)")
+    order = [column for column in PAGE_ORDER if column != "markdown_content"]
+    if totals["ids"]:
+        marked = lookup_join(pages, tied, ["page_id"], "left", split_by="source_url, content_hash")
+        pages = marked.selectExpr("* EXCEPT (tied)", "IF(tied, markdown_content, NULL) AS tie_breaker")
+        order.insert(-1, "tie_breaker")
+    return first_per_group(pages.drop("markdown_content"), ["page_id"], order).drop("tie_breaker")
+
+
 def id_collisions(pages: DataFrame) -> DataFrame:
     """Per page id, the kept row without its texts, and how many rows, URLs and contents share the id."""
     described = ("source_system", "source_url", "title", "updated_at", "content_hash")

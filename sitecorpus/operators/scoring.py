@@ -1,5 +1,6 @@
 """BM25 scores (Robertson and Zaragoza, 2009) for a table of queries: a unique ``key`` column and ``query_text``."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from sitecorpus.runtime.ranking import top_by_own_limit, top_per_group
 from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, shuffle_tasks, tasks_for
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
+logger = logging.getLogger(__name__)
+
 K1, B = 1.2, 0.75
 SEARCH_LIMIT = 10
 
@@ -21,6 +24,12 @@ TIE_MARGIN = "2E-6"
 _PAIRS_PER_TASK = 2_000_000
 _BOUND_BUCKETS = 128
 
+_PROBED_SHARE = 0.1
+"""The part of a long query's postings, those of its rarest terms, from which its first good pages are taken."""
+
+_WEAK_SHARE = 0.6
+"""The part of a query's floor that skipped terms may add up to. More skips more postings, but rules out fewer pages."""
+
 
 def _saturation(index: SearchIndex, k1: float = K1, b: float = B) -> str:
     return f"tf * {k1 + 1}D / (tf + {k1}D * (1 - {b}D + {b}D * doc_len / {index.avg_len or 1.0}D))"
@@ -47,7 +56,7 @@ def query_terms(queries: DataFrame, stemmed: bool = True) -> DataFrame:
 def weighted_terms(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
     """The `query_terms` that the index holds, with their ``df`` and ``idf``."""
     asked = query_terms(queries, index.stemmed).drop("term_count")
-    weights = prefilter(index.terms, asked, "term").selectExpr("term", "df", f"{index.idf} AS idf")
+    weights = prefilter(index.table("terms", asked), asked, "term").selectExpr("term", "df", f"{index.idf} AS idf")
     return lookup_join(asked, weights, ["term"], "inner", split_by=key)
 
 
@@ -72,7 +81,7 @@ def pair_with_postings(postings: DataFrame, asked: DataFrame, pair_count: int |
 def matches(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
     """One row per query, term and page that holds it, with all that `bm25_weight` needs."""
     asked, totals = stage_with_totals(weighted_terms(index, queries.select(key, "query_text"), key), pairs="sum(df)")
-    return pair_with_postings(index.postings, asked, totals["pairs"])
+    return pair_with_postings(index.table("postings", asked), asked, totals["pairs"])
 
 
 def bm25_scores(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
@@ -123,42 +132,80 @@ def score_bounds(scores: DataFrame, keys: Sequence[str], limit: int) -> DataFram
 
 
 def pruned_search(
-    index: SearchIndex, queries: DataFrame, key: str, limit: int = SEARCH_LIMIT, fidelity: float = 1.0
+    index: SearchIndex,
+    queries: DataFrame,
+    key: str,
+    limit: int = SEARCH_LIMIT,
+    fidelity: float = 1.0,
+    long_queries: bool = False,
 ) -> DataFrame:
-    """The best pages of each query, scoring only those that can be among them (MaxScore: Turtle and Flood, 1995).
+    """The best pages of each query, without pairing it with most postings (MaxScore: Turtle and Flood, 1995).
+
+    The ``limit``-th best weight of any one term is a floor under a query's last hit. That is a low floor for
+    ``long_queries``, which first score the best pages of their rarest terms. The commonest terms cannot reach the floor
+    together, so only the others are joined. The pages that might still reach it are then scored in full, by lookup.
 
-    The ``limit``-th best weight of any one term is a floor under a query's last hit. A page is scored if, for its
-    strongest term, its weight plus the most that the weaker terms could add reaches that floor. With ``fidelity``
-    1 nothing is lost. Below 1 the weaker terms' bounds are discounted: fewer pages are scored, and each query's
-    scores still sum to at least that share of the best possible sum.
+    With ``fidelity`` 1 nothing is lost. Below 1 the bounds are discounted: fewer pages are scored, and each query's
+    scores still sum to at least that share of the best possible sum. Returns the columns of `bm25_scores` and ``rank``.
     """
     if not 0 < fidelity <= 1:
         raise ValueError(f"The fidelity must be above 0 and at most 1: {fidelity}")
-    asked = query_terms(queries.select(key, "query_text"), index.stemmed)
-    postings = prefilter(index.postings, asked, "term")
-    postings = stage(postings.selectExpr("term", "page_id", f"{_saturation(index)} AS score"))
-    term_bounds = (
+    asked = query_terms(queries.select(key, "query_text"), index.stemmed).drop("term_count")
+    postings = prefilter(index.table("postings", asked), asked, "term")
+    postings = postings.selectExpr("term", "page_id", f"{_saturation(index)} AS score")
+    bounds = (
         score_bounds(postings, ["term"], limit)
         .withColumnRenamed("pages", "df")
         .selectExpr("*", f"{index.idf} AS idf")
-        .selectExpr("term", "idf", "idf * ceiling AS ceiling", "idf * floor AS floor")
+        .selectExpr("term", "df", "idf", f"{fidelity}D * idf * ceiling AS ceiling", "idf * floor AS floor")
     )
-    weaker = f"sum(ceiling) OVER (PARTITION BY {key} ORDER BY ceiling, term) - ceiling"
-    needed = f"max(floor) OVER (PARTITION BY {key}) - {fidelity}D * ({weaker}) - {TIE_MARGIN} AS needed"
-    bounded = lookup_join(asked, term_bounds, ["term"], "inner", split_by=key)
-    thresholds = stage(bounded.selectExpr(key, "term", "idf", needed))
-
-    # Each page that is a candidate, with the queries that it is a candidate for.
+    asked, in_query = lookup_join(asked, bounds, ["term"], "inner", split_by=key), f"PARTITION BY {key}"
+    if long_queries:
+        asked = _with_probed_floor(postings, stage(asked), key, limit)
+
+    asked, totals = stage_with_totals(
+        asked.withColumn("floor", F.expr(f"max(floor) OVER ({in_query}) - {TIE_MARGIN}"))
+        .selectExpr(
+            "*",
+            f"floor - sum(ceiling) OVER ({in_query}) + ceiling AS needed",
+            f"sum(ceiling) OVER ({in_query} ORDER BY df DESC, term) < {_WEAK_SHARE}D * floor AS weak",
+        )
+        .selectExpr("*", f"floor - sum(IF(weak, ceiling, 0)) OVER ({in_query}) AS needed_together"),
+        pairs="sum(IF(weak, 0, df))",
+        all_pairs="sum(df)",
+    )
+    logger.info("Joining at most %(pairs)s of %(all_pairs)s pairs of a query and a posting", totals)
+    strong = asked.where("NOT weak")
+    least = strong.groupBy("term").agg(F.expr("min(needed / idf) AS least"))
+    useful = lookup_join(postings, least, ["term"], "inner", split_by="page_id").where("score >= least")
     candidates = (
-        lookup_join(postings, thresholds, ["term"], "inner", split_by="page_id")
+        pair_with_postings(useful, strong, totals["pairs"])
         .where("idf * score >= needed")
-        .groupBy("page_id")
-        .agg(F.collect_set(key).alias("wanted_by"))
+        .groupBy(key, "needed_together", "page_id")
+        .agg(F.expr("sum(idf * score) AS score"))
+        .where("score >= needed_together")
     )
-    scores = (
-        lookup_join(postings.join(candidates, "page_id"), thresholds, ["term"], "inner", split_by="page_id")
-        .where(f"array_contains(wanted_by, {key})")
+    return best_hits(_full_scores(postings, asked, candidates, key), [key], limit)
+
+
+def _with_probed_floor(postings: DataFrame, asked: DataFrame, key: str, limit: int) -> DataFrame:
+    """Raise each query's ``floor`` to the ``limit``-th best full score among the best pages of its rarest terms."""
+    in_query = f"PARTITION BY {key}"
+    is_rare = f"sum(df) OVER ({in_query} ORDER BY df, term) <= {_PROBED_SHARE} * sum(df) OVER ({in_query})"
+    rare, totals = stage_with_totals(asked.selectExpr("*", f"{is_rare} AS rare").where("rare"), pairs="sum(df)")
+    sums = pair_with_postings(postings, rare, totals["pairs"]).groupBy(key, "page_id")
+    promising = best_hits(sums.agg(F.expr("sum(idf * score) AS score")), [key], 2 * limit)
+    last = best_hits(_full_scores(postings, asked, promising, key), [key], limit).where(f"rank = {limit}")
+    raised = asked.join(last.select(key, "score"), key, "left")
+    return raised.withColumn("floor", F.greatest("floor", "score")).drop("score")
+
+
+def _full_scores(postings: DataFrame, asked: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """Score pairs of a query and a page by looking up each of the query's terms for that page."""
+    terms = asked.select(key, "term", "idf")
+    wanted = lookup_join(candidates.select(key, "page_id"), terms, [key], "inner", split_by="page_id")
+    return (
+        wanted.join(postings, ["page_id", "term"])
         .groupBy(key, "page_id")
-        .agg(F.expr("sum(idf * score) AS score"))
+        .agg(F.expr("int(count(*)) AS matched_terms"), F.expr("sum(idf * score) AS score"))
     )
-    return best_hits(scores, [key], limit).select(key, "rank", "page_id", "score")

@@ -17,6 +17,7 @@ from sitecorpus.operators.scoring import (
     pair_with_postings,
     weighted_terms,
 )
+from sitecorpus.runtime.ranking import SHALLOW_LIMIT
 from sitecorpus.runtime.skew import is_small, lookup_join, prefilter
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
@@ -42,40 +43,40 @@ def join_pages(
     hits: DataFrame, index: SearchIndex, prepare: Callable[[DataFrame], DataFrame], split_by: str
 ) -> DataFrame:
     """Join stored hits to their pages. ``prepare`` sees only the pages that are hit, and each of them once."""
+    pages = index.table("pages", hits)
     if is_small(hits):
-        return prepare(prefilter(index.pages, hits, "page_id")).join(F.broadcast(hits), "page_id")
-    prepared = prepare(index.pages.join(hits.select("page_id").distinct(), "page_id", "left_semi"))
+        return prepare(prefilter(pages, hits, "page_id")).join(F.broadcast(hits), "page_id")
+    prepared = prepare(pages.join(hits.select("page_id").distinct(), "page_id", "left_semi"))
     return lookup_join(hits, prepared, ["page_id"], "inner", split_by=split_by)
 
 
-def _describe(index: SearchIndex, hits: DataFrame) -> DataFrame:
-    """Add the page columns and a snippet to stored hits that have their ``query_text``."""
+def _quotable(pages: DataFrame) -> DataFrame:
+    return with_quotable_text(pages.select(*LISTING_COLUMNS, "plain_text_content"))
 
-    def quotable(pages: DataFrame) -> DataFrame:
-        return with_quotable_text(pages.select(*LISTING_COLUMNS, "plain_text_content"))
 
-    return with_snippet(join_pages(hits, index, quotable, split_by="query_text"), "query_text")
+def describe(index: SearchIndex, hits: DataFrame, query: str) -> DataFrame:
+    """The `HIT_COLUMNS` for the stored ``rank``, ``page_id`` and ``score`` of one query's hits."""
+    return with_snippet(join_pages(hits, index, _quotable, split_by="rank"), F.lit(query)).select(*HIT_COLUMNS)
 
 
 def search(index: SearchIndex, query: str, limit: int = SEARCH_LIMIT, source: str | None = None) -> DataFrame:
     """The best pages for one query, in order. The source changes no score. A negative limit is an error."""
-    spark = index.pages.sparkSession
-    # As literals the terms reach the Parquet reader, which skips the rest of a stored index.
-    terms = spark.sql("VALUES (1)").select(distinct_terms(F.lit(query), index.stemmed)).first()[0]
-    is_asked = F.col("term").isin(terms)
+    terms = index.spark.sql("VALUES (1)").select(distinct_terms(F.lit(query), index.stemmed).alias("terms"))
+    # As literals the terms reach the Parquet reader, which skips the rest of the files that it opens.
+    asked, is_asked = terms.selectExpr("explode(terms) AS term"), F.col("term").isin(terms.first().terms)
     # One row for each term of the query at most.
-    weights = index.terms.where(is_asked).selectExpr("term", f"{index.idf} AS idf")
+    weights = index.table("terms", asked).where(is_asked).selectExpr("term", f"{index.idf} AS idf")
     scores = (
-        of_source(index.postings, source)
+        of_source(index.table("postings", asked), source)
         .where(is_asked)
         .join(F.broadcast(weights), "term")
         .groupBy("page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
     best, totals = stage_with_totals(best_hits(scores, [], limit), hits="count(*)")
-    hits = _describe(index, best.withColumn("query_text", F.lit(query)))
-    # The limit cuts nothing. It spares the sort a pass that samples the rows.
-    return hits.select(*HIT_COLUMNS).orderBy("rank").limit(totals["hits"])
+    hits = describe(index, best, query)
+    # The limit cuts nothing. It sorts a few hits in one task, without a pass that samples them.
+    return hits.orderBy("rank").limit(totals["hits"]) if limit <= SHALLOW_LIMIT else stage(hits).orderBy("rank")
 
 
 def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bool = True) -> DataFrame:
@@ -86,20 +87,25 @@ def search_many(index: SearchIndex, requests: DataFrame, key: str, described: bo
     """
     wording = ["query_text", "scope", "limit_class"]
     wanted = requests.where("row_limit > 0").selectExpr(key, "row_limit", "query_text", REQUEST_SCOPE, _LIMIT_CLASS)
-    searches = wanted.groupBy(wording).agg(F.expr(f"min({key}) AS search_id"), F.expr("max(row_limit) AS depth"))
-    asked, totals = stage_with_totals(
-        weighted_terms(index, searches, "search_id"), deepest="coalesce(max(depth), 0)", pairs="sum(df)"
+    searches, totals = stage_with_totals(
+        wanted.groupBy(wording).agg(F.expr(f"min({key}) AS search_id"), F.expr("max(row_limit) AS depth")),
+        deepest="coalesce(max(depth), 0)",
     )
+    asked, counts = stage_with_totals(weighted_terms(index, searches, "search_id"), pairs="sum(df)")
     scores = (
-        pair_with_postings(index.postings, asked, totals["pairs"])
+        pair_with_postings(index.table("postings", asked), asked, counts["pairs"])
         .groupBy("search_id", "depth", "page_id")
         .agg(F.expr(f"sum({bm25_weight(index)}) AS score"))
     )
-    best = best_hits(scores, ["search_id"], totals["deepest"], own_limit="depth")
-    hits = stage(best.join(searches, "search_id").select(*wording, "rank", "page_id", "score"))
-    answers = _describe(index, hits) if described else hits
+    answers = stage(best_hits(scores, ["search_id"], totals["deepest"], own_limit="depth").drop("depth"))
+    if described:
+        pages, texts = join_pages(answers, index, _quotable, "search_id"), searches.select("search_id", "query_text")
+        # A join that is not broadcast reads its left side twice.
+        pages = pages if is_small(texts) else stage(pages)
+        answers = with_snippet(lookup_join(pages, texts, ["search_id"], "inner", split_by="rank"), "query_text")
+    numbered = lookup_join(wanted, searches, wording, "inner", split_by=key).select(key, "row_limit", "search_id")
     return (
-        lookup_join(wanted, answers, wording, "inner", split_by=key)
+        lookup_join(numbered, answers.drop("query_text"), ["search_id"], "inner", split_by=key)
         .where("rank <= row_limit")
         .select(key, *(HIT_COLUMNS if described else ("rank", "page_id", "score")))
     )

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from sitecorpus.operators.calls import parse_calls, serve_calls
 from sitecorpus.operators.extraction import pages_from_html
-from sitecorpus.operators.indexing import SearchIndex, index_pages
-from sitecorpus.operators.pages import BROWSE_LIMIT, browse, fetch_page
+from sitecorpus.operators.indexing import SearchIndex, index_unique_pages
+from sitecorpus.operators.pages import BROWSE_LIMIT, FETCH_COLUMNS, browse, fetch_page, unique_pages
 from sitecorpus.operators.scoring import SEARCH_LIMIT
-from sitecorpus.operators.search import search
+from sitecorpus.operators.search import search, search_many
 from sitecorpus.runtime.ranking import first_per_group
+from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
+from sitecorpus.runtime.staging import scratch_path, stage
 from sitecorpus.schemas import TABLES
 from sitecorpus.sources.index_store import open_index, write_index
 from sitecorpus.sources.snapshot import Snapshot
@@ -31,8 +33,7 @@ class KnowledgeBase:
         """
         snapshot = Snapshot.open(spark, snapshot_folder)
         snapshot.read_manifest()
-        pages = snapshot.pages()
-        return cls(snapshot, write_index(pages, index_folder) if index_folder else index_pages(pages))
+        return cls(snapshot, write_index(snapshot.pages(), index_folder or scratch_path(spark, "index")))
 
     @classmethod
     def open(cls, spark: SparkSession, snapshot_folder: str, index_folder: str) -> "KnowledgeBase":
@@ -49,7 +50,18 @@ class KnowledgeBase:
         return browse(self.snapshot.pages(source), limit).orderBy("position")
 
     def fetch(self, page_id: str) -> Row:
-        return fetch_page(self.snapshot.pages(), page_id)
+        """One page with its Markdown. The index names its source, so one file of the snapshot is read."""
+        wanted = self.index.spark.sql("VALUES (1)").select(F.lit(page_id).alias("page_id"))
+        indexed = self.index.table("pages", wanted).where(F.col("page_id") == page_id)
+        return fetch_page(self.snapshot.pages_holding(indexed), page_id)
+
+    def search_and_fetch(self, requests: DataFrame, key: str) -> DataFrame:
+        """The hits of `search_many`, each with its whole page, from just the files that can hold them."""
+        hits = stage(search_many(self.index, requests, key, described=False))
+        ids = broadcast_if_small(hits.select("page_id").distinct())
+        stored = self.snapshot.pages_holding(self.index.table("pages", hits).join(ids, "page_id", "left_semi"))
+        pages = unique_pages(stored.join(ids, "page_id", "left_semi")).select(*FETCH_COLUMNS)
+        return lookup_join(hits, pages, ["page_id"], "inner", split_by=key).select(key, "rank", "score", *FETCH_COLUMNS)
 
     def serve(self, calls: DataFrame) -> DataFrame:
         """Answer a raw call log. A bad call fails alone."""
@@ -78,4 +90,4 @@ def search_html(
     """Search a Parquet table of raw pages (a numeric ``page_id``, ``url`` and ``html``), all read by one rule."""
     raw = spark.read.schema(TABLES["pages"]).parquet(pages_path).toDF("fetch_id", "url", "body")
     pages = pages_from_html(raw, "pages", content_selector, title_selector)
-    return search(index_pages(first_per_group(pages, ["page_id"], ["source_url", "fetch_id"])), query, limit)
+    return search(index_unique_pages(first_per_group(pages, ["page_id"], ["source_url", "fetch_id"])), query, limit)

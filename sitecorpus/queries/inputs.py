@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecorpus.operators.indexing import SearchIndex, index_pages
 from sitecorpus.runtime.staging import scratch_path
+from sitecorpus.sources.index_store import write_index
 from sitecorpus.sources.snapshot import write_snapshot
 from sitecorpus.sources.tables import read_table, table_path
 
@@ -34,6 +35,11 @@ def corpus_index(spark: SparkSession, data_dir: str) -> SearchIndex:
     return index_pages(read_table(spark, data_dir, "corpus"))
 
 
+def stored_index(spark: SparkSession, data_dir: str) -> SearchIndex:
+    """The corpus's inverted index in a new scratch folder, for jobs that look things up again and again."""
+    return write_index(read_table(spark, data_dir, "corpus"), scratch_path(spark, "index"))
+
+
 def stored_snapshot(spark: SparkSession, data_dir: str, table: str = "corpus") -> str:
     """Store a table's pages as a snapshot in a new scratch folder, which is returned."""
     folder = scratch_path(spark, "snapshot")

@@ -10,7 +10,13 @@ from sitecorpus.operators.indexing import index_pages, index_texts
 from sitecorpus.operators.versions import after_publication
 from sitecorpus.plans.knowledge_base import KnowledgeBase, search_html
 from sitecorpus.queries.index import postings
-from sitecorpus.queries.inputs import corpus_index, published_and_nightly, queries_and_labels, stored_snapshot
+from sitecorpus.queries.inputs import (
+    corpus_index,
+    published_and_nightly,
+    queries_and_labels,
+    stored_index,
+    stored_snapshot,
+)
 from sitecorpus.runtime.staging import scratch_path, store_with_totals
 from sitecorpus.sources.tables import read_table, table_path
 
@@ -27,7 +33,7 @@ def _standing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_docs(spark: SparkSession, data_dir: str, query: str = "Brålvarna och tvensk") -> DataFrame:
     """The ten best pages of the corpus for one query, with scores and snippets."""
-    return search.search(corpus_index(spark, data_dir), query)
+    return search.search(stored_index(spark, data_dir), query)
 
 
 def search_raw_pages(spark: SparkSession, data_dir: str, query: str = "that tion") -> DataFrame:
@@ -44,11 +50,18 @@ def search_batch(spark: SparkSession, data_dir: str, report: str | None = None)
     return search.search_many(corpus_index(spark, data_dir), requests, "query_id")
 
 
+def query_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of every standing query with their whole pages, looked up in a stored snapshot and index."""
+    folders = stored_snapshot(spark, data_dir), scratch_path(spark, "index")
+    KnowledgeBase.load(spark, *folders)
+    return KnowledgeBase.open(spark, *folders).search_and_fetch(_standing_requests(spark, data_dir), "query_id")
+
+
 def search_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark passage, without stemming."""
     index = index_texts(read_table(spark, data_dir, "documents"), "doc_id", "text")
     passages = read_table(spark, data_dir, "benchmark").withColumnRenamed("text", "query_text")
-    hits = scoring.best_hits(scoring.bm25_scores(index, passages, "item_id"), ["item_id"])
+    hits = scoring.pruned_search(index, passages, "item_id", long_queries=True)
     return hits.selectExpr("item_id", "rank", "page_id AS doc_id", "matched_terms", "score")
 
 
@@ -65,7 +78,8 @@ def bm25_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best hits of every standing query, found without scoring every matching page."""
     queries = read_table(spark, data_dir, "search_queries")
-    return scoring.pruned_search(corpus_index(spark, data_dir), queries, "query_id")
+    hits = scoring.pruned_search(corpus_index(spark, data_dir), queries, "query_id")
+    return hits.select("query_id", "rank", "page_id", "score")
 
 
 def snippets(spark: SparkSession, data_dir: str, query: str = "BRÅLV c++ från") -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecorpus.queries.inputs import corpus_index
+from sitecorpus.queries.inputs import stored_index
 from sitecorpus.runtime.skew import TASK_BYTES, input_bytes, shuffle_tasks, tasks_for
 from sitecorpus.runtime.staging import scratch_path
 from sitecorpus.schemas import TABLES
@@ -55,7 +55,7 @@ def stream_index_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hits of every valid search call."""
-    return _run(spark, data_dir, calls.answered_searches, "tool_calls", corpus_index(spark, data_dir))
+    return _run(spark, data_dir, calls.answered_searches, "tool_calls", stored_index(spark, data_dir))
 
 
 def stream_call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

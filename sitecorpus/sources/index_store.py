@@ -1,28 +1,37 @@
-"""A search index kept as Parquet tables.
+"""An inverted index kept as Parquet tables, of which a search reads only the buckets that its terms and hits lie in.
 
 ::
 
-    _commits/0000000003.json        the current segments, the page count and the total length
-    data/<part>/pages/              the pages that a segment adds, replaces or removes, with their term counts
-    data/<part>/postings/           their postings, each file sorted by term
-    data/<part>/terms/              the statistics of the whole index as of this segment
+    _commits/0000000003.json            the current segments, the page count and the total length
+    data/<part>/pages/bucket=<n>/       by page id: the pages that a segment adds, replaces or removes
+    data/<part>/postings/bucket=<n>/    by term: their postings
+    data/<part>/terms/bucket=<n>/       by term: the statistics of the whole index as of this segment
+
+A key's hash decides its bucket, and each file is sorted by the key. The bucket of a common term has several files.
 
 An update writes one segment, whose size follows the change and not the index. A page's row in a later segment
 hides its rows in earlier ones; a row without a ``fingerprint`` stands for a removal.
 """
 
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.operators.indexing import INDEXED_COLUMNS, SearchIndex, analyse, kept_pages, postings, term_stats
-from sitecorpus.runtime.skew import broadcast_if_small
-from sitecorpus.runtime.staging import store, store_with_totals
+from sitecorpus.operators.indexing import INDEXED_COLUMNS, SearchIndex, analyse, postings, term_stats
+from sitecorpus.operators.pages import unique_plain_pages
+from sitecorpus.runtime import files
+from sitecorpus.runtime.skew import broadcast_if_small, input_bytes, shuffle_tasks, tasks_for
+from sitecorpus.runtime.staging import scratch_scope, stage_with_totals, store, store_with_totals
 from sitecorpus.sources.commits import Commit, new_part, parts_to_keep
 
 MAX_SEGMENTS = 8
 
+BUCKET_BYTES = 8 << 20
+"""Stored input for which a segment gets another bucket, up to one for each shuffle partition."""
+
+_KEYS = {"pages": "page_id", "postings": "term", "terms": "term"}
 _SCHEMAS = {
     "pages": ", ".join(f"{column} string" for column in INDEXED_COLUMNS)
     + ", fingerprint string, doc_len bigint, term_counts array<struct<term string, tf int>>, segment int",
@@ -30,6 +39,22 @@ _SCHEMAS = {
     "terms": "term string, df bigint, total_tf bigint",
 }
 
+Segment = dict[str, Any]
+
+
+@dataclass(frozen=True)
+class StoredIndex(SearchIndex):
+    """One version of an index folder."""
+
+    commit: Commit
+
+    def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        segments = self.commit.record["segments"]
+        if name == "terms":
+            return _read(self.commit, name, segments[-1:], keys)
+        rows = _visible(self.commit, name, segments, keys)
+        return rows.where("fingerprint IS NOT NULL") if name == "pages" else rows
+
 
 def has_index(spark: SparkSession, folder: str) -> bool:
     return Commit.read(spark, folder).version > 0
@@ -44,11 +69,12 @@ def open_index(spark: SparkSession, folder: str) -> SearchIndex:
 
 def write_index(pages: DataFrame, folder: str) -> SearchIndex:
     """Index a table of pages, in place of any index, whole or half written, that the folder holds."""
-    commit, part = Commit.read(pages.sparkSession, folder), new_part()
-    rows, totals = _write_pages(commit, part, analyse(_fingerprinted(pages)), total_len="coalesce(sum(doc_len), 0)")
-    store(term_stats(_write_postings(commit, part, rows)), f"{commit.path(part)}/terms")
-    segments = [{"part": part, "rows": totals["rows"]}]
-    return _index(commit.advance({"segments": segments, "n_docs": totals["rows"], "total_len": totals["total_len"]}))
+    commit, segment = Commit.read(pages.sparkSession, folder), _new_segment(pages)
+    with scratch_scope(commit.spark):
+        totals = _write_segment(commit, segment, analyse(_by_page(_fingerprinted(pages), segment)))
+    _write_terms(commit, segment, term_stats(_read(commit, "postings", [segment])))
+    record = {"n_docs": totals["rows"], "total_len": totals["total_len"]}
+    return _index(commit.advance(record | {"segments": [segment | {"rows": totals["rows"]}]}))
 
 
 def update_index(pages: DataFrame, folder: str, only: DataFrame | None = None) -> SearchIndex:
@@ -56,69 +82,110 @@ def update_index(pages: DataFrame, folder: str, only: DataFrame | None = None) -
 
     ``only``, a stored table of distinct page ids, confines the update to them; ``pages`` then holds just their rows.
     """
-    commit, part = Commit.read(pages.sparkSession, folder), new_part()
+    commit = Commit.read(pages.sparkSession, folder)
     if not commit.version:
         return write_index(pages, folder)
     index = _index(commit)
-    indexed = index.pages if only is None else index.pages.join(broadcast_if_small(only), "page_id", "left_semi")
-    changed = (
-        _fingerprinted(pages)
-        .join(indexed.selectExpr("page_id", "fingerprint AS old_fingerprint", "doc_len AS old_len"), "page_id", "full")
-        .where("NOT fingerprint <=> old_fingerprint")
-        .drop("old_fingerprint")
-    )
-    rows, totals = _write_pages(
-        commit,
-        part,
-        analyse(changed),
-        n_docs="count(fingerprint) - count(old_len)",
-        total_len="sum(doc_len - coalesce(old_len, 0))",
-    )
-    if not totals["rows"]:
-        return index
-
-    added = _write_postings(commit, part, rows).selectExpr("term", "1L AS df", "tf AS total_tf")
-    outdated = index.pages.join(broadcast_if_small(rows.select("page_id")), "page_id", "left_semi")
-    removed = postings(outdated).selectExpr("term", "-1L AS df", "-tf AS total_tf")
-    sums = index.terms.union(added).union(removed).groupBy("term").sum("df", "total_tf").toDF(*index.terms.columns)
-    store(sums.where("df > 0"), f"{commit.path(part)}/terms")
-    record = {name: commit.record[name] + totals[name] for name in ("n_docs", "total_len")}
-    commit = commit.advance(record | {"segments": [*commit.record["segments"], {"part": part, "rows": totals["rows"]}]})
+    with scratch_scope(commit.spark):
+        indexed = index.pages if only is None else _among(index, only)
+        old = indexed.selectExpr("page_id", "fingerprint AS old_fingerprint", "doc_len AS old_len")
+        changed, lost = stage_with_totals(
+            _fingerprinted(pages).join(old, "page_id", "full").where("NOT fingerprint <=> old_fingerprint"),
+            rows="count(*)",
+            n_docs="count(old_len)",
+            total_len="coalesce(sum(old_len), 0)",
+        )
+        if not lost["rows"]:
+            return index
+        segment = _new_segment(changed) | {"rows": lost["rows"]}
+        gained = _write_segment(commit, segment, analyse(_by_page(changed.drop("old_fingerprint", "old_len"), segment)))
+
+        added = _read(commit, "postings", [segment]).selectExpr("term", "1L AS df", "tf AS total_tf")
+        removed = postings(_among(index, changed.select("page_id"))).selectExpr("term", "-1L AS df", "-tf AS total_tf")
+        sums = index.terms.union(added).union(removed).groupBy("term").sum("df", "total_tf").toDF(*index.terms.columns)
+        _write_terms(commit, segment, sums.where("df > 0"))
+    record = {name: commit.record[name] + gained[name] - lost[name] for name in ("n_docs", "total_len")}
+    commit = commit.advance(record | {"segments": [*commit.record["segments"], segment]})
     return _index(_fold_segments(commit) if len(commit.record["segments"]) > MAX_SEGMENTS else commit)
 
 
 def _fold_segments(commit: Commit) -> Commit:
     """Rewrite the newest segments, and the older ones that they have outgrown, as one. No text is analysed."""
-    segments, part = commit.record["segments"], new_part()
+    segments = commit.record["segments"]
     kept = parts_to_keep(segments)
     latest = _visible(commit, "pages", segments[kept:])
-    rows, totals = _write_pages(commit, part, latest if kept else latest.where("fingerprint IS NOT NULL"))
-    _write_postings(commit, part, rows)
-    store(_read(commit, "terms", segments[-1:]), f"{commit.path(part)}/terms")
-    return commit.advance(commit.record | {"segments": [*segments[:kept], {"part": part, **totals}]})
+    segment = _new_segment(latest)
+    totals = _write_segment(commit, segment, _by_page(latest if kept else latest.dropna(subset="fingerprint"), segment))
+    _write_terms(commit, segment, _read(commit, "terms", segments[-1:]))
+    return commit.advance(commit.record | {"segments": [*segments[:kept], segment | {"rows": totals["rows"]}]})
 
 
 def _fingerprinted(pages: DataFrame) -> DataFrame:
     fingerprint = f"sha2(to_json(struct({', '.join(INDEXED_COLUMNS)})), 256) AS fingerprint"
-    return kept_pages(pages).selectExpr("*", fingerprint)
+    return unique_plain_pages(pages).selectExpr(*INDEXED_COLUMNS, fingerprint)
+
+
+def _among(index: SearchIndex, ids: DataFrame) -> DataFrame:
+    return index.table("pages", ids).join(broadcast_if_small(ids), "page_id", "left_semi")
+
 
+def _new_segment(rows: DataFrame) -> Segment:
+    spark = rows.sparkSession
+    return {"part": new_part(), "buckets": min(tasks_for(spark, input_bytes(rows), BUCKET_BYTES), shuffle_tasks(spark))}
 
-def _write_pages(commit: Commit, part: str, rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
-    numbered = rows.selectExpr("*", f"{commit.version + 1} AS segment")
-    return store_with_totals(numbered, f"{commit.path(part)}/pages", rows="count(*)", **totals)
 
+def _by_page(rows: DataFrame, segment: Segment) -> DataFrame:
+    """One task for each bucket. With one bucket per shuffle partition, rows chosen by page id are in place already."""
+    return rows.repartition(segment["buckets"], "page_id")
 
-def _write_postings(commit: Commit, part: str, rows: DataFrame) -> DataFrame:
-    return store(postings(rows, "segment").sortWithinPartitions("term"), f"{commit.path(part)}/postings")
 
+def _bucket(table: str, segment: Segment) -> str:
+    return f"pmod(hash({_KEYS[table]}), {segment['buckets']})"
 
-def _read(commit: Commit, table: str, segments: list[dict[str, Any]]) -> DataFrame:
-    paths = (f"{commit.path(segment['part'])}/{table}" for segment in segments)
-    return commit.spark.read.schema(_SCHEMAS[table]).parquet(*paths)
 
+def _bucketed(rows: DataFrame, table: str, segment: Segment) -> DataFrame:
+    return rows.selectExpr("*", f"{_bucket(table, segment)} AS bucket")
 
-def _visible(commit: Commit, table: str, segments: list[dict[str, Any]]) -> DataFrame:
-    rows = _read(commit, table, segments)
+
+def _folder(commit: Commit, table: str, segment: Segment) -> str:
+    return f"{commit.path(segment['part'])}/{table}"
+
+
+def _write_segment(commit: Commit, segment: Segment, analysed: DataFrame) -> dict[str, Any]:
+    """Write a segment's pages and postings, and count its ``rows``, ``n_docs`` and ``total_len``."""
+    numbered = _bucketed(analysed.selectExpr("*", f"{commit.version + 1} AS segment"), "pages", segment)
+    _, totals = store_with_totals(
+        numbered.sortWithinPartitions("bucket", "page_id"),
+        _folder(commit, "pages", segment),
+        "bucket",
+        rows="count(*)",
+        n_docs="count(fingerprint)",
+        total_len="coalesce(sum(doc_len), 0)",
+    )
+    entries = _bucketed(postings(_read(commit, "pages", [segment]), "segment"), "postings", segment)
+    # Rebalancing splits the bucket of a common term over as many tasks as it needs.
+    entries = entries.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
+    store(entries, _folder(commit, "postings", segment), "bucket")
+    return totals
+
+
+def _write_terms(commit: Commit, segment: Segment, terms: DataFrame) -> None:
+    placed = _bucketed(terms.repartition(segment["buckets"], "term"), "terms", segment)
+    store(placed.sortWithinPartitions("bucket", "term"), _folder(commit, "terms", segment), "bucket")
+
+
+def _read(commit: Commit, table: str, segments: list[Segment], keys: DataFrame | None = None) -> DataFrame:
+    """A table of some segments: all of it, or the buckets of ``keys``."""
+    paths = [_folder(commit, table, segment) for segment in segments]
+    if keys is not None and all("buckets" in segment for segment in segments):
+        wanted = keys.selectExpr(*(f"collect_set({_bucket(table, segment)})" for segment in segments)).first()
+        paths = [f"{path}/bucket={bucket}" for path, buckets in zip(paths, wanted) for bucket in buckets]
+        paths = [path for path in paths if files.exists(commit.spark, path)]
+    return commit.spark.read.schema(_SCHEMAS[table]).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def _visible(commit: Commit, table: str, segments: list[Segment], keys: DataFrame | None = None) -> DataFrame:
+    rows = _read(commit, table, segments, keys)
     if len(segments) > 1:
         later = _read(commit, "pages", segments[1:]).selectExpr("page_id AS later_id", "segment AS later_segment")
         hidden = F.expr("page_id = later_id AND segment < later_segment")
@@ -127,11 +194,4 @@ def _visible(commit: Commit, table: str, segments: list[dict[str, Any]]) -> Data
 
 
 def _index(commit: Commit) -> SearchIndex:
-    segments = commit.record["segments"]
-    return SearchIndex(
-        pages=_visible(commit, "pages", segments).where("fingerprint IS NOT NULL"),
-        postings=_visible(commit, "postings", segments),
-        terms=_read(commit, "terms", segments[-1:]),
-        n_docs=commit.record["n_docs"],
-        total_len=commit.record["total_len"],
-    )
+    return StoredIndex(commit.spark, commit.record["n_docs"], commit.record["total_len"], stemmed=True, commit=commit)

@@ -1,7 +1,5 @@
 """Jobs over the stream of service calls, which delivers each call at least once."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,6 @@ def answered_searches(calls: DataFrame, index: SearchIndex, folder: str) -> Stre
     """Answer every valid search call once and store its hits under its ``call_id``."""
     schema = "call_id bigint, rank int, page_id string, score double, snippet string"
     hits = KeyedTable(calls.sparkSession, f"{folder}/table", schema, ["call_id", "rank"], ["page_id"])
-    index = replace(index, terms=stage(index.terms))
 
     def answer(batch: DataFrame, _: int) -> None:
         with scratch_scope(batch.sparkSession):

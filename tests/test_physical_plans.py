@@ -36,6 +36,12 @@ def test_postings_take_one_analysis_without_python_after_copies_are_dropped(spar
     assert re.search(r"Exchange hashpartitioning\(page_id.*\n.*WindowGroupLimit.*Partial", text)
 
 
+def test_indexing_does_not_shuffle_markdown(spark, awkward, capsys):
+    index.postings(spark, awkward.folder).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("markdown_content" in columns for columns in shuffled)
+
+
 def test_scores_are_cut_to_the_best_before_they_are_shuffled(spark, sample, plan):
     built = corpus_index(spark, sample.folder)
     scores = bm25_scores(built, sample.frame(spark, "search_queries"), "query_id")

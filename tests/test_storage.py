@@ -1,16 +1,21 @@
 """Snapshots, stored indexes and keyed tables: what survives a stop, and what is left alone."""
 
 import json
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sitecorpus.operators.indexing import index_pages
+from sitecorpus.plans.export import export
+from sitecorpus.plans.knowledge_base import KnowledgeBase
 from sitecorpus.plans.publish import known_pages, publish, publish_latest_builds
+from sitecorpus.runtime import files
 from sitecorpus.sources import index_store
 from sitecorpus.sources.commits import Commit, parts_to_keep
 from sitecorpus.sources.keyed_table import KeyedTable
+from sitecorpus.sources.manifests import read_manifest
 from sitecorpus.sources.snapshot import Snapshot, union_snapshots, write_snapshot
 from tests.support import Stopped, assert_same_rows, built, frame, page, rows_of, stopping_at
 
@@ -28,7 +33,7 @@ def manifest(folder):
 
 
 def data_files(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
 
 
 @pytest.fixture
@@ -71,7 +76,8 @@ def test_a_stopped_publication_shows_one_state_and_is_completed(spark, tmp_path,
     with stopping_at(step), pytest.raises(Stopped):
         publish(spark, build, dataset)
     meanwhile = Snapshot.open(spark, dataset)
-    assert meanwhile.info()["page_count"] == meanwhile.pages().count()
+    counts = meanwhile.info()["page_count"], read_manifest(spark, dataset).first().page_count
+    assert counts == (meanwhile.pages().count(),) * 2
     assert texts(publish(spark, build, dataset)) == [("a", "new"), ("b", "old"), ("c", "new")]
     assert manifest(dataset) == {"generated_at": "tonight", "page_count": 3, "sources": {"a": 1, "b": 1, "c": 1}}
     assert publish(spark, build, dataset).commit.version == 2
@@ -112,6 +118,80 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert len(Commit.read(spark, tmp_path).unused_parts()) == 1
 
 
+def test_versions_are_restored_and_discarded(spark, tmp_path):
+    write_snapshot(corpus(spark, page("x", "first", "a"), page("y", "first", "b"), page("z", "first", "c")), tmp_path)
+    for text, source in (("good", "a"), ("bad", "b"), ("worse", "b")):
+        write_snapshot(corpus(spark, page("x", text, source)), tmp_path)
+    restored = Snapshot.open(spark, tmp_path).restore(1)
+    assert restored.version == 4 and restored.read_manifest() == Snapshot.open(spark, tmp_path, 1).read_manifest()
+    assert restored.discard_versions(keep=2) == []
+
+    remaining = Snapshot.open(spark, tmp_path).kept_versions()
+    assert {number: [text for _, text in texts(version)] for number, version in remaining.items()} == {
+        3: ["good", "worse", "first"],
+        4: ["good", "first", "first"],
+    }
+    assert len(data_files(tmp_path)) == 4 and remaining[4].previous().version == 3
+    for version in (1, 9):
+        with pytest.raises(ValueError, match="unknown or discarded"):
+            remaining[4].restore(version)
+    assert write_snapshot(corpus(spark, page("x")), tmp_path).version == 5
+
+
+def test_files_of_earlier_runs_are_listed_and_not_deleted(spark, tmp_path, monkeypatch):
+    dataset, folder = tmp_path / "dataset", tmp_path / "export"
+    write_snapshot(corpus(spark, page("x", "old")), dataset)
+    export(spark, dataset, folder)
+    monkeypatch.setattr(files, "_made_here", set())
+    export(spark, dataset, folder)
+    newer, before = write_snapshot(corpus(spark, page("x", "new")), dataset), data_files(tmp_path)
+    assert len(newer.discard_versions(keep=1)) == 1
+    with pytest.raises(FileExistsError, match="a_pages.parquet"):
+        export(spark, dataset, folder)
+    assert data_files(tmp_path) == before
+
+
+def test_an_export_holds_only_current_pages_and_is_completed_after_a_stop(spark, tmp_path):
+    dataset, folder, names = tmp_path / "dataset", tmp_path / "export", ["", "_b", "../c d", "é" * 300]
+    with pytest.raises(FileNotFoundError):
+        export(spark, dataset, folder)
+    assert not folder.exists()
+    write_snapshot(corpus(spark, *(page("x", "old", name) for name in ("a", *names))), dataset)
+    export(spark, dataset, folder)
+    write_snapshot(corpus(spark, page("x", "new", "a"), page("x", "new", "a")), dataset, "tonight")
+    with stopping_at("runtime.files.move_to_new"), pytest.raises(Stopped):
+        export(spark, dataset, folder)
+    export(spark, dataset, folder)
+    found = [row for path in folder.glob("*_pages.parquet") for row in pq.read_table(path).to_pylist()]
+    expected = [page("x", "new", "a")] * 2 + [page("x", "old", name) for name in names]
+    assert sorted(found, key=str) == sorted(expected, key=str) and len(data_files(folder)) == 5
+    counts = dict.fromkeys(names, 1) | {"a": 2}
+    assert manifest(folder) == {"generated_at": "tonight", "page_count": 6, "sources": counts}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["dataset", "export"]
+
+
+def test_a_search_and_a_fetch_open_only_the_files_that_hold_their_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_store, "BUCKET_BYTES", 1)
+    monkeypatch.setattr("sitecorpus.sources.snapshot.SHARD_PAGES", 10)
+    words = ["".join(letters) for letters in product("bcdfgh", repeat=3)]
+    write_snapshot(corpus(spark, *(page(word, f"och {word}", word[0]) for word in words)), tmp_path / "dataset")
+    KnowledgeBase.load(spark, tmp_path / "dataset", tmp_path / "index")
+    stored = data_files(tmp_path)
+    needless = [path for path in stored if "hgh" not in str(pq.ParquetFile(path).read()[0].to_pylist())]
+    assert len(stored) > 40 and len(stored) - len(needless) == 4
+    # These files are spoiled on purpose, so that opening one would fail.
+    for path in needless:
+        path.write_bytes(b"spoiled")
+    knowledge = KnowledgeBase.open(spark, tmp_path / "dataset", tmp_path / "index")
+    (hit,) = knowledge.search("HGH").collect()
+    assert knowledge.fetch(hit.page_id).markdown_content == "och hgh"
+
+
+def test_markdown_decides_between_rows_that_differ_only_in_their_texts(spark):
+    rivals = [page("x", markdown, content_hash="h", plain_text_content=plain) for markdown, plain in ("az", "by")]
+    assert_same_rows(index_pages(corpus(spark, *rivals)).terms, [("z", 1, 1)])
+
+
 def test_an_updated_index_equals_a_fresh_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(index_store, "MAX_SEGMENTS", 2)
     steady = [page(f"steady{number}", "hus") for number in range(12)]
