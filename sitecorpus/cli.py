@@ -9,10 +9,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from sitecorpus.learning.linear import LinearModel
+from sitecorpus.learning.reranker import reranked_search
 from sitecorpus.operators.pages import BROWSE_LIMIT, browse, fetch_page
 from sitecorpus.operators.scoring import SEARCH_LIMIT
-from sitecorpus.operators.search import search
+from sitecorpus.operators.search import search, standing_requests
 from sitecorpus.plans import build
+from sitecorpus.plans.export import export
 from sitecorpus.plans.knowledge_base import KnowledgeBase, search_html
 from sitecorpus.plans.publish import publish
 from sitecorpus.plans.refresh import refresh
@@ -33,6 +36,10 @@ _OPTIONS = {
     "index": ("--index", {"required": True, "help": "the folder of the search index"}),
     "calls": ("--calls", {"required": True, "help": "the call log, as Parquet"}),
     "pages": ("--pages", {"required": True, "help": "raw pages (page_id, url, html), as Parquet"}),
+    "queries": ("--queries", {"required": True, "help": "standing queries, as Parquet"}),
+    "model": ("--model", {"required": True, "help": "the folder of a stored reranker"}),
+    "version": ("--version", {"required": True, "type": int, "help": "the number of a version"}),
+    "keep": ("--keep", {"required": True, "type": int, "help": "how many of the newest versions stay"}),
     "source": ("--source", {"help": "only pages of this source"}),
     "hits": ("--limit", {"type": int, "default": SEARCH_LIMIT, "help": "the number of hits (%(default)s)"}),
     "rows": ("--limit", {"type": int, "default": BROWSE_LIMIT, "help": "the number of pages (%(default)s)"}),
@@ -63,6 +70,27 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
     return [publish(spark, args.build, args.dataset).info()]
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """Write the current dataset as plain Parquet by source, with its build.json."""
+    return [export(spark, args.dataset, args.output)]
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """List the versions of the dataset that can be restored."""
+    kept = Snapshot.open(spark, args.dataset).kept_versions().items()
+    return [{"version": number, "published_at": str(it.published_at), **it.read_manifest()} for number, it in kept]
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """Make an earlier version of the dataset the current one."""
+    return [Snapshot.open(spark, args.dataset).restore(args.version).info()]
+
+
+def _discard(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """Discard old versions of the dataset, and list the folders that may now be removed."""
+    return [{"path": path} for path in Snapshot.open(spark, args.dataset).discard_versions(args.keep)]
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Index the dataset."""
     return KnowledgeBase.load(spark, args.dataset, args.index).summary().orderBy("source_system")
@@ -78,6 +106,18 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return search(open_index(spark, args.index), args.query, args.limit, args.source)
 
 
+def _rerank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Search a stored index and order the hits by a stored model."""
+    return reranked_search(open_index(spark, args.index), LinearModel.load(spark, args.model), args.query, args.limit)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """Answer a table of queries and write their hits with the whole pages."""
+    requests = standing_requests(read_checked(spark, args.queries, "search_queries"))
+    hits = KnowledgeBase.open(spark, args.dataset, args.index).search_and_fetch(requests, "query_id")
+    return [{"hits": store(hits, args.output).count()}]
+
+
 def _search_html(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Extract, index and search a table of raw pages."""
     return search_html(spark, args.pages, args.query, args.limit)
@@ -85,7 +125,7 @@ def _search_html(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
     """Show one page with its Markdown."""
-    return [fetch_page(Snapshot.open(spark, args.dataset).pages(), args.page_id).asDict()]
+    return [fetch_page(Snapshot.open(spark, args.dataset).pages_with_id(args.page_id), args.page_id).asDict()]
 
 
 def _browse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,7 +145,7 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
-    """List the data folders that the current version does not use."""
+    """List the data folders that no kept version uses."""
     return [{"path": path} for path in Commit.read(spark, args.folder).unused_parts()]
 
 
@@ -114,9 +154,15 @@ _COMMANDS = {
     "build": (_build, ("sources", "responses", "output", "names")),
     "frontier": (_frontier, ("sources", "responses", "output", "names")),
     "publish": (_publish, ("build", "dataset")),
+    "export": (_export, ("dataset", "output")),
+    "versions": (_versions, ("dataset",)),
+    "restore": (_restore, ("dataset", "version")),
+    "discard": (_discard, ("dataset", "keep")),
     "load": (_load, ("dataset", "index")),
     "refresh": (_refresh, ("sources", "responses", "build", "dataset", "index")),
     "search": (_search, ("index", "query", "hits", "source")),
+    "rerank": (_rerank, ("index", "model", "query", "hits")),
+    "lookup": (_lookup, ("dataset", "index", "queries", "output")),
     "search-html": (_search_html, ("pages", "query", "hits")),
     "fetch": (_fetch, ("dataset", "page_id")),
     "browse": (_browse, ("dataset", "rows", "source")),

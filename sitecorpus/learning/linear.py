@@ -1,7 +1,7 @@
 """Linear models, fitted by Spark ML and kept as a small JSON file that any search process can read."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator
@@ -18,7 +18,7 @@ class LinearModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> "LinearModel":
+    def fit(cls, estimator: Estimator, examples: DataFrame, features: Collection[str]) -> "LinearModel":
         """Fit a linear estimator to the named columns and the column ``label``."""
         vector = array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
         fitted = estimator.fit(examples.withColumn("features", vector))

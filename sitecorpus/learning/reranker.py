@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from sitecorpus.functions.analysis import terms
 from sitecorpus.learning.linear import LinearModel
 from sitecorpus.operators.indexing import SearchIndex
-from sitecorpus.operators.scoring import best_hits, bm25_weight, distinct_terms, matches
-from sitecorpus.operators.search import join_pages
+from sitecorpus.operators.scoring import SEARCH_LIMIT, best_hits, bm25_weight, distinct_terms, matches
+from sitecorpus.operators.search import describe, join_pages
 from sitecorpus.runtime.ranking import top_per_group
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 CANDIDATES = 50
+RIDGE_STRENGTHS = (0.2, 0.02, 0.002)
 
 _FEATURES = {
     "relative_score": "bm25_score / best_score",
@@ -63,21 +64,47 @@ def _page_parts(pages: DataFrame) -> DataFrame:
 
 
 def train_reranker(training_candidates: DataFrame, relevant: DataFrame) -> LinearModel:
-    """Fit the candidates' grades by ridge regression. With nothing to learn from, the model is BM25 itself."""
+    """Fit the candidates' grades by ridge regression, whose strength is chosen on a third of the training queries.
+
+    With nothing to learn from, the model is BM25 itself.
+    """
     graded = training_candidates.join(relevant, ["query_id", "page_id"], "left").selectExpr(
         *_FEATURES,
+        "pmod(xxhash64(query_id), 3) = 0 AS validating",
         "double(coalesce(grade, 0)) AS label",
         # A query without any relevant candidate was most likely never assessed, so its zeros say little.
         "IF(count(grade) OVER (PARTITION BY query_id) > 0, 1D, 0.01D) AS weight",
     )
-    examples, totals = stage_with_totals(graded, varied="min(label) < max(label)")
+    examples, totals = stage_with_totals(
+        graded,
+        varied="min(label) < max(label)",
+        divisible="bool_or(validating) AND min(IF(validating, NULL, label)) < max(IF(validating, NULL, label))",
+    )
     if not totals["varied"]:
         return LinearModel({"bm25_score": 1.0})
-    ridge = LinearRegression(solver="normal", weightCol="weight", regParam=0.02)
-    return LinearModel.fit(ridge, examples, list(_FEATURES))
+
+    def fit(rows: DataFrame, strength: float) -> LinearModel:
+        ridge = LinearRegression(solver="normal", weightCol="weight", regParam=strength)
+        return LinearModel.fit(ridge, rows, _FEATURES)
+
+    def validation_error(strength: float) -> float:
+        score = fit(examples.where("NOT validating"), strength).score
+        return examples.where("validating").selectExpr(f"round(sum(weight * pow({score} - label, 2)), 6)").first()[0]
+
+    return fit(examples, min(RIDGE_STRENGTHS, key=validation_error) if totals["divisible"] else RIDGE_STRENGTHS[0])
 
 
 def rerank(hits: DataFrame, model: LinearModel) -> DataFrame:
     """Order each query's `candidates` by ``model_score``, as ``new_rank``."""
     scored = hits.selectExpr("query_id", "page_id", "bm25_rank", "bm25_score", f"{model.score} AS model_score")
     return top_per_group(scored, ["query_id"], ["model_score DESC", "bm25_rank"], CANDIDATES, "new_rank")
+
+
+def reranked_search(index: SearchIndex, model: LinearModel, query: str, limit: int = SEARCH_LIMIT) -> DataFrame:
+    """The best of one query's first `CANDIDATES` hits by a stored model, in order and with snippets."""
+    if not 0 <= limit <= CANDIDATES:
+        raise ValueError(f"A reranked search gives 0 to {CANDIDATES} hits: {limit}")
+    queries = index.spark.range(1).select(F.col("id").alias("query_id"), F.lit(query).alias("query_text"))
+    best = rerank(candidates(index, queries), model).where(f"new_rank <= {limit}")
+    hits = stage(best.selectExpr("new_rank AS rank", "page_id", "model_score AS score"))
+    return describe(index, hits, query).orderBy("rank").limit(limit)

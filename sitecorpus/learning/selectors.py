@@ -92,27 +92,31 @@ def _outlines(bodies: pa.Array, selectors: pa.Array) -> pa.Array:
     listed = [tuple(filter(None, texts)) for texts in selectors.to_pylist()]
     rules = {texts: list(map(Selector, texts)) for texts in set(listed)}
     return pa.array(
-        [_outline(Document(body), rules[texts]) for body, texts in zip(bodies.to_pylist(), listed)], _OUTLINE
+        [_outline(Document(body or ""), rules[texts]) for body, texts in zip(bodies.to_pylist(), listed)], _OUTLINE
     )
 
 
 def containers(responses: DataFrame, sources: DataFrame) -> DataFrame:
-    """One stored row per HTML response and candidate element: its ``selector``, features and ``is_content``."""
+    """One stored row per HTML response and candidate element: its ``selector``, features and ``is_content``.
+
+    A response without any candidate has one row of nulls.
+    """
     check_sources(sources)
-    pages = route(spread(responses.where("body IS NOT NULL"), "fetch_id"), sources).where(f"{CLOSED_GATE} IS NULL")
+    pages = route(spread(responses, "fetch_id"), sources).where(f"{CLOSED_GATE} IS NULL")
     read = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE)).asNondeterministic()
     page = ("source_name", "fetch_id", "url")
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
     return stage(
         pages.select(*page, read(F.expr(READABLE_BODY), "content_selectors").alias("outline"))
-        .selectExpr(*page, "outline.matched", "inline(outline.containers)")
+        .selectExpr(*page, "outline.matched", "inline_outer(outline.containers)")
         .selectExpr(*page, "matched", "selector", "element", "is_content", *features)
     )
 
 
 def train_selector_model(candidates: DataFrame) -> LinearModel:
     """The log odds that a container is the content node. With nothing to learn from, the most text wins."""
-    grouped = candidates.where("matched").groupBy(*_FEATURES, F.expr("double(is_content) AS label")).count()
+    known = candidates.where("matched AND selector IS NOT NULL")
+    grouped = known.groupBy(*_FEATURES, F.expr("double(is_content) AS label")).count()
     examples, totals = stage_with_totals(grouped, varied="min(label) < max(label)")
     if not totals["varied"]:
         return LinearModel({"text_share": 1.0, "has_navigation": -1.0}, -1.0)
@@ -120,7 +124,7 @@ def train_selector_model(candidates: DataFrame) -> LinearModel:
 
 
 def propose_selectors(candidates: DataFrame, model: LinearModel) -> DataFrame:
-    """For each page among the `containers`, the likeliest ``proposed_selector`` and the model's ``confidence``."""
+    """For each page among the `containers`, the likeliest ``proposed_selector`` and its ``confidence``, or nulls."""
     scored = candidates.selectExpr("*", f"1 / (1 + exp(-({model.score}))) AS confidence")
     return first_per_group(scored, ["source_name", "fetch_id"], ["confidence DESC", "element"]).selectExpr(
         "source_name", "fetch_id", "url", "selector AS proposed_selector", "confidence"

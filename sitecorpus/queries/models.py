@@ -1,4 +1,7 @@
-"""Models that are trained, stored, loaded again and applied to data that they have not seen."""
+"""Models that are trained, stored, loaded again and applied to data that they have not seen.
+
+Each is kept in ``model_folder`` for later use, or without one only until the application ends.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,31 +13,31 @@ from sitecorpus.queries.inputs import corpus_index, crawl_tables, published_and_
 from sitecorpus.runtime.staging import scratch_path, stage
 
 
-def _stored(spark: SparkSession, model: LinearModel, purpose: str) -> LinearModel:
-    folder = scratch_path(spark, purpose)
+def _stored(spark: SparkSession, model: LinearModel, folder: str | None) -> LinearModel:
+    folder = folder or scratch_path(spark, "model")
     model.save(spark, folder)
     return LinearModel.load(spark, folder)
 
 
-def learn_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_reranker(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """The best hits of the held-out queries, reordered by a model learned from the other queries."""
     queries, labels = queries_and_labels(spark, data_dir)
     index = corpus_index(spark, data_dir)
     hits = stage(with_split(reranker.candidates(index, queries), labels))
     model = reranker.train_reranker(hits.where("NOT held_out"), relevant_pages(labels, index))
-    return reranker.rerank(hits.where("held_out"), _stored(spark, model, "reranker"))
+    return reranker.rerank(hits.where("held_out"), _stored(spark, model, model_folder))
 
 
-def predict_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_page_changes(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Each page's chance of a change in its source's last build, learned from earlier builds, and the outcome."""
     examples = stage(change_examples(*published_and_nightly(spark, data_dir)))
-    trained = ChangeModel.train(examples.where("NOT is_last"), scratch_path(spark, "change-model"))
+    trained = ChangeModel.train(examples.where("NOT is_last"), model_folder or scratch_path(spark, "model"))
     predicted = ChangeModel.load(spark, trained.folder).predict(examples.where("is_last"))
     return predicted.select("source_system", "page_id", "change_probability", "changed")
 
 
-def learn_content_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed content selector for every HTML response in which its source's rules find nothing."""
+def learn_content_selectors(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """For every HTML response in which its source's rules find nothing, a content selector, or null if none fits."""
     candidates = selectors.containers(*crawl_tables(spark, data_dir))
-    model = _stored(spark, selectors.train_selector_model(candidates), "selector-model")
+    model = _stored(spark, selectors.train_selector_model(candidates), model_folder)
     return selectors.propose_selectors(candidates.where("NOT matched"), model)

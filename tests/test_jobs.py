@@ -15,7 +15,7 @@ from sitecorpus.operators.routing import route
 from sitecorpus.plans.build import build
 from sitecorpus.plans.knowledge_base import KnowledgeBase
 from sitecorpus.plans.refresh import refresh
-from sitecorpus.queries import scope, service
+from sitecorpus.queries import scope, service, snapshots
 from sitecorpus.sources.responses import read_responses
 from sitecorpus.sources.rules import read_sources
 from sitecorpus.sources.snapshot import write_snapshot
@@ -67,6 +67,10 @@ def test_from_rule_file_to_answers_on_the_command_line(spark, site, tmp_path, ca
     assert [row["title"] for row in run("browse", *dataset, "--source", "a")] == ["Bilar", "Hus"]
     outcomes = run("answer", *dataset, *index, "--calls", site.path("tool_calls"), "--output", tmp_path / "answers")
     assert outcomes == [{"outcome": "bad_json", "count": 1}, {"outcome": "ok", "count": 1}]
+    assert run("export", *dataset, "--output", tmp_path / "plain")[0]["sources"] == {"a": 2}
+    assert run("restore", *dataset, "--version", 0) == run("info", *dataset)
+    assert run("discard", *dataset, "--keep", 1) == []
+    assert [row["version"] for row in run("versions", *dataset)] == [1]
     assert run("unused", tmp_path / "dataset") == run("fetch", *dataset, "absent", status=1) == []
 
 
@@ -150,6 +154,46 @@ def test_a_refresh_that_is_stopped_at_every_stage_ends_the_same(spark, site, tmp
         assert_same_rows(refresh(*arguments), expected)
 
 
+def test_one_build_folder_serves_every_night(spark, site, tmp_path):
+    folders = tmp_path / "b", tmp_path / "d", tmp_path / "i"
+    refresh(spark, site.path("sources"), site.path("responses"), *folders)
+    write_tables(tmp_path, responses=fetch_log(response("https://a.example/", html("tisdag"))))
+    report = refresh(spark, site.path("sources"), site.path("responses"), *folders)
+    assert_same_rows(report, [("a", True, 2, 1, 0, 1, 1), ("b", False, 1, 1, 0, 0, 1)])
+    knowledge = KnowledgeBase.open(spark, *folders[1:])
+    (hit,) = knowledge.search("tisdag hus").collect()
+    assert knowledge.fetch(hit.page_id).markdown_content == "tisdag"
+
+
+def test_each_fault_of_a_rule_file_is_named(spark, tmp_path):
+    good = {"name": "a", **source("a")}
+    files = [
+        (None, "not a JSON array of objects"),
+        ("[{", "not a JSON array of objects"),
+        (json.dumps(good), "not a JSON array of objects"),
+        (json.dumps([good, None]), "record 2: not an object"),
+        (json.dumps([good]), None),
+    ]
+    for name in ("name", "kind", "title_selector"):
+        files.append((json.dumps([good | {name: 1}]), f"record 1: {name} must be a string"))
+    lists = "allowed_domains start_urls content_selectors updated_meta_names exclude_url_prefixes link_selectors"
+    for name in lists.split():
+        files.append((json.dumps([good | {name: [1]}, None]), f"record 1: {name} must be a list of strings"))
+    tables = write_tables(tmp_path, source_configs=[(number, text) for number, (text, _) in enumerate(files)])
+    expected = [(number, problem) for number, (_, problem) in enumerate(files) if problem]
+    assert_same_rows(scope.refused_rule_files(spark, tables.folder), expected)
+
+
+def test_the_last_of_a_repeated_manifest_key_counts(spark, tmp_path):
+    others = ["5", "null", "[]", '"{}"', "true"]
+    texts = [f'{{"sources":{{"a":1}},"sources":{other}}}' for other in others]
+    texts += [f'{{"sources":{other},"sources":{{"b":1,"b":2}},"page_count":2}}' for other in [*others, '{"a":"x"}']]
+    tables = write_tables(tmp_path, build_manifests=[(number, "path", text) for number, text in enumerate(texts)])
+    found = snapshots.corpus_info(spark, tables.folder).orderBy("build_id").collect()
+    assert [row[4:] for row in found] == [(None, None, None)] * 5 + [(2, ["b"], [2])] * 6
+    assert [row.readable for row in found] == [False] * 5 + [True] * 6
+
+
 @pytest.fixture(scope="module")
 def knowledge_base(spark, tmp_path_factory):
     pages = [
