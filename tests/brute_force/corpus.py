@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter, defaultdict, namedtuple
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property
 from hashlib import sha256
 from itertools import groupby, product
@@ -240,6 +240,28 @@ class Corpus:
     def publish_builds(self):
         return [pick(page, f"{PAGE} build_id") for page in self.published]
 
+    def export_dataset(self):
+        counts = Counter(page.source_system for page in self.published)
+        return [(*pick(page, PAGE), counts[page.source_system], counts.total()) for page in self.published]
+
+    def restore_dataset(self):
+        builds = grouped(self.tables["nightly_pages"], "build_id")
+        versions = [restored := self.tables["corpus"]]
+        for time, build_id in sorted((max(row.built_at for row in rows), key) for key, rows in builds.items()):
+            replaced = {row.source_system for row in builds[build_id]}
+            versions.append([row for row in versions[-1] if row.source_system not in replaced] + builds[build_id])
+            restored = versions[-1] if time.replace(tzinfo=None) <= datetime(2025, 3, 10) else restored
+        remaining = enumerate([versions[-1], restored], len(versions) - 1)
+        return [(number, *pick(row, f"{PAGE} build_id")) for number, rows in remaining for row in rows]
+
+    def query_knowledge_base(self):
+        fetched = "page_id title markdown_content source_system source_url updated_at content_hash"
+        return [
+            (query.query_id, rank, score, *pick(self.index.pages[key], fetched))
+            for query in self.tables["search_queries"]
+            for rank, key, score in self.index.hits(query.query_text, query.k, query.source_filter)
+        ]
+
     def upsert_pages(self):
         return [pick(page, f"{PAGE} build_id built_at") for page in self.known]
 

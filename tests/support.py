@@ -3,6 +3,7 @@
 from datetime import UTC, datetime, timedelta
 from hashlib import sha256
 from math import isclose
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -152,3 +153,11 @@ def assert_same_rows(result, expected):
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def checked(query, *arguments):
+    """Run a query, and check the names, order and types of its columns against ``result_columns.txt``."""
+    lines = (Path(__file__).parent / "result_columns.txt").read_text().splitlines()
+    result = query(*arguments)
+    assert ", ".join(map(" ".join, result.dtypes)) == dict(line.split(": ") for line in lines)[query.__name__]
+    return result

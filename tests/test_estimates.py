@@ -9,7 +9,7 @@ from sitecorpus.queries import index, service
 from sitecorpus.queries.inputs import corpus_index
 from tests.brute_force import strings
 from tests.brute_force.corpus import Corpus, grouped
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, checked, rows_of
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -29,7 +29,7 @@ def test_distinct_urls(spark, tables):
         for host, rows in grouped(tables["responses"], "host").items()
         if host is not None
     }
-    assert {row[0]: row[1:] for row in rows_of(index.approx_distinct_urls(spark, tables.folder))} == expected
+    assert {row[0]: row[1:] for row in rows_of(checked(index.approx_distinct_urls, spark, tables.folder))} == expected
 
 
 def test_a_large_estimate_is_close_and_ignores_order_and_repeats(spark):
@@ -47,12 +47,12 @@ def test_vocabulary(spark, tables):
     expected = {
         name: (tokens, about(terms), total) for name, _, kept, tokens, terms, _ in corpus.load_knowledge_base() if kept
     }
-    assert {row[0]: row[1:] for row in rows_of(index.approx_vocabulary(spark, tables.folder))} == expected
+    assert {row[0]: row[1:] for row in rows_of(checked(index.approx_vocabulary, spark, tables.folder))} == expected
 
 
 def test_length_quantiles(spark, tables):
     sources, rows = grouped(tables["corpus"], "source_system"), rows_of(
-        index.approx_length_quantiles(spark, tables.folder)
+        checked(index.approx_length_quantiles, spark, tables.folder)
     )
     assert sorted(row[:3] for row in rows) == [
         (name, p, len(sources[name])) for name in sorted(sources) for p in (5, 50, 90, 99)
@@ -64,7 +64,7 @@ def test_length_quantiles(spark, tables):
 
 def test_frequent_terms(spark, large_sample):
     counts = Counter({term: total for term, _, total, _ in large_sample.solved_by(Corpus).term_stats()})
-    rows, tokens = rows_of(index.approx_frequent_terms(spark, large_sample.folder)), counts.total()
+    rows, tokens = rows_of(checked(index.approx_frequent_terms, spark, large_sample.folder)), counts.total()
     assert {term for term, count in counts.items() if count >= 0.002 * tokens} <= {row[0] for row in rows}
     for term, estimate, total in rows:
         assert total == tokens and counts[term] >= 0.001 * tokens and abs(estimate - counts[term]) <= 0.0005 * tokens
@@ -76,7 +76,15 @@ def exact_hits(tables):
 
 
 def test_pruning_at_full_fidelity_loses_nothing(spark, tables):
-    assert_same_rows(service.approx_search(spark, tables.folder), exact_hits(tables))
+    assert_same_rows(checked(service.approx_search, spark, tables.folder), exact_hits(tables))
+
+
+def test_long_queries_skip_most_postings_and_lose_nothing(spark, sample, caplog):
+    with caplog.at_level("INFO", scoring.__name__):
+        hits = service.search_passages(spark, sample.folder)
+    (counts,) = (record.args for record in caplog.records if record.name == scoring.__name__)
+    assert counts["pairs"] < 0.4 * counts["all_pairs"]
+    assert_same_rows(hits, sample.solved_by(Corpus).search_passages())
 
 
 def test_pruning_at_lower_fidelity_keeps_that_share_of_the_scores(spark, sample):

@@ -2,19 +2,19 @@
 
 from statistics import mean
 
-import pytest
-
 from sitecorpus.learning import selectors
+from sitecorpus.learning.linear import LinearModel
+from sitecorpus.learning.reranker import reranked_search
 from sitecorpus.queries import models
-from sitecorpus.queries.inputs import crawl_tables
+from sitecorpus.queries.inputs import crawl_tables, stored_index
 from tests.awkward import TABLES
 from tests.brute_force.corpus import Corpus, grouped, ndcg
 from tests.brute_force.crawl import Crawler, outcome, tree
-from tests.support import assert_same_rows, built, page, rows_of, write_tables
+from tests.support import assert_same_rows, built, checked, page, rows_of, write_tables
 
 
-def test_the_reranker_beats_bm25_on_held_out_queries(spark, sample):
-    corpus, hits = sample.solved_by(Corpus), models.learn_reranker(spark, sample.folder).collect()
+def test_the_reranker_beats_bm25_on_held_out_queries_and_serves_later_searches(spark, sample, tmp_path):
+    corpus, hits = sample.solved_by(Corpus), checked(models.learn_reranker, spark, sample.folder, tmp_path).collect()
     held_out = [query for query in sample["search_queries"] if query.query_id in corpus.held_out]
     candidates = [(query.query_id, *hit) for query in held_out for hit in corpus.index.hits(query.query_text, 50)]
     assert_same_rows([(hit.query_id, hit.bm25_rank, hit.page_id, hit.bm25_score) for hit in hits], candidates)
@@ -25,6 +25,12 @@ def test_the_reranker_beats_bm25_on_held_out_queries(spark, sample):
 
     assert quality("new_rank") > quality("bm25_rank") + 0.05
 
+    query_id = min(hit.query_id for hit in hits if hit.new_rank == 1 and hit.bm25_rank > 1)
+    text = next(query.query_text for query in held_out if query.query_id == query_id)
+    later = reranked_search(stored_index(spark, sample.folder), LinearModel.load(spark, tmp_path), text, 5).collect()
+    expected = sorted((hit.new_rank, hit.page_id) for hit in hits if hit.query_id == query_id)
+    assert [(hit.rank, hit.page_id) for hit in later] == expected[:5]
+
 
 def test_held_out_grades_do_not_reach_the_reranker(spark, awkward, tmp_path):
     labels = [(q, key, 2 - grade if q == 2 else grade, held) for q, key, grade, held in TABLES["relevance_labels"]]
@@ -57,7 +63,7 @@ def test_without_earlier_builds_the_odds_are_even(spark, tmp_path):
     tables = write_tables(
         tmp_path, corpus=[page("x"), page("y")], nightly_pages=built(1, 1, page("x", "new"), page("z"))
     )
-    assert rows_of(models.predict_page_changes(spark, tables.folder)) == [("a", "site.example__x", 0.5, True)]
+    assert rows_of(checked(models.predict_page_changes, spark, tables.folder)) == [("a", "site.example__x", 0.5, True)]
 
 
 def test_selectors_are_right_on_sources_left_out_of_training(spark, sample):
@@ -69,10 +75,11 @@ def test_selectors_are_right_on_sources_left_out_of_training(spark, sample):
     assert pages > 200 and accuracy > 0.95
 
 
-def test_proposals_are_usable_and_for_unmatched_pages(spark, sample):
+def test_every_unmatched_page_gets_a_usable_proposal_or_none(spark, sample):
     pairs = sample.solved_by(Crawler).pairs
-    unmatched = {(s.source_name, r.fetch_id): r.body for s, r in pairs if outcome(s, r) == "no_content" and r.body}
-    proposals = models.learn_content_selectors(spark, sample.folder).collect()
-    assert len(proposals) == pytest.approx(len(unmatched), rel=0.1)
+    unmatched = {(s.source_name, r.fetch_id): r.body for s, r in pairs if outcome(s, r) == "no_content"}
+    proposals = checked(models.learn_content_selectors, spark, sample.folder).collect()
+    assert sorted(row[:2] for row in proposals) == sorted(unmatched)
     for row in proposals:
-        assert tree(unmatched[row.source_name, row.fetch_id]).select(row.proposed_selector)
+        body = unmatched[row[:2]]
+        assert tree(body).select(row.proposed_selector) if body else row[3:] == (None, None)

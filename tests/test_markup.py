@@ -60,7 +60,10 @@ def markdown(inner):
         ("<table><tr><td>a|b<td><code>|</code></table>", "| a\\|b | `\\|` |\n| --- | --- |"),
         ("<table><caption>c</caption><tr><td><table><tr><td>a<td>b</table></table>d", "c\n\n| a b |\n| --- |\n\nd"),
         ("<pre>a\n```\nb</pre>", "````\na\n```\nb\n````"),
-        ("<blockquote><ul><li><pre>a\n b</pre><li>c<br>d</ul></blockquote>", "> * ```\n>   a\n>    b\n>   ```\n> * c\n>   d"),
+        (
+            "<blockquote><ul><li><pre>a\n b</pre><li>c<br>d</ul></blockquote>",
+            "> * ```\n>   a\n>    b\n>   ```\n> * c\n>   d",
+        ),
         ("<ul>lead<li>a</li></ul>", "lead\n* a"),
         ("<table>lead<tr><td>a</td></tr></table>", "lead\n| a |\n| --- |"),
         ('<ol start="-1"><li>a<li>b<li><li>c</ol>', "-1. a\n0. b\n2. c"),
@@ -106,7 +109,7 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 5
 
 
-@pytest.mark.parametrize("piece", ["<ul><li>x", "<ol><li><p>x", "<blockquote>x", "<b><i><a href=y>x", "<table><tr><td>x"])
+@pytest.mark.parametrize("piece", ["<ul><li>x", "<ol><li><p>x", "<blockquote>x", "<b><i><a href=y>x", "<table><td>x"])
 def test_deeply_nested_text_is_rendered_whole_and_fast(piece):
     started = time.process_time()
     assert markdown(piece * 2000).count("x") == 2000

@@ -9,12 +9,12 @@ from sitecorpus.queries import extraction, scope, service, snapshots, steps, str
 from tests.brute_force import strings
 from tests.brute_force.corpus import Index, digest
 from tests.brute_force.crawl import Crawler
-from tests.support import assert_same_rows, page, rows_of
+from tests.support import assert_same_rows, checked, page, rows_of
 
 
 @pytest.fixture(scope="module")
 def pages(spark, sample):
-    rows = rows_of(extraction.build_pages(spark, sample.folder))
+    rows = rows_of(checked(extraction.build_pages, spark, sample.folder))
     return {(row[2], row[0]): row for row in rows}
 
 
@@ -38,7 +38,7 @@ def test_page_records_agree_with_their_parts(sample, pages):
 
 def test_markdown_alone_equals_that_of_the_records(spark, sample, pages):
     expected = [(*key, row[3], row[5]) for key, row in pages.items()]
-    assert_same_rows(extraction.extract_markdown(spark, sample.folder), expected)
+    assert_same_rows(checked(extraction.extract_markdown, spark, sample.folder), expected)
 
 
 def test_a_single_line_break_makes_no_blank_line(sample, pages):
@@ -53,18 +53,18 @@ def test_a_single_line_break_makes_no_blank_line(sample, pages):
 @pytest.mark.parametrize("query", [snapshots.build_snapshot, steps.build_corpus])
 def test_a_build_holds_the_records_that_are_reached(spark, sample, pages, query):
     built = sample.solved_by(Crawler).built
-    assert_same_rows(query(spark, sample.folder), [pages[s.source_name, r.fetch_id][1:] for s, r in built])
+    assert_same_rows(checked(query, spark, sample.folder), [pages[s.source_name, r.fetch_id][1:] for s, r in built])
 
 
 def test_a_stream_stores_the_same_records(spark, sample, pages):
-    assert_same_rows(streams.stream_build_pages(spark, sample.folder), pages.values())
+    assert_same_rows(checked(streams.stream_build_pages, spark, sample.folder), pages.values())
 
 
 def test_raw_pages_with_one_id_are_searched_once(spark, awkward):
     kept = SimpleNamespace(**page("p", "tion", page_id="x__p", title="https://x/p"))
     ((_, _, score),) = Index.of([kept]).hits("that tion")
     expected = [(1, "x__p", "https://x/p", "https://x/p", score, "tion")]
-    assert_same_rows(service.search_raw_pages(spark, awkward.folder), expected)
+    assert_same_rows(checked(service.search_raw_pages, spark, awkward.folder), expected)
 
 
 def test_malformed_sitemaps_are_told_from_empty_ones(spark, awkward):

@@ -5,7 +5,7 @@ import pytest
 from sitecorpus.queries import crawl, extraction, index, scope, service, snapshots, steps, streams
 from tests.brute_force.corpus import Corpus
 from tests.brute_force.crawl import Crawler
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, checked
 
 CASES = [
     pytest.param(query, model, id=name)
@@ -16,27 +16,32 @@ CASES = [
     if hasattr(model, name)
 ]
 
+MAIN_PATHS = {"crawl_page_counts", "update_index", "search_docs", "search_batch", "search_passages"}
+"""Queries that between them take the large-table way through crawling, indexing and searching."""
+
 
 @pytest.mark.parametrize(("query", "model"), CASES)
 def test_awkward_rows(spark, awkward, query, model):
     expected = list(getattr(awkward.solved_by(model), query.__name__)())
     assert expected
-    assert_same_rows(query(spark, awkward.folder), expected)
+    assert_same_rows(checked(query, spark, awkward.folder), expected)
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize(("query", "model"), CASES)
 def test_sample_tables(spark, sample, query, model):
-    assert_same_rows(query(spark, sample.folder), getattr(sample.solved_by(model), query.__name__)())
+    assert_same_rows(checked(query, spark, sample.folder), getattr(sample.solved_by(model), query.__name__)())
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize(("query", "model"), CASES)
+@pytest.mark.parametrize(
+    ("query", "model"),
+    [pytest.param(*case.values, id=case.id, marks=() if case.id in MAIN_PATHS else pytest.mark.slow) for case in CASES],
+)
 def test_when_nothing_counts_as_small(spark, awkward, nothing_is_small, query, model):
-    assert_same_rows(query(spark, awkward.folder), getattr(awkward.solved_by(model), query.__name__)())
+    assert_same_rows(checked(query, spark, awkward.folder), getattr(awkward.solved_by(model), query.__name__)())
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize(("query", "model"), CASES)
 def test_empty_tables(spark, empty, query, model):
-    assert_same_rows(query(spark, empty.folder), getattr(empty.solved_by(model), query.__name__)())
+    assert_same_rows(checked(query, spark, empty.folder), getattr(empty.solved_by(model), query.__name__)())
