@@ -26,6 +26,7 @@ FILTERS_PER_WIDTH = 12
 
 _SPAN = max(WIDTHS)
 _PREFIX_BYTES = 4
+_DROPOUT = 0.25
 _WINDOWS_AT_ONCE = 1 << 12
 _THRESHOLD_STEPS = 1000
 
@@ -89,7 +90,7 @@ class ConvolutionalClassifier:
 
 
 def fit_network(texts: pa.Array, labels: np.ndarray, epochs: int = 4, seed: int = 0) -> ConvolutionalClassifier:
-    """Train all layers by backpropagation of the logistic loss."""
+    """Train all layers by backpropagation of the logistic loss, with a share of the embedding rows blanked."""
     random = np.random.default_rng(seed)
     documents = []
     for part in text_slices(texts):
@@ -97,13 +98,14 @@ def fit_network(texts: pa.Array, labels: np.ndarray, epochs: int = 4, seed: int
         documents += np.split(rows, offsets[1:-1])
     used = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
     model = _untrained(documents, labels, used, random)
-    embeddings = Adagrad(model.embeddings, rate=0.05, damping=1.0)
+    embeddings = Adagrad(model.embeddings, rate=0.2, damping=1.0)
     filters, filter_bias, output, output_bias = (
         Adagrad(weights, rate=0.1, damping=1.0)
         for weights in (model.filters, model.filter_bias, model.output, model.output_bias)
     )
     for batch in minibatches(len(documents), 32, epochs, 300, random):
         rows = np.concatenate([documents[number] for number in batch])
+        rows *= random.random(rows.shape) >= _DROPOUT
         windows = model.windows(rows)
         responses = model.filters @ windows.T
         bounds = pairwise(offsets_of([len(documents[number]) for number in batch]))
@@ -130,6 +132,7 @@ def _untrained(
     """Random weights, but for a first dimension that says how surely a row is more common in toxic texts.
 
     Gradients reach only the windows that win the pooling, so without that start rare words would seldom be found.
+    Half of the filters begin by looking for such words; the others are free to learn phrases.
     """
     counts = np.zeros((2, BUCKETS))
     for rows, label in zip(documents, labels):
@@ -142,8 +145,9 @@ def _untrained(
     embeddings[:, 0] = np.maximum(log_ratio - np.sqrt((1 / counts).sum(axis=0)), 0) / 3
     embeddings[0] = 0
     filters = 0.1 * random.standard_normal(used.shape, np.float32) * used
-    filters[:, 0] += 1
-    filter_bias = -random.uniform(0, 2, len(used)).astype(np.float32)
+    primed = np.arange(len(used)) % 2 == 0
+    filters[primed, 0] += 1
+    filter_bias = -random.uniform(0, 2, len(used)).astype(np.float32) * primed
     prior = np.log(sizes[1:] / sizes[0]).astype(np.float32)
     return ConvolutionalClassifier(embeddings, filters, filter_bias, np.zeros_like(filter_bias), prior)
 

@@ -34,7 +34,7 @@ def test_held_out_accuracy(spark, large_sample, query, label, folds, fold, thres
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     docs = spark.createDataFrame([(number, "x" * 10 * number) for number in range(50)] * 2, DOCUMENTS)
-    labels = spark.createDataFrame([(number, number % 3) for number in range(99)] + [(0, 1), (None, 1), (1, None)], LABELS)
+    labels = spark.createDataFrame([(n, n % 3) for n in range(99)] + [(0, 1), (None, 1), (1, None)], LABELS)
     sample = labelled_sample(docs, labels, max_rows=20, max_bytes=3000)
     assert 5 < len(sample) < 20 and sum(map(len, sample["text"].to_pylist())) <= 3000
     assert sample == labelled_sample(docs.repartition(5), labels.repartition(4), max_rows=20, max_bytes=3000)
@@ -44,8 +44,8 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
 
 def test_the_network_learns_word_order_and_reads_whole_texts():
     labels = np.arange(600) % 2
-    texts = [f"{prose(n, n % 9)} {INSULT if label else HARMLESS} {prose(-n, n % 7)}" for n, label in enumerate(labels)]
-    model = toxicity.fit_network(pa.array(texts[:500]), labels[:500], epochs=40)
+    texts = [f"{prose(n, n % 9)} {INSULT if n % 2 else HARMLESS} {prose(n + 999, n % 7)}" for n in range(600)]
+    model = toxicity.fit_network(pa.array(texts[:500]), labels[:500])
     assert np.mean((model.scores(pa.array(texts[500:])) > 0.5) == labels[500:]) > 0.95
     sizes = [9, 4093, 4094, 4095, 4096, 200_000]
     scores = model.scores(pa.array([f"{'ba ' * size}{INSULT} ba ba ba" for size in sizes]))
