@@ -51,7 +51,7 @@ class LeakRule:
 
 
 def split_answers(items: DataFrame) -> DataFrame:
-    """``item_id``, ``question`` and ``answer`` from one ``text``. Of several sentences or lines, the last is the answer."""
+    """``item_id``, ``question`` and ``answer`` from one ``text``: of several sentences, the last is the answer."""
     question = F.regexp_extract("text", r"(?s)^(.*(?:[.?!]\s|\n)(?=\s*+\S)|.*)", 1)
     return items.select("item_id", question.alias("question"), F.substr("text", F.length(question) + 1).alias("answer"))
 
@@ -178,7 +178,9 @@ def _search(batches: Iterator[pa.RecordBatch], index: Broadcast, rule: LeakRule)
 
 
 def _leaks(hits: DataFrame, chunks: DataFrame, rule: LeakRule) -> DataFrame:
-    best = hits.groupBy("doc_id", "item_id", "chunk").agg(F.max("score").alias("score"), F.expr("bit_or(covered) AS bits"))
+    best = hits.groupBy("doc_id", "item_id", "chunk").agg(
+        F.expr("max(score) AS score"), F.expr("bit_or(covered) AS bits")
+    )
     return (
         lookup_join(best, chunks, ["item_id", "chunk"], "inner", split_by="doc_id")
         .groupBy("doc_id", "item_id", "question_words", "answer_words")

@@ -54,8 +54,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, passes: Passes
 
     Two vectors link if their ``label`` is equal, they meet in a pass, and their cosine in double precision is at least
     ``min_cosine``. Equal vectors always meet. Vectors of different lengths never do. One with a null label, or that is
-    null, empty, zero, or has a null or non-finite component, links with nothing. Rows without ``vec_id`` are dropped, of
-    rows with the same one the least embedding counts, and other columns are ignored.
+    null, empty, zero, or has a null or non-finite component, links with nothing. Rows without ``vec_id`` are dropped,
+    of rows with the same one the least embedding counts, and other columns are ignored.
     """
     vectors = one_per_id(vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label"), "vec_id", "embedding")
     identity = ["label", "digest", "checksum"]
@@ -86,7 +86,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, passes: Passes
 
 
 def _windows(originals: DataFrame, passes: Passes) -> DataFrame:
-    """For each ``node``, arrays by pass: its ``positions``, and the ``firsts`` and ``lasts`` that it is compared with."""
+    """For each ``node``, arrays by pass: its ``positions``, and the ``firsts`` and ``lasts`` of its windows."""
     codes = originals.select("node", *_SPACE, F.posexplode(_coder(passes)("embedding")).alias("pass", "code"))
     prefix = f"shiftright(code, {_CODE_BITS - passes.prefix_bits}) AS prefix"
     ordered = numbered(stage(codes), "pass", *_SPACE, "code", "node").selectExpr("*", prefix)
@@ -164,4 +164,5 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
-    return pa.table({"node": nodes, "links": links, "root": nodes[local_roots(len(nodes), left, right)]}).filter(links > 0)
+    roots = nodes[local_roots(len(nodes), left, right)]
+    return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)

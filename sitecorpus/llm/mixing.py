@@ -70,7 +70,7 @@ def mixing_rates(
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each document as many times as ``rates`` has ``copies`` of it, numbered from 1 in a new or replaced ``copy_no``."""
+    """Each document as often as ``rates`` has ``copies`` of it, numbered from 1 in a new or replaced ``copy_no``."""
     copies = unused_name(docs, "copies")
     drawn = broadcast_if_small(rates.where("copies > 0").selectExpr("doc_id", f"copies AS {copies}"))
     chosen = one_per_id(docs, "doc_id", "text").join(drawn, "doc_id")

@@ -102,7 +102,9 @@ def forward(weights: np.ndarray, bias: np.ndarray, features: Features) -> tuple[
     return sigmoid(bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)), terms, sums
 
 
-def fit_weights(features: Features, labels: np.ndarray, epochs: int = 3, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def fit_weights(
+    features: Features, labels: np.ndarray, epochs: int = 3, seed: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the bias that minimise the logistic loss. Features that no row has keep zeros."""
     random = np.random.default_rng(seed)
     weights = np.zeros((_BUCKETS + (_LEVELS + 2) * _STATISTICS, 1 + RANK), np.float32)

@@ -41,7 +41,8 @@ def test_leaks_among_odd_rows(spark, monkeypatch, shard_words):
         7: None,
         8: "",
     }
-    docs, items = documents(spark, texts, "score", "item_id"), with_clashes(spark.createDataFrame(items, ITEMS), "chunk")
+    docs = documents(spark, texts, "score", "item_id")
+    items = with_clashes(spark.createDataFrame(items, ITEMS), "chunk")
     leaks = by_id(find_leaks(docs, items))
     assert {doc_id: leak.item_id for doc_id, leak in leaks.items()} == {1: 1, 2: 1, 3: 1, 4: 2}
     assert leaks[1][2:] == pytest.approx((1, 1, 1)) and leaks[2].answer_overlap == 0
@@ -61,7 +62,7 @@ def test_empty_tables(spark):
 
 
 def test_the_last_sentence_is_the_answer(spark):
-    items = spark.createDataFrame([(1, "One. Two? Three. "), (2, "Just one."), (3, None)], "item_id bigint, text string")
+    items = spark.createDataFrame([(1, "One. Two? Three. "), (2, "Just one."), (3, None)], ["item_id", "text"])
     assert split_answers(items).collect() == [(1, "One. Two? ", "Three. "), (2, "Just one.", ""), (3, None, None)]
 
 

@@ -30,7 +30,8 @@ def test_odd_vectors(spark):
     alone += [(1, [1.0, 2.0], 2), (2, [1.0, 2.0], None), (3, [1.0, 2.0], None), (4, [1.0, 2.0, 0.0], 1)]
     alone += [(6, [-1.0, -2.0], 1), (8, [1.0, 1.0], 1), (9, [1.0] * 5000, 1)]
     rows = spark.createDataFrame([*linked, *alone, linked[0], (7, None, 1), (None, [1.0, 2.0], 1)], VECTORS)
-    expected = {key: (key, 2, -3, key == -3) for key, _, _ in linked} | {key: (key, 0, key, True) for key, _, _ in alone}
+    expected = {key: (key, 2, -3, key == -3) for key, _, _ in linked}
+    expected |= {key: (key, 0, key, True) for key, _, _ in alone}
     assert by_id(near_duplicates(with_clashes(rows, "node", "copies", "kept"), passes=Passes(count=2))) == expected
 
 

@@ -18,7 +18,7 @@ def document(doc_id, text, lang="sv"):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     rows = [document(number, prose(number, 80)) for number in CLEAN[:90]]
-    rows += [document(number, f"{' '.join(f'{word} och' for word in words(number, 40))}", "fi") for number in CLEAN[90:]]
+    rows += [document(number, " och ".join(words(number, 40)), "fi") for number in CLEAN[90:]]
     rows[0] = document(0, f"{prose(0, 80)}\n{FOOTER}")
     # The junk is made up for the test.
     rows += [document(number, "$$$ ".join(words(number, 80))) for number in JUNK]
@@ -52,7 +52,7 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
 def test_stages_bear_odd_rows_and_empty_tables(spark, folder, name, apply_stage):
     rows = [document(1, prose(1, 80))] * 2 + [document(None, "no id"), (2, prose(2, 80), None, None, None)]
     rows += [document(3, None), document(4, ""), document(5, prose(5, 100_000))]
-    docs = with_clashes(spark.createDataFrame(rows, TABLES["documents"]), "score", "n_removed", "component_id", "copies")
+    docs = with_clashes(spark.createDataFrame(rows, TABLES["documents"]), "score", "n_removed", "node", "copies")
     result = apply_stage(spark, docs, folder)
     expected = {
         "quality_classifier": [None, 1, 1, 2, 3, 4, 5],

@@ -31,7 +31,7 @@ def found(frame) -> dict:
     return {key: (row.n_bytes, [list(span) for span in row.spans], row.kept) for key, row in by_id(frame).items()}
 
 
-@given(st.lists(st.sampled_from([b"a", b"b", b"abab", b"\xff" * 9, b"abababab"]), min_size=1, max_size=60), st.integers(1, 300))
+@given(st.lists(st.sampled_from([b"a", b"b", b"abab", b"\xff" * 9, b"ab" * 9]), min_size=1), st.integers(1, 300))
 @settings(deadline=None)
 def test_suffixes_are_sorted_to_the_depth_asked_for(parts, depth):
     data = b"".join(parts)

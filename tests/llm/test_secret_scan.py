@@ -65,7 +65,7 @@ def test_only_unseen_pairs_are_scanned(spark, tmp_path):
 
 
 def test_published_forms(spark, tmp_path):
-    text = f"-----BEGIN RSA PRIVATE KEY----- ghp_{'X' * 36} eyJ{'X' * 9}.eyJ{'X' * 9}.{'X' * 9} ftp://me:pw@host.example"
+    text = f"-----BEGIN RSA PRIVATE KEY----- ghp_{'X' * 36} eyJ{'X' * 9}.eyJ{'X' * 9}.{'X' * 9} ftp://me:pw@a.example"
     found = find_secrets(spark.createDataFrame([(text,)], "text string"), BlobLedger(spark, str(tmp_path))).first()
     assert [secret.kind for secret in found.secrets] == ["private_key", "service_token", "web_token", "url_password"]
 
