@@ -1,119 +1,40 @@
-"""Distributed union-find in DataFrame operations, and the search of candidate buckets that feeds it.
+"""Distributed union-find in DataFrame operations."""
 
-A node may be of any type that can be ordered, and a component is named by its least node.
-"""
-
-from collections.abc import Callable
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecorpus.runtime.ranking import top_per_group
-from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
-from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals
-
-LANE_MEMBERS = 128
-"""About as many members of a group as one task compares with the group's pivots."""
+from sitecorpus.runtime.skew import is_small, lookup_join
+from sitecorpus.runtime.staging import stage, stage_with_totals
 
-_PIVOT_GROWTH = 30
+_JUMPS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for both ends of every edge. ``edges`` has two columns; loops are ignored.
+    """``node`` and ``component``, the least node that it is tied to, for both ends of every edge that is not a loop.
 
-    Steps alternate between hanging a node's larger neighbours and its smaller ones under the least of them all,
-    until only stars are left (Kiveris et al., 2014). The number of edges never grows.
+    ``edges`` has two columns of any type that can be ordered. Each step hooks every node under its least neighbour and
+    moves the ends of all edges up those trees, until only stars are left (Liu and Tarjan, 2019).
     """
-    for step in count():
+    while True:
         ordered = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
         edges = stage(ordered.distinct())
-        ends = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
-        nodes, totals = stage_with_totals(
-            ends.groupBy("node").agg(
-                F.expr("least(min(other), node) AS component"), F.expr("min(other) < node AND count(*) > 1 AS inner")
-            ),
+        parents, totals = stage_with_totals(
+            edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+            .groupBy("node")
+            .agg(F.expr("least(min(other), node) AS parent"), F.expr("min(other) < node AND count(*) > 1 AS inner")),
             inner="count_if(inner)",
         )
-        nodes = nodes.drop("inner")
+        parents = parents.drop("inner")
         if not totals["inner"]:
-            return nodes
-        if step % 2:
-            smaller = lookup_join(ends.where("other < node"), nodes, ["node"], "inner", split_by="other")
-            edges = smaller.selectExpr("IF(other = component, node, other)", "component")
-        else:
-            larger = lookup_join(ends.where("other > node"), nodes, ["node"], "inner", split_by="other")
-            edges = larger.select("other", "component")
-
-
-def link_bucket_mates(
-    members: DataFrame,
-    nodes: DataFrame,
-    linked: Callable[[Column, Column], Column],
-    prepare: Callable[[Column], Column] = lambda value: value,
-) -> DataFrame:
-    """The ``component`` of each ``node``, as if every two nodes that share a bucket had been compared.
-
-    ``members`` has ``bucket`` and ``node``. ``nodes`` has ``node``, its number of ``copies`` and its ``value``. Two
-    nodes link if ``linked`` holds for their values after ``prepare``, which runs once per node and not per pair.
-
-    Pairs are not listed. Each group is compared with one pivot, its most copied node, and is done if the rest then
-    lie in one component. Otherwise it goes on with ever more pivots from outside its largest component. A group of
-    near copies thus costs one comparison per member, and no link that would join two components is lost.
-    """
-    with scratch_scope(members.sparkSession) as keep:
-        waiting = _groups(members)
-        labels = nodes.selectExpr("node", "copies", "node AS component")
-        for step in count():
-            waiting = stage(waiting.join(broadcast_if_small(labels), "node"))
-            divided, totals = stage_with_totals(_divided_groups(waiting), groups="count(*)")
-            if not totals["groups"]:
-                return keep(labels.drop("copies"))
-            waiting = stage(lookup_join(waiting, divided, ["leader"], "inner", split_by="node"))
-            strays = waiting.where("component IS DISTINCT FROM core")
-            pivots = stage(top_per_group(strays, ["leader"], ["copies DESC", "node"], _PIVOT_GROWTH**step))
-
-            dealt = _in_lanes(waiting, nodes, "pmod(xxhash64(node), lanes)", prepare)
-            repeated = _in_lanes(pivots, nodes, "explode(sequence(0L, lanes - 1))", prepare)
-            pairs = dealt.join(repeated.toDF("leader", "lane", "pivot_component", "pivot"), ["leader", "lane"])
-            links = pairs.where(F.expr("component != pivot_component") & linked(F.col("value"), F.col("pivot")))
-            merged = connected_components(links.select("component", "pivot_component")).toDF("component", "merged")
-
-            labels = lookup_join(labels, merged, ["component"], "left", split_by="node")
-            labels = stage(labels.selectExpr("node", "copies", "coalesce(merged, component) AS component"))
-            used = broadcast_if_small(pivots.select("leader", "node"))
-            waiting = waiting.select("leader", "node").join(used, ["leader", "node"], "left_anti")
-
-
-def _groups(members: DataFrame) -> DataFrame:
-    """``leader`` and ``node``. Buckets with the same least node become one group, as near copies share many."""
-    leaders = members.groupBy("bucket").agg(F.expr("min(node) AS leader"), F.expr("count(*) AS size"))
-    led = lookup_join(members, stage(leaders.where("size > 1").drop("size")), ["bucket"], "inner", split_by="node")
-    return led.select("leader", "node").distinct()
-
-
-def _divided_groups(waiting: DataFrame) -> DataFrame:
-    """The groups that span several components, with their ``core``: the largest one, if it is more than a node."""
-    return (
-        waiting.groupBy("leader", "component")
-        .agg(F.expr("count(*) AS size"))
-        .groupBy("leader")
-        .agg(
-            F.expr("max(IF(size > 1, struct(size, component), NULL)).component AS core"),
-            F.expr(f"ceil(sum(size) / {LANE_MEMBERS}) AS lanes"),
-            F.expr("count(*) AS components"),
-        )
-        .where("components > 1")
-        .drop("components")
-    )
-
-
-def _in_lanes(rows: DataFrame, nodes: DataFrame, lane: str, prepare: Callable[[Column], Column]) -> DataFrame:
-    """Send each row with its node's value to its lanes. Values are prepared on arrival, since that enlarges them."""
-    return (
-        nodes.select("node", "value")
-        .join(broadcast_if_small(rows.select("leader", "node", "component", "lanes")), "node")
-        .selectExpr("leader", f"{lane} AS lane", "component", "value")
-        .repartition("leader", "lane")
-        .withColumn("value", prepare(F.col("value")))
-    )
+            return parents.toDF("node", "component")
+        edges = _raised(_raised(edges, "high", parents).union(parents), "low", parents)
+
+
+def _raised(edges: DataFrame, end: str, parents: DataFrame) -> DataFrame:
+    """Replace one end of each edge by an ancestor."""
+    for _ in range(_JUMPS):
+        joined = lookup_join(edges, parents.toDF(end, "parent"), [end], "inner", split_by="high, low")
+        edges = joined.withColumn(end, F.col("parent")).select("high", "low")
+        # A join that is not broadcast reads its left side twice, and could not spread equal edges.
+        edges = edges if is_small(parents) else stage(edges.distinct())
+    return edges

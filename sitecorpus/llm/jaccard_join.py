@@ -6,7 +6,7 @@ is cut into more blocks than that distance can spoil, so similar documents agree
 takes depends on the size of the sets, so the join runs in size bands, each twice as wide as the last.
 
 The sketch has a bit for every 64-bit hash, so that unrelated blocks differ, and is never laid out: a block is joined
-by the XOR of the numbers of its set bits, and the Hamming test uses the sketch folded to `FOLDED_WORDS` words.
+by the XOR of the numbers of its set bits. `SimilarSets` folds it for the Hamming test, and verifies exactly.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.arrays import (
@@ -30,16 +30,14 @@ from sitecorpus.llm.arrays import (
     small_batches,
     spaced_words,
 )
-from sitecorpus.llm.components import link_bucket_mates
 from sitecorpus.llm.inputs import one_per_id
+from sitecorpus.llm.similar_sets import SimilarSets
 from sitecorpus.runtime.shipping import ship_with_tasks
 from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
 from sitecorpus.runtime.staging import scratch_scope, stage
 
 ship_with_tasks(__name__)
 
-FOLDED_WORDS = 32
-
 _SET = ["n_shingles", "digest", "checksum"]
 
 
@@ -90,37 +88,34 @@ class _Sets:
         return pa.record_batch(columns | {"band": band, "spoiled": spoiled, "first": run_heads(owner)})
 
     def blocks(self) -> pa.RecordBatch:
-        """One row per set, band and block. ``spare`` is how many of its blocks the set can do without."""
+        """One row per set, band and block. ``spare`` is how many more of its blocks the set can do without.
+
+        Empty blocks are the commonest of all, so a set leaves these out first.
+        """
         owner, band, blocks, spoiled = self.bands()
         sizes, first_blocks = self.sizes[owner], offsets_of(blocks)
         hashes = self.hashes[ranges(offsets_of(self.sizes)[owner], sizes)]
         block = (hashes >> 32).view(np.int64) * np.repeat(blocks, sizes) >> 32
         parities = np.zeros(first_blocks[-1], np.uint64)
         np.bitwise_xor.at(parities, np.repeat(first_blocks[:-1], sizes) + block, hashes)
-        columns = {"doc_id": self.doc_ids[owner], "band": band, "spare": blocks - spoiled - 1}
-        buckets = parities + mix(ranges(band << 40, blocks).view(np.uint64))
-        return pa.record_batch(
-            {"bucket": buckets.view(np.int64)} | {name: np.repeat(values, blocks) for name, values in columns.items()}
-        )
+        buckets = (parities + mix(ranges(band << 40, blocks).view(np.uint64))).view(np.int64)
+
+        row, empties, spare = owners_of(blocks), offsets_of(parities == 0), blocks - spoiled - 1
+        needed = (parities != 0) | (empties[:-1] - empties[first_blocks[row]] >= spare[row])
+        spare = np.maximum(spare - np.diff(empties[first_blocks]), 0)
+        per_set = pa.record_batch({"doc_id": self.doc_ids[owner], "band": band, "spare": spare})
+        return per_set.take(row[needed]).add_column(0, "bucket", pa.array(buckets[needed]))
 
     def contents(self) -> pa.RecordBatch:
-        """One row per set, with its folded sketch and its hashes."""
-        folded = np.zeros(FOLDED_WORDS * len(self.sizes), np.uint64)
-        word = FOLDED_WORDS * owners_of(self.sizes) + ((self.hashes >> 6) % FOLDED_WORDS).view(np.int64)
-        np.bitwise_xor.at(folded, word, np.uint64(1) << (self.hashes & 63))
-        return pa.record_batch(
-            {
-                "doc_id": self.doc_ids,
-                "sketch": lists(folded.view(np.int64), FOLDED_WORDS * np.arange(len(self.sizes) + 1)),
-                "shingles": lists(self.hashes.view(np.int64), offsets_of(self.sizes)),
-            }
-        )
+        """One row per set, with its hashes."""
+        hashes = lists(self.hashes.view(np.int64), offsets_of(self.sizes))
+        return pa.record_batch({"node": self.doc_ids, "value": hashes})
 
 
 _SCHEMAS = {
     "profiles": "doc_id long, n_shingles long, digest long, checksum long, band long, spoiled long, first boolean",
     "blocks": "bucket long, doc_id long, band long, spare long",
-    "contents": "doc_id long, sketch array<long>, shingles array<long>",
+    "contents": "node long, value array<long>",
 }
 
 
@@ -146,12 +141,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         )
         suspects = broadcast_if_small(stage(_suspects(originals, view(docs, "blocks"))))
         texts = stage(docs.join(suspects, "doc_id", "left_semi"))
-        nodes = view(texts, "contents").join(suspects, "doc_id")
-        labels = link_bucket_mates(
-            _rarest_blocks(view(texts, "blocks")),
-            stage(nodes.selectExpr("doc_id AS node", "copies", "struct(sketch, shingles) AS value")),
-            partial(_linked, percent=percent),
-        )
+        members = _rarest_blocks(view(texts, "blocks"), suspects)
+        labels = SimilarSets(stage(view(texts, "contents")), percent, lambda hashes: hashes).components(members)
         classes = (
             originals.where("first")
             .join(broadcast_if_small(labels.toDF("doc_id", "component")), "doc_id", "left")
@@ -185,25 +176,19 @@ def _suspects(originals: DataFrame, blocks: DataFrame) -> DataFrame:
     return unsettled.select("doc_id", "copies").distinct()
 
 
-def _rarest_blocks(blocks: DataFrame) -> DataFrame:
-    """``bucket`` and ``node`` of the shared blocks, but for each set's most common ones as far as it can spare them.
+def _rarest_blocks(blocks: DataFrame, suspects: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``copies`` for the shared blocks, but for the commonest ones that each set can spare.
 
     All sets rank blocks alike, so two partners both keep the rarest block that they share.
     """
     with scratch_scope(blocks.sparkSession) as keep:
         blocks = stage(blocks)
-        shared = blocks.groupBy("bucket").agg(F.expr("count(*) AS holders")).where("holders > 1")
+        # With both sides stored, adaptive execution can split the partition of a common block.
+        shared = stage(blocks.groupBy("bucket").agg(F.expr("count(*) AS holders")).where("holders > 1"))
         return keep(
-            lookup_join(blocks, shared, ["bucket"], "inner", split_by="doc_id")
+            blocks.join(shared, "bucket")
             .selectExpr("*", "row_number() OVER (PARTITION BY doc_id, band ORDER BY holders DESC, bucket) AS rank")
             .where("rank > spare")
-            .selectExpr("bucket", "doc_id AS node")
+            .join(suspects, "doc_id")
+            .selectExpr("bucket", "doc_id AS node", "copies")
         )
-
-
-def _linked(left: Column, right: Column, percent: int) -> Column:
-    """The cheap test of the sketches' Hamming distance, then the exact one of the sets."""
-    both = F.size(left["shingles"]).cast("bigint") + F.size(right["shingles"])
-    distance = sum(F.bit_count(left["sketch"][word].bitwiseXOR(right["sketch"][word])) for word in range(FOLDED_WORDS))
-    common = F.size(F.array_intersect(left["shingles"], right["shingles"])).cast("bigint")
-    return ((100 + percent) * distance <= (100 - percent) * both) & ((100 + percent) * common >= percent * both)

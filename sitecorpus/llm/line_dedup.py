@@ -4,19 +4,18 @@ Equal lines are merged first. Each distinct line gets a signature over all its c
 in a band of it are compared by exact Jaccard similarity, and of each component of similar lines the first one stays.
 """
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.functions.binding import let
-from sitecorpus.llm.components import link_bucket_mates
 from sitecorpus.llm.inputs import one_per_id, unused_name
+from sitecorpus.llm.similar_sets import SimilarSets
 from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
 from sitecorpus.runtime.staging import scratch_scope, stage
 
-_NOT_BLANK = r"\S"
+_BLANKS = " \t\r\v\f"
 _CHARACTER_BYTES = 4
 """Shingles are cut from UTF-32, where a character is found without walking through those before it."""
 
@@ -29,7 +28,7 @@ class LineSimilarity:
     """Lines are similar if their sets of ``shingle`` characters in a row overlap by ``percent`` of their union.
 
     A pair of similarity ``s`` is compared with probability ``1 - (1 - s ** rows) ** bands``: by default 98.5% at 0.8
-    and 99.98% at 0.9. Raising both ``rows`` and ``bands`` keeps that and lets fewer unrelated lines meet.
+    and 99.98% at 0.9. The product of ``bands`` and ``rows`` must be a power of two, from 2 to 64.
     """
 
     shingle: int = 8
@@ -37,20 +36,21 @@ class LineSimilarity:
     bands: int = 8
     rows: int = 4
 
+    def __post_init__(self):
+        if self.bands * self.rows not in (2, 4, 8, 16, 32, 64) or self.shingle < 1 or not 0 < self.percent <= 100:
+            raise ValueError(f"Unusable settings: {self}")
+
     def shingles(self, line: Column) -> Column:
         """The hashes of a line's distinct shingles. A shorter line is one shingle."""
         width = self.shingle * _CHARACTER_BYTES
 
         def cut(characters: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.length(characters) - width + 1, F.lit(1)), F.lit(_CHARACTER_BYTES))
+            last = F.greatest(F.length(characters) - width + 1, F.lit(1))
+            starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
             return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, width)))
 
         return F.array_distinct(let(_characters(line), cut))
 
-    def similar(self, left: Column, right: Column) -> Column:
-        common = F.size(F.array_intersect(left, right)).cast("bigint")
-        return (100 + self.percent) * common >= self.percent * (F.size(left).cast("bigint") + F.size(right))
-
 
 def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``docs`` with only the first line, by ``doc_id`` and line number, of each component of similar lines.
@@ -64,7 +64,7 @@ def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     kept, lines, remaining = (unused_name(docs, name) for name in ("kept", "lines", "remaining"))
     numbers = _kept_lines(docs.select("doc_id", "text"), similarity).toDF("doc_id", kept)
     return (
-        docs.join(broadcast_if_small(numbers), "doc_id", "left")
+        docs.join(numbers, "doc_id", "left")
         .withColumn(lines, F.split("text", "\n"))
         .withColumn(remaining, _remaining(F.col(lines), F.coalesce(kept, F.array())))
         .withColumns(
@@ -79,7 +79,7 @@ def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 
 def _remaining(lines: Column, kept: Column) -> Column:
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(_NOT_BLANK), number)))
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
     return F.transform(F.sort_array(F.concat(kept, blank)), lambda number: lines[number])
 
 
@@ -87,17 +87,18 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``doc_id`` and the numbers of its lines that are the first of their component."""
     with scratch_scope(docs.sparkSession) as keep:
         signed = stage(_with_buckets(_distinct_lines(docs), similarity))
-        members = signed.selectExpr("explode(buckets) AS bucket", "struct(doc_id, line_no) AS node", "copies")
-        shared = stage(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-        members = stage(lookup_join(members, shared, ["bucket"], "inner", split_by="node"))
+        banded = signed.unpivot(["doc_id", "line_no", "copies"], None, "band", "bucket")
+        shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
+        members = lookup_join(banded, shared, ["bucket"], "inner", split_by="doc_id, line_no")
+        members = stage(members.selectExpr("bucket", "struct(doc_id, line_no) AS node", "copies"))
 
-        wanted = stage(members.groupBy("node.doc_id").agg(F.expr("collect_set(struct(node, copies)) AS wanted")))
+        wanted = stage(members.groupBy("node.doc_id").agg(F.expr("collect_set(node) AS wanted")))
         nodes = (
             docs.join(broadcast_if_small(wanted), "doc_id")
             .select(F.split("text", "\n").alias("lines"), "wanted")
-            .selectExpr("inline(transform(wanted, it -> struct(it.node, it.copies, lines[it.node.line_no] AS value)))")
+            .selectExpr("inline(transform(wanted, it -> struct(it AS node, lines[it.line_no] AS value)))")
         )
-        labels = link_bucket_mates(members.drop("copies"), stage(nodes), similarity.similar, similarity.shingles)
+        labels = SimilarSets(stage(nodes), similarity.percent, similarity.shingles).components(members)
         later = broadcast_if_small(labels.where("node != component").select("node.*"))
         first = signed.join(later, ["doc_id", "line_no"], "left_anti")
         return keep(first.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
@@ -107,7 +108,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     """The first occurrence of each line that is not blank and its number of ``copies``, under two hashes of it."""
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(_NOT_BLANK))
+        .where(~_is_blank(F.col("line")))
         .groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum"))
         .agg(F.expr("min(struct(doc_id, line_no, line)) AS first"), F.expr("count(*) AS copies"))
         .select("digest", "checksum", "copies", "first.*")
@@ -115,34 +116,48 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``doc_id``, ``line_no``, ``copies`` and the ``buckets`` of the line: one hash for each band of its signature."""
+    """``doc_id``, ``line_no``, ``copies``, and a column with the hash of each band of the line's signature.
+
+    This is one-permutation MinHash (Shrivastava and Li, 2014): a hash's top bits name its slot in the signature, a slot
+    keeps its least hash, and an empty one borrows from the next that is filled.
+    """
     # With the two hashes among its keys, the aggregation finds its rows in place and needs no shuffle.
     keys = ["digest", "checksum", "doc_id", "line_no", "copies"]
     width, stride = similarity.shingle * _CHARACTER_BYTES, _SHINGLES_PER_ROW * _CHARACTER_BYTES
+    slots = similarity.bands * similarity.rows
+    shift = 65 - slots.bit_length()
     hashes = {
-        f"hash_{offset}": f"hash(substring(characters, least(start + {offset}, last), {width}))"
+        f"hash_{offset}": f"xxhash64(substring(characters, least(start + {offset}, last), {width}))"
         for offset in range(0, stride, _CHARACTER_BYTES)
     }
-    minima = [
-        f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))"
-        for mask in _masks(similarity.bands * similarity.rows)
-    ]
-    buckets = [f"xxhash64({band}, {', '.join(minima[band :: similarity.bands])})" for band in range(similarity.bands)]
+    filled = " | ".join(f"shiftleft(1L, int({name} >>> {shift}))" for name in hashes)
+
+    def minimum(slot: int) -> str:
+        """XOR with the mask makes the slot's hashes the least of all. The result is odd, or 0 for an empty slot."""
+        mask = f"{(slot << shift) - (1 << 63)}L"
+        least = f"least({', '.join(f'{name} ^ {mask}' for name in hashes)})"
+        return f"coalesce((min({least}) FILTER (WHERE bit_get(filled, {slot}) = 1) ^ {mask}) | 1, 0)"
+
+    signature = [f"minima[bit_count(filled & {(1 << slot) - 1}L) % size(minima)]" for slot in range(slots)]
+    bands = [", ".join(signature[band :: similarity.bands]) for band in range(similarity.bands)]
+    buckets = (f"xxhash64({band}, {values}) AS band_{band}" for band, values in enumerate(bands))
     return (
         lines.select(*keys, _characters(F.col("line")).alias("characters"))
         .selectExpr("*", f"greatest(length(characters) - {width} + 1, 1) AS last")
         .selectExpr("*", f"explode(sequence(1, last, {stride})) AS start")
         .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in hashes.items()))
+        .selectExpr("*", f"{filled} AS filled")
         .groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(buckets)}) AS buckets"))
-        .drop("digest", "checksum")
+        .agg(
+            F.expr(f"array_remove(array({', '.join(map(minimum, range(slots)))}), 0L) AS minima"),
+            F.expr("bit_or(filled) AS filled"),
+        )
+        .selectExpr("doc_id", "line_no", "copies", *buckets)
     )
 
 
-def _masks(count: int) -> list[int]:
-    """32-bit numbers whose XOR with a hash orders shingles anew. Evenly spread, they favour different shingles."""
-    generator, step = random.Random(0), (1 << 32) // count
-    return [number * step + generator.randrange(1, step) - (1 << 31) for number in range(count)]
+def _is_blank(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANKS)) == ""
 
 
 def _characters(line: Column) -> Column:

@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from sitecorpus.llm import queries
+from sitecorpus.llm import queries, similar_sets
 from sitecorpus.llm.inputs import read
 from sitecorpus.llm.jaccard_join import similar_documents
 from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose, words
@@ -52,7 +52,8 @@ def test_odd_documents(spark):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 45)])
-def test_groups_chains_and_common_passages(spark, nothing_is_small, width, percent):
+def test_groups_chains_and_common_passages(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(similar_sets, "GROUP_TESTS", 1)
     chain, passage = words(1, 400), prose(2, 70)
     rows = [" ".join(chain[start : start + 70]) for start in range(0, 300, 7)]
     rows += [edited(prose(3, 130), seed, seed % 6) for seed in range(200)]
