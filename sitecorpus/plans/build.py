@@ -13,7 +13,7 @@ from sitecorpus.operators.robots import crawler_name
 from sitecorpus.runtime.staging import scratch_scope, store
 from sitecorpus.sources.responses import read_responses
 from sitecorpus.sources.rules import read_sources, select_sources
-from sitecorpus.sources.snapshot import Snapshot, write_snapshot
+from sitecorpus.sources.snapshot import Snapshot
 
 
 def _inputs(
@@ -43,7 +43,7 @@ def build(
     origin = input_fingerprint(spark, sources_path, responses_path, names)
     with scratch_scope(spark):
         crawl = Crawl(*_inputs(spark, sources_path, responses_path, names), WHOLE_PAGE)
-        return write_snapshot(crawl.pages(), output, origin=origin)
+        return Snapshot.at(spark, output).replace_sources(crawl.pages().drop("plain_text_content"), origin=origin)
 
 
 def count_crawl(

@@ -139,8 +139,8 @@ def application_folder(spark: SparkSession, parent: str) -> str:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name inside ``parent``. It is removed when the block ends."""
-    path, file_system, location = _create_folder(spark, parent)
+    path = _create_folder(spark, parent)[0]
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove_own(spark, path)

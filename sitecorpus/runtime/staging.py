@@ -64,6 +64,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             yield lambda rows: _stage_in(parent, rows)[0]
         finally:
             _scope.reset(outer)
+            for name, staged in list(_staged.items()):
+                if staged.path.startswith(folder):
+                    del _staged[name]
 
 
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

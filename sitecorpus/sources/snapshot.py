@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecorpus.functions.text import plain_text
 from sitecorpus.runtime import files
 from sitecorpus.schemas import PAGE, PAGE_COLUMNS
 from sitecorpus.sources.commits import Commit, new_part
@@ -143,7 +144,8 @@ class Snapshot:
     ) -> "Snapshot":
         """Replace every source that occurs in ``pages`` and keep the others' files, all in one step.
 
-        The new manifest counts the pages given, or with ``count_kept`` the whole snapshot.
+        The new manifest counts the pages given, or with ``count_kept`` the whole snapshot. Pages that come without
+        their plain text get it after the shuffle, which then moves half as much.
         """
         written = self._write(pages)
         sources = self._sources() | written
@@ -214,8 +216,9 @@ class Snapshot:
         }
         sharded = labelled.withColumn("shard", _shard({name: entry["shards"] for name, entry in written.items()}))
         # Rebalancing gathers a shard in one file, but splits one that a much repeated id makes too large.
-        placed = sharded.hint("rebalance", "source", "shard").sortWithinPartitions("source", "shard", "page_id")
-        placed.write.partitionBy("source", "shard").parquet(files.claim(self.commit.spark, self.commit.path(part)))
+        placed = _with_plain_text(sharded.hint("rebalance", "source", "shard"))
+        writer = placed.sortWithinPartitions("source", "shard", "page_id").write.partitionBy("source", "shard")
+        writer.parquet(files.claim(self.commit.spark, self.commit.path(part)))
         return written
 
     def _read(self, parts: Collection[str], extra_columns: str | None = None) -> DataFrame:
@@ -250,12 +253,17 @@ def _shard(shards: Mapping[str, int]) -> Column:
     return F.pmod(F.hash("page_id"), F.coalesce(count, F.lit(1)))
 
 
-def write_snapshot(
-    pages: DataFrame, folder: str, generated_at: str | None = None, origin: str | None = None
-) -> Snapshot:
+def _with_plain_text(pages: DataFrame) -> DataFrame:
+    if "plain_text_content" in pages.columns:
+        return pages
+    others = (column for column in pages.columns if column not in PAGE_COLUMNS)
+    return pages.withColumn("plain_text_content", plain_text("markdown_content")).select(*PAGE_COLUMNS, *others)
+
+
+def write_snapshot(pages: DataFrame, folder: str, generated_at: str | None = None) -> Snapshot:
     """Store the page columns of ``pages`` in a folder, new or not, replacing the sources that they hold."""
     snapshot = Snapshot.at(pages.sparkSession, folder)
-    return snapshot.replace_sources(pages.select(*PAGE_COLUMNS), generated_at=generated_at, origin=origin)
+    return snapshot.replace_sources(pages.select(*PAGE_COLUMNS), generated_at=generated_at)
 
 
 def union_snapshots(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
