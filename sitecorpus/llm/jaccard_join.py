@@ -142,7 +142,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         suspects = broadcast_if_small(stage(_suspects(originals, view(docs, "blocks"))))
         texts = stage(docs.join(suspects, "doc_id", "left_semi"))
         members = _rarest_blocks(view(texts, "blocks"), suspects)
-        labels = SimilarSets(stage(view(texts, "contents")), percent, lambda hashes: hashes).components(members)
+        nodes = stage(view(texts, "contents"))
+        labels = SimilarSets(nodes, percent, lambda rows: rows.withColumnRenamed("value", "items")).components(members)
         classes = (
             originals.where("first")
             .join(broadcast_if_small(labels.toDF("doc_id", "component")), "doc_id", "left")

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecorpus.functions.binding import let
 from sitecorpus.llm.inputs import one_per_id, unused_name
 from sitecorpus.llm.similar_sets import SimilarSets
 from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
@@ -19,8 +18,7 @@ _BLANKS = " \t\r\v\f"
 _CHARACTER_BYTES = 4
 """Shingles are cut from UTF-32, where a character is found without walking through those before it."""
 
-_SHINGLES_PER_ROW = 16
-"""Shingles that are reduced together before they reach the aggregation, whose cost is per row."""
+_SKETCH_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -40,16 +38,31 @@ class LineSimilarity:
         if self.bands * self.rows not in (2, 4, 8, 16, 32, 64) or self.shingle < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"Unusable settings: {self}")
 
-    def shingles(self, line: Column) -> Column:
-        """The hashes of a line's distinct shingles. A shorter line is one shingle."""
-        width = self.shingle * _CHARACTER_BYTES
-
-        def cut(characters: Column) -> Column:
-            last = F.greatest(F.length(characters) - width + 1, F.lit(1))
-            starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
-            return F.transform(starts, lambda start: F.xxhash64(F.substring(characters, start, width)))
+    def hashed(self, rows: DataFrame, line: str, per_row: int) -> tuple[DataFrame, list[str], list[str]]:
+        """Replace the column ``line`` by the hashes of all its shingles. A line shorter than one is its own shingle.
+
+        They lie ``per_row`` side by side, because an aggregation's cost is per row; the last one fills up its row.
+        Returns the rows, the names of the other columns and those of the hashes.
+        """
+        width, stride = self.shingle * _CHARACTER_BYTES, per_row * _CHARACTER_BYTES
+        keys = [column for column in rows.columns if column != line]
+        hashes = {
+            f"hash_{offset}": f"xxhash64(substring(characters, least(start + {offset}, last), {width}))"
+            for offset in range(0, stride, _CHARACTER_BYTES)
+        }
+        shingled = (
+            rows.select(*keys, F.encode(line, "UTF-32").alias("characters"))
+            .selectExpr("*", f"greatest(length(characters) - {width} + 1, 1) AS last")
+            .selectExpr("*", f"explode(sequence(1, last, {stride})) AS start")
+            .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in hashes.items()))
+        )
+        return shingled, keys, list(hashes)
 
-        return F.array_distinct(let(_characters(line), cut))
+    def with_shingle_sets(self, rows: DataFrame) -> DataFrame:
+        """Replace the line in ``value`` by its distinct shingles as ``items``."""
+        shingled, keys, hashes = self.hashed(rows, "value", per_row=48)
+        items = F.array_distinct(F.flatten(F.collect_list(F.array(*hashes))))
+        return shingled.groupBy(keys).agg(items.alias("items"))
 
 
 def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -86,24 +99,32 @@ def _remaining(lines: Column, kept: Column) -> Column:
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``doc_id`` and the numbers of its lines that are the first of their component."""
     with scratch_scope(docs.sparkSession) as keep:
-        signed = stage(_with_buckets(_distinct_lines(docs), similarity))
-        banded = signed.unpivot(["doc_id", "line_no", "copies"], None, "band", "bucket")
+        signed = _with_buckets(_distinct_lines(docs), similarity)
+        signed = stage(signed.withColumn("node", F.monotonically_increasing_id()))
+        banded = signed.unpivot(["node", "doc_id", "line_no", "copies"], None, "band", "bucket").drop("band")
         shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-        members = lookup_join(banded, shared, ["bucket"], "inner", split_by="doc_id, line_no")
-        members = stage(members.selectExpr("bucket", "struct(doc_id, line_no) AS node", "copies"))
+        members = stage(lookup_join(banded, shared, ["bucket"], "inner", split_by="node"))
 
-        wanted = stage(members.groupBy("node.doc_id").agg(F.expr("collect_set(node) AS wanted")))
+        places = stage(members.select("node", "doc_id", "line_no").distinct())
+        wanted = places.groupBy("doc_id").agg(F.expr("collect_list(struct(node, line_no)) AS wanted"))
         nodes = (
             docs.join(broadcast_if_small(wanted), "doc_id")
             .select(F.split("text", "\n").alias("lines"), "wanted")
-            .selectExpr("inline(transform(wanted, it -> struct(it AS node, lines[it.line_no] AS value)))")
+            .selectExpr("inline(transform(wanted, line -> struct(line.node, lines[line.line_no] AS value)))")
         )
-        labels = SimilarSets(stage(nodes), similarity.percent, similarity.shingles).components(members)
-        later = broadcast_if_small(labels.where("node != component").select("node.*"))
-        first = signed.join(later, ["doc_id", "line_no"], "left_anti")
+        sets = SimilarSets(stage(nodes), similarity.percent, similarity.with_shingle_sets, _SKETCH_WORDS)
+        later = broadcast_if_small(stage(_later_lines(sets.components(members), places)))
+        first = signed.join(later, "node", "left_anti")
         return keep(first.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
 
 
+def _later_lines(labels: DataFrame, places: DataFrame) -> DataFrame:
+    """Every ``node`` that is not the first line of its component."""
+    placed = labels.join(broadcast_if_small(places), "node")
+    firsts = placed.groupBy("component").agg(F.expr("min_by(node, struct(doc_id, line_no)) AS node"))
+    return labels.select("node").join(firsts, "node", "left_anti")
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """The first occurrence of each line that is not blank and its number of ``copies``, under two hashes of it."""
     return (
@@ -121,44 +142,32 @@ def _with_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     This is one-permutation MinHash (Shrivastava and Li, 2014): a hash's top bits name its slot in the signature, a slot
     keeps its least hash, and an empty one borrows from the next that is filled.
     """
-    # With the two hashes among its keys, the aggregation finds its rows in place and needs no shuffle.
-    keys = ["digest", "checksum", "doc_id", "line_no", "copies"]
-    width, stride = similarity.shingle * _CHARACTER_BYTES, _SHINGLES_PER_ROW * _CHARACTER_BYTES
+    # With the digest among its keys, the aggregation finds its rows in place and needs no shuffle.
+    shingled, keys, hashes = similarity.hashed(lines, "line", per_row=16)
     slots = similarity.bands * similarity.rows
     shift = 65 - slots.bit_length()
-    hashes = {
-        f"hash_{offset}": f"xxhash64(substring(characters, least(start + {offset}, last), {width}))"
-        for offset in range(0, stride, _CHARACTER_BYTES)
-    }
     filled = " | ".join(f"shiftleft(1L, int({name} >>> {shift}))" for name in hashes)
 
     def minimum(slot: int) -> str:
-        """XOR with the mask makes the slot's hashes the least of all. The result is odd, or 0 for an empty slot."""
+        """XOR with the mask makes the slot's hashes the least of all. An empty slot gives null."""
         mask = f"{(slot << shift) - (1 << 63)}L"
         least = f"least({', '.join(f'{name} ^ {mask}' for name in hashes)})"
-        return f"coalesce((min({least}) FILTER (WHERE bit_get(filled, {slot}) = 1) ^ {mask}) | 1, 0)"
+        return f"min({least}) FILTER (WHERE filled & shiftleft(1L, {slot}) != 0) ^ {mask}"
 
-    signature = [f"minima[bit_count(filled & {(1 << slot) - 1}L) % size(minima)]" for slot in range(slots)]
+    signature = [f"get(minima, bit_count(filled & {(1 << slot) - 1}L))" for slot in range(slots)]
     bands = [", ".join(signature[band :: similarity.bands]) for band in range(similarity.bands)]
     buckets = (f"xxhash64({band}, {values}) AS band_{band}" for band, values in enumerate(bands))
     return (
-        lines.select(*keys, _characters(F.col("line")).alias("characters"))
-        .selectExpr("*", f"greatest(length(characters) - {width} + 1, 1) AS last")
-        .selectExpr("*", f"explode(sequence(1, last, {stride})) AS start")
-        .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in hashes.items()))
-        .selectExpr("*", f"{filled} AS filled")
+        shingled.selectExpr("*", f"{filled} AS filled")
         .groupBy(*keys)
         .agg(
-            F.expr(f"array_remove(array({', '.join(map(minimum, range(slots)))}), 0L) AS minima"),
+            F.expr(f"array_compact(array({', '.join(map(minimum, range(slots)))})) AS minima"),
             F.expr("bit_or(filled) AS filled"),
         )
+        .withColumn("minima", F.expr("concat(minima, slice(minima, 1, 1))"))
         .selectExpr("doc_id", "line_no", "copies", *buckets)
     )
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS)) == ""
-
-
-def _characters(line: Column) -> Column:
-    return F.encode(line, "UTF-32")
+    return F.ltrim(line, F.lit(_BLANKS)) == ""

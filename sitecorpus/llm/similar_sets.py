@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.components import connected_components
@@ -22,19 +22,19 @@ LANE_MEMBERS = 128
 GROUP_TESTS = 1 << 20
 """The sketch tests that one step spends on a group. Each further step that a group needs is 32 times as large."""
 
-SKETCH_WORDS = 32
-
 
 @dataclass(frozen=True)
 class SimilarSets:
     """Nodes whose sets link if their intersection is at least ``percent`` of their union.
 
-    ``nodes`` is a stored table of ``node`` and ``value``, and ``as_set`` makes an array of distinct hashes of a value.
+    ``nodes`` is a stored table of ``node`` and ``value``. ``with_items`` replaces the latter by distinct ``items``.
     """
 
     nodes: DataFrame
     percent: int
-    as_set: Callable[[Column], Column]
+    with_items: Callable[[DataFrame], DataFrame]
+    sketch_words: int = 32
+    """The 64-bit words of a sketch: a power of two. It should have more bits than most sets have items."""
 
     def components(self, members: DataFrame) -> DataFrame:
         """``node`` and ``component`` of the linked nodes, as if every two that share a bucket had been compared.
@@ -63,27 +63,27 @@ class SimilarSets:
         """Add the ``items`` of the column ``node``. Sets are larger than values, so they are made after the shuffle."""
         valued = self.nodes.toDF(node, "value").join(broadcast_if_small(rows), node)
         tasks = tasks_for(rows.sparkSession, input_bytes(self.nodes), 4 << 20)
-        return valued.repartition(tasks, *keys).withColumn("items", self.as_set(F.col("value"))).drop("value")
+        return self.with_items(valued.repartition(tasks, *keys))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The links among stored rows of ``pivot``, ``node`` and ``lane``. A pivot's set is made once for each lane."""
         lane = ["pivot", "lane"]
         pivots = self._with_sets(pairs.select(lane).distinct(), "pivot", *lane).withColumnRenamed("items", "others")
-        common, both = "size(array_intersect(items, others))", "(size(items) + size(others))"
+        similar = f"100L * (size(items) + size(others)) >= {100 + self.percent}L * size(array_union(items, others))"
         compared = self._with_sets(pairs, "node", *lane).join(pivots, lane)
-        return compared.where(f"{100 + self.percent}L * {common} >= {self.percent}L * {both}").select("pivot", "node")
+        return compared.where(similar).select("pivot", "node")
 
     def _plausible(self, waiting: DataFrame) -> DataFrame:
         """Pairs of a pivot and a member of another component of its group that the sketches cannot rule out.
 
         Each item flips one bit of its set's sketch, so the Hamming distance is at most the symmetric difference.
         """
-        words = [f"word_{number}" for number in range(SKETCH_WORDS)]
+        words = [f"word_{number}" for number in range(self.sketch_words)]
         flips = (f"bit_xor(IF(word = {number}, flip, 0L)) AS {name}" for number, name in enumerate(words))
         sketches = stage(
             self._with_sets(waiting.select("node").distinct(), "node", "node")
             .selectExpr("node", "explode_outer(items) AS item")
-            .selectExpr("node", f"(item >> 6) & {SKETCH_WORDS - 1} AS word", "shiftleft(1L, int(item & 63)) AS flip")
+            .selectExpr("*", f"(item >> 6) & {self.sketch_words - 1} AS word", "shiftleft(1L, int(item & 63)) AS flip")
             .groupBy("node")
             .agg(F.expr("count(*) AS size"), *map(F.expr, flips))
         )
