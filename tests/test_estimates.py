@@ -91,6 +91,6 @@ def test_pruning_at_lower_fidelity_keeps_that_share_of_the_scores(spark, sample)
     queries, best, found = sample.frame(spark, "search_queries"), Counter(), Counter()
     hits = rows_of(scoring.pruned_search(corpus_index(spark, sample.folder), queries, "query_id", fidelity=0.8))
     for sums, rows in ((best, exact_hits(sample)), (found, hits)):
-        for query_id, _, _, score in rows:
+        for query_id, *_, score in rows:
             sums[query_id] += score
     assert len(hits) == len(exact_hits(sample)) and all(found[query_id] >= 0.8 * best[query_id] for query_id in best)
