@@ -32,7 +32,7 @@ _THRESHOLD_STEPS = 1000
 
 
 def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Three embedding rows for each word, and the offset of each text. Row 0 is blank and pads every text's end.
+    """Three embedding rows for each word, and the offset of each text. Row 0 is blank and pads both ends of a text.
 
     Two hashes of the word make it unlikely that a harmless word is taken for an insult. One of its first bytes lets
     unseen forms of a known word count.
@@ -40,9 +40,9 @@ def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = plain_words(texts)
     hashes = np.stack([words.hashes, words.hashes >> 32, mix(first_bytes(words.heads, _PREFIX_BYTES))], axis=1)
     lengths = np.diff(words.offsets)
-    offsets = offsets_of(lengths + _SPAN)
+    offsets = offsets_of(lengths + 2 * (_SPAN - 1))
     rows = np.zeros((offsets[-1], hashes.shape[1]), np.int32)
-    rows[ranges(offsets[:-1], lengths)] = np.maximum(hashes & (BUCKETS - 1), 1)
+    rows[ranges(offsets[:-1] + _SPAN - 1, lengths)] = np.maximum(hashes & (BUCKETS - 1), 1)
     return rows, offsets
 
 

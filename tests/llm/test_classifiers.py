@@ -47,7 +47,9 @@ def test_the_network_learns_word_order_and_reads_whole_texts():
     texts = [f"{prose(n, n % 9)} {INSULT if n % 2 else HARMLESS} {prose(n + 999, n % 7)}" for n in range(600)]
     model = toxicity.fit_network(pa.array(texts[:500]), labels[:500])
     assert np.mean((model.scores(pa.array(texts[500:])) > 0.5) == labels[500:]) > 0.95
-    sizes = [9, 4093, 4094, 4095, 4096, 200_000]
+    alone = [model.scores(pa.array([text]))[0] for text in texts[:40]]
+    assert model.scores(pa.array(texts[:40])) == pytest.approx(alone, abs=1e-5)
+    sizes = [9, 4091, 4092, 4093, 4094, 4095, 4096, 200_000]
     scores = model.scores(pa.array([f"{'ba ' * size}{INSULT} ba ba ba" for size in sizes]))
     assert scores[0] > 0.5 and scores == pytest.approx(scores[0], abs=1e-5)
 
@@ -62,7 +64,7 @@ def test_thresholds_follow_each_language(spark, nothing_is_small):
     found = {row.doc_id: row for row in scored}
     assert len(scored) == len(rows) + len(ODD_ROWS)
     assert [found[number].flagged for number in range(len(kinds))] == [bool(kind[2]) for kind in kinds]
-    assert found[1].score == found[3].score and found[-1].score == found[-2].score
+    assert (found[1].score, found[-1].score) == pytest.approx((found[3].score, found[-2].score))
     assert found[-1].threshold == found[None].threshold == 0.7
 
 
