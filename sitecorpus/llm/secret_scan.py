@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.inputs import unused_name
-from sitecorpus.runtime.skew import lookup_join
-from sitecorpus.runtime.staging import stage, store_with_totals
+from sitecorpus.runtime.skew import lookup_join, prefilter
+from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals, store
 from sitecorpus.sources.commits import Commit, new_part
 
 _LEDGER = "blob binary, rule_version string, start bigint, end bigint"
@@ -80,18 +80,16 @@ class BlobLedger:
         commit = Commit.read(self.spark, self.folder)
         seen = self.entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
         pending = F.array_except(F.lit([rule.version for rule in self.rules]), F.coalesce("seen", F.array()))
-        blobs = (
-            versions.select(_blob().alias("blob"), "text")
-            .join(seen, "blob", "left")
-            .select("blob", "text", pending.alias("pending"))
-            .where("size(pending) > 0")
-            .dropDuplicates(["blob"])
-        )
-        part = new_part()
-        _, totals = store_with_totals(_findings(blobs, self.rules), commit.path(part), pairs="count_if(start IS NULL)")
-        if totals["pairs"]:
-            commit.advance({"parts": [*commit.record.get("parts", []), part]})
-        return totals["pairs"]
+        addressed = versions.select(_blob().alias("blob"), "text")
+        unseen = addressed.select("blob").distinct().join(seen, "blob", "left").select("blob", pending.alias("pending"))
+        with scratch_scope(self.spark):
+            unseen, totals = stage_with_totals(unseen.where("size(pending) > 0"), pairs="sum(size(pending))")
+            if totals["pairs"]:
+                blobs = prefilter(addressed, unseen, "blob").dropDuplicates(["blob"]).join(unseen, "blob")
+                part = new_part()
+                store(_findings(blobs, self.rules), commit.path(part))
+                commit.advance({"parts": [*commit.record.get("parts", []), part]})
+        return totals["pairs"] or 0
 
     def report(self, versions: DataFrame) -> DataFrame:
         """Add or replace ``secrets``: what the ledger holds for each row's ``text`` under the current rules."""
