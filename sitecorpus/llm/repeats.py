@@ -29,7 +29,7 @@ from sitecorpus.llm.arrays import (
 from sitecorpus.llm.inputs import one_per_id
 from sitecorpus.llm.suffix_array import first_occurrences
 from sitecorpus.runtime.shipping import ship_with_tasks
-from sitecorpus.runtime.skew import broadcast_if_small, lookup_join, tasks_for
+from sitecorpus.runtime.skew import lookup_join, tasks_for
 from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals
 
 ship_with_tasks(__name__)
@@ -62,12 +62,12 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     everything = F.expr(f"array(0, {_NO_END})")
     with scratch_scope(docs.sparkSession) as keep:
         doubtful = stage(_doubtful_windows(_pieces(texts.withColumn("edges", everything), length), length))
-        marked = texts.join(broadcast_if_small(doubtful), "doc_id", "left")
+        marked = texts.join(doubtful, "doc_id", "left")
         fresh = _first_windows(_pieces(marked.withColumn("edges", F.coalesce("edges", everything)), length), length)
         fresh = fresh.groupBy("doc_id").agg(F.collect_list("edge").alias("fresh"))
         edges = _toggled(F.concat(F.coalesce("edges", everything), F.coalesce("fresh", F.array())))
         repeated = keep(doubtful.join(fresh, "doc_id", "full").select("doc_id", edges.alias("edges")))
-    marked = texts.join(broadcast_if_small(repeated), "doc_id", "left")
+    marked = texts.join(repeated, "doc_id", "left")
     spans = let(_runs(F.coalesce("edges", everything), length), lambda runs: _covered(runs, length))
     return marked.select("doc_id", "bytes", spans.alias("spans")).select(
         "doc_id",
@@ -99,13 +99,15 @@ def _first_windows(pieces: DataFrame, length: int) -> DataFrame:
     An anchor with too many different fragments, as in a common line, is divided again by longer grams. The longest
     gram is the window itself, and equal fragments are merged before each shuffle, so no shard is unbounded.
     """
-    pieces, sharded, size = _first_copies(pieces.selectExpr("xxhash64(bytes) AS anchor", "*")), [], 0
+    pieces, sharded, size = _first_copies(pieces.selectExpr("xxhash64(bytes) AS digest", "*"), "digest"), [], 0
     for gram in _grams(length):
         fragments = pieces.mapInArrow(
-            partial(_fragments, length=length, gram=gram), "anchor long, doc_id long, start int, bytes binary"
+            partial(_fragments, length=length, gram=gram),
+            "anchor long, recurs boolean, doc_id long, start int, bytes binary",
         )
         fragments, totals = stage_with_totals(
-            _first_copies(fragments).selectExpr("*", "length(bytes) AS size"), size="coalesce(sum(size), 0)"
+            _first_copies(fragments, "anchor", "recurs").selectExpr("*", "length(bytes) AS size"),
+            size="coalesce(sum(size), 0)",
         )
         size += totals["size"]
         crowded = fragments.groupBy("anchor").agg(F.expr(f"sum(size) > {SHARD_BYTES} AS crowded")).where("crowded")
@@ -119,7 +121,7 @@ def _first_windows(pieces: DataFrame, length: int) -> DataFrame:
     shards = size // SHARD_BYTES + 1
     return (
         reduce(DataFrame.unionByName, sharded)
-        .selectExpr(f"pmod(xxhash64(anchor), {shards}) AS shard", "doc_id", "start", "bytes")
+        .selectExpr(f"pmod(xxhash64(anchor), {shards}) AS shard", "* EXCEPT (size)")
         .repartition(tasks_for(pieces.sparkSession, shards, _SHARDS_PER_TASK), "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(shard, length), "doc_id long, edge int")
@@ -130,10 +132,10 @@ def _grams(length: int) -> tuple[int, int, int]:
     return max(length // 4, 1), 3 * length // 4, length
 
 
-def _first_copies(fragments: DataFrame) -> DataFrame:
-    """Later copies of a fragment hold no first occurrence."""
-    firsts = fragments.groupBy("anchor", "bytes").agg(F.expr("min(struct(doc_id, start)) AS first"))
-    return firsts.select("anchor", "first.*", "bytes")
+def _first_copies(fragments: DataFrame, *derived: str) -> DataFrame:
+    """Later copies of a fragment hold no first occurrence. The columns ``derived`` follow from its bytes."""
+    firsts = fragments.groupBy(*derived, "bytes").agg(F.expr("min(struct(doc_id, start)) AS first"))
+    return firsts.select(*derived, "first.*", "bytes")
 
 
 def _pieces(texts: DataFrame, length: int) -> DataFrame:
@@ -219,7 +221,8 @@ def _cut(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple
     recurs = np.logical_or.reduceat(np.append(hashes[: len(anchors) - 1] == anchors[1:], False), cuts)
     windows, real = np.diff(cuts, append=len(anchors)), is_start[cuts]
     firsts = cuts[real]
-    return anchors[firsts].view(np.int64), np.searchsorted(offsets, firsts, "right") - 1, firsts, windows[real], recurs[real]
+    owners = np.searchsorted(offsets, firsts, "right") - 1
+    return anchors[firsts].view(np.int64), owners, firsts, windows[real], recurs[real]
 
 
 def _places(pieces: pa.RecordBatch, offsets: np.ndarray, owners: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
@@ -242,20 +245,24 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Itera
 def _fragments(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
     for pieces in small_batches(batches, "bytes", 4 * _CACHED_BYTES):
         data, offsets = flat_bytes(pieces["bytes"])
-        anchors, owners, firsts, windows, _ = _cut(data, offsets, length, gram)
+        anchors, owners, firsts, windows, recurs = _cut(data, offsets, length, gram)
         # Where the gram is the window, a fragment's later windows repeat its first.
         sizes = np.full_like(windows, length) if gram == length else windows + length - 1
         buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(data[ranges(firsts, sizes)])]
         text = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
-        yield pa.record_batch({"anchor": anchors} | _places(pieces, offsets, owners, firsts) | {"bytes": text})
+        places = _places(pieces, offsets, owners, firsts)
+        yield pa.record_batch({"anchor": anchors, "recurs": recurs} | places | {"bytes": text})
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     """In corpus order, the first start of a window among the fragments is its first in the corpus."""
     fragments = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks().to_batches()[0]
     data, offsets = flat_bytes(fragments["bytes"])
-    is_first = np.zeros(len(data), bool)
-    is_first[first_occurrences(data, _window_starts(offsets, length), length)] = True
+    # A fragment that is alone with its anchor, now that its copies are merged, has no window to be sorted against.
+    _, anchors = np.unique(fragments["anchor"].to_numpy(), return_inverse=True)
+    occurrences = np.bincount(anchors, 1 + fragments["recurs"].to_numpy(zero_copy_only=False))
+    contested, is_first = np.repeat(occurrences[anchors] > 1, np.diff(offsets)), _window_starts(offsets, length)
+    is_first[contested] = first_occurrences(data[contested], is_first[contested], length)
     edges = np.flatnonzero(np.diff(is_first, prepend=False))
     places = _places(fragments, offsets, np.searchsorted(offsets, edges, "right") - 1, edges)
     return pa.table(places).rename_columns(["doc_id", "edge"])

@@ -69,11 +69,13 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def first_occurrences(data: np.ndarray, is_start: np.ndarray, length: int) -> np.ndarray:
-    """Among the strings of ``length`` bytes that begin where ``is_start`` holds, the first start of each."""
+    """Of the strings of ``length`` bytes that begin where ``is_start`` holds, which occur there for the first time."""
     order = sort_suffixes(data, length)
     starts, loads = order[is_start[order]], eight_bytes(data)
     alike = np.arange(1, len(starts))
     for offset in range(0, length, 8):
         difference = loads[starts[alike] + offset] ^ loads[starts[alike - 1] + offset]
         alike = alike[first_bytes(difference, length - offset) == 0]
-    return np.minimum.reduceat(starts, np.delete(np.arange(len(starts)), alike))
+    is_first = np.zeros(len(data), bool)
+    is_first[np.minimum.reduceat(starts, np.delete(np.arange(len(starts)), alike))] = True
+    return is_first
