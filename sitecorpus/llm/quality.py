@@ -4,7 +4,7 @@ Every feature has a weight and a short vector, and each pair of features adds th
 over all pairs is half the square of the sum less the sum of the squares, so scoring takes time linear in the text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.llm.arrays import Words, flat_bytes, offsets_of, owners_of, ranges, run_heads, spaced_words, text_slices
+from sitecorpus.llm.arrays import Words, flat_bytes, offsets_of, owners_of, run_heads, spaced_words, text_slices
 from sitecorpus.llm.inputs import unused_name
 from sitecorpus.llm.training import MAX_BYTES, MAX_ROWS, Adagrad, labelled_sample, minibatches, sigmoid
 from sitecorpus.runtime.shipping import ship_with_tasks
@@ -103,19 +103,20 @@ def forward(weights: np.ndarray, bias: np.ndarray, features: Features) -> tuple[
 
 
 def fit_weights(
-    features: Features, labels: np.ndarray, epochs: int = 3, seed: int = 0
+    examples: list[Features], labels: np.ndarray, epochs: int = 3, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and the bias that minimise the logistic loss. Features that no row has keep zeros."""
     random = np.random.default_rng(seed)
     weights = np.zeros((_BUCKETS + (_LEVELS + 2) * _STATISTICS, 1 + RANK), np.float32)
-    seen = np.flatnonzero(np.bincount(features.numbers))
-    weights[seen, 1:] = 0.02 * random.standard_normal((len(seen), RANK))
-    bias, starts = np.zeros(1, np.float32), offsets_of(features.lengths)
+    seen = np.zeros(len(weights), bool)
+    for example in examples:
+        seen[example.numbers] = True
+    weights[seen, 1:] = 0.02 * random.standard_normal((seen.sum(), RANK), np.float32)
+    bias = np.zeros(1, np.float32)
     weight_steps, bias_steps = Adagrad(weights, rate=0.2, damping=1.0), Adagrad(bias, rate=0.2, damping=1.0)
     for batch in minibatches(len(labels), 32, epochs, 300, random):
-        lengths = features.lengths[batch]
-        chosen, owners = ranges(starts[batch], lengths), owners_of(lengths)
-        rows = Features(features.numbers[chosen], features.values[chosen], lengths)
+        rows = Features(*map(np.concatenate, zip(*(examples[number] for number in batch))))
+        owners = owners_of(rows.lengths)
         probabilities, terms, sums = forward(weights, bias, rows)
         errors = probabilities - labels[batch]
         slopes = sums[owners] - terms
@@ -150,6 +151,12 @@ def _hashed(metadata: Sequence[str]) -> Column:
     return F.array(*(F.xxhash64(F.lit(sql), F.expr(sql).cast("string")) for sql in metadata)).cast("array<bigint>")
 
 
+def _featurize_each(batch: pa.RecordBatch) -> Iterator[Features]:
+    numbers, values, lengths = featurize(batch["text"], batch["metadata"])
+    cuts = np.cumsum(lengths[:-1])
+    return map(Features, np.split(numbers, cuts), np.split(values, cuts), lengths[:, None])
+
+
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -159,11 +166,8 @@ def train_quality(
 ) -> FactorisationMachine:
     """Fit the machine to ``labels`` (``doc_id``, ``label``), on at most ``max_rows`` texts of ``max_bytes`` in all."""
     inputs = docs.select("doc_id", "text", _hashed(metadata).alias("metadata"))
-    sample = labelled_sample(inputs, labels, max_rows, max_bytes)
-    nothing = Features(np.empty(0, np.int32), np.empty(0, np.float32), np.empty(0, np.int64))
-    parts = [featurize(sample["text"][part], sample["metadata"][part]) for part in text_slices(sample["text"])]
-    features = Features(*map(np.concatenate, zip(nothing, *parts)))
-    return FactorisationMachine(*fit_weights(features, sample["label"].to_numpy()), tuple(metadata))
+    sample = labelled_sample(inputs, labels, _featurize_each, max_rows, max_bytes)
+    return FactorisationMachine(*fit_weights(*sample), tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "score") -> DataFrame:

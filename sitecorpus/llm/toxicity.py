@@ -89,13 +89,16 @@ class ConvolutionalClassifier:
         return toxicity(text)
 
 
-def fit_network(texts: pa.Array, labels: np.ndarray, epochs: int = 4, seed: int = 0) -> ConvolutionalClassifier:
+def encode_each(texts: pa.Array) -> list[np.ndarray]:
+    rows, offsets = _encode(texts)
+    return np.split(rows, offsets[1:-1])
+
+
+def fit_network(
+    documents: list[np.ndarray], labels: np.ndarray, epochs: int = 4, seed: int = 0
+) -> ConvolutionalClassifier:
     """Train all layers by backpropagation of the logistic loss, with a share of the embedding rows blanked."""
     random = np.random.default_rng(seed)
-    documents = []
-    for part in text_slices(texts):
-        rows, offsets = _encode(texts[part])
-        documents += np.split(rows, offsets[1:-1])
     used = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
     model = _untrained(documents, labels, used, random)
     embeddings = Adagrad(model.embeddings, rate=0.2, damping=1.0)
@@ -156,8 +159,8 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_bytes: int = MAX_BYTES
 ) -> ConvolutionalClassifier:
     """Fit the network to ``labels`` (``doc_id``, ``label``), on at most ``max_rows`` texts of ``max_bytes`` in all."""
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, max_rows, max_bytes)
-    return fit_network(sample["text"], sample["label"].to_numpy())
+    texts = docs.select("doc_id", "text")
+    return fit_network(*labelled_sample(texts, labels, lambda batch: encode_each(batch["text"]), max_rows, max_bytes))
 
 
 def score_toxicity(

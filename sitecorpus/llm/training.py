@@ -1,11 +1,13 @@
 """What the classifiers share: clean labels, a bounded training sample and a gradient optimiser."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sitecorpus.llm.inputs import one_per_id
 from sitecorpus.runtime.shipping import ship_with_tasks
@@ -16,6 +18,8 @@ ship_with_tasks(__name__)
 MAX_ROWS = 12_000
 MAX_BYTES = 48 << 20
 
+_ROWS_AT_ONCE = 100
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a row's ``doc_id`` falls into a fold. The split depends on nothing else, so it lasts as data grows."""
@@ -28,8 +32,10 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.expr("int(max(label)) AS label"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.RecordBatch:
-    """Rows of ``docs`` with their ``label``: at most ``max_rows``, with at most ``max_bytes`` of whole texts.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, encode: Callable[[pa.RecordBatch], Iterable], max_rows: int, max_bytes: int
+) -> tuple[list, np.ndarray]:
+    """What ``encode`` makes of each of at most ``max_rows`` rows with ``max_bytes`` of whole texts, and their labels.
 
     They are chosen and ordered by a hash of ``doc_id``, so partitioning has no effect on a model.
     """
@@ -44,8 +50,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
                 room -= size
             else:
                 too_large.append(doc_id)
-        sample = rows.where(~F.col("doc_id").isin(too_large)).toArrow().sort_by("doc_id")
-    return pa.record_batch([column.combine_chunks() for column in sample.columns], sample.schema)
+        sample = rows.where(~F.col("doc_id").isin(too_large)).orderBy(*order).limit(max_rows).toLocalIterator()
+        examples, targets, schema = [], [], to_arrow_schema(rows.schema)
+        while batch := [row.asDict() for row in islice(sample, _ROWS_AT_ONCE)]:
+            examples += encode(pa.RecordBatch.from_pylist(batch, schema))
+            targets += [row["label"] for row in batch]
+    return examples, np.array(targets, np.int64)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

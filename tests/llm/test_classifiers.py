@@ -35,17 +35,21 @@ def test_held_out_accuracy(spark, large_sample, query, label, folds, fold, thres
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     docs = spark.createDataFrame([(number, "x" * 10 * number) for number in range(50)] * 2, DOCUMENTS)
     labels = spark.createDataFrame([(n, n % 3) for n in range(99)] + [(0, 1), (None, 1), (1, None)], LABELS)
-    sample = labelled_sample(docs, labels, max_rows=20, max_bytes=3000)
-    assert 5 < len(sample) < 20 and sum(map(len, sample["text"].to_pylist())) <= 3000
-    assert sample == labelled_sample(docs.repartition(5), labels.repartition(4), max_rows=20, max_bytes=3000)
-    whole = labelled_sample(docs, labels, max_rows=99, max_bytes=10**6).to_pylist()
-    assert {row["doc_id"]: row["label"] for row in whole} == {n: n % 3 for n in range(50) if n % 3 < 2} | {0: 1}
+
+    def drawn(rows, max_rows, max_bytes):
+        ids, targets = labelled_sample(rows, labels, lambda batch: batch["doc_id"].to_pylist(), max_rows, max_bytes)
+        return list(zip(ids, targets))
+
+    sample = drawn(docs, 20, 3000)
+    assert 5 < len(sample) < 20 and sum(10 * doc_id for doc_id, _ in sample) <= 3000
+    assert sample == drawn(docs.repartition(5), 20, 3000)
+    assert dict(drawn(docs, 99, 10**6)) == {n: n % 3 for n in range(50) if n % 3 < 2} | {0: 1}
 
 
 def test_the_network_learns_word_order_and_reads_whole_texts():
     labels = np.arange(600) % 2
     texts = [f"{prose(n, n % 9)} {INSULT if n % 2 else HARMLESS} {prose(n + 999, n % 7)}" for n in range(600)]
-    model = toxicity.fit_network(pa.array(texts[:500]), labels[:500])
+    model = toxicity.fit_network(toxicity.encode_each(pa.array(texts[:500])), labels[:500])
     assert np.mean((model.scores(pa.array(texts[500:])) > 0.5) == labels[500:]) > 0.95
     alone = [model.scores(pa.array([text]))[0] for text in texts[:40]]
     assert model.scores(pa.array(texts[:40])) == pytest.approx(alone, abs=1e-5)
