@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.inputs import one_per_id, unused_name
-from sitecorpus.runtime.skew import broadcast_if_small
 from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals
 
 logger = logging.getLogger(__name__)
@@ -72,7 +71,7 @@ def mixing_rates(
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each document as often as ``rates`` has ``copies`` of it, numbered from 1 in a new or replaced ``copy_no``."""
     copies = unused_name(docs, "copies")
-    drawn = broadcast_if_small(rates.where("copies > 0").selectExpr("doc_id", f"copies AS {copies}"))
+    drawn = rates.where("copies > 0").selectExpr("doc_id", f"copies AS {copies}")
     chosen = one_per_id(docs, "doc_id", "text").join(drawn, "doc_id")
     return chosen.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
