@@ -1,6 +1,7 @@
 """NumPy views of Arrow text, so that tasks hash words and shingles without a Python loop over them."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -130,8 +131,19 @@ def _words(texts: pa.Array, translation: bytes) -> Words:
 
 def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each position on. Zeros follow the end."""
-    combined = hashes.copy()
-    for step in range(1, width):
-        combined *= GOLDEN
-        combined[:-step] += hashes[step:]
+    combined, covered = hashes, 1
+    while covered < width:
+        step, following = (covered, combined) if 2 * covered <= width else (1, hashes)
+        combined = combined * np.uint64(pow(int(GOLDEN), step, 1 << 64))
+        combined[:-covered] += following[covered:]
+        covered += step
     return mix(combined)
+
+
+def distinct_within(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lists of these lengths in a row, which are sorted in place, their distinct values and how many each has."""
+    for start, end in pairwise(offsets_of(lengths).tolist()):
+        values[start:end].sort()
+    owners = owners_of(lengths)
+    distinct = run_heads(owners, values)
+    return values[distinct], np.bincount(owners[distinct], minlength=len(lengths))

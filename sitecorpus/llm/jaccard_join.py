@@ -12,7 +12,6 @@ by the XOR of the numbers of its set bits. `SimilarSets` folds it for the Hammin
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.arrays import (
+    distinct_within,
     lists,
     mix,
     offsets_of,
@@ -59,12 +59,8 @@ class _Sets:
         apart = np.zeros(starts[-1], np.uint64)
         apart[ranges(starts[:-1], lengths)] = words.hashes
         counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
-        hashes, owners = shingle_hashes(apart, width)[ranges(starts[:-1], counts)], owners_of(counts)
-        for start, end in pairwise(offsets_of(counts).tolist()):
-            hashes[start:end].sort()
-        distinct = run_heads(owners, hashes)
-        sizes = np.bincount(owners[distinct], minlength=len(lengths))
-        return cls(batch["doc_id"].to_numpy(), hashes[distinct], sizes, percent)
+        hashes = shingle_hashes(apart, width)[ranges(starts[:-1], counts)]
+        return cls(batch["doc_id"].to_numpy(), *distinct_within(hashes, counts), percent)
 
     def bands(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each set and band: the set, the band, its number of blocks, and how many a partner can differ in.

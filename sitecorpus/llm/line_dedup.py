@@ -1,68 +1,19 @@
-"""Fuzzy line deduplication by MinHash, in DataFrame functions only.
+"""Fuzzy line deduplication by MinHash.
 
 Equal lines are merged first. Each distinct line gets a signature over all its character shingles, lines that agree
 in a band of it are compared by exact Jaccard similarity, and of each component of similar lines the first one stays.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.inputs import one_per_id, unused_name
+from sitecorpus.llm.line_hashing import LineSimilarity
 from sitecorpus.llm.similar_sets import SimilarSets
 from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
 from sitecorpus.runtime.staging import scratch_scope, stage
 
 _BLANKS = " \t\r\v\f"
-_CHARACTER_BYTES = 4
-"""Shingles are cut from UTF-32, where a character is found without walking through those before it."""
-
-_SKETCH_WORDS = 8
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are similar if their sets of ``shingle`` characters in a row overlap by ``percent`` of their union.
-
-    A pair of similarity ``s`` is compared with probability ``1 - (1 - s ** rows) ** bands``: by default 98.5% at 0.8
-    and 99.98% at 0.9. The product of ``bands`` and ``rows`` must be a power of two, from 2 to 64.
-    """
-
-    shingle: int = 8
-    percent: int = 80
-    bands: int = 8
-    rows: int = 4
-
-    def __post_init__(self):
-        if self.bands * self.rows not in (2, 4, 8, 16, 32, 64) or self.shingle < 1 or not 0 < self.percent <= 100:
-            raise ValueError(f"Unusable settings: {self}")
-
-    def hashed(self, rows: DataFrame, line: str, per_row: int) -> tuple[DataFrame, list[str], list[str]]:
-        """Replace the column ``line`` by the hashes of all its shingles. A line shorter than one is its own shingle.
-
-        They lie ``per_row`` side by side, because an aggregation's cost is per row; the last one fills up its row.
-        Returns the rows, the names of the other columns and those of the hashes.
-        """
-        width, stride = self.shingle * _CHARACTER_BYTES, per_row * _CHARACTER_BYTES
-        keys = [column for column in rows.columns if column != line]
-        hashes = {
-            f"hash_{offset}": f"xxhash64(substring(characters, least(start + {offset}, last), {width}))"
-            for offset in range(0, stride, _CHARACTER_BYTES)
-        }
-        shingled = (
-            rows.select(*keys, F.encode(line, "UTF-32").alias("characters"))
-            .selectExpr("*", f"greatest(length(characters) - {width} + 1, 1) AS last")
-            .selectExpr("*", f"explode(sequence(1, last, {stride})) AS start")
-            .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in hashes.items()))
-        )
-        return shingled, keys, list(hashes)
-
-    def with_shingle_sets(self, rows: DataFrame) -> DataFrame:
-        """Replace the line in ``value`` by its distinct shingles as ``items``."""
-        shingled, keys, hashes = self.hashed(rows, "value", per_row=48)
-        items = F.array_distinct(F.flatten(F.collect_list(F.array(*hashes))))
-        return shingled.groupBy(keys).agg(items.alias("items"))
 
 
 def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -99,7 +50,7 @@ def _remaining(lines: Column, kept: Column) -> Column:
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``doc_id`` and the numbers of its lines that are the first of their component."""
     with scratch_scope(docs.sparkSession) as keep:
-        signed = _with_buckets(_distinct_lines(docs), similarity)
+        signed = similarity.with_buckets(_distinct_lines(docs, similarity)).drop("digest", "checksum")
         signed = stage(signed.withColumn("node", F.monotonically_increasing_id()))
         banded = signed.unpivot(["node", "doc_id", "line_no", "copies"], None, "band", "bucket").drop("band")
         shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
@@ -112,7 +63,7 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
             .select(F.split("text", "\n").alias("lines"), "wanted")
             .selectExpr("inline(transform(wanted, line -> struct(line.node, lines[line.line_no] AS value)))")
         )
-        sets = SimilarSets(stage(nodes), similarity.percent, similarity.with_shingle_sets, _SKETCH_WORDS)
+        sets = SimilarSets(stage(nodes), similarity.percent, similarity.with_shingle_sets)
         later = broadcast_if_small(stage(_later_lines(sets.components(members), places)))
         first = signed.join(later, "node", "left_anti")
         return keep(first.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
@@ -125,49 +76,18 @@ def _later_lines(labels: DataFrame, places: DataFrame) -> DataFrame:
     return labels.select("node").join(firsts, "node", "left_anti")
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
+def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The first occurrence of each line that is not blank and its number of ``copies``, under two hashes of it."""
+    first = F.min(F.struct("doc_id", "line_no", "value")).alias("first")
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(~_is_blank(F.col("line")))
+        .withColumn("value", similarity.shuffled_form(F.col("line")))
         .groupBy(F.xxhash64("line").alias("digest"), F.crc32("line").alias("checksum"))
-        .agg(F.expr("min(struct(doc_id, line_no, line)) AS first"), F.expr("count(*) AS copies"))
+        .agg(first, F.expr("count(*) AS copies"))
         .select("digest", "checksum", "copies", "first.*")
     )
 
 
-def _with_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``doc_id``, ``line_no``, ``copies``, and a column with the hash of each band of the line's signature.
-
-    This is one-permutation MinHash (Shrivastava and Li, 2014): a hash's top bits name its slot in the signature, a slot
-    keeps its least hash, and an empty one borrows from the next that is filled.
-    """
-    # With the digest among its keys, the aggregation finds its rows in place and needs no shuffle.
-    shingled, keys, hashes = similarity.hashed(lines, "line", per_row=16)
-    slots = similarity.bands * similarity.rows
-    shift = 65 - slots.bit_length()
-    filled = " | ".join(f"shiftleft(1L, int({name} >>> {shift}))" for name in hashes)
-
-    def minimum(slot: int) -> str:
-        """XOR with the mask makes the slot's hashes the least of all. An empty slot gives null."""
-        mask = f"{(slot << shift) - (1 << 63)}L"
-        least = f"least({', '.join(f'{name} ^ {mask}' for name in hashes)})"
-        return f"min({least}) FILTER (WHERE filled & shiftleft(1L, {slot}) != 0) ^ {mask}"
-
-    signature = [f"get(minima, bit_count(filled & {(1 << slot) - 1}L))" for slot in range(slots)]
-    bands = [", ".join(signature[band :: similarity.bands]) for band in range(similarity.bands)]
-    buckets = (f"xxhash64({band}, {values}) AS band_{band}" for band, values in enumerate(bands))
-    return (
-        shingled.selectExpr("*", f"{filled} AS filled")
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"array_compact(array({', '.join(map(minimum, range(slots)))})) AS minima"),
-            F.expr("bit_or(filled) AS filled"),
-        )
-        .withColumn("minima", F.expr("concat(minima, slice(minima, 1, 1))"))
-        .selectExpr("doc_id", "line_no", "copies", *buckets)
-    )
-
-
 def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(_BLANKS)) == ""

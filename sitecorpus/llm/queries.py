@@ -9,6 +9,7 @@ from sitecorpus.llm.embedding_dedup import near_duplicates
 from sitecorpus.llm.inputs import read
 from sitecorpus.llm.jaccard_join import similar_documents
 from sitecorpus.llm.line_dedup import dedupe_lines
+from sitecorpus.llm.line_hashing import VectorisedLineSimilarity
 from sitecorpus.llm.mixing import mixing_rates
 from sitecorpus.llm.quality import FactorisationMachine, score_quality, train_quality
 from sitecorpus.llm.repeats import remove_repeats
@@ -122,7 +123,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, exactly or nearly."""
-    return dedupe_lines(read(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+    deduped = dedupe_lines(read(spark, data_dir, "documents"), VectorisedLineSimilarity())
+    return deduped.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

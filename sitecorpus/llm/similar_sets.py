@@ -22,6 +22,8 @@ LANE_MEMBERS = 128
 GROUP_TESTS = 1 << 20
 """The sketch tests that one step spends on a group. Each further step that a group needs is 32 times as large."""
 
+SKETCH_WORDS = 32
+
 
 @dataclass(frozen=True)
 class SimilarSets:
@@ -33,8 +35,6 @@ class SimilarSets:
     nodes: DataFrame
     percent: int
     with_items: Callable[[DataFrame], DataFrame]
-    sketch_words: int = 32
-    """The 64-bit words of a sketch: a power of two. It should have more bits than most sets have items."""
 
     def components(self, members: DataFrame) -> DataFrame:
         """``node`` and ``component`` of the linked nodes, as if every two that share a bucket had been compared.
@@ -78,16 +78,17 @@ class SimilarSets:
 
         Each item flips one bit of its set's sketch, so the Hamming distance is at most the symmetric difference.
         """
-        words = [f"word_{number}" for number in range(self.sketch_words)]
+        words = [f"word_{number}" for number in range(SKETCH_WORDS)]
         flips = (f"bit_xor(IF(word = {number}, flip, 0L)) AS {name}" for number, name in enumerate(words))
         sketches = stage(
             self._with_sets(waiting.select("node").distinct(), "node", "node")
             .selectExpr("node", "explode_outer(items) AS item")
-            .selectExpr("*", f"(item >> 6) & {self.sketch_words - 1} AS word", "shiftleft(1L, int(item & 63)) AS flip")
+            .selectExpr("*", f"(item >> 6) & {SKETCH_WORDS - 1} AS word", "shiftleft(1L, int(item & 63)) AS flip")
             .groupBy("node")
             .agg(F.expr("count(*) AS size"), *map(F.expr, flips))
         )
-        sketched, lane = sketches.join(broadcast_if_small(waiting), "node"), ["leader", "lane"]
+        # Columns that cannot be null keep the code of the test small enough for the JVM to compile it.
+        sketched, lane = sketches.fillna(0, words).join(broadcast_if_small(waiting), "node"), ["leader", "lane"]
         pivots = sketched.where("is_pivot").drop("lane")
         pivots = lookup_join(pivots, waiting.select(lane).distinct(), ["leader"], "inner", split_by="node")
         distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)

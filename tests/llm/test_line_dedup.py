@@ -1,8 +1,13 @@
 from itertools import combinations
 
-from sitecorpus.llm.line_dedup import LineSimilarity, dedupe_lines
+import pytest
+
+from sitecorpus.llm.line_dedup import dedupe_lines
+from sitecorpus.llm.line_hashing import LineSimilarity, VectorisedLineSimilarity
 from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose
 
+either_form = pytest.mark.parametrize("form", [LineSimilarity, VectorisedLineSimilarity])
+
 
 def shingles(line: str) -> set[str]:
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
@@ -28,7 +33,8 @@ def found(frame) -> dict:
     return {doc_id: (row.text, row.n_lines, row.n_removed) for doc_id, row in by_id(frame).items()}
 
 
-def test_odd_documents(spark):
+@either_form
+def test_odd_documents(spark, form):
     line, long = prose(1, 60), prose(2, 30_000)
     texts = {
         4: f"{line}\n\n{prose(3, 20)}\n \nHome",
@@ -43,7 +49,7 @@ def test_odd_documents(spark):
         12: long,
         1 << 60: f"{edited(long, 3, 50)}\nlast words",
     }
-    result = dedupe_lines(documents(spark, texts, "kept", "lines", "line", "n_removed"))
+    result = dedupe_lines(documents(spark, texts, "kept", "lines", "line", "n_removed"), form())
     assert found(result) == brute_force(texts)
     assert {(row.kept, row.lines, row.line) for row in result.collect()} == {("mine", "mine", "mine")}
     assert found(result)[1 << 60][0] == "last words"
@@ -57,9 +63,10 @@ def test_chains_and_a_hot_line_with_many_variants(spark, nothing_is_small):
     assert found(dedupe_lines(documents(spark, texts), LineSimilarity(bands=16, rows=2))) == brute_force(texts)
 
 
-def test_the_default_bands_find_nearly_all_pairs_and_no_others(spark):
+@either_form
+def test_the_default_bands_find_nearly_all_pairs_and_no_others(spark, form):
     pairs = [(prose(seed, 15 + seed % 40), edited(prose(seed, 15 + seed % 40), -seed - 999, 2)) for seed in range(900)]
-    result = found(dedupe_lines(spark.createDataFrame(list(enumerate(map("\n".join, pairs))), DOCUMENTS)))
+    result = found(dedupe_lines(spark.createDataFrame(list(enumerate(map("\n".join, pairs))), DOCUMENTS), form()))
     similar = {number for number, (a, b) in enumerate(pairs) if similarity(shingles(a), shingles(b)) >= 0.8}
     removed = {number for number, (_, _, count) in result.items() if count}
     assert len(similar) > 200 and removed <= similar and len(removed) >= 0.98 * len(similar)
