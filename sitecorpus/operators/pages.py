@@ -9,7 +9,7 @@ from sitecorpus.functions.text import content_hash, plain_text, tidy_markdown
 from sitecorpus.functions.urls import page_id
 from sitecorpus.runtime.ranking import first_per_group, top_by_own_limit, top_per_group
 from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, spread
-from sitecorpus.runtime.staging import stage_with_totals
+from sitecorpus.runtime.staging import stage, stage_with_totals
 
 PAGE_ORDER = (
     "source_url",
@@ -108,11 +108,11 @@ def fetch_page(pages: DataFrame, wanted_id: str) -> Row:
 
 def fetch_many(pages: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """The page for each row of ``requests`` (``key``, ``page_id``), or an ``error`` for that row alone."""
-    requests = requests.select(key, "page_id")
+    requests = stage(requests.select(key, "page_id"))
     found = unique_pages(prefilter(pages, requests, "page_id"))
     if not is_small(requests):
         found = found.join(requests.select("page_id").distinct(), "page_id", "left_semi")
-    return lookup_join(requests, found.select(*FETCH_COLUMNS), ["page_id"], "left", split_by=key).selectExpr(
+    return lookup_join(requests, stage(found.select(*FETCH_COLUMNS)), ["page_id"], "left", split_by=key).selectExpr(
         key, *FETCH_COLUMNS, f"IF(source_url IS NULL, concat('{_UNKNOWN_PAGE}', page_id), NULL) AS error"
     )
 

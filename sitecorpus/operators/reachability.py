@@ -47,7 +47,7 @@ def shortest_depths(edges: DataFrame, starts: DataFrame, block_edges: int = BLOC
     blocks = totals["edges"] // block_edges + 1
     pending = starts.selectExpr(*_VISIT, "site AS cell", "0 AS depth")
     edges, pending = _first_cells(edges, pending, blocks, block_edges)
-    pending, parts = stage(pending), []
+    parts = []
     for step in count(1):
         found = _expand(edges, pending, blocks)
         if parts:

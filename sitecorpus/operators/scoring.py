@@ -153,7 +153,8 @@ def pruned_search(
     asked = query_terms(queries.select(key, "query_text"), index.stemmed).drop("term_count")
     postings = prefilter(index.table("postings", asked), asked, "term")
     postings = postings.selectExpr("term", "page_id", f"{_saturation(index)} AS score")
-    bounds = (
+    postings = stage(postings) if long_queries else postings
+    bounds = stage(
         score_bounds(postings, ["term"], limit)
         .withColumnRenamed("pages", "df")
         .selectExpr("*", f"{index.idf} AS idf")

@@ -20,6 +20,8 @@ _LANES_PER_TASK = 16
 _SKETCH_ITEMS = range(10_000, 1_000_001)
 _MOST_TASKS = 200_000
 
+_measured_bytes: dict[tuple[int, int], int] = {}
+
 
 def _plan_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
@@ -36,12 +38,16 @@ def is_small(rows: DataFrame) -> bool:
 
     Staged tables were measured while they were written. Any other is read once to measure it.
     """
-    if max(input_bytes(rows), _plan_bytes(rows._jdf.queryExecution().analyzed())) > BROADCAST_BYTES:
+    stored = max(input_bytes(rows), _plan_bytes(rows._jdf.queryExecution().analyzed()))
+    if stored > BROADCAST_BYTES:
         return False
     known = staged_bytes(rows)
     if known is not None and known <= BROADCAST_BYTES:
         return True
-    return rows.selectExpr(total_bytes(rows.schema)).first()[0] <= BROADCAST_BYTES
+    key = rows.semanticHash(), stored
+    if key not in _measured_bytes:
+        _measured_bytes[key] = rows.selectExpr(total_bytes(rows.schema)).first()[0]
+    return _measured_bytes[key] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
