@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from sitecorpus.llm.arrays import lists, offsets_of, run_heads
@@ -91,7 +92,9 @@ def capture_histories(captures: DataFrame) -> DataFrame:
         pieces = StructType().add("shard", "integer").add("piece", ArrayType(keyed.schema))
         merged = StructType(list(keyed.schema)).add("shard", "integer").add("place", "long")
         runs = keyed.mapInArrow(partial(_sorted_runs, splitters=splitters), pieces)
-        index = chained(stage(runs.groupBy("shard").applyInArrow(_merge_shard, merged)))
+        # Times reach a task in the session's zone, and must leave it in UTC.
+        in_utc = to_arrow_schema(merged)
+        index = chained(stage(runs.groupBy("shard").applyInArrow(lambda it: _merge_shard(it).cast(in_utc), merged)))
 
         starts = index.groupBy("url_key").agg(F.expr("min(position) AS first"), F.expr("count(*) AS size"))
         histories = lookup_join(index, stage(starts.where("size > 1")), ["url_key"], "left", split_by="position")

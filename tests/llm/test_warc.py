@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.llm import capture_index, queries, warc
 from sitecorpus.llm.inputs import read
+from sitecorpus.runtime.session import session_settings
 from tests.llm.support import by_id, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -81,7 +82,8 @@ def test_histories_are_ordered_across_runs_and_shards(spark, monkeypatch, nothin
     times = [None, *(start + timedelta(days=days) for days in range(20))]
     rows = [(page_id, generator.choice(urls), generator.choice(times)) for page_id in range(-400, 500)]
     captures = spark.createDataFrame([*rows, rows[0]], "page_id bigint, url string, captured_at timestamp")
-    index = capture_index.capture_histories(with_clashes(captures, "key", "shard", "position").repartition(7))
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Stockholm"}):
+        index = capture_index.capture_histories(with_clashes(captures, "key", "shard", "position").repartition(7))
     index = index.orderBy("position").collect()
     assert [row.position for row in index] == list(range(len(rows) + 1))
     assert index == sorted(index, key=lambda row: (row.url_key, row.captured_at or datetime.min, row.page_id))
