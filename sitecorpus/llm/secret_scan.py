@@ -25,7 +25,7 @@ _LEDGER = "blob binary, rule_version string, start bigint, end bigint"
 class Rule:
     """The leftmost matches of a Java ``pattern``, which do not overlap and must not be empty.
 
-    A match is then dropped if its ``group`` has fewer than ``min_length`` characters.
+    The secret is the ``group`` with which a match ends. It is dropped if it has fewer than ``min_length`` characters.
     """
 
     kind: str
@@ -158,5 +158,5 @@ def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .selectExpr("blob", "rule_version", "min_length", "posexplode_outer(parts) AS (number, part)")
         .selectExpr("*", "sum(part.gap + part.size) OVER (PARTITION BY blob, rule_version ORDER BY number) AS reach")
         .where("part.size IS NULL OR part.value >= min_length")
-        .selectExpr("blob", "rule_version", "reach - part.size AS start", "start + part.size AS end")
+        .selectExpr("blob", "rule_version", "reach - part.value AS start", "start + part.value AS end")
     )
