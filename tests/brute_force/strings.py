@@ -27,7 +27,7 @@ def tidy(markdown):
 
 
 def plain_text(markdown):
-    return normalize_text(" ".join(markdown.split("#")))
+    return normalize_text(markdown.replace("#", " "))
 
 
 def split_url(url):
@@ -47,7 +47,7 @@ def origin(url):
 
 def page_id(url):
     _, authority, path, _ = split_url(url)
-    return "__".join(((authority or "") + (path.rstrip("/") or "/")).split("/"))
+    return ((authority or "") + (path.rstrip("/") or "/")).replace("/", "__")
 
 
 def request_key(url):
