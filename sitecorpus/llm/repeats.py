@@ -42,6 +42,7 @@ PIECE_WINDOWS = 1 << 16
 
 _SHARDS_PER_TASK = 32
 _CACHED_BYTES = 1 << 15
+_CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 _NO_END = (1 << 31) - 1
 
 
@@ -251,12 +252,14 @@ def _fragments(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Ite
         buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(data[ranges(firsts, sizes)])]
         text = pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
         places = _places(pieces, offsets, owners, firsts)
-        yield pa.record_batch({"anchor": anchors, "recurs": recurs} | places | {"bytes": text})
+        found = pa.record_batch({"anchor": anchors, "recurs": recurs} | places | {"bytes": text}).sort_by(_CORPUS_ORDER)
+        # Text that repeats one word falls into a great many fragments, of which few differ.
+        yield found.take(np.unique(found["bytes"].dictionary_encode().indices, return_index=True)[1])
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
     """In corpus order, the first start of a window among the fragments is its first in the corpus."""
-    fragments = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks().to_batches()[0]
+    fragments = shard.sort_by(_CORPUS_ORDER).combine_chunks().to_batches()[0]
     data, offsets = flat_bytes(fragments["bytes"])
     # A fragment that is alone with its anchor, now that its copies are merged, has no window to be sorted against.
     _, anchors = np.unique(fragments["anchor"].to_numpy(), return_inverse=True)
