@@ -186,7 +186,8 @@ def pruned_search(
         .agg(F.expr("sum(idf * score) AS score"))
         .where("score >= needed_together")
     )
-    return best_hits(_full_scores(postings, asked, candidates, key), [key], limit)
+    hits = best_hits(_full_scores(postings, asked, candidates, key), [key], limit)
+    return hits.select(key, "rank", "page_id", "matched_terms", "score")
 
 
 def _with_probed_floor(postings: DataFrame, asked: DataFrame, key: str, limit: int) -> DataFrame:
