@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.runtime import files
+from sitecorpus.runtime.memory import trim_native_memory
 from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.sizes import total_bytes
 
@@ -73,6 +74,7 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    trim_native_memory(rows.sparkSession)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from sitecorpus.operators.redirects import follow_chains
-from sitecorpus.runtime import files, skew, staging
+from sitecorpus.runtime import files, memory, skew, staging
 from sitecorpus.runtime.ranking import top_per_group
 from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.skew import is_small, lookup_join
@@ -53,6 +53,14 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, tmp_
         assert skew.input_bytes(stored) < 1 << 20 and not is_small(stored) and is_small(stored.select("id"))
 
 
+def test_native_memory_is_trimmed_at_intervals(spark, monkeypatch, caplog):
+    monkeypatch.setattr(memory, "_next_trim", 0)
+    with caplog.at_level("DEBUG", memory.__name__):
+        memory.trim_native_memory(spark)
+        memory.trim_native_memory(spark)
+    assert sum(record.name == memory.__name__ for record in caplog.records) == 1
+
+
 def test_only_what_this_process_made_is_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     own = files.claim(spark, str(tmp_path / "own"))
