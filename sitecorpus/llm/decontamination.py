@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, by BM25 retrieval and a check of the overlap.
 
-Items are indexed in chunks. Documents are cut into passages that overlap by a chunk's length, so a copied chunk lies
-whole in some passage, and every passage is a query. A chunk's weights are scaled by its score against itself, which
-lets one threshold serve all lengths. What is retrieved is then checked for runs of equal words.
+Items are indexed in chunks, with margins that hold every n-gram which touches a chunk's own words. Documents are cut
+into passages that overlap by a chunk's length, so a copied chunk lies whole in some passage, and every passage is a
+query. A leak can be pieced together from single n-grams, so a chunk is retrieved from the score of its lightest n-gram
+on. What is retrieved is then checked for runs of equal words, which gives the overlap with the whole item exactly.
 """
 
 from collections.abc import Iterator
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -31,19 +33,23 @@ SHARD_WORDS = 1_000_000
 
 K1, B = 1.2, 0.75
 
-_CHUNKS = "item_id long, chunk long, terms array<long>, question_mask long, question_words long, answer_words long"
+_ONE_NGRAM = 0.999
+"""The score that retrieves a chunk, in units of its lightest n-gram and with room for rounding."""
+
+_PAIRS_AT_ONCE = 1 << 16
+_CHUNKS = """item_id long, chunk long, terms array<long>, margin long, own_words long, question_mask long,
+    question_words long, answer_words long"""
 _HITS = "doc_id long, item_id long, chunk long, score double, covered long"
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A passage retrieves a chunk with ``min_score`` of its full BM25 score, and covers the words of shared ``ngram``s.
+    """A document covers the words of an item that lie in a shared ``ngram``, wherever it stands in the document.
 
     A document leaks an item if it covers ``min_overlap`` of the question or of the answer, and in all ``min_words`` or
     the whole item. It also does if it covers ``sure_words``, however long the item is.
     """
 
-    min_score: float = 0.5
     ngram: int = 5
     min_overlap: float = 0.5
     min_words: int = 10
@@ -63,16 +69,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     of any length are searched whole. A null text, question or answer is empty, and an item with fewer words than one
     n-gram matches nothing. Rows without id are dropped. Documents that share an id count together; of items that do,
     the least counts. Equal items with different ids are all reported. Other columns are ignored.
+    A ``score`` is the share of a chunk's full BM25 score that a passage reaches.
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     items = one_per_id(items.selectExpr("bigint(item_id) AS item_id", "question", "answer"), "item_id", "question")
     with scratch_scope(spark) as keep:
-        chunks, totals = stage_with_totals(
-            items.mapInArrow(_chunks, _CHUNKS), chunks="count(*)", words="coalesce(sum(size(terms)), 0)"
-        )
+        chunks = items.mapInArrow(partial(_chunks, ngram=rule.ngram), _CHUNKS)
+        chunks, totals = stage_with_totals(chunks, chunks="count(*)", words="coalesce(sum(size(terms)), 0)")
         shards, hits = -(-totals["words"] // SHARD_WORDS), [spark.createDataFrame([], _HITS).limit(0)]
-        postings = stage(_postings(chunks, totals["chunks"], totals["words"]))
+        postings = stage(_with_floors(_postings(chunks, totals["chunks"], totals["words"]), chunks, rule.ngram))
         for shard in range(shards):
             own = f"pmod(xxhash64(item_id, chunk), {shards}) = {shard}"
             index = spark.sparkContext.broadcast((chunks.where(own).toArrow(), postings.where(own).toArrow()))
@@ -86,8 +92,11 @@ def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
     return without_documents(docs, find_leaks(docs, items, rule))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the words of question and answer into even chunks. ``question_mask`` has a bit for each question word."""
+def _chunks(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.RecordBatch]:
+    """Cut the words of question and answer into even chunks, whose ``own_words`` follow a ``margin`` in ``terms``.
+
+    ``question_mask`` has a bit for each own word that belongs to the question.
+    """
     for batch in batches:
         in_turn = np.arange(2 * len(batch)).reshape(2, -1).T.ravel()
         words = plain_words(pa.concat_arrays([batch["question"], batch["answer"]]).take(in_turn))
@@ -95,11 +104,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = -(-(question + answer) // CHUNK_WORDS)
         item, chunk = owners_of(counts), ranges(0, counts)
         start, end = ((chunk + step) * (question + answer)[item] // counts[item] for step in (0, 1))
+        first, last = np.maximum(start - ngram + 1, 0), np.minimum(end + ngram - 1, (question + answer)[item])
+        terms = words.hashes[ranges(words.offsets[2 * item] + first, last - first)]
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"].take(item),
                 "chunk": chunk,
-                "terms": lists(words.hashes.view(np.int64), offsets_of(end - start)),
+                "terms": lists(terms.view(np.int64), offsets_of(last - first)),
+                "margin": start - first,
+                "own_words": end - start,
                 "question_mask": (1 << np.clip(question[item] - start, 0, CHUNK_WORDS)) - 1,
                 "question_words": question[item],
                 "answer_words": answer[item],
@@ -125,6 +138,19 @@ def _postings(chunks: DataFrame, count: int, words: int) -> DataFrame:
     )
 
 
+def _with_floors(postings: DataFrame, chunks: DataFrame, ngram: int) -> DataFrame:
+    """Add each chunk's ``floor``, the least score of a passage that shares an n-gram with it."""
+    score = f"aggregate(array_distinct(slice(terms, start, {ngram})), 0D, (total, term) -> total + weights[term])"
+    floor = f"array_min(transform(sequence(1, greatest(size(terms) - {ngram - 1}, 1)), start -> {score}))"
+    return (
+        postings.groupBy("item_id", "chunk")
+        .agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS weights"))
+        .join(chunks, ["item_id", "chunk"])
+        .withColumn("floor", F.expr(floor))
+        .selectExpr("item_id", "chunk", "floor", "explode(weights) AS (term, weight)")
+    )
+
+
 @dataclass(frozen=True)
 class _Shard:
     """Part of the benchmark, as one task holds it."""
@@ -134,11 +160,15 @@ class _Shard:
     rule: LeakRule
 
     @cached_property
-    def index(self) -> BlockMaxIndex:
+    def index(self) -> tuple[BlockMaxIndex, np.ndarray]:
+        """The index and each chunk's floor. Weights are divided by it, which lets one threshold serve all chunks."""
         keys = ["item_id", "chunk"]
         numbers = self.chunks.select(keys).append_column("number", pa.array(np.arange(len(self.chunks))))
         postings = self.postings.join(numbers, keys, use_threads=False)
-        return BlockMaxIndex(*(postings[name].to_numpy() for name in ("term", "number", "weight")))
+        term, number, weight, floor = (postings[name].to_numpy() for name in ("term", "number", "weight", "floor"))
+        floors = np.empty(len(self.chunks))
+        floors[number] = floor
+        return BlockMaxIndex(term, number, weight / floor), floors
 
     @cached_property
     def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
@@ -147,34 +177,56 @@ class _Shard:
         hashes = shingle_hashes(terms.flatten().to_numpy().view(np.uint64), self.rule.ngram)
         return hashes, offsets_of(terms.value_lengths().to_numpy())
 
-    def covered(self, chunks: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For pairs of a chunk and a passage of ``words``, a bit for each word of the chunk in a shared n-gram."""
+    @cached_property
+    def known_ngrams(self) -> pd.Index:
+        ngrams, offsets = self.ngrams
+        return pd.Index(ngrams[ranges(offsets[:-1], np.maximum(np.diff(offsets) - self.rule.ngram + 1, 0))]).unique()
+
+    def retrieve(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Passage, chunk and score wherever a passage of ``words`` reaches a chunk's floor."""
+        index, floors = self.index
+        terms = index.vocabulary.get_indexer(words[ranges(starts, sizes)].view(np.int64))
+        passages, chunks, scores = index.search(owners_of(sizes), terms, _ONE_NGRAM)
+        return passages, chunks, scores * floors[chunks]
+
+    def covered(self, passages: np.ndarray, chunks: np.ndarray, offered: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For pairs of a passage and a chunk, a bit for each own word of the chunk in a shared n-gram.
+
+        ``offered`` has the n-grams of all passages in a row, and ``counts`` their number per passage.
+        """
         (ngrams, offsets), ngram = self.ngrams, self.rule.ngram
-        salts = mix(np.arange(len(chunks), dtype=np.uint64))
-        counts = np.maximum(sizes - ngram + 1, 0)
-        offered = np.sort(shingle_hashes(words, ngram)[ranges(starts, counts)] + np.repeat(salts, counts))
+        salts = mix(np.arange(len(counts), dtype=np.uint64))
+        offered = np.sort(offered + np.repeat(salts, counts))
         counts = np.maximum(np.diff(offsets)[chunks] - ngram + 1, 0)
-        wanted = ngrams[ranges(offsets[chunks], counts)] + np.repeat(salts, counts)
+        wanted = ngrams[ranges(offsets[chunks], counts)] + np.repeat(salts[passages], counts)
         shared = np.searchsorted(offered, wanted, "right") > np.searchsorted(offered, wanted)
+        pairs = owners_of(counts)[shared]
+        margin, own = (self.chunks[name].take(chunks[pairs]).to_numpy() for name in ("margin", "own_words"))
+        first = ranges(0, counts)[shared] - margin
         masks = np.zeros(len(chunks), np.int64)
-        np.bitwise_or.at(masks, owners_of(counts)[shared], ((1 << ngram) - 1) << ranges(0, counts)[shared])
+        np.bitwise_or.at(masks, pairs, (1 << np.minimum(first + ngram, own)) - (1 << np.maximum(first, 0)))
         return masks
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: Broadcast, rule: LeakRule) -> Iterator[pa.RecordBatch]:
-    shard, stride = _Shard(*index.value, rule), PASSAGE_WORDS - CHUNK_WORDS
+    shard, stride, margins = _Shard(*index.value, rule), PASSAGE_WORDS - CHUNK_WORDS, 2 * (rule.ngram - 1)
+    at_once = max(_PAIRS_AT_ONCE // max(len(shard.chunks), 1), 1)
     for batch in small_batches(batches, "text"):
         words = plain_words(batch["text"])
-        counts = np.maximum(-(-(np.diff(words.offsets) - CHUNK_WORDS) // stride), 1)
+        counts = np.maximum(-(-(np.diff(words.offsets) - CHUNK_WORDS - margins) // stride), 1)
         doc = owners_of(counts)
         starts = words.offsets[doc] + stride * ranges(0, counts)
-        sizes = np.minimum(words.offsets[doc + 1] - starts, PASSAGE_WORDS)
-        terms = shard.index.vocabulary.get_indexer(words.hashes.view(np.int64))
-        passages, chunks, scores = shard.index.search(owners_of(sizes), terms[ranges(starts, sizes)], rule.min_score)
-        covered = shard.covered(chunks, words.hashes, starts[passages], sizes[passages])
-        found = {name: shard.chunks[name].take(chunks).combine_chunks() for name in ("item_id", "chunk")}
-        hits = {"doc_id": batch["doc_id"].take(doc[passages])} | found | {"score": scores, "covered": covered}
-        yield pa.record_batch(hits).filter(covered != 0)
+        sizes = np.minimum(words.offsets[doc + 1] - starts, PASSAGE_WORDS + margins)
+        ngrams, counts = shingle_hashes(words.hashes, rule.ngram), np.maximum(sizes - rule.ngram + 1, 0)
+        # A passage without any n-gram of the shard covers nothing, whatever it would retrieve.
+        known = offsets_of(shard.known_ngrams.get_indexer(ngrams) >= 0)
+        asked = np.flatnonzero(known[starts + counts] > known[starts])
+        for part in (asked[at : at + at_once] for at in range(0, len(asked), at_once)):
+            passages, chunks, scores = shard.retrieve(words.hashes, starts[part], sizes[part])
+            covered = shard.covered(passages, chunks, ngrams[ranges(starts[part], counts[part])], counts[part])
+            found = {name: shard.chunks[name].take(chunks).combine_chunks() for name in ("item_id", "chunk")}
+            hits = {"doc_id": batch["doc_id"].take(doc[part][passages])} | found | {"score": scores, "covered": covered}
+            yield pa.record_batch(hits).filter(covered != 0)
 
 
 def _leaks(hits: DataFrame, chunks: DataFrame, rule: LeakRule) -> DataFrame:

@@ -2,14 +2,23 @@ import numpy as np
 import pytest
 
 from sitecorpus.llm import decontamination, queries
-from sitecorpus.llm.decontamination import decontaminate, find_leaks, split_answers
+from sitecorpus.llm.decontamination import LeakRule, decontaminate, find_leaks, split_answers
 from sitecorpus.llm.inputs import read
 from sitecorpus.llm.wand import BlockMaxIndex
-from tests.llm.support import DOCUMENTS, by_id, documents, edited, prose, with_clashes
+from tests.llm.support import DOCUMENTS, by_id, documents, edited, prose, with_clashes, words
 
 ITEMS = "item_id bigint, question string, answer string"
 
 
+def overlaps_if_leaked(text: list[str], question: list[str], answer: list[str], ngram: int) -> tuple | None:
+    item, offered = question + answer, {tuple(text[at : at + ngram]) for at in range(len(text))}
+    starts = [at for at in range(len(item) - ngram + 1) if tuple(item[at : at + ngram]) in offered]
+    covered = {at + step for at in starts for step in range(ngram)}
+    asked = sum(at < len(question) for at in covered)
+    overlaps = asked / max(len(question), 1), (len(covered) - asked) / max(len(answer), 1)
+    return overlaps if len(covered) >= 40 or max(overlaps) >= 0.5 and len(covered) >= min(10, len(item)) else None
+
+
 @pytest.mark.parametrize(("items", "threshold"), [(1, 0.2), (70, 0.3), (3000, 0.6)])
 def test_block_max_wand_finds_what_scoring_every_item_finds(items, threshold):
     random, chances = np.random.default_rng(items), 2 / np.arange(2, 202)
@@ -56,6 +65,35 @@ def test_an_item_is_found_at_every_offset(spark):
     assert [leak.question_overlap for leak in leaks.collect()] == [1] * 260
 
 
+@pytest.mark.parametrize(("ngram", "shard_words"), [(5, 10**6), (5, 200), (20, 10**6)])
+def test_partial_and_scattered_copies_match_brute_force(spark, monkeypatch, ngram, shard_words):
+    monkeypatch.setattr(decontamination, "SHARD_WORDS", shard_words)
+    # Made-up items, and documents that hold pieces of them.
+    lengths = [(20, 0), (40, 12), (33, 20), (58, 1), (4, 3), (150, 8)]
+    items = [(words(seed, asked), words(seed + 50, given)) for seed, (asked, given) in enumerate(lengths)]
+    items.append((["ha"] * 12 + words(70, 10), items[1][1]))
+    excerpts = []
+    for item in (question + answer for question, answer in items):
+        for start in range(len(item)):
+            excerpts += [item[start : start + length] for length in (9, 10, 20, 30, 40)]
+            excerpts.append([word for at in range(start, len(item), 9) for word in item[at : at + 5] + words(80, 140)])
+    texts = [words(90, number % 150) + excerpt + words(91, number % 3) for number, excerpt in enumerate(excerpts)]
+    expected = {
+        (doc_id, item_id): overlaps
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (overlaps := overlaps_if_leaked(text, *item, ngram))
+    }
+    leaks = find_leaks(
+        spark.createDataFrame(list(enumerate(map(" ".join, texts))), DOCUMENTS),
+        spark.createDataFrame([(item_id, *map(" ".join, item)) for item_id, item in enumerate(items)], ITEMS),
+        LeakRule(ngram=ngram),
+    ).collect()
+    assert len(leaks) == len(expected) > 200
+    assert {leak[:2]: leak[3:] for leak in leaks} == expected
+    assert all(0 < leak.score < 1 + 1e-9 for leak in leaks)
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, prose(1, 20))], DOCUMENTS), spark.createDataFrame([(1, "a b", "c")], ITEMS)
     assert find_leaks(docs, items.limit(0)).collect() == find_leaks(docs.limit(0), items).collect() == []
