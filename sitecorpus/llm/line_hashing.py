@@ -1,8 +1,7 @@
 """Character shingles of lines and their MinHash signatures: in DataFrame functions, or at less cost in NumPy.
 
-Both use one-permutation MinHash (Shrivastava and Li, 2014): a hash's top bits name its slot in the signature, a slot
-keeps its least hash, and an empty one borrows from the next that is filled. Band ``b`` takes every ``bands``-th slot
-from ``b`` on.
+Each slot of a signature picks the least of all shingles in an order of its own, so bands do not repeat each other
+however short the line is. Band ``b`` takes every ``bands``-th slot from ``b`` on.
 """
 
 from collections.abc import Callable
@@ -61,24 +60,15 @@ class LineSimilarity:
     def with_buckets(self, rows: DataFrame) -> DataFrame:
         """Replace ``value``, a `shuffled_form`, by one column for each band, which holds its hash."""
         shingled, keys, hashes = self._hashed(rows, per_row=16)
-        filled = " | ".join(f"shiftleft(1L, int({name} >>> {self.slot_shift}))" for name in hashes)
 
-        def minimum(slot: int) -> str:
-            """XOR with the mask makes the slot's hashes the least of all. An empty slot gives null."""
-            mask = f"{(slot << self.slot_shift) - (1 << 63)}L"
-            least = f"least({', '.join(f'{name} ^ {mask}' for name in hashes)})"
-            return f"min({least}) FILTER (WHERE filled & shiftleft(1L, {slot}) != 0) ^ {mask}"
+        def minimum(slot: int) -> Column:
+            return F.expr(f"min(least({', '.join(f'xxhash64({slot}, {name})' for name in hashes)}))")
 
-        signature = [f"get(minima, bit_count(filled & {(1 << slot) - 1}L))" for slot in range(self.slots)]
+        signature = [f"minimum_{slot}" for slot in range(self.slots)]
         bands = (", ".join(signature[band :: self.bands]) for band in range(self.bands))
         return (
-            shingled.selectExpr("*", f"{filled} AS filled")
-            .groupBy(keys)
-            .agg(
-                F.expr(f"array_compact(array({', '.join(map(minimum, range(self.slots)))})) AS minima"),
-                F.expr("bit_or(filled) AS filled"),
-            )
-            .withColumn("minima", F.expr("concat(minima, slice(minima, 1, 1))"))
+            shingled.groupBy(keys)
+            .agg(*(minimum(slot).alias(name) for slot, name in enumerate(signature)))
             .selectExpr(*keys, *(f"xxhash64({band}, {values}) AS band_{band}" for band, values in enumerate(bands)))
         )
 
@@ -111,6 +101,8 @@ class LineSimilarity:
 class VectorisedLineSimilarity(LineSimilarity):
     """The same similarity, hashed in NumPy. Signing is then cheap enough to come first, so no line is shuffled.
 
+    It uses one permutation (Shrivastava and Li, 2014): a hash's top bits name its slot, and a slot keeps its least
+    hash. One that stays empty hashes all shingles of the line anew, with a salt of its own, and keeps the least.
     Its hashes are others, and so are the few pairs near the threshold that it misses.
     """
 
@@ -144,7 +136,9 @@ class VectorisedLineSimilarity(LineSimilarity):
         minima = np.full((len(counts), self.slots), empty, np.uint64)
         first_slots = np.repeat(self.slots * np.arange(len(counts)), counts)
         np.minimum.at(minima.ravel(), first_slots + (hashes >> self.slot_shift).view(np.int64), hashes)
-        # Hashes rise with their slot, so the next filled slot holds the least of all that follow.
-        minima = np.minimum.accumulate(minima[:, ::-1], axis=1)[:, ::-1]
-        minima = np.where(minima == empty, minima[:, :1], minima) + np.arange(self.slots, dtype=np.uint64)
+        lines, slots = np.nonzero(minima == empty)
+        sizes, salts = counts[lines], mix(slots.astype(np.uint64))
+        salted = mix(hashes[ranges(offsets_of(counts)[lines], sizes)] + np.repeat(salts, sizes))
+        minima[lines, slots] = np.minimum.reduceat(salted, offsets_of(sizes)[:-1])
+        minima += np.arange(self.slots, dtype=np.uint64)
         return mix(minima).reshape(-1, self.rows, self.bands).sum(axis=1).ravel(), np.full_like(counts, self.bands)

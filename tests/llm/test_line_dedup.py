@@ -1,4 +1,6 @@
+import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -72,5 +74,21 @@ def test_the_default_bands_find_nearly_all_pairs_and_no_others(spark, form):
     assert len(similar) > 200 and removed <= similar and len(removed) >= 0.98 * len(similar)
 
 
+@either_form
+def test_short_lines_are_found_as_often_as_the_bands_promise(spark, form):
+    # Made-up lines of 10 to 40 characters, each with a character appended or its last one changed.
+    generator = random.Random(0)
+    lines = ["".join(generator.choices(ascii_lowercase, k=10 + number % 31)) for number in range(12_400)]
+    pairs = [(line, line[: len(line) - number % 2] + "!") for number, line in enumerate(lines)]
+    result = found(dedupe_lines(spark.createDataFrame(list(enumerate(map("\n".join, pairs))), DOCUMENTS), form()))
+    removed = {number for number, (_, _, count) in result.items() if count}
+    scores = [similarity(shingles(a), shingles(b)) for a, b in pairs]
+    similar = {number for number, score in enumerate(scores) if score >= 0.8}
+    borderline = {number for number in similar if scores[number] < 0.85}
+    assert removed <= similar and len(borderline) > 1000
+    recall = len(removed) / len(similar), len(removed & borderline) / len(borderline)
+    assert recall[0] >= 0.995 and recall[1] >= 0.98, recall
+
+
 def test_no_documents(spark):
     assert dedupe_lines(spark.createDataFrame([], DOCUMENTS)).collect() == []
