@@ -7,7 +7,7 @@ document, so that those totals come as close to the targets as least squares all
 
 import logging
 from collections.abc import Mapping, Sequence
-from math import log
+from math import inf, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,9 +39,10 @@ def mixing_rates(
 
     ``labelled`` has ``text`` and ``domain``. The ``weights`` of the domains share out ``total_tokens``, by default as
     many as ``docs`` has. A domain that they leave out gets none, and one without labelled rows is an error. Without
-    weights, a domain's is the square root of its present size. Rates lie between 0 and ``max_rate``; if that puts a
-    target out of reach, the least-squares compromise is returned. Fitting ends when a step moves the rates by less than
-    ``tolerance`` of their mean. ``copies`` is the rate rounded up or down by a hash of ``seed`` and id, without bias.
+    weights, a domain's is the square root of its present size. Rates lie between 0 and ``max_rate``, which may be
+    infinite. If it puts a target out of reach, the least-squares compromise is returned and a warning gives each
+    domain's shortfall. Fitting ends when a step moves the rates by less than ``tolerance`` of their mean. ``copies`` is
+    the rate rounded up or down by a hash of ``seed`` and id, without bias.
 
     Tokens are what stands between spaces and line feeds, over the whole text. A null or empty text has none, the prior
     as its posterior and rate 0. Labelled rows without domain are ignored; if none is left, all documents form one
@@ -63,6 +64,9 @@ def mixing_rates(
         scale = (sum(sizes) if total_tokens is None else total_tokens) / (sum(wanted) or 1)
         reachable = {share: (size, scale * weight) for share, size, weight in zip(shares, sizes, wanted) if size}
         rated = _fit_rates(members, reachable, max_rate, tolerance, max_steps)
+        if max_rate < inf:
+            targets = {name: scale * weight for name, weight in zip(examples, wanted)}
+            _warn_of_shortfalls(rated, shares, targets, max_rate)
         draw = f"shiftrightunsigned(xxhash64({seed}L, doc_id), 11) / {1 << 53}"
         posterior = F.map_from_arrays(F.lit(list(examples)), F.array(*shares)).alias("posterior")
         return keep(rated.select("doc_id", "tokens", posterior, "rate", F.expr(f"int(floor(rate + {draw})) AS copies")))
@@ -87,6 +91,15 @@ def _check(examples: Mapping[str, int], weights: Mapping[str, float] | None) ->
         raise ValueError("Weights must not be negative, nor all zero")
 
 
+def _warn_of_shortfalls(rated: DataFrame, shares: Sequence[str], targets: Mapping[str, float], max_rate: float) -> None:
+    top, *totals = rated.selectExpr("max(rate)", *(f"sum(tokens * rate * {share})" for share in shares)).first()
+    if top != max_rate:
+        return
+    for (name, target), total in zip(targets.items(), totals):
+        if target - total >= 1:
+            logger.warning("At max_rate %g, domain %r lacks %.0f of %.0f tokens", top, name, target - total, target)
+
+
 def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
     """``key`` and ``bucket`` for every word, or one null bucket for a text without words."""
     words = F.array_remove(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " "), "")
@@ -146,7 +159,7 @@ def _fit_rates(
         slopes = ((total - target) / size for total, target, size in zip(ahead, targets, sizes))
         gradient = " + ".join(f"{share} * {slope}D" for share, slope in zip(domains, slopes))
         moved = f"rate + {momentum}D * (rate - before) - ({gradient})"
-        projected = f"IF(tokens > 0, least(greatest({moved}, 0D), {max_rate}D), 0D)"
+        projected = f"IF(tokens > 0, least(greatest({moved}, 0D), double('{max_rate}')), 0D)"
         rated = rated.withColumns({"rate": F.expr(projected), "before": F.col("rate")})
         if (step + 1) % _STEPS_PER_PLAN == 0:
             rated = stage(rated)

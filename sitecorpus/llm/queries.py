@@ -1,5 +1,7 @@
 """Each operator over its whole table, as a function of ``(spark, data_dir)``."""
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,8 @@ def quality_model(docs: DataFrame, data_dir: str) -> FactorisationMachine:
 def language_rates(docs: DataFrame, data_dir: str) -> DataFrame:
     """Rates that lift the smaller languages, which are learned from the documents that have been labelled."""
     reviewed = broadcast_if_small(read(docs.sparkSession, data_dir, "labels").select("doc_id"))
-    return mixing_rates(docs, docs.join(reviewed, "doc_id", "left_semi").selectExpr("text", "lang AS domain"))
+    labelled = docs.join(reviewed, "doc_id", "left_semi").selectExpr("text", "lang AS domain")
+    return mixing_rates(docs, labelled, max_rate=inf)
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,23 @@ def test_a_target_out_of_reach_gives_rates_at_their_bounds(spark, labelled):
     assert (rows[1].tokens, rows[1].rate, rows[2].rate) == pytest.approx((300_000, 0, 4), abs=1e-6)
 
 
+def test_a_bound_that_binds_is_reported_with_the_shortfall(spark, labelled, caplog):
+    docs = spark.createDataFrame([(1, "law " * 900), (2, "goal " * 100)], DOCUMENTS)
+    mixing_rates(docs, labelled, {"legal": 7, "sport": 3})
+    assert "max_rate" not in caplog.text
+    mixing_rates(docs, labelled, {"legal": 1, "sport": 1})
+    assert "'sport' lacks 100 of 500" in caplog.text and "legal" not in caplog.text
+
+
+def test_rare_languages_reach_their_targets(spark, tmp_path):
+    languages = ["en"] * 97 + ["de", "es", "sv"]
+    rows = [(number, f"{language} " * 100, language) for number, language in enumerate(languages)]
+    docs = spark.createDataFrame(rows, f"{DOCUMENTS}, lang string")
+    docs.select("doc_id").write.parquet(str(tmp_path / "labels.parquet"))
+    totals, rare = expected_tokens(queries.language_rates(docs, str(tmp_path)).collect()), 10_000 / (97**0.5 + 3)
+    assert totals == pytest.approx({"en": rare * 97**0.5, "de": rare, "es": rare, "sv": rare}, rel=1e-3)
+
+
 @pytest.mark.parametrize("weights", [{"poetry": 1}, {"legal": -1, "sport": 2}, {"legal": 0}])
 def test_bad_weights_are_refused(docs, labelled, weights):
     with pytest.raises(ValueError):
