@@ -2,6 +2,7 @@
 
 from math import inf
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from sitecorpus.llm.repeats import remove_repeats
 from sitecorpus.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
 from sitecorpus.llm.toxicity import score_toxicity, train_toxicity
 from sitecorpus.llm.training import in_fold
+from sitecorpus.llm.url_filter import judge_urls, pattern_rules, site_rules
 from sitecorpus.llm.warc import read_captures, write_archives
 from sitecorpus.runtime.skew import broadcast_if_small
 from sitecorpus.runtime.staging import scratch_path
@@ -29,6 +31,16 @@ QUALITY_THRESHOLD = 0.3
 QUALITY_HELD_OUT = {"folds": 5, "fold": 0}
 QUALITY_METADATA = ("floor(log2(n_chars))",)
 
+# The sites and sections that are judged by name.
+SITES = [
+    {"host": "net", "path": "/", "verdict": "block"},
+    {"host": "example.net", "path": "/en/", "verdict": "allow"},
+    {"host": "example.com", "path": "/de/", "verdict": "block"},
+    {"host": "org", "path": "/fr/", "verdict": "allow"},
+]
+# Words in a host's name that mark pornography, gambling, drug sales, piracy, spam or advertising.
+UNWANTED_HOST_WORDS = "adult porn xxx escort casino poker bets betting pills viagra warez spam ads adserver".split()
+
 
 def quality_model(docs: DataFrame, data_dir: str) -> FactorisationMachine:
     """A quality classifier for ``docs``, fitted to the labels that are not held out."""
@@ -137,6 +149,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_verdict(in_fold(**QUALITY_HELD_OUT), QUALITY_THRESHOLD))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict: that of the longest site ``rule`` that fits, or else of a ``pattern`` for unwanted hosts."""
+    patterns = [{"pattern": f"^{word}^", "verdict": "block"} for word in UNWANTED_HOST_WORDS]
+    sites, patterns = (spark.createDataFrame(pa.Table.from_pylist(rows)) for rows in (SITES, patterns))
+    rules = site_rules(sites, priority=1).union(pattern_rules(patterns, priority=0, host_only=True))
+    return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules).selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "IF(priority = 1, rule, NULL) AS rule",
+        "verdict",
+        "IF(priority = 0, rule, NULL) AS pattern",
+    )
+
+
 def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
