@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.text import content_hash, plain_text, tidy_markdown
 from sitecorpus.functions.urls import page_id
+from sitecorpus.runtime.bloom import sift
 from sitecorpus.runtime.ranking import first_per_group, top_by_own_limit, top_per_group
-from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, spread
+from sitecorpus.runtime.skew import lookup_join, spread
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 PAGE_ORDER = (
@@ -36,6 +37,8 @@ SCOPES = "explode(IF(source_system = '', array(''), array('', source_system))) A
 _BROWSE_ORDER = ("source_system", "title", "page_id", "source_url", "updated_at")
 _UNKNOWN_PAGE = "Unknown page_id: "
 
+FETCH_ERROR = f"IF(source_url IS NULL, concat('{_UNKNOWN_PAGE}', page_id), NULL) AS error"
+
 
 def unique_pages(pages: DataFrame) -> DataFrame:
     """The one row per page id that fetch and search use. Different URLs and sources can share an id."""
@@ -98,23 +101,32 @@ def browse_many(pages: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     return lookup_join(places, listed, ["scope", "rank"], "inner", split_by=key).select(key, "rank", *LISTING_COLUMNS)
 
 
+def _as_fetched(pages: DataFrame) -> DataFrame:
+    """The `FETCH_COLUMNS` of `unique_pages`. The plain text only decides between rows that agree in all of those."""
+    return first_per_group(pages.select(*FETCH_COLUMNS), ["page_id"], PAGE_ORDER[:-1])
+
+
 def fetch_page(pages: DataFrame, wanted_id: str) -> Row:
     """The page with exactly this id, with its Markdown."""
-    page = unique_pages(pages.where(pages.page_id == wanted_id)).select(*FETCH_COLUMNS).first()
+    page = _as_fetched(pages.where(pages.page_id == wanted_id)).first()
     if page is None:
         raise ValueError(_UNKNOWN_PAGE + wanted_id)
     return page
 
 
+def wanted_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The page of each ``page_id`` in a stored table of any size, and perhaps a few more. No others are shuffled."""
+    return _as_fetched(sift(pages, wanted, "page_id"))
+
+
+def with_pages(requests: DataFrame, pages: DataFrame, key: str) -> DataFrame:
+    """Add the `FETCH_COLUMNS` to a stored table of requests for a ``page_id``. They are null if it is unknown."""
+    return lookup_join(requests, stage(wanted_pages(pages, requests)), ["page_id"], "left", split_by=key)
+
+
 def fetch_many(pages: DataFrame, requests: DataFrame, key: str) -> DataFrame:
     """The page for each row of ``requests`` (``key``, ``page_id``), or an ``error`` for that row alone."""
-    requests = stage(requests.select(key, "page_id"))
-    found = unique_pages(prefilter(pages, requests, "page_id"))
-    if not is_small(requests):
-        found = found.join(requests.select("page_id").distinct(), "page_id", "left_semi")
-    return lookup_join(requests, stage(found.select(*FETCH_COLUMNS)), ["page_id"], "left", split_by=key).selectExpr(
-        key, *FETCH_COLUMNS, f"IF(source_url IS NULL, concat('{_UNKNOWN_PAGE}', page_id), NULL) AS error"
-    )
+    return with_pages(stage(requests.select(key, "page_id")), pages, key).selectExpr(key, *FETCH_COLUMNS, FETCH_ERROR)
 
 
 def page_counts(pages: DataFrame) -> DataFrame:

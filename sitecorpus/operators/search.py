@@ -17,8 +17,9 @@ from sitecorpus.operators.scoring import (
     pair_with_postings,
     weighted_terms,
 )
+from sitecorpus.runtime.bloom import sift
 from sitecorpus.runtime.ranking import SHALLOW_LIMIT
-from sitecorpus.runtime.skew import is_small, lookup_join, prefilter
+from sitecorpus.runtime.skew import is_small, lookup_join
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 HIT_COLUMNS = ("rank", *LISTING_COLUMNS, "score", "snippet")
@@ -42,12 +43,11 @@ def with_snippet(rows: DataFrame, query: Column | str) -> DataFrame:
 def join_pages(
     hits: DataFrame, index: SearchIndex, prepare: Callable[[DataFrame], DataFrame], split_by: str
 ) -> DataFrame:
-    """Join stored hits to their pages. ``prepare`` sees only the pages that are hit, and each of them once."""
-    pages = index.table("pages", hits)
+    """Join stored hits to their pages. ``prepare`` sees each page that is hit once, and hardly any other."""
+    pages = prepare(sift(index.table("pages", hits), hits, "page_id"))
     if is_small(hits):
-        return prepare(prefilter(pages, hits, "page_id")).join(F.broadcast(hits), "page_id")
-    prepared = prepare(pages.join(hits.select("page_id").distinct(), "page_id", "left_semi"))
-    return lookup_join(hits, prepared, ["page_id"], "inner", split_by=split_by)
+        return pages.join(F.broadcast(hits), "page_id")
+    return lookup_join(hits, pages, ["page_id"], "inner", split_by=split_by)
 
 
 def _quotable(pages: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sitecorpus.runtime.bloom import semi_join
 from sitecorpus.runtime.ranking import first_per_group
-from sitecorpus.runtime.skew import broadcast_if_small
 from sitecorpus.runtime.staging import store_with_totals
 from sitecorpus.sources.commits import Commit, new_part, parts_to_keep
 
@@ -32,7 +32,7 @@ class KeyedTable:
         return Commit.read(self.spark, self.folder).version > 0
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table, or just its rows that match a row of ``among``, which has some of the key columns."""
+        """The table, or just its rows that match a row of ``among``, a stored table of some of the key columns."""
         commit = Commit.read(self.spark, self.folder)
         return self._winners(commit, commit.record.get("parts", []), among)
 
@@ -51,7 +51,7 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(*(commit.path(part["part"]) for part in parts))
         if among is not None:
-            rows = rows.join(broadcast_if_small(among), among.columns, "left_semi").select(rows.columns)
+            rows = semi_join(rows, among, *among.columns).select(rows.columns)
         return first_per_group(rows, self.key, self.order) if len(parts) > 1 else rows
 
     def _write(self, commit: Commit, rows: DataFrame) -> dict[str, Any]:

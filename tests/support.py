@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.schemas import TABLES
 from sitecorpus.sources.tables import read_table, table_path
 from tests.brute_force import strings
@@ -133,6 +134,37 @@ def frame(spark, table, rows):
     return spark.createDataFrame(rows, TABLES[table])
 
 
+def corpus(spark, *pages):
+    return frame(spark, "corpus", list(pages))
+
+
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
+def spoil(paths):
+    """Damage files on purpose, so that opening one would fail."""
+    for path in list(paths):
+        path.write_bytes(b"spoiled")
+
+
+def plan_nodes(result, run=False):
+    """The nodes of a DataFrame's physical plan as it is without adaptive execution. With ``run`` they have metrics."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        nodes = [result.select("*")._jdf.queryExecution().executedPlan()]
+        if run:
+            nodes[0].execute().count()
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+    return nodes
+
+
+def shuffles(result):
+    """Compute a DataFrame, and give the columns and the number of rows of each of its shuffles."""
+    exchanges = (node for node in plan_nodes(result, run=True) if node.nodeName() == "Exchange")
+    return [(list(it.schema().fieldNames()), it.longMetric("shuffleRecordsWritten").value()) for it in exchanges]
+
+
 def rows_of(result):
     """A DataFrame's rows as tuples, with times in UTC."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
