@@ -14,6 +14,11 @@ from sitecorpus.runtime.staging import stage_with_totals
 
 INDEXED_COLUMNS = (*LISTING_COLUMNS, "plain_text_content")
 
+K1, B = 1.2, 0.75
+
+PEAKS = 16
+"""How many of a term's high scores are kept as its bounds."""
+
 _ANALYSIS_BYTES = 1 << 20
 
 
@@ -28,7 +33,10 @@ class SearchIndex(ABC):
 
     @abstractmethod
     def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """One of the three tables. Given ``keys``, page ids or terms, parts that hold none of them may be left out."""
+        """The `pages`, `postings` or `terms`, or the ``bounds``: `term_bounds` with a ``ceiling`` over all scores.
+
+        Given ``keys``, a table of page ids or terms, the rows of other keys may be left out.
+        """
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -72,6 +80,8 @@ class ForwardIndex(SearchIndex):
     def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         if name == "pages":
             return self.analysed
+        if name == "bounds":
+            return term_bounds(self.postings, self.avg_len).selectExpr("*", "peaks[0] AS ceiling")
         return postings(self.analysed) if name == "postings" else term_stats(self.postings)
 
 
@@ -109,6 +119,25 @@ def term_stats(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf"))
 
 
+def saturation(avg_len: float, k1: float = K1, b: float = B) -> str:
+    """SQL for a posting's BM25 score before it is weighted by its term's ``idf``."""
+    return f"tf * {k1 + 1}D / (tf + {k1}D * (1 - {b}D + {b}D * doc_len / {avg_len or 1.0}D))"
+
+
+def term_bounds(postings: DataFrame, avg_len: float) -> DataFrame:
+    """`term_stats` with ``peaks``: a term's best `saturation` and, descending, those of other good pages.
+
+    They are the best of each of `PEAKS` lanes that the pages are dealt into, which takes no sorting.
+    """
+    lanes = ", ".join(f"max(IF(lane = {lane}, score, 0))" for lane in range(PEAKS))
+    return (
+        postings.selectExpr("*", f"{saturation(avg_len)} AS score", f"pmod(xxhash64(page_id), {PEAKS}) AS lane")
+        .groupBy("term")
+        .agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf"), F.expr(f"array({lanes}) AS peaks"))
+        .withColumn("peaks", F.expr("sort_array(array_remove(peaks, 0D), false)"))
+    )
+
+
 def vocabulary(pages: DataFrame) -> DataFrame:
     """Each distinct ``token`` of the kept pages, its stem as ``term``, and its ``occurrences``."""
     tokens = kept_pages(pages).select(F.explode(analysis.tokens(page_text())).alias("token"))

@@ -7,15 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.functions import analysis
-from sitecorpus.operators.indexing import SearchIndex
+from sitecorpus.operators.indexing import K1, B, SearchIndex, saturation
 from sitecorpus.operators.pages import SCOPES
-from sitecorpus.runtime.ranking import top_by_own_limit, top_per_group
-from sitecorpus.runtime.skew import is_small, lookup_join, prefilter, shuffle_tasks, tasks_for
+from sitecorpus.runtime.bloom import sift
+from sitecorpus.runtime.ranking import SHALLOW_LIMIT, top_by_own_limit, top_per_group
+from sitecorpus.runtime.skew import broadcast_if_small, is_small, lookup_join, shuffle_tasks, tasks_for
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
 logger = logging.getLogger(__name__)
 
-K1, B = 1.2, 0.75
 SEARCH_LIMIT = 10
 
 TIE_MARGIN = "2E-6"
@@ -24,20 +24,13 @@ TIE_MARGIN = "2E-6"
 _PAIRS_PER_TASK = 2_000_000
 _BOUND_BUCKETS = 128
 
-_PROBED_SHARE = 0.1
-"""The part of a long query's postings, those of its rarest terms, from which its first good pages are taken."""
-
-_WEAK_SHARE = 0.6
+_WEAK_SHARE = 0.3
 """The part of a query's floor that skipped terms may add up to. More skips more postings, but rules out fewer pages."""
 
 
-def _saturation(index: SearchIndex, k1: float = K1, b: float = B) -> str:
-    return f"tf * {k1 + 1}D / (tf + {k1}D * (1 - {b}D + {b}D * doc_len / {index.avg_len or 1.0}D))"
-
-
 def bm25_weight(index: SearchIndex, k1: float = K1, b: float = B) -> str:
     """SQL for what one posting adds to a page's score."""
-    return f"idf * {_saturation(index, k1, b)}"
+    return f"idf * {saturation(index.avg_len, k1, b)}"
 
 
 def distinct_terms(query: Column | str, stemmed: bool = True) -> Column:
@@ -53,10 +46,12 @@ def query_terms(queries: DataFrame, stemmed: bool = True) -> DataFrame:
     )
 
 
-def weighted_terms(index: SearchIndex, queries: DataFrame, key: str) -> DataFrame:
-    """The `query_terms` that the index holds, with their ``df`` and ``idf``."""
+def weighted_terms(index: SearchIndex, queries: DataFrame, key: str, table: str = "terms") -> DataFrame:
+    """The `query_terms` that the index holds, with their ``df`` and ``idf`` and, from that ``table``, their bounds."""
     asked = query_terms(queries, index.stemmed).drop("term_count")
-    weights = prefilter(index.table("terms", asked), asked, "term").selectExpr("term", "df", f"{index.idf} AS idf")
+    weights = sift(index.table(table, asked), asked, "term").selectExpr("* EXCEPT (total_tf)", f"{index.idf} AS idf")
+    if is_small(asked):
+        return weights.join(F.broadcast(asked), "term")
     return lookup_join(asked, weights, ["term"], "inner", split_by=key)
 
 
@@ -69,10 +64,11 @@ def pair_with_postings(postings: DataFrame, asked: DataFrame, pair_count: int |
 
     The join can be far larger than the postings. ``pair_count``, its size if known, sets the number of tasks.
     """
+    postings = sift(postings, asked, "term")
     if is_small(asked):
         spark = postings.sparkSession
         tasks = shuffle_tasks(spark) if pair_count is None else tasks_for(spark, pair_count, _PAIRS_PER_TASK)
-        postings = prefilter(postings, asked, "term").repartition(tasks, "page_id")
+        postings = postings.repartition(tasks, "page_id")
     if "scope" in asked.columns:
         return lookup_join(postings.selectExpr("*", SCOPES), asked, ["term", "scope"], "inner", split_by="page_id")
     return lookup_join(postings, asked, ["term"], "inner", split_by="page_id")
@@ -132,82 +128,85 @@ def score_bounds(scores: DataFrame, keys: Sequence[str], limit: int) -> DataFram
 
 
 def pruned_search(
-    index: SearchIndex,
-    queries: DataFrame,
-    key: str,
-    limit: int = SEARCH_LIMIT,
-    fidelity: float = 1.0,
-    long_queries: bool = False,
+    index: SearchIndex, queries: DataFrame, key: str, limit: int = SEARCH_LIMIT, fidelity: float = 1.0
 ) -> DataFrame:
     """The best pages of each query, without pairing it with most postings (MaxScore: Turtle and Flood, 1995).
 
-    The ``limit``-th best weight of any one term is a floor under a query's last hit. That is a low floor for
-    ``long_queries``, which first score the best pages of their rarest terms. The commonest terms cannot reach the floor
-    together, so only the others are joined. The pages that might still reach it are then scored in full, by lookup.
+    The bounds come from the index. A term's ``limit``-th peak is a floor under the query's last hit, and the commonest
+    terms, whose ceilings add up to a small part of it, are *weak*. Pages are ranked by the strong terms alone, and the
+    weak ones are then looked up for the few that they could lift into the result. Their long lists are read where they
+    lie, but not shuffled. A query with too many such pages is scored in full.
 
-    With ``fidelity`` 1 nothing is lost. Below 1 the bounds are discounted: fewer pages are scored, and each query's
-    scores still sum to at least that share of the best possible sum. Returns the columns of `bm25_scores` and ``rank``.
+    With ``fidelity`` 1 nothing is lost. Below 1 fewer pages are finished, and each query's scores still sum to at least
+    that share of the best possible sum. Scores are always true. Returns the columns of `bm25_scores` and ``rank``.
+
+    Whole passages have no term that is strong enough to give a useful floor; rank those with `bm25_scores`.
     """
     if not 0 < fidelity <= 1:
         raise ValueError(f"The fidelity must be above 0 and at most 1: {fidelity}")
-    asked = query_terms(queries.select(key, "query_text"), index.stemmed).drop("term_count")
-    postings = prefilter(index.table("postings", asked), asked, "term")
-    postings = postings.selectExpr("term", "page_id", f"{_saturation(index)} AS score")
-    postings = stage(postings) if long_queries else postings
-    bounds = stage(
-        score_bounds(postings, ["term"], limit)
-        .withColumnRenamed("pages", "df")
-        .selectExpr("*", f"{index.idf} AS idf")
-        .selectExpr("term", "df", "idf", f"{fidelity}D * idf * ceiling AS ceiling", "idf * floor AS floor")
+    asked, totals = stage_with_totals(
+        _weak_and_strong(weighted_terms(index, queries.select(key, "query_text"), key, "bounds"), key, limit),
+        pairs="sum(IF(weak, 0, df))",
+        all_pairs="sum(df)",
     )
-    asked, in_query = lookup_join(asked, bounds, ["term"], "inner", split_by=key), f"PARTITION BY {key}"
-    if long_queries:
-        asked = _with_probed_floor(postings, stage(asked), key, limit)
+    logger.info("Joining at most %(pairs)s of %(all_pairs)s pairs of a query and a posting", totals)
+    shortlist = _shortlist(_strong_scores(index, asked.where("NOT weak"), key, totals["pairs"]), key, limit, fidelity)
+    # A page has one row for each weak term, and one without a term for what it has scored so far.
+    open_terms = asked.selectExpr(key, "IF(weak, term, NULL) AS term", "IF(weak, idf, NULL) AS idf").distinct()
+    lookups = shortlist.join(broadcast_if_small(open_terms), key)
+    lookups, totals = stage_with_totals(lookups, unsettled="count_if(NOT settled)")
+    pairs = [_looked_up(index, lookups.where("settled AND term IS NOT NULL").select(key, "page_id", "term", "idf"))]
+    if totals["unsettled"]:
+        whole = stage(asked.join(lookups.where("NOT settled"), key, "left_semi").select(key, "term", "idf"))
+        pairs.append(pair_with_postings(index.table("postings", whole), whole))
+    scores = lookups.where("settled AND term IS NULL").select(key, "page_id", "matched_terms", "score")
+    for paired in pairs:
+        scores = scores.union(paired.selectExpr(key, "page_id", "1L", bm25_weight(index)))
+    sums = F.expr("int(sum(matched_terms)) AS matched_terms"), F.expr("sum(score) AS score")
+    hits = best_hits(scores.groupBy(key, "page_id").agg(*sums), [key], limit)
+    return hits.select(key, "rank", "page_id", "matched_terms", "score")
 
-    asked, totals = stage_with_totals(
-        asked.withColumn("floor", F.expr(f"max(floor) OVER ({in_query}) - {TIE_MARGIN}"))
+
+def _weak_and_strong(terms: DataFrame, key: str, limit: int) -> DataFrame:
+    """Add each query's ``floor``, which terms are ``weak``, their sum as ``slack``, and the least useful weight."""
+    in_query = f"PARTITION BY {key}"
+    floor = f"max(idf * zeroifnull(get(peaks, {limit - 1}))) OVER ({in_query}) - {TIE_MARGIN}"
+    return (
+        terms.selectExpr(key, "term", "df", "idf", "idf * ceiling AS ceiling", f"{floor} AS floor")
         .selectExpr(
             "*",
             f"floor - sum(ceiling) OVER ({in_query}) + ceiling AS needed",
             f"sum(ceiling) OVER ({in_query} ORDER BY df DESC, term) < {_WEAK_SHARE}D * floor AS weak",
         )
-        .selectExpr("*", f"floor - sum(IF(weak, ceiling, 0)) OVER ({in_query}) AS needed_together"),
-        pairs="sum(IF(weak, 0, df))",
-        all_pairs="sum(df)",
+        .selectExpr("*", f"sum(IF(weak, ceiling, 0)) OVER ({in_query}) AS slack")
     )
-    logger.info("Joining at most %(pairs)s of %(all_pairs)s pairs of a query and a posting", totals)
-    strong = asked.where("NOT weak")
+
+
+def _strong_scores(index: SearchIndex, strong: DataFrame, key: str, pair_count: int) -> DataFrame:
+    """What the strong terms give each page that can still reach its query's floor."""
     least = strong.groupBy("term").agg(F.expr("min(needed / idf) AS least"))
-    useful = lookup_join(postings, least, ["term"], "inner", split_by="page_id").where("score >= least")
-    candidates = (
-        pair_with_postings(useful, strong, totals["pairs"])
-        .where("idf * score >= needed")
-        .groupBy(key, "needed_together", "page_id")
-        .agg(F.expr("sum(idf * score) AS score"))
-        .where("score >= needed_together")
+    useful = lookup_join(index.table("postings", strong), least, ["term"], "inner", split_by="page_id")
+    return (
+        pair_with_postings(useful.where(f"{saturation(index.avg_len)} >= least"), strong, pair_count)
+        .where(f"{bm25_weight(index)} >= needed")
+        .groupBy(key, "floor", "slack", "page_id")
+        .agg(F.expr("count(*) AS matched_terms"), F.expr(f"sum({bm25_weight(index)}) AS score"))
+        .where("score + slack >= floor")
     )
-    hits = best_hits(_full_scores(postings, asked, candidates, key), [key], limit)
-    return hits.select(key, "rank", "page_id", "matched_terms", "score")
 
 
-def _with_probed_floor(postings: DataFrame, asked: DataFrame, key: str, limit: int) -> DataFrame:
-    """Raise each query's ``floor`` to the ``limit``-th best full score among the best pages of its rarest terms."""
-    in_query = f"PARTITION BY {key}"
-    is_rare = f"sum(df) OVER ({in_query} ORDER BY df, term) <= {_PROBED_SHARE} * sum(df) OVER ({in_query})"
-    rare, totals = stage_with_totals(asked.selectExpr("*", f"{is_rare} AS rare").where("rare"), pairs="sum(df)")
-    sums = pair_with_postings(postings, rare, totals["pairs"]).groupBy(key, "page_id")
-    promising = best_hits(sums.agg(F.expr("sum(idf * score) AS score")), [key], 2 * limit)
-    last = best_hits(_full_scores(postings, asked, promising, key), [key], limit).where(f"rank = {limit}")
-    raised = asked.join(last.select(key, "score"), key, "left")
-    return raised.withColumn("floor", F.greatest("floor", "score")).drop("score")
-
-
-def _full_scores(postings: DataFrame, asked: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
-    """Score pairs of a query and a page by looking up each of the query's terms for that page."""
-    terms = asked.select(key, "term", "idf")
-    wanted = lookup_join(candidates.select(key, "page_id"), terms, [key], "inner", split_by="page_id")
+def _looked_up(index: SearchIndex, wanted: DataFrame) -> DataFrame:
+    """Join a stored table of ``page_id`` and ``term`` to those postings."""
+    postings, on = index.table("postings", wanted), ["page_id", "term"]
+    return postings.join(F.broadcast(wanted), on) if is_small(wanted) else sift(postings, wanted, *on).join(wanted, on)
+
+
+def _shortlist(scores: DataFrame, key: str, limit: int, fidelity: float) -> DataFrame:
+    """The pages that weak terms could lift among the first ``limit``, and whether that list is whole: ``settled``."""
+    depth, in_query = max(SHALLOW_LIMIT, limit + 1), f"PARTITION BY {key}"
     return (
-        wanted.join(postings, ["page_id", "term"])
-        .groupBy(key, "page_id")
-        .agg(F.expr("int(count(*)) AS matched_terms"), F.expr("sum(idf * score) AS score"))
+        best_hits(scores, [key], depth)
+        .selectExpr("*", f"max(IF(rank = {limit}, score, NULL)) OVER ({in_query}) - {TIE_MARGIN} AS last_hit")
+        .where(f"rank <= {limit} OR slack > 0 AND {fidelity}D * (score + slack) + {TIE_MARGIN} >= last_hit")
+        .selectExpr(key, "page_id", "matched_terms", "score", f"max(rank) OVER ({in_query}) < {depth} AS settled")
     )

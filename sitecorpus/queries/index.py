@@ -45,12 +45,20 @@ def load_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return KnowledgeBase.load(spark, stored_snapshot(spark, data_dir), scratch_path(spark, "index")).summary()
 
 
-def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored index of the corpus after it was updated for the publication of the latest builds."""
+def _updated_index(spark: SparkSession, data_dir: str) -> index_store.StoredIndex:
     corpus, folder = read_table(spark, data_dir, "corpus"), scratch_path(spark, "index")
     index_store.write_index(corpus, folder)
-    published = after_publication(corpus, read_table(spark, data_dir, "nightly_pages"))
-    return index_store.update_index(published, folder).flattened()
+    return index_store.update_index(after_publication(corpus, read_table(spark, data_dir, "nightly_pages")), folder)
+
+
+def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index of the corpus after it was updated for the publication of the latest builds."""
+    return _updated_index(spark, data_dir).flattened()
+
+
+def term_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that gain or lose pages or occurrences when the latest builds are published, as the index stores it."""
+    return index_store.last_term_changes(_updated_index(spark, data_dir))
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def search_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each benchmark passage, without stemming."""
     index = index_texts(read_table(spark, data_dir, "documents"), "doc_id", "text")
     passages = read_table(spark, data_dir, "benchmark").withColumnRenamed("text", "query_text")
-    hits = scoring.pruned_search(index, passages, "item_id", long_queries=True)
+    hits = scoring.best_hits(scoring.bm25_scores(index, passages, "item_id"), ["item_id"])
     return hits.selectExpr("item_id", "rank", "page_id AS doc_id", "matched_terms", "score")
 
 
@@ -76,9 +76,9 @@ def bm25_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best hits of every standing query, found without scoring every matching page."""
+    """The ten best hits of every standing query, found by stored bounds without scoring every matching page."""
     queries = read_table(spark, data_dir, "search_queries")
-    hits = scoring.pruned_search(corpus_index(spark, data_dir), queries, "query_id")
+    hits = scoring.pruned_search(stored_index(spark, data_dir), queries, "query_id")
     return hits.select("query_id", "rank", "page_id", "score")
 
 
@@ -121,6 +121,12 @@ def fetch_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.fetch_many(read_table(spark, data_dir, "corpus"), fetches, "call_id")
 
 
+def fetch_stored_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `fetch_docs`, from a stored snapshot and index, of which only the files with a wanted page are read."""
+    fetches = _parsed_calls(spark, data_dir).where(calls.VALID_FETCH)
+    return KnowledgeBase.load(spark, stored_snapshot(spark, data_dir)).fetch_many(fetches, "call_id")
+
+
 def parse_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged call once, validated and with typed arguments."""
     return _parsed_calls(spark, data_dir).drop("called_at", "session_id")

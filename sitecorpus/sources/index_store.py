@@ -1,45 +1,39 @@
 """An inverted index kept as Parquet tables, of which a search reads only the buckets that its terms and hits lie in.
 
-::
+Each commit names the current `sitecorpus.sources.segments`, the page count and the total length. An update writes one
+segment, whose size follows the change and not the index, and readers merge what they open:
 
-    _commits/0000000003.json            the current segments, the page count and the total length
-    data/<part>/pages/bucket=<n>/       by page id: the pages that a segment adds, replaces or removes
-    data/<part>/postings/bucket=<n>/    by term: their postings
-    data/<part>/terms/bucket=<n>/       by term: the statistics of the whole index as of this segment
-
-A key's hash decides its bucket, and each file is sorted by the key. The bucket of a common term has several files.
-
-An update writes one segment, whose size follows the change and not the index. A page's row in a later segment
-hides its rows in earlier ones; a row without a ``fingerprint`` stands for a removal.
+- A page's row in a later segment hides its earlier rows. One without a ``fingerprint`` stands for a removal.
+- A posting is gone if a later segment's deletion vector for its term has its bit.
+- A term's statistics are the sum of its signed changes.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.operators.indexing import INDEXED_COLUMNS, SearchIndex, analyse, postings, term_stats
+from sitecorpus.operators.indexing import INDEXED_COLUMNS, PEAKS, SearchIndex, analyse
 from sitecorpus.operators.pages import unique_plain_pages
-from sitecorpus.runtime import files
-from sitecorpus.runtime.skew import broadcast_if_small, input_bytes, shuffle_tasks, tasks_for
-from sitecorpus.runtime.staging import scratch_scope, stage_with_totals, store, store_with_totals
-from sitecorpus.sources.commits import Commit, new_part, parts_to_keep
-
+from sitecorpus.runtime.bloom import semi_join, sieve
+from sitecorpus.runtime.skew import broadcast_if_small, input_bytes, is_small
+from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals
+from sitecorpus.sources.commits import Commit, parts_to_keep
+from sitecorpus.sources.segments import (
+    Segment,
+    by_page,
+    deletion_vectors,
+    new_segment,
+    read_segments,
+    segment_paths,
+    write_segment,
+)
+
+FORMAT = 2
 MAX_SEGMENTS = 8
 
-BUCKET_BYTES = 8 << 20
-"""Stored input for which a segment gets another bucket, up to one for each shuffle partition."""
-
-_KEYS = {"pages": "page_id", "postings": "term", "terms": "term"}
-_SCHEMAS = {
-    "pages": ", ".join(f"{column} string" for column in INDEXED_COLUMNS)
-    + ", fingerprint string, doc_len bigint, term_counts array<struct<term string, tf int>>, segment int",
-    "postings": "term string, page_id string, source_system string, tf bigint, doc_len bigint, segment int",
-    "terms": "term string, df bigint, total_tf bigint",
-}
-
-Segment = dict[str, Any]
+_STORED_TOKEN_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -48,45 +42,101 @@ class StoredIndex(SearchIndex):
 
     commit: Commit
 
+    @property
+    def segments(self) -> list[Segment]:
+        return self.commit.record["segments"]
+
+    @property
+    def origin(self) -> Mapping[str, str] | None:
+        """What the last writer said that the indexed pages came from."""
+        return self.commit.record["origin"]
+
     def table(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        segments = self.commit.record["segments"]
-        if name == "terms":
-            return _read(self.commit, name, segments[-1:], keys)
-        rows = _visible(self.commit, name, segments, keys)
-        return rows.where("fingerprint IS NOT NULL") if name == "pages" else rows
+        if name == "pages":
+            return self.latest_rows(self.segments, keys).where("fingerprint IS NOT NULL")
+        if name == "postings":
+            return self._live_postings(keys).drop("segment", "page_no")
+        return self._merged_terms(keys).drop(*(("ceiling", "peaks") if name == "terms" else ()))
+
+    def latest_rows(self, segments: Sequence[Segment], keys: DataFrame | None = None) -> DataFrame:
+        """Each page's last row in some segments, which may be a removal."""
+        rows = read_segments(self.commit, "pages", segments, keys)
+        if not segment_paths(self.commit, "pages", segments[1:], keys):
+            return rows
+        later = read_segments(self.commit, "pages", segments[1:], keys).select("page_id", "segment")
+        return _without(rows, later, "page_id", "kept.segment < gone.segment", keys)
+
+    def _live_postings(self, keys: DataFrame | None) -> DataFrame:
+        rows = read_segments(self.commit, "postings", self.segments, keys)
+        if not segment_paths(self.commit, "deletions", self.segments, keys):
+            return rows
+        if keys is None:
+            # For all terms at once, the ids of the changed pages say the same in far fewer rows.
+            later = read_segments(self.commit, "pages", self.segments[1:]).select("page_id", "segment")
+            return _without(rows, later, "page_id", "kept.segment < gone.segment")
+        is_set = "kept.segment = gone.segment AND page_no >> 6 = word AND bit_get(bits, int(page_no & 63)) = 1"
+        return _without(rows, read_segments(self.commit, "deletions", self.segments, keys), "term", is_set, keys)
+
+    def _merged_terms(self, keys: DataFrame | None) -> DataFrame:
+        """Sum each term's changes, and make its stored bounds hold for the index as it is now.
+
+        A score changes by at most the factor that the mean length has changed by. Any deleted posting may have been a
+        peak, so as many of the highest peaks are given up.
+        """
+        changes = read_segments(self.commit, "terms", self.segments, keys)
+        if len(self.segments) == 1:
+            return changes.selectExpr("term", "df", "total_tf", "peaks", "peaks[0] AS ceiling")
+        drift = f"{self.avg_len}D / avg_len"
+        return (
+            changes.selectExpr("*", f"transform(peaks, peak -> peak * least({drift}, 1)) AS lowered")
+            .groupBy("term")
+            .agg(
+                *(F.expr(f"sum({name}) AS {name}") for name in ("df", "total_tf", "deleted")),
+                F.expr("sort_array(flatten(collect_list(lowered)), false) AS peaks"),
+                F.expr(f"max(peaks[0] * greatest({drift}, 1)) AS ceiling"),
+            )
+            .where("df > 0")
+            .withColumn("peaks", F.expr(f"slice(peaks, int(least(deleted, size(peaks))) + 1, {PEAKS})"))
+            .drop("deleted")
+        )
 
 
 def has_index(spark: SparkSession, folder: str) -> bool:
-    return Commit.read(spark, folder).version > 0
+    """Whether a folder holds a finished index in the format that this library reads."""
+    return Commit.read(spark, folder).record.get("format") == FORMAT
 
 
-def open_index(spark: SparkSession, folder: str) -> SearchIndex:
+def open_index(spark: SparkSession, folder: str) -> StoredIndex:
     commit = Commit.read(spark, folder)
     if not commit.version:
         raise FileNotFoundError(f"No index at {folder}")
+    if commit.record.get("format") != FORMAT:
+        raise ValueError(f"The index at {folder} has another format; load the dataset into it again")
     return _index(commit)
 
 
-def write_index(pages: DataFrame, folder: str) -> SearchIndex:
+def write_index(pages: DataFrame, folder: str, origin: Mapping[str, str] | None = None) -> StoredIndex:
     """Index a table of pages, in place of any index, whole or half written, that the folder holds."""
-    commit, segment = Commit.read(pages.sparkSession, folder), _new_segment(pages)
-    with scratch_scope(commit.spark):
-        totals = _write_segment(commit, segment, analyse(_by_page(_fingerprinted(pages), segment)))
-    _write_terms(commit, segment, term_stats(_read(commit, "postings", [segment])))
-    record = {"n_docs": totals["rows"], "total_len": totals["total_len"]}
-    return _index(commit.advance(record | {"segments": [segment | {"rows": totals["rows"]}]}))
+    spark = pages.sparkSession
+    commit, segment = Commit.read(spark, folder), new_segment(spark, input_bytes(pages))
+    with scratch_scope(spark):
+        totals = write_segment(commit, segment, analyse(by_page(_fingerprinted(pages), segment)))
+    return _index(commit.advance({"format": FORMAT, "origin": origin, **totals, "segments": [segment]}))
 
 
-def update_index(pages: DataFrame, folder: str, only: DataFrame | None = None) -> SearchIndex:
+def update_index(
+    pages: DataFrame, folder: str, only: DataFrame | None = None, origin: Mapping[str, str] | None = None
+) -> StoredIndex:
     """Make a stored index equal one built from ``pages``, analysing only those that are new or changed.
 
-    ``only``, a stored table of distinct page ids, confines the update to them; ``pages`` then holds just their rows.
+    ``only``, a stored table of page ids, confines the update to them; ``pages`` then holds just their rows.
     """
-    commit = Commit.read(pages.sparkSession, folder)
-    if not commit.version:
-        return write_index(pages, folder)
-    index = _index(commit)
-    with scratch_scope(commit.spark):
+    spark = pages.sparkSession
+    if only is None and not has_index(spark, folder):
+        return write_index(pages, folder, origin)
+    index = open_index(spark, folder)
+    commit, record = index.commit, index.commit.record | {"origin": origin}
+    with scratch_scope(spark):
         indexed = index.pages if only is None else _among(index, only)
         old = indexed.selectExpr("page_id", "fingerprint AS old_fingerprint", "doc_len AS old_len")
         changed, lost = stage_with_totals(
@@ -96,28 +146,48 @@ def update_index(pages: DataFrame, folder: str, only: DataFrame | None = None) -
             total_len="coalesce(sum(old_len), 0)",
         )
         if not lost["rows"]:
-            return index
-        segment = _new_segment(changed) | {"rows": lost["rows"]}
-        gained = _write_segment(commit, segment, analyse(_by_page(changed.drop("old_fingerprint", "old_len"), segment)))
-
-        added = _read(commit, "postings", [segment]).selectExpr("term", "1L AS df", "tf AS total_tf")
-        removed = postings(_among(index, changed.select("page_id"))).selectExpr("term", "-1L AS df", "-tf AS total_tf")
-        sums = index.terms.union(added).union(removed).groupBy("term").sum("df", "total_tf").toDF(*index.terms.columns)
-        _write_terms(commit, segment, sums.where("df > 0"))
-    record = {name: commit.record[name] + gained[name] - lost[name] for name in ("n_docs", "total_len")}
-    commit = commit.advance(record | {"segments": [*commit.record["segments"], segment]})
-    return _index(_fold_segments(commit) if len(commit.record["segments"]) > MAX_SEGMENTS else commit)
-
-
-def _fold_segments(commit: Commit) -> Commit:
-    """Rewrite the newest segments, and the older ones that they have outgrown, as one. No text is analysed."""
-    segments = commit.record["segments"]
-    kept = parts_to_keep(segments)
-    latest = _visible(commit, "pages", segments[kept:])
-    segment = _new_segment(latest)
-    totals = _write_segment(commit, segment, _by_page(latest if kept else latest.dropna(subset="fingerprint"), segment))
-    _write_terms(commit, segment, _read(commit, "terms", segments[-1:]))
-    return commit.advance(commit.record | {"segments": [*segments[:kept], segment | {"rows": totals["rows"]}]})
+            return index if origin == index.origin else _index(commit.advance(record))
+        segment = new_segment(spark, max(input_bytes(changed), _STORED_TOKEN_BYTES * lost["total_len"]))
+        analysed = analyse(by_page(changed.drop("old_fingerprint", "old_len"), segment))
+        deletions = deletion_vectors(_among(index, changed.select("page_id"))) if lost["total_len"] else None
+        gained = write_segment(commit, segment, analysed, deletions, index.avg_len)
+    totals = {name: record[name] + gained[name] - lost[name] for name in gained}
+    index = _index(commit.advance(record | totals | {"segments": [*index.segments, segment]}))
+    return _fold(index, parts_to_keep(index.segments)) if len(index.segments) > MAX_SEGMENTS else index
+
+
+def compact_index(spark: SparkSession, folder: str) -> StoredIndex:
+    """Rewrite an index as one segment, without deleted postings and with tight bounds. No text is analysed."""
+    index = open_index(spark, folder)
+    return _fold(index, kept=0) if len(index.segments) > 1 else index
+
+
+def last_term_changes(index: StoredIndex) -> DataFrame:
+    """``term``, ``df_change`` and ``tf_change`` where the newest segment, unless it is the first, changed either."""
+    changes = read_segments(index.commit, "terms", index.segments[1:][-1:]).where("df != 0 OR total_tf != 0")
+    return changes.selectExpr("term", "df AS df_change", "total_tf AS tf_change")
+
+
+def _fold(index: StoredIndex, kept: int) -> StoredIndex:
+    """Rewrite all but the ``kept`` oldest segments as one, which takes over what they delete from those."""
+    commit, older, folded = index.commit, index.segments[:kept], index.segments[kept:]
+    latest, deletions = index.latest_rows(folded), None
+    if older:
+        deletions = read_segments(commit, "deletions", folded).where(f"segment <= {older[-1]['number']}")
+    else:
+        latest = latest.where("fingerprint IS NOT NULL")
+    segment = new_segment(index.spark, input_bytes(latest))
+    write_segment(commit, segment, by_page(latest, segment), deletions, index.avg_len)
+    return _index(commit.advance(commit.record | {"segments": [*older, segment]}))
+
+
+def _without(rows: DataFrame, gone: DataFrame, key: str, condition: str, keys: DataFrame | None = None) -> DataFrame:
+    """The rows that no row of ``gone`` with their ``key`` rules out. Only those of ``keys`` are shuffled."""
+    if keys is not None and not is_small(gone):
+        sifted = sieve(keys, key)
+        rows, gone = sifted(rows), stage(sifted(gone))
+    ruled_out = F.expr(f"kept.{key} = gone.{key} AND {condition}")
+    return rows.alias("kept").join(broadcast_if_small(gone).alias("gone"), ruled_out, "left_anti")
 
 
 def _fingerprinted(pages: DataFrame) -> DataFrame:
@@ -126,72 +196,8 @@ def _fingerprinted(pages: DataFrame) -> DataFrame:
 
 
 def _among(index: SearchIndex, ids: DataFrame) -> DataFrame:
-    return index.table("pages", ids).join(broadcast_if_small(ids), "page_id", "left_semi")
-
-
-def _new_segment(rows: DataFrame) -> Segment:
-    spark = rows.sparkSession
-    return {"part": new_part(), "buckets": min(tasks_for(spark, input_bytes(rows), BUCKET_BYTES), shuffle_tasks(spark))}
-
-
-def _by_page(rows: DataFrame, segment: Segment) -> DataFrame:
-    """One task for each bucket. With one bucket per shuffle partition, rows chosen by page id are in place already."""
-    return rows.repartition(segment["buckets"], "page_id")
-
-
-def _bucket(table: str, segment: Segment) -> str:
-    return f"pmod(hash({_KEYS[table]}), {segment['buckets']})"
-
-
-def _bucketed(rows: DataFrame, table: str, segment: Segment) -> DataFrame:
-    return rows.selectExpr("*", f"{_bucket(table, segment)} AS bucket")
-
-
-def _folder(commit: Commit, table: str, segment: Segment) -> str:
-    return f"{commit.path(segment['part'])}/{table}"
-
-
-def _write_segment(commit: Commit, segment: Segment, analysed: DataFrame) -> dict[str, Any]:
-    """Write a segment's pages and postings, and count its ``rows``, ``n_docs`` and ``total_len``."""
-    numbered = _bucketed(analysed.selectExpr("*", f"{commit.version + 1} AS segment"), "pages", segment)
-    _, totals = store_with_totals(
-        numbered.sortWithinPartitions("bucket", "page_id"),
-        _folder(commit, "pages", segment),
-        "bucket",
-        rows="count(*)",
-        n_docs="count(fingerprint)",
-        total_len="coalesce(sum(doc_len), 0)",
-    )
-    entries = _bucketed(postings(_read(commit, "pages", [segment]), "segment"), "postings", segment)
-    # Rebalancing splits the bucket of a common term over as many tasks as it needs.
-    entries = entries.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term")
-    store(entries, _folder(commit, "postings", segment), "bucket")
-    return totals
-
-
-def _write_terms(commit: Commit, segment: Segment, terms: DataFrame) -> None:
-    placed = _bucketed(terms.repartition(segment["buckets"], "term"), "terms", segment)
-    store(placed.sortWithinPartitions("bucket", "term"), _folder(commit, "terms", segment), "bucket")
-
-
-def _read(commit: Commit, table: str, segments: list[Segment], keys: DataFrame | None = None) -> DataFrame:
-    """A table of some segments: all of it, or the buckets of ``keys``."""
-    paths = [_folder(commit, table, segment) for segment in segments]
-    if keys is not None and all("buckets" in segment for segment in segments):
-        wanted = keys.selectExpr(*(f"collect_set({_bucket(table, segment)})" for segment in segments)).first()
-        paths = [f"{path}/bucket={bucket}" for path, buckets in zip(paths, wanted) for bucket in buckets]
-        paths = [path for path in paths if files.exists(commit.spark, path)]
-    return commit.spark.read.schema(_SCHEMAS[table]).option("recursiveFileLookup", True).parquet(*paths)
-
-
-def _visible(commit: Commit, table: str, segments: list[Segment], keys: DataFrame | None = None) -> DataFrame:
-    rows = _read(commit, table, segments, keys)
-    if len(segments) > 1:
-        later = _read(commit, "pages", segments[1:]).selectExpr("page_id AS later_id", "segment AS later_segment")
-        hidden = F.expr("page_id = later_id AND segment < later_segment")
-        rows = rows.join(broadcast_if_small(later), hidden, "left_anti")
-    return rows.drop("segment")
+    return semi_join(index.table("pages", ids), ids, "page_id")
 
 
-def _index(commit: Commit) -> SearchIndex:
+def _index(commit: Commit) -> StoredIndex:
     return StoredIndex(commit.spark, commit.record["n_docs"], commit.record["total_len"], stemmed=True, commit=commit)

@@ -79,12 +79,16 @@ def test_pruning_at_full_fidelity_loses_nothing(spark, tables):
     assert_same_rows(checked(service.approx_search, spark, tables.folder), exact_hits(tables))
 
 
-def test_long_queries_skip_most_postings_and_lose_nothing(spark, sample, caplog):
+def test_pruning_skips_postings_and_loses_nothing_without_broadcasts(spark, sample, caplog, nothing_is_small):
     with caplog.at_level("INFO", scoring.__name__):
-        hits = service.search_passages(spark, sample.folder)
+        hits = service.approx_search(spark, sample.folder)
     (counts,) = (record.args for record in caplog.records if record.name == scoring.__name__)
-    assert counts["pairs"] < 0.4 * counts["all_pairs"]
-    assert_same_rows(hits, sample.solved_by(Corpus).search_passages())
+    assert counts["pairs"] < 0.7 * counts["all_pairs"]
+    assert_same_rows(hits, exact_hits(sample))
+
+
+def test_passages_are_ranked_exactly(spark, sample):
+    assert_same_rows(service.search_passages(spark, sample.folder), sample.solved_by(Corpus).search_passages())
 
 
 def test_pruning_at_lower_fidelity_keeps_that_share_of_the_scores(spark, sample):
