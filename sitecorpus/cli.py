@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,30 @@ from sitecorpus.plans import build
 from sitecorpus.plans.export import export
 from sitecorpus.plans.knowledge_base import KnowledgeBase, search_html
 from sitecorpus.plans.publish import publish
-from sitecorpus.plans.refresh import refresh
+from sitecorpus.plans.refresh import catch_up, refresh
 from sitecorpus.runtime.session import get_session
-from sitecorpus.runtime.staging import store
+from sitecorpus.runtime.staging import store, store_with_totals
 from sitecorpus.sources.commits import Commit
-from sitecorpus.sources.index_store import open_index
+from sitecorpus.sources.index_store import compact_index, open_index
 from sitecorpus.sources.snapshot import Snapshot
 from sitecorpus.sources.tables import read_checked
 
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _OPTIONS = {
     "sources": ("--sources", {"required": True, "help": "the source rules: a .json file or a Parquet table"}),
     "responses": ("--responses", {"required": True, "help": "the fetch log, as Parquet"}),
     "names": ("--source", {"action": "append", "dest": "names", "help": "only this source; may be repeated"}),
     "output": ("--output", {"required": True, "help": "the folder to write to"}),
     "build": ("--build", {"required": True, "help": "the folder of one build"}),
+    "builds": ("--builds", {"required": True, "help": "pages with their build_id and built_at, as Parquet"}),
+    "until": ("--until", {"type": _moment, "help": "leave later builds pending; ISO 8601, by default in UTC"}),
+    "export": ("--export", {"required": True, "help": "the folder of the plain export"}),
+    "ids": ("--ids", {"required": True, "help": "the wanted pages (request_id, page_id), as Parquet"}),
     "dataset": ("--dataset", {"required": True, "help": "the folder of the published dataset"}),
     "index": ("--index", {"required": True, "help": "the folder of the search index"}),
     "calls": ("--calls", {"required": True, "help": "the call log, as Parquet"}),
@@ -101,6 +112,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh(spark, args.sources, args.responses, args.build, args.dataset, args.index).orderBy("source_system")
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """Publish all pending builds, and bring the export and the index up to date."""
+    return [catch_up(spark, args.builds, args.dataset, args.export, args.index, args.until).info()]
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """Rewrite an updated index as one segment."""
+    return [{"indexed_pages": compact_index(spark, args.index).n_docs}]
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search a stored index."""
     return search(open_index(spark, args.index), args.query, args.limit, args.source)
@@ -128,6 +149,12 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
     return [fetch_page(Snapshot.open(spark, args.dataset).pages_with_id(args.page_id), args.page_id).asDict()]
 
 
+def _fetch_many(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
+    """Write the pages for a table of ids, however long."""
+    pages = KnowledgeBase.open(spark, args.dataset, args.index).fetch_many(spark.read.parquet(args.ids), "request_id")
+    return [store_with_totals(pages, args.output, requests="count(*)", unknown="count(error)")[1]]
+
+
 def _browse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the first pages by source and title."""
     return browse(Snapshot.open(spark, args.dataset).pages(args.source), args.limit).orderBy("position")
@@ -160,11 +187,14 @@ _COMMANDS = {
     "discard": (_discard, ("dataset", "keep")),
     "load": (_load, ("dataset", "index")),
     "refresh": (_refresh, ("sources", "responses", "build", "dataset", "index")),
+    "catch-up": (_catch_up, ("builds", "dataset", "export", "index", "until")),
+    "compact": (_compact, ("index",)),
     "search": (_search, ("index", "query", "hits", "source")),
     "rerank": (_rerank, ("index", "model", "query", "hits")),
     "lookup": (_lookup, ("dataset", "index", "queries", "output")),
     "search-html": (_search_html, ("pages", "query", "hits")),
     "fetch": (_fetch, ("dataset", "page_id")),
+    "fetch-many": (_fetch_many, ("dataset", "index", "ids", "output")),
     "browse": (_browse, ("dataset", "rows", "source")),
     "info": (_info, ("dataset",)),
     "answer": (_answer, ("dataset", "index", "calls", "output")),

@@ -11,6 +11,7 @@ from sitecorpus.operators.discovery import Crawl
 from sitecorpus.operators.extraction import WHOLE_PAGE
 from sitecorpus.operators.robots import crawler_name
 from sitecorpus.runtime.staging import scratch_scope, store
+from sitecorpus.sources.plain_files import listing_mark
 from sitecorpus.sources.responses import read_responses
 from sitecorpus.sources.rules import read_sources, select_sources
 from sitecorpus.sources.snapshot import Snapshot
@@ -26,9 +27,7 @@ def input_fingerprint(
     spark: SparkSession, sources_path: str, responses_path: str, names: Sequence[str] | None = None
 ) -> str:
     """A mark that changes with any input file's path, size or time, the sources chosen and the crawler's name."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    stored = reader.load([str(sources_path), str(responses_path)])
-    listing = stored.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    listing = listing_mark(spark, [sources_path, responses_path])
     return sha256(json.dumps([listing, sorted(names or ()), crawler_name(spark)]).encode()).hexdigest()
 
 

@@ -3,22 +3,33 @@
 ::
 
     build.json
-    <source>_pages.parquet/part-*.parquet    the eight page columns; the name is percent-encoded where it must be
+    <source>_pages.parquet/part-00000.parquet    the eight page columns; the name is percent-encoded where it must be
+    <source>_pages.parquet/_export.json          the receipt: how many files are the export's, and what they hold
+
+The receipt is what lets a later run export to the same folder. It gives each of those files its new content under the
+same name and deletes none, so a source keeps as many files as it ever had.
 """
 
+import json
 import posixpath
 import re
 from hashlib import sha256
+from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.runtime import files
+from sitecorpus.schemas import PAGE
 from sitecorpus.sources.manifests import new_manifest, write_manifest
 from sitecorpus.sources.snapshot import Snapshot
 
+RECEIPT = "_export.json"
+
+_ENDING = "_pages.parquet"
 _LONGEST_NAME = 200
+_NOTHING_YET = {"files": 0, "holds": None}
 
 
 def export_name(source: str) -> str:
@@ -26,33 +37,80 @@ def export_name(source: str) -> str:
     name = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", quote(source, safe="")) or "%"
     if len(name) > _LONGEST_NAME:
         name = f"{name[:_LONGEST_NAME]}%-{sha256(source.encode()).hexdigest()[:16]}"
-    return f"{name}_pages.parquet"
+    return name + _ENDING
 
 
 def export(spark: SparkSession, dataset: str, folder: str) -> dict:
     """Make ``folder`` hold exactly the current pages of ``dataset`` and their manifest, which is returned.
 
-    Sources that the folder already holds in their current state are left alone, so a rerun completes a stopped export.
-    The others are written beside the folder and renamed into it, and ``build.json`` comes last. Outdated sources that
-    this process exported are replaced. Those of earlier runs are not this job's to delete, so it refuses the folder.
+    Sources that the folder holds in their current state are left alone, so a rerun completes a stopped export. The
+    others are written beside the folder and put in place file by file, and ``build.json`` comes last. Files that no
+    receipt names are never touched.
+
+    The folder is refused, before anything is written, if something else has the name of a source, or if an earlier run
+    exported a source that the dataset no longer has. Neither is this job's to delete.
     """
     snapshot, folder = Snapshot.open(spark, dataset), str(folder).rstrip("/")
     manifest = new_manifest(snapshot.page_counts()) | {"generated_at": snapshot.read_manifest()["generated_at"]}
-    marks = {source: f"_from-{snapshot.source_mark(source)}" for source in manifest["sources"]}
-    missing = [source for source in marks if not files.exists(spark, f"{folder}/{export_name(source)}/{marks[source]}")]
-    current = {export_name(source) for source in marks.keys() - missing}
-    outdated = [name for name in files.listed(spark, folder) if name.endswith(".parquet") and name not in current]
-    if foreign := [name for name in outdated if not files.is_own(spark, f"{folder}/{name}")]:
-        raise FileExistsError(f"Export to a new folder, or first remove these from {folder}: {', '.join(foreign)}")
-
-    with files.temporary_folder(spark, posixpath.dirname(folder) or ".") as drafts:
-        pages = snapshot.pages_of(missing).withColumn("source", F.sha2("source_system", 256))
-        pages.write.partitionBy("source").parquet(f"{drafts}/pages")
-        for name in outdated:
-            files.remove_own(spark, f"{folder}/{name}")
-        for source in missing:
-            draft = f"{drafts}/pages/source={sha256(source.encode()).hexdigest()}"
-            files.create_text(spark, f"{draft}/{marks[source]}", "")
-            files.move_to_new(spark, draft, f"{folder}/{export_name(source)}")
+    marks = snapshot.source_marks()
+    targets = {source: f"{folder}/{export_name(source)}" for source in marks}
+    held = (f"{folder}/{name}" for name in files.listed(spark, folder) if name.endswith(_ENDING))
+    receipts = dict.fromkeys(targets.values(), _NOTHING_YET) | {path: _receipt(spark, path) for path in held}
+
+    withdrawn = [path for path in receipts.keys() - targets.values() if receipts[path]]
+    obstacles = [path for path in targets.values() if not receipts[path]]
+    obstacles += [path for path in withdrawn if not files.is_own(spark, path)]
+    if obstacles:
+        raise FileExistsError(f"Export to a new folder, or first remove these: {', '.join(sorted(obstacles))}")
+
+    if outdated := [source for source, path in targets.items() if receipts[path]["holds"] != marks[source]]:
+        with files.temporary_folder(spark, posixpath.dirname(folder) or ".") as drafts:
+            pages = snapshot.pages_of(outdated).withColumn("source", F.sha2("source_system", 256))
+            pages.write.partitionBy("source").parquet(f"{drafts}/pages")
+            for source in outdated:
+                draft, target = f"{drafts}/pages/source={sha256(source.encode()).hexdigest()}", targets[source]
+                _put_in_place(spark, _at_least(spark, draft, receipts[target]["files"]), target, marks[source])
+    for path in withdrawn:
+        files.remove_own(spark, path)
     write_manifest(spark, folder, manifest)
     return manifest
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of every Parquet file under a folder, as any reader would find them."""
+    return spark.read.schema(PAGE).options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(str(folder))
+
+
+def _receipt(spark: SparkSession, target: str) -> dict[str, Any] | None:
+    """The receipt of a source's folder, or None if it is not an export's."""
+    names = files.listed(spark, target)
+    if RECEIPT in names:
+        return json.loads(files.read_text(spark, f"{target}/{RECEIPT}"))
+    # An export that stopped while it wrote its first receipt has left a draft of that at most.
+    return _NOTHING_YET if all(name.startswith(RECEIPT) for name in names) else None
+
+
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.listed(spark, folder) if name.endswith(".parquet")]
+
+
+def _at_least(spark: SparkSession, draft: str, count: int) -> list[str]:
+    """The files of a drafted source, dealt out again if they are fewer than ``count``."""
+    if len(parts := _parts(spark, draft)) >= count:
+        return parts
+    pages = spark.read.schema(PAGE).parquet(draft)
+    pages.repartition(count).write.parquet(f"{draft}-dealt")
+    # Spark writes no file for a share without rows.
+    for _ in range(count - len(_parts(spark, f"{draft}-dealt"))):
+        pages.limit(0).write.parquet(f"{draft}-dealt", mode="append")
+    return _parts(spark, f"{draft}-dealt")
+
+
+def _put_in_place(spark: SparkSession, parts: list[str], target: str, mark: str) -> None:
+    """Make ``parts`` the files of a source. Until the last is in place, the receipt says that they hold no version."""
+    if not files.exists(spark, target):
+        files.claim(spark, target)
+    files.write_text(spark, f"{target}/{RECEIPT}", json.dumps({"files": len(parts), "holds": None}))
+    for number, part in enumerate(parts):
+        files.put_in_place(spark, part, f"{target}/part-{number:05}.parquet")
+    files.write_text(spark, f"{target}/{RECEIPT}", json.dumps({"files": len(parts), "holds": mark}))

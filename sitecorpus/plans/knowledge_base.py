@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from sitecorpus.operators.calls import parse_calls, serve_calls
 from sitecorpus.operators.extraction import pages_from_html
 from sitecorpus.operators.indexing import SearchIndex, index_unique_pages
-from sitecorpus.operators.pages import BROWSE_LIMIT, FETCH_COLUMNS, browse, fetch_page, unique_pages
+from sitecorpus.operators.pages import BROWSE_LIMIT, FETCH_COLUMNS, FETCH_ERROR, browse, fetch_page, with_pages
 from sitecorpus.operators.scoring import SEARCH_LIMIT
 from sitecorpus.operators.search import search, search_many
+from sitecorpus.runtime.bloom import semi_join, sift
 from sitecorpus.runtime.ranking import first_per_group
-from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
-from sitecorpus.runtime.staging import scratch_path, stage
+from sitecorpus.runtime.staging import scratch_path, scratch_scope, stage
 from sitecorpus.schemas import TABLES
-from sitecorpus.sources.index_store import open_index, write_index
+from sitecorpus.sources.index_store import has_index, open_index, update_index, write_index
 from sitecorpus.sources.snapshot import Snapshot
 
 
@@ -33,7 +33,31 @@ class KnowledgeBase:
         """
         snapshot = Snapshot.open(spark, snapshot_folder)
         snapshot.read_manifest()
-        return cls(snapshot, write_index(snapshot.pages(), index_folder or scratch_path(spark, "index")))
+        index_folder = index_folder or scratch_path(spark, "index")
+        return cls(snapshot, write_index(snapshot.pages(), index_folder, snapshot.source_marks()))
+
+    @classmethod
+    def update(cls, spark: SparkSession, snapshot_folder: str, index_folder: str) -> "KnowledgeBase":
+        """Bring the stored index of a snapshot up to date, or make it if there is none.
+
+        The index knows which state of each source it holds. Only the ids of sources that have been replaced since are
+        compared, and of those only the new and changed pages are analysed.
+        """
+        if not has_index(spark, index_folder):
+            return cls.load(spark, snapshot_folder, index_folder)
+        snapshot, index = Snapshot.open(spark, snapshot_folder), open_index(spark, index_folder)
+        marks = snapshot.source_marks()
+        if index.origin == marks:
+            return cls(snapshot, index)
+        steady = [source for source, mark in (index.origin or {}).items() if marks.get(source) == mark]
+        if not steady:
+            return cls(snapshot, update_index(snapshot.pages(), index_folder, origin=marks))
+        with scratch_scope(spark):
+            before = index.pages.where(~F.col("source_system").isin(steady)).select("page_id")
+            touched = stage(snapshot.pages_of(marks.keys() - steady).select("page_id").union(before).distinct())
+            # An id may pass to a source that has not changed. Texts are read only from the files that hold one.
+            holding = snapshot.pages_holding(sift(snapshot.pages(), touched, "page_id"))
+            return cls(snapshot, update_index(semi_join(holding, touched, "page_id"), index_folder, touched, marks))
 
     @classmethod
     def open(cls, spark: SparkSession, snapshot_folder: str, index_folder: str) -> "KnowledgeBase":
@@ -55,13 +79,19 @@ class KnowledgeBase:
         indexed = self.index.table("pages", wanted).where(F.col("page_id") == page_id)
         return fetch_page(self.snapshot.pages_holding(indexed), page_id)
 
+    def fetch_many(self, requests: DataFrame, key: str) -> DataFrame:
+        """The page, or an ``error``, for each row of ``key`` and ``page_id``, from just the files that hold one."""
+        requests = stage(requests.select(key, "page_id"))
+        return self._with_pages(requests, key).selectExpr(key, *FETCH_COLUMNS, FETCH_ERROR)
+
     def search_and_fetch(self, requests: DataFrame, key: str) -> DataFrame:
-        """The hits of `search_many`, each with its whole page, from just the files that can hold them."""
+        """The hits of `search_many`, each with its whole page, from just the files that hold one."""
         hits = stage(search_many(self.index, requests, key, described=False))
-        ids = broadcast_if_small(hits.select("page_id").distinct())
-        stored = self.snapshot.pages_holding(self.index.table("pages", hits).join(ids, "page_id", "left_semi"))
-        pages = unique_pages(stored.join(ids, "page_id", "left_semi")).select(*FETCH_COLUMNS)
-        return lookup_join(hits, pages, ["page_id"], "inner", split_by=key).select(key, "rank", "score", *FETCH_COLUMNS)
+        return self._with_pages(hits, key).select(key, "rank", "score", *FETCH_COLUMNS)
+
+    def _with_pages(self, requests: DataFrame, key: str) -> DataFrame:
+        indexed = sift(self.index.table("pages", requests), requests, "page_id")
+        return with_pages(requests, self.snapshot.pages_holding(indexed), key)
 
     def serve(self, calls: DataFrame) -> DataFrame:
         """Answer a raw call log. A bad call fails alone."""

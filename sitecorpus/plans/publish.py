@@ -1,7 +1,7 @@
 """Publish: carry finished builds into the dataset that is served, and keep every page's last known version."""
 
 from collections.abc import Collection
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from sitecorpus.operators.versions import PAGE_KEY, latest_builds
 from sitecorpus.runtime import files
 from sitecorpus.schemas import PAGE, TABLES
 from sitecorpus.sources.keyed_table import KeyedTable
-from sitecorpus.sources.snapshot import Snapshot
+from sitecorpus.sources.snapshot import BuildStamp, Snapshot
 
 
 def publish(spark: SparkSession, build_folder: str, target: str, only: Collection[str] | None = None) -> Snapshot:
@@ -38,15 +38,27 @@ def publish_latest_builds(spark: SparkSession, builds_path: str, target: str) ->
     return Snapshot.at(spark, target).replace_sources(latest_builds(_read_builds(spark, builds_path)), count_kept=True)
 
 
-def publish_each_build(spark: SparkSession, builds_path: str, target: str) -> Snapshot:
-    """Publish every build of a table as a version of its own, dated and ordered by the time of its last row."""
+def publish_each_build(spark: SparkSession, builds_path: str, target: str, until: datetime | None = None) -> Snapshot:
+    """Publish every pending build of a table as a version of its own, dated and ordered by the time of its last row.
+
+    Builds later than ``until``, a time with a zone, wait. The dataset remembers the last build of each source, so none
+    is applied twice, and one that arrives late replaces only the sources that no later build has replaced.
+    """
     builds, dataset = _read_builds(spark, builds_path), Snapshot.at(spark, target)
-    times = builds.groupBy("build_id").agg(F.expr("max(unix_micros(built_at)) AS micros")).orderBy("micros", "build_id")
-    for build_id, micros in times.collect():
-        moment = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
-        pages = builds.where(builds.build_id == build_id).drop("built_at")
-        dataset = dataset.replace_sources(pages, generated_at=moment.isoformat(), count_kept=True, published_at=moment)
-    return dataset
+    parts = (
+        builds.groupBy("build_id", "source_system")
+        .agg(F.expr("max(unix_micros(built_at)) AS micros"), F.expr("count(*) AS pages"))
+        .selectExpr("source_system", "max(micros) OVER (PARTITION BY build_id)", "build_id", "pages")
+    )
+    applied = dataset.applied_builds()
+    pending = [
+        (stamp, source)
+        for source, stamp in ((source, BuildStamp(*stamp)) for source, *stamp in parts.collect())
+        if (source not in applied or stamp > applied[source]) and (until is None or stamp.built_at <= until)
+    ]
+    if pending:
+        return dataset.apply_builds(builds.drop("built_at"), pending)
+    return dataset.export_manifest() if dataset.commit.version else dataset
 
 
 def known_pages(spark: SparkSession, folder: str) -> KeyedTable:

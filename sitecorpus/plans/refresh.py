@@ -1,12 +1,15 @@
-"""The nightly run: build, publish and index."""
+"""The nightly runs, from a fetch log or from finished builds to a dataset that can be searched."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.operators.versions import source_changes
 from sitecorpus.plans.build import build, input_fingerprint
-from sitecorpus.plans.publish import publish
-from sitecorpus.sources.index_store import update_index
+from sitecorpus.plans.export import export
+from sitecorpus.plans.knowledge_base import KnowledgeBase
+from sitecorpus.plans.publish import publish, publish_each_build
 from sitecorpus.sources.snapshot import Snapshot
 
 
@@ -23,7 +26,25 @@ def refresh(
         built = build(spark, sources_path, responses_path, build_folder)
     rebuilt = list(built.export_manifest().read_manifest()["sources"])
     published = publish(spark, build_folder, dataset, only=rebuilt)
-    pages = published.pages()
-    indexed = update_index(pages, index_folder).pages.groupBy("source_system").agg(F.expr("count(*) AS indexed_pages"))
+    pages, index = published.pages(), KnowledgeBase.update(spark, dataset, index_folder).index
+    indexed = index.pages.groupBy("source_system").agg(F.expr("count(*) AS indexed_pages"))
     report = source_changes(published.previous().pages(), pages).join(indexed, "source_system", "left").fillna(0)
     return report.select("source_system", report.source_system.isin(rebuilt).alias("rebuilt"), *report.columns[1:])
+
+
+def catch_up(
+    spark: SparkSession,
+    builds_path: str,
+    dataset: str,
+    export_folder: str,
+    index_folder: str,
+    until: datetime | None = None,
+) -> KnowledgeBase:
+    """Publish the pending builds of a table, those no later than ``until``, and bring export and index up to date.
+
+    Each of the three folders records how far it has come. A new process thus goes on from the files alone, a stopped
+    run is completed by running it again, and a run with nothing to do writes nothing.
+    """
+    publish_each_build(spark, builds_path, dataset, until)
+    export(spark, dataset, export_folder)
+    return KnowledgeBase.update(spark, dataset, index_folder)

@@ -1,20 +1,21 @@
 """Building, storing, publishing and checking snapshots."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecorpus.operators import pages, versions
+from sitecorpus.operators import pages, search, versions
 from sitecorpus.plans.build import build
-from sitecorpus.plans.export import export
+from sitecorpus.plans.export import export, read_export
+from sitecorpus.plans.knowledge_base import KnowledgeBase
 from sitecorpus.plans.publish import known_pages, publish_each_build, publish_latest_builds
-from sitecorpus.plans.refresh import refresh
+from sitecorpus.plans.refresh import catch_up, refresh
 from sitecorpus.queries.inputs import crawl_paths, published_and_nightly, source_names, stored_snapshot
 from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.runtime.staging import scratch_path, store
-from sitecorpus.schemas import PAGE
 from sitecorpus.sources import manifests, snapshot
 from sitecorpus.sources.snapshot import Snapshot
 from sitecorpus.sources.tables import read_table, table_path
@@ -46,7 +47,7 @@ def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     export(spark, dataset, folder)
     publish_latest_builds(spark, table_path(data_dir, "nightly_pages"), dataset)
     export(spark, dataset, folder)
-    found = spark.read.schema(PAGE).options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(folder)
+    found = read_export(spark, folder)
     claims = manifests.listed_sources(manifests.read_manifest(spark, folder))
     claims = claims.select("source_system", "source_pages", "page_count")
     counted = lookup_join(found, claims, ["source_system"], "left", split_by="page_id")
@@ -73,6 +74,32 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(spark, *crawl_paths(data_dir), *folders)
 
 
+def nightly_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    cut_offs: Sequence[datetime | None] = (datetime(2025, 3, 6, tzinfo=UTC), datetime(2025, 3, 11, tzinfo=UTC), None),
+) -> DataFrame:
+    """The standing queries' hits, with whole pages, after each of several runs that publish the builds then pending."""
+    requests = search.standing_requests(read_table(spark, data_dir, "search_queries"))
+    dataset = stored_snapshot(spark, data_dir)
+    exported, index = scratch_path(spark, "export"), scratch_path(spark, "index")
+    export(spark, dataset, exported)
+    KnowledgeBase.load(spark, dataset, index)
+    answers = []
+    for run_no, until in enumerate(cut_offs, 1):
+        knowledge = catch_up(spark, table_path(data_dir, "nightly_pages"), dataset, exported, index, until)
+        hits, rows = knowledge.search_and_fetch(requests, "query_id"), read_export(spark, exported).count()
+        answers.append(hits.selectExpr(f"{run_no} AS run_no", "*", f"{rows}L AS exported_rows"))
+    return reduce(DataFrame.union, answers)
+
+
+def import_plain_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus, exported as plain files and loaded from those as a snapshot that another tool might have written."""
+    folder = scratch_path(spark, "export")
+    export(spark, stored_snapshot(spark, data_dir), folder)
+    return Snapshot.open(spark, folder).pages()
+
+
 def write_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus, stored split by source and read back."""
     return Snapshot.open(spark, stored_snapshot(spark, data_dir)).pages()

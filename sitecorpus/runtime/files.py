@@ -4,6 +4,7 @@ Nothing is ever removed unless this process made it, under a name that did not e
 """
 
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -29,17 +30,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like `qualified`, but as a path, in which nothing is percent-encoded."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     if not exists(spark, path):
         raise FileNotFoundError(f"No {what} at {path}")
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in name order."""
-    file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
-
-
 def listed(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, in order. A missing folder has none."""
     file_system, location = _resolve(spark, folder)
@@ -54,41 +60,52 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def _read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def _draft(spark: SparkSession, path: str, text: str):
-    file_system, location = _resolve(spark, f"{path}.{uuid4().hex}.draft")
+def read_text(spark: SparkSession, path: str) -> str:
+    return _read_bytes(spark, path).decode()
+
+
+def _draft(spark: SparkSession, path: str, text: str) -> str:
+    draft = f"{path}.{uuid4().hex}.draft"
+    file_system, location = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    return location
+    return draft
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a UTF-8 file by renaming a draft, so that no reader sees half of it."""
-    draft, (file_system, location) = _draft(spark, path, text), _resolve(spark, path)
-    if not file_system.rename(draft, location):
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the content of the file ``path``, new or not, so that no reader sees half of it."""
+    (file_system, location), drafted = _resolve(spark, path), _resolve(spark, draft)[1]
+    if not file_system.rename(drafted, location):
         # Some file systems rename onto an existing name only through this other interface.
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
-        context.rename(draft, location, options)
+        context.rename(drafted, location, options)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a UTF-8 file this text, unless it has it already."""
+    if not exists(spark, path) or _read_bytes(spark, path) != text.encode():
+        put_in_place(spark, _draft(spark, path, text), path)
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file that appears whole or not at all, and fail if the name is taken."""
-    draft, (file_system, location) = _draft(spark, path, text), _resolve(spark, path)
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    (file_system, location), drafted = _resolve(spark, path), _resolve(spark, _draft(spark, path, text))[1]
+    if file_system.exists(location) or not file_system.rename(drafted, location):
         raise FileExistsError(f"{path} was created by another writer")
 
 
@@ -114,14 +131,6 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     return removed
 
 
-def move_to_new(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished draft its final name, which must not exist yet."""
-    file_system, location = _resolve(spark, claim(spark, target))
-    file_system.mkdirs(location.getParent())
-    if not file_system.rename(_resolve(spark, source)[1], location):
-        raise OSError(f"Could not rename {source} to {target}")
-
-
 def _create_folder(spark: SparkSession, parent: str):
     path = claim(spark, f"{parent.rstrip('/')}/sitecorpus-{uuid4().hex}")
     file_system, location = _resolve(spark, path)

@@ -11,21 +11,24 @@ until their source is replaced. Every write makes a version, which stays readabl
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import reduce
+from datetime import UTC, datetime, timedelta
+from functools import cached_property, reduce
 from hashlib import sha256
-from typing import Any
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.functions.text import plain_text
 from sitecorpus.runtime import files
+from sitecorpus.runtime.staging import store
 from sitecorpus.schemas import PAGE, PAGE_COLUMNS
 from sitecorpus.sources.commits import Commit, new_part
 from sitecorpus.sources.manifests import MANIFEST_FILE, count_pages, new_manifest, read_manifest, write_manifest
+from sitecorpus.sources.plain_files import listing_mark, read_as_strings
 
 # Source names are free text. As folder names they could be empty, too long, or equal but for case.
 SOURCE_LABEL = "concat(regexp_extract(source_system, '[A-Za-z0-9]{1,40}', 0), '-', left(md5(source_system), 16))"
@@ -35,6 +38,18 @@ SHARD_PAGES = 50_000
 """About the most pages in one file, which is what a fetch has to open."""
 
 
+class BuildStamp(NamedTuple):
+    """Which build a source's pages are from. A greater stamp is a later build, or more of the same one."""
+
+    micros: int
+    build_id: int
+    pages: int
+
+    @property
+    def built_at(self) -> datetime:
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=self.micros)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a snapshot folder. Later writes to the folder do not change what it reads."""
@@ -50,7 +65,7 @@ class Snapshot:
     def open(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Snapshot":
         """The snapshot in a folder that must hold one: its last version, or one that is not yet discarded."""
         last = cls.at(spark, folder)
-        if not last.commit.version and not last._loose_files():
+        if not last.commit.version and not last._has_loose_files():
             raise FileNotFoundError(f"No snapshot at {folder}")
         found = last if version is None else last.kept_versions().get(version)
         if found is None:
@@ -118,14 +133,15 @@ class Snapshot:
     def pages_holding(self, wanted: DataFrame) -> DataFrame:
         """The pages of just those files that can hold a row of ``wanted``: a ``page_id`` in a ``source_system``."""
         stored = self._sources()
-        shard = _shard({name: entry.get("shards", 1) for name, entry in stored.items()})
-        places = wanted.select("source_system", shard).distinct().collect()
-        parts = (
-            f"{stored[name]['part']}/shard={number}" if "shards" in stored[name] else stored[name]["part"]
-            for name, number in places
-            if name in stored
-        )
-        return self._read([part for part in parts if files.exists(self.commit.spark, self.commit.path(part))])
+        shard = _shard({name: entry.get("shards", 1) for name, entry in stored.items()}, "source_system")
+        places = wanted.where(wanted.source_system.isin(list(stored))).select("source_system", shard).distinct()
+        parts = []
+        for name, number in places.collect():
+            if stored[name].get("shards", 1) == 1:
+                parts.append(stored[name]["part"])
+            elif files.exists(self.commit.spark, self.commit.path(part := f"{stored[name]['part']}/shard={number}")):
+                parts.append(part)
+        return self._read(parts)
 
     def pages_with_id(self, page_id: str) -> DataFrame:
         """The rows with this id, from one file of each source."""
@@ -147,11 +163,32 @@ class Snapshot:
         The new manifest counts the pages given, or with ``count_kept`` the whole snapshot. Pages that come without
         their plain text get it after the shuffle, which then moves half as much.
         """
-        written = self._write(pages)
+        written = {name: entry for (name, _), entry in self._write(pages).items()}
         sources = self._sources() | written
         counts = self._page_counts(sources) if count_kept else {name: it["pages"] for name, it in written.items()}
         return self._next_version(sources, new_manifest(counts, generated_at), origin, published_at)
 
+    def applied_builds(self) -> dict[str, BuildStamp]:
+        """For each source, the last build that `apply_builds` published. A restore does not take that back."""
+        return {name: BuildStamp(*stamp) for name, stamp in self.commit.record.get("applied", {}).items()}
+
+    def apply_builds(self, pages: DataFrame, stamps: Sequence[tuple[BuildStamp, str]]) -> "Snapshot":
+        """Make a version of each build in turn, in which it replaces the sources that it is paired with in ``stamps``.
+
+        ``pages`` has a ``build_id``, and rows that no pair names are left out. One job writes all builds.
+        """
+        names = [f"{stamp.build_id} {source}" for stamp, source in stamps]
+        chosen = pages.where(pages.build_id.isin(list({stamp.build_id for stamp, _ in stamps})))
+        written = self._write(chosen.where(F.concat_ws(" ", "build_id", "source_system").isin(names)), "build_id")
+        snapshot = self
+        for (_, build_id), own in groupby(sorted(stamps), key=lambda pair: pair[0][:2]):
+            applied = {source: stamp for stamp, source in own}
+            sources = snapshot._sources() | {source: written[source, build_id] for source in applied}
+            built_at = max(applied.values()).built_at
+            manifest = new_manifest(self._page_counts(sources), built_at.isoformat())
+            snapshot = snapshot._next_version(sources, manifest, published_at=built_at, applied=applied)
+        return snapshot
+
     def restore(self, version: int) -> "Snapshot":
         """Add a version that repeats an earlier one. No page is copied."""
         earlier = Snapshot.open(self.commit.spark, self.commit.folder, version)
@@ -181,10 +218,12 @@ class Snapshot:
         """The stored rows of each source, whichever write they came from."""
         return self._page_counts(self._sources())
 
-    def source_mark(self, source: str) -> str:
-        """A mark that changes whenever a source's pages are replaced."""
-        stored = self._sources().get(source)
-        return sha256(stored["part"].encode()).hexdigest() if stored else self.identity()
+    def source_marks(self) -> dict[str, str]:
+        """For each source, a mark that changes whenever its pages are replaced."""
+        marks = {name: sha256(entry["part"].encode()).hexdigest() for name, entry in self._sources().items()}
+        if self._loose_pages is None:
+            return marks
+        return dict.fromkeys(self._loose_counts, listing_mark(self.commit.spark, [self._loose_pattern])) | marks
 
     def export_manifest(self) -> "Snapshot":
         """Copy the committed manifest to ``build.json``."""
@@ -197,6 +236,7 @@ class Snapshot:
         manifest: Mapping[str, Any],
         origin: str | None = None,
         published_at: datetime | None = None,
+        applied: Mapping[str, BuildStamp] | None = None,
     ) -> "Snapshot":
         record = {
             "version": self.version + 1,
@@ -205,51 +245,61 @@ class Snapshot:
             "manifest": manifest,
             "origin": origin,
             "sources": sources,
+            "applied": {**self.applied_builds(), **(applied or {})},
         }
         return Snapshot(self.commit.advance(record)).export_manifest()
 
-    def _write(self, pages: DataFrame) -> dict[str, dict[str, Any]]:
-        part, labelled = new_part(), pages.selectExpr("*", f"{SOURCE_LABEL} AS source")
-        written = {
-            name: {"part": f"{part}/source={label}", "pages": count, "shards": -(-count // SHARD_PAGES)}
-            for name, label, count in labelled.groupBy("source_system", "source").count().collect()
-        }
-        sharded = labelled.withColumn("shard", _shard({name: entry["shards"] for name, entry in written.items()}))
+    def _write(self, pages: DataFrame, batch: str = "NULL") -> dict[tuple[str, Any], dict[str, Any]]:
+        """Write a folder for each source and value of the SQL ``batch``, and return their entries for a commit."""
+        part, labelled = new_part(), pages.selectExpr("*", f"concat_ws('-', {SOURCE_LABEL}, {batch}) AS source")
+        counts = labelled.groupBy("source_system", F.expr(batch), "source").count().collect()
+        shards = {label: -(-count // SHARD_PAGES) for _, _, label, count in counts}
+        sharded = labelled.withColumn("shard", _shard(shards, "source"))
         # Rebalancing gathers a shard in one file, but splits one that a much repeated id makes too large.
         placed = _with_plain_text(sharded.hint("rebalance", "source", "shard"))
-        writer = placed.sortWithinPartitions("source", "shard", "page_id").write.partitionBy("source", "shard")
-        writer.parquet(files.claim(self.commit.spark, self.commit.path(part)))
-        return written
+        folder = files.claim(self.commit.spark, self.commit.path(part))
+        store(placed.sortWithinPartitions("source", "shard", "page_id"), folder, "source", "shard")
+        return {
+            (name, value): {"part": f"{part}/source={label}", "pages": count, "shards": shards[label]}
+            for name, value, label, count in counts
+        }
 
     def _read(self, parts: Collection[str], extra_columns: str | None = None) -> DataFrame:
         schema = f"{PAGE}, {extra_columns}" if extra_columns else PAGE
         reader = self.commit.spark.read.schema(schema).option("recursiveFileLookup", True)
-        pages, loose = reader.parquet(*map(self.commit.path, parts)), self._loose_pages(self._sources())
-        return pages if loose is None else pages.unionByName(loose, allowMissingColumns=True)
+        pages, loose = reader.parquet(*map(self.commit.path, parts)), self._loose_pages
+        if loose is None:
+            return pages
+        kept = loose.where(~loose.source_system.isin(list(self._sources())))
+        return (pages if parts else pages.limit(0)).unionByName(kept, allowMissingColumns=True)
 
     def _page_counts(self, sources: Mapping[str, Any]) -> dict[str, int]:
-        loose = self._loose_pages(sources)
-        return {name: entry["pages"] for name, entry in sources.items()} | ({} if loose is None else count_pages(loose))
+        return self._loose_counts | {name: entry["pages"] for name, entry in sources.items()}
 
     def _sources(self) -> dict[str, dict[str, Any]]:
         return self.commit.record.get("sources", {})
 
-    def _loose_files(self) -> list[str]:
-        return files.matching(self.commit.spark, f"{self.commit.folder}/*.parquet")
+    @property
+    def _loose_pattern(self) -> str:
+        return f"{files.as_pattern(self.commit.folder)}/*.parquet"
+
+    def _has_loose_files(self) -> bool:
+        return files.last_matching(self.commit.spark, self._loose_pattern) is not None
+
+    @cached_property
+    def _loose_pages(self) -> DataFrame | None:
+        spark = self.commit.spark
+        return read_as_strings(spark, self._loose_pattern, PAGE_COLUMNS) if self._has_loose_files() else None
 
-    def _loose_pages(self, replaced: Mapping[str, Any]) -> DataFrame | None:
-        # A column that is null throughout a file may be stored without a type, so each file is cast by itself.
-        as_strings = [f"string({column}) AS {column}" for column in PAGE_COLUMNS]
-        tables = [self.commit.spark.read.parquet(path).selectExpr(*as_strings) for path in self._loose_files()]
-        if not tables:
-            return None
-        return reduce(DataFrame.union, tables).where(~F.col("source_system").isin(list(replaced)))
+    @cached_property
+    def _loose_counts(self) -> dict[str, int]:
+        return {} if self._loose_pages is None else count_pages(self._loose_pages)
 
 
-def _shard(shards: Mapping[str, int]) -> Column:
-    """The shard of a row's ``page_id``, given the number of shards of each source."""
-    divided = [F.lit(item) for source in shards.items() if source[1] > 1 for item in source]
-    count = F.try_element_at(F.create_map(*divided).cast("map<string, int>"), "source_system")
+def _shard(shards: Mapping[str, int], source: str) -> Column:
+    """The shard of a row's ``page_id``, given the number of shards for each value of the column ``source``."""
+    divided = [F.lit(item) for entry in shards.items() if entry[1] > 1 for item in entry]
+    count = F.try_element_at(F.create_map(*divided).cast("map<string, int>"), source)
     return F.pmod(F.hash("page_id"), F.coalesce(count, F.lit(1)))
 
 

@@ -244,24 +244,39 @@ class Corpus:
         counts = Counter(page.source_system for page in self.published)
         return [(*pick(page, PAGE), counts[page.source_system], counts.total()) for page in self.published]
 
-    def restore_dataset(self):
-        builds = grouped(self.tables["nightly_pages"], "build_id")
-        versions = [restored := self.tables["corpus"]]
+    def versions(self, until=datetime.max):
+        """The corpus, and the dataset after each build up to a time."""
+        builds, versions = grouped(self.tables["nightly_pages"], "build_id"), [self.tables["corpus"]]
         for time, build_id in sorted((max(row.built_at for row in rows), key) for key, rows in builds.items()):
-            replaced = {row.source_system for row in builds[build_id]}
-            versions.append([row for row in versions[-1] if row.source_system not in replaced] + builds[build_id])
-            restored = versions[-1] if time.replace(tzinfo=None) <= datetime(2025, 3, 10) else restored
-        remaining = enumerate([versions[-1], restored], len(versions) - 1)
+            if time.replace(tzinfo=None) <= until:
+                replaced = {row.source_system for row in builds[build_id]}
+                versions.append([row for row in versions[-1] if row.source_system not in replaced] + builds[build_id])
+        return versions
+
+    def restore_dataset(self):
+        versions = self.versions()
+        remaining = enumerate([versions[-1], self.versions(datetime(2025, 3, 10))[-1]], len(versions) - 1)
         return [(number, *pick(row, f"{PAGE} build_id")) for number, rows in remaining for row in rows]
 
-    def query_knowledge_base(self):
+    def fetched_hits(self, index):
         fetched = "page_id title markdown_content source_system source_url updated_at content_hash"
         return [
-            (query.query_id, rank, score, *pick(self.index.pages[key], fetched))
+            (query.query_id, rank, score, *pick(index.pages[key], fetched))
             for query in self.tables["search_queries"]
-            for rank, key, score in self.index.hits(query.query_text, query.k, query.source_filter)
+            for rank, key, score in index.hits(query.query_text, query.k, query.source_filter)
         ]
 
+    def query_knowledge_base(self):
+        return self.fetched_hits(self.index)
+
+    def nightly_catch_up(self):
+        for run_no, until in enumerate([datetime(2025, 3, 6), datetime(2025, 3, 11), datetime.max], 1):
+            pages = self.versions(until)[-1]
+            yield from ((run_no, *hit, len(pages)) for hit in self.fetched_hits(Index.of(pages)))
+
+    def import_plain_files(self):
+        return [pick(page, PAGE) for page in self.tables["corpus"]]
+
     def upsert_pages(self):
         return [pick(page, f"{PAGE} build_id built_at") for page in self.known]
 
@@ -364,6 +379,13 @@ class Corpus:
         entries = ((term, key, tf, len(tfs)) for term, tfs in index.holders.items() for key, tf in tfs.items())
         return [(term, key, tf, index.lengths[key], df, index.n_docs, index.avg_len) for term, key, tf, df in entries]
 
+    def term_changes(self):
+        before, after = self.index.holders, Index.of(self.published).holders
+        for term in before.keys() | after.keys():
+            old, new = before.get(term, {}), after.get(term, {})
+            if any(changes := (len(new) - len(old), sum(new.values()) - sum(old.values()))):
+                yield term, *changes
+
     def stream_index_updates(self):
         index = Index.of(self.known)
         return [(term, len(tfs), sum(tfs.values()), index.n_docs) for term, tfs in index.holders.items()]
@@ -454,6 +476,8 @@ class Corpus:
             values = pick(page, "title markdown_content source_system source_url updated_at content_hash")
             yield call.call_id, call.page_id, *values, None if page else f"Unknown page_id: {call.page_id}"
 
+    fetch_stored_docs = fetch_docs
+
     def _call_hits(self, call):
         return [key for _, key, _ in self.index.hits(call.query_text, call.row_limit, call.source_filter)]
 

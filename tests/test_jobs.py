@@ -67,6 +67,9 @@ def test_from_rule_file_to_answers_on_the_command_line(spark, site, tmp_path, ca
     assert [row["title"] for row in run("browse", *dataset, "--source", "a")] == ["Bilar", "Hus"]
     outcomes = run("answer", *dataset, *index, "--calls", site.path("tool_calls"), "--output", tmp_path / "answers")
     assert outcomes == [{"outcome": "bad_json", "count": 1}, {"outcome": "ok", "count": 1}]
+    pq.write_table(pa.table({"request_id": [1, 2], "page_id": [hit["page_id"], "absent"]}), tmp_path / "ids.parquet")
+    fetched = run("fetch-many", *dataset, *index, "--ids", tmp_path / "ids.parquet", "--output", tmp_path / "fetched")
+    assert fetched == [{"requests": 2, "unknown": 1}] and run("compact", *index) == [{"indexed_pages": 2}]
     assert run("export", *dataset, "--output", tmp_path / "plain")[0]["sources"] == {"a": 2}
     assert run("restore", *dataset, "--version", 0) == run("info", *dataset)
     assert run("discard", *dataset, "--keep", 1) == []
@@ -146,7 +149,7 @@ def test_a_refresh_that_is_stopped_at_every_stage_ends_the_same(spark, site, tmp
         frame(spark, "corpus", [page("old", source_system="a"), page("kept", source_system="c")]), tmp_path / "d"
     )
     arguments = spark, site.path("sources"), site.path("responses"), tmp_path / "b", tmp_path / "d", tmp_path / "i"
-    for step in ("plans.refresh.publish", "sources.snapshot.write_manifest", "sources.index_store.term_stats"):
+    for step in ("plans.refresh.publish", "sources.snapshot.write_manifest", "sources.segments.term_bounds"):
         with stopping_at(step), pytest.raises(Stopped):
             refresh(*arguments)
     expected = [("a", True, 1, 2, 2, 1, 2), ("b", True, 0, 1, 1, 0, 1), ("c", False, 1, 1, 0, 0, 1)]

@@ -12,16 +12,12 @@ from sitecorpus.plans.export import export
 from sitecorpus.plans.knowledge_base import KnowledgeBase
 from sitecorpus.plans.publish import known_pages, publish, publish_latest_builds
 from sitecorpus.runtime import files
-from sitecorpus.sources import index_store
+from sitecorpus.sources import index_store, segments
 from sitecorpus.sources.commits import Commit, parts_to_keep
 from sitecorpus.sources.keyed_table import KeyedTable
 from sitecorpus.sources.manifests import read_manifest
 from sitecorpus.sources.snapshot import Snapshot, union_snapshots, write_snapshot
-from tests.support import Stopped, assert_same_rows, built, frame, page, rows_of, stopping_at
-
-
-def corpus(spark, *pages):
-    return frame(spark, "corpus", list(pages))
+from tests.support import Stopped, assert_same_rows, built, corpus, data_files, frame, page, rows_of, spoil, stopping_at
 
 
 def texts(snapshot):
@@ -32,10 +28,6 @@ def manifest(folder):
     return json.loads((folder / "build.json").read_text(encoding="utf-8"))
 
 
-def data_files(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
-
-
 @pytest.fixture
 def plain_folder(tmp_path):
     """One file per source and a manifest, as a single-machine builder writes them."""
@@ -146,9 +138,10 @@ def test_files_of_earlier_runs_are_listed_and_not_deleted(spark, tmp_path, monke
     export(spark, dataset, folder)
     newer, before = write_snapshot(corpus(spark, page("x", "new")), dataset), data_files(tmp_path)
     assert len(newer.discard_versions(keep=1)) == 1
-    with pytest.raises(FileExistsError, match="a_pages.parquet"):
-        export(spark, dataset, folder)
     assert data_files(tmp_path) == before
+    export(spark, dataset, folder)
+    assert data_files(tmp_path).keys() == before.keys()
+    assert pq.read_table(folder / "a_pages.parquet").to_pylist() == [page("x", "new")]
 
 
 def test_an_export_holds_only_current_pages_and_is_completed_after_a_stop(spark, tmp_path):
@@ -159,7 +152,7 @@ def test_an_export_holds_only_current_pages_and_is_completed_after_a_stop(spark,
     write_snapshot(corpus(spark, *(page("x", "old", name) for name in ("a", *names))), dataset)
     export(spark, dataset, folder)
     write_snapshot(corpus(spark, page("x", "new", "a"), page("x", "new", "a")), dataset, "tonight")
-    with stopping_at("runtime.files.move_to_new"), pytest.raises(Stopped):
+    with stopping_at("runtime.files.put_in_place"), pytest.raises(Stopped):
         export(spark, dataset, folder)
     export(spark, dataset, folder)
     found = [row for path in folder.glob("*_pages.parquet") for row in pq.read_table(path).to_pylist()]
@@ -171,7 +164,7 @@ def test_an_export_holds_only_current_pages_and_is_completed_after_a_stop(spark,
 
 
 def test_a_search_and_a_fetch_open_only_the_files_that_hold_their_keys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(index_store, "BUCKET_BYTES", 1)
+    monkeypatch.setattr(segments, "BUCKET_BYTES", 1)
     monkeypatch.setattr("sitecorpus.sources.snapshot.SHARD_PAGES", 10)
     words = ["".join(letters) for letters in product("bcdfgh", repeat=3)]
     write_snapshot(corpus(spark, *(page(word, f"och {word}", word[0]) for word in words)), tmp_path / "dataset")
@@ -179,9 +172,7 @@ def test_a_search_and_a_fetch_open_only_the_files_that_hold_their_keys(spark, tm
     stored = data_files(tmp_path)
     needless = [path for path in stored if "hgh" not in str(pq.ParquetFile(path).read()[0].to_pylist())]
     assert len(stored) > 40 and len(stored) - len(needless) == 4
-    # These files are spoiled on purpose, so that opening one would fail.
-    for path in needless:
-        path.write_bytes(b"spoiled")
+    spoil(needless)
     knowledge = KnowledgeBase.open(spark, tmp_path / "dataset", tmp_path / "index")
     (hit,) = knowledge.search("HGH").collect()
     assert knowledge.fetch(hit.page_id).markdown_content == "och hgh"
