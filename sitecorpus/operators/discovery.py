@@ -3,6 +3,9 @@
 The bodies are read once, into a table of visits. Every URL that a visit or a source's start list names is a
 request; joins answer all requests together (site, robots rules, first response, redirects), and the requests that
 succeed are the edges of a graph search. The search shuffles only URLs and ids.
+
+The pages' texts stay where they were written. The visits that one task parsed are a *lot*, and a large table of them
+is bucketed by lot, so what the search has reached can come to them, as one bit vector per lot.
 """
 
 from dataclasses import replace
@@ -17,12 +20,14 @@ from sitecorpus.operators.reachability import shortest_depths
 from sitecorpus.operators.redirects import ANSWER_STATE, follow_chains
 from sitecorpus.operators.robots import IS_ROBOTS_FILE, robots_rules, with_robots_verdict
 from sitecorpus.operators.routing import IS_EXCLUDED, mentions_domain, on_site, with_site_domains
-from sitecorpus.runtime.skew import lookup_join
-from sitecorpus.runtime.staging import stage
+from sitecorpus.runtime.skew import input_tasks, is_small, lookup_join, shuffle_tasks
+from sitecorpus.runtime.staging import stage, stage_in_buckets
 
 VISIT = ["source_name", "fetch_id"]
 LINKS_ONLY = Reading(content=None)
 
+_PLACE_IN_TASK = f"monotonically_increasing_id() % {1 << 33}"
+
 
 class Crawl:
     """A crawl of ``sources`` over the log ``responses``. Each table is computed when first used, and then kept.
@@ -51,21 +56,23 @@ class Crawl:
             "site": F.xxhash64(url_host("url")),
             "targets": F.coalesce(followed, F.expr("filter(sitemap.entries.loc, loc -> loc != '')")),
         }
-        return stage(
-            parsed.withColumns(derived).selectExpr(
-                *VISIT,
-                "url",
-                "status",
-                "state",
-                *derived,
-                "IF(state = 'redirect', 'redirect', coalesce(sitemap.kind, 'link')) AS via",
-                f"IF({IS_ROBOTS_FILE}, body, NULL) AS body",
-                "outcome",
-                "content",
-                "raw_title",
-                "meta_value",
-            )
+        visits = parsed.withColumns(derived).selectExpr(
+            *VISIT,
+            "url",
+            "status",
+            "state",
+            *derived,
+            "IF(state = 'redirect', 'redirect', coalesce(sitemap.kind, 'link')) AS via",
+            f"IF({IS_ROBOTS_FILE}, body, NULL) AS body",
+            "outcome",
+            "content",
+            "raw_title",
+            "meta_value",
+            "spark_partition_id() AS lot",
+            f"{_PLACE_IN_TASK} AS lot_place",
         )
+        tasks = min(input_tasks(self._responses), shuffle_tasks(visits.sparkSession))
+        return stage_in_buckets(visits, "lot", tasks) if tasks > 1 and reading.content == "markdown" else stage(visits)
 
     @cached_property
     def robots(self) -> DataFrame:
@@ -163,7 +170,25 @@ class Crawl:
         """The corpus: a page record for each reached response that passes the gates. Needs `WHOLE_PAGE`."""
         if self._reading.content != "markdown":
             raise ValueError("This crawl did not read the pages' Markdown")
-        return page_records(self.reached_visits().where("outcome = 'page'"))
+        pages = self.visits.where("outcome = 'page'")
+        if is_small(self.reached):
+            return page_records(pages.join(F.broadcast(self.reached), VISIT, "left_semi"))
+        vectors = self._reached_by_lot
+        vectors = F.broadcast(vectors) if is_small(vectors) else vectors.hint("shuffle_hash")
+        is_reached = F.expr("lot = of_lot AND bit_get(words[int(lot_place >> 6)], int(lot_place & 63)) = 1")
+        return page_records(pages.join(vectors, is_reached, "left_semi"))
+
+    @cached_property
+    def _reached_by_lot(self) -> DataFrame:
+        """For each lot, the ``words`` of a vector with a bit for each of its visits, which is set if it is reached."""
+        return stage(
+            self.visits.select(*VISIT, "lot", "lot_place")
+            .join(self.reached, VISIT, "left")
+            .groupBy("lot", F.expr("lot_place >> 6 AS word"))
+            .agg(F.expr("bit_or(shiftleft(bigint(depth IS NOT NULL), int(lot_place & 63))) AS bits"))
+            .groupBy(F.expr("lot AS of_lot"))
+            .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS words"))
+        )
 
     def frontier(self) -> DataFrame:
         """What is still to be fetched: each source's permitted requests that no response answers."""

@@ -50,6 +50,11 @@ def is_small(rows: DataFrame) -> bool:
     return _measured_bytes[key] <= BROADCAST_BYTES
 
 
+def input_tasks(rows: DataFrame) -> int:
+    """How many tasks the stored input of ``rows`` is work for."""
+    return max(ceil(input_bytes(rows) / max(TASK_BYTES, 1)), 1)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 

@@ -104,6 +104,22 @@ def stage_with_totals(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dic
     return _stage_in(_scratch_folder(rows.sparkSession), rows, **totals)
 
 
+def stage_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `stage`, in files that Spark knows to be divided by ``key``. A join on just that key leaves them in place.
+
+    Nothing is shuffled here either, so a task writes a file for each bucket that its rows fall into.
+    """
+    spark, name = rows.sparkSession, f"sitecorpus_{uuid4().hex}"
+    path = files.absolute(spark, scratch_path(spark, "buckets"))
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        # Only a catalog can describe buckets, but the plan keeps what it has learned and the files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _origins(rows: DataFrame) -> set[_Staged | None]:
     return {_staged.get(path.split("/")[-2]) for path in rows.inputFiles()} or {None}
 

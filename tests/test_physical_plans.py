@@ -5,9 +5,11 @@ import re
 import pytest
 
 from sitecorpus.operators.scoring import best_hits, bm25_scores
-from sitecorpus.queries import extraction, index, scope, service, snapshots
+from sitecorpus.queries import extraction, index, scope, service, snapshots, steps
 from sitecorpus.queries.inputs import corpus_index
 from sitecorpus.runtime import skew
+from sitecorpus.runtime.staging import store
+from tests.support import assert_same_rows, rows_of, shuffles
 
 
 @pytest.fixture
@@ -26,6 +28,21 @@ def test_a_large_log_is_parsed_once_and_never_shuffled(spark, sample, plan, monk
     assert not re.search(r"(?<!Broadcast)Exchange", text)
 
 
+def test_a_large_build_shuffles_its_markdown_once_and_only_to_store_it(spark, awkward, monkeypatch, request):
+    expected, seen = rows_of(steps.build_corpus(spark, awkward.folder)), []
+    request.getfixturevalue("nothing_is_small")
+
+    def watched(rows, *arguments):
+        seen.extend(shuffles(rows))
+        return store(rows, *arguments)
+
+    monkeypatch.setattr("sitecorpus.sources.snapshot.store", watched)
+    assert_same_rows(snapshots.build_snapshot(spark, awkward.folder), expected)
+    (placed, pages), (vectors, _) = seen
+    assert {"markdown_content", "shard"} < set(placed) and "plain_text_content" not in placed
+    assert pages == len(expected) and vectors == ["of_lot", "words"] and spark.catalog.listTables() == []
+
+
 def test_routing_reads_no_bodies(spark, sample, plan):
     assert "ReadSchema: struct<fetch_id:bigint,url:string>" in plan(scope.dedupe_requests(spark, sample.folder))
 
