@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.text import WHITE_SPACE, strip
 from sitecorpus.functions.urls import ORIGIN, request_target, url_origin
-from sitecorpus.runtime.skew import lookup_join
+from sitecorpus.runtime.bloom import sift
+from sitecorpus.runtime.skew import is_small, lookup_join
+from sitecorpus.runtime.staging import stage, stage_with_totals
 
 AGENT_SETTING, DEFAULT_AGENT = "spark.sitecorpus.agent", "sitebot"
 IS_ROBOTS_FILE = rf"(contains(url, '/robots.txt') AND url RLIKE r'{ORIGIN}/robots\.txt(#|\z)')"
 
+LISTED_RULES = 32
+"""Up to this many, an origin's rules are all tried on each of its URLs. More are looked up by their prefixes."""
+
 _BLANKS = rf"[{WHITE_SPACE}&&[^\r\n]]*+"
 _DIRECTIVE = rf"(?i)(?<![^\r\n]){_BLANKS}(user-agent|allow|disallow){_BLANKS}:([^#\r\n]*)"
 
@@ -20,6 +25,15 @@ _EXPRESSION = r"""
         regexp_replace(regexp_replace(pattern, r'\$\z', ''), r'[\p{Punct}&&[^*]]', r'\\$0'), '[*]+', ')(?>.*?'
     ), IF(endswith(pattern, '$'), r'\z)', ')'))"""
 
+# Sorted, the rule that takes precedence comes first. Its prefix is the literal text that a target must begin with.
+_RULE = f"""struct(
+    -length(pattern) AS brevity, NOT is_allow AS blocks, pattern,
+    substring_index(regexp_replace(pattern, r'\\$\\z', ''), '*', 1) AS prefix,
+    octet_length(translate(pattern, '*$', '')) AS least_bytes,
+    IF(pattern RLIKE '[*$]', {_EXPRESSION}, NULL) AS expression)"""
+_FIRST_MATCH = """get(filter(rules, rule -> startswith(target, rule.prefix) AND octet_length(target) >= rule.least_bytes
+    AND (rule.expression IS NULL OR regexp_like(target, rule.expression))), 0)"""
+
 
 def crawler_name(spark: SparkSession) -> str:
     return spark.conf.get(AGENT_SETTING, DEFAULT_AGENT)
@@ -66,20 +80,51 @@ def robots_rules(responses: DataFrame) -> DataFrame:
 def with_robots_verdict(rows: DataFrame, rules: DataFrame, split_by: str) -> DataFrame:
     """Add ``allowed`` and ``deciding_pattern`` for the column ``url``: the longest matching rule wins, allow first.
 
-    An origin's rules travel as one list in order of precedence, so that a URL meets a single row.
+    An origin's rules travel as one list in order of precedence, so that a URL meets a single row. The origins with more
+    than `LISTED_RULES` go through `rules_by_prefix`, and ``rows`` is then read a second time.
     """
-    rule = f"""struct(
-        -length(pattern) AS brevity, NOT is_allow AS blocks, pattern,
-        substring_index(substring_index(pattern, '*', 1), '$', 1) AS prefix,
-        octet_length(translate(pattern, '*$', '')) AS least_bytes,
-        IF(pattern RLIKE '[*$]', {_EXPRESSION}, NULL) AS expression)"""
-    by_origin = rules.groupBy("origin").agg(F.expr(f"sort_array(collect_list({rule})) AS rules"))
-    located = rows.withColumns({"origin": url_origin("url"), "target": request_target("url")})
-    matches = """startswith(target, rule.prefix) AND octet_length(target) >= rule.least_bytes
-        AND (rule.expression IS NULL OR regexp_like(target, rule.expression))"""
-    decider = f"get(filter(IF(substring_index(target, '?', 1) = '/robots.txt', NULL, rules), rule -> {matches}), 0)"
-    return (
-        lookup_join(located, by_origin, ["origin"], "left", split_by=split_by)
-        .selectExpr("*", f"{decider} AS decider")
-        .selectExpr(*rows.columns, "NOT coalesce(decider.blocks, false) AS allowed", "decider.pattern deciding_pattern")
-    )
+    lists, totals = stage_with_totals(rule_lists(rules), long=f"count_if(size(rules) > {LISTED_RULES})")
+    target = request_target("url")
+    governed = F.when(F.substring_index(target, "?", 1) != "/robots.txt", target)
+    located = rows.withColumns({"origin": url_origin("url"), "target": governed})
+    judged = lookup_join(located, lists.where(f"size(rules) <= {LISTED_RULES}"), ["origin"], "left", split_by=split_by)
+    judged = judged.withColumn("decider", F.expr(_FIRST_MATCH)).drop("rules")
+    if totals["long"]:
+        met = rules_by_prefix(located, lists.where(f"size(rules) > {LISTED_RULES}"), split_by)
+        found = met.groupBy("origin", "target").agg(F.expr(f"min({_FIRST_MATCH}) AS found"))
+        judged = lookup_join(judged, stage(found), ["origin", "target"], "left", split_by=split_by)
+        judged = judged.withColumn("decider", F.coalesce("decider", "found"))
+    verdict = "NOT coalesce(decider.blocks, false) AS allowed", "decider.pattern AS deciding_pattern"
+    return judged.selectExpr(*rows.columns, *verdict)
+
+
+def rule_lists(rules: DataFrame) -> DataFrame:
+    """Each ``origin`` with its ``rules`` in order of precedence. A list is no longer than one file."""
+    return rules.groupBy("origin").agg(F.expr(f"sort_array(collect_list({_RULE})) AS rules"))
+
+
+def rules_by_prefix(targets: DataFrame, lists: DataFrame, split_by: str) -> DataFrame:
+    """Each distinct ``origin`` and ``target`` with just the ``rules`` whose literal prefix it begins with.
+
+    The stored `rule_lists` are indexed by prefix. A target is cut at each length that its origin's prefixes have, and
+    every cut is one lookup, so the work follows the length of a URL and not the number of rules.
+    """
+    rules = lists.selectExpr("origin", "explode(rules) AS rule")
+    index = stage(rules.groupBy("origin", "rule.prefix").agg(F.expr("sort_array(collect_list(rule)) AS rules")))
+    lengths = stage(lists.selectExpr("origin", "array_distinct(transform(rules, it -> length(it.prefix))) AS lengths"))
+    known = lookup_join(targets, lengths.select("origin"), ["origin"], "inner", split_by=split_by)
+    known = stage(known.select("origin", "target").distinct())
+    cuts = "transform(filter(lengths, cut -> cut <= length(target)), cut -> left(target, cut))"
+    probes = lookup_join(known, lengths, ["origin"], "inner", split_by="target")
+    probes = probes.selectExpr("origin", "target", f"explode({cuts}) AS prefix")
+    # Most cuts name no rule, and need not be shuffled to learn that.
+    probes = probes if is_small(index) else sift(probes, index, "origin", "prefix")
+    return lookup_join(probes, index, ["origin", "prefix"], "inner", split_by="target")
+
+
+def rule_effects(responses: DataFrame) -> DataFrame:
+    """Each of the `robots_rules` with the number of logged responses that it is the deciding rule for."""
+    rules = stage(robots_rules(responses))
+    verdicts = with_robots_verdict(responses.select("fetch_id", "url"), rules, "fetch_id")
+    decided = verdicts.groupBy(url_origin("url"), "allowed", "deciding_pattern").count()
+    return rules.join(decided.toDF(*rules.columns, "decided_count"), rules.columns, "left").fillna(0)

@@ -67,6 +67,11 @@ def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.with_robots_verdict(log.select("fetch_id", "url"), robots.robots_rules(log), "fetch_id").drop("url")
 
 
+def robots_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fetches each robots rule decides, which shows the rules that cost a source its pages."""
+    return robots.rule_effects(read_table(spark, data_dir, "responses"))
+
+
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each redirect finally leads."""
     return redirects.resolve_redirects(read_table(spark, data_dir, "responses"))

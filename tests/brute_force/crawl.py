@@ -264,6 +264,10 @@ class Crawler:
     def robots_filter(self):
         return [(r.fetch_id, *self.verdict(r.url)) for r in self.responses]
 
+    def robots_rule_effects(self):
+        verdicts = [(origin(r.url), *self.verdict(r.url)) for r in self.responses]
+        return [(*rule, verdicts.count(rule)) for rule in self.robots_rules()]
+
     def resolve_redirects(self):
         return [(r.fetch_id, *self.chain(r)) for r in self.responses if redirects(r)]
 
