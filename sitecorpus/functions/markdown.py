@@ -1,281 +1,82 @@
-"""The per-page helper of the extraction job: write one content node as Markdown."""
+"""Markdown from the blocks of `sitecorpus.functions.outline`: escapes, marks, fences, tables and prefixes."""
 
-import re
-from dataclasses import dataclass
-from decimal import MAX_EMAX, MAX_PREC, Context, Decimal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from sitecorpus.functions.markup import Document
-from sitecorpus.functions.text import unescape
-from sitecorpus.runtime.shipping import ship_with_tasks
+from sitecorpus.functions.outline import MAX_NESTING
+from sitecorpus.functions.text import tidy_markdown
 
-ship_with_tasks(__name__)
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CELLS = frozenset({"td", "th"})
-_LINES = frozenset("li tr thead tbody tfoot".split())
-_LANDMARKS = frozenset("main aside header footer nav address figure details summary fieldset form".split())
-_PARAGRAPHS = _LANDMARKS | frozenset("p div article section figcaption caption dl dt dd".split())
-_BLOCKS = _PARAGRAPHS | _HEADINGS | _CELLS | _LINES | frozenset("blockquote pre hr ul ol table".split())
-_LINK, _CODE = "[", "`"
-_MARKS = {"b": "**", "strong": "**", "i": "*", "em": "*", "del": "~~", "s": "~~", "strike": "~~", "a": _LINK}
-_MARKS |= dict.fromkeys(("code", "kbd", "samp"), _CODE)
-
-# The blocks that a start tag ends when their own end tag was left out. Every block also ends a paragraph.
-_ROW_PARTS = _CELLS | {"tr"}
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELLS, "th": _CELLS, "tr": _ROW_PARTS}
-_ENDED_BY |= dict.fromkeys(("tbody", "tfoot"), _ROW_PARTS | {"thead", "tbody"})
-
-_BLANK_RUN = re.compile(r"[ \t\r\n]{2,}|[\t\r]")
-_EMPTY_LINES = re.compile(r"\n\n\n+")
-_NEW_LINE, _NEW_BLOCK = 1, 2
-
-
-@dataclass(slots=True)
-class _Block:
-    """An open block, with what it inherits from those around it."""
-
-    tag: str
-    end: int
-    listing: "_Block | None" = None
-    table: "_Block | None" = None
-    sealed_by: "_Block | None" = None
-    """The heading, cell or ``pre`` inside which blocks have no layout of their own."""
-    bullet_depth: int = 0
-    in_item: bool = False
-    next_number: Decimal | None = None
-    rows: int = 0
-
-
-def _collapse(text: str) -> str:
-    if "\n" in text or "  " in text or "\t" in text or "\r" in text:
-        return _BLANK_RUN.sub(lambda run: "\n" if "\n" in run[0] or "\r" in run[0] else " ", text)
-    return text
+def _collapsed(text: str) -> str:
+    """A run of blanks becomes one line break if it holds any, and otherwise one space."""
+    return rf"regexp_replace(regexp_replace({text}, r'[ \t]{{2,}}|\t', ' '), r' ?[\r\n][ \r\n]*', '\n')"
 
 
 def _fence(code: str, least: int) -> str:
-    return "`" * max(least, 1 + max(map(len, re.findall("`+", code)), default=0))
-
-
-class _Writer:
-    """Lines of Markdown, each written once. Breaks, spaces, prefixes and marks wait until text follows them."""
-
-    def __init__(self, document: Document):
-        self._document = document
-        self.output: list[str] = []
-        self.breaks, self.space, self.at_start = 0, "", True
-        self._bullets: list[str] = []  # the prefixes of the blocks that have no line yet
-        self._indents: list[str] = []  # those of the blocks that have
-        self._marks: list[tuple[int, str]] = []  # element and mark
-        self._mark_starts: list[int] = []
-
-    def separate(self, breaks: int) -> None:
-        if not self._bullets:
-            self.breaks = max(self.breaks, breaks)
-
-    def indent(self, bullet: str) -> None:
-        self._bullets.append(bullet)
-
-    def dedent(self) -> bool:
-        """End the innermost prefix, and say whether any line has it."""
-        used = not self._bullets
-        (self._bullets or self._indents).pop()
-        return used
-
-    def write(self, text: str, marks: list[tuple[int, str]]) -> None:
-        self.close_marks(marks if self.breaks < _NEW_BLOCK else [])
-        if self.breaks and self.output:
-            self.output.append(("\n" + "".join(self._indents)) * min(self.breaks, _NEW_BLOCK))
-        elif self.space and not self.at_start:
-            self._append(_collapse(self.space))
-        if self._bullets:
-            self.output += self._bullets
-            self._indents += [bullet if bullet == "> " else " " * len(bullet) for bullet in self._bullets]
-            self._bullets = []
-        self.breaks, self.space, self.at_start = 0, "", False
-        self._mark_starts += [len(self.output)] * (len(marks) - len(self._marks))
-        self._marks = marks
-        self._append(text)
-
-    def _append(self, text: str) -> None:
-        self.output.append(text.replace("\n", "\n" + "".join(self._indents)) if "\n" in text else text)
-
-    def close_marks(self, lasting: list[tuple[int, str]]) -> None:
-        """Wrap the text of the marks that do not last. At most one of each kind is open, so no text is copied often."""
-        while self._marks != lasting[: len(self._marks)]:
-            *self._marks, (element, mark) = self._marks
-            start = self._mark_starts.pop()
-            self.output[start:] = [self._marked("".join(self.output[start:]), mark, element)]
-
-    def _marked(self, body: str, mark: str, element: int) -> str:
-        if mark == _LINK:
-            target = self._document.attributes(element).get("href", "")
-            bare = body.replace(r"\_", "_").replace(r"\*", "*") == target
-            return f"<{target}>" if bare else f"[{body}]({target})" if target else body
-        if mark == _CODE and "`" in body:
-            return f"{_fence(body, 2)} {body} {_fence(body, 2)}"
-        return mark + body + mark
-
-
-class Renderer:
-    """Renders a node in one pass over its pieces, in time that is linear in what it reads and writes.
-
-    Emphasis, links and code reach over blocks and are marked in each. One that lacks its end tag ends with its block.
-    """
-
-    def __init__(self, document: Document):
-        self._document, self._writer = document, _Writer(document)
-        self._blocks = [_Block("", -1)]
-        self._inline: dict[str, list[int]] = {}  # the open elements by mark
-        self._marks: list[tuple[int, str]] = []
-        self._code_lines: list[str] | None = None
-        self._cells = self._cell_start = 0
-
-    def render(self, node: int) -> str:
-        """The node as Markdown that is already tidy."""
-        tags, texts, ends = self._document.tags, self._document.texts, self._document.ends
-        for piece in range(node, max(ends[node], node + 1)):
-            tag = tags[piece]
-            if tag[0] == "/":
-                self._end_marks(piece)
-                while self._blocks[-1].end == piece:
-                    self._close()
-            elif tag in _BLOCKS:
-                self._open(tag, piece)
-            elif tag in _MARKS and ends[piece] > piece:
-                self._inline.setdefault(_MARKS[tag], []).append(piece)
-                self._choose_marks()
-            elif tag == "br":
-                self._line_break()
-            elif tag == "img":
-                attributes = self._document.attributes(piece)
-                self._text(f"![{attributes.get('alt', '')}]({attributes.get('src', '')})", literal=True)
-            if texts[piece] and piece < ends[node]:
-                self._text(unescape(texts[piece]))
-        while len(self._blocks) > 1:
-            self._close()
-        self._writer.close_marks([])
-        lines = map(str.rstrip, "".join(self._writer.output).splitlines())
-        return _EMPTY_LINES.sub("\n\n", "\n".join(lines)).strip()
-
-    def _text(self, text: str, literal: bool = False) -> None:
-        if self._code_lines is not None:
-            self._code_lines.append(text)
-            return
-        writer, text = self._writer, _collapse(text)
-        if self._blocks[-1].sealed_by:
-            text = text.replace("\n", " ")
-        rest = text.lstrip()
-        writer.space += text[: len(text) - len(rest)]
-        if body := rest.rstrip():
-            plain = literal or _CODE in self._inline
-            writer.write(body if plain else body.replace("*", r"\*").replace("_", r"\_"), self._marks)
-            writer.space = rest[len(body) :]
-
-    def _line_break(self) -> None:
-        if self._blocks[-1].sealed_by:
-            self._text("\n")
-        else:
-            self._writer.separate(self._writer.breaks + 1)
-
-    def _end_marks(self, piece: int | None) -> None:
-        """Drop the inline elements that end at a piece, or without one those that have no end tag."""
-        if not self._inline:
-            return
-        for elements in self._inline.values():
-            while elements and self._ends_here(elements[-1], piece):
-                elements.pop()
-        self._inline = {mark: elements for mark, elements in self._inline.items() if elements}
-        self._choose_marks()
-
-    def _ends_here(self, element: int, piece: int | None) -> bool:
-        tags, end = self._document.tags, self._document.ends[element]
-        return tags[end : end + 1] != [f"/{tags[element]}"] if piece is None else end == piece
-
-    def _choose_marks(self) -> None:
-        """Of nested links the innermost counts, of other marks the outermost, and inside code none."""
-        marks = sorted((elements[-(mark == _LINK)], mark) for mark, elements in self._inline.items())
-        self._marks = [mark for mark in marks if _CODE not in self._inline or mark[0] <= self._inline[_CODE][0]]
-
-    def _open(self, tag: str, element: int) -> None:
-        while self._blocks[-1].tag == "p" or self._blocks[-1].tag in _ENDED_BY.get(tag, ()):
-            self._close()
-        outer, end = self._blocks[-1], self._document.ends[element]
-        block = _Block(tag, end, outer.listing, outer.table, outer.sealed_by, outer.bullet_depth, outer.in_item)
-        self._boundary(tag)
-        self._blocks.append(block)
-        if not outer.sealed_by and tag not in _PARAGRAPHS:
-            self._begin_layout(block, element)
-        if end == element:
-            self._close()
-
-    def _close(self) -> None:
-        block = self._blocks.pop()
-        self._boundary(block.tag)
-        if not self._blocks[-1].sealed_by and block.tag not in _PARAGRAPHS:
-            self._end_layout(block)
-
-    def _boundary(self, tag: str) -> None:
-        outer = self._blocks[-1]
-        self._end_marks(None)
-        if outer.sealed_by:
-            self._text("\n")
-            return
-        self._writer.close_marks([])
-        if tag not in _CELLS:
-            self._writer.separate(_NEW_LINE if tag in _LINES or tag in ("ul", "ol") and outer.in_item else _NEW_BLOCK)
-
-    def _begin_layout(self, block: _Block, element: int) -> None:
-        tag, writer = block.tag, self._writer
-        if tag in _HEADINGS:
-            block.sealed_by = block
-            writer.indent("#" * int(tag[1]) + " ")
-        elif tag == "li":
-            block.in_item = True
-            writer.indent(self._bullet(block))
-        elif tag == "ul":
-            block.listing, block.bullet_depth = block, block.bullet_depth + 1
-        elif tag == "ol":
-            start = re.match(r"\s*([+-]?[0-9]+)", self._document.attributes(element).get("start", ""))
-            block.listing, block.next_number = block, Decimal(start[1] if start else 1)
-        elif tag in _CELLS:
-            writer.space = ""
-            writer.write(" " if self._cells and not writer.breaks else "| ", [])
-            block.sealed_by, writer.at_start = block, True
-            self._cells, self._cell_start = self._cells + 1, len(writer.output)
-        elif tag == "table":
-            block.table, self._cells = block, 0
-        elif tag == "blockquote":
-            writer.indent("> ")
-        elif tag == "pre":
-            block.sealed_by, self._code_lines = block, []
-        elif tag == "hr":
-            writer.write("---", [])
-
-    def _end_layout(self, block: _Block) -> None:
-        tag, writer = block.tag, self._writer
-        if tag in _HEADINGS or tag == "blockquote":
-            writer.dedent()
-        elif tag == "li" and writer.dedent():
-            writer.breaks = _NEW_LINE
-        elif tag in _CELLS:
-            writer.output[self._cell_start :] = ["".join(writer.output[self._cell_start :]).replace("|", r"\|"), " |"]
-        elif tag in ("tr", "table") and self._cells:
-            table = block.table or self._blocks[0]
-            if not table.rows:
-                after, writer.breaks = writer.breaks, _NEW_LINE
-                writer.write("|" + " --- |" * self._cells, [])
-                writer.breaks = after
-            table.rows, self._cells = table.rows + 1, 0
-        elif tag == "pre":
-            code, self._code_lines = re.sub(r"\A\s*\n", "", "".join(self._code_lines)).rstrip(), None
-            if code:
-                writer.write(f"{_fence(code, 3)}\n{code}\n{_fence(code, 3)}", [])
-                writer.separate(_NEW_BLOCK)
-
-    @staticmethod
-    def _bullet(item: _Block) -> str:
-        if item.listing is None or (number := item.listing.next_number) is None:
-            return "*+-"[max(item.bullet_depth - 1, 0) % 3] + " "
-        # A page may start a list at more digits than Python converts to an integer.
-        item.listing.next_number = Context(MAX_PREC, Emax=MAX_EMAX).add(number, 1)
-        return f"{number:f}. "
+    """More backticks than stand in a row anywhere in the code."""
+    return f"repeat('`', greatest({least}, 1 + length(array_max(regexp_extract_all({code}, '`+', 0)))))"
+
+
+def _target(of: str) -> str:
+    title = rf"""IF({of}.title = '', '', concat(' "', replace({of}.title, '"', r'\"'), '"'))"""
+    return f"concat('(', {of}.url, {title}, ')')"
+
+
+def _signs(marks: str, link: str) -> str:
+    """The letters of marks as signs. Code brings its own, and a link's come last because they hold letters."""
+    for letter, sign in (("c", "''"), ("b", "'**'"), ("i", "'*'"), ("s", "'~~'"), ("a", link)):
+        marks = f"replace({marks}, '{letter}', {sign})"
+    return marks
+
+
+def _indent(markers: str) -> str:
+    """What stands in place of some markers on a container's further lines."""
+    return f"regexp_replace(array_join({markers}, ''), '[^>]', ' ')"
+
+
+# These see the run ``run``, which is number ``i`` of ``runs``.
+_OPENED = "substr(run.marks, run.kept + 1)"
+_CLOSED = "reverse(substr(run.marks, coalesce(get(runs, i + 1).kept, 0) + 1))"
+_IS_BARE_LINK = f"""(run.text = run.link.url AND run.link.title = '' AND run.image IS NULL
+    AND endswith({_OPENED}, 'a') AND {_CLOSED} != '')"""
+_IMAGE = f"concat('![', run.text, ']', {_target('run.image')})"
+_CODE_PADDING = "IF(contains(run.text, '`'), ' ', '')"
+_RUN = rf"""concat(
+    {_collapsed("run.space")},
+    {_signs(_OPENED, f"IF({_IS_BARE_LINK}, '<', '[')")},
+    CASE WHEN run.image IS NOT NULL THEN {_IMAGE}
+         WHEN {_IS_BARE_LINK} THEN run.text
+         WHEN endswith(run.marks, 'c')
+         THEN concat_ws({_CODE_PADDING}, {_fence("run.text", 1)}, {_collapsed("run.text")}, {_fence("run.text", 1)})
+         ELSE replace(replace({_collapsed("run.text")}, '*', r'\*'), '_', r'\_') END,
+    {_signs(_CLOSED, f"IF({_IS_BARE_LINK}, '>', concat_ws('', ']', {_target('run.link')}))")})"""
+
+# These see the block ``block``, as it was read.
+_TEXTS = f"""transform(block.cells, runs -> array_join(transform(runs, (run, i) ->
+    IF(block.tag = 'pre', concat(run.space, coalesce({_IMAGE}, run.text)), {_RUN})), ''))"""
+_MARKERS = """transform(block.containers, it -> CASE
+    WHEN it.tag = 'blockquote' THEN '> '
+    WHEN it.number IS NOT NULL THEN concat(it.number, '. ')
+    ELSE elt((it.depth - 1) % 3 + 1, '* ', '+ ', '- ') END)"""
+_WRITTEN = f"struct(block.tag, block.gap, block.continued, block.columns, {_MARKERS} AS markers, {_TEXTS} AS texts)"
+
+# These see it with its ``markers`` and the ``texts`` of its cells.
+_ROW = r"""concat(
+    '| ', array_join(transform(block.texts, cell -> replace(replace(cell, '|', r'\|'), '\n', ' ')), ' | '), ' |',
+    coalesce(concat(repeat('  |', block.columns - size(block.texts)), '\n|', repeat(' --- |', block.columns)), ''))"""
+_BODY = rf"""CASE block.tag
+    WHEN 'p' THEN block.texts[0]
+    WHEN 'tr' THEN {_ROW}
+    WHEN 'hr' THEN '---'
+    WHEN 'pre' THEN concat_ws('\n', {_fence("block.texts[0]", 3)}, block.texts[0], {_fence("block.texts[0]", 3)})
+    ELSE concat(repeat('#', int(substr(block.tag, 2))), ' ', replace(block.texts[0], '\n', ' ')) END"""
+_LINES = rf"""concat(
+    repeat(concat('\n', {_indent("slice(block.markers, 1, block.continued)")}), block.gap),
+    array_join(slice(block.markers, block.continued + 1, {MAX_NESTING}), ''),
+    replace({_BODY}, '\n', concat('\n', {_indent("block.markers")})))"""
+
+
+def markdown(blocks: str) -> Column:
+    """The tidy Markdown of the column ``blocks``: empty if there are none, and null if it is null."""
+    lines = f"transform(transform({blocks}, block -> {_WRITTEN}), block -> {_LINES})"
+    return tidy_markdown(F.array_join(F.expr(lines), ""))

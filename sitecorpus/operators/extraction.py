@@ -1,7 +1,7 @@
 """From responses to pages and links.
 
 One Arrow pass reads each body once and returns only the raw parts asked for. Routing and gating before it, and
-cleaning, URL resolution and hashing after it, are Spark expressions. Bodies are not shuffled.
+Markdown layout, cleaning, URL resolution and hashing after it, are Spark expressions. Bodies are not shuffled.
 """
 
 from dataclasses import dataclass
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from sitecorpus.functions.markdown import Renderer
+from sitecorpus.functions.markdown import markdown
 from sitecorpus.functions.markup import Document, Selector
+from sitecorpus.functions.outline import BLOCKS, Outline
 from sitecorpus.functions.text import content_hash, normalize_text, plain_text, squash
 from sitecorpus.functions.urls import page_id, resolve_url
 from sitecorpus.operators.routing import CLOSED_GATE, route
@@ -36,6 +37,7 @@ _PARTS = pa.struct(
     {
         "content_position": pa.int32(),
         "content": pa.string(),
+        "blocks": BLOCKS,
         "raw_title": pa.string(),
         "meta_position": pa.int32(),
         "meta_value": pa.string(),
@@ -86,7 +88,7 @@ class _SourceReader:
         if form == "text":
             parts["content"] = document.text(node)
         elif form != "found":
-            parts["content"] = Renderer(document).render(node)
+            parts["blocks"] = Outline(document).blocks(node)
         if self._reading.title:
             parts["raw_title"] = next(iter(document.values(self._title)), None) or None
         return parts
@@ -127,7 +129,10 @@ def _read_bodies(ruled: DataFrame, reading: Reading) -> DataFrame:
     if reading.sitemaps:
         results["sitemap"] = sitemap_of_body(f"({reading.sitemaps}) AND {MAY_BE_SITEMAP}")
     outcome = "coalesce(gate, IF(parts.content_position IS NULL, 'no_content', 'page')) AS outcome"
-    return gated.withColumns(results).selectExpr("* EXCEPT (rules, gate, for_links, parts)", outcome, "parts.*")
+    parsed = gated.withColumns(results).selectExpr("* EXCEPT (rules, gate, for_links, parts)", outcome, "parts.*")
+    if reading.content == "markdown":
+        parsed = parsed.withColumn("content", markdown("blocks"))
+    return parsed.drop("blocks")
 
 
 def parse_responses(responses: DataFrame, sources: DataFrame, reading: Reading, only: str = "true") -> DataFrame:

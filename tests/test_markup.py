@@ -1,14 +1,17 @@
 """Reading one HTML body. The broken markup is made up for the tests."""
 
+import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitecorpus.functions.markdown import Renderer
+from sitecorpus.functions.markdown import markdown
 from sitecorpus.functions.markup import Document, Selector
+from sitecorpus.functions.outline import BLOCKS, Outline
 from tests.brute_force.strings import tidy
 from tests.brute_force.tree import Tree
 
@@ -19,67 +22,85 @@ PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [
 soup = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 many = settings(max_examples=400, deadline=None, derandomize=True, database=None)
 
+CASES = [
+    ("", ""),
+    ("<h1>T</h1><p><b>x<br><p>a*b_c</p>", "# T\n\n**x**\n\na\\*b\\_c"),
+    ("<h3> a\n b<br>c </h3>d<hr/>e", "### a b c\n\nd\n\n---\n\ne"),
+    ("a<strong> b </strong>c<i> </i>d<del>e</del><em></em>", "a **b** c d~~e~~"),
+    ("<p>a<br>b \t c</p>\n\n<div><div> d </div></div>", "a\nb c\n\nd"),
+    ("<code>a_<b>b</b></code> <code>`</code>", "`a_b` `` ` ``"),
+    ("<pre>\n<code># a  \n\n\n    b_ = 2 * 3 &lt; 7\n</code></pre>", "```\n# a\n\n    b_ = 2 * 3 < 7\n```"),
+    ("<blockquote><p>a</p><p>b</p><blockquote>c</blockquote></blockquote>", "> a\n>\n> b\n>\n> > c"),
+    (
+        '<a href="/b?x=1&copy=2&amp;y"> b </a><a name=n>c</a> <a href="/a_b">/a_b</a>',
+        "[b](/b?x=1&copy=2&y) c </a_b>",
+    ),
+    ('<a href="/big"><img src=/i.png alt="&aring;" title=t></a>', '[![å](/i.png "t")](/big)'),
+    ("<ul><li>a\n<ul><li>b<ul><li>c<ul><li>d</ul></ul></ul><li>e</ul>", "* a\n  + b\n    - c\n      * d\n* e"),
+    ('<ol start="9"><li>a<li><p>b<p>c</ol>d', "9. a\n10. b\n\n    c\n\nd"),
+    ("<table><tr><th><th>b<tr><td>c<br>d<td><p>e</p></table>", "|  | b |\n| --- | --- |\n| c d | e |"),
+    (
+        "<table>\n<thead><tr><th>a</th></tr></thead> <tbody><tr><td>b</td></tr></tbody></table>",
+        "| a |\n| --- |\n| b |",
+    ),
+    ("a<script>'</article>'</script><style>p>b{}</style><!-- <p> --><x-y>b</x-y> &amp;amp;", "ab &amp;"),
+    ("<span><b>a</span>b</i>c", "**a**bc"),
+    ("<b>a<h2>b</h2>c <div></div> d", "**a**\n\n## b\n\nc\n\nd"),
+    ("<p>a<br>\nb</p>", "a\nb"),
+    ("<p>a\n<br> <br>\nb</p>", "a\n\nb"),
+    ("<p><b>a<br>\nb</b></p>", "**a\nb**"),
+    ("<b>a<br><br>b<b>c</b></b>", "**a**\n\n**bc**"),
+    ("<del><p>old price</p><p>old date</p></del>", "~~old price~~\n\n~~old date~~"),
+    ("<i><h2>a</h2><ul><li>b <b>c</b></ul></i>d", "## *a*\n\n* *b **c***\n\nd"),
+    ('<p><a href="/x"><div>card</div></a></p>', "[card](/x)"),
+    ("<table><tr><td>a|b<td><code>|</code></table>", "| a\\|b | `\\|` |\n| --- | --- |"),
+    ("<table><caption>c</caption><tr><td><table><tr><td>a<td>b</table></table>d", "c\n\n| a b |\n| --- |\n\nd"),
+    ("<pre>a\n```\nb</pre>", "````\na\n```\nb\n````"),
+    (
+        "<blockquote><ul><li><pre>a\n b</pre><li>c<br>d</ul></blockquote>",
+        "> * ```\n>   a\n>    b\n>   ```\n> * c\n>   d",
+    ),
+    ("<ul>lead<li>a</li></ul>", "lead\n* a"),
+    ("<table>lead<tr><td>a</td></tr></table>", "lead\n| a |\n| --- |"),
+    ('<ol start="-1"><li>a<li>b<li><li>c</ol>', "-1. a\n0. b\n2. c"),
+    (f'<ol start="{"9" * 40}"><li>a<li>b</ol>', f"{'9' * 40}. a\n1{'0' * 40}. b"),
+    ("<ul><li>A<ul><li>a<li>b</li></li><li>c</li></ul></li></ul>", "* A\n  + a\n  + b\n  + c"),
+    ("<a href=/a title='say \"x\"'>a</a> <a href=/b title=''>/b</a>", '[a](/a "say \\"x\\"") </b>'),
+    ("<a href=/a_b title=t>/a_b</a> <a href=c><b>c</b></a>", '[/a\\_b](/a_b "t") [**c**](c)'),
+    ("<a href=x>x<b>y</b></a><a href=x><b>y</b>x</a><b><a href=x>x</a></b>", "[x**y**](x)[**y**x](x)**<x>**"),
+    ("<h2><img alt=a src=i> b</h2><table><td><a href=x><img alt=c src=i></a>", "## a b\n\n| [c](x) |\n| --- |"),
+    ("<h2><img src=i></h2><img src=i>", "![](i)"),
+    ("<i>a</i><em>b</em> <i>c</i> <code>d</code><kbd>e</kbd>", "*ab* *c* `de`"),
+    ("<table><tr><th colspan=2>a<th>b<tr><td>c<td>d<td>e", "| a |  | b |\n| --- | --- | --- |\n| c | d | e |"),
+    ("<table><tr><th>a<tr><td>b<td><pre>c_\n d</pre></table>", "| a |  |\n| --- | --- |\n| b | `c_ d` |"),
+]
 
-def markdown(inner):
-    return Renderer(Document(f"<article>{inner}</article>after")).render(0)
 
+def outline(inner):
+    return Outline(Document(f"<article>{inner}</article>after")).blocks(0)
 
-@pytest.mark.parametrize(
-    ("inner", "expected"),
-    [
-        ("", ""),
-        ("<h1>T</h1><p><b>x<br><p>a*b_c</p>", "# T\n\n**x**\n\na\\*b\\_c"),
-        ("<h3> a\n b<br>c </h3>d<hr/>e", "### a b c\n\nd\n\n---\n\ne"),
-        ("a<strong> b </strong>c<i> </i>d<del>e</del><em></em>", "a **b** c d~~e~~"),
-        ("<p>a<br>b \t c</p>\n\n<div><div> d </div></div>", "a\nb c\n\nd"),
-        ("<code>a_<b>b</b></code> <code>`</code>", "`a_b` `` ` ``"),
-        ("<pre>\n<code># a  \n\n\n    b_ = 2 * 3 &lt; 7\n</code></pre>", "```\n# a\n\n    b_ = 2 * 3 < 7\n```"),
-        ("<blockquote><p>a</p><p>b</p><blockquote>c</blockquote></blockquote>", "> a\n>\n> b\n>\n> > c"),
-        (
-            '<a href="/b?x=1&copy=2&amp;y"> b </a><a name=n>c</a> <a href="/a_b">/a_b</a>',
-            "[b](/b?x=1&copy=2&y) c </a_b>",
-        ),
-        ('<a href="/big"><img src=/i.png alt="&aring;" title=t></a>', "[![å](/i.png)](/big)"),
-        ("<ul><li>a\n<ul><li>b<ul><li>c<ul><li>d</ul></ul></ul><li>e</ul>", "* a\n  + b\n    - c\n      * d\n* e"),
-        ('<ol start="9"><li>a<li><p>b<p>c</ol>d', "9. a\n10. b\n\n    c\n\nd"),
-        ("<table><tr><th><th>b<tr><td>c<br>d<td><p>e</p></table>", "|  | b |\n| --- | --- |\n| c d | e |"),
-        (
-            "<table>\n<thead><tr><th>a</th></tr></thead> <tbody><tr><td>b</td></tr></tbody></table>",
-            "| a |\n| --- |\n| b |",
-        ),
-        ("a<script>'</article>'</script><style>p>b{}</style><!-- <p> --><x-y>b</x-y> &amp;amp;", "ab &amp;"),
-        ("<span><b>a</span>b</i>c", "**a**bc"),
-        ("<b>a<h2>b</h2>c <div></div> d", "**a**\n\n## b\n\nc\n\nd"),
-        ("<p>a<br>\nb</p>", "a\nb"),
-        ("<p>a\n<br> <br>\nb</p>", "a\n\nb"),
-        ("<p><b>a<br>\nb</b></p>", "**a\nb**"),
-        ("<b>a<br><br>b<b>c</b></b>", "**a**\n\n**bc**"),
-        ("<del><p>old price</p><p>old date</p></del>", "~~old price~~\n\n~~old date~~"),
-        ("<i><h2>a</h2><ul><li>b <b>c</b></ul></i>d", "## *a*\n\n* *b **c***\n\nd"),
-        ('<p><a href="/x"><div>card</div></a></p>', "[card](/x)"),
-        ("<table><tr><td>a|b<td><code>|</code></table>", "| a\\|b | `\\|` |\n| --- | --- |"),
-        ("<table><caption>c</caption><tr><td><table><tr><td>a<td>b</table></table>d", "c\n\n| a b |\n| --- |\n\nd"),
-        ("<pre>a\n```\nb</pre>", "````\na\n```\nb\n````"),
-        (
-            "<blockquote><ul><li><pre>a\n b</pre><li>c<br>d</ul></blockquote>",
-            "> * ```\n>   a\n>    b\n>   ```\n> * c\n>   d",
-        ),
-        ("<ul>lead<li>a</li></ul>", "lead\n* a"),
-        ("<table>lead<tr><td>a</td></tr></table>", "lead\n| a |\n| --- |"),
-        ('<ol start="-1"><li>a<li>b<li><li>c</ol>', "-1. a\n0. b\n2. c"),
-        (f'<ol start="{"9" * 40}"><li>a<li>b</ol>', f"{'9' * 40}. a\n1{'0' * 40}. b"),
-        ("<ul><li>A<ul><li>a<li>b</li></li><li>c</li></ul></li></ul>", "* A\n  + a\n  + b\n  + c"),
-    ],
-)
-def test_markdown(inner, expected):
-    assert markdown(inner) == expected
 
+def rendered(spark, inners):
+    table = spark.createDataFrame(pa.table({"blocks": pa.array(list(map(outline, inners)), BLOCKS)}))
+    return [text for (text,) in table.select(markdown("blocks")).collect()]
 
-@many
-@given(soup)
-def test_any_markup_gives_tidy_markdown_with_its_text_once_and_in_order(inner):
-    assert markdown(inner) == tidy(markdown(inner))
-    assert re.findall("[xy]", markdown(inner)) == re.findall("[xy]", inner)
+
+@pytest.fixture(scope="module")
+def results(spark):
+    inners = [inner for inner, _ in CASES]
+    return dict(zip(inners, rendered(spark, inners)))
+
+
+@pytest.mark.parametrize(("inner", "expected"), CASES)
+def test_markdown(results, inner, expected):
+    assert results[inner] == expected
+
+
+def test_any_markup_gives_tidy_markdown_with_its_text_once_and_in_order(spark):
+    generator = random.Random(0)
+    inners = ["".join(generator.choices([*PIECES, *"xy" * 4], k=number % 60)) for number in range(3000)]
+    for inner, text in zip(inners, rendered(spark, inners), strict=True):
+        assert text == tidy(text) and re.findall("[xy]", text) == re.findall("[xy]", inner), inner
 
 
 @many
@@ -105,12 +126,13 @@ def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     document = Document("<article>" + piece * 50_000 + "x")
     document.values(Selector("div div::text"))
-    Renderer(document).render(0)
+    Outline(document).blocks(0)
     assert time.process_time() - started < 5
 
 
 @pytest.mark.parametrize("piece", ["<ul><li>x", "<ol><li><p>x", "<blockquote>x", "<b><i><a href=y>x", "<table><td>x"])
-def test_deeply_nested_text_is_rendered_whole_and_fast(piece):
+def test_deeply_nested_text_is_rendered_whole_fast_and_in_linear_size(spark, piece):
     started = time.process_time()
-    assert markdown(piece * 2000).count("x") == 2000
+    (text,) = rendered(spark, [piece * 2000])
+    assert text.count("x") == 2000 and len(text) < 4 * len(piece * 2000)
     assert time.process_time() - started < 1
