@@ -1,14 +1,18 @@
-"""The simpler queries, stated in DuckDB's SQL over views named after the input tables.
+"""Queries stated in DuckDB's SQL, over views named after the input tables.
 
 Each file is named for the query that it states. They serve as readable definitions and as a second opinion in tests.
+A line that begins with ``@name`` stands for the common table expressions in ``_name.sql``.
 """
 
+import re
 from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"(?m)^@(\w+)", lambda shared: statement(f"_{shared[1]}").rstrip(), text)
 
 
 def stated_queries() -> list[str]:
-    return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    names = (file.name for file in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql") and not name.startswith("_"))
