@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitecorpus.functions.binding import let
 from sitecorpus.functions.outline import MAX_NESTING
-from sitecorpus.functions.text import tidy_markdown
+from sitecorpus.functions.text import UNTIDY_BREAK, tidy_markdown
 
 
 def _collapsed(text: str) -> str:
     """A run of blanks becomes one line break if it holds any, and otherwise one space."""
-    return rf"regexp_replace(regexp_replace({text}, r'[ \t]{{2,}}|\t', ' '), r' ?[\r\n][ \r\n]*', '\n')"
+    collapsed = rf"regexp_replace(regexp_replace({text}, r'[ \t]{{2,}}|\t', ' '), r' ?[\r\n][ \r\n]*', '\n')"
+    has_run = " OR ".join(f"contains({text}, '{blanks}')" for blanks in (r"\n", "  ", r"\t", r"\r"))
+    return f"IF({has_run}, {collapsed}, {text})"
 
 
 def _fence(code: str, least: int) -> str:
@@ -26,7 +29,7 @@ def _signs(marks: str, link: str) -> str:
     """The letters of marks as signs. Code brings its own, and a link's come last because they hold letters."""
     for letter, sign in (("c", "''"), ("b", "'**'"), ("i", "'*'"), ("s", "'~~'"), ("a", link)):
         marks = f"replace({marks}, '{letter}', {sign})"
-    return marks
+    return f"IF(run.marks = '', '', {marks})"
 
 
 def _indent(markers: str) -> str:
@@ -60,7 +63,7 @@ _MARKERS = """transform(block.containers, it -> CASE
     ELSE elt((it.depth - 1) % 3 + 1, '* ', '+ ', '- ') END)"""
 _WRITTEN = f"struct(block.tag, block.gap, block.continued, block.columns, {_MARKERS} AS markers, {_TEXTS} AS texts)"
 
-# These see it with its ``markers`` and the ``texts`` of its cells.
+# These see it with its ``markers`` and the ``texts`` of its cells, and then with its whole ``body``.
 _ROW = r"""concat(
     '| ', array_join(transform(block.texts, cell -> replace(replace(cell, '|', r'\|'), '\n', ' ')), ' | '), ' |',
     coalesce(concat(repeat('  |', block.columns - size(block.texts)), '\n|', repeat(' --- |', block.columns)), ''))"""
@@ -70,13 +73,16 @@ _BODY = rf"""CASE block.tag
     WHEN 'hr' THEN '---'
     WHEN 'pre' THEN concat_ws('\n', {_fence("block.texts[0]", 3)}, block.texts[0], {_fence("block.texts[0]", 3)})
     ELSE concat(repeat('#', int(substr(block.tag, 2))), ' ', replace(block.texts[0], '\n', ' ')) END"""
-_LINES = rf"""concat(
+_LINES = rf"""IF(size(block.markers) = 0, concat(repeat('\n', block.gap), block.body), concat(
     repeat(concat('\n', {_indent("slice(block.markers, 1, block.continued)")}), block.gap),
     array_join(slice(block.markers, block.continued + 1, {MAX_NESTING}), ''),
-    replace({_BODY}, '\n', concat('\n', {_indent("block.markers")})))"""
+    replace(block.body, '\n', concat('\n', {_indent("block.markers")}))))"""
 
 
 def markdown(blocks: str) -> Column:
     """The tidy Markdown of the column ``blocks``: empty if there are none, and null if it is null."""
-    lines = f"transform(transform({blocks}, block -> {_WRITTEN}), block -> {_LINES})"
-    return tidy_markdown(F.array_join(F.expr(lines), ""))
+    written = f"transform({blocks}, block -> {_WRITTEN})"
+    whole = f"struct(IF(number = 0, 0, block.gap) AS gap, block.continued, block.markers, {_BODY} AS body)"
+    lines = F.expr(f"array_join(transform(transform({written}, (block, number) -> {whole}), block -> {_LINES}), '')")
+    # Runs come trimmed, so most pages need no tidying.
+    return let(lines, lambda text: F.when(text.rlike(UNTIDY_BREAK), tidy_markdown(text)).otherwise(text))

@@ -136,14 +136,14 @@ class Outline:
         if self._runs and kept == len(marks) == len(self._last_marks) and not (image or self._runs[-1]["image"]):
             self._runs[-1]["text"] += space, text
         else:
-            letters = "".join(letter for _, letter in marks)
+            letters = "".join([letter for _, letter in marks])
             link = self._target(self._inline[_LINK][-1], "href") if _LINK in letters else None
             self._runs.append(dict(space=space, text=[text], marks=letters, kept=kept, link=link, image=image))
         self._last_marks = marks
 
     def _marks(self, outer: _Open) -> list[tuple[int, str]]:
         """Elements and their marks. Of nested links the innermost counts, of others the outermost, and in code none."""
-        if outer.leaf == "pre":
+        if outer.leaf == "pre" or not (self._inline or outer.in_pre):
             return []
         marks = sorted((elements[-(mark == _LINK)], mark) for mark, elements in self._inline.items())
         if _CODE in self._inline:

@@ -15,7 +15,11 @@ _SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0[\x{1680}-\x{3000}&&\p{Z}]]"
 """Unicode separators and the control characters that act as such. Java's own class misses several."""
 
-_LINE_BREAK = r"\r\n|[\n\r\x0b\f\x1c\x1d\x1e\x85\x{2028}-\x{2029}]"
+_BREAKS = r"[\n\r\x0b\f\x1c\x1d\x1e\x85\x{2028}-\x{2029}]"
+_LINE_BREAK = rf"\r\n|{_BREAKS}"
+
+UNTIDY_BREAK = rf"{_BREAKS}(?:(?<!\n)|(?<=[{WHITE_SPACE}&&[^\n]]\n)|\n\n)"
+"""A line break that `tidy_markdown` would change: no line feed, after a blank, or before two more."""
 
 _CAPITALS = "".join(letter for letter in map(chr, range(0x20000)) if letter.lower() != letter)
 _SMALL_LETTERS = "".join(letter.lower()[0] for letter in _CAPITALS)

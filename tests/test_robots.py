@@ -28,7 +28,7 @@ def test_the_prefix_index_gives_the_verdicts_of_trying_every_rule(spark, tmp_pat
         return response(f"https://{host}/robots.txt", rules)
 
     hosts = {"few.example": 20, "many.example": 1500, "more.example": 40}
-    pages = (response(f"https://{host}{path(SIGNS, 0)}") for host in (*hosts, "none.example") for _ in range(300))
+    pages = (response(f"https://{host}{path(SIGNS, 0)}") for host in (*hosts, "none.example") for _ in range(600))
     log = fetch_log(*(robots_file(*entry) for entry in hosts.items()), *pages, response("no origin"))
     tables = write_tables(tmp_path, sources=[], responses=log)
     expected = tables.solved_by(Crawler).robots_filter()
