@@ -79,6 +79,7 @@ def capture_histories(captures: DataFrame) -> DataFrame:
 
     The order is by URL key, ``captured_at`` and ``page_id``. Nulls come first, and a null URL has the empty key. Rows
     that tie in all three take neighbouring positions. Other columns pass through, but for those of the three new names.
+    An empty table gives no rows.
     """
     spark, captures = captures.sparkSession, captures.drop(*_ADDED)
     key = F.coalesce(url_key(F.col("url")), F.lit(""))

@@ -122,7 +122,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     case and are compared by 64-bit hash. Two documents link if their intersection is at least ``percent`` of their
     union. A text with fewer words is one shingle; a null or blank one has none and links with nothing. Texts of any
     length count whole. Rows without ``doc_id`` are dropped, of rows with the same one the least text counts, and other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the percentage between 1 and 100")

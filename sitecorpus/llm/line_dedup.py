@@ -22,7 +22,7 @@ def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Lines end at line feeds. ``text`` is rewritten, ``n_lines`` and ``n_removed`` are added or replaced, and other
     columns pass through. Blank lines always stay. A null text stays null and has no lines, an empty one has one blank
     line, and a text that loses every line becomes empty. Lines of any length are shingled whole. Rows without
-    ``doc_id`` are dropped, and of rows with the same one the least text counts.
+    ``doc_id`` are dropped, and of rows with the same one the least text counts. An empty table stays empty.
     """
     docs = one_per_id(docs, "doc_id", "text")
     kept, lines, remaining = (unused_name(docs, name) for name in ("kept", "lines", "remaining"))

@@ -174,7 +174,8 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, name: str = "sco
     """Add or replace the column ``name``: the probability of good quality, from the whole text and the metadata.
 
     Every row is scored and all other columns pass through, also for repeated rows and rows without id. A null text
-    scores as an empty one, null metadata is a value of its own, and a model trained on no rows gives 0.5.
+    scores as an empty one, null metadata is a value of its own, and a model trained on no rows gives 0.5. An empty
+    table stays empty.
     """
     return docs.withColumn(name, model.score(docs.sparkSession))
 

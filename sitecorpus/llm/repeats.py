@@ -55,6 +55,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A null text counts as empty, a text shorter than ``length`` stays whole, and a text of any length is searched whole.
     Rows without ``doc_id`` are dropped, of rows with the same one the least text counts, and other columns are ignored.
+    An empty table gives no rows.
     """
     if length < 2:
         raise ValueError(f"A repeat must be at least two bytes long: {length}")

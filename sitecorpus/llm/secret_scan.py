@@ -119,6 +119,7 @@ def find_secrets(versions: DataFrame, ledger: BlobLedger) -> DataFrame:
     ``secrets`` lists ``kind``, ``start`` and ``end`` (exclusive, in code points) by start, and by rule where starts
     tie. It replaces a column of that name. All other columns, such as a path and a revision, pass through with their
     nulls, and so do repeated rows. A null text counts as empty and has no secrets; a long one is scanned whole.
+    An empty table gives no rows.
     """
     ledger.scan(versions)
     return ledger.report(versions)

@@ -169,9 +169,11 @@ def score_toxicity(
     """``doc_id``, ``lang``, ``score``, the language's ``threshold`` and whether the score reaches it (``flagged``).
 
     The score depends on the text alone, all of which is read. A language's threshold gives the best F1 on all its
-    documents in ``labels``; where several tie, it is the middle one. A null language, and one with fewer than
-    ``min_examples`` of either label, gets ``threshold``. Every row is scored, also repeated ones and those without id.
-    A null text scores as an empty one, a model trained on no rows gives 0.5, and other columns are ignored.
+    documents in ``labels``. It lies midway between two neighbouring scores, and where several such tie, it is the
+    highest. A null language, and one with fewer than ``min_examples`` of either label, gets ``threshold``.
+
+    Every row is scored, also repeated ones and those without id, and an empty table gives no rows. A null text scores
+    as an empty one, a model trained on no rows gives 0.5, and other columns are ignored.
     """
     scored = stage(docs.select("doc_id", "lang", model.score(docs.sparkSession, "text").alias("score")))
     thresholds = stage(_best_thresholds(scored.join(clean_labels(labels), "doc_id"), min_examples))

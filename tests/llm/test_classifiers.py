@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from sitecorpus.llm import quality, queries, toxicity
-from sitecorpus.llm.inputs import read
+from sitecorpus.llm.inputs import TABLES, read
 from sitecorpus.llm.training import labelled_sample, sigmoid
 from tests.llm.support import DOCUMENTS, by_id, prose, with_clashes
 
@@ -32,6 +32,37 @@ def test_held_out_accuracy(spark, large_sample, query, label, folds, fold, thres
     assert np.mean([rows[row.doc_id].predicted == row[label] for row in labels]) >= accuracy
 
 
+@pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
+def test_held_out_labels_languages_and_sources_change_no_score(spark, tmp_path, query):
+    def scored(name, flipped):
+        docs = [(n, f"{prose(n, 9)} {INSULT * (n % 2)}", f"{name}{n % 2}", f"{name}{n % 3}", 60) for n in range(90)]
+        labels = [(n, *[n % 2 ^ (n in flipped)] * 2) for n in range(90)]
+        for table, rows in (("documents", docs), ("labels", labels)):
+            spark.createDataFrame(rows, TABLES[table]).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return by_id(query(spark, f"{tmp_path}/{name}").select("doc_id", "held_out", "score"))
+
+    first = scored("first", flipped=())
+    second = scored("second", flipped={key for key, row in first.items() if row.held_out})
+    assert [second[key].score for key in first] == pytest.approx([row.score for row in first.values()], abs=1e-6)
+
+
+def test_the_network_equals_a_plain_convolution():
+    texts = pa.array([prose(number, number * 7 % 40) for number in range(30)])
+    documents = toxicity.encode_each(texts)
+    model, expected = toxicity.fit_network(documents, np.arange(30) % 2), []
+    for rows in documents:
+        vectors = np.vstack([model.embeddings[rows].sum(axis=1), np.zeros((2, toxicity.DIMENSIONS))])
+        peaks = [max(weights @ vectors[at : at + 3].ravel() for at in range(len(rows))) for weights in model.filters]
+        expected += list(sigmoid(np.maximum(peaks + model.filter_bias, 0) @ model.output + model.output_bias))
+    assert model.scores(texts) == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_highest_of_equally_good_thresholds_is_chosen(spark):
+    rows = [("sv", 0.9005, 1), ("sv", 0.7005, 0), ("sv", 0.5005, 0), ("sv", 0.3005, 1)]
+    labelled = spark.createDataFrame(rows, "lang string, score double, label int")
+    assert toxicity._best_thresholds(labelled, 1).first().threshold == pytest.approx(0.8005)
+
+
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     docs = spark.createDataFrame([(number, "x" * 10 * number) for number in range(50)] * 2, DOCUMENTS)
     labels = spark.createDataFrame([(n, n % 3) for n in range(99)] + [(0, 1), (None, 1), (1, None)], LABELS)

@@ -96,7 +96,10 @@ def test_no_pages(spark, tmp_path):
     assert capture_index.capture_histories(warc.read_captures(spark, str(tmp_path))).collect() == []
 
 
-def test_the_query_on_the_sample(spark, sample):
-    expected = read(spark, sample.folder, "pages").selectExpr("page_id", "octet_length(html)", "sha2(html, 256)")
-    result = queries.archived_pages(spark, sample.folder)
-    assert by_id(result.select("page_id", "payload_bytes", "payload_digest")) == by_id(expected)
+def test_the_query_on_the_sample(spark, large_sample):
+    pages = read(spark, large_sample.folder, "pages").selectExpr("page_id", "octet_length(html)", "sha2(html, 256)")
+    firsts, expected = {}, {}
+    for page_id, size, digest in sorted(pages.collect()):
+        first = firsts.setdefault(digest, page_id) if size >= 100 else page_id
+        expected[page_id] = (page_id, size, digest, *(("response", None) if first == page_id else ("revisit", first)))
+    assert {key: row[:5] for key, row in by_id(queries.archived_pages(spark, large_sample.folder)).items()} == expected
