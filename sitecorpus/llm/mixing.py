@@ -6,7 +6,7 @@ document, so that those totals come as close to the targets as least squares all
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from math import inf, log
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals
 logger = logging.getLogger(__name__)
 
 WORD_BUCKETS = 1 << 16
-MAX_DOMAINS = 64
-"""With `WORD_BUCKETS`, this bounds the classifier that is sent to every executor to 32 MB."""
+DOMAINS_PER_PASS = 40
+"""With `WORD_BUCKETS`, this bounds the model that is sent to every executor to 21 MB. More domains take more passes."""
 
 _SMOOTHING = 0.5
 _STEPS_PER_PLAN = 8
@@ -30,74 +30,78 @@ def mixing_rates(
     labelled: DataFrame,
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = inf,
     tolerance: float = 1e-4,
     max_steps: int = 200,
     seed: int = 0,
 ) -> DataFrame:
-    """``doc_id``, ``tokens``, the ``posterior`` by domain, the fitted ``rate`` and the ``copies`` drawn from it.
+    """``doc_id``, ``tokens``, the ``posterior`` by domain, the fitted ``rate``, the ``copies`` drawn, and ``settled``.
 
-    ``labelled`` has ``text`` and ``domain``. The ``weights`` of the domains share out ``total_tokens``, by default as
-    many as ``docs`` has. A domain that they leave out gets none, and one without labelled rows is an error. Without
-    weights, a domain's is the square root of its present size. Rates lie between 0 and ``max_rate``, which may be
-    infinite. If it puts a target out of reach, the least-squares compromise is returned and a warning gives each
-    domain's shortfall. Fitting ends when a step moves the rates by less than ``tolerance`` of their mean. ``copies`` is
-    the rate rounded up or down by a hash of ``seed`` and id, without bias.
+    ``labelled`` has ``text`` and any number of values of ``domain``. Their ``weights`` share out ``total_tokens``, by
+    default as many as ``docs`` has. A domain that they leave out gets none, and one without labelled rows is an error.
+    Without weights, a domain's is the square root of its present size. Rates are never negative. If a ``max_rate`` puts
+    a target out of reach, the least-squares compromise is returned and a warning gives each domain's shortfall.
+
+    The fit has ``settled`` when a step moves the rates by less than ``tolerance`` of their mean. If ``max_steps`` end
+    it first, that column is false. ``copies`` is the rate rounded by a hash of ``seed`` and id, without bias.
 
     Tokens are what stands between spaces and line feeds, over the whole text. A null or empty text has none, the prior
     as its posterior and rate 0. Labelled rows without domain are ignored; if none is left, all documents form one
     domain named by the empty string. Rows without ``doc_id`` are dropped, of rows with the same one the least text
-    counts, equal texts get equal rates, and other columns are ignored.
+    counts, equal texts get equal rates, other columns are ignored, and no documents give no rows.
     """
     docs = one_per_id(docs.select("doc_id", "text"), "doc_id", "text")
     labelled = labelled.selectExpr("text", "string(domain) AS domain").where("domain IS NOT NULL")
-    examples = dict(sorted(labelled.groupBy("domain").count().take(MAX_DOMAINS + 1))) or {"": 1}
-    _check(examples, weights)
+    examples = dict(sorted(labelled.groupBy("domain").count().collect())) or {"": 1}
+    if weights is not None:
+        _check(examples, weights)
     with scratch_scope(docs.sparkSession) as keep:
-        shares = [f"share_{number}" for number in range(len(examples))]
-        members, totals = stage_with_totals(
-            _posteriors(docs, labelled, examples, shares),
-            **{share: f"coalesce(sum(tokens * {share}), 0)" for share in shares},
-        )
-        sizes = [totals[share] for share in shares]
+        members = stage(_posteriors(docs, labelled, examples))
+        sizes = _sums(members, "transform(shares, share -> tokens * share)", len(examples))
         wanted = [size**0.5 for size in sizes] if weights is None else [weights.get(name, 0.0) for name in examples]
         scale = (sum(sizes) if total_tokens is None else total_tokens) / (sum(wanted) or 1)
-        reachable = {share: (size, scale * weight) for share, size, weight in zip(shares, sizes, wanted) if size}
-        rated = _fit_rates(members, reachable, max_rate, tolerance, max_steps)
-        if max_rate < inf:
-            targets = {name: scale * weight for name, weight in zip(examples, wanted)}
-            _warn_of_shortfalls(rated, shares, targets, max_rate)
-        draw = f"shiftrightunsigned(xxhash64({seed}L, doc_id), 11) / {1 << 53}"
-        posterior = F.map_from_arrays(F.lit(list(examples)), F.array(*shares)).alias("posterior")
-        return keep(rated.select("doc_id", "tokens", posterior, "rate", F.expr(f"int(floor(rate + {draw})) AS copies")))
+        targets = [scale * weight for weight in wanted]
+        rated, totals = _fit_rates(members, sizes, targets, max_rate, tolerance, max_steps)
+        if max_rate < inf and rated.selectExpr("max(rate)").first()[0] == max_rate:
+            for name, target, total in zip(examples, targets, totals):
+                if (gap := target - total) >= 1:
+                    logger.warning("At max_rate %g, domain %r lacks %.0f of %.0f tokens", max_rate, name, gap, target)
+        copies = F.expr(f"int(floor(rate + shiftrightunsigned(xxhash64({seed}L, doc_id), 11) / {1 << 53})) AS copies")
+        posterior = F.map_from_arrays(F.lit(list(examples)), "shares").alias("posterior")
+        return keep(rated.select("doc_id", "tokens", posterior, "rate", copies, "settled"))
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each document as often as ``rates`` has ``copies`` of it, numbered from 1 in a new or replaced ``copy_no``."""
+    """Each document as often as ``rates`` has ``copies`` of it, numbered from 1 in a new or replaced ``copy_no``.
+
+    Rows without ``doc_id`` or without a rate are dropped, and of rows with the same id the least text is drawn. Other
+    columns pass through with their nulls, and an empty table gives no rows.
+    """
     copies = unused_name(docs, "copies")
     drawn = rates.where("copies > 0").selectExpr("doc_id", f"copies AS {copies}")
     chosen = one_per_id(docs, "doc_id", "text").join(drawn, "doc_id")
     return chosen.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
-def _check(examples: Mapping[str, int], weights: Mapping[str, float] | None) -> None:
-    if len(examples) > MAX_DOMAINS:
-        raise ValueError(f"There are more than {MAX_DOMAINS} domains")
-    if weights is None:
-        return
+def _check(examples: Mapping[str, int], weights: Mapping[str, float]) -> None:
     if unknown := sorted(weights.keys() - examples.keys()):
         raise ValueError(f"No labelled rows for the domains {', '.join(unknown)}")
     if min(weights.values(), default=0) < 0 or not sum(weights.values()):
         raise ValueError("Weights must not be negative, nor all zero")
 
 
-def _warn_of_shortfalls(rated: DataFrame, shares: Sequence[str], targets: Mapping[str, float], max_rate: float) -> None:
-    top, *totals = rated.selectExpr("max(rate)", *(f"sum(tokens * rate * {share})" for share in shares)).first()
-    if top != max_rate:
-        return
-    for (name, target), total in zip(targets.items(), totals):
-        if target - total >= 1:
-            logger.warning("At max_rate %g, domain %r lacks %.0f of %.0f tokens", top, name, target - total, target)
+def _array(numbers: Iterable[float]) -> str:
+    return f"array({', '.join(f'{number}D' for number in numbers)})"
+
+
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
+def _sums(rows: DataFrame, numbers: str, length: int) -> list[float]:
+    """Add up an SQL array over all rows, place by place."""
+    found = dict(rows.selectExpr(f"posexplode({numbers})").groupBy("pos").sum("col").collect())
+    return [found.get(place, 0.0) for place in range(length)]
 
 
 def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
@@ -107,67 +111,72 @@ def _word_buckets(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.explode_outer(words).alias("word")).selectExpr(key, bucket)
 
 
-def _posteriors(docs: DataFrame, labelled: DataFrame, examples: Mapping[str, int], shares: Sequence[str]) -> DataFrame:
-    """``doc_id``, ``tokens`` and one of the columns ``shares`` for each domain of ``examples``.
+def _posteriors(docs: DataFrame, labelled: DataFrame, examples: Mapping[str, int]) -> DataFrame:
+    """``doc_id``, ``tokens`` and the ``shares`` of the domains, in the order of ``examples``."""
+    domains = list(examples.items())
+    passes = [dict(domains[at : at + DOMAINS_PER_PASS]) for at in range(0, len(domains), DOMAINS_PER_PASS)]
+    scored = _logits(docs, labelled, passes[0])
+    for some in passes[1:]:
+        further = stage(_logits(docs, labelled, some).selectExpr("doc_id", "logits AS further"))
+        scored = scored.join(further, "doc_id").selectExpr("doc_id", "tokens", "concat(logits, further) AS logits")
+    # Repeated in an array, the maximum and the sum are computed once per row and not once per domain.
+    odds = "zip_with(logits, array_repeat(array_max(logits), size(logits)), (logit, top) -> exp(logit - top))"
+    shares = f"zip_with(odds, array_repeat({_total('odds')}, size(odds)), (own, total) -> own / total)"
+    return scored.selectExpr("*", f"{odds} AS odds").selectExpr("doc_id", "tokens", f"{shares} AS shares")
+
+
+def _logits(docs: DataFrame, labelled: DataFrame, examples: Mapping[str, int]) -> DataFrame:
+    """``doc_id``, ``tokens`` and the ``logits`` of some domains, which do not depend on the others.
 
     Words are far from independent, so their evidence is divided by the root of their number. That keeps short and mixed
     documents soft. Words that no labelled row has are no evidence.
     """
+    names = [f"domain_{number}" for number in range(len(examples))]
     numbered = labelled.select("text", (F.array_position(F.lit(list(examples)), F.col("domain")) - 1).alias("domain"))
     counts, totals = stage_with_totals(
         _word_buckets(numbered, "domain")
         .where("bucket IS NOT NULL")
         .groupBy("bucket")
-        .agg(*(F.expr(f"count_if(domain = {at}) + {_SMOOTHING}D AS {share}") for at, share in enumerate(shares))),
-        **{share: f"coalesce(sum({share}), 1)" for share in shares},
+        .agg(*(F.expr(f"count_if(domain = {at}) + {_SMOOTHING}D AS {name}") for at, name in enumerate(names))),
+        **{name: f"coalesce(sum({name}), 1)" for name in names},
     )
-    model = counts.selectExpr("bucket", *(f"ln({share} / {totals[share]}D) AS {share}" for share in shares))
+    model = counts.selectExpr("bucket", *(f"ln({name} / {totals[name]}D) AS {name}" for name in names))
     logits = (
-        F.expr(f"{log(rows)}D + coalesce(sum({share}), 0) / sqrt(greatest(count(bucket), 1)) AS {share}")
-        for share, rows in zip(shares, examples.values())
+        f"{log(rows)}D + coalesce(sum({name}), 0) / sqrt(greatest(count(bucket), 1))"
+        for name, rows in zip(names, examples.values())
     )
     return (
         _word_buckets(docs, "doc_id")
         .join(F.broadcast(model), "bucket", "left")
         .groupBy("doc_id")
-        .agg(F.count("bucket").alias("tokens"), *logits)
-        .withColumn("top", F.array_max(F.array(*shares)))
-        .withColumns({share: F.exp(F.col(share) - F.col("top")) for share in shares})
-        .withColumn("total", F.expr(" + ".join(shares)))
-        .selectExpr("doc_id", "tokens", *(f"{share} / total AS {share}" for share in shares))
+        .agg(F.count("bucket").alias("tokens"), F.expr(f"array({', '.join(logits)}) AS logits"))
     )
 
 
 def _fit_rates(
-    members: DataFrame, domains: Mapping[str, tuple[float, float]], max_rate: float, tolerance: float, max_steps: int
-) -> DataFrame:
-    """Add the ``rate`` that minimises the sum of ``(total - target) ** 2 / size`` over ``domains``.
+    members: DataFrame, sizes: Sequence[float], targets: Sequence[float], max_rate: float, tolerance: float, steps: int
+) -> tuple[DataFrame, list[float]]:
+    """Add the ``rate`` that minimises the sum of ``(total - target) ** 2 / size``, and return the domains' totals too.
 
-    ``domains`` gives the size and target for each column of shares. With distances between rates weighted by tokens,
-    the curvature is at most 1, so whole gradient steps are safe. Nesterov's momentum speeds them up where domains
-    overlap. Each step is one aggregation, which returns a number per domain.
+    With distances between rates weighted by tokens, the curvature is at most 1, so whole gradient steps are safe.
+    Nesterov's momentum speeds them up where domains overlap. Each step is one aggregation, to a number per domain.
     """
-    if not domains:
-        return members.selectExpr("*", "0D AS rate")
-    sizes, targets = zip(*domains.values())
-    start = min(sum(targets) / sum(sizes), max_rate)
+    start = min(sum(target for size, target in zip(sizes, targets) if size) / (sum(sizes) or 1), max_rate)
     rated = members.selectExpr("*", f"IF(tokens > 0, {start}D, 0D) AS rate", "rate AS before")
     totals = earlier = [start * size for size in sizes]
-    for step in range(max_steps):
+    for step in range(steps):
         momentum = step / (step + 3)
         ahead = (total + momentum * (total - before) for total, before in zip(totals, earlier))
-        slopes = ((total - target) / size for total, target, size in zip(ahead, targets, sizes))
-        gradient = " + ".join(f"{share} * {slope}D" for share, slope in zip(domains, slopes))
-        moved = f"rate + {momentum}D * (rate - before) - ({gradient})"
+        slopes = _array(size and (total - target) / size for total, target, size in zip(ahead, targets, sizes))
+        gradient = _total(f"zip_with(shares, {slopes}, (share, slope) -> share * slope)")
+        moved = f"rate + {momentum}D * (rate - before) - {gradient}"
         projected = f"IF(tokens > 0, least(greatest({moved}, 0D), double('{max_rate}')), 0D)"
         rated = rated.withColumns({"rate": F.expr(projected), "before": F.col("rate")})
         if (step + 1) % _STEPS_PER_PLAN == 0:
             rated = stage(rated)
-        sums = ["sum(tokens * abs(rate - before))", *(f"sum(tokens * rate * {share})" for share in domains)]
-        earlier, (change, *totals) = totals, rated.selectExpr(*sums).first()
+        effects = "array_prepend(transform(shares, share -> tokens * rate * share), tokens * abs(rate - before))"
+        earlier, (change, *totals) = totals, _sums(rated, effects, 1 + len(sizes))
         if change <= tolerance * sum(totals):
-            break
-    else:
-        logger.warning("The mixing rates had not settled after %d steps", max_steps)
-    logger.info("Expected tokens by domain are %s, for the targets %s", totals, targets)
-    return rated.drop("before")
+            return rated.withColumn("settled", F.lit(True)), totals
+    logger.warning("The mixing rates had not settled after %d steps", steps)
+    return rated.withColumn("settled", F.lit(False)), totals

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sitecorpus.llm import queries
@@ -50,15 +51,15 @@ def test_expected_tokens_meet_the_targets(docs, labelled, nothing_is_small):
 
 def test_a_target_out_of_reach_gives_rates_at_their_bounds(spark, labelled):
     docs = spark.createDataFrame([(1, "law " * 300_000), (2, "goal " * 100)], DOCUMENTS)
-    rows = by_id(mixing_rates(docs, labelled, {"sport": 1}))
+    rows = by_id(mixing_rates(docs, labelled, {"sport": 1}, max_rate=4))
     assert (rows[1].tokens, rows[1].rate, rows[2].rate) == pytest.approx((300_000, 0, 4), abs=1e-6)
 
 
 def test_a_bound_that_binds_is_reported_with_the_shortfall(spark, labelled, caplog):
     docs = spark.createDataFrame([(1, "law " * 900), (2, "goal " * 100)], DOCUMENTS)
-    mixing_rates(docs, labelled, {"legal": 7, "sport": 3})
+    mixing_rates(docs, labelled, {"legal": 7, "sport": 3}, max_rate=4)
     assert "max_rate" not in caplog.text
-    mixing_rates(docs, labelled, {"legal": 1, "sport": 1})
+    mixing_rates(docs, labelled, {"legal": 1, "sport": 1}, max_rate=4)
     assert "'sport' lacks 100 of 500" in caplog.text and "legal" not in caplog.text
 
 
@@ -71,6 +72,28 @@ def test_rare_languages_reach_their_targets(spark, tmp_path):
     assert totals == pytest.approx({"en": rare * 97**0.5, "de": rare, "es": rare, "sv": rare}, rel=1e-3)
 
 
+def test_two_hundred_domains_meet_their_targets_and_agree_with_a_direct_solution(spark):
+    names = [f"topic{number} field{number}" for number in range(200)]
+    labelled = spark.createDataFrame([(f"{name} " * 40, name) for name in names], LABELLED)
+    texts = [f"{names[at % 200]} " * (3 + at % 5) + f"{names[at * 7 % 199]} " * (at % 3) for at in range(700)]
+    weights = {name: 10 + number % 4 for number, name in enumerate(names)}
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    rows = mixing_rates(docs, labelled, weights, tolerance=1e-6).orderBy("doc_id").collect()
+    tokens, rates = np.array([(row.tokens, row.rate) for row in rows]).T
+    shares = np.array([[row.posterior[name] for name in names] for row in rows])
+    assert rows[0].settled and np.mean(shares.argmax(axis=1) == np.arange(700) % 200) > 0.98
+
+    targets = tokens.sum() * np.array(list(weights.values())) / sum(weights.values())
+    assert (tokens * rates) @ shares == pytest.approx(targets, rel=1e-3)
+    # Of all rates that meet the targets, descent finds those nearest to its start.
+    nearest = 1 + shares @ np.linalg.lstsq((shares.T * tokens) @ shares, targets - tokens @ shares)[0]
+    assert nearest.min() > 0 and rates == pytest.approx(nearest, abs=1e-3)
+
+
+def test_a_fit_that_is_cut_short_says_so(docs, labelled):
+    assert not mixing_rates(docs, labelled, {"legal": 1, "sport": 3}, max_steps=1).first().settled
+
+
 @pytest.mark.parametrize("weights", [{"poetry": 1}, {"legal": -1, "sport": 2}, {"legal": 0}])
 def test_bad_weights_are_refused(docs, labelled, weights):
     with pytest.raises(ValueError):
