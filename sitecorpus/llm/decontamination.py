@@ -4,16 +4,19 @@ Items are indexed in chunks, with margins that hold every n-gram which touches a
 into passages that overlap by a chunk's length, so a copied chunk lies whole in some passage, and every passage is a
 query. A leak can be pieced together from single n-grams, so a chunk is retrieved from the score of its lightest n-gram
 on. What is retrieved is then checked for runs of equal words, which gives the overlap with the whole item exactly.
+
+The terms are pairs of neighbouring words. Any long passage holds five of a chunk's commoner words, but few hold four of
+its pairs, so this keeps a threshold that loses nothing high enough for WAND to skip most of the index.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,8 @@ from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals
 
 ship_with_tasks(__name__)
 
+logger = logging.getLogger(__name__)
+
 CHUNK_WORDS = 32
 PASSAGE_WORDS = 128
 SHARD_WORDS = 1_000_000
@@ -36,9 +41,9 @@ K1, B = 1.2, 0.75
 _ONE_NGRAM = 0.999
 """The score that retrieves a chunk, in units of its lightest n-gram and with room for rounding."""
 
-_PAIRS_AT_ONCE = 1 << 16
-_CHUNKS = """item_id long, chunk long, terms array<long>, margin long, own_words long, question_mask long,
-    question_words long, answer_words long"""
+_PAIRS_AT_ONCE = 1 << 17
+_CHUNKS = """item_id long, chunk long, words array<long>, terms array<long>, margin long, own_words long,
+    question_mask long, question_words long, answer_words long"""
 _HITS = "doc_id long, item_id long, chunk long, score double, covered long"
 
 
@@ -55,6 +60,10 @@ class LeakRule:
     min_words: int = 10
     sure_words: int = 40
 
+    @property
+    def term_words(self) -> int:
+        return min(self.ngram, 2)
+
 
 def split_answers(items: DataFrame) -> DataFrame:
     """``item_id``, ``question`` and ``answer`` from one ``text``: of several sentences, the last is the answer."""
@@ -69,22 +78,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     of any length are searched whole. A null text, question or answer is empty, and an item with fewer words than one
     n-gram matches nothing. Rows without id are dropped. Documents that share an id count together; of items that do,
     the least counts. Equal items with different ids are all reported. Other columns are ignored.
-    A ``score`` is the share of a chunk's full BM25 score that a passage reaches.
+    Without documents or items there are no leaks. A ``score`` is a passage's share of a chunk's full BM25 score.
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     items = one_per_id(items.selectExpr("bigint(item_id) AS item_id", "question", "answer"), "item_id", "question")
     with scratch_scope(spark) as keep:
-        chunks = items.mapInArrow(partial(_chunks, ngram=rule.ngram), _CHUNKS)
-        chunks, totals = stage_with_totals(chunks, chunks="count(*)", words="coalesce(sum(size(terms)), 0)")
-        shards, hits = -(-totals["words"] // SHARD_WORDS), [spark.createDataFrame([], _HITS).limit(0)]
-        postings = stage(_with_floors(_postings(chunks, totals["chunks"], totals["words"]), chunks, rule.ngram))
+        chunks = items.mapInArrow(partial(_chunks, rule=rule), _CHUNKS).where(f"size(words) >= {rule.ngram}")
+        chunks, totals = stage_with_totals(chunks, chunks="count(*)", terms="coalesce(sum(size(terms)), 0)")
+        shards, hits = -(-totals["terms"] // SHARD_WORDS), [spark.createDataFrame([], _HITS).limit(0)]
+        postings = _postings(chunks, totals["chunks"], totals["terms"])
+        postings = stage(_with_floors(postings, chunks, rule.ngram - rule.term_words + 1))
         for shard in range(shards):
-            own = f"pmod(xxhash64(item_id, chunk), {shards}) = {shard}"
-            index = spark.sparkContext.broadcast((chunks.where(own).toArrow(), postings.where(own).toArrow()))
-            hits.append(stage(docs.mapInArrow(partial(_search, index=index, rule=rule), _HITS)))
-            index.destroy()
-        return keep(_leaks(reduce(DataFrame.unionByName, hits), chunks.drop("terms"), rule))
+            own, asked = f"pmod(xxhash64(item_id, chunk), {shards}) = {shard}", spark.sparkContext.accumulator(0)
+            if len(indexed := chunks.where(own).toArrow()):
+                index = spark.sparkContext.broadcast((indexed, postings.where(own).toArrow()))
+                hits.append(stage(docs.mapInArrow(partial(_search, index=index, rule=rule, asked=asked), _HITS)))
+                index.destroy()
+                logger.info("Searched %d chunks with %d passages", len(indexed), asked.value)
+        return keep(_leaks(reduce(DataFrame.unionByName, hits), chunks.drop("words", "terms"), rule))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -92,7 +104,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
     return without_documents(docs, find_leaks(docs, items, rule))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
     """Cut the words of question and answer into even chunks, whose ``own_words`` follow a ``margin`` in ``terms``.
 
     ``question_mask`` has a bit for each own word that belongs to the question.
@@ -104,13 +116,15 @@ def _chunks(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.Record
         counts = -(-(question + answer) // CHUNK_WORDS)
         item, chunk = owners_of(counts), ranges(0, counts)
         start, end = ((chunk + step) * (question + answer)[item] // counts[item] for step in (0, 1))
-        first, last = np.maximum(start - ngram + 1, 0), np.minimum(end + ngram - 1, (question + answer)[item])
-        terms = words.hashes[ranges(words.offsets[2 * item] + first, last - first)]
+        first, last = np.maximum(start - rule.ngram + 1, 0), np.minimum(end + rule.ngram - 1, (question + answer)[item])
+        origins, term_counts = words.offsets[2 * item] + first, np.maximum(last - first - rule.term_words + 1, 0)
+        terms = shingle_hashes(words.hashes, rule.term_words)[ranges(origins, term_counts)]
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"].take(item),
                 "chunk": chunk,
-                "terms": lists(terms.view(np.int64), offsets_of(last - first)),
+                "words": lists(words.hashes[ranges(origins, last - first)].view(np.int64), offsets_of(last - first)),
+                "terms": lists(terms.view(np.int64), offsets_of(term_counts)),
                 "margin": start - first,
                 "own_words": end - start,
                 "question_mask": (1 << np.clip(question[item] - start, 0, CHUNK_WORDS)) - 1,
@@ -138,10 +152,10 @@ def _postings(chunks: DataFrame, count: int, words: int) -> DataFrame:
     )
 
 
-def _with_floors(postings: DataFrame, chunks: DataFrame, ngram: int) -> DataFrame:
-    """Add each chunk's ``floor``, the least score of a passage that shares an n-gram with it."""
-    score = f"aggregate(array_distinct(slice(terms, start, {ngram})), 0D, (total, term) -> total + weights[term])"
-    floor = f"array_min(transform(sequence(1, greatest(size(terms) - {ngram - 1}, 1)), start -> {score}))"
+def _with_floors(postings: DataFrame, chunks: DataFrame, run: int) -> DataFrame:
+    """Add each chunk's ``floor``, the least score of a passage that shares ``run`` terms in a row with it."""
+    score = f"aggregate(array_distinct(slice(terms, start, {run})), 0D, (total, term) -> total + weights[term])"
+    floor = f"array_min(transform(sequence(1, size(terms) - {run - 1}), start -> {score}))"
     return (
         postings.groupBy("item_id", "chunk")
         .agg(F.expr("map_from_entries(collect_list(struct(term, weight))) AS weights"))
@@ -173,20 +187,15 @@ class _Shard:
     @cached_property
     def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the n-gram at each word of the chunks, and the offset of each chunk."""
-        terms = self.chunks["terms"].combine_chunks()
-        hashes = shingle_hashes(terms.flatten().to_numpy().view(np.uint64), self.rule.ngram)
-        return hashes, offsets_of(terms.value_lengths().to_numpy())
-
-    @cached_property
-    def known_ngrams(self) -> pd.Index:
-        ngrams, offsets = self.ngrams
-        return pd.Index(ngrams[ranges(offsets[:-1], np.maximum(np.diff(offsets) - self.rule.ngram + 1, 0))]).unique()
+        words = self.chunks["words"].combine_chunks()
+        hashes = shingle_hashes(words.flatten().to_numpy().view(np.uint64), self.rule.ngram)
+        return hashes, offsets_of(words.value_lengths().to_numpy())
 
-    def retrieve(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Passage, chunk and score wherever a passage of ``words`` reaches a chunk's floor."""
+    def retrieve(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Passage, chunk and score wherever a chunk's floor is reached, for passages of ``counts`` terms in a row."""
         index, floors = self.index
-        terms = index.vocabulary.get_indexer(words[ranges(starts, sizes)].view(np.int64))
-        passages, chunks, scores = index.search(owners_of(sizes), terms, _ONE_NGRAM)
+        numbers = index.vocabulary.get_indexer(terms.view(np.int64))
+        passages, chunks, scores = index.search(owners_of(counts), numbers, _ONE_NGRAM)
         return passages, chunks, scores * floors[chunks]
 
     def covered(self, passages: np.ndarray, chunks: np.ndarray, offered: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -208,7 +217,9 @@ class _Shard:
         return masks
 
 
-def _search(batches: Iterator[pa.RecordBatch], index: Broadcast, rule: LeakRule) -> Iterator[pa.RecordBatch]:
+def _search(
+    batches: Iterator[pa.RecordBatch], index: Broadcast, rule: LeakRule, asked: Accumulator
+) -> Iterator[pa.RecordBatch]:
     shard, stride, margins = _Shard(*index.value, rule), PASSAGE_WORDS - CHUNK_WORDS, 2 * (rule.ngram - 1)
     at_once = max(_PAIRS_AT_ONCE // max(len(shard.chunks), 1), 1)
     for batch in small_batches(batches, "text"):
@@ -217,13 +228,13 @@ def _search(batches: Iterator[pa.RecordBatch], index: Broadcast, rule: LeakRule)
         doc = owners_of(counts)
         starts = words.offsets[doc] + stride * ranges(0, counts)
         sizes = np.minimum(words.offsets[doc + 1] - starts, PASSAGE_WORDS + margins)
-        ngrams, counts = shingle_hashes(words.hashes, rule.ngram), np.maximum(sizes - rule.ngram + 1, 0)
-        # A passage without any n-gram of the shard covers nothing, whatever it would retrieve.
-        known = offsets_of(shard.known_ngrams.get_indexer(ngrams) >= 0)
-        asked = np.flatnonzero(known[starts + counts] > known[starts])
-        for part in (asked[at : at + at_once] for at in range(0, len(asked), at_once)):
-            passages, chunks, scores = shard.retrieve(words.hashes, starts[part], sizes[part])
-            covered = shard.covered(passages, chunks, ngrams[ranges(starts[part], counts[part])], counts[part])
+        terms, ngrams = (shingle_hashes(words.hashes, width) for width in (rule.term_words, rule.ngram))
+        term_counts, ngram_counts = (np.maximum(sizes - width + 1, 0) for width in (rule.term_words, rule.ngram))
+        for part in np.array_split(np.arange(len(doc)), -(-len(doc) // at_once)):
+            passages, chunks, scores = shard.retrieve(terms[ranges(starts[part], term_counts[part])], term_counts[part])
+            asked.add(len(part))
+            offered = ngram_counts[part] * np.isin(part, part[passages])
+            covered = shard.covered(passages, chunks, ngrams[ranges(starts[part], offered)], offered)
             found = {name: shard.chunks[name].take(chunks).combine_chunks() for name in ("item_id", "chunk")}
             hits = {"doc_id": batch["doc_id"].take(doc[part][passages])} | found | {"score": scores, "covered": covered}
             yield pa.record_batch(hits).filter(covered != 0)

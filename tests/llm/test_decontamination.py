@@ -94,6 +94,13 @@ def test_partial_and_scattered_copies_match_brute_force(spark, monkeypatch, ngra
     assert all(0 < leak.score < 1 + 1e-9 for leak in leaks)
 
 
+def test_every_passage_is_a_query_also_where_nothing_leaks(spark, caplog):
+    docs = spark.createDataFrame([(count, prose(count, 40 + 96 * count)) for count in (1, 2, 50)], DOCUMENTS)
+    with caplog.at_level("INFO", decontamination.__name__):
+        assert find_leaks(docs, spark.createDataFrame([(1, prose(99, 64), "")], ITEMS)).collect() == []
+    assert "Searched 2 chunks with 53 passages" in caplog.text
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, prose(1, 20))], DOCUMENTS), spark.createDataFrame([(1, "a b", "c")], ITEMS)
     assert find_leaks(docs, items.limit(0)).collect() == find_leaks(docs.limit(0), items).collect() == []
