@@ -1,9 +1,12 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
 Each pass gives every vector a code of the signs of random projections, sorts by it, and compares each vector with
-the next few in that order. Where more vectors than that share the beginning of a code, the window stretches over all of
-them, so a dense cluster loses no links. Comparisons run in tiles of bounded size. A pair belongs to the first pass in
-which it meets, which unites the passes without ever listing pairs: a tile returns counts and a spanning forest.
+the next ones in that order: a few at least, and the whole run of those that share the beginning of its code. That
+beginning grows until the run is short enough, so vectors that merely lean one way cost a bounded window each. Only a
+run of wholly equal codes, which is a dense cluster, is compared in full whatever its length, to keep its links.
+
+Comparisons run in tiles of bounded size. A pair belongs to the first pass in which it meets, which unites the passes
+without ever listing pairs: a tile returns counts and a spanning forest.
 """
 
 from dataclasses import dataclass
@@ -19,14 +22,15 @@ from sitecorpus.llm.components import connected_components
 from sitecorpus.llm.inputs import one_per_id
 from sitecorpus.llm.ordering import numbered
 from sitecorpus.runtime.shipping import ship_with_tasks
-from sitecorpus.runtime.skew import lookup_join
-from sitecorpus.runtime.staging import scratch_scope, stage
+from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
+from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals
 
 ship_with_tasks(__name__)
 
 TILE_VECTORS = 512
 
 _CODE_BITS = 62
+_PREFIX_STEP = 4
 _PASSES_PER_JOB = 4
 """Each pass shuffles all vectors, so this bounds the disk that is in use at once."""
 
@@ -37,16 +41,18 @@ _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 
 @dataclass(frozen=True)
 class Passes:
-    """``count`` passes with windows of ``window`` neighbours, or of all that share a code's first ``prefix_bits``.
+    """``count`` passes with windows of ``window`` to ``max_window`` neighbours that share ``prefix_bits`` or more.
 
-    However many vectors there are, a pair at angle ``a`` meets with probability at least
-    ``1 - (1 - (1 - a / pi) ** prefix_bits) ** count``: by default 99.3% at a cosine of 0.98.
+    A pair at angle ``a`` meets with probability at least ``1 - (1 - (1 - a / pi) ** bits) ** count``, where ``bits`` is
+    the prefix that its runs need. At a cosine of 0.98 that is 99.3% for 20 bits and 93% for 28, so a crowded space
+    calls for more passes or a larger ``max_window``.
     """
 
     count: int = 16
     window: int = 16
     prefix_bits: int = 20
     seed: int = 0
+    max_window: int = 512
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, passes: Passes = Passes()) -> DataFrame:
@@ -55,7 +61,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, passes: Passes
     Two vectors link if their ``label`` is equal, they meet in a pass, and their cosine in double precision is at least
     ``min_cosine``. Equal vectors always meet. Vectors of different lengths never do. One with a null label, or that is
     null, empty, zero, or has a null or non-finite component, links with nothing. Rows without ``vec_id`` are dropped,
-    of rows with the same one the least embedding counts, and other columns are ignored.
+    of rows with the same one the least embedding counts, other columns are ignored, and no vectors give no rows.
     """
     vectors = one_per_id(vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label"), "vec_id", "embedding")
     identity = ["label", "digest", "checksum"]
@@ -88,19 +94,35 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, passes: Passes
 def _windows(originals: DataFrame, passes: Passes) -> DataFrame:
     """For each ``node``, arrays by pass: its ``positions``, and the ``firsts`` and ``lasts`` of its windows."""
     codes = originals.select("node", *_SPACE, F.posexplode(_coder(passes)("embedding")).alias("pass", "code"))
-    prefix = f"shiftright(code, {_CODE_BITS - passes.prefix_bits}) AS prefix"
-    ordered = numbered(stage(codes), "pass", *_SPACE, "code", "node").selectExpr("*", prefix)
-    run = ["pass", *_SPACE, "prefix"]
-    runs = ordered.groupBy(run).agg(F.expr("min(position) AS first"), F.expr("max(position) AS last"))
+    ordered = numbered(stage(codes), "pass", *_SPACE, "code", "node")
     window = f"least(position - {passes.window}, first) AS first, greatest(position + {passes.window}, last) AS last"
     return (
-        lookup_join(ordered, stage(runs.where(f"last - first > {passes.window}")), run, "left", split_by="node")
+        ordered.join(broadcast_if_small(stage(_long_runs(ordered, passes))), "position", "left")
         .groupBy("node")
         .agg(F.expr(f"sort_array(collect_list(struct(pass, position, {window}))) AS places"))
         .selectExpr("node", "places.position AS positions", "places.first AS firsts", "places.last AS lasts")
     )
 
 
+def _long_runs(ordered: DataFrame, passes: Passes) -> DataFrame:
+    """``position``, and the ``first`` and ``last`` of its run, wherever that is longer than the least window."""
+    lengths = [*range(passes.prefix_bits, _CODE_BITS, _PREFIX_STEP), _CODE_BITS]
+
+    def in_runs(rows: DataFrame, bits: list[int]) -> DataFrame:
+        cuts = rows.selectExpr("*", f"explode(array({', '.join(map(str, bits))})) AS bits")
+        cuts, run = cuts.selectExpr("*", f"code >> ({_CODE_BITS} - bits) prefix"), ["pass", *_SPACE, "bits", "prefix"]
+        runs = cuts.groupBy(run).agg(F.expr("min(position) AS first"), F.expr("max(position) AS last"))
+        return lookup_join(cuts, stage(runs.where(f"last - first > {passes.window}")), run, "inner", split_by="node")
+
+    fits = f"last - first < {passes.max_window}"
+    runs, totals = stage_with_totals(in_runs(ordered, lengths[:1]), crowded=f"count_if(NOT {fits})")
+    if totals["crowded"] and lengths[1:]:
+        runs = runs.union(in_runs(runs.where(f"NOT {fits}").select(ordered.columns), lengths[1:]))
+    # The runs of one position lie inside each other, so this is the longest that is allowed.
+    allowed = runs.where(f"{fits} OR bits = {_CODE_BITS}").groupBy("position")
+    return allowed.agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 

@@ -1,7 +1,8 @@
 import numpy as np
 
-from sitecorpus.llm import embedding_dedup
+from sitecorpus.llm import embedding_dedup, queries
 from sitecorpus.llm.embedding_dedup import Passes, near_duplicates
+from sitecorpus.runtime.staging import stage
 from tests.llm.support import by_id, components, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -53,5 +54,27 @@ def test_recall_at_the_threshold(spark):
     assert truth.sum() > 1000 and (counts <= truth).all() and counts.sum() >= 0.98 * truth.sum()
 
 
+def test_vectors_that_lean_one_way_have_bounded_windows_and_keep_their_links(spark):
+    generator, passes = np.random.default_rng(1), Passes(max_window=64)
+    rows = generator.standard_normal((5000, 32)) + 1.55
+    rows = np.vstack([rows, rows[:600] + 0.33 * generator.standard_normal((600, 32))])
+    originals = stage(frame(spark, rows).selectExpr("vec_id AS node", "embedding", "label", "32 AS dimensions"))
+    widths = "explode(zip_with(positions, lasts, (position, last) -> last - position))"
+    assert 16 < embedding_dedup._windows(originals, passes).selectExpr(widths).groupBy().max().first()[0] < 64
+
+    truth, result = true_links(rows).sum(axis=1), by_id(near_duplicates(frame(spark, rows), passes=passes))
+    counts = np.array([result[node].n_links for node in range(len(rows))])
+    assert truth.sum() > 600 and (counts <= truth).all() and counts.sum() >= 0.95 * truth.sum()
+
+
+def test_the_query_on_the_sample(spark, large_sample):
+    vectors = sorted(large_sample["embeddings"], key=lambda row: row.vec_id)
+    ids, labels = np.array([(row.vec_id, row.label) for row in vectors]).T
+    links = true_links(np.array([row.embedding for row in vectors])) & (labels[:, None] == labels)
+    roots = components(ids.tolist(), ids[np.argwhere(links)].tolist())
+    expected = {key: (key, count, roots[key], roots[key] == key) for key, count in zip(ids, links.sum(axis=1))}
+    assert by_id(queries.similar_vectors(spark, large_sample.folder)) == expected
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], VECTORS), passes=Passes(count=1)).collect() == []
