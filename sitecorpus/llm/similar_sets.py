@@ -3,8 +3,12 @@
 Every member is first compared with its bucket's leader, which settles a group of near copies at one comparison each.
 Where the other members are then still in several components, those outside the largest are tested against the rest by
 parity sketches, and the few pairs that pass are compared exactly. No link that would join two components is lost.
+
+Texts from one template crowd into the same buckets without being similar enough. Such a crowd is first divided again by
+its members' rarest items (Xiao et al., 2008), which is exact and leaves most of them with nobody to be tested against.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
@@ -16,14 +20,22 @@ from sitecorpus.llm.components import connected_components
 from sitecorpus.runtime.skew import broadcast_if_small, input_bytes, lookup_join, tasks_for
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
+logger = logging.getLogger(__name__)
+
 LANE_MEMBERS = 128
 """About as many members of a group as one task compares with the group's pivots."""
 
 GROUP_TESTS = 1 << 20
 """The sketch tests that one step spends on a group. Each further step that a group needs is 32 times as large."""
 
+CROWD = 256
+"""A group that needs more pivots than this is divided by rarest items."""
+
 SKETCH_WORDS = 32
 
+_MEMBER = ["leader", "node", "lane", "is_open"]
+"""A member of a group. Two members can only link if at least one of them ``is_open``."""
+
 
 @dataclass(frozen=True)
 class SimilarSets:
@@ -41,23 +53,40 @@ class SimilarSets:
 
         ``members`` is a stored table of ``bucket``, ``node`` and the node's number of ``copies``.
         """
-        waiting = stage(_followers(members))
-        labels = connected_components(self._verified(waiting.withColumnRenamed("leader", "pivot")))
-        for step in count():
-            labelled = waiting.select("leader", "node", "lane").join(broadcast_if_small(labels), "node", "left")
-            labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-            divided, totals = stage_with_totals(
-                _divided_groups(labelled, step), groups="count(*)", unfinished="count_if(every > 1)"
-            )
+        # The most copied node leads, because the others are most likely edits of it.
+        followers = stage(_groups(members.selectExpr("*", "-copies AS rank", "true AS is_open"), "node != leader"))
+        labels = connected_components(self._verified(followers.withColumnRenamed("leader", "pivot")))
+        waiting, totals = _undecided(followers, labels, step=0)
+        if totals["crowded"]:
+            regrouped = self._by_rarest_items(waiting.where("crowded").select("node", "component").distinct())
+            regrouped = stage(regrouped.union(waiting.where("NOT crowded").select(_MEMBER)))
+            waiting, totals = _undecided(regrouped, labels, step=0)
+        for step in count(1):
             if not totals["groups"]:
                 return labels
-            is_pivot = f"component != core AND pmod(xxhash64({step}, node), every) = 0 AS is_pivot"
-            waiting = lookup_join(labelled, divided, ["leader"], "inner", split_by="node")
-            waiting = stage(waiting.selectExpr("leader", "node", "lane", "component", is_pivot))
+            logger.info("Testing about %(tests)d pairs of sketches in %(groups)d groups", totals)
             labels = connected_components(self._verified(stage(self._plausible(waiting))).union(labels))
             if not totals["unfinished"]:
                 return labels
-            waiting = waiting.where("NOT is_pivot")
+            waiting, totals = _undecided(waiting.where("NOT is_pivot"), labels, step)
+
+    def _by_rarest_items(self, crowd: DataFrame) -> DataFrame:
+        """New groups for a table of ``node`` and ``component``, in which all links between components are still met.
+
+        With items in order of rarity, whatever comes before the first one that two sets share is not shared. ``rank``
+        is how far that exceeds a set's part of the difference that a link allows, so two ranks must not add up above 0.
+        """
+        items = self._with_sets(stage(crowd), "node", "node")
+        items = stage(items.selectExpr("node", "component", "size(items) AS size", "explode_outer(items) AS item"))
+        spread = F.expr("count(*) AS holders"), F.expr("min(component) != max(component) AS bridges")
+        shared = stage(items.groupBy("item").agg(*spread).where("bridges"))
+        ranked = stage(
+            lookup_join(items, shared, ["item"], "inner", split_by="node")
+            .selectExpr("*", "size - row_number() OVER (PARTITION BY node ORDER BY holders DESC, item) AS before")
+            .where(f"100L * before <= {100 - self.percent}L * size")
+            .selectExpr("item AS bucket", "node", f"{100 + self.percent}L * before - {100 - self.percent}L * size rank")
+        )
+        return _groups(ranked.selectExpr("*", "rank <= 0 AS is_open"), "rank + leading_rank <= 0")
 
     def _with_sets(self, rows: DataFrame, node: str, *keys: str) -> DataFrame:
         """Add the ``items`` of the column ``node``. Sets are larger than values, so they are made after the shuffle."""
@@ -102,34 +131,53 @@ class SimilarSets:
         )
 
 
-def _followers(members: DataFrame) -> DataFrame:
-    """``leader``, ``node`` and ``lane``. Buckets with the same leader become one group, as near copies share many.
+def _groups(members: DataFrame, admitted: str = "true") -> DataFrame:
+    """The `_MEMBER` rows that meet a condition, where the least ``rank`` leads each ``bucket``.
 
-    The most copied node leads, because the others are most likely edits of it.
+    Buckets with the same leader become one group, as near copies share many. It has lanes for all of them together.
     """
     leaders = (
         members.groupBy("bucket")
-        .agg(F.expr("min(struct(-copies, node)).node AS leader"), F.expr("count(*) AS size"))
+        .agg(F.expr("min(struct(rank, node)) AS first"), F.expr("count(*) AS size"))
         .where("size > 1")
+        .selectExpr("bucket", "first.node AS leader", "first.rank AS leading_rank", "size")
+        .withColumn("size", F.expr("sum(size) OVER (PARTITION BY leader)"))
     )
     return (
         lookup_join(members, leaders, ["bucket"], "inner", split_by="node")
-        .where("node != leader")
+        .where(admitted)
         .groupBy("leader", "node")
-        .agg(F.expr(f"pmod(xxhash64(node), ceil(max(size) / {LANE_MEMBERS})) AS lane"))
+        .agg(F.expr(f"pmod(xxhash64(node), ceil(max(size) / {LANE_MEMBERS}))"), F.expr("bool_or(is_open)"))
+        .toDF(*_MEMBER)
     )
 
 
-def _divided_groups(labelled: DataFrame, step: int) -> DataFrame:
-    """The groups that span several components. Of the nodes outside the ``core``, one in ``every`` is to be a pivot."""
-    pivots = f"pow(32, {step}) * greatest({GROUP_TESTS} / sum(size), 8)"
-    return (
+def _undecided(members: DataFrame, labels: DataFrame, step: int) -> tuple[DataFrame, dict[str, int]]:
+    """The members of the groups that span several components, each with its ``component`` and whether it ``is_pivot``.
+
+    Every missing link has an end outside the largest component, and an open one. The rarer kind gives the pivots, and
+    one in ``every`` of them is due at this step.
+    """
+    labelled = members.select(_MEMBER).join(broadcast_if_small(labels), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    divided, totals = stage_with_totals(
         labelled.groupBy("leader", "component")
-        .agg(F.expr("count(*) AS size"))
+        .agg(F.expr("count(*) AS size"), F.expr("count_if(is_open) AS open"))
         .groupBy("leader")
         .agg(
             F.expr("max(struct(size, component)).component AS core"),
-            F.expr(f"ceil((sum(size) - max(size)) / ({pivots})) AS every"),
+            F.expr("sum(open) < sum(size) - max(size) AS by_openness"),
+            F.expr("least(sum(open), sum(size) - max(size)) AS pivots"),
+            F.expr("sum(size) AS size"),
         )
-        .where("every > 0")
+        .where("pivots > 0")
+        .selectExpr("*", f"ceil(pivots / pow(32, {step}) / greatest({GROUP_TESTS} / size, 8)) AS every"),
+        groups="count(*)",
+        unfinished="count_if(every > 1)",
+        crowded=f"count_if(pivots > {CROWD})",
+        tests="sum(size * pivots DIV every)",
     )
+    is_pivot = f"IF(by_openness, is_open, component != core) AND pmod(xxhash64({step}, node), every) = 0 AS is_pivot"
+    waiting = lookup_join(labelled, divided, ["leader"], "inner", split_by="node")
+    waiting = waiting.selectExpr(*_MEMBER, "component", is_pivot, f"pivots > {CROWD} AS crowded")
+    return stage(waiting) if totals["groups"] else waiting, totals

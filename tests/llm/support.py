@@ -50,3 +50,8 @@ def documents(spark, texts: dict, *clashes: str):
     first = next(iter(texts))
     odd = [(None, texts[first]), (first, texts[first]), (first, None)]
     return with_clashes(spark.createDataFrame([*texts.items(), *odd], DOCUMENTS), *clashes)
+
+
+def sketch_tests(caplog) -> int:
+    """How many pairs of sketches the log says were tested."""
+    return sum(record.args["tests"] for record in caplog.records if record.name == "sitecorpus.llm.similar_sets")

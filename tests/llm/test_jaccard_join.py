@@ -6,7 +6,7 @@ import pytest
 from sitecorpus.llm import queries, similar_sets
 from sitecorpus.llm.inputs import read
 from sitecorpus.llm.jaccard_join import similar_documents
-from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose, words
+from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose, sketch_tests, words
 
 
 def brute_force(texts: dict, width: int = 5, percent: int = 80) -> dict:
@@ -51,8 +51,9 @@ def test_odd_documents(spark):
     assert (result[3].component_id, result[1].component_id, result[1 << 60].component_id) == (2, 1, 17)
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (1, 45)])
-def test_groups_chains_and_common_passages(spark, monkeypatch, width, percent):
+@pytest.mark.parametrize(("width", "percent", "crowd"), [(5, 80, 1000), (1, 45, 1000), (5, 80, 3), (1, 45, 3)])
+def test_groups_chains_and_common_passages(spark, monkeypatch, width, percent, crowd):
+    monkeypatch.setattr(similar_sets, "CROWD", crowd)
     monkeypatch.setattr(similar_sets, "GROUP_TESTS", 1)
     chain, passage = words(1, 400), prose(2, 70)
     rows = [" ".join(chain[start : start + 70]) for start in range(0, 300, 7)]
@@ -63,6 +64,15 @@ def test_groups_chains_and_common_passages(spark, monkeypatch, width, percent):
     assert by_id(similar_documents(documents(spark, texts), width, percent)) == brute_force(texts, width, percent)
 
 
+def test_texts_from_one_template_are_not_tested_pair_by_pair(spark, caplog):
+    texts = {number: f"{prose(0, 200)} {prose(number + 1, 35)}" for number in range(4000)}
+    texts[4000] = f"{prose(0, 200)} {prose(3000, 25)} {prose(4001, 10)}"
+    with caplog.at_level("INFO", similar_sets.__name__):
+        result = similar_documents(spark.createDataFrame(list(texts.items()), DOCUMENTS))
+    assert [row[::2] for row in result.where("doc_id != component_id").collect()] == [(4000, 2999)]
+    assert sketch_tests(caplog) < 20 * len(texts)
+
+
 def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], DOCUMENTS)).collect() == []
 

@@ -4,9 +4,11 @@ from string import ascii_lowercase
 
 import pytest
 
+from sitecorpus.llm import queries, similar_sets
 from sitecorpus.llm.line_dedup import dedupe_lines
 from sitecorpus.llm.line_hashing import LineSimilarity, VectorisedLineSimilarity
-from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose
+from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose, sketch_tests
+from tests.support import write_tables
 
 either_form = pytest.mark.parametrize("form", [LineSimilarity, VectorisedLineSimilarity])
 
@@ -90,5 +92,20 @@ def test_short_lines_are_found_as_often_as_the_bands_promise(spark, form):
     assert recall[0] >= 0.995 and recall[1] >= 0.98, recall
 
 
+def test_lines_from_one_template_are_not_tested_pair_by_pair(spark, caplog):
+    generator = random.Random(0)
+    names = ["".join(generator.choices(ascii_lowercase, k=14)) for _ in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(f"{prose(1, 8)} {name} {prose(2, 8)}" for name in names)), DOCUMENTS)
+    with caplog.at_level("INFO", similar_sets.__name__):
+        assert dedupe_lines(docs).where("n_removed > 0").count() == 0
+    assert sketch_tests(caplog) < 100 * len(names)
+
+
+def test_the_query_on_documents_of_the_sample(spark, sample, tmp_path):
+    texts = {row.doc_id: row.text for row in sample["documents"][:120]}
+    result = found(queries.unique_lines(spark, write_tables(tmp_path, documents=texts.items()).folder))
+    assert result == brute_force(texts) and any(removed for *_, removed in result.values())
+
+
 def test_no_documents(spark):
     assert dedupe_lines(spark.createDataFrame([], DOCUMENTS)).collect() == []
