@@ -6,6 +6,7 @@ however short the line is. Band ``b`` takes every ``bands``-th slot from ``b`` o
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.arrays import distinct_within, lists, mix, offsets_of, ranges, shingle_hashes, text_slices
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -20,6 +22,9 @@ ship_with_tasks(__name__)
 _CHARACTER_BYTES = 4
 """Shingles are cut from UTF-32, where a character is found without walking through those before it."""
 
+_WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": "false"}
+"""An expression that is built under this setting keeps it, and does not test for overflow."""
+
 _CACHED_BYTES = 1 << 15
 _NO_CHARACTER = "\ud800"
 
@@ -59,18 +64,18 @@ class LineSimilarity:
 
     def with_buckets(self, rows: DataFrame) -> DataFrame:
         """Replace ``value``, a `shuffled_form`, by one column for each band, which holds its hash."""
-        shingled, keys, hashes = self._hashed(rows, per_row=16)
+        shingled, keys, hashes = self._hashed(rows, per_row=32)
 
         def minimum(slot: int) -> Column:
-            return F.expr(f"min(least({', '.join(f'xxhash64({slot}, {name})' for name in hashes)}))")
+            # Multiplying by an odd number permutes the hashes, at far less cost than hashing them again.
+            multiplier = Random(slot).getrandbits(63) | 1
+            return F.expr(f"min(least({', '.join(f'{name} * {multiplier}L' for name in hashes)}))")
 
         signature = [f"minimum_{slot}" for slot in range(self.slots)]
+        with session_settings(rows.sparkSession, _WRAPPING_ARITHMETIC):
+            signed = shingled.groupBy(keys).agg(*(minimum(slot).alias(name) for slot, name in enumerate(signature)))
         bands = (", ".join(signature[band :: self.bands]) for band in range(self.bands))
-        return (
-            shingled.groupBy(keys)
-            .agg(*(minimum(slot).alias(name) for slot, name in enumerate(signature)))
-            .selectExpr(*keys, *(f"xxhash64({band}, {values}) AS band_{band}" for band, values in enumerate(bands)))
-        )
+        return signed.selectExpr(*keys, *(f"xxhash64({band}, {row}) AS band_{band}" for band, row in enumerate(bands)))
 
     def with_shingle_sets(self, rows: DataFrame) -> DataFrame:
         """Replace ``value``, a line, by the hashes of its distinct shingles as ``items``."""
@@ -89,12 +94,13 @@ class LineSimilarity:
             f"hash_{offset}": f"xxhash64(substring(characters, least(start + {offset}, last), {width}))"
             for offset in range(0, stride, _CHARACTER_BYTES)
         }
-        shingled = (
+        starts = (
             rows.select(*keys, F.encode("value", "UTF-32").alias("characters"))
             .selectExpr("*", f"greatest(length(characters) - {width} + 1, 1) AS last")
             .selectExpr("*", f"explode(sequence(1, last, {stride})) AS start")
-            .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in hashes.items()))
         )
+        with session_settings(rows.sparkSession, _WRAPPING_ARITHMETIC):
+            shingled = starts.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in hashes.items()))
         return shingled, keys, list(hashes)
 
 

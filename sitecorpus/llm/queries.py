@@ -1,7 +1,5 @@
 """Each operator over its whole table, as a function of ``(spark, data_dir)``."""
 
-from math import inf
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +10,6 @@ from sitecorpus.llm.embedding_dedup import near_duplicates
 from sitecorpus.llm.inputs import read
 from sitecorpus.llm.jaccard_join import similar_documents
 from sitecorpus.llm.line_dedup import dedupe_lines
-from sitecorpus.llm.line_hashing import VectorisedLineSimilarity
 from sitecorpus.llm.mixing import mixing_rates
 from sitecorpus.llm.quality import FactorisationMachine, score_quality, train_quality
 from sitecorpus.llm.repeats import remove_repeats
@@ -52,7 +49,7 @@ def language_rates(docs: DataFrame, data_dir: str) -> DataFrame:
     """Rates that lift the smaller languages, which are learned from the documents that have been labelled."""
     reviewed = broadcast_if_small(read(docs.sparkSession, data_dir, "labels").select("doc_id"))
     labelled = docs.join(reviewed, "doc_id", "left_semi").selectExpr("text", "lang AS domain")
-    return mixing_rates(docs, labelled, max_rate=inf)
+    return mixing_rates(docs, labelled)
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +135,7 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, exactly or nearly."""
-    deduped = dedupe_lines(read(spark, data_dir, "documents"), VectorisedLineSimilarity())
+    deduped = dedupe_lines(read(spark, data_dir, "documents"))
     return deduped.select("doc_id", "n_lines", "n_removed", "text")
 
 
