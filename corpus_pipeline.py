@@ -1,6 +1,6 @@
 """From raw documents to a training mix: filter, deduplicate lines and documents, decontaminate and resample.
 
-Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``labels`` and ``benchmark``.
+Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from sitecorpus.llm.decontamination import decontaminate, split_answers
 from sitecorpus.llm.inputs import one_per_id, read, without_documents
 from sitecorpus.llm.jaccard_join import similar_documents
-from sitecorpus.llm.line_dedup import dedupe_lines
+from sitecorpus.llm.line_dedup import dedupe_lines, with_lines_restored
 from sitecorpus.llm.mixing import resample
 from sitecorpus.llm.quality import keep_good
 from sitecorpus.llm.queries import QUALITY_THRESHOLD, language_rates, quality_model
-from sitecorpus.runtime.staging import scratch_scope
+from sitecorpus.runtime.staging import scratch_scope, stage_with_totals
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -36,10 +36,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies.
 
+    Line removal leaves of a near copy only its edited lines, which resemble nothing. Documents are therefore joined
+    twice: as they are, and with the lines that they have in the table ``documents``. A later copy in either sense goes.
+
     Null and blank texts stay. Rows without id go, and of rows with one id the least text stays.
     """
+
+    def later_copies(texts: DataFrame) -> DataFrame:
+        return similar_documents(texts).where("doc_id != component_id")
+
     docs = one_per_id(docs.select(*COLUMNS), "doc_id", "text")
-    return without_documents(docs, similar_documents(docs).where("doc_id != component_id"))
+    with scratch_scope(spark) as keep:
+        copies, whole = later_copies(docs), with_lines_restored(docs, read(spark, sf_dir, "documents"))
+        whole, totals = stage_with_totals(whole, restored="count_if(restored)")
+        copies = keep(copies.union(later_copies(whole)) if totals["restored"] else copies)
+    return without_documents(docs, copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

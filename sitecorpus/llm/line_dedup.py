@@ -42,6 +42,23 @@ def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     )
 
 
+def with_lines_restored(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each row as it was before lines were removed, and whether any were ``restored``.
+
+    The row of ``originals`` with the same id counts only if it is longer and holds every line that is left. All other
+    texts stay as they are, null and empty ones too. Of originals with one id the least text counts.
+    """
+    originals = one_per_id(originals.select("doc_id", "text"), "doc_id", "text").toDF("doc_id", "original")
+    shortened = """octet_length(text) BETWEEN 1 AND octet_length(original) - 1
+        AND array_size(array_except(split(text, '\\n'), split(original, '\\n'))) = 0"""
+    return (
+        docs.select("doc_id", "text")
+        .join(originals, "doc_id", "left")
+        .withColumn("restored", F.expr(f"coalesce({shortened}, false)"))
+        .selectExpr("doc_id", "IF(restored, original, text) AS text", "restored")
+    )
+
+
 def _remaining(lines: Column, kept: Column) -> Column:
     blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
     return F.transform(F.sort_array(F.concat(kept, blank)), lambda number: lines[number])

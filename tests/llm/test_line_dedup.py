@@ -5,7 +5,7 @@ from string import ascii_lowercase
 import pytest
 
 from sitecorpus.llm import queries, similar_sets
-from sitecorpus.llm.line_dedup import dedupe_lines
+from sitecorpus.llm.line_dedup import dedupe_lines, with_lines_restored
 from sitecorpus.llm.line_hashing import LineSimilarity, VectorisedLineSimilarity
 from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose, sketch_tests
 from tests.support import write_tables
@@ -107,5 +107,13 @@ def test_the_query_on_documents_of_the_sample(spark, sample, tmp_path):
     assert result == brute_force(texts) and any(removed for *_, removed in result.values())
 
 
+def test_lines_are_restored_only_from_the_text_that_they_were_removed_from(spark):
+    originals = {1: "a\nb\nc", 2: "a\nb", 3: "other\nlines", 4: "a\n\nb", 5: "a", 6: None}
+    left = {1: "a\nc", 2: "a\nb", 3: "a", 4: "", 5: None, 6: "a", 7: "a"}
+    docs = spark.createDataFrame(list(left.items()), DOCUMENTS)
+    expected = {doc_id: (doc_id, text, False) for doc_id, text in left.items()} | {1: (1, "a\nb\nc", True)}
+    assert by_id(with_lines_restored(docs, documents(spark, originals, "original", "restored"))) == expected
+
+
 def test_no_documents(spark):
     assert dedupe_lines(spark.createDataFrame([], DOCUMENTS)).collect() == []

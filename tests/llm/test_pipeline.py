@@ -4,11 +4,13 @@ import corpus_pipeline
 from sitecorpus.llm.inputs import TABLES, read
 from sitecorpus.runtime.staging import stage
 from tests.llm.support import by_id, prose, with_clashes, words
+from tests.support import write_tables
 
 ITEM = f"{prose(900, 25)}? {prose(901, 12)}."
 FOOTER = "All rights reserved by the agency"
 CLEAN, JUNK = range(120), range(200, 260)
-COPY, REWRAPPED, LEAK, WITH_FOOTER = 301, 302, 303, 304
+COPY, REWRAPPED, LEAK, WITH_FOOTER, REPORT, EDITED_REPORT = range(301, 307)
+PARAGRAPHS = [prose(seed, 10) for seed in range(400, 420)]
 
 
 def document(doc_id, text, lang="sv"):
@@ -27,6 +29,8 @@ def folder(spark, tmp_path_factory):
         document(REWRAPPED, f"{' '.join(words(2, 80)[:40])}\n{' '.join(words(2, 80)[40:])}"),
         document(LEAK, f"{prose(303, 50)} {ITEM}"),
         document(WITH_FOOTER, f"{prose(304, 80)}\n{FOOTER}."),
+        document(REPORT, "\n".join(PARAGRAPHS)),
+        document(EDITED_REPORT, "\n".join([*PARAGRAPHS[:9], prose(306, 10), *PARAGRAPHS[10:]])),
     ]
     labels = [(number, int(number in CLEAN), 0) for number in (*CLEAN, *JUNK)]
     path = tmp_path_factory.mktemp("pipeline")
@@ -36,18 +40,27 @@ def folder(spark, tmp_path_factory):
 
 
 def test_each_stage_removes_what_it_is_for(spark, folder):
-    docs = read(spark, folder, "documents")
-    for (_, apply_stage), unwanted in zip(corpus_pipeline.STAGES, [set(JUNK), {COPY}, {REWRAPPED}, {LEAK}]):
+    docs, removals = read(spark, folder, "documents"), [set(JUNK), {COPY}, {REWRAPPED, EDITED_REPORT}, {LEAK}]
+    for (_, apply_stage), unwanted in zip(corpus_pipeline.STAGES, removals):
         kept = stage(apply_stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes and by_id(docs).keys() - by_id(kept).keys() == unwanted
         docs = kept
     assert by_id(docs)[WITH_FOOTER] == document(WITH_FOOTER, prose(304, 80))
+    assert by_id(docs)[REPORT].text == "\n".join(PARAGRAPHS)
 
     mixed = corpus_pipeline.run(spark, folder).collect()
     assert {row[:5] for row in mixed} < set(docs.collect())
     assert sum(row.lang == "fi" for row in mixed) / len(mixed) == pytest.approx(0.36, abs=0.06)
 
 
+def test_documents_that_only_line_removal_made_alike_are_copies_too(spark, tmp_path):
+    left = {1: prose(1, 40), 2: prose(1, 40).replace(" ", "\n", 1), 3: prose(3, 40)}
+    originals = [(doc_id, f"{text}\n{prose(-doc_id - 10, 80)}") for doc_id, text in left.items()]
+    docs = spark.createDataFrame([document(*row) for row in left.items()], TABLES["documents"])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, write_tables(tmp_path, documents=originals).folder)
+    assert by_id(kept) == {doc_id: document(doc_id, left[doc_id]) for doc_id in (1, 3)}
+
+
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_stages_bear_odd_rows_and_empty_tables(spark, folder, name, apply_stage):
     rows = [document(1, prose(1, 80))] * 2 + [document(None, "no id"), (2, prose(2, 80), None, None, None)]
