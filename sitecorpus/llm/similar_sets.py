@@ -33,7 +33,7 @@ CROWD = 256
 
 SKETCH_WORDS = 32
 
-_MEMBER = ["leader", "node", "lane", "is_open"]
+_MEMBER = ["leader", "node", "is_open"]
 """A member of a group. Two members can only link if at least one of them ``is_open``."""
 
 
@@ -59,7 +59,7 @@ class SimilarSets:
         waiting, totals = _undecided(followers, labels, step=0)
         if totals["crowded"]:
             regrouped = self._by_rarest_items(waiting.where("crowded").select("node", "component").distinct())
-            regrouped = stage(regrouped.union(waiting.where("NOT crowded").select(_MEMBER)))
+            regrouped = stage(regrouped.select(_MEMBER).union(waiting.where("NOT crowded").select(_MEMBER)))
             waiting, totals = _undecided(regrouped, labels, step=0)
         for step in count(1):
             if not totals["groups"]:
@@ -134,7 +134,8 @@ class SimilarSets:
 def _groups(members: DataFrame, admitted: str = "true") -> DataFrame:
     """The `_MEMBER` rows that meet a condition, where the least ``rank`` leads each ``bucket``.
 
-    Buckets with the same leader become one group, as near copies share many. It has lanes for all of them together.
+    Buckets with the same leader become one group, as near copies share many. A member's ``lane`` is where it meets the
+    leader; there are enough for all those buckets together.
     """
     leaders = (
         members.groupBy("bucket")
@@ -147,16 +148,20 @@ def _groups(members: DataFrame, admitted: str = "true") -> DataFrame:
         lookup_join(members, leaders, ["bucket"], "inner", split_by="node")
         .where(admitted)
         .groupBy("leader", "node")
-        .agg(F.expr(f"pmod(xxhash64(node), ceil(max(size) / {LANE_MEMBERS}))"), F.expr("bool_or(is_open)"))
-        .toDF(*_MEMBER)
+        .agg(F.expr("bool_or(is_open) AS is_open"), F.expr(_lane("max(size)")))
     )
 
 
+def _lane(members: str) -> str:
+    return f"pmod(xxhash64(node), ceil({members} / {LANE_MEMBERS})) AS lane"
+
+
 def _undecided(members: DataFrame, labels: DataFrame, step: int) -> tuple[DataFrame, dict[str, int]]:
     """The members of the groups that span several components, each with its ``component`` and whether it ``is_pivot``.
 
     Every missing link has an end outside the largest component, and an open one. The rarer kind gives the pivots, and
-    one in ``every`` of them is due at this step.
+    one in ``every`` of them is due at this step. Each is sent to every ``lane`` of its group, so these are no more than
+    the remaining members fill.
     """
     labelled = members.select(_MEMBER).join(broadcast_if_small(labels), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
@@ -179,5 +184,5 @@ def _undecided(members: DataFrame, labels: DataFrame, step: int) -> tuple[DataFr
     )
     is_pivot = f"IF(by_openness, is_open, component != core) AND pmod(xxhash64({step}, node), every) = 0 AS is_pivot"
     waiting = lookup_join(labelled, divided, ["leader"], "inner", split_by="node")
-    waiting = waiting.selectExpr(*_MEMBER, "component", is_pivot, f"pivots > {CROWD} AS crowded")
+    waiting = waiting.selectExpr(*_MEMBER, _lane("size"), "component", is_pivot, f"pivots > {CROWD} AS crowded")
     return stage(waiting) if totals["groups"] else waiting, totals
