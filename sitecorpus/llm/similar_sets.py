@@ -33,6 +33,7 @@ CROWD = 256
 
 SKETCH_WORDS = 32
 
+_LANE = ["leader", "lane"]
 _MEMBER = ["leader", "node", "is_open"]
 """A member of a group. Two members can only link if at least one of them ``is_open``."""
 
@@ -55,7 +56,7 @@ class SimilarSets:
         """
         # The most copied node leads, because the others are most likely edits of it.
         followers = stage(_groups(members.selectExpr("*", "-copies AS rank", "true AS is_open"), "node != leader"))
-        labels = connected_components(self._verified(followers.withColumnRenamed("leader", "pivot")))
+        labels = connected_components(self._verified(followers.selectExpr(*_LANE, "node", "array(leader) AS pivots")))
         waiting, totals = _undecided(followers, labels, step=0)
         if totals["crowded"]:
             regrouped = self._by_rarest_items(waiting.where("crowded").select("node", "component").distinct())
@@ -94,16 +95,19 @@ class SimilarSets:
         tasks = tasks_for(rows.sparkSession, input_bytes(self.nodes), 4 << 20)
         return self.with_items(valued.repartition(tasks, *keys))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The links among stored rows of ``pivot``, ``node`` and ``lane``. A pivot's set is made once for each lane."""
-        lane = ["pivot", "lane"]
-        pivots = self._with_sets(pairs.select(lane).distinct(), "pivot", *lane).withColumnRenamed("items", "others")
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The links between each ``node`` of a stored table and its ``pivots``.
+
+        A set is made once for each `_LANE`, however many pairs it is in there.
+        """
+        pivots = candidates.selectExpr(*_LANE, "explode(pivots) AS pivot").distinct()
+        pivots = self._with_sets(pivots, "pivot", *_LANE).withColumnRenamed("items", "others")
         similar = f"100L * (size(items) + size(others)) >= {100 + self.percent}L * size(array_union(items, others))"
-        compared = self._with_sets(pairs, "node", *lane).join(pivots, lane)
-        return compared.where(similar).select("pivot", "node")
+        compared = self._with_sets(candidates, "node", *_LANE).join(pivots, _LANE)
+        return compared.where(f"array_contains(pivots, pivot) AND {similar}").select("pivot", "node")
 
     def _plausible(self, waiting: DataFrame) -> DataFrame:
-        """Pairs of a pivot and a member of another component of its group that the sketches cannot rule out.
+        """Each member with the ``pivots`` from other components of its group that the sketches cannot rule out.
 
         Each item flips one bit of its set's sketch, so the Hamming distance is at most the symmetric difference.
         """
@@ -117,17 +121,17 @@ class SimilarSets:
             .agg(F.expr("count(*) AS size"), *map(F.expr, flips))
         )
         # Columns that cannot be null keep the code of the test small enough for the JVM to compile it.
-        sketched, lane = sketches.fillna(0, words).join(broadcast_if_small(waiting), "node"), ["leader", "lane"]
+        sketched = sketches.fillna(0, words).join(broadcast_if_small(waiting), "node")
         pivots = sketched.where("is_pivot").drop("lane")
-        pivots = lookup_join(pivots, waiting.select(lane).distinct(), ["leader"], "inner", split_by="node")
+        pivots = lookup_join(pivots, waiting.select(_LANE).distinct(), ["leader"], "inner", split_by="node")
         distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
         return (
             sketched.alias("a")
-            .join(pivots.alias("b").hint("merge"), lane)
+            .join(pivots.alias("b").hint("merge"), _LANE)
             .where("a.component != b.component AND NOT (a.is_pivot AND a.node < b.node)")
             .where(f"{100 + self.percent} * ({distance}) <= {100 - self.percent} * (a.size + b.size)")
-            .selectExpr("b.node AS pivot", "a.node", "lane")
-            .distinct()
+            .groupBy(*_LANE, "a.node")
+            .agg(F.expr("collect_list(b.node) AS pivots"))
         )
 
 
