@@ -4,8 +4,9 @@ Every member is first compared with its bucket's leader, which settles a group o
 Where the other members are then still in several components, those outside the largest are tested against the rest by
 parity sketches, and the few pairs that pass are compared exactly. No link that would join two components is lost.
 
-Texts from one template crowd into the same buckets without being similar enough. Such a crowd is first divided again by
-its members' rarest items (Xiao et al., 2008), which is exact and leaves most of them with nobody to be tested against.
+Texts from one template crowd into the same buckets without being similar enough. Where testing such crowds would cost
+more than ranking their items, they are first divided again by their members' rarest items (Xiao et al., 2008). That is
+exact too, and leaves most of them with nobody to be tested against.
 """
 
 import logging
@@ -29,10 +30,14 @@ GROUP_TESTS = 1 << 20
 """The sketch tests that one step spends on a group. Each further step that a group needs is 32 times as large."""
 
 CROWD = 256
-"""A group that needs more pivots than this is divided by rarest items."""
+"""A group that needs more pivots than this is a crowd."""
+
+TESTS_PER_ITEM = 16
+"""About as many sketch tests as it costs to count and rank one item of a set."""
 
 SKETCH_WORDS = 32
 
+_SKETCH = [f"word_{number}" for number in range(SKETCH_WORDS)]
 _LANE = ["leader", "lane"]
 _MEMBER = ["leader", "node", "is_open"]
 """A member of a group. Two members can only link if at least one of them ``is_open``."""
@@ -58,15 +63,18 @@ class SimilarSets:
         followers = stage(_groups(members.selectExpr("*", "-copies AS rank", "true AS is_open"), "node != leader"))
         labels = connected_components(self._verified(followers.selectExpr(*_LANE, "node", "array(leader) AS pivots")))
         waiting, totals = _undecided(followers, labels, step=0)
-        if totals["crowded"]:
-            regrouped = self._by_rarest_items(waiting.where("crowded").select("node", "component").distinct())
-            regrouped = stage(regrouped.select(_MEMBER).union(waiting.where("NOT crowded").select(_MEMBER)))
-            waiting, totals = _undecided(regrouped, labels, step=0)
+        if not totals["groups"]:
+            return labels
+        sketches = self._sketches(waiting.select("node").distinct())
+        crowd = waiting.where("crowded").select("node", "component").distinct()
+        if totals["crowd_tests"] and totals["crowd_tests"] > TESTS_PER_ITEM * _item_count(sketches, crowd):
+            regrouped = self._by_rarest_items(crowd).select(_MEMBER).union(waiting.where("NOT crowded").select(_MEMBER))
+            waiting, totals = _undecided(stage(regrouped), labels, step=0)
         for step in count(1):
             if not totals["groups"]:
                 return labels
             logger.info("Testing about %(tests)d pairs of sketches in %(groups)d groups", totals)
-            labels = connected_components(self._verified(stage(self._plausible(waiting))).union(labels))
+            labels = connected_components(self._verified(self._plausible(waiting, sketches)).union(labels))
             if not totals["unfinished"]:
                 return labels
             waiting, totals = _undecided(waiting.where("NOT is_pivot"), labels, step)
@@ -106,26 +114,28 @@ class SimilarSets:
         compared = self._with_sets(candidates, "node", *_LANE).join(pivots, _LANE)
         return compared.where(f"array_contains(pivots, pivot) AND {similar}").select("pivot", "node")
 
-    def _plausible(self, waiting: DataFrame) -> DataFrame:
-        """Each member with the ``pivots`` from other components of its group that the sketches cannot rule out.
-
-        Each item flips one bit of its set's sketch, so the Hamming distance is at most the symmetric difference.
-        """
-        words = [f"word_{number}" for number in range(SKETCH_WORDS)]
-        flips = (f"bit_xor(IF(word = {number}, flip, 0L)) AS {name}" for number, name in enumerate(words))
-        sketches = stage(
-            self._with_sets(waiting.select("node").distinct(), "node", "node")
+    def _sketches(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` with the ``size`` of its set and its sketch, in which each item has flipped one bit."""
+        flips = (f"bit_xor(IF(word = {number}, flip, 0L)) AS {name}" for number, name in enumerate(_SKETCH))
+        return stage(
+            self._with_sets(nodes, "node", "node")
             .selectExpr("node", "explode_outer(items) AS item")
             .selectExpr("*", f"(item >> 6) & {SKETCH_WORDS - 1} AS word", "shiftleft(1L, int(item & 63)) AS flip")
             .groupBy("node")
             .agg(F.expr("count(*) AS size"), *map(F.expr, flips))
         )
-        # Columns that cannot be null keep the code of the test small enough for the JVM to compile it.
-        sketched = sketches.fillna(0, words).join(broadcast_if_small(waiting), "node")
+
+    def _plausible(self, waiting: DataFrame, sketches: DataFrame) -> DataFrame:
+        """Each member with the ``pivots`` from other components of its group that the sketches cannot rule out.
+
+        The Hamming distance of two sketches is at most the size of their sets' symmetric difference.
+        """
+        # Columns that cannot be null spare the test its checks for that.
+        sketched = sketches.fillna(0, _SKETCH).join(broadcast_if_small(waiting), "node")
         pivots = sketched.where("is_pivot").drop("lane")
         pivots = lookup_join(pivots, waiting.select(_LANE).distinct(), ["leader"], "inner", split_by="node")
-        distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in words)
-        return (
+        distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SKETCH)
+        candidates = (
             sketched.alias("a")
             .join(pivots.alias("b").hint("merge"), _LANE)
             .where("a.component != b.component AND NOT (a.is_pivot AND a.node < b.node)")
@@ -133,6 +143,11 @@ class SimilarSets:
             .groupBy(*_LANE, "a.node")
             .agg(F.expr("collect_list(b.node) AS pivots"))
         )
+        return stage(candidates)
+
+
+def _item_count(sketches: DataFrame, nodes: DataFrame) -> int:
+    return sketches.join(broadcast_if_small(nodes), "node", "left_semi").selectExpr("sum(size)").first()[0]
 
 
 def _groups(members: DataFrame, admitted: str = "true") -> DataFrame:
@@ -183,7 +198,7 @@ def _undecided(members: DataFrame, labels: DataFrame, step: int) -> tuple[DataFr
         .selectExpr("*", f"ceil(pivots / pow(32, {step}) / greatest({GROUP_TESTS} / size, 8)) AS every"),
         groups="count(*)",
         unfinished="count_if(every > 1)",
-        crowded=f"count_if(pivots > {CROWD})",
+        crowd_tests=f"sum(IF(pivots > {CROWD}, double(size) * pivots, 0))",
         tests="sum(size * pivots DIV every)",
     )
     is_pivot = f"IF(by_openness, is_open, component != core) AND pmod(xxhash64({step}, node), every) = 0 AS is_pivot"
