@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecorpus.llm.components import connected_components
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.skew import broadcast_if_small, input_bytes, lookup_join, tasks_for
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
@@ -37,6 +38,9 @@ TESTS_PER_ITEM = 16
 
 SKETCH_WORDS = 32
 
+_COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+"""The JVM only interprets longer methods, and a join fused with the test of a whole sketch can be one."""
+
 _SKETCH = [f"word_{number}" for number in range(SKETCH_WORDS)]
 _LANE = ["leader", "lane"]
 _MEMBER = ["leader", "node", "is_open"]
@@ -143,7 +147,8 @@ class SimilarSets:
             .groupBy(*_LANE, "a.node")
             .agg(F.expr("collect_list(b.node) AS pivots"))
         )
-        return stage(candidates)
+        with session_settings(waiting.sparkSession, _COMPILED_METHODS):
+            return stage(candidates)
 
 
 def _item_count(sketches: DataFrame, nodes: DataFrame) -> int:
