@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the least id of each group of near copies.
 
     Line removal leaves of a near copy only its edited lines, which resemble nothing. Documents are therefore joined
-    twice: as they are, and with the lines that they have in the table ``documents``. A later copy in either sense goes.
+    twice: first with the lines that they have in the table ``documents``, and those that stay then as they are.
 
     Null and blank texts stay. Rows without id go, and of rows with one id the least text stays.
     """
@@ -47,10 +47,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     docs = one_per_id(docs.select(*COLUMNS), "doc_id", "text")
     with scratch_scope(spark) as keep:
-        copies, whole = later_copies(docs), with_lines_restored(docs, read(spark, sf_dir, "documents"))
+        whole = with_lines_restored(docs, read(spark, sf_dir, "documents"))
         whole, totals = stage_with_totals(whole, restored="count_if(restored)")
-        copies = keep(copies.union(later_copies(whole)) if totals["restored"] else copies)
-    return without_documents(docs, copies)
+        docs = keep(without_documents(docs, later_copies(whole)))
+    return without_documents(docs, later_copies(docs)) if totals["restored"] else docs
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
