@@ -65,7 +65,7 @@ class Snapshot:
     def open(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Snapshot":
         """The snapshot in a folder that must hold one: its last version, or one that is not yet discarded."""
         last = cls.at(spark, folder)
-        if not last.commit.version and not last._has_loose_files():
+        if not (last.commit.version or last._has_loose_files() or last._is_declared_empty()):
             raise FileNotFoundError(f"No snapshot at {folder}")
         found = last if version is None else last.kept_versions().get(version)
         if found is None:
@@ -286,6 +286,11 @@ class Snapshot:
     def _has_loose_files(self) -> bool:
         return files.last_matching(self.commit.spark, self._loose_pattern) is not None
 
+    def _is_declared_empty(self) -> bool:
+        """Whether a manifest says that there are no pages, as that of an empty export does."""
+        has_manifest = files.exists(self.commit.spark, f"{self.commit.folder}/{MANIFEST_FILE}")
+        return has_manifest and not any(map(self.read_manifest().get, ("page_count", "sources")))
+
     @cached_property
     def _loose_pages(self) -> DataFrame | None:
         spark = self.commit.spark

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from sitecorpus.queries import crawl, scope, service, snapshots, streams
+from sitecorpus.queries import crawl, index, scope, service, snapshots, streams
 from sitecorpus.queries.sql import stated_queries, statement
 from sitecorpus.schemas import TABLES
 from tests.support import assert_same_rows
@@ -11,9 +11,8 @@ from tests.support import assert_same_rows
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_equals_its_statement(spark, sample, name):
-    (query,) = (
-        getattr(module, name) for module in (crawl, scope, service, snapshots, streams) if hasattr(module, name)
-    )
+    modules = crawl, index, scope, service, snapshots, streams
+    (query,) = {getattr(module, name) for module in modules if hasattr(module, name)}
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(sample.path(table)).create_view(table)
