@@ -11,6 +11,7 @@ from sitecorpus.operators.indexing import K1, B, SearchIndex, saturation
 from sitecorpus.operators.pages import SCOPES
 from sitecorpus.runtime.bloom import sift
 from sitecorpus.runtime.ranking import SHALLOW_LIMIT, top_by_own_limit, top_per_group
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.skew import broadcast_if_small, is_small, lookup_join, shuffle_tasks, tasks_for
 from sitecorpus.runtime.staging import stage, stage_with_totals
 
@@ -27,6 +28,12 @@ _BOUND_BUCKETS = 128
 _WEAK_SHARE = 0.3
 """The part of a query's floor that skipped terms may add up to. More skips more postings, but rules out fewer pages."""
 
+_HELD_POSTINGS = 1_000_000
+"""The postings of skipped terms that one task may hold in a hash table."""
+
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+"""Two tables that are divided by page are then joined on page and term without another shuffle."""
+
 
 def bm25_weight(index: SearchIndex, k1: float = K1, b: float = B) -> str:
     """SQL for what one posting adds to a page's score."""
@@ -133,12 +140,13 @@ def pruned_search(
     """The best pages of each query, without pairing it with most postings (MaxScore: Turtle and Flood, 1995).
 
     The bounds come from the index. A term's ``limit``-th peak is a floor under the query's last hit, and the commonest
-    terms, whose ceilings add up to a small part of it, are *weak*. Pages are ranked by the strong terms alone, and the
-    weak ones are then looked up for the few that they could lift into the result. Their long lists are read where they
-    lie, but not shuffled. A query with too many such pages is scored in full.
+    terms, whose ceilings add up to a small part of it, are *weak*. Pages are scored by the strong terms alone, and the
+    weak ones are then looked up for the few that they could lift into the result. If the tasks can hold the weak terms'
+    postings, that happens in the same pass. Longer lists are read in a second one where they lie, and not shuffled.
 
-    With ``fidelity`` 1 nothing is lost. Below 1 fewer pages are finished, and each query's scores still sum to at least
-    that share of the best possible sum. Scores are always true. Returns the columns of `bm25_scores` and ``rank``.
+    With ``fidelity`` 1 nothing is lost. Below 1 a second pass finishes fewer pages, and each query's scores still sum
+    to at least that share of the best possible sum. Scores are always true. Returns the columns of `bm25_scores` and
+    ``rank``.
 
     Whole passages have no term that is strong enough to give a useful floor; rank those with `bm25_scores`.
     """
@@ -146,11 +154,44 @@ def pruned_search(
         raise ValueError(f"The fidelity must be above 0 and at most 1: {fidelity}")
     asked, totals = stage_with_totals(
         _weak_and_strong(weighted_terms(index, queries.select(key, "query_text"), key, "bounds"), key, limit),
-        pairs="sum(IF(weak, 0, df))",
-        all_pairs="sum(df)",
+        pairs="coalesce(sum(IF(weak, 0, df)), 0)",
+        all_pairs="coalesce(sum(df), 0)",
     )
     logger.info("Joining at most %(pairs)s of %(all_pairs)s pairs of a query and a posting", totals)
-    shortlist = _shortlist(_strong_scores(index, asked.where("NOT weak"), key, totals["pairs"]), key, limit, fidelity)
+    weak_postings = min(totals["all_pairs"] - totals["pairs"], index.total_len)
+    if is_small(asked) and weak_postings < _HELD_POSTINGS * tasks_for(index.spark, totals["pairs"], _PAIRS_PER_TASK):
+        hits = _in_one_pass(index, asked, key, totals["pairs"], limit)
+    else:
+        hits = _in_two_passes(index, asked, key, totals["pairs"], limit, fidelity)
+    return hits.select(key, "rank", "page_id", "matched_terms", "score")
+
+
+def _in_one_pass(index: SearchIndex, asked: DataFrame, key: str, pair_count: int, limit: int) -> DataFrame:
+    """Send the weak terms' postings to the tasks that score their pages. ``asked`` must be small."""
+    postings, weak = index.table("postings", asked), asked.where("weak").select(key, "term", "idf")
+    held = sift(postings, weak, "term").repartition(tasks_for(index.spark, pair_count, _PAIRS_PER_TASK), "page_id")
+    scores = (
+        _strong_scores(index, postings, asked.where("NOT weak"), key, pair_count)
+        .join(F.broadcast(weak), key, "left")
+        .join(held.hint("shuffle_hash"), ["page_id", "term"], "left")
+        .groupBy(key, "floor", "page_id")
+        .agg(
+            F.expr("int(max(matched_terms) + count(tf)) AS matched_terms"),
+            F.expr(f"max(score) + coalesce(sum({bm25_weight(index)}), 0) AS score"),
+        )
+        .where("score >= floor")
+    )
+    with session_settings(index.spark, _JOIN_IN_PLACE):
+        return stage(best_hits(scores, [key], limit))
+
+
+def _in_two_passes(
+    index: SearchIndex, asked: DataFrame, key: str, pair_count: int, limit: int, fidelity: float
+) -> DataFrame:
+    """Send a shortlist of pages to the weak terms' postings. A query with too many such pages is scored in full."""
+    strong = asked.where("NOT weak")
+    partial = _strong_scores(index, _useful_postings(index, strong), strong, key, pair_count)
+    shortlist = _shortlist(partial, key, limit, fidelity)
     # A page has one row for each weak term, and one without a term for what it has scored so far.
     open_terms = asked.selectExpr(key, "IF(weak, term, NULL) AS term", "IF(weak, idf, NULL) AS idf").distinct()
     lookups = shortlist.join(broadcast_if_small(open_terms), key)
@@ -163,8 +204,7 @@ def pruned_search(
     for paired in pairs:
         scores = scores.union(paired.selectExpr(key, "page_id", "1L", bm25_weight(index)))
     sums = F.expr("int(sum(matched_terms)) AS matched_terms"), F.expr("sum(score) AS score")
-    hits = best_hits(scores.groupBy(key, "page_id").agg(*sums), [key], limit)
-    return hits.select(key, "rank", "page_id", "matched_terms", "score")
+    return best_hits(scores.groupBy(key, "page_id").agg(*sums), [key], limit)
 
 
 def _weak_and_strong(terms: DataFrame, key: str, limit: int) -> DataFrame:
@@ -182,12 +222,17 @@ def _weak_and_strong(terms: DataFrame, key: str, limit: int) -> DataFrame:
     )
 
 
-def _strong_scores(index: SearchIndex, strong: DataFrame, key: str, pair_count: int) -> DataFrame:
-    """What the strong terms give each page that can still reach its query's floor."""
+def _useful_postings(index: SearchIndex, strong: DataFrame) -> DataFrame:
+    """The postings of the strong terms that weigh as much as some query needs."""
     least = strong.groupBy("term").agg(F.expr("min(needed / idf) AS least"))
-    useful = lookup_join(index.table("postings", strong), least, ["term"], "inner", split_by="page_id")
+    postings = lookup_join(index.table("postings", strong), least, ["term"], "inner", split_by="page_id")
+    return postings.where(f"{saturation(index.avg_len)} >= least")
+
+
+def _strong_scores(index: SearchIndex, postings: DataFrame, strong: DataFrame, key: str, pair_count: int) -> DataFrame:
+    """What the strong terms give each page that can still reach its query's floor."""
     return (
-        pair_with_postings(useful.where(f"{saturation(index.avg_len)} >= least"), strong, pair_count)
+        pair_with_postings(postings, strong, pair_count)
         .where(f"{bm25_weight(index)} >= needed")
         .groupBy(key, "floor", "slack", "page_id")
         .agg(F.expr("count(*) AS matched_terms"), F.expr(f"sum({bm25_weight(index)}) AS score"))

@@ -91,7 +91,8 @@ def test_passages_are_ranked_exactly(spark, sample):
     assert_same_rows(service.search_passages(spark, sample.folder), sample.solved_by(Corpus).search_passages())
 
 
-def test_pruning_at_lower_fidelity_keeps_that_share_of_the_scores(spark, sample):
+def test_pruning_at_lower_fidelity_keeps_that_share_of_the_scores(spark, sample, monkeypatch):
+    monkeypatch.setattr(scoring, "_HELD_POSTINGS", 0)
     queries, best, found = sample.frame(spark, "search_queries"), Counter(), Counter()
     hits = rows_of(scoring.pruned_search(corpus_index(spark, sample.folder), queries, "query_id", fidelity=0.8))
     for sums, rows in ((best, exact_hits(sample)), (found, hits)):

@@ -96,9 +96,7 @@ def test_bounds_are_read_without_the_postings(spark, tmp_path):
     assert_same_rows(index.table("bounds").select("term", "df", "ceiling"), [("bil", 2, 1.375), ("hus", 1, 1.0)])
 
 
-@pytest.mark.parametrize("depth", [11, 999])
-def test_pruning_an_updated_index_loses_nothing_however_short_its_shortlists(spark, tmp_path, monkeypatch, depth):
-    monkeypatch.setattr(scoring, "SHALLOW_LIMIT", depth)
+def test_pruning_an_updated_index_loses_nothing_in_one_pass_or_with_any_shortlist(spark, tmp_path, monkeypatch):
     pages = random_pages(3, range(1500))
     index_store.write_index(corpus(spark, *pages.values()), tmp_path)
     pages |= random_pages(4, range(1490, 1530), longest=90)
@@ -107,7 +105,12 @@ def test_pruning_an_updated_index_loses_nothing_however_short_its_shortlists(spa
     queries = frame(spark, "search_queries", [(number, text, None, None) for number, text in enumerate(texts)])
     pruned = scoring.pruned_search(index, queries, "query_id")
     exact = scoring.best_hits(scoring.bm25_scores(index, queries, "query_id"), ["query_id"])
-    assert_same_rows(pruned, rows_of(exact.select(pruned.columns)))
+    expected = rows_of(exact.select(pruned.columns))
+    assert_same_rows(pruned, expected)
+    monkeypatch.setattr(scoring, "_HELD_POSTINGS", 0)
+    for depth in (11, 999):
+        monkeypatch.setattr(scoring, "SHALLOW_LIMIT", depth)
+        assert_same_rows(scoring.pruned_search(index, queries, "query_id"), expected)
 
 
 def test_an_id_passes_to_a_source_that_has_not_changed(spark, tmp_path):

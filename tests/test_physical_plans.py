@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sitecorpus.operators.scoring import best_hits, bm25_scores
+from sitecorpus.operators.scoring import best_hits, bm25_scores, pruned_search
 from sitecorpus.queries import extraction, index, scope, service, snapshots, steps
 from sitecorpus.queries.inputs import corpus_index
 from sitecorpus.runtime import skew
@@ -68,6 +68,20 @@ def test_scores_are_cut_to_the_best_before_they_are_shuffled(spark, sample, plan
     assert re.search(r"Exchange hashpartitioning\(query_id.*\n.*WindowGroupLimit.*Partial", text)
 
 
+def test_pruning_in_one_pass_shuffles_postings_and_hits_but_no_partial_scores(spark, sample, plan, monkeypatch):
+    built, plans = corpus_index(spark, sample.folder), []
+
+    def explained(rows):
+        plans.append(plan(rows))
+        return rows
+
+    monkeypatch.setattr("sitecorpus.operators.scoring.stage", explained)
+    pruned_search(built, sample.frame(spark, "search_queries"), "query_id")
+    (text,) = plans
+    assert re.findall(r"Exchange hashpartitioning\(([a-z_]+)#\w+, \d", text) == ["query_id", "page_id", "page_id"]
+    assert text.count("Exchange hashpartitioning") == 3
+
+
 def test_browsing_sorts_nothing_whole(spark, sample, plan):
     text = plan(service.browse_docs(spark, sample.folder))
     assert "TakeOrderedAndProject" in text and "Exchange" not in text and "markdown_content" not in text
