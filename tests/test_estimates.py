@@ -79,6 +79,12 @@ def test_pruning_at_full_fidelity_loses_nothing(spark, tables):
     assert_same_rows(checked(service.approx_search, spark, tables.folder), exact_hits(tables))
 
 
+def test_pruning_finds_nothing_without_pages_or_queries(spark, awkward, empty):
+    assert service.approx_search(spark, empty.folder).collect() == []
+    queries = awkward.frame(spark, "search_queries")
+    assert scoring.pruned_search(corpus_index(spark, empty.folder), queries, "query_id").collect() == []
+
+
 def test_pruning_skips_postings_and_loses_nothing_without_broadcasts(spark, sample, caplog, nothing_is_small):
     with caplog.at_level("INFO", scoring.__name__):
         hits = service.approx_search(spark, sample.folder)
