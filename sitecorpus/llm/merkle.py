@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.llm.ordering import numbered
 from sitecorpus.runtime import files
+from sitecorpus.runtime.bloom import semi_join
 from sitecorpus.runtime.skew import lookup_join
 from sitecorpus.runtime.staging import scratch_scope, stage, stage_with_totals, store
 
@@ -97,6 +98,30 @@ class Manifest:
             .withColumn("verified", F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False)))
         )
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each key whose rows differ between two manifests: ``n_added``, ``n_removed`` and the ``change``.
+
+        That is ``added``, ``removed`` or, if both, ``changed``. Unlike `audit` this finds the rows that a copy has lost
+        or repeats, and it reads neither dataset. Runs with equal hashes cancel first, so that only the leaves of the
+        others are shuffled. Null is a key like any other, and either manifest may be empty.
+        """
+        if (self.layout.key, self.layout.fields) != (earlier.layout.key, earlier.layout.fields):
+            raise ValueError("Only manifests with the same key and fields can be compared")
+        runs = _surplus(self._runs(0).select("digest"), earlier._runs(0).select("digest"))
+        unmatched = stage(runs.select("digest"))
+        return (
+            _surplus(self._leaves_under(unmatched), earlier._leaves_under(unmatched))
+            .groupBy(F.col("key").alias(self.layout.key))
+            .agg(F.expr("sum(greatest(surplus, 0)) AS n_added"), F.expr("sum(greatest(-surplus, 0)) AS n_removed"))
+            .selectExpr("*", "IF(n_removed = 0, 'added', IF(n_added = 0, 'removed', 'changed')) AS change")
+        )
+
+    def _leaves_under(self, digests: DataFrame) -> DataFrame:
+        """``key`` and ``leaf`` in the lowest runs that hash to a ``digest`` of a stored table."""
+        runs = lookup_join(self._runs(0), digests, ["digest"], "inner", split_by="tree, run").select("tree", "run")
+        leaves = self._leaves().withColumn("run", F.expr(f"place DIV {self.layout.fanout}"))
+        return semi_join(leaves, stage(runs), "tree", "run").select("key", "leaf")
+
     def _leaves(self) -> DataFrame:
         return self.spark.read.schema(_LEAVES).parquet(f"{self.folder}/leaves")
 
@@ -165,6 +190,12 @@ def _framed(field: str) -> Column:
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
+def _surplus(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each row that two tables do not hold equally often, with the signed ``surplus`` of the first."""
+    signed = rows.withColumn("sign", F.lit(1)).union(others.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(rows.columns).agg(F.expr("sum(sign) AS surplus")).where("surplus != 0")
+
+
 def _placed_leaves(rows: DataFrame, layout: Layout) -> tuple[DataFrame, int, int]:
     """The leaves with their ``tree``, its ``nodes`` and their ``place``; the number of trees; the size of the largest.
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
@@ -83,6 +84,35 @@ def test_an_audit_finds_changed_and_unknown_rows_among_many_copies(spark, tmp_pa
     }
 
 
+def changes(now: list[tuple], before: list[tuple]) -> set[tuple]:
+    added, removed = (
+        Counter(row[0] for row in (Counter(rows) - Counter(others)).elements())
+        for rows, others in ((now, before), (before, now))
+    )
+    kinds = {(True, False): "added", (False, True): "removed", (True, True): "changed"}
+    return {(key, added[key], removed[key], kinds[key in added, key in removed]) for key in added | removed}
+
+
+def test_two_manifests_tell_which_rows_were_lost_repeated_or_edited(spark, tmp_path, request):
+    old = [(number, f"text {number}", "sv" if number % 5 else "en", "web", 6) for number in range(40)]
+    old += [old[11]] * 24 + [(None,) * 5]
+    # The losses and edits are made up for the test. Eight lost copies are one whole run less.
+    new = [*old[:2], (2, None, "sv", "web", 6), *old[3:38], (38, "text 38", "de", "web", 6), *old[40:56], old[35]]
+    earlier, later, nothing = (
+        write_manifest(table(spark, rows), tmp_path / str(number)) for number, rows in enumerate((old, new, []))
+    )
+    assert later.changes_since(later).collect() == []
+    assert set(nothing.changes_since(earlier).collect()) == changes([], old)
+    request.getfixturevalue("nothing_is_small")
+    assert set(later.changes_since(earlier).collect()) == changes(new, old)
+
+
+def test_manifests_of_other_fields_are_not_compared():
+    one, other = (Manifest(None, "", layout, 1, 2, None) for layout in (Layout(), Layout(fields=("doc_id", "lang"))))
+    with pytest.raises(ValueError, match="same key and fields"):
+        one.changes_since(other)
+
+
 def test_a_lone_leaf_is_the_root(spark, tmp_path):
     row = (1, "text", "sv", "web", 4)
     audited = write_manifest(table(spark, [row]), tmp_path).audit(table(spark, [row]))
