@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.text import plain_text
 from sitecorpus.runtime import files
-from sitecorpus.runtime.staging import store
+from sitecorpus.runtime.staging import store_with_totals
 from sitecorpus.schemas import PAGE, PAGE_COLUMNS
 from sitecorpus.sources.commits import Commit, new_part
 from sitecorpus.sources.manifests import MANIFEST_FILE, count_pages, new_manifest, read_manifest, write_manifest
@@ -131,17 +131,14 @@ class Snapshot:
         return pages if sources is None else pages.where(pages.source_system.isin(list(sources)))
 
     def pages_holding(self, wanted: DataFrame) -> DataFrame:
-        """The pages of just those files that can hold a row of ``wanted``: a ``page_id`` in a ``source_system``."""
+        """The pages of just those files that can hold a row of ``wanted``: a ``page_id`` in a ``source_system``.
+
+        However many ids are wanted, one row for each source comes back from the executors, with its shards' numbers.
+        """
         stored = self._sources()
         shard = _shard({name: entry.get("shards", 1) for name, entry in stored.items()}, "source_system")
-        places = wanted.where(wanted.source_system.isin(list(stored))).select("source_system", shard).distinct()
-        parts = []
-        for name, number in places.collect():
-            if stored[name].get("shards", 1) == 1:
-                parts.append(stored[name]["part"])
-            elif files.exists(self.commit.spark, self.commit.path(part := f"{stored[name]['part']}/shard={number}")):
-                parts.append(part)
-        return self._read(parts)
+        hit = wanted.where(wanted.source_system.isin(list(stored))).groupBy("source_system").agg(F.collect_set(shard))
+        return self._read([part for name, shards in hit.collect() for part in _shard_parts(stored[name], shards)])
 
     def pages_with_id(self, page_id: str) -> DataFrame:
         """The rows with this id, from one file of each source."""
@@ -258,9 +255,16 @@ class Snapshot:
         # Rebalancing gathers a shard in one file, but splits one that a much repeated id makes too large.
         placed = _with_plain_text(sharded.hint("rebalance", "source", "shard"))
         folder = files.claim(self.commit.spark, self.commit.path(part))
-        store(placed.sortWithinPartitions("source", "shard", "page_id"), folder, "source", "shard")
+        placed = placed.sortWithinPartitions("source", "shard", "page_id")
+        _, written = store_with_totals(placed, folder, "source", "shard", filled="collect_set(source || '/' || shard)")
+        filled = set(written["filled"])
         return {
-            (name, value): {"part": f"{part}/source={label}", "pages": count, "shards": shards[label]}
+            (name, value): {
+                "part": f"{part}/source={label}",
+                "pages": count,
+                "shards": shards[label],
+                "empty": [number for number in range(shards[label]) if f"{label}/{number}" not in filled],
+            }
             for name, value, label, count in counts
         }
 
@@ -308,6 +312,17 @@ def _shard(shards: Mapping[str, int], source: str) -> Column:
     return F.pmod(F.hash("page_id"), F.coalesce(count, F.lit(1)))
 
 
+def _shard_parts(entry: Mapping[str, Any], shards: Collection[int]) -> list[str]:
+    """The folders of some shards of a source. Its entry says which have no file, so none is probed.
+
+    The source's own folder stands for all of them, and serves as well if the entry does not say.
+    """
+    filled = set(shards).difference(entry.get("empty", ()))
+    if "empty" not in entry or len(filled) + len(entry["empty"]) == entry["shards"]:
+        return [entry["part"]]
+    return [f"{entry['part']}/shard={number}" for number in sorted(filled)]
+
+
 def _with_plain_text(pages: DataFrame) -> DataFrame:
     if "plain_text_content" in pages.columns:
         return pages
