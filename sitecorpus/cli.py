@@ -23,6 +23,7 @@ from sitecorpus.plans.refresh import catch_up, refresh
 from sitecorpus.runtime.session import get_session
 from sitecorpus.runtime.staging import store, store_with_totals
 from sitecorpus.sources.commits import Commit
+from sitecorpus.sources.index_audit import audit_index
 from sitecorpus.sources.index_store import compact_index, open_index
 from sitecorpus.sources.snapshot import Snapshot
 from sitecorpus.sources.tables import read_checked
@@ -51,6 +52,7 @@ _OPTIONS = {
     "model": ("--model", {"required": True, "help": "the folder of a stored reranker"}),
     "version": ("--version", {"required": True, "type": int, "help": "the number of a version"}),
     "keep": ("--keep", {"required": True, "type": int, "help": "how many of the newest versions stay"}),
+    "dead": ("--min-dead-share", {"type": float, "default": 0.0, "help": "only if this share of postings is dead"}),
     "source": ("--source", {"help": "only pages of this source"}),
     "hits": ("--limit", {"type": int, "default": SEARCH_LIMIT, "help": "the number of hits (%(default)s)"}),
     "rows": ("--limit", {"type": int, "default": BROWSE_LIMIT, "help": "the number of pages (%(default)s)"}),
@@ -119,7 +121,13 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> list[Mapping]:
     """Rewrite an updated index as one segment."""
-    return [{"indexed_pages": compact_index(spark, args.index).n_docs}]
+    return [{"indexed_pages": compact_index(spark, args.index, args.min_dead_share).n_docs}]
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check a stored index against itself and the dataset, write its faults and count them by kind."""
+    faults = audit_index(open_index(spark, args.index), Snapshot.open(spark, args.dataset).pages())
+    return store(faults, args.output).groupBy("fault").count().orderBy("fault")
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -188,7 +196,8 @@ _COMMANDS = {
     "load": (_load, ("dataset", "index")),
     "refresh": (_refresh, ("sources", "responses", "build", "dataset", "index")),
     "catch-up": (_catch_up, ("builds", "dataset", "export", "index", "until")),
-    "compact": (_compact, ("index",)),
+    "compact": (_compact, ("index", "dead")),
+    "audit": (_audit, ("dataset", "index", "output")),
     "search": (_search, ("index", "query", "hits", "source")),
     "rerank": (_rerank, ("index", "model", "query", "hits")),
     "lookup": (_lookup, ("dataset", "index", "queries", "output")),

@@ -9,7 +9,7 @@ from sitecorpus.operators.versions import after_publication
 from sitecorpus.plans.knowledge_base import KnowledgeBase
 from sitecorpus.queries.inputs import corpus_index, stored_snapshot
 from sitecorpus.runtime.staging import scratch_path, store
-from sitecorpus.sources import index_store
+from sitecorpus.sources import index_audit, index_store
 from sitecorpus.sources.tables import read_table
 
 
@@ -61,6 +61,16 @@ def term_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_store.last_term_changes(_updated_index(spark, data_dir))
 
 
+def dead_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms whose searches read superseded postings after that publication, until the index is compacted."""
+    return index_store.dead_postings(_updated_index(spark, data_dir))
+
+
+def audit_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with the updated index if the publication is undone and the corpus is served again."""
+    return index_audit.audit_index(_updated_index(spark, data_dir), read_table(spark, data_dir, "corpus"))
+
+
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each source's vocabulary and of the combined one, from stored sketches."""
     summaries = sketches.vocabulary_sketches(read_table(spark, data_dir, "corpus"))

@@ -120,7 +120,7 @@ def write_index(pages: DataFrame, folder: str, origin: Mapping[str, str] | None
     spark = pages.sparkSession
     commit, segment = Commit.read(spark, folder), new_segment(spark, input_bytes(pages))
     with scratch_scope(spark):
-        totals = write_segment(commit, segment, analyse(by_page(_fingerprinted(pages), segment)))
+        totals = write_segment(commit, segment, analyse(by_page(fingerprinted(pages), segment)))
     return _index(commit.advance({"format": FORMAT, "origin": origin, **totals, "segments": [segment]}))
 
 
@@ -140,7 +140,7 @@ def update_index(
         indexed = index.pages if only is None else _among(index, only)
         old = indexed.selectExpr("page_id", "fingerprint AS old_fingerprint", "doc_len AS old_len")
         changed, lost = stage_with_totals(
-            _fingerprinted(pages).join(old, "page_id", "full").where("NOT fingerprint <=> old_fingerprint"),
+            fingerprinted(pages).join(old, "page_id", "full").where("NOT fingerprint <=> old_fingerprint"),
             rows="count(*)",
             n_docs="count(old_len)",
             total_len="coalesce(sum(old_len), 0)",
@@ -156,10 +156,31 @@ def update_index(
     return _fold(index, parts_to_keep(index.segments)) if len(index.segments) > MAX_SEGMENTS else index
 
 
-def compact_index(spark: SparkSession, folder: str) -> StoredIndex:
-    """Rewrite an index as one segment, without deleted postings and with tight bounds. No text is analysed."""
+def compact_index(spark: SparkSession, folder: str, min_dead_share: float = 0.0) -> StoredIndex:
+    """Rewrite an index as one segment, without deleted postings and with tight bounds. No text is analysed.
+
+    An index whose `dead_share` is below ``min_dead_share`` is left as it is, so this can follow every update.
+    """
+    if not 0 <= min_dead_share <= 1:
+        raise ValueError(f"The share of dead postings must be from 0 to 1: {min_dead_share}")
     index = open_index(spark, folder)
-    return _fold(index, kept=0) if len(index.segments) > 1 else index
+    return _fold(index, kept=0) if len(index.segments) > 1 and dead_share(index) >= min_dead_share else index
+
+
+def dead_postings(index: StoredIndex) -> DataFrame:
+    """Each ``term`` with ``dead_postings``, which a search reads only to drop them, and all its ``stored_postings``.
+
+    Both follow from the segments' signed changes, so no posting is read.
+    """
+    changes = read_segments(index.commit, "terms", index.segments)
+    counts = F.expr("sum(df + deleted) AS stored_postings"), F.expr("sum(deleted) AS dead_postings")
+    return changes.groupBy("term").agg(*counts).where("dead_postings > 0")
+
+
+def dead_share(index: StoredIndex) -> float:
+    """The share of all stored postings that compacting would drop; 0 if there are none."""
+    changes = read_segments(index.commit, "terms", index.segments)
+    return changes.selectExpr("try_divide(sum(deleted), sum(df + deleted))").first()[0] or 0.0
 
 
 def last_term_changes(index: StoredIndex) -> DataFrame:
@@ -168,6 +189,12 @@ def last_term_changes(index: StoredIndex) -> DataFrame:
     return changes.selectExpr("term", "df AS df_change", "total_tf AS tf_change")
 
 
+def fingerprinted(pages: DataFrame) -> DataFrame:
+    """What an index keeps of the one row for each page id, with a ``fingerprint`` of that."""
+    fingerprint = f"sha2(to_json(struct({', '.join(INDEXED_COLUMNS)})), 256) AS fingerprint"
+    return unique_plain_pages(pages).selectExpr(*INDEXED_COLUMNS, fingerprint)
+
+
 def _fold(index: StoredIndex, kept: int) -> StoredIndex:
     """Rewrite all but the ``kept`` oldest segments as one, which takes over what they delete from those."""
     commit, older, folded = index.commit, index.segments[:kept], index.segments[kept:]
@@ -190,11 +217,6 @@ def _without(rows: DataFrame, gone: DataFrame, key: str, condition: str, keys: D
     return rows.alias("kept").join(broadcast_if_small(gone).alias("gone"), ruled_out, "left_anti")
 
 
-def _fingerprinted(pages: DataFrame) -> DataFrame:
-    fingerprint = f"sha2(to_json(struct({', '.join(INDEXED_COLUMNS)})), 256) AS fingerprint"
-    return unique_plain_pages(pages).selectExpr(*INDEXED_COLUMNS, fingerprint)
-
-
 def _among(index: SearchIndex, ids: DataFrame) -> DataFrame:
     return semi_join(index.table("pages", ids), ids, "page_id")
 
