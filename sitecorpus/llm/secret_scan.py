@@ -26,12 +26,14 @@ class Rule:
     """The leftmost matches of a Java ``pattern``, which do not overlap and must not be empty.
 
     The secret is the ``group`` with which a match ends. It is dropped if it has fewer than ``min_length`` characters.
+    Its span is that group's, or with ``whole_match`` takes in what leads up to it, such as the name it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 0
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -45,6 +47,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
@@ -149,6 +152,7 @@ def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             pending.alias("pending"),
             F.lit(rule.version).alias("rule_version"),
             F.lit(rule.min_length).alias("min_length"),
+            F.lit(rule.whole_match).alias("whole_match"),
             F.when(pending & F.col("text").rlike(rule.pattern), parts).alias("parts"),
         )
 
@@ -156,8 +160,9 @@ def _findings(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return (
         blobs.select("blob", F.inline(F.array(*map(matches, rules))))
         .where("pending")
-        .selectExpr("blob", "rule_version", "min_length", "posexplode_outer(parts) AS (number, part)")
+        .selectExpr("blob", "rule_version", "min_length", "whole_match", "posexplode_outer(parts) AS (number, part)")
         .selectExpr("*", "sum(part.gap + part.size) OVER (PARTITION BY blob, rule_version ORDER BY number) AS reach")
         .where("part.size IS NULL OR part.value >= min_length")
-        .selectExpr("blob", "rule_version", "reach - part.value AS start", "start + part.value AS end")
+        .selectExpr("*", "IF(whole_match, part.size, part.value) AS width")
+        .selectExpr("blob", "rule_version", "reach - width AS start", "start + width AS end")
     )

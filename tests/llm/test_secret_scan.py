@@ -1,10 +1,12 @@
 import hashlib
 import re
+from dataclasses import replace
 
 from sitecorpus.llm import queries
 from sitecorpus.llm.inputs import read
 from sitecorpus.llm.secret_scan import BASE_RULES, BlobLedger, Rule, find_secrets
 from tests.llm.support import DOCUMENTS, by_id, with_clashes
+from tests.support import write_tables
 
 # All credentials in this file are made up for the tests.
 HEX = "0123456789abcdef"
@@ -16,7 +18,7 @@ def brute_force(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +46,20 @@ def test_odd_rows(spark, tmp_path, nothing_is_small):
         assert (row.secrets, row.blob, row.found) == (brute_force(row.text), "mine", "mine")
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    text = f"😀 Token = '{HEX}' password=elevenchars {ACCESS}"
+    (row,) = queries.secret_spans(spark, write_tables(tmp_path, documents=[(1, text)]).folder).collect()
+    spans = "assign:2:27,hex:11:27,access:50:70"
+    assert row == (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
+def test_a_ledger_of_bare_values_is_scanned_again_for_whole_matches(spark, tmp_path):
+    versions, assign = spark.createDataFrame([(f"token={HEX}",)], "text string"), BASE_RULES[0]
+    for rule, start in ((replace(assign, whole_match=False), 6), (assign, 0)):
+        (row,) = find_secrets(versions, BlobLedger(spark, str(tmp_path), [rule])).collect()
+        assert row.secrets == [("assign", start, 22)]
+
+
 def test_only_unseen_pairs_are_scanned(spark, tmp_path):
     history = [("a.env", 1, HEX), ("copy/a.env", 1, HEX), ("a.env", 2, "cleaned")]
     ledger = BlobLedger(spark, str(tmp_path), BASE_RULES)
