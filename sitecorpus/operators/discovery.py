@@ -20,6 +20,8 @@ from sitecorpus.operators.reachability import shortest_depths
 from sitecorpus.operators.redirects import ANSWER_STATE, follow_chains
 from sitecorpus.operators.robots import IS_ROBOTS_FILE, robots_rules, with_robots_verdict
 from sitecorpus.operators.routing import IS_EXCLUDED, mentions_domain, on_site, with_site_domains
+from sitecorpus.runtime.batches import SMALL_BATCHES
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.skew import input_tasks, is_small, lookup_join, shuffle_tasks
 from sitecorpus.runtime.staging import stage, stage_in_buckets
 
@@ -72,7 +74,9 @@ class Crawl:
             f"{_PLACE_IN_TASK} AS lot_place",
         )
         tasks = min(input_tasks(self._responses), shuffle_tasks(visits.sparkSession))
-        return stage_in_buckets(visits, "lot", tasks) if tasks > 1 and reading.content == "markdown" else stage(visits)
+        in_lots = tasks > 1 and reading.content == "markdown"
+        with session_settings(visits.sparkSession, SMALL_BATCHES):
+            return stage_in_buckets(visits, "lot", tasks) if in_lots else stage(visits)
 
     @cached_property
     def robots(self) -> DataFrame:

@@ -20,6 +20,7 @@ from sitecorpus.functions.text import content_hash, normalize_text, plain_text,
 from sitecorpus.functions.urls import page_id, resolve_url
 from sitecorpus.operators.routing import CLOSED_GATE, route
 from sitecorpus.operators.sitemaps import MAY_BE_SITEMAP, sitemap_of_body
+from sitecorpus.runtime.batches import map_texts
 from sitecorpus.runtime.shipping import ship_with_tasks
 from sitecorpus.runtime.skew import spread
 from sitecorpus.schemas import PAGE_COLUMNS
@@ -112,13 +113,13 @@ def _read_bodies(ruled: DataFrame, reading: Reading) -> DataFrame:
     def read_batch(bodies: pa.Array, rules: pa.Array, as_page: pa.Array, for_links: pa.Array) -> pa.Array:
         coded = rules.dictionary_encode()
         readers = [_SourceReader(text, reading) for text in coded.dictionary.to_pylist()]
-        rows = zip(bodies.to_pylist(), coded.indices.to_pylist(), as_page.to_pylist(), for_links.to_pylist())
-        results = []
-        for body, source, wants_page, wants_links in rows:
+
+        def read_body(body: str | None, source: int, wants_page: bool, wants_links: bool) -> dict:
             document, reader = Document(body or ""), readers[source]
             page = reader.page(document) if wants_page else {}
-            results.append(page | reader.links(document) if wants_links else page)
-        return pa.array(results, _PARTS)
+            return page | reader.links(document) if wants_links else page
+
+        return map_texts(read_body, _PARTS, bodies, coded.indices, as_page, for_links)
 
     gated = ruled.selectExpr("*", f"{CLOSED_GATE} AS gate", f"({reading.links}) AND {_MAY_HAVE_LINKS} AS for_links")
     as_page = "gate IS NULL" if reading.content else "false"

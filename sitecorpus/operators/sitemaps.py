@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sitecorpus.operators.routing import IS_EXCLUDED, route
+from sitecorpus.runtime.batches import map_texts
 from sitecorpus.runtime.shipping import ship_with_tasks
 from sitecorpus.sources.responses import READABLE_BODY, SUCCEEDED
 
@@ -39,7 +40,7 @@ def _read_sitemap(body: str) -> dict | None:
 
 
 def _read_sitemaps(bodies: pa.Array) -> pa.Array:
-    return pa.array([_read_sitemap(body) if body else None for body in bodies.to_pylist()], _SITEMAP)
+    return map_texts(lambda body: _read_sitemap(body) if body else None, _SITEMAP, bodies)
 
 
 def sitemap_of_body(condition: str = MAY_BE_SITEMAP) -> Column:
