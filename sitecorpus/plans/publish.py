@@ -25,7 +25,9 @@ def publish(spark: SparkSession, build_folder: str, target: str, only: Collectio
     dataset, origin = Snapshot.at(spark, target), built.identity()
     if dataset.origin == origin:
         return dataset.export_manifest()
-    return dataset.replace_sources(built.pages_of(only), generated_at=generated_at, count_kept=True, origin=origin)
+    return dataset.replace_sources(
+        built.pages_of(only), generated_at=generated_at, count_kept=True, origin=origin, sharded=built.is_sharded
+    )
 
 
 def _read_builds(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,9 @@ from sitecorpus.runtime.memory import trim_native_memory
 from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.sizes import total_bytes
 
+COMPACT_TEXT = {"spark.sql.parquet.compression.codec": "zstd"}
+"""The setting for tables of prose, URLs and page ids, which Spark's default codec leaves much larger."""
+
 # Nothing reads the shuffle files behind a written table again, so they need not wait for a garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecorpus.operators.indexing import INDEXED_COLUMNS, postings, term_bounds
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.skew import shuffle_tasks, tasks_for
-from sitecorpus.runtime.staging import store_with_totals
+from sitecorpus.runtime.staging import COMPACT_TEXT, store_with_totals
 from sitecorpus.sources.commits import Commit, new_part
 
 BUCKET_BYTES = 8 << 20
 """Stored input for which a segment gets another bucket, up to one for each shuffle partition."""
 
+BUNDLE_BUCKETS = 8
+"""Up to this many buckets of terms are shuffled as one bundle, and a task writes a file for each of them."""
+
 _KEYS = {"pages": "page_id", "postings": "term", "deletions": "term", "terms": "term"}
 _PLACE = "segment int, page_no bigint"
 _SCHEMAS = {
@@ -47,7 +51,7 @@ def new_segment(spark: SparkSession, stored_bytes: int) -> Segment:
 
 
 def by_page(rows: DataFrame, segment: Segment) -> DataFrame:
-    """One task for each bucket. With one bucket per shuffle partition, rows chosen by page id are in place already."""
+    """One task for each bucket. In `write_segment`, rows that were chosen by page id are in place already."""
     return rows.repartition(segment["buckets"], "page_id")
 
 
@@ -72,12 +76,13 @@ def write_segment(
         {"segment": F.lit(segment["number"]), "page_no": F.monotonically_increasing_id()}
     )
     counts = {"rows": "count(*)", "n_docs": "count(fingerprint)", "total_len": "coalesce(sum(doc_len), 0)"}
-    totals = _write(commit, segment, "pages", placed, **counts)
+    # With one shuffle partition per bucket, the shuffle that picks each id's row also takes it to its bucket.
+    with session_settings(commit.spark, {"spark.sql.shuffle.partitions": str(segment["buckets"])}):
+        totals = _write(commit, segment, "pages", placed, **counts)
     segment["rows"] = totals.pop("rows")
 
     def write_by_term(table: str, rows: DataFrame) -> DataFrame:
-        # Rebalancing splits the bucket of a common term over as many tasks as it needs.
-        _write(commit, segment, table, _sorted(_bucketed(rows, table, segment).hint("rebalance", "bucket"), table))
+        _write(commit, segment, table, _sorted(_bucketed(_in_bundles(rows, table, segment), table, segment), table))
         return read_segments(commit, table, [segment])
 
     added = write_by_term("postings", postings(read_segments(commit, "pages", [segment]), "segment", "page_no"))
@@ -132,6 +137,17 @@ def _bucketed(rows: DataFrame, table: str, segment: Segment) -> DataFrame:
     return rows.selectExpr("*", f"pmod(hash({_KEYS[table]}), {segment['buckets']}) AS bucket")
 
 
+def _in_bundles(rows: DataFrame, table: str, segment: Segment) -> DataFrame:
+    """Gather rows by bundles of buckets. Rebalancing splits that of a common term over as many tasks as it needs.
+
+    Most of a posting describes its page. Those of one page and bundle travel side by side, where the repeats compress
+    to almost nothing; dealt out by bucket, nearly each would carry the description in full.
+    """
+    bundles = max(-(-segment["buckets"] // BUNDLE_BUCKETS), rows.sparkSession.sparkContext.defaultParallelism)
+    bundled = _bucketed(rows, table, segment).selectExpr("* EXCEPT (bucket)", f"bucket % {bundles} AS bundle")
+    return bundled.hint("rebalance", "bundle").drop("bundle")
+
+
 def _sorted(rows: DataFrame, table: str) -> DataFrame:
     return rows.sortWithinPartitions("bucket", _KEYS[table])
 
@@ -142,6 +158,7 @@ def _folder(commit: Commit, table: str, segment: Segment) -> str:
 
 def _write(commit: Commit, segment: Segment, table: str, rows: DataFrame, /, **totals: str) -> dict[str, Any]:
     folder = _folder(commit, table, segment)
-    _, found = store_with_totals(rows, folder, "bucket", filled="collect_set(bucket)", **totals)
+    with session_settings(commit.spark, COMPACT_TEXT):
+        _, found = store_with_totals(rows, folder, "bucket", filled="collect_set(bucket)", **totals)
     segment["filled"][table] = f"{sum(1 << bucket for bucket in found.pop('filled')):x}"
     return found

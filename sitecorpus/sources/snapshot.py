@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from sitecorpus.functions.text import plain_text
 from sitecorpus.runtime import files
-from sitecorpus.runtime.staging import store_with_totals
+from sitecorpus.runtime.session import session_settings
+from sitecorpus.runtime.staging import COMPACT_TEXT, store_with_totals
 from sitecorpus.schemas import PAGE, PAGE_COLUMNS
 from sitecorpus.sources.commits import Commit, new_part
 from sitecorpus.sources.manifests import MANIFEST_FILE, count_pages, new_manifest, read_manifest, write_manifest
@@ -112,6 +113,11 @@ class Snapshot:
         """A mark of what the last write came from, by which a rerun knows that it is done."""
         return self.commit.record.get("origin")
 
+    @property
+    def is_sharded(self) -> bool:
+        """Whether every file holds just one shard of one source, as those of other builders need not."""
+        return not self._has_loose_files()
+
     def previous(self) -> "Snapshot":
         """The state before this version was written."""
         before = Snapshot(Commit.read(self.commit.spark, self.commit.folder, self.commit.version - 1))
@@ -154,13 +160,15 @@ class Snapshot:
         count_kept: bool = False,
         origin: str | None = None,
         published_at: datetime | None = None,
+        sharded: bool = False,
     ) -> "Snapshot":
         """Replace every source that occurs in ``pages`` and keep the others' files, all in one step.
 
         The new manifest counts the pages given, or with ``count_kept`` the whole snapshot. Pages that come without
-        their plain text get it after the shuffle, which then moves half as much.
+        their plain text get it after the shuffle, which then moves half as much. Pages that are read from ``sharded``
+        files are written from where they lie, with no shuffle at all.
         """
-        written = {name: entry for (name, _), entry in self._write(pages).items()}
+        written = {name: entry for (name, _), entry in self._write(pages, sharded=sharded).items()}
         sources = self._sources() | written
         counts = self._page_counts(sources) if count_kept else {name: it["pages"] for name, it in written.items()}
         return self._next_version(sources, new_manifest(counts, generated_at), origin, published_at)
@@ -246,17 +254,22 @@ class Snapshot:
         }
         return Snapshot(self.commit.advance(record)).export_manifest()
 
-    def _write(self, pages: DataFrame, batch: str = "NULL") -> dict[tuple[str, Any], dict[str, Any]]:
+    def _write(
+        self, pages: DataFrame, batch: str = "NULL", sharded: bool = False
+    ) -> dict[tuple[str, Any], dict[str, Any]]:
         """Write a folder for each source and value of the SQL ``batch``, and return their entries for a commit."""
         part, labelled = new_part(), pages.selectExpr("*", f"concat_ws('-', {SOURCE_LABEL}, {batch}) AS source")
         counts = labelled.groupBy("source_system", F.expr(batch), "source").count().collect()
         shards = {label: -(-count // SHARD_PAGES) for _, _, label, count in counts}
-        sharded = labelled.withColumn("shard", _shard(shards, "source"))
+        placed = labelled.withColumn("shard", _shard(shards, "source"))
         # Rebalancing gathers a shard in one file, but splits one that a much repeated id makes too large.
-        placed = _with_plain_text(sharded.hint("rebalance", "source", "shard"))
+        placed = _with_plain_text(placed if sharded else placed.hint("rebalance", "source", "shard"))
         folder = files.claim(self.commit.spark, self.commit.path(part))
         placed = placed.sortWithinPartitions("source", "shard", "page_id")
-        _, written = store_with_totals(placed, folder, "source", "shard", filled="collect_set(source || '/' || shard)")
+        with session_settings(self.commit.spark, COMPACT_TEXT):
+            _, written = store_with_totals(
+                placed, folder, "source", "shard", filled="collect_set(source || '/' || shard)"
+            )
         filled = set(written["filled"])
         return {
             (name, value): {

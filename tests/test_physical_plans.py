@@ -8,7 +8,7 @@ from sitecorpus.operators.scoring import best_hits, bm25_scores, pruned_search
 from sitecorpus.queries import extraction, index, scope, service, snapshots, steps
 from sitecorpus.queries.inputs import corpus_index
 from sitecorpus.runtime import skew
-from sitecorpus.runtime.staging import store
+from sitecorpus.runtime.staging import store_with_totals
 from tests.support import assert_same_rows, rows_of, shuffles
 
 
@@ -32,11 +32,11 @@ def test_a_large_build_shuffles_its_markdown_once_and_only_to_store_it(spark, aw
     expected, seen = rows_of(steps.build_corpus(spark, awkward.folder)), []
     request.getfixturevalue("nothing_is_small")
 
-    def watched(rows, *arguments):
+    def watched(rows, *arguments, **totals):
         seen.extend(shuffles(rows))
-        return store(rows, *arguments)
+        return store_with_totals(rows, *arguments, **totals)
 
-    monkeypatch.setattr("sitecorpus.sources.snapshot.store", watched)
+    monkeypatch.setattr("sitecorpus.sources.snapshot.store_with_totals", watched)
     assert_same_rows(snapshots.build_snapshot(spark, awkward.folder), expected)
     (placed, pages), (vectors, _) = seen
     assert {"markdown_content", "shard"} < set(placed) and "plain_text_content" not in placed
