@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from sitecorpus.llm.inputs import one_per_id, unused_name
 from sitecorpus.llm.line_hashing import LineSimilarity
 from sitecorpus.llm.similar_sets import SimilarSets
+from sitecorpus.runtime.session import session_settings
 from sitecorpus.runtime.skew import broadcast_if_small, lookup_join
 from sitecorpus.runtime.staging import scratch_scope, stage
 
 _BLANKS = " \t\r\v\f"
 
+_PLAIN_VALUES = {"parquet.enable.dictionary": "false"}
+"""Signatures hardly ever repeat, so Parquet would build a dictionary for each column only to give it up."""
+
 
 def dedupe_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``docs`` with only the first line, by ``doc_id`` and line number, of each component of similar lines.
@@ -68,7 +72,8 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``doc_id`` and the numbers of its lines that are the first of their component."""
     with scratch_scope(docs.sparkSession) as keep:
         signed = similarity.with_buckets(_distinct_lines(docs, similarity)).drop("digest", "checksum")
-        signed = stage(signed.withColumn("node", F.monotonically_increasing_id()))
+        with session_settings(docs.sparkSession, _PLAIN_VALUES):
+            signed = stage(signed.withColumn("node", F.monotonically_increasing_id()))
         banded = signed.unpivot(["node", "doc_id", "line_no", "copies"], None, "band", "bucket").drop("band")
         shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
         members = stage(lookup_join(banded, shared, ["bucket"], "inner", split_by="node"))
@@ -82,7 +87,8 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         )
         sets = SimilarSets(stage(nodes), similarity.percent, similarity.with_shingle_sets)
         later = broadcast_if_small(stage(_later_lines(sets.components(members), places)))
-        first = signed.join(later, "node", "left_anti")
+        # A document's lines lie in different tasks, so lists made before the shuffle would hold one number each.
+        first = signed.join(later, "node", "left_anti").repartition("doc_id")
         return keep(first.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
 
 

@@ -80,7 +80,9 @@ class LineSimilarity:
     def with_shingle_sets(self, rows: DataFrame) -> DataFrame:
         """Replace ``value``, a line, by the hashes of its distinct shingles as ``items``."""
         shingled, keys, hashes = self._hashed(rows, per_row=48)
-        return shingled.groupBy(keys).agg(F.array_distinct(F.flatten(F.collect_list(F.array(*hashes)))).alias("items"))
+        # The argument of collect_list is interpreted and boxes every hash, while a projection is compiled.
+        packed = shingled.select(*keys, F.array(*hashes).alias("hashes"))
+        return packed.groupBy(keys).agg(F.array_distinct(F.flatten(F.collect_list("hashes"))).alias("items"))
 
     def _hashed(self, rows: DataFrame, per_row: int) -> tuple[DataFrame, list[str], list[str]]:
         """The hashes of all shingles of ``value``, the names of the other columns, and those of the hashes.

@@ -7,8 +7,9 @@ import pytest
 from sitecorpus.llm import queries, similar_sets
 from sitecorpus.llm.line_dedup import dedupe_lines, with_lines_restored
 from sitecorpus.llm.line_hashing import LineSimilarity, VectorisedLineSimilarity
+from sitecorpus.runtime import staging
 from tests.llm.support import DOCUMENTS, by_id, components, documents, edited, prose, sketch_tests
-from tests.support import write_tables
+from tests.support import shuffles, write_tables
 
 either_form = pytest.mark.parametrize("form", [LineSimilarity, VectorisedLineSimilarity])
 
@@ -115,5 +116,27 @@ def test_lines_are_restored_only_from_the_text_that_they_were_removed_from(spark
     assert by_id(with_lines_restored(docs, documents(spark, originals, "original", "restored"))) == expected
 
 
+def test_shingle_hashes_are_packed_before_they_are_collected(spark, capsys):
+    line = prose(1, 60)
+    sets = LineSimilarity().with_shingle_sets(spark.createDataFrame([(1, line)], "node bigint, value string"))
+    sets.explain()
+    assert "collect_list(array(" not in capsys.readouterr().out
+    assert len(sets.first()["items"]) == len(shingles(line))
+
+
+def test_kept_lines_are_shuffled_as_numbers_and_not_as_lists(spark, monkeypatch):
+    seen, store = [], staging.store
+
+    def watched(rows, *arguments):
+        if rows.columns == ["doc_id", "kept"]:
+            seen.extend(shuffles(rows.select("*")))
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(staging, "store", watched)
+    texts = {1: "one\ntwo", 2: "two\nthree"}
+    assert found(dedupe_lines(documents(spark, texts))) == brute_force(texts)
+    assert seen == [(["doc_id", "line_no"], 3)]
+
+
 def test_no_documents(spark):
     assert dedupe_lines(spark.createDataFrame([], DOCUMENTS)).collect() == []
